@@ -12,11 +12,12 @@ _FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
 _SHARED = _FOLDERS[0] / "shared"
 
 
-def _expand(sql: str) -> str:
-    return re.sub(r"\$([a-z_]+)", lambda match: "\n" + _expand((_SHARED / f"{match[1]}.sql").read_text("utf-8")), sql)
+def expand(sql: str) -> str:
+    """Fill in the shared fragments that a statement names."""
+    return re.sub(r"\$([a-z_]+)", lambda match: "\n" + expand((_SHARED / f"{match[1]}.sql").read_text("utf-8")), sql)
 
 
 def statements() -> dict[str, str]:
     """Each statement, complete, by the name of its job."""
     found = (file for folder in _FOLDERS for file in folder.iterdir() if file.name.endswith(".sql"))
-    return dict(sorted((file.name.removesuffix(".sql"), _expand(file.read_text("utf-8"))) for file in found))
+    return dict(sorted((file.name.removesuffix(".sql"), expand(file.read_text("utf-8"))) for file in found))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FactorModel, absorb
 from halfstar.operators.lookup import key_counts
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
@@ -35,8 +35,8 @@ def start_factor_updates(events: DataFrame, output: OutputFolder, interval: str
 
         known_users, known_movies = map_concurrently(output.spark, stored, ["user", "movie"])
         pairs = rates.groupBy("user_id", "movie_id").agg(*named(centred=f"avg(rating) - {sql_number(model.mu)}"))
-        users = measure(model.settings.absorb(pairs, "user_id", known_users.df, "movie_id", known_movies))
-        movies = model.settings.absorb(pairs, "movie_id", known_movies.df, "user_id", users)
+        users = measure(absorb(model.settings, pairs, "user_id", known_users.df, known_movies))
+        movies = absorb(model.settings, pairs, "movie_id", known_movies.df, users)
         return {
             "user_factors": _factors(output, "user").upsert(users.df),
             "movie_factors": _factors(output, "movie").upsert(movies),
