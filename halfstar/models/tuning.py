@@ -49,10 +49,7 @@ def variant_errors(
 
 
 def sweep(
-    train: DataFrame,
-    test: DataFrame,
-    lambdas: Sequence[float] = LAMBDA_GRID,
-    effects: Mapping[str, str] = FIVE_EFFECTS,
+    train: DataFrame, test: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID, effects: Mapping[str, str] = FIVE_EFFECTS
 ) -> dict[float, float | None]:
     """The test error at each lambda, shared by all effects."""
     errors = variant_errors(train, test, [[lam] * len(effects) for lam in lambdas], effects)

@@ -12,18 +12,15 @@ from halfstar.runtime.measured import Measured, measure
 PIECES_PER_PARTITION = 4
 MIN_HOT_ROWS = 10_000
 
+# Spark holds its threshold against compressed file sizes, whereas tables here are measured uncompressed.
+TYPICAL_COMPRESSION = 5
 _BYTE_UNITS = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    """The most bytes to broadcast, from ``spark.sql.autoBroadcastJoinThreshold``: 50 MiB at its default."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
-    return int(text[:-1]) * _BYTE_UNITS[text[-1]] if text[-1] in _BYTE_UNITS else int(text)
-
-
-def is_small(table: Measured) -> bool:
-    """Whether the table's measured size allows a broadcast."""
-    return table.n_bytes <= broadcast_limit(table.df.sparkSession)
+    return TYPICAL_COMPRESSION * (int(text[:-1]) * _BYTE_UNITS[text[-1]] if text[-1] in _BYTE_UNITS else int(text))
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> Measured:
@@ -31,56 +28,65 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> Measured:
     return measure(rows.groupBy(*keys).agg(*named(n="count(1)")), weight="n")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(counts: Measured, keys: Sequence[str]) -> DataFrame | None:
     """The keys too heavy for one task, with the number of ``_pieces`` to cut each into; None without any.
 
     Each holds more than a set share of all rows, so there are at most ``PIECES_PER_PARTITION`` of them per
     shuffle partition whatever the data's size. That bound is why they are always broadcast.
     """
-    partitions = int(counts.df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(MIN_HOT_ROWS, counts.totals["weight_sum"] // (PIECES_PER_PARTITION * partitions))
+    n_pieces = PIECES_PER_PARTITION * _shuffle_partitions(counts.df.sparkSession)
+    piece = max(MIN_HOT_ROWS, counts.totals["weight_sum"] // n_pieces)
     if counts.totals["weight_max"] <= piece:
         return None
     hot = counts.df.where(f"{counts.weight} > {piece}")
     return F.broadcast(hot.selectExpr(*keys, f"int(ceil({counts.weight} / {piece})) AS _pieces"))
 
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nullable: Sequence[str] = ()) -> DataFrame:
-    """An equi-join that keeps the column order of ``rows``; in the ``nullable`` keys, null matches null."""
-    renamed = table.toDF(*(f"_their_{name}" if name in keys else name for name in table.columns))
+def join_on(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    take: Sequence[str] = (),
+    nullable: Sequence[str] = (),
+) -> DataFrame:
+    """An equi-join that appends the ``take`` expressions to ``rows``; in the ``nullable`` keys, null matches null."""
+    theirs = table.selectExpr(*(f"{key} AS _their_{key}" for key in keys), *take)
     tests = (f"{key} {'<=>' if key in nullable else '='} _their_{key}" for key in keys)
-    joined = rows.join(renamed, F.expr(" AND ".join(tests)), how)
-    return joined.drop(*(f"_their_{key}" for key in keys))
+    return rows.join(theirs, F.expr(" AND ".join(tests)), how).drop(*(f"_their_{key}" for key in keys))
 
 
 def lookup(
-    rows: DataFrame,
-    table: Measured,
-    on: str | Sequence[str],
-    take: Sequence[str] | None = None,
-    how: str = "left",
+    rows: DataFrame, table: Measured, on: str | Sequence[str], take: Sequence[str] | None = None, how: str = "left"
 ) -> DataFrame:
-    """Add the ``take`` expressions (by default all other columns) of the matching table row. Null matches null.
+    """Add the ``take`` expressions (by default all other columns) of the matching table rows. Null matches null.
 
-    A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle, and the
-    rows of each hot key are salted over several tasks. The table's weights tell which keys are hot; if it
-    has none, the keys of ``rows`` are counted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A table whose measured size is within the broadcast limit is broadcast. A larger one is joined by shuffle,
+    and the rows of each hot key are salted over several tasks. The table's weights tell which keys are hot;
+    if it has none, the keys of ``rows`` are counted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if how in ("semi", "anti"):
-        take = []
-    wanted = table if take is None else table.select(*keys, *take)
-    if is_small(wanted):
-        return join_on(rows, F.broadcast(wanted.df), keys, how, table.null_columns)
-
+    if take is None:
+        take = [] if how in ("semi", "anti") else [name for name in table.df.columns if name not in keys]
+    limit = broadcast_limit(rows.sparkSession)
+    n_bytes = table.n_bytes if table.n_bytes <= limit else table.select(*keys, *take).n_bytes
+    if n_bytes <= limit:
+        return join_on(rows, F.broadcast(table.df), keys, how, take, table.null_columns)
+
+    # While each task's share of the table is that small, hashing it spares sorting the fact rows.
+    side = table.df.hint("shuffle_hash") if n_bytes <= limit * _shuffle_partitions(rows.sparkSession) else table.df
     hot = hot_keys(table if table.weight else key_counts(rows, keys), keys)
     if hot is None:
-        return join_on(rows, wanted.df, keys, how, table.null_columns)
+        return join_on(rows, side, keys, how, take, table.null_columns)
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        return join_on(df, hot, keys, "left", ["_pieces"], keys).selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
+
     # Salting by input partition spreads even identical rows, and a retried task routes its rows as before.
-    salted = join_on(rows, hot, keys, "left", keys).selectExpr(
-        "* EXCEPT (_pieces)", "spark_partition_id() % coalesce(_pieces, 1) AS _salt"
-    )
-    copied = join_on(wanted.df, hot, keys, "left", keys).selectExpr(
-        "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
-    )
-    return join_on(salted, copied, [*keys, "_salt"], how, table.null_columns).drop("_salt")
+    spread = salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
+    copied = salted(side, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return join_on(spread, copied, [*keys, "_salt"], how, take, table.null_columns).drop("_salt")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halfstar.errors import DataCheckError, check_count
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.functions.literals import named, sql_number
-from halfstar.operators.lookup import is_small, lookup
+from halfstar.operators.lookup import lookup
 from halfstar.operators.selection import Span, order_statistics, quantiles
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import spill
@@ -134,14 +134,13 @@ def _keys_only_in(rows: DataFrame, side: str, keys: Mapping[str, str]) -> DataFr
 
 def repair_holdout(rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERED_KEYS) -> Holdout:
     """Send back the drawn rows with a key that no undrawn row has. Each key is tested alone, and only once."""
-    unseen = measure(_keys_only_in(rows, drawn, keys), weight="n")
-    flagged = rows.where(drawn)
+    unseen = measure(_keys_only_in(rows, drawn, keys), weight="n", **{f: f"count_if(flag = '{f}')" for f in keys})
+    flagged, flags = rows.where(drawn), dict.fromkeys(keys, "false")
     for flag, key in keys.items():
-        values = unseen.where(f"flag = '{flag}'")
-        if not is_small(values):
-            values = measure(values.df.select(key, "n"), weight="n")
-        flagged = lookup(flagged, values, key, [f"true AS {flag}"])
-    flagged = flagged.selectExpr(*rows.columns, *(f"{flag} IS NOT NULL AS {flag}" for flag in keys))
+        if n_values := unseen.totals[flag]:
+            values = replace(unseen.where(f"flag = '{flag}'"), n_rows=n_values)
+            flagged, flags[flag] = lookup(flagged, values, key, [f"true AS {flag}"]), f"{flag} IS NOT NULL"
+    flagged = flagged.selectExpr(*rows.columns, *(f"{value} AS {flag}" for flag, value in flags.items()))
 
     goes_back = f"({' OR '.join(keys)})"
     draw = measure(flagged, n_kept=f"count_if(NOT {goes_back})", n_returned=f"count_if({goes_back})")

@@ -63,13 +63,13 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @frees_scratch
-def split_audit(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def split_audit(spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None) -> DataFrame:
     """Check that the splits' ratings are distributed alike, and count held-out rows that repeats leak into train.
 
     ``distance`` is the total variation distance to the train ratings. ``n_pair_in_train`` counts rows whose
     user rated the movie in train too, and ``n_copy_in_train`` those with an exact copy there.
     """
-    splits = Study.read(spark, data_dir, seed, SPLIT_COLUMNS).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir, SPLIT_COLUMNS).splits
     rows, sizes = splits.labelled(), splits.sizes
     counts = named(**{name: f"count_if(split = '{name}')" for name in sizes})
 

@@ -30,9 +30,11 @@ MIN_STD_ERROR = 1e-12
 
 
 @frees_scratch
-def error_by_segment(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def error_by_segment(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Break the validation error down by movie, genre combination, age, year and user activity."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     model = BiasModel.fit(splits.train, lam=lam)
     rows = with_group_count(model.predict(splits.validation), "user_id", "n_train", model.tables["user"])
     labels = ", ".join(f"'{dimension}', string({value})" for dimension, value in SEGMENTS.items())
@@ -45,9 +47,11 @@ def error_by_segment(spark: SparkSession, data_dir: str, lam: float = LAMBDA, se
 
 
 @frees_scratch
-def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Tabulate the validation rows' actual ratings against their predictions in half stars."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     return (
         BiasModel.fit(splits.train, lam=lam)
         .predict(splits.validation)
@@ -58,12 +62,14 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = LAMB
 
 
 @frees_scratch
-def model_gain_significance(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def model_gain_significance(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Test whether each effect lowers the mean squared test error by more than chance.
 
     One user's errors hang together, so the standard error is clustered by user.
     """
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     model = BiasModel.fit(splits.train, lam=lam)
     steps = dict(enumerate(model.effects, start=1))
     squared_error = [f"pow(rating - {model.sum_sql(n_effects)}, 2)" for n_effects in range(len(steps) + 1)]
@@ -88,10 +94,15 @@ def model_gain_significance(spark: SparkSession, data_dir: str, lam: float = LAM
 
 @frees_scratch
 def bootstrap_rmse_interval(
-    spark: SparkSession, data_dir: str, resamples: int = 400, lam: float = LAMBDA, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = 400,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Put a 95% bootstrap interval around the validation error, to show how much of it could be chance."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     predicted = BiasModel.fit(splits.train, lam=lam).predict(splits.validation)
     predictions = checkpoint(predicted.selectExpr(*RATINGS.names, "pred"))
     means = bootstrap_means(predictions, "pow(pred - rating, 2)", RATINGS.names, resamples, seed)
@@ -101,9 +112,11 @@ def bootstrap_rmse_interval(
 
 
 @frees_scratch
-def train_only_popularity(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def train_only_popularity(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Measure whether counting popularity before the split, held-out rows included, flatters the model."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
 
     def errors(counted_on: str) -> dict:
         sides = splits.train, splits.labelled(["test", "validation"])

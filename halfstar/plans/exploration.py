@@ -97,12 +97,13 @@ def exploration_report(
     seed: int = SEED,
     more_than: int = POPULAR_ABOVE,
     format: str = "parquet",
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Publish all exploration tables for the development rows, and return the report's key figures.
 
     The validation rows stay out of everything but ``dataset_dimensions``. A rerun replaces the report.
     """
-    splits = Study.read(spark, data_dir, seed, ENRICHED_COLUMNS).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir, ENRICHED_COLUMNS).splits
     rows = splits.development
 
     def shape() -> dict[str, DataFrame]:

@@ -17,12 +17,14 @@ from halfstar.sources.schemas import RATINGS
 
 
 @frees_scratch
-def user_activity_effect(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def user_activity_effect(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Fit a bias per number of ratings that a user has given, to see whether heavy raters are more critical.
 
     Each row also shows the test error of such users before and after adding it.
     """
-    study = Study.read(spark, data_dir, seed)
+    study = Study.read(spark, data_dir, seed, splits_dir)
     model = BiasModel.fit(study.splits.train, lam=lam)
     key = "num_ratings_user"
     activity = key_counts(study.ratings, ["user_id"])
@@ -42,12 +44,14 @@ def user_activity_effect(spark: SparkSession, data_dir: str, lam: float = LAMBDA
 
 
 @frees_scratch
-def user_genre_interaction(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def user_genre_interaction(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Personalise each test prediction with the user's mean liking for the movie's single genres.
 
     A liking is the shrunken mean residual of the user's train ratings in that genre.
     """
-    study = Study.read(spark, data_dir, seed)
+    study = Study.read(spark, data_dir, seed, splits_dir)
     model = BiasModel.fit(study.splits.train, lam=lam)
     genres = genre_lists(study.movies.df)
     scored_users = key_counts(study.splits.test, ["user_id"])

@@ -71,13 +71,18 @@ def residual_svd(
 
 @frees_scratch
 def factor_model_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, rank: int = Factorisation.rank, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rank: int = Factorisation.rank,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Learn user and movie factors from the development rows and predict every validation row.
 
     Publishes the factors, the ``predictions``, and their ``errors`` beside the bias model's.
     """
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     return challenge_bias_model(
         lambda: FactorModel.fit(splits.development, Factorisation(rank), seed=seed), splits, OutputFolder(spark, output)
     )

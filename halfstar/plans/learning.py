@@ -59,13 +59,13 @@ def challenge_bias_model(
 
 @frees_scratch
 def feature_model_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Predict every validation row by a regression that also knows the user's history with the movie's genres.
 
     Publishes the model with its feature tables, the ``predictions``, and their ``errors`` beside the bias model's.
     """
-    study = Study.read(spark, data_dir, seed)
+    study = Study.read(spark, data_dir, seed, splits_dir)
     return challenge_bias_model(
         lambda: FeatureModel.fit(study.splits.development, study.movies.df), study.splits, OutputFolder(spark, output)
     )

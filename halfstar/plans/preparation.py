@@ -45,25 +45,22 @@ def stratified_holdout(
 def split_ratings(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Split the valid ratings into about 81% train, 9% test and 10% validation rows.
 
-    Every held-out movie, user and age occurs in train, which is checked. Publishes ``splits``, with all
-    enriched columns and a folder per split, and ``quarantine`` for the null and off-scale ratings.
+    Every held-out movie, user and age occurs in train, which is checked. The rows are published with all
+    enriched columns (see ``Study.save``), and other jobs reuse them when given ``output`` as their ``splits_dir``.
     """
-    study = Study.read(spark, data_dir, seed, ENRICHED_COLUMNS)
-    labelled = study.splits.labelled()
-    check_coverage(labelled)
-    folder = OutputFolder(spark, output).publish(
-        "split",
-        notes=study.splits.sizes,
-        splits=Write(labelled, partition_by="split", expected_rows=sum(study.splits.sizes.values())),
-        quarantine=study.ratings.where(~on_scale()),
-    )
+    folder = OutputFolder(spark, output)
+    study = Study.read(spark, data_dir, seed, columns=ENRICHED_COLUMNS)
+    check_coverage(study.splits.labelled())
+    study.save(folder)
     return folder.read("splits").selectExpr(*RATINGS.names, "split")
 
 
 @frees_scratch
-def holdout_returned_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def holdout_returned_rows(
+    spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """List the drawn rows that each stage of the split hands back to training, and which unseen key caused it."""
-    returned = Study.read(spark, data_dir, seed, SPLIT_COLUMNS).splits.returned
+    returned = Study.read(spark, data_dir, seed, splits_dir, SPLIT_COLUMNS).splits.returned
     return returned.selectExpr("stage", *SPLIT_COLUMNS, *COVERED_KEYS)
 
 
@@ -80,6 +77,8 @@ def describe_splits(splits: Splits) -> DataFrame:
 
 
 @frees_scratch
-def dataset_dimensions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def dataset_dimensions(
+    spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Give each data set's size and its exact numbers of movies, users and genre combinations."""
-    return checkpoint(describe_splits(Study.read(spark, data_dir, seed).splits))
+    return checkpoint(describe_splits(Study.read(spark, data_dir, seed, splits_dir).splits))

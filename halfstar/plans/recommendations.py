@@ -29,13 +29,14 @@ def recommend_unseen_movies(
     year: int = 2024,
     lam: float = LAMBDA,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Recommend to every user the unrated movies with the highest rating predicted for ``year``.
 
     A user's bias moves all their predictions alike, so one ranking of the movies serves everybody.
     Publishes ``recommendations``.
     """
-    study = Study.read(spark, data_dir, seed)
+    study = Study.read(spark, data_dir, seed, splits_dir)
     model = BiasModel.fit(study.splits.train, lam=lam)
     impersonal = model.without("user")
     candidates = study.movies.df.selectExpr("*", f"{year} - release_year AS years_to_rating")
@@ -67,10 +68,15 @@ def list_quality(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
 
 @frees_scratch
 def ranking_quality(
-    spark: SparkSession, data_dir: str, k: int = 10, lam: float = LAMBDA, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Compare lists by movie bias with lists by popularity, on the new movies that users liked in validation."""
-    splits = Study.read(spark, data_dir, seed, SPLIT_COLUMNS).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir, SPLIT_COLUMNS).splits
     seen = splits.train.select("user_id", "movie_id")
     liked = splits.validation.where(f"rating >= {LIKED_FROM}").select("user_id", "movie_id")
     marked = liked.selectExpr("*", "true AS is_new").unionByName(seen.selectExpr("*", "false AS is_new"))

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import sql_number
+from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.models.metrics import evaluate
-from halfstar.operators.enrich import attach_movies, enrich, movie_features
+from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, movie_features
 from halfstar.operators.split import Sampler, Splits, three_way_split
 from halfstar.runtime.measured import Measured
 from halfstar.runtime.scratch import frees_scratch
@@ -32,14 +33,55 @@ class Study:
     ratings: DataFrame
     movies: Measured
     splits: Splits
+    seed: int
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, seed: int, columns: Sequence[str] = MODEL_COLUMNS) -> Study:
-        """Split the tables in ``data_dir``, carrying along only the enriched ``columns`` that the job needs."""
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        seed: int = SEED,
+        splits_dir: str | None = None,
+        columns: Sequence[str] = MODEL_COLUMNS,
+    ) -> Study:
+        """Split the tables in ``data_dir``, carrying along only the enriched ``columns`` that the job needs.
+
+        ``splits_dir`` names an output folder in which ``save`` has stored that split, to use instead.
+        """
         ratings = read_table(spark, data_dir, "ratings")
+        if splits_dir:
+            return cls.load(ratings, OutputFolder(spark, splits_dir), seed, columns)
         movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
-        enriched = attach_movies(read_valid_ratings(spark, data_dir, spread=True), movies)
-        return cls(ratings, movies, three_way_split(enriched.selectExpr(*columns), sampler=Sampler(seed=seed)))
+        return cls.split(ratings, read_valid_ratings(spark, data_dir, spread=True), movies, seed, columns)
+
+    @classmethod
+    def split(cls, ratings: DataFrame, valid: DataFrame, movies: Measured, seed: int, columns: Sequence[str]) -> Study:
+        enriched = attach_movies(valid, movies).selectExpr(*columns)
+        return cls(ratings, movies, three_way_split(enriched, sampler=Sampler(seed=seed)), seed)
+
+    def save(self, output: OutputFolder) -> None:
+        """Publish ``splits`` with a folder per split, the ``returned`` rows and the ``movie_features``.
+
+        Null and off-scale ratings belong to no split, and are quarantined in ``unusable_ratings``.
+        """
+        sizes = self.splits.sizes
+        output.publish(
+            "split",
+            notes={"seed": self.seed, "sizes": sizes},
+            splits=Write(self.splits.labelled(), partition_by="split", expected_rows=sum(sizes.values())),
+            returned=self.splits.returned,
+            unusable_ratings=self.ratings.where(~on_scale()),
+            movie_features=Write(self.movies.df, weight=self.movies.weight),
+        )
+
+    @classmethod
+    def load(cls, ratings: DataFrame, output: OutputFolder, seed: int, columns: Sequence[str] = MODEL_COLUMNS) -> Study:
+        rows, notes = output.read("splits"), output.step("split").notes
+        if notes["seed"] != seed:
+            raise ValueError(f"{output.path} holds the split of seed {notes['seed']}, not of seed {seed}")
+        sets = {name: rows.where(f"split = '{name}'").selectExpr(*columns) for name in notes["sizes"]}
+        splits = Splits(**sets, returned=output.read("returned"), sizes=notes["sizes"])
+        return cls(ratings, output.measured("movie_features"), splits, seed)
 
 
 def publish_predictions(scored: DataFrame, n_rows: int, output: OutputFolder) -> None:
@@ -49,14 +91,19 @@ def publish_predictions(scored: DataFrame, n_rows: int, output: OutputFolder) ->
 
 @frees_scratch
 def validation_rmse(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = LAMBDA, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Fit the final model on the train rows and report its error on the untouched validation rows.
 
     One row: ``n_rows``, ``n_missing`` predictions, ``rmse`` and ``meets_target``. Publishes ``predictions``.
     """
     folder = OutputFolder(spark, output)
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     model = BiasModel.fit(splits.train, lam=lam)
     publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
     return evaluate(folder.read("predictions"))
@@ -86,24 +133,20 @@ def run_study(spark: SparkSession, input_dir: str, output: str, lam: float = LAM
     if folder.step("load").notes != settings:
         raise ValueError(f"{output} holds a study with other settings: {folder.step('load').notes}")
 
+    ratings = folder.read("ratings")
     if not folder.step("split"):
-        splits = three_way_split(enrich(folder.read("ratings"), folder.read("movies")), sampler=Sampler(seed=seed))
-        table = Write(splits.labelled(), partition_by="split", expected_rows=folder.count("ratings"))
-        folder.publish("split", notes=splits.sizes, splits=table)
-    sizes, rows = folder.step("split").notes, folder.read("splits")
-
-    if not folder.step("model"):
-        BiasModel.fit(rows.where("split = 'train'"), lam=lam).save(folder, "model")
-    model = BiasModel.load(folder)
-
+        movies = movie_features(ratings, folder.read("movies"))
+        Study.split(ratings, ratings, movies, seed, ENRICHED_COLUMNS).save(folder)
+    splits = Study.load(ratings, folder, seed).splits
+    model = BiasModel.load_or_fit(folder, lambda: BiasModel.fit(splits.train, lam=lam))
     if not folder.step("validate"):
-        publish_predictions(model.predict(rows.where("split = 'validation'")), sizes["validation"], folder)
+        publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
 
     if not folder.step("result"):
         figures = {
             "n_lines": folder.count("ratings") + folder.count("quarantine"),
             "n_rejected": folder.count("quarantine"),
-            **{f"n_{name}": sizes[name] for name in ("train", "test", "validation")},
+            **{f"n_{name}": splits.sizes[name] for name in ("train", "test", "validation")},
             "mu": model.mu,
         }
         columns = (f"{sql_number(value)} AS {name}" for name, value in figures.items())

@@ -23,48 +23,65 @@ from halfstar.sources.tables import read_table
 
 @frees_scratch
 def fit_bias_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = LAMBDA, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Fit the regularised five-effect model on the train rows, save it, and list what the saved model holds."""
     folder = OutputFolder(spark, output)
-    BiasModel.fit(Study.read(spark, data_dir, seed).splits.train, lam=lam).save(folder)
+    BiasModel.fit(Study.read(spark, data_dir, seed, splits_dir).splits.train, lam=lam).save(folder)
     return BiasModel.load(folder).listing()
 
 
 @frees_scratch
-def plain_effects(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def plain_effects(spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None) -> DataFrame:
     """List the five effects without shrinkage: the mean residual per movie, user, popularity, genres and age."""
-    return BiasModel.fit(Study.read(spark, data_dir, seed).splits.train, lam=0.0).listing().where("effect != 'mu'")
+    train = Study.read(spark, data_dir, seed, splits_dir).splits.train
+    return BiasModel.fit(train, lam=0.0).listing().where("effect != 'mu'")
 
 
-def effect_histograms(spark: SparkSession, data_dir: str, seed: int = SEED, bins: int = 10) -> DataFrame:
+def effect_histograms(
+    spark: SparkSession, data_dir: str, seed: int = SEED, bins: int = 10, splits_dir: str | None = None
+) -> DataFrame:
     """Show the spread of each unregularised effect as a histogram with one count per key."""
-    return histograms(plain_effects(spark, data_dir, seed), "effect", "bias", bins).drop("log10_n")
+    return histograms(plain_effects(spark, data_dir, seed, splits_dir), "effect", "bias", bins).drop("log10_n")
 
 
 @frees_scratch
-def explain_test_predictions(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def explain_test_predictions(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Explain every test prediction: its five biases, their sum with the mean, and the clamped value."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     predictions = BiasModel.fit(splits.train, lam=lam).predict(splits.test)
     return predictions.selectExpr(*RATINGS.names, *(f"b_{name}" for name in FIVE_EFFECTS), "pred_raw", "pred")
 
 
-def out_of_range_counts(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def out_of_range_counts(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Count the test predictions outside the rating scale, and show what clamping them gains."""
-    return count_out_of_range(explain_test_predictions(spark, data_dir, lam, seed))
+    return count_out_of_range(explain_test_predictions(spark, data_dir, lam, seed, splits_dir))
 
 
 @frees_scratch
 def model_scoreboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = LAMBDA, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Build the model one effect at a time, tune lambda and clamp, giving each step's test error beside the target.
 
     Publishes ``scoreboard``, ``lambda_curve`` and ``best_lambda``. The final model uses ``lam``, whichever
     lambda tuning finds; ``tune_refit_validate`` carries the tuned one forward.
     """
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     train, test = splits.train, splits.test
     ladder, curve, final = map_concurrently(
         spark,

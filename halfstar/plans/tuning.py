@@ -46,16 +46,18 @@ def curve_table(spark: SparkSession, curve: Mapping[float, float | None]) -> Dat
 
 
 @frees_scratch
-def lambda_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def lambda_sweep(spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None) -> DataFrame:
     """Give the test error at every lambda of the grid and mark the best. All lambdas share one fit's passes."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     return curve_table(spark, sweep(splits.train, splits.test))
 
 
 @frees_scratch
-def tune_refit_validate(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
+def tune_refit_validate(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Validate the tuned model, fitted on the train rows and refitted on train plus test. Saves the refitted one."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     best = lowest_error(sweep(splits.train, splits.test))
     lam = LAMBDA if best is None else best
 
@@ -92,9 +94,11 @@ def kfold_lambda_tuning(spark: SparkSession, data_dir: str, folds: int = 5) -> D
 
 
 @frees_scratch
-def per_effect_lambda_grid(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def per_effect_lambda_grid(
+    spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Tune separate amounts of shrinkage for the movie effect and the user effect."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     pairs = list(product(PER_EFFECT_LAMBDAS, repeat=2))
     variants = [[*pair, *[LAMBDA] * (len(FIVE_EFFECTS) - 2)] for pair in pairs]
     errors = dict(zip(pairs, variant_errors(splits.train, splits.test, variants), strict=True))
@@ -114,9 +118,10 @@ def lambda_search(
     low: float = 0.0,
     high: float = 50.0,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Find the best lambda in a continuous range, in case the grid misses it. Publishes all lambdas ``tried``."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     tried = search_lambda(splits.train, splits.test, low, high, also=[LAMBDA]) if splits.sizes["test"] else {}
     OutputFolder(spark, output).publish("search", tried=curve_table(spark, tried))
     best = lowest_error({lam: rmse for lam, rmse in tried.items() if low <= lam <= high})
@@ -125,9 +130,11 @@ def lambda_search(
 
 
 @frees_scratch
-def effect_order_comparison(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def effect_order_comparison(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Give the test error of every order of the effects in which movie and user come first."""
-    splits = Study.read(spark, data_dir, seed).splits
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
     trailing = {name: key for name, key in FIVE_EFFECTS.items() if name not in MOVIE_AND_USER}
     results = map_concurrently(
         spark,
@@ -139,9 +146,11 @@ def effect_order_comparison(spark: SparkSession, data_dir: str, lam: float = LAM
 
 
 @frees_scratch
-def greedy_effect_selection(spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def greedy_effect_selection(
+    spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
+) -> DataFrame:
     """Add, step by step, whichever effect lowers the test error most, until none lowers it noticeably."""
-    study = Study.read(spark, data_dir, seed, (*MODEL_COLUMNS, "release_year"))
+    study = Study.read(spark, data_dir, seed, splits_dir, (*MODEL_COLUMNS, "release_year"))
     activity = key_counts(study.ratings, ["user_id"])
 
     def with_candidate_keys(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -30,7 +31,7 @@ class Measured:
     weight: str | None = None
     totals: Mapping[str, Any] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def n_bytes(self) -> int:
         """The uncompressed size of the rows. A renamed text or list column is taken to be as large as any."""
         largest = max(self.variable_bytes.values(), default=0)
@@ -48,10 +49,7 @@ class Measured:
 
 
 def measure(
-    df: DataFrame,
-    weight: str | None = None,
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
-    **totals: str,
+    df: DataFrame, weight: str | None = None, store: Callable[[DataFrame], DataFrame] = checkpoint, **totals: str
 ) -> Measured:
     """Store ``df`` and, in the same pass, take its size and the SQL aggregates in ``totals``."""
     if weight:
@@ -65,8 +63,9 @@ def measure(
         **totals,
     }
     observation = Observation()
-    stored = store(df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in metrics.items())))
-    seen = observation.get
+    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in metrics.items())
+    stored = store(df.observe(observation, F.expr(f"struct({fields}) AS metrics")))
+    seen = observation.get["metrics"]
     return Measured(
         df=stored,
         n_rows=seen["_rows"],
