@@ -58,7 +58,8 @@ class ChoiceModel:
                 return {"user_id": block.users, "n": n, "vector": np.column_stack([np.ones(len(n)), taste])}
 
             users = blocks.apply(found.vectors, rank, tastes, "user_id bigint, n bigint, vector array<double>")
-            weighted = f"transform(vector, (entry, i) -> n / {n_pairs} * if(i = 0, 1, entry * sqrt({n_pairs}) * {scale}))"
+            trait = f"entry * sqrt({n_pairs}) * {scale}"
+            weighted = f"transform(vector, (entry, i) -> n / {n_pairs} * if(i = 0, 1, {trait}))"
             offers = found.vectors.join(movies.df, "movie_id").selectExpr("movie_id", "n", f"{weighted} AS vector")
             return cls(measure(users, weight="n"), measure(offers, weight="n"))
 

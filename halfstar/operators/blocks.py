@@ -127,6 +127,8 @@ def user_blocks(
     stored = checkpoint(grouped.applyInArrow(pack, f"block int, _movies array<bigint>, {binary_columns}"))
     packed = stored.repartitionById(n_blocks, "block").persist()
     try:
+        # Spark knows a cache's partitioning only once it is filled, and would shuffle the blocks again otherwise.
+        packed.count()
         routes = packed.selectExpr("block AS to_block", "explode(_movies) AS movie_id")
         yield UserBlocks(packed, routes, n_blocks, n_movies)
     finally:

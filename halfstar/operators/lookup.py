@@ -86,7 +86,8 @@ def lookup(
     def salted(df: DataFrame, salt: str) -> DataFrame:
         return join_on(df, hot, keys, "left", ["_pieces"], keys).selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
-    # Salting by input partition spreads even identical rows, and a retried task routes its rows as before.
-    spread = salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
+    # The input partition spreads even identical rows. Nothing is random, so a retried task routes rows as before.
+    exact = ", ".join([*keys, *(name for name, kind in rows.dtypes if kind == "bigint")])
+    spread = salted(rows, f"int(pmod(bigint(hash({exact})) + spark_partition_id(), coalesce(_pieces, 1)))")
     copied = salted(side, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return join_on(spread, copied, [*keys, "_salt"], how, take, table.null_columns).drop("_salt")

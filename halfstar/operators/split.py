@@ -29,7 +29,7 @@ COVERED_KEYS = {"new_movie": "movie_id", "new_user": "user_id", "new_age": "year
 
 _TICKET_DIGITS = 15
 _TICKETS = 16**_TICKET_DIGITS
-_DRAWN_ROWS_PER_TASK = 250_000
+_DRAWN_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ def repair_holdout(rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERE
     flagged = flagged.selectExpr(*rows.columns, *(f"{value} AS {flag}" for flag, value in flags.items()))
 
     goes_back = f"({' OR '.join(keys)})"
-    draw = measure(flagged, n_kept=f"count_if(NOT {goes_back})", n_returned=f"count_if({goes_back})")
+    draw = measure(flagged, store=spill, n_kept=f"count_if(NOT {goes_back})", n_returned=f"count_if({goes_back})")
     returned = draw.df.where(goes_back).coalesce(1 + draw.n_rows // _DRAWN_ROWS_PER_TASK)
     return Holdout(
         rest=rows.where(f"NOT ({drawn})").unionByName(returned.drop(*keys)),
@@ -182,7 +182,7 @@ class Splits:
         return reduce(DataFrame.unionByName, (getattr(self, name).withColumn("split", F.lit(name)) for name in names))
 
 
-def three_way_split(
+def split_three_ways(
     df: DataFrame,
     validation: float = HOLDOUT_FRACTION,
     test: float = HOLDOUT_FRACTION,

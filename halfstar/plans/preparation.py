@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.ratings import on_scale
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
 from halfstar.operators.split import COVERED_KEYS, Sampler, Splits, check_coverage, stratified_split
 from halfstar.operators.summaries import distinct_counts
@@ -42,7 +41,7 @@ def stratified_holdout(
 
 
 @frees_scratch
-def split_ratings(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
+def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Split the valid ratings into about 81% train, 9% test and 10% validation rows.
 
     Every held-out movie, user and age occurs in train, which is checked. The rows are published with all

@@ -12,7 +12,7 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.models.metrics import evaluate
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, movie_features
-from halfstar.operators.split import Sampler, Splits, three_way_split
+from halfstar.operators.split import Sampler, Splits, split_three_ways
 from halfstar.runtime.measured import Measured
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED
@@ -57,7 +57,7 @@ class Study:
     @classmethod
     def split(cls, ratings: DataFrame, valid: DataFrame, movies: Measured, seed: int, columns: Sequence[str]) -> Study:
         enriched = attach_movies(valid, movies).selectExpr(*columns)
-        return cls(ratings, movies, three_way_split(enriched, sampler=Sampler(seed=seed)), seed)
+        return cls(ratings, movies, split_three_ways(enriched, sampler=Sampler(seed=seed)), seed)
 
     def save(self, output: OutputFolder) -> None:
         """Publish ``splits`` with a folder per split, the ``returned`` rows and the ``movie_features``.

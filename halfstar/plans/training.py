@@ -51,7 +51,7 @@ def effect_histograms(
 
 
 @frees_scratch
-def explain_test_predictions(
+def test_predictions(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Explain every test prediction: its five biases, their sum with the mean, and the clamped value."""
@@ -64,7 +64,7 @@ def out_of_range_counts(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Count the test predictions outside the rating scale, and show what clamping them gains."""
-    return count_out_of_range(explain_test_predictions(spark, data_dir, lam, seed, splits_dir))
+    return count_out_of_range(test_predictions(spark, data_dir, lam, seed, splits_dir))
 
 
 @frees_scratch

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""A Spark session for the command line. The library itself works in any classic (not Connect) session."""
 
 from collections.abc import Mapping
 
@@ -9,8 +9,12 @@ RECOMMENDED = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Removes a checkpoint's files once nothing can read them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Saves about ten calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a fit generate the same code again and again, and the default cache holds too little of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,15 +1,13 @@
 """Upserts on a Parquet table, at the cost of the changed rows rather than of the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named
-from halfstar.operators.lookup import lookup
-from halfstar.runtime.measured import Measured
+from halfstar.operators.lookup import broadcast_limit, lookup
+from halfstar.runtime.measured import Measured, measure
 from halfstar.sources.output import OutputFolder, Write, append
 
 
@@ -30,32 +28,30 @@ class KeyedTable:
 
     def read(self, only: Measured | None = None) -> DataFrame:
         """The standing rows: all, or those that match ``only`` in the key columns that it has."""
-        base, *changes = self._layers()
-        if only:
-            keys = [key for key in self.keys if key in only.df.columns]
-            base, *changes = (lookup(rows, only, keys, how="semi") for rows in (base, *changes))
-        return self._standing(base, *changes) if changes else base
+        base, *changes = self.output.parts(self.name)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return lookup(rows, only, [k for k in self.keys if k in only.df.columns], how="semi") if only else rows
+
+        rows = wanted(self.output.load([base]).df)
+        if not changes:
+            return rows
+        appended = self.output.load(changes)
+        return self._standing(rows, replace(appended, df=wanted(appended.df)))
 
     def upsert(self, rows: DataFrame) -> Write:
         """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``."""
         n_parts = len(self.output.parts(self.name))
         if not n_parts:
             return Write(rows)
-        newest = rows.withColumn("_version", F.lit(n_parts))
-        if n_parts < self.max_parts:
-            return append(newest)
-        base, *changes = self._layers()
-        return Write(self._standing(base, reduce(DataFrame.unionByName, changes, newest)))
-
-    def _layers(self) -> list[DataFrame]:
-        """The table as last written whole, and, if there are any, all changes since."""
-        base, *changes = self.output.parts(self.name)
-        return [self.output.load(parts).df for parts in ([base], changes) if parts]
-
-    def _standing(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows that no change outdates. While the changes are small, Spark joins them without a shuffle."""
-        renamed_keys = named(**{f"_new_{key}": key for key in self.keys})
-        newest = changes.groupBy(*renamed_keys).agg(*named(_new_version="max(_version)"))
-        outdated = " AND ".join([*(f"{key} = _new_{key}" for key in self.keys), "_version < _new_version"])
-        rows = base.selectExpr("*", "0 AS _version").unionByName(changes)
-        return rows.join(newest, F.expr(outdated), "anti").drop("_version")
+        changes = rows.selectExpr("*", f"{n_parts} AS _version")
+        return append(changes) if n_parts < self.max_parts else Write(self._standing(self.read(), measure(changes)))
+
+    def _standing(self, base: DataFrame, changes: Measured) -> DataFrame:
+        """The rows that no change outdates. While the changed keys can be broadcast, ``base`` is not shuffled."""
+        versions = changes.df.groupBy(*self.keys).agg(*named(_newest="max(_version)"))
+        newest = replace(changes, df=versions)
+        if newest.n_bytes > broadcast_limit(self.output.spark):
+            newest = measure(versions)
+        rows = lookup(base.selectExpr("*", "0 AS _version").unionByName(changes.df), newest, self.keys)
+        return rows.where("_version = coalesce(_newest, 0)").drop("_version", "_newest")

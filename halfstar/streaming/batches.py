@@ -1,5 +1,6 @@
 """What the streaming jobs share: dropping redeliveries, and publishing each batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,7 +16,7 @@ from halfstar.sources.output import OutputFolder, Write
 Tables = Mapping[str, DataFrame | Write]
 
 ARRIVAL_DISORDER = "7 days"
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 def drop_redeliveries(events: DataFrame, disorder: str | None = ARRIVAL_DISORDER) -> DataFrame:
@@ -39,7 +40,7 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def start(writer: DataStreamWriter, output: OutputFolder, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, or without one, until the input at hand is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_partitions(output.spark):
+    with _stream_defaults(output.spark):
         return writer.option("checkpointLocation", f"{output.path}/checkpoint").trigger(**trigger).start()
 
 
@@ -63,13 +64,20 @@ def publish_batches(
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in one partition per core; it cannot be coalesced later."""
-    if spark.conf.get(_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for as long as it takes a starting query to copy them."""
+    defaults = {
+        # State cannot be coalesced later, and each of its partitions writes files in every batch.
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        # No result here waits for the watermark, so expired state can go with the next batch of data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

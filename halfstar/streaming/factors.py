@@ -64,8 +64,9 @@ def stream_factor_updates(
         FactorModel.fit(read_valid_ratings(spark, data_dir), seed=seed).save(folder)
     start_factor_updates(replay_feed(data_dir, folder, batches), folder).awaitTermination()
     factors = [f"factors[{i}] AS factor_{i + 1}" for i in range(FactorModel.load(folder).settings.rank)]
-    users, movies = (
-        _factors(folder, name).read().selectExpr(f"'{name}' AS entity", f"{name}_id AS entity_id", "n", "bias", *factors)
-        for name in ("user", "movie")
-    )
-    return users.unionByName(movies)
+
+    def latest(entity: str) -> DataFrame:
+        labels = (f"'{entity}' AS entity", f"{entity}_id AS entity_id")
+        return _factors(folder, entity).read().selectExpr(*labels, "n", "bias", *factors)
+
+    return latest("user").unionByName(latest("movie"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.events import is_late, is_valid_rate
+from halfstar.functions.literals import literal_table
 from halfstar.functions.movies import release_year
 from halfstar.operators.enrich import with_age
 from halfstar.operators.lookup import lookup
@@ -41,7 +42,9 @@ def stream_rating_files(
     """Load each archived rating file once, a few at a time, and return each movie's count, mean and last time."""
     folder = OutputFolder(spark, output)
     inbox = f"{restore_text_files(data_dir, folder, RATING_FILES)}/{RATING_FILES}"
-    files_per_batch = max(1, math.ceil(len(read_lines(spark, inbox).inputFiles()) / batches))
+    files_per_batch = math.ceil(len(read_lines(spark, inbox).inputFiles()) / batches)
+    if not files_per_batch:
+        return literal_table(spark, [], "movie_id bigint, n bigint, mean_rating double, last_ts bigint")
     start_file_loader(read_lines(spark, inbox, files_per_batch=files_per_batch), folder).awaitTermination()
     return folder.read("movie_stats").select("movie_id", "n", "mean_rating", "last_ts")
 

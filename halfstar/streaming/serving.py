@@ -32,7 +32,7 @@ def answer_requests(requests: DataFrame, movies: Measured, model: BiasModel) ->
 
 
 def start_answering(answers: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of ``answer_requests`` to the Parquet folder ``answers``, whose own log makes that exactly once."""
+    """Append a stream of ``answer_requests`` to the Parquet folder ``answers``, each answer exactly once."""
     return start(answers.writeStream.format("parquet").option("path", f"{output.path}/answers"), output, interval)
 
 

@@ -73,7 +73,7 @@ ODD_RATING_LINES = [
     f"{BIG_ID}::{BIG_ID}::5::9999999999",
 ]
 
-ODD_MOVIE_LINES = ["", "id::title::genres", " 2 ::Port, corrected (1991)::A::B", "x7::Bad id (2000)::Spy", "3", "77::New"]
+ODD_MOVIE_LINES = ["", "id::title::genres", " 2 ::Port, corrected (1991)::A::B", "x7::Bad id::Spy", "3", "77::New"]
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -98,7 +98,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         return user, draw.choice(movie_ids), value, ts
 
     ratings = [rating() for _ in range(900)]
-    ratings += draw.sample(ratings, 60) + [(user, movie, stars(), ts) for user, movie, _, ts in draw.sample(ratings, 60)]
+    ratings += draw.sample(ratings, 60)
+    ratings += [(user, movie, stars(), ts) for user, movie, _, ts in draw.sample(ratings, 60)]
     chain = draw.sample(range(1000, 1040), 40)
     ratings += [(2000 + i // 2, chain[(i + 1) // 2], stars(), 1_650_000_000 + i) for i in range(78)]
     ratings += [(3, 2, 4.0, 1_650_000_000)] * 550

@@ -59,7 +59,8 @@ def lambda_search(found, data_dir):
             residual = add_effect(rows, residual, key, lam)
         return rms(residual[rows.split == "test"])
 
-    rivals = [*np.expm1(np.linspace(0, math.log(51), 25)), *np.clip(best.lam + np.array([-0.1, -0.01, 0.01, 0.1]), 0, 50)]
+    nearby = np.clip(best.lam + np.array([-0.1, -0.01, 0.01, 0.1]), 0, 50)
+    rivals = [*np.expm1(np.linspace(0, math.log(51), 25)), *nearby]
     assert 0 <= best.lam <= 50
     assert (best.rmse, best.rmse_default) == pytest.approx((error(best.lam), error(LAMBDA)), rel=1e-9)
     assert best.rmse <= min(map(error, rivals)) + 1e-7
@@ -94,7 +95,8 @@ def greedy_effect_selection(found, data_dir):
 
 @check
 def bootstrap_rmse_interval(found, data_dir):
-    squares = query(data_dir, "WITH $final_model SELECT (rating - pred) ** 2 AS e FROM scored WHERE split = 'validation'").e
+    validation = query(data_dir, "WITH $final_model SELECT rating, pred FROM scored WHERE split = 'validation'")
+    squares = (validation.rating - validation.pred) ** 2
     (row,) = found.itertuples()
     assert row.n == len(squares) and row.n_resamples >= 200
     if squares.empty:
@@ -129,7 +131,9 @@ def joint_ridge_effects(found, data_dir):
 
 @check
 def residual_svd(found, data_dir):
-    cells = query(data_dir, "WITH $history_biases SELECT user_id, movie_id, avg(residual) AS x FROM residuals GROUP BY ALL")
+    cells = query(
+        data_dir, "WITH $history_biases SELECT user_id, movie_id, avg(residual) AS x FROM residuals GROUP BY ALL"
+    )
     if not (cells.x.abs() > 1e-12).any():
         assert found.empty
         return
@@ -214,9 +218,8 @@ def approx_most_rated(found, data_dir):
 
 @check
 def approx_similar_users(found, data_dir):
-    pairs = query(
-        data_dir, "FROM (SELECT DISTINCT user_id, movie_id FROM ratings) QUALIFY count(*) OVER (PARTITION BY user_id) >= 20"
-    )
+    pairs = query(data_dir, "SELECT DISTINCT user_id, movie_id FROM ratings")
+    pairs = pairs[pairs.groupby("user_id").movie_id.transform("size") >= 20]
     (user, users), (movie, movies) = (pd.factorize(pairs[key]) for key in PAIR)
     rated = np.zeros((len(users), len(movies)), dtype=np.float32)
     rated[user, movie] = 1
@@ -224,7 +227,8 @@ def approx_similar_users(found, data_dir):
     jaccard = common / (common.diagonal()[:, None] + common.diagonal() - common)
     np.fill_diagonal(jaccard, 0)
     assert found.user_id.isin(users).all() and found.neighbour_id.isin(users).all()
-    np.testing.assert_allclose(found.jaccard, jaccard[users.get_indexer(found.user_id), users.get_indexer(found.neighbour_id)])
+    reported = users.get_indexer(found.user_id), users.get_indexer(found.neighbour_id)
+    np.testing.assert_allclose(found.jaccard, jaccard[reported])
     assert (found.jaccard > 0).all() and (found.place <= 5).all()
     assert not found.duplicated(["user_id", "neighbour_id"]).any()
     assert_ranked(found, "user_id", "jaccard")
@@ -279,7 +283,9 @@ def feature_model_predictions(found, data_dir):
 
 @check
 def implicit_recommendations(found, data_dir):
-    pairs = query(data_dir, "SELECT DISTINCT user_id, movie_id, md5(user_id || ':' || movie_id) < '2' AS hidden FROM ratings")
+    pairs = query(
+        data_dir, "SELECT DISTINCT user_id, movie_id, md5(user_id || ':' || movie_id) < '2' AS hidden FROM ratings"
+    )
     visible, hidden = pairs[~pairs.hidden], pairs[pairs.hidden]
     charts = visible.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index
     seen = visible.groupby("user_id").movie_id.agg(set)
@@ -319,7 +325,9 @@ def liked_probability(found, data_dir):
 
 @check
 def taste_segments(found, data_dir):
-    tagged = query(data_dir, "WITH $catalog SELECT DISTINCT user_id, movie_id, genre FROM ratings JOIN movie_genres USING (movie_id)")
+    tagged = query(
+        data_dir, "WITH $catalog SELECT DISTINCT user_id, movie_id, genre FROM ratings NATURAL JOIN movie_genres"
+    )
     n_movies = tagged.groupby("user_id").movie_id.nunique()
     found = found.set_index("user_id", verify_integrity=True).sort_index()
     assert found.n_movies.to_dict() == n_movies[n_movies >= 10].to_dict() and found.segment.between(0, 7).all()
@@ -337,7 +345,8 @@ def taste_segments(found, data_dir):
 def new_movie_ratings(found, data_dir):
     movies = query(
         data_dir,
-        """SELECT movie_id, count(rating) AS n, avg(rating) AS mean_rating, n = 0 OR md5(movie_id::VARCHAR) < '2' AS is_new
+        """SELECT movie_id, count(rating) AS n, avg(rating) AS mean_rating,
+                  n = 0 OR md5(movie_id::VARCHAR) < '2' AS is_new
            FROM movies LEFT JOIN (FROM ratings WHERE rating BETWEEN 0.5 AND 5) USING (movie_id) GROUP BY movie_id""",
     )
     tables = (found.drop(columns="pred"), movies[movies.is_new].drop(columns="is_new"))
@@ -349,3 +358,24 @@ def new_movie_ratings(found, data_dir):
     ratio = rms(rated.pred - rated.mean_rating) / rms(movies.mean_rating[~movies.is_new].mean() - rated.mean_rating)
     assert ratio <= 0.97
     return ratio
+
+
+@check
+def stream_factor_updates(found, data_dir):
+    ratings = query(
+        data_dir,
+        """WITH $feed SELECT user_id, movie_id, rating, true AS in_feed FROM rates
+           UNION ALL SELECT user_id, movie_id, rating, false FROM ratings WHERE rating BETWEEN 0.5 AND 5""",
+    )
+    assert found.notna().all(axis=None)
+    tables = {name: found[found.entity == name].set_index("entity_id").sort_index() for name in ("user", "movie")}
+    for name, table in tables.items():
+        at_least, at_most = (rows.groupby(f"{name}_id").size() for rows in (ratings.drop_duplicates(PAIR), ratings))
+        assert table.index.tolist() == at_least.index.tolist() and table.n.between(at_least, at_most).all()
+    feed, mu = ratings[ratings.in_feed], ratings.rating[~ratings.in_feed].mean()
+    if feed.empty:
+        return None
+    users, movies = (table.loc[feed[f"{name}_id"], "bias":].to_numpy() for name, table in tables.items())
+    explained = users[:, 0] + movies[:, 0] + (users[:, 1:] * movies[:, 1:]).sum(axis=1)
+    assert rms(feed.rating - mu - explained) <= rms(feed.rating - mu) + 1e-6
+    return rms(feed.rating - mu - explained)

@@ -1,18 +1,26 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, reading plans and interrupting jobs."""
+
+import io
+import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from halfstar.runtime.files import Files
 from halfstar.sources.schemas import TABLES
 from halfstar.sources.tables import table_path
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with the input tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 4}) as connection:
         for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return pa.table(connection.sql(sql))
@@ -41,3 +49,28 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left[name], right[name], rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert left[name].equals(right[name]), f"{name} differs:\n{left.compare(right).head()}"
+
+
+def plan_of(df: DataFrame) -> str:
+    """The logical and physical plans as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(extended=True)
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at(step: str, occurrence: int = 1) -> Iterator[None]:
+    """Expect the job inside to die after writing the tables of a step, but before its marker."""
+    write_text, seen = Files.write_text, itertools.count(1)
+
+    def failing(files: Files, path: str, text: str) -> None:
+        if path.split("/")[-2].partition("-")[2].startswith(step) and next(seen) == occurrence:
+            raise Stopped(f"stopped at {step}")
+        write_text(files, path, text)
+
+    with mock.patch.object(Files, "write_text", failing), pytest.raises(Exception, match=f"stopped at {step}"):
+        yield
