@@ -23,3 +23,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if is_own and session == "spark" and location in INPUT_PARAMETERS:
                     jobs[name] = function
     return jobs
+
+
+def takes_tables(job: Callable[..., DataFrame]) -> bool:
+    """Whether the job reads the Parquet input tables, as opposed to raw text files."""
+    return "data_dir" in inspect.signature(job).parameters

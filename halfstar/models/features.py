@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
-from halfstar.operators.enrich import genre_lists
+from halfstar.operators.enrich import genre_slots
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
@@ -28,14 +28,7 @@ from halfstar.sources.output import OutputFolder, Write
 _KEYS = {"movie": "movie_id", "age": "years_to_rating", "user": "user_id"}
 _SHRINK = sql_number(LAMBDA)
 _MAX_LOG_ODDS = 30.0
-
-
-def _mean_over_genres(term: str) -> str:
-    """SQL for the mean of ``term`` over the movie's genres; ``{n}`` and ``{total}`` are the user's in each."""
-    filled = term.format(n="(by_genre[genre].n - own)", total="(by_genre[genre].total - own_beyond_movie)")
-    total = f"aggregate(genre_list, 0D, (so_far, genre) -> so_far + coalesce({filled}, 0D))"
-    return f"coalesce({total} / size(genre_list), 0D)"
-
+_MAX_GENRES = 40
 
 _BASIC_FEATURES = {
     "b_movie": f"coalesce((movie_total - own_centred) / (movie_n - own + {_SHRINK}), 0D)",
@@ -44,56 +37,68 @@ _BASIC_FEATURES = {
     "popularity": "log1p(coalesce(movie_n - own, 0))",
     "activity": "log1p(coalesce(user_n - own, 0))",
 }
-_INTERACTIONS = {
-    "genre_liking": _mean_over_genres(f"({{total}} - {{n}} * b_user) / ({{n}} + {_SHRINK})"),
-    "genre_habit": _mean_over_genres(f"{{n}} / (user_n - own + {_SHRINK})"),
-    "movie_by_user": "b_movie * b_user",
-}
-FEATURES = (*_BASIC_FEATURES, *_INTERACTIONS)
+FEATURES = (*_BASIC_FEATURES, "genre_liking", "genre_habit", "movie_by_user")
+
+
+def _interactions(most_genres: int) -> dict[str, str]:
+    """SQL for the remaining features, for movies with up to ``most_genres`` genres."""
+
+    def mean_over_genres(term: str) -> str:
+        """``{n}`` and ``{total}`` stand for the user's count and residual sum in one of the movie's genres."""
+        terms = (
+            term.format(
+                n=f"(genre_n[get(slots, {i})] - own)", total=f"(genre_total[get(slots, {i})] - own_beyond_movie)"
+            )
+            for i in range(most_genres)
+        )
+        return f"coalesce(({' + '.join(f'coalesce({filled}, 0D)' for filled in terms)}) / array_size(slots), 0D)"
+
+    return {
+        "genre_liking": mean_over_genres(f"({{total}} - {{n}} * b_user) / ({{n}} + {_SHRINK})"),
+        "genre_habit": f"{mean_over_genres('{n}')} / (coalesce(user_n - own, 0) + {_SHRINK})",
+        "movie_by_user": "b_movie * b_user",
+    }
 
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """Counts and residual sums per movie, age and user; a user's are also kept ``by_genre``."""
+    """Counts and residual sums per movie, age and user; a user's are also kept per genre slot."""
 
     mu: float
+    most_genres: int
     tables: Mapping[str, Measured]
 
     @classmethod
-    def of(cls, pairs: Measured, movies: DataFrame) -> FeatureTables:
-        mu = pairs.totals["mu"]
+    def of(cls, pairs: DataFrame, mu: float, movies: DataFrame) -> FeatureTables:
+        names, slots = genre_slots(movies, _MAX_GENRES)
         centred = f"rating - {sql_number(mu)}"
-        rated = pairs.df.groupBy("movie_id").agg(*named(n="count(1)", total=f"sum({centred})"))
-        by_movie = measure(rated.join(genre_lists(movies).df, "movie_id", "full"), weight="n")
-        residuals = lookup(pairs.df, by_movie, "movie_id").selectExpr(
-            "user_id", "years_to_rating", "genre_list", f"{centred} - total / (n + {_SHRINK}) AS residual"
+        rated = pairs.groupBy("movie_id").agg(*named(n="count(1)", total=f"sum({centred})"))
+        by_movie = measure(rated.join(slots.df, "movie_id", "full"), weight="n", most="max(array_size(slots))")
+        residuals = lookup(pairs, by_movie, "movie_id").selectExpr(
+            "user_id", "years_to_rating", "slots", f"{centred} - total / (n + {_SHRINK}) AS residual"
         )
+
+        def per_genre(value: str) -> str:
+            return f"array({', '.join(f'sum(if(array_contains(slots, {i}), {value}, 0D))' for i in range(len(names)))})"
+
         sums = named(n="count(1)", total="sum(residual)")
-        # No genre is called '', so that entry can hold the user's overall sums.
-        by_user = (
-            residuals.selectExpr("*", "explode(array_append(coalesce(genre_list, array()), '')) AS genre")
-            .groupBy("user_id", "genre")
-            .agg(*sums)
-            .groupBy("user_id")
-            .agg(*named(by_genre="map_from_entries(collect_list(struct(genre, struct(n, total))))"))
-            .selectExpr("*", "by_genre[''].n AS n", "by_genre[''].total AS total")
-        )
-        by_age = residuals.groupBy("years_to_rating").agg(*sums)
-        others = map_concurrently(movies.sparkSession, lambda df: measure(df, weight="n"), [by_age, by_user])
-        return cls(mu, dict(zip(_KEYS, [by_movie, *others], strict=True)))
+        by_genre = named(genre_n=per_genre("1D"), genre_total=per_genre("residual"))
+        pending = [residuals.groupBy("years_to_rating").agg(*sums), residuals.groupBy("user_id").agg(*sums, *by_genre)]
+        others = map_concurrently(movies.sparkSession, lambda df: measure(df, weight="n"), pending)
+        return cls(mu, by_movie.totals["most"] or 1, dict(zip(_KEYS, [by_movie, *others], strict=True)))
 
     def attach(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """Add the ``FEATURES``, none of them null. Set ``leave_out_own`` for the rows that the tables were made of."""
         joined = rows
-        for name, key in _KEYS.items():
-            lists = [column for column in ("genre_list", "by_genre") if column in self.tables[name].df.columns]
+        for name, key in reversed(_KEYS.items()):
+            lists = [column for column, kind in self.tables[name].df.dtypes if kind.startswith("array")]
             joined = lookup(joined, self.tables[name], key, [f"n AS {name}_n", f"total AS {name}_total", *lists])
         centred = f"rating - {sql_number(self.mu)}"
         own = ("1", centred, f"{centred} - movie_total / (movie_n + {_SHRINK})") if leave_out_own else ("0",) * 3
         return (
             joined.select("*", *named(**dict(zip(("own", "own_centred", "own_beyond_movie"), own, strict=True))))
             .select("*", *named(**_BASIC_FEATURES))
-            .selectExpr(*rows.columns, *_BASIC_FEATURES, *(f"{sql} AS {name}" for name, sql in _INTERACTIONS.items()))
+            .select(*rows.columns, *_BASIC_FEATURES, *named(**_interactions(self.most_genres)))
         )
 
 
@@ -110,8 +115,10 @@ class FeatureModel:
     def fit(cls, ratings: DataFrame, movies: DataFrame, liked: bool = False) -> FeatureModel:
         """Fit on valid ratings with ``years_to_rating``. Repeats count once, or they would give each other away."""
         merged = named(rating="avg(rating)", years_to_rating="max(years_to_rating)")
-        pairs = measure(ratings.groupBy("user_id", "movie_id").agg(*merged), mu=f"coalesce(avg(rating), {MID_RATING})")
-        features = FeatureTables.of(pairs, movies)
+        # With each user's pairs side by side, their many sums are complete before they are shuffled.
+        by_user = ratings.groupBy("user_id", "movie_id").agg(*merged).repartition("user_id")
+        pairs = measure(by_user, mu=f"coalesce(avg(rating), {MID_RATING})")
+        features = FeatureTables.of(pairs.df, pairs.totals["mu"], movies)
         if not pairs.n_rows:
             return cls(features, liked, 0.0 if liked else features.mu, {})
         examples = features.attach(pairs.df, leave_out_own=True).select(
@@ -131,12 +138,15 @@ class FeatureModel:
         return scored.withColumn("pred", F.expr("1 / (1 + exp(-pred))") if self.liked else clamp("pred"))
 
     def save(self, output: OutputFolder) -> None:
-        notes = {"mu": self.features.mu, "liked": self.liked, "intercept": self.intercept, "weights": self.weights}
+        notes = {
+            "features": {"mu": self.features.mu, "most_genres": self.features.most_genres},
+            "regression": {"liked": self.liked, "intercept": self.intercept, "weights": self.weights},
+        }
         tables = {f"{name}_features": Write(table.df, weight="n") for name, table in self.features.tables.items()}
         output.publish("feature-model", notes=notes, **tables)
 
     @classmethod
     def load(cls, output: OutputFolder) -> FeatureModel:
         tables = {name: output.measured(f"{name}_features") for name in _KEYS}
-        notes = dict(output.step("feature-model").notes)
-        return cls(FeatureTables(notes.pop("mu"), tables), **notes)
+        notes = output.step("feature-model").notes
+        return cls(FeatureTables(**notes["features"], tables=tables), **notes["regression"])

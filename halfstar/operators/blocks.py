@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named
@@ -24,7 +24,8 @@ from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
 
-PAIRS_PER_BLOCK = 1_000_000
+PAIRS_PER_BLOCK = 2_000_000
+_SMALLEST_BLOCK_SHARE = 0.015
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,9 @@ class Block:
         return _gather_and_add(of_users, self.row, self.column, weights)
 
 
-def _gather_and_add(matrix: np.ndarray, source: np.ndarray, target: np.ndarray, weights: np.ndarray | None):
+def _gather_and_add(
+    matrix: np.ndarray, source: np.ndarray, target: np.ndarray, weights: np.ndarray | None
+) -> np.ndarray:
     """Works a column at a time, so that memory doesn't grow with the matrix's width."""
     picked = (column[source] for column in np.ascontiguousarray(matrix.T))
     return np.column_stack([np.bincount(target, terms if weights is None else terms * weights) for terms in picked])
@@ -95,6 +98,19 @@ class UserBlocks:
         return partial.groupBy("movie_id").agg(*named(vector=vector_sum_sql("vector", width_out)))
 
 
+def count_blocks(spark: SparkSession, n_pairs: int, pairs_per_block: int = PAIRS_PER_BLOCK) -> int:
+    """Enough blocks to bound their size and, unless they would get tiny, to fill every wave of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(n_pairs / pairs_per_block / cores)
+    return max(1, min(whole_waves, math.ceil(n_pairs / (_SMALLEST_BLOCK_SHARE * pairs_per_block))))
+
+
+def group_by_block(pairs: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by a hash of their user, named ``block``, with exactly one group per task."""
+    assigned = pairs.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_blocks})) AS block")
+    return assigned.repartitionById(n_blocks, "block").groupBy("block")
+
+
 @contextmanager
 def user_blocks(
     pairs: DataFrame, n_pairs: int, n_movies: int, pairs_per_block: int = PAIRS_PER_BLOCK
@@ -104,8 +120,7 @@ def user_blocks(
     The two counts may be upper bounds. The heaviest user adds at most one entry per movie to a block. The
     blocks are cached while in use, on top of a checkpoint from which a lost executor's share is read again.
     """
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(1, math.ceil(n_pairs / pairs_per_block), min(cores, 40 * n_pairs // pairs_per_block))
+    n_blocks = count_blocks(pairs.sparkSession, n_pairs, pairs_per_block)
     values = [name for name in pairs.columns if name not in ("user_id", "movie_id")]
 
     def pack(entries: pa.Table) -> pa.Table:
@@ -122,9 +137,8 @@ def user_blocks(
         return pa.table({"block": entries["block"][:1], "_movies": to_lists(movies[None]), **binary})
 
     binary_columns = ", ".join(f"{name} binary" for name in ("_users", "_row", "_column", *values))
-    assigned = pairs.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_blocks})) AS block")
-    grouped = assigned.repartitionById(n_blocks, "block").groupBy("block")
-    stored = checkpoint(grouped.applyInArrow(pack, f"block int, _movies array<bigint>, {binary_columns}"))
+    schema = f"block int, _movies array<bigint>, {binary_columns}"
+    stored = checkpoint(group_by_block(pairs, n_blocks).applyInArrow(pack, schema))
     packed = stored.repartitionById(n_blocks, "block").persist()
     try:
         # Spark knows a cache's partitioning only once it is filled, and would shuffle the blocks again otherwise.

@@ -1,27 +1,33 @@
 """Exact sums over the common raters of every two movies, without a row per rater and pair.
 
-The movie-by-movie matrix is cut into tiles of about a million cells. A task takes one tile for one shard of
-the users and adds their ratings into dense arrays, so only a tile's totals ever leave it. A heavy user is
-spread over the tiles and a hot movie over the shards, and nobody's ratings are capped or sampled.
+The movies are dealt into bands of a thousand or so, which cuts the movie-by-movie matrix into tiles. A task
+takes one tile for one shard of the users and adds their ratings into dense arrays, so only a tile's totals
+ever leave it. A heavy user is spread over the tiles and a hot movie over the shards, and nobody's ratings
+are capped or sampled.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named
-from halfstar.operators.arrays import flat, lengths
+from halfstar.operators.arrays import flat
+from halfstar.operators.blocks import PAIRS_PER_BLOCK, count_blocks, group_by_block
 from halfstar.operators.lookup import lookup
 from halfstar.operators.summaries import count_by
 from halfstar.runtime.measured import measure
 
-MOVIES_PER_BAND = 1024
-RATINGS_PER_TASK = 4_000_000
-_PRODUCTS_AT_ONCE = 1 << 18
+MOVIES_PER_BAND = 1500
+RATINGS_PER_TASK = 32_000_000
+PRODUCTS_AT_ONCE = 1 << 16
+
 _CELL = ("band_x", "slot_x", "band_y", "slot_y")
+# Some users' ratings in one band: how many each user has, and end to end, their movies' slots and their values.
+_STRIPS = {"sizes": np.int32, "slots": np.int32, "values": np.float64}
 
 
 def common_rater_sums(
@@ -39,8 +45,11 @@ def common_rater_sums(
     column it also has the sums ``xy``, ``xx`` and ``yy`` of the common raters' values multiplied.
     """
     audiences = measure(count_by(pairs, "movie_id").where(f"n >= {max(min_common, min_raters)}"), weight="n")
+    n_pairs = audiences.totals["weight_sum"]
     n_bands = max(1, math.ceil(audiences.n_rows / movies_per_band))
-    n_shards = max(1, math.ceil(2 * audiences.totals["weight_sum"] / n_bands / ratings_per_task))
+    n_blocks = count_blocks(pairs.sparkSession, n_pairs, min(PAIRS_PER_BLOCK, ratings_per_task))
+    n_tiles, cores = n_bands * (n_bands + 1) // 2, pairs.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(n_blocks, max(1, cores // n_tiles // 2, math.ceil(2 * n_pairs / n_bands / ratings_per_task)))
     banded = audiences.df.selectExpr("*", f"int(pmod(xxhash64(movie_id), {n_bands})) AS band")
     places = measure(
         banded.selectExpr("*", "row_number() OVER (PARTITION BY band ORDER BY movie_id) - 1 AS slot"),
@@ -48,25 +57,27 @@ def common_rater_sums(
         side="coalesce(max(slot), 0) + 1",
     )
 
-    # A user's ratings within one band form a strip, and each two of their strips meet in one tile.
-    lists = named(slots="collect_list(slot)", **({"values": f"collect_list({value})"} if value else {}))
     placed = lookup(pairs, places, "movie_id", ["band", "slot"], "inner")
-    strips = placed.repartition("user_id").groupBy("user_id", "band").agg(*lists)
-    x, y = (strips.toDF("user_id", *(f"{column}_{end}" for column in strips.columns[1:])) for end in "xy")
-    meetings = (
-        x.join(y, "user_id")
-        .where("band_x <= band_y")
-        .selectExpr(f"pmod(xxhash64(user_id), {n_shards}) AS shard", "* EXCEPT (user_id)")
-    )
+    entries = placed.selectExpr("user_id", "band", "slot", *([f"double({value}) AS value"] if value else []))
+    strips = ", ".join(f"{name}_{end} binary" for end in "xy" for name in _STRIPS)
+    blocks = group_by_block(entries, n_blocks)
+    shares = blocks.applyInArrow(_tile_shares, f"block int, band_x int, band_y int, {strips}")
 
     sums = ["xy", "xx", "yy"] if value else []
     side, task_minimum = places.totals["side"], min_common if n_shards == 1 else 1
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _tile_totals(key[0].as_py(), key[1].as_py(), batches, side, sums, task_minimum)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _tile_totals(batches, side, sums, task_minimum)
 
+    work = f"(band_y * (band_y + 1L) div 2 + band_x) * {n_shards} + block % {n_shards}"
+    n_tasks = min(n_tiles * n_shards, n_blocks * n_bands)
     schema = ", ".join([*(f"{c} int" for c in _CELL), "n_common bigint", *(f"{name} double" for name in sums)])
-    totals = meetings.groupBy("band_x", "band_y", "shard").applyInArrow(add_up, schema)
+    totals = (
+        shares.selectExpr("*", f"{work} AS work", f"int(work % {n_tasks}) AS task")
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "work")
+        .applyInArrow(add_up, schema)
+    )
     if n_shards > 1:
         totals = totals.groupBy(*_CELL).agg(*named(**{name: f"sum({name})" for name in ["n_common", *sums]}))
     totals = totals.where(f"n_common >= {min_common}")
@@ -77,28 +88,52 @@ def common_rater_sums(
     return totals.drop(*_CELL)
 
 
-def _tile_totals(
-    band_x: int, band_y: int, batches: Iterator[pa.RecordBatch], side: int, sums: list[str], minimum: int
-) -> pa.RecordBatch:
+def _tile_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a block of users into one packed row per tile, with the strips of those who rated in both its bands."""
+    block = pa.Table.from_batches(batches)
+    band, user = flat(block["band"]), flat(block["user_id"])
+    slot, value = flat(block["slot"]), flat(block["value"]) if "value" in block.column_names else None
+    order = np.lexsort((user, band))
+    bands, starts = np.unique(band[order], return_index=True)
+    strips = {
+        number: (entries, *np.unique(user[entries], return_counts=True))
+        for number, entries in zip(bands, np.split(order, starts[1:]), strict=True)
+    }
+    for x, y in combinations_with_replacement(bands, 2):
+        in_both = np.intersect1d(strips[x][1], strips[y][1], assume_unique=True)
+        if not in_both.size:
+            continue
+        row = {"block": flat(block["block"][:1]), "band_x": np.array([x]), "band_y": np.array([y])}
+        for end, (entries, users, sizes) in (("x", strips[x]), ("y", strips[y])):
+            wanted = np.isin(users, in_both, assume_unique=True)
+            chosen = entries[np.repeat(wanted, sizes)]
+            arrays = (sizes[wanted], slot[chosen], np.empty(0) if value is None else value[chosen])
+            for (name, kind), array in zip(_STRIPS.items(), arrays, strict=True):
+                row[f"{name}_{end}"] = [array.astype(kind).tobytes()]
+        yield pa.record_batch(row)
+
+
+def _tile_totals(batches: Iterator[pa.RecordBatch], side: int, sums: list[str], minimum: int) -> pa.RecordBatch:
     counts = np.zeros(side * side, dtype=np.int64)
     totals = {name: np.zeros(side * side) for name in sums}
-    for batch in batches:
-        slots_x, slots_y = flat(batch["slots_x"]), flat(batch["slots_y"])
-        for at_x, at_y in _meeting_positions(lengths(batch["slots_x"]), lengths(batch["slots_y"])):
-            cells = slots_x[at_x].astype(np.int64) * side + slots_y[at_y]
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        x, y = ({name: np.frombuffer(share[f"{name}_{end}"], kind) for name, kind in _STRIPS.items()} for end in "xy")
+        row_starts = x["slots"].astype(np.int64) * side
+        for at_x, at_y in _meeting_positions(x["sizes"], y["sizes"], np.argsort(x["slots"])):
+            cells = row_starts[at_x] + y["slots"][at_y]
             np.add.at(counts, cells, 1)
             if sums:
-                x, y = flat(batch["values_x"])[at_x], flat(batch["values_y"])[at_y]
-                for name, product in (("xy", x * y), ("xx", x * x), ("yy", y * y)):
+                of_x, of_y = x["values"][at_x], y["values"][at_y]
+                for name, product in (("xy", of_x * of_y), ("xx", of_x * of_x), ("yy", of_y * of_y)):
                     np.add.at(totals[name], cells, product)
     cells = np.flatnonzero(counts >= minimum).astype(np.int32)
-    if band_x == band_y:
+    if share["band_x"] == share["band_y"]:
         cells = cells[cells // side < cells % side]
     return pa.record_batch(
         {
-            "band_x": np.full_like(cells, band_x),
+            "band_x": np.full_like(cells, share["band_x"]),
             "slot_x": cells // side,
-            "band_y": np.full_like(cells, band_y),
+            "band_y": np.full_like(cells, share["band_y"]),
             "slot_y": cells % side,
             "n_common": counts[cells],
             **{name: total[cells] for name, total in totals.items()},
@@ -106,12 +141,16 @@ def _tile_totals(
     )
 
 
-def _meeting_positions(sizes_x: np.ndarray, sizes_y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in two flattened list columns that pair each element with all of its row's other list, in chunks."""
-    partners = np.repeat(sizes_y, sizes_x)
-    first_partner = np.repeat(np.cumsum(sizes_y) - sizes_y, sizes_x)
-    cuts = np.searchsorted(np.cumsum(partners), np.arange(_PRODUCTS_AT_ONCE, partners.sum(), _PRODUCTS_AT_ONCE))
-    for elements in np.split(np.arange(len(partners)), cuts):
-        repeats = partners[elements]
-        shift = first_partner[elements] - (np.cumsum(repeats) - repeats)
-        yield np.repeat(elements, repeats), np.repeat(shift, repeats) + np.arange(repeats.sum())
+def _meeting_positions(
+    sizes_x: np.ndarray, sizes_y: np.ndarray, order_x: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, the positions that put each rating of one strip beside each of the same user's in the other.
+
+    Taking the first strip in ``order_x``, movie by movie, keeps the cells being added to within the CPU's cache.
+    """
+    partners = np.repeat(sizes_y.astype(np.int64), sizes_x)[order_x]
+    first_partner = np.repeat(np.cumsum(sizes_y) - sizes_y, sizes_x)[order_x]
+    cuts = np.searchsorted(np.cumsum(partners), np.arange(PRODUCTS_AT_ONCE, partners.sum(), PRODUCTS_AT_ONCE))
+    for chunk, repeats, first in zip(*(np.split(a, cuts) for a in (order_x, partners, first_partner)), strict=True):
+        shift = first - (np.cumsum(repeats) - repeats)
+        yield np.repeat(chunk, repeats), np.repeat(shift, repeats) + np.arange(repeats.sum())

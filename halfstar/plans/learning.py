@@ -10,7 +10,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
 from halfstar.functions.events import is_valid_rate
 from halfstar.functions.hashing import in_hash_eighth_sql
 from halfstar.functions.literals import named, sql_number
@@ -20,7 +19,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.metrics import evaluate
-from halfstar.operators.enrich import genre_lists, with_age
+from halfstar.operators.enrich import genre_slots, with_age
 from halfstar.operators.lookup import lookup
 from halfstar.operators.split import Splits
 from halfstar.operators.summaries import mean_by
@@ -33,7 +32,7 @@ from halfstar.sources.output import OutputFolder
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table, read_valid_ratings
 
-MAX_GENRES = 10_000
+MAX_GENRES = 200
 # A number outside these years at the end of a title is not a release year.
 PLAUSIBLE_YEARS = (1880, 2100)
 
@@ -92,34 +91,27 @@ def taste_segments(
 
     Publishes ``segments``, with each one's size and mean genre shares.
     """
-    genres = genre_lists(read_table(spark, data_dir, "movies"))
-    names = sorted(row[0] for row in genres.df.select(F.explode("genre_list")).distinct().take(MAX_GENRES + 1))
-    if len(names) > MAX_GENRES:
-        raise DataCheckError(f"the catalog has over {MAX_GENRES} single genres")
+    names, slots = genre_slots(read_table(spark, data_dir, "movies"), MAX_GENRES)
     pairs = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct()
-    # No genre is called '', so that entry can count the user's movies.
-    counted = (
-        lookup(pairs, genres, "movie_id", how="inner")
-        .selectExpr("user_id", "explode(array_append(genre_list, '')) AS genre")
-        .groupBy("user_id", "genre")
-        .agg(*named(n="count(1)"))
+    counts = ", ".join(f"count_if(array_contains(slots, {slot}))" for slot in range(len(names)))
+    # A user has at most one pair per movie, and pairs are cheaper to shuffle than partial counts of every genre.
+    users = measure(
+        lookup(pairs, slots, "movie_id", how="inner")
+        .repartition("user_id")
         .groupBy("user_id")
-        .agg(*named(n_movies="max(n)", total="sum(n) - max(n)", n="map_from_entries(collect_list(struct(genre, n)))"))
+        .agg(*named(n_movies="count(1)", total="sum(size(slots))", counts=f"array({counts})"))
         .where(f"n_movies >= {min_movies}")
+        .selectExpr("user_id", "n_movies", "transform(counts, n -> n / total) AS shares")
     )
-    vocabulary = F.lit(names).cast("array<string>")
-    shares = F.transform(vocabulary, lambda genre: F.coalesce(F.col("n")[genre], F.lit(0)) / F.col("total"))
-    users = measure(counted.select("user_id", "n_movies", shares.alias("shares")))
 
     vectors = users.df.withColumn("features", array_to_vector("shares"))
     if users.n_rows:
         assigned = KMeans(k=k, seed=seed, tol=2e-3, predictionCol="segment").fit(vectors).transform(vectors)
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
-    centre = F.expr(f"cast(array({', '.join(f'avg(shares[{i}])' for i in range(len(names)))}) AS array<double>)")
-    segments = assigned.groupBy("segment").agg(
-        *named(n_users="count(1)"), F.map_from_arrays(vocabulary, centre).alias("mean_shares")
-    )
+    centre = F.expr(f"array({', '.join(f'avg(shares[{slot}])' for slot in range(len(names)))})")
+    mean_shares = F.map_from_arrays(F.lit(names), centre).alias("mean_shares")
+    segments = assigned.groupBy("segment").agg(*named(n_users="count(1)"), mean_shares)
     OutputFolder(spark, output).publish("segment", segments=segments)
     return assigned.select("user_id", "n_movies", "segment")
 

@@ -17,7 +17,7 @@ FAULTS = ("bad_fields", "bad_id", "bad_rating", "bad_ts")
 
 # What each field may look like, spaces around it aside.
 _ID = "[0-9]{1,18}"
-_FIELD_PATTERNS = {"user_id": _ID, "movie_id": _ID, "rating": r"[0-9]+(\.[0-9]+)?", "ts": "-?[0-9]{1,10}"}
+_FIELD_PATTERNS = {"user_id": _ID, "movie_id": _ID, "rating": r"[0-9]+(?:\.[0-9]+)?", "ts": "-?[0-9]{1,10}"}
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n", files_per_batch: int | None = None) -> DataFrame:
@@ -37,28 +37,32 @@ def _matches(field: str, pattern: str) -> Column:
     return F.regexp_like(field, F.lit(rf"\A *{pattern} *\z"))
 
 
-def check_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """Add each line's four fields as text, and its first ``fault`` from ``FAULTS``, null if it is usable."""
+def _examine(lines: DataFrame, separator: str) -> tuple[DataFrame, Column, Column]:
+    """The lines with their four fields as text, whether a line is usable, and if it isn't, its first fault."""
     fields = {name: F.split_part("line", F.lit(separator), F.lit(i)) for i, name in enumerate(RATINGS.names, start=1)}
     fits = {name: _matches(name, pattern) for name, pattern in _FIELD_PATTERNS.items()}
     in_range = on_scale("try_cast(rating AS double)")
-    # Nearly every line is settled by one match; only the others are examined field by field.
-    well_formed = _matches("line", f" *{re.escape(separator)} *".join(_FIELD_PATTERNS.values()))
+    usable = _matches("line", f" *{re.escape(separator)} *".join(_FIELD_PATTERNS.values())) & in_range
     fault = (
-        F.when(well_formed & in_range, None)
-        .when(F.size(F.split("line", re.escape(separator))) != len(RATINGS), "bad_fields")
+        F.when(F.size(F.split("line", re.escape(separator))) != len(RATINGS), "bad_fields")
         .when(~(fits["user_id"] & fits["movie_id"]), "bad_id")
         .when(~(fits["rating"] & in_range), "bad_rating")
         .otherwise("bad_ts")
     )
-    return lines.withColumns(fields).withColumn("fault", fault)
+    return lines.withColumns(fields), usable, fault
+
+
+def check_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """Add each line's four fields as text, and its first ``fault`` from ``FAULTS``, null if it is usable."""
+    cut, usable, fault = _examine(lines, separator)
+    return cut.withColumn("fault", F.when(~usable, fault))
 
 
 def parse_ratings(lines: DataFrame, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """Divide lines into typed ratings and rejected lines, which stay unchanged and gain their ``fault``."""
-    checked = check_rating_lines(lines, separator)
-    accepted = conform(checked.where("fault IS NULL").selectExpr(*RATINGS.names), RATINGS)
-    return accepted, checked.where("fault IS NOT NULL").selectExpr(*lines.columns, "fault")
+    cut, usable, fault = _examine(lines, separator)
+    accepted = conform(cut.where(usable).selectExpr(*RATINGS.names), RATINGS)
+    return accepted, cut.where(~usable).select(*lines.columns, fault.alias("fault"))
 
 
 def read_ratings(

@@ -10,13 +10,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from halfstar.jobs import find_jobs
+from halfstar.jobs import find_jobs, takes_tables
 from halfstar.statements import statements
 from tests.datasets import write_tables
 from tests.quality import CHECKS
 from tests.support import assert_same_rows, run_sql
 
-JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in inspect.signature(job).parameters}
+JOBS = {name: job for name, job in find_jobs().items() if takes_tables(job)}
 STATEMENTS = statements()
 NEED_VOLUME = (
     "validation_rmse",

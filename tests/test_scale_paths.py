@@ -112,7 +112,7 @@ def test_lists_reach_as_deep_as_a_user_has_seen(table):
 
 
 def test_common_rater_sums_over_many_tiles_and_shards(pair_table, monkeypatch):
-    monkeypatch.setattr("halfstar.operators.cooccurrence._PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr("halfstar.operators.cooccurrence.PRODUCTS_AT_ONCE", 50)
     pairs = random_pairs(40, 25)
     expected = defaultdict(lambda: np.zeros(4))
     for ((user, a), x), ((other, b), y) in combinations(pairs.items(), 2):
