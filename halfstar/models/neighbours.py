@@ -15,6 +15,7 @@ from halfstar.operators.ranking import by_score, top_k
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import LAMBDA
+from halfstar.sources.schemas import PAIR
 
 
 def pair_residuals(ratings: DataFrame, biases: BiasModel) -> DataFrame:
@@ -50,17 +51,16 @@ class NeighbourModel:
 
         The evidence is gathered once per distinct user and movie, however often they are asked for.
         """
-        pair = ["user_id", "movie_id"]
-        asked = key_counts(rows.where("user_id IS NOT NULL"), pair)
+        asked = key_counts(rows.where("user_id IS NOT NULL"), PAIR)
         links = measure(self.neighbours.select("movie_id", "neighbour_id", "similarity"))
         evidence = (
             lookup(asked.df, links, "movie_id", how="inner")
             .join(self.residuals.withColumnRenamed("movie_id", "neighbour_id"), ["user_id", "neighbour_id"])
-            .groupBy(*pair)
+            .groupBy(*PAIR)
             .agg(*named(n_rated="int(count(1))", shift="sum(similarity * residual) / (1 + sum(similarity))"))
         )
         return (
-            lookup(self.biases.predict(rows, fallback=True), measure(evidence), pair)
+            lookup(self.biases.predict(rows, fallback=True), measure(evidence), PAIR)
             .withColumn("pred", clamp("pred_raw + coalesce(shift, 0D)"))
             .selectExpr(*rows.columns, "pred_raw AS pred_base", "coalesce(n_rated, 0) AS n_neighbours", "pred")
         )

@@ -11,8 +11,8 @@ from halfstar.functions.events import is_retraction, is_valid_rate
 from halfstar.operators.ranking import top_k
 from halfstar.runtime.measured import measure
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.schemas import PAIR
 
-PAIR = ("user_id", "movie_id")
 PAIR_COLUMNS = (*PAIR, "rating", "ts", "event_id")
 
 

@@ -12,7 +12,7 @@ from halfstar.operators.smoothing import smooth
 from halfstar.operators.summaries import activity, mean_by, profile, side_by_side, value_shares
 from halfstar.plans.preparation import describe_splits, popular_movie_ratings
 from halfstar.plans.study import Study
-from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import checkpoint, frees_scratch
 from halfstar.settings import POPULAR_ABOVE, SEED, TREND_RANGE
 from halfstar.sources.output import OutputFolder, write_report
@@ -121,7 +121,7 @@ def exploration_report(
         means = checkpoint(mean_by(filter_popular(rows, more_than), ["years_to_rating"]))
         return {"mean_by_age": means, "age_correlation": _age_correlation(means), "age_trend_smooth": _age_trend(means)}
 
-    sections = map_concurrently(spark, lambda section: section(), [shape, distributions, popularity, age])
+    sections = run_concurrently(spark, shape, distributions, popularity, age)
     tables = {name: table for section in sections for name, table in section.items()}
     return _key_figures(write_report(OutputFolder(spark, output), tables, format))
 

@@ -15,7 +15,7 @@ from halfstar.operators.eigen import leading_eigenpairs
 from halfstar.operators.ranking import first_unseen
 from halfstar.plans.learning import challenge_bias_model
 from halfstar.plans.study import Study
-from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import checkpoint, frees_scratch
 from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder
@@ -111,7 +111,7 @@ def implicit_recommendations(
         users = model.users.df.where(f"n >= {min_pairs}").select("user_id")
         return first_unseen(users, visible, model.movies.df.selectExpr("movie_id", "n AS merit"), k)
 
-    lists, charts = map_concurrently(spark, lambda ranker: ranker(), [personal, popular])
+    lists, charts = run_concurrently(spark, personal, popular)
     labelled = lists.selectExpr("'model' AS ranker", "user_id", "movie_id").unionByName(
         charts.selectExpr("'popularity' AS ranker", "user_id", "movie_id")
     )

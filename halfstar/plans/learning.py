@@ -19,16 +19,17 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.metrics import evaluate
+from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
 from halfstar.operators.enrich import genre_slots, with_age
 from halfstar.operators.lookup import lookup
 from halfstar.operators.split import Splits
 from halfstar.operators.summaries import mean_by
 from halfstar.plans.study import Study, publish_predictions
 from halfstar.runtime.measured import measure
-from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, LIKED_FROM, MID_RATING, SEED
-from halfstar.sources.output import OutputFolder
+from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -41,18 +42,15 @@ def challenge_bias_model(
     fit: Callable[[], FactorModel | FeatureModel], splits: Splits, folder: OutputFolder
 ) -> DataFrame:
     """Fit and save a model, publish its validation error beside the bias model's, and return its predictions."""
-
-    def challenger() -> DataFrame:
-        model = fit()
-        model.save(folder)
-        publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
-        return evaluate(folder.read("predictions")).selectExpr(f"'{type(model).__name__}' AS model", "*")
-
-    def incumbent() -> DataFrame:
-        predictions = BiasModel.fit(splits.train).predict(splits.validation)
-        return evaluate(predictions).selectExpr(f"'{BiasModel.__name__}' AS model", "*")
-
-    new, old = map_concurrently(folder.spark, lambda errors: errors(), [challenger, incumbent])
+    model, repeats, incumbent = run_concurrently(
+        folder.spark, fit, lambda: repeated_pairs(splits.development), lambda: BiasModel.fit(splits.train)
+    )
+    model.save(folder)
+    folder.publish("repeats", repeated_pairs=Write(repeats.df, weight=repeats.weight))
+    predictions = pull_towards_repeats(model.predict(splits.validation), repeats)
+    publish_predictions(predictions, splits.sizes["validation"], folder)
+    new = evaluate(folder.read("predictions")).selectExpr("'learned' AS model", "*")
+    old = evaluate(incumbent.predict(splits.validation)).selectExpr("'bias' AS model", "*")
     return folder.publish("compare", errors=new.unionByName(old)).read("predictions")
 
 

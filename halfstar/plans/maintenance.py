@@ -11,7 +11,7 @@ from halfstar.functions.events import is_retraction, is_valid_rate
 from halfstar.functions.movies import release_year
 from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
-from halfstar.operators.changes import PAIR, PAIR_COLUMNS, rating_changes, standing_history
+from halfstar.operators.changes import PAIR_COLUMNS, rating_changes, standing_history
 from halfstar.operators.enrich import ENRICHED_COLUMNS, enrich, with_age
 from halfstar.operators.lookup import lookup
 from halfstar.operators.summaries import count_by, side_by_side
@@ -23,7 +23,7 @@ from halfstar.settings import LAMBDA
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES
-from halfstar.sources.schemas import MOVIES, RATINGS
+from halfstar.sources.schemas import MOVIES, PAIR, RATINGS
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.sources.text import last_entries, parse_movies
 

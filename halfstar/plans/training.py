@@ -13,7 +13,7 @@ from halfstar.operators.histogram import histograms
 from halfstar.plans.study import Study
 from halfstar.plans.tuning import curve_table
 from halfstar.runtime.measured import Measured
-from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED, TARGET_RMSE
 from halfstar.sources.output import OutputFolder, write_report
@@ -83,14 +83,11 @@ def model_scoreboard(
     """
     splits = Study.read(spark, data_dir, seed, splits_dir).splits
     train, test = splits.train, splits.test
-    ladder, curve, final = map_concurrently(
+    ladder, curve, final = run_concurrently(
         spark,
-        lambda measurement: measurement(),
-        [
-            lambda: model_ladder(BiasModel.fit(train, lam=0.0), test),
-            lambda: sweep(train, test),
-            lambda: evaluate(BiasModel.fit(train, lam=lam).predict(test)).collect()[0].rmse,
-        ],
+        lambda: model_ladder(BiasModel.fit(train, lam=0.0), test),
+        lambda: sweep(train, test),
+        lambda: evaluate(BiasModel.fit(train, lam=lam).predict(test)).collect()[0].rmse,
     )
     terms = [" + ".join(["mean", *list(FIVE_EFFECTS)[:n_effects]]) for n_effects in range(len(ladder))]
     entries = [

@@ -3,6 +3,7 @@
 import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,3 +21,8 @@ def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: I
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
         ]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """The results of several different tasks, in their order."""
+    return map_concurrently(spark, lambda task: task(), tasks)

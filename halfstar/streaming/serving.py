@@ -10,7 +10,6 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import MOVIE_AND_USER, BiasModel
 from halfstar.models.metrics import meets_target_sql
 from halfstar.operators.asof import with_next_event
-from halfstar.operators.changes import PAIR
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import add_to_stored
@@ -19,7 +18,7 @@ from halfstar.settings import LAMBDA
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder, Write, append
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_requests
-from halfstar.sources.schemas import SCORE_REQUESTS
+from halfstar.sources.schemas import PAIR, SCORE_REQUESTS
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches, start
 

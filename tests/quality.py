@@ -267,7 +267,7 @@ def _beats_bias_model(found, data_dir, by):
     if n_train < 5_000:
         return None
     ratio = rms(found.pred - found.rating) / rms(validation.pred - validation.rating)
-    assert ratio <= (by if n_train >= 50_000 else 1.1)
+    assert ratio <= (by if n_train >= 50_000 else 1.1), ratio
     return ratio
 
 
