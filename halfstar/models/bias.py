@@ -8,7 +8,7 @@ Each effect is fitted once, on what the effects before it leave, so their order
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import literal_table, sql_number
 from halfstar.functions.ratings import clamp
-from halfstar.operators.effects import fit_effects
+from halfstar.operators.effects import FittedEffects, fit_effects
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured
 from halfstar.settings import LAMBDA
@@ -44,9 +44,7 @@ class BiasModel:
     @classmethod
     def fit(cls, train: DataFrame, effects: Mapping[str, str] = FIVE_EFFECTS, lam: float = LAMBDA) -> BiasModel:
         """Fit on rows that all have a rating. With ``lam`` 0 the biases are plain mean residuals."""
-        fitted = fit_effects(train, list(effects.values()), [[lam] * len(effects)])
-        tables = {name: fitted.tables[key].select(key, "n", "b0 AS bias") for name, key in effects.items()}
-        return cls(train.sparkSession, fitted.mu, fitted.n, lam, effects, tables)
+        return ModelGrid.fit(train, [lam], effects).model(lam)
 
     def without(self, effect: str) -> BiasModel:
         """The same fitted biases, but for those of one effect."""
@@ -107,3 +105,29 @@ class BiasModel:
         if not output.step("model"):
             fit().save(output, "model")
         return cls.load(output, "model")
+
+
+@dataclass(frozen=True)
+class ModelGrid:
+    """Bias models for several lambdas, fitted in the same passes over the ratings."""
+
+    spark: SparkSession
+    lambdas: tuple[float, ...]
+    effects: Mapping[str, str]
+    fitted: FittedEffects
+
+    @classmethod
+    def fit(cls, train: DataFrame, lambdas: Sequence[float], effects: Mapping[str, str] = FIVE_EFFECTS) -> ModelGrid:
+        distinct = tuple(dict.fromkeys(lambdas))
+        fitted = fit_effects(train, list(effects.values()), [[lam] * len(effects) for lam in distinct])
+        return cls(train.sparkSession, distinct, effects, fitted)
+
+    def model(self, lam: float) -> BiasModel:
+        bias = f"b{self.lambdas.index(lam)} AS bias"
+        tables = {name: self.fitted.tables[key].select(key, "n", bias) for name, key in self.effects.items()}
+        return BiasModel(self.spark, self.fitted.mu, self.fitted.n, lam, self.effects, tables)
+
+    def curve(self, test: DataFrame, lambdas: Sequence[float]) -> dict[float, float | None]:
+        """The unclamped error at some of the fitted lambdas, from one pass. An unseen key adds 0."""
+        errors = dict(zip(self.lambdas, self.fitted.residuals(test).rmse(), strict=True))
+        return {lam: errors[lam] for lam in lambdas}

@@ -1,7 +1,7 @@
 """Regressions over what the history says about a movie, a user, an age, and the user's dealings with each genre.
 
-A training row's own rating is taken out of every statistic that it is given. Its features then look like
-those of a future rating, and the regression cannot learn to read the answer from them.
+A training row's own rating is taken out of its movie's and its user's statistics. Its features then look
+like those of a future rating, and the regression cannot learn to read the answer from them.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _MAX_GENRES = 40
 _BASIC_FEATURES = {
     "b_movie": f"coalesce((movie_total - own_centred) / (movie_n - own + {_SHRINK}), 0D)",
     "b_user": f"coalesce((user_total - own_beyond_movie) / (user_n - own + {_SHRINK}), 0D)",
-    "b_age": f"coalesce((age_total - own_beyond_movie) / (age_n - own + 10 * {_SHRINK}), 0D)",
+    # Ages are few and large. Leaving a row out would change only the last digits, which would spell its rating.
+    "b_age": f"coalesce(age_total / (age_n + 10 * {_SHRINK}), 0D)",
     "popularity": "log1p(coalesce(movie_n - own, 0))",
     "activity": "log1p(coalesce(user_n - own, 0))",
 }

@@ -138,7 +138,7 @@ def order_errors(
             for number, order in enumerate(orders)
         )
         stack = f"stack({len(orders)}, {', '.join(copies)}) AS (ordering, {', '.join(places)})"
-        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), ("ordering", *places), 1)
+        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), ("ordering", *places))
 
     left = stacked(fitted.residuals(train, keep=keys).pooled(keys))
     held_out = stacked(fitted.residuals(test, keep=keys))
@@ -171,7 +171,7 @@ def select_effects(
             f"'{name}', 0L, {key}" if key in textual else f"'{name}', bigint({key}), ''" for name, key in unused.items()
         )
         stack = f"stack({len(unused)}, {', '.join(copies)}) AS ({', '.join(stack_keys)})"
-        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), stack_keys, 1)
+        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), stack_keys)
 
     while unused and taken[-1][1] is not None:
         effects = stacked(left).effect(stack_keys, [lam])

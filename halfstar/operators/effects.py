@@ -1,7 +1,7 @@
 """Fit additive effects one after another, for many settings of the shrinkage in the same passes.
 
-Each setting, a *variant*, has its own residual column ``r<i>`` and its own bias column ``b<i>``. A whole
-tuning grid therefore costs the scans and shuffles of a single fit.
+Each setting, a *variant*, has its own residual column and its own bias column ``b<i>``. A whole tuning grid
+therefore costs the scans and shuffles of a single fit.
 """
 
 from __future__ import annotations
@@ -22,40 +22,43 @@ ID_KEYS = frozenset({"user_id", "movie_id"})
 
 @dataclass(frozen=True)
 class Residuals:
-    """What is still unexplained. A row stands for ``n`` ratings, and ``r<i>`` is the sum of their residuals."""
+    """What is still unexplained.
+
+    A row stands for ``n`` ratings. ``sums`` names, for each variant, the column with the sum of their
+    residuals; variants share one column for as long as they agree.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    n_variants: int
+    sums: tuple[str, ...] = ("r0",)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], residual: str, n_variants: int = 1) -> Residuals:
         """Start every variant from the same SQL expression."""
-        copies = (f"{residual} AS r{i}" for i in range(n_variants))
-        return cls(rows.selectExpr(*keys, "1L AS n", *copies), tuple(keys), n_variants)
+        return cls(rows.selectExpr(*keys, "1L AS n", f"{residual} AS r0"), tuple(keys), ("r0",) * n_variants)
 
     def effect(self, on: Sequence[str], lambdas: Sequence[float]) -> Measured:
         """Per key: ``n``, and for each variant the summed residual over ``n`` plus its lambda."""
-        biases = {f"b{i}": f"sum(r{i}) / (sum(n) + {sql_number(lam)})" for i, lam in enumerate(lambdas)}
+        biases = {
+            f"b{i}": f"sum({column}) / (sum(n) + {sql_number(lam)})"
+            for i, (column, lam) in enumerate(zip(self.sums, lambdas, strict=True))
+        }
         return measure(self.rows.groupBy(*on).agg(*named(n="sum(n)", **biases)), weight="n")
 
     def minus(self, effect: Measured, on: Sequence[str]) -> Residuals:
         """Take an effect out. A key that it lacks counts as 0."""
-        variants = range(self.n_variants)
-        joined = lookup(self.rows, effect, on, [f"b{i}" for i in variants])
-        left = (f"r{i} - n * coalesce(b{i}, 0D) AS r{i}" for i in variants)
-        return Residuals(joined.selectExpr(*self.keys, "n", *left), self.keys, self.n_variants)
+        left = {f"r{i}": f"{column} - n * coalesce(b{i}, 0D) AS r{i}" for i, column in enumerate(self.sums)}
+        joined = lookup(self.rows, effect, on, [f"b{i}" for i in range(len(left))])
+        return Residuals(joined.selectExpr(*self.keys, "n", *left.values()), self.keys, tuple(left))
 
     def pooled(self, keys: Sequence[str]) -> Residuals:
         """Add up the rows that agree in ``keys``. Effects of those keys come out the same from far fewer rows."""
-        sums = {f"r{i}": f"sum(r{i})" for i in range(self.n_variants)}
-        cells = self.rows.groupBy(*keys).agg(*named(n="sum(n)", **sums))
-        return Residuals(checkpoint(cells), tuple(keys), self.n_variants)
+        cells = self.rows.groupBy(*keys).agg(*named(**{column: f"sum({column})" for column in ("n", *self.sums)}))
+        return Residuals(checkpoint(cells), tuple(keys), self.sums)
 
     def rmse(self) -> list[float | None]:
         """Each variant's root mean squared residual, None without rows. The rows must not be pooled."""
-        errors = (f"sqrt(avg(r{i} * r{i}))" for i in range(self.n_variants))
-        return list(self.rows.selectExpr(*errors).collect()[0])
+        return list(self.rows.selectExpr(*(f"sqrt(avg({r} * {r}))" for r in self.sums)).collect()[0])
 
     def rmse_by(self, label: str) -> dict[str | int, float]:
         """The first variant's root mean squared residual for each of a few labels."""
@@ -72,10 +75,13 @@ class FittedEffects:
     n_variants: int
 
     def residuals(self, rows: DataFrame, keep: Sequence[str] = ()) -> Residuals:
-        """What the mean and all effects leave of the ratings in ``rows``."""
+        """What the mean and all effects leave of the ratings in ``rows``.
+
+        The largest table comes first: if it takes a shuffle, the rows are still one residual wide.
+        """
         left = Residuals.of(rows, [*self.tables, *keep], f"rating - {sql_number(self.mu)}", self.n_variants)
-        for key, table in self.tables.items():
-            left = left.minus(table, [key])
+        for key in sorted(self.tables, key=lambda key: -self.tables[key].n_rows):
+            left = left.minus(self.tables[key], [key])
         return left
 
 
@@ -90,19 +96,19 @@ def fit_effects(train: DataFrame, keys: Sequence[str], variants: Sequence[Sequen
 
     # The first key's sums give the mean too, which saves a pass.
     sums = train.groupBy(*keys[:1]).agg(*named(n="count(1)", total="sum(rating)"))
-    first = measure(sums, weight="n", total="sum(total)")
-    n = first.totals["weight_sum"]
-    mu = first.totals["total"] / n if n else None
-    tables = {}
+    first = measure(sums, weight="n", mu="sum(total) / sum(n)")
+    fitted = FittedEffects(first.totals["mu"], first.totals["weight_sum"], {}, len(variants))
     for key in keys[:1]:
-        biases = (f"(total - n * {sql_number(mu)}) / (n + {sql_number(lam)})" for lam in lambdas[key])
-        tables[key] = first.select(key, "n", *(f"{bias} AS b{i}" for i, bias in enumerate(biases)))
-
-    left = Residuals.of(train, keys, f"rating - {sql_number(mu)}", len(variants))
-    for position in range(1, len(keys)):
-        previous, key, remaining = keys[position - 1], keys[position], keys[position:]
-        left = left.minus(tables[previous], [previous])
-        if previous in ID_KEYS and ID_KEYS.isdisjoint(remaining) and len(remaining) > 1:
-            left = left.pooled(remaining)
-        tables[key] = left.effect([key], lambdas[key])
-    return FittedEffects(mu, n, tables, len(variants))
+        biases = (f"(total - n * {sql_number(fitted.mu)}) / (n + {sql_number(lam)})" for lam in lambdas[key])
+        fitted.tables[key] = first.select(key, "n", *(f"{bias} AS b{i}" for i, bias in enumerate(biases)))
+
+    remaining = list(keys[1:])
+    while len(remaining) == 1 or not ID_KEYS.isdisjoint(remaining):
+        key = remaining.pop(0)
+        fitted.tables[key] = fitted.residuals(train, keep=[key]).effect([key], lambdas[key])
+    if remaining:
+        cells = fitted.residuals(train, keep=remaining).pooled(remaining)
+        for key in remaining:
+            fitted.tables[key] = cells.effect([key], lambdas[key])
+            cells = cells.minus(fitted.tables[key], [key])
+    return fitted

@@ -28,6 +28,13 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> Measured:
     return measure(rows.groupBy(*keys).agg(*named(n="count(1)")), weight="n")
 
 
+def rough_key_counts(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """Counts good enough to spot hot keys, at a fraction of the shuffle. They steer a plan and never a result."""
+    every = max(1, MIN_HOT_ROWS // 100)
+    glimpse = rows.select(*keys).sample(1 / every, seed=0)
+    return measure(glimpse.groupBy(*keys).agg(*named(n=f"{every} * count(1)")), weight="n")
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -67,7 +74,8 @@ def lookup(
 
     A table whose measured size is within the broadcast limit is broadcast. A larger one is joined by shuffle,
     and the rows of each hot key are salted over several tasks. The table's weights tell which keys are hot;
-    if it has none, the keys of ``rows`` are counted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    if it has none, they are estimated from ``rows``. Skew that the weights don't foresee is left to Spark's
+    adaptive skew join. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if take is None:
@@ -79,7 +87,7 @@ def lookup(
 
     # While each task's share of the table is that small, hashing it spares sorting the fact rows.
     side = table.df.hint("shuffle_hash") if n_bytes <= limit * _shuffle_partitions(rows.sparkSession) else table.df
-    hot = hot_keys(table if table.weight else key_counts(rows, keys), keys)
+    hot = hot_keys(table if table.weight else rough_key_counts(rows, keys), keys)
     if hot is None:
         return join_on(rows, side, keys, how, take, table.null_columns)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named
-from halfstar.operators.lookup import hot_keys, join_on, key_counts, lookup
+from halfstar.operators.lookup import hot_keys, join_on, lookup, rough_key_counts
 from halfstar.runtime.measured import Measured, measure
 
 # About twelve days. A stretch has at most this many distinct seconds, and a key at most 20,000 stretches.
@@ -17,7 +17,7 @@ def with_prior_stats(rows: DataFrame, history: DataFrame, key: str, prefix: str)
     each. Hot keys are summed per second first, and their totals are then looked up.
     """
     earlier = f"OVER (PARTITION BY {key} ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    hot = hot_keys(key_counts(history, [key]), [key])
+    hot = hot_keys(rough_key_counts(history, [key]), [key])
     ordinary = rows if hot is None else join_on(rows, hot, [key], "anti")
     totals = ordinary.selectExpr("*", f"count(1) {earlier} AS prior_n", f"sum(rating) {earlier} AS prior_total")
     if hot is not None:

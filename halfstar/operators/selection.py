@@ -33,20 +33,20 @@ class Span:
 def order_statistics(
     df: DataFrame,
     value: str,
-    ranks: Callable[[int, int], Iterable[int]],
+    ranks: Callable[[int], Iterable[int]],
     near: tuple[float, float],
     group: str = "0",
     n_groups: int = 1,
 ) -> dict[tuple[int, int], Span]:
     """Map each wanted ``(group, rank)`` to the run of equal values at that rank, counted from 1.
 
-    ``value`` and ``group`` are SQL; groups are numbered from 0, and rows whose group is null are ignored.
-    ``ranks(group, size)`` names the ranks wanted from a group. ``near`` is a guess at the range that holds
+    ``value`` and ``group`` are SQL; groups are numbered from 0.
+    ``ranks(size)`` names the ranks wanted from a group. ``near`` is a guess at the range that holds
     the answers: a good one saves passes, and a wrong one changes nothing else.
     """
     spans = _subdivide(df, value, group, [Span(index, *near) for index in range(n_groups)], bounded=False)
     sizes = {span.group: span.n_below + span.n for span in spans}
-    wanted = {(index, rank) for index, size in sizes.items() for rank in ranks(index, size)}
+    wanted = {(index, rank) for index, size in sizes.items() for rank in ranks(size)}
     found: dict[tuple[int, int], Span] = {}
     while True:
         found |= {position: next(span for span in spans if span.holds(*position)) for position in wanted}
@@ -65,7 +65,7 @@ def quantiles(
         position = 1 + (size - 1) * probability
         return math.floor(position), math.ceil(position), position % 1
 
-    def ranks(_: int, size: int) -> list[int]:
+    def ranks(size: int) -> list[int]:
         return [size, *(rank for p in probabilities for rank in neighbours(size, p)[:2])]
 
     at_rank = {rank: span.low for (_, rank), span in order_statistics(df, value, ranks, near).items()}
@@ -78,19 +78,18 @@ def quantiles(
 
 def _subdivide(df: DataFrame, value: str, group: str, parents: list[Span], bounded: bool) -> list[Span]:
     """The occupied bins of each parent, in order. Unless ``bounded``, two more bins take what lies outside."""
-    inside = " AND value >= {} AND value <= {}" if bounded else ""
-    cases = " ".join(
-        f"WHEN grp = {span.group}{inside.format(sql_number(span.low), sql_number(span.high))} THEN {index}"
-        for index, span in enumerate(parents)
-    )
+    rows = df.selectExpr(f"{group} AS parent", f"{value} AS value")
+    if bounded:
+        cases = (
+            f"WHEN parent = {span.group} AND value BETWEEN {sql_number(span.low)} AND {sql_number(span.high)} THEN {i}"
+            for i, span in enumerate(parents)
+        )
+        rows = rows.selectExpr(f"CASE {' '.join(cases)} END AS parent", "value").where("parent IS NOT NULL")
     lows = ", ".join(sql_number(span.low) for span in parents)
     widths = ", ".join(sql_number(span.high - span.low) for span in parents)
     offset = f"(value - array({lows})[parent]) / array({widths})[parent] * {BINS}"
     bins = (
-        df.selectExpr(f"{group} AS grp", f"{value} AS value")
-        .selectExpr("value", f"CASE {cases} END AS parent")
-        .where("parent IS NOT NULL")
-        .groupBy("parent", *named(bin=f"floor(least(greatest({offset}, -1), {BINS + 1}))"))
+        rows.groupBy("parent", *named(bin=f"floor(least(greatest({offset}, -1), {BINS + 1}))"))
         .agg(*named(n="count(1)", n_filled="count(value)", low="min(value)", high="max(value)"))
         .collect()
     )

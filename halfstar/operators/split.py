@@ -66,22 +66,27 @@ class Sampler:
         if not n_rows:
             return Draw("0", "false", 0, 0)
         breaks = sorted(set(quartiles))[1:-1]
-        stratum = f"({' + '.join(['0', *(f'int({self.target} > {sql_number(edge)})' for edge in breaks)])})"
+
+        def by_stratum(values: Sequence[str | int]) -> str:
+            """SQL that picks the value of the row's stratum."""
+            tests = (f"{self.target} <= {sql_number(edge)}" for edge in breaks)
+            cases = (f"WHEN {test} THEN {value}" for test, value in zip(tests, values[:-1], strict=True))
+            return f"CASE {' '.join(cases)} ELSE {values[-1]} END" if breaks else f"({values[-1]})"
+
+        n_strata = len(breaks) + 1
+        stratum = by_stratum(range(n_strata))
 
         # Tickets are uniform, so a stratum's last drawn one lies within a few standard errors of the fraction.
         margin = 4 * math.sqrt(fraction * (1 - fraction) * 8 / n_rows)
         near = (int(max(0.0, fraction - margin) * _TICKETS), int(min(1.0, fraction + margin) * _TICKETS))
         ticket = f"_ticket{stage}"
         share = Fraction(str(fraction))
-        last_drawn = order_statistics(
-            ticketed, ticket, lambda _, size: [math.ceil(size * share)], near, stratum, len(breaks) + 1
-        )
-        cases = []
-        for (index, quota), span in sorted(last_drawn.items()):
-            rows = ticketed.where(f"{stratum} = {index}")
-            cases.append(f"WHEN {index} THEN {_up_to(rows, ticket, span, quota, self._tie_breakers(stage))}")
-        drawn = f"CASE {stratum} {' '.join(cases)} ELSE false END"
-        return Draw(stratum, drawn, sum(quota for _, quota in last_drawn), n_rows)
+        last_drawn = order_statistics(ticketed, ticket, lambda size: [math.ceil(size * share)], near, stratum, n_strata)
+        is_drawn = ["false"] * n_strata
+        for (index, quota), span in last_drawn.items():
+            members = ticketed.where(f"{stratum} = {index}")
+            is_drawn[index] = _up_to(members, ticket, span, quota, self._tie_breakers(stage))
+        return Draw(stratum, by_stratum(is_drawn), sum(quota for _, quota in last_drawn), n_rows)
 
     def _digest(self, stage: int) -> str:
         return md5_sql(self.seed, stage, *self.id_columns)
@@ -102,7 +107,7 @@ def _up_to(rows: DataFrame, key: str, last: Span, quota: int, tie_breakers: Sequ
     ranges = tied.selectExpr(*(f"array(min({breaker}), max({breaker}))" for breaker in tie_breakers)).first()
     deciding = next(index for index, (low, high) in enumerate(ranges) if low != high)
     breaker, *later = tie_breakers[deciding:]
-    (span,) = order_statistics(tied, breaker, lambda *_: [still_wanted], tuple(ranges[deciding])).values()
+    (span,) = order_statistics(tied, breaker, lambda _: [still_wanted], tuple(ranges[deciding])).values()
     return f"if({key} = {edge}, {_up_to(tied, breaker, span, still_wanted, later)}, {key} < {edge})"
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import literal_table
 from halfstar.functions.ratings import clamp, round_metric
-from halfstar.models.bias import FIVE_EFFECTS, BiasModel
+from halfstar.models.bias import FIVE_EFFECTS, BiasModel, ModelGrid
 from halfstar.models.metrics import count_out_of_range, evaluate
-from halfstar.models.tuning import lowest_error, model_ladder, sweep
+from halfstar.models.tuning import LAMBDA_GRID, lowest_error, model_ladder
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.histogram import histograms
 from halfstar.plans.study import Study
@@ -82,12 +82,12 @@ def model_scoreboard(
     lambda tuning finds; ``tune_refit_validate`` carries the tuned one forward.
     """
     splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    train, test = splits.train, splits.test
+    grid = ModelGrid.fit(splits.train, [0.0, *LAMBDA_GRID, lam])
     ladder, curve, final = run_concurrently(
         spark,
-        lambda: model_ladder(BiasModel.fit(train, lam=0.0), test),
-        lambda: sweep(train, test),
-        lambda: evaluate(BiasModel.fit(train, lam=lam).predict(test)).collect()[0].rmse,
+        lambda: model_ladder(grid.model(0.0), splits.test),
+        lambda: grid.curve(splits.test, LAMBDA_GRID),
+        lambda: evaluate(grid.model(lam).predict(splits.test)).collect()[0].rmse,
     )
     terms = [" + ".join(["mean", *list(FIVE_EFFECTS)[:n_effects]]) for n_effects in range(len(ladder))]
     entries = [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import rating_year
 from halfstar.functions.literals import literal_table
-from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel
+from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel, ModelGrid
 from halfstar.models.metrics import evaluate
 from halfstar.models.tuning import (
     LAMBDA_GRID,
@@ -58,12 +58,14 @@ def tune_refit_validate(
 ) -> DataFrame:
     """Validate the tuned model, fitted on the train rows and refitted on train plus test. Saves the refitted one."""
     splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    best = lowest_error(sweep(splits.train, splits.test))
+    grid = ModelGrid.fit(splits.train, [*LAMBDA_GRID, LAMBDA])
+    best = lowest_error(grid.curve(splits.test, LAMBDA_GRID))
     lam = LAMBDA if best is None else best
 
     def validate(fitted_on: str) -> dict:
-        model = BiasModel.fit(getattr(splits, fitted_on), lam=lam)
+        model = grid.model(lam)
         if fitted_on == "development":
+            model = BiasModel.fit(splits.development, lam=lam)
             model.save(OutputFolder(spark, output))
         rmse = evaluate(model.predict(splits.validation)).collect()[0].rmse
         return {"fitted_on": fitted_on, "lam": lam, "n_fit": model.n, "mu": model.mu, "rmse": rmse}

@@ -27,6 +27,7 @@ from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import new_folder
 
 MARKER = "_STEP.json"
+_END_OF_TIME = 2**63 - 1
 _STEP_FOLDER = re.compile(r"([0-9]+)-.+")
 
 # Options under which each format gives back exactly what was written.
@@ -47,20 +48,22 @@ _FORMAT_OPTIONS = {
 class Write:
     """How to publish a table. A bare DataFrame stands for ``Write(df)``, which replaces the table.
 
-    If the written rows don't number ``expected_rows``, the step fails and stays unpublished.
+    If the written rows don't number ``expected_rows``, the step fails and stays unpublished. ``weight`` is as in
+    ``Measured``, and the range of a whole-number ``clock`` column is recorded for ``read_between``.
     """
 
     df: DataFrame
     append: bool = False
     partition_by: str | None = None
     weight: str | None = None
+    clock: str | None = None
     format: str = "parquet"
     expected_rows: int | None = None
 
 
-def append(df: DataFrame) -> Write:
+def append(df: DataFrame, clock: str | None = None) -> Write:
     """Add rows to a table."""
-    return Write(df, append=True)
+    return Write(df, append=True, clock=clock)
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,12 @@ class OutputFolder:
     def read(self, table: str) -> DataFrame:
         return self.measured(table).df
 
+    def read_between(self, table: str, clock: str, first: int, last: int = _END_OF_TIME) -> DataFrame:
+        """The rows whose ``clock`` lies from ``first`` to ``last``. Parts outside that range are not even listed."""
+        parts = self._existing(table)
+        near = [p for p in parts if p.n_rows and p.totals["clock_min"] <= last and p.totals["clock_max"] >= first]
+        return self.load(near or parts[:1]).df.where(f"{clock} >= {first} AND {clock} <= {last}")
+
     def measured(self, table: str) -> Measured:
         """The table with its recorded size, ready for ``lookup``."""
         return self.load(self._existing(table))
@@ -164,7 +173,8 @@ class OutputFolder:
             df.write.save(f"{self.path}/{folder}", write.format, partitionBy=write.partition_by, **options)
             return df
 
-        size = measure(write.df, write.weight, store=save)
+        ends = {f"clock_{end}": f"{end}({write.clock})" for end in ("min", "max") if write.clock}
+        size = measure(write.df, write.weight, store=save, **ends)
         if write.expected_rows is not None:
             check_count(folder, size.n_rows, write.expected_rows)
         return Part(

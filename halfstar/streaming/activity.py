@@ -1,6 +1,7 @@
 """What is being rated right now: trending movies and users' sittings. Late events go to ``late_events``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.dates import epoch_date
@@ -32,27 +33,24 @@ def start_trending(
 
     def tables_of(batch: DataFrame) -> Tables:
         rates = batch.where(is_valid_rate() & ~is_late())
+        by_day = rates.groupBy(F.unix_date(epoch_date()).alias("day"), "movie_id")
         new = measure(
-            rates.groupBy(epoch_date().alias("day"), "movie_id").agg(*named(n="count(1)", total="sum(rating)")),
-            first="coalesce(unix_date(min(day)), 0)",
-            last="coalesce(unix_date(max(day)), 0)",
-        )
-        first, last, end = (
-            f"date_from_unix_date({day})"
-            for day in (new.totals["first"] - days + 1, new.totals["last"], new.totals["last"] + days - 1)
+            by_day.agg(*named(n="count(1)", total="sum(rating)")),
+            first_start=f"coalesce(min(day), 0) - {days - 1}",
+            last_start="coalesce(max(day), 0)",
         )
+        first, last = new.totals["first_start"], new.totals["last_start"]
         counts = new.df
         if output.parts("daily_counts"):
-            counts = counts.unionByName(output.read("daily_counts").where(f"day >= {first} AND day <= {end}"))
+            counts = counts.unionByName(output.read_between("daily_counts", "day", first, last + days - 1))
         windows = (
-            counts.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_in")
-            .selectExpr("*", "date_sub(day, days_in) AS window_start")
-            .where(f"window_start BETWEEN {first} AND {last}")
-            .groupBy("window_start", "movie_id")
+            counts.selectExpr("*", f"explode(sequence(day - {days - 1}, day)) AS first_day")
+            .where(f"first_day BETWEEN {first} AND {last}")
+            .groupBy(F.date_from_unix_date("first_day").alias("window_start"), "movie_id")
             .agg(*named(n="sum(n)", mean_rating="sum(total) / sum(n)"))
         )
         return {
-            "daily_counts": append(new.df),
+            "daily_counts": append(new.df, clock="day"),
             "trending": _trending(output).upsert(top_k(windows, ["window_start"], "n DESC, movie_id", k)),
             "late_events": append(batch.where(is_late())),
         }
@@ -87,7 +85,7 @@ def start_sessions(
         new = batch.where(is_valid_rate() & ~is_late()).selectExpr(*RATINGS.names)
         changed = rebuild(new) if sessions.exists() else sessionize(new, gap)
         late = batch.where(is_late())
-        return {"rates": append(new), "sessions": sessions.upsert(changed), "late_events": append(late)}
+        return {"rates": append(new, clock="ts"), "sessions": sessions.upsert(changed), "late_events": append(late)}
 
     def rebuild(new: DataFrame) -> DataFrame:
         users = measure(new.groupBy("user_id").agg(*named(since="min(ts)")), since="coalesce(min(since), 0)")
@@ -95,7 +93,7 @@ def start_sessions(
         reopened = checkpoint(lookup(recent, users, "user_id", how="inner").where(f"end_ts >= since - {gap}"))
         starts = users.df.unionByName(reopened.selectExpr("user_id", "start_ts AS since"))
         spans = measure(starts.groupBy("user_id").agg(*named(since="min(since)")), since="coalesce(min(since), 0)")
-        earlier = lookup(output.read("rates").where(f"ts >= {spans.totals['since']}"), spans, "user_id", how="inner")
+        earlier = lookup(output.read_between("rates", "ts", spans.totals["since"]), spans, "user_id", how="inner")
         rebuilt = sessionize(new.unionByName(earlier.where("ts >= since").drop("since")), gap)
         closed = reopened.selectExpr(*sessions.keys, "0L AS n")
         return side_by_side([rebuilt, closed], sessions.keys)

@@ -107,18 +107,20 @@ def start_outcome_matching(
         }
         spans = batch.where("user_id IS NOT NULL").groupBy(*PAIR).agg(*named(first="min(ts)", last="max(ts)"))
         touched = measure(spans, first="coalesce(min(first), 0)", last="coalesce(max(last), 0)")
-        in_reach = f"ts BETWEEN {touched.totals['first'] - within} AND {touched.totals['last'] + within}"
+        first, last = touched.totals["first"], touched.totals["last"]
 
-        def with_stored(side: str, condition: str) -> DataFrame:
+        def with_stored(side: str, until: int) -> DataFrame:
             if not output.parts(side):
                 return new[side]
-            return new[side].unionByName(lookup(output.read(side).where(condition), touched, PAIR, how="semi"))
+            stored = output.read_between(side, "ts", first - within, until)
+            return new[side].unionByName(lookup(stored, touched, PAIR, how="semi"))
 
-        open_requests = with_stored("requests", f"{in_reach} AND ts <= {touched.totals['last']}")
-        matched = with_next_event(open_requests, with_stored("rates", in_reach), PAIR, within).selectExpr(
+        matched = with_next_event(with_stored("requests", last), with_stored("rates", last + within), PAIR, within)
+        outcomes = matched.selectExpr(
             "request_id", "next_event.event_id", "next_event.rating", "next_event.ts - ts AS wait_seconds"
         )
-        return {**{side: append(rows) for side, rows in new.items()}, "outcomes": _outcomes(output).upsert(matched)}
+        logs = {side: append(rows, clock="ts") for side, rows in new.items()}
+        return {**logs, "outcomes": _outcomes(output).upsert(outcomes)}
 
     return publish_batches(requests.unionByName(rates, allowMissingColumns=True), output, tables_of, interval)
 

@@ -258,8 +258,8 @@ def movie_factor_neighbours(found, data_dir):
 
 
 def _beats_bias_model(found, data_dir, by):
-    scored = query(data_dir, "WITH $final_model SELECT user_id, movie_id, rating, ts, pred, split FROM scored")
-    validation, n_train = scored[scored.split == "validation"], (scored.split == "train").sum()
+    validation = query(data_dir, "WITH $final_model SELECT * FROM scored WHERE split = 'validation'")
+    n_train = query(data_dir, "WITH $splits SELECT count(*) AS n FROM splits WHERE split = 'train'").n[0]
     identity = [*PAIR, "rating", "ts"]
     pd.testing.assert_frame_equal(*(t[identity].sort_values(identity, ignore_index=True) for t in (found, validation)))
     assert found.pred.between(0.5, 5).all()
