@@ -24,8 +24,8 @@ from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
 
-PAIRS_PER_BLOCK = 2_000_000
-_SMALLEST_BLOCK_SHARE = 0.015
+PAIRS_PER_BLOCK = 1_000_000
+_SMALLEST_BLOCK_SHARE = 0.03
 
 
 @dataclass(frozen=True)

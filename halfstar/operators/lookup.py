@@ -85,17 +85,26 @@ def lookup(
     if n_bytes <= limit:
         return join_on(rows, F.broadcast(table.df), keys, how, take, table.null_columns)
 
-    # While each task's share of the table is that small, hashing it spares sorting the fact rows.
-    side = table.df.hint("shuffle_hash") if n_bytes <= limit * _shuffle_partitions(rows.sparkSession) else table.df
+    side = table.df
     hot = hot_keys(table if table.weight else rough_key_counts(rows, keys), keys)
-    if hot is None:
-        return join_on(rows, side, keys, how, take, table.null_columns)
+    if hot is not None:
+        rows, side = _salted(rows, side, hot, keys)
+        keys.append("_salt")
+    # While each task's share of the table is that small, hashing it spares sorting the fact rows.
+    if n_bytes <= limit * _shuffle_partitions(rows.sparkSession):
+        side = side.hint("shuffle_hash")
+    return join_on(rows, side, keys, how, take, table.null_columns).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of that key's ``_salt`` values, and copy its table rows to all of them."""
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
+    def with_salt(df: DataFrame, salt: str) -> DataFrame:
         return join_on(df, hot, keys, "left", ["_pieces"], keys).selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
     # The input partition spreads even identical rows. Nothing is random, so a retried task routes rows as before.
     exact = ", ".join([*keys, *(name for name, kind in rows.dtypes if kind == "bigint")])
-    spread = salted(rows, f"int(pmod(bigint(hash({exact})) + spark_partition_id(), coalesce(_pieces, 1)))")
-    copied = salted(side, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return join_on(spread, copied, [*keys, "_salt"], how, take, table.null_columns).drop("_salt")
+    return (
+        with_salt(rows, f"int(pmod(bigint(hash({exact})) + spark_partition_id(), coalesce(_pieces, 1)))"),
+        with_salt(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
+    )

@@ -29,7 +29,8 @@ def similar_users(
 ) -> DataFrame:
     """``(user_id, place, neighbour_id, jaccard)`` among users with ``min_movies`` distinct movies or more.
 
-    The choice of neighbours is approximate, but each ``jaccard`` is exact and above 0.
+    The choice of neighbours is approximate, but each ``jaccard`` is exact and above 0. Where the runs are cut
+    depends on Spark's range partitioning, so a rerun may choose a few other neighbours.
     """
     minima = {
         f"order{order}": [f"min(xxhash64(movie_id, {seed}, {order}, {i}))" for i in range(_HASHES_PER_ORDER)]

@@ -6,17 +6,18 @@ from halfstar.functions.dates import rating_year
 from halfstar.functions.literals import literal_table, named, sql_number
 from halfstar.functions.ratings import nearest_half_star
 from halfstar.models.bias import BiasModel
-from halfstar.models.metrics import rmse_sql
+from halfstar.models.metrics import evaluate, rmse_sql
 from halfstar.operators.bootstrap import bootstrap_means
-from halfstar.operators.enrich import with_group_count
+from halfstar.operators.enrich import movie_features, with_group_count
 from halfstar.operators.lookup import key_counts
 from halfstar.operators.summaries import side_by_side
-from halfstar.plans.study import Study
+from halfstar.plans.study import MODEL_COLUMNS, Study
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import checkpoint, frees_scratch
 from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.schemas import RATINGS
+from halfstar.sources.tables import read_table, read_valid_ratings
 
 # What each dimension segments by. Activity is the user's number of train rows, cut down to a power of ten.
 SEGMENTS = {
@@ -107,8 +108,9 @@ def bootstrap_rmse_interval(
     predictions = checkpoint(predicted.selectExpr(*RATINGS.names, "pred"))
     means = bootstrap_means(predictions, "pow(pred - rating, 2)", RATINGS.names, resamples, seed)
     exact = predictions.selectExpr("count(1) AS n", f"{rmse_sql()} AS rmse", f"{resamples} AS n_resamples")
-    interval = means.select(*named(ci_low="percentile(sqrt(mean), 0.025)", ci_high="percentile(sqrt(mean), 0.975)"))
-    return side_by_side([exact, interval])
+    # Ten decimals leave out the summation noise, the only thing in which two runs could differ.
+    low, high = (f"round(percentile(sqrt(mean), {share}), 10)" for share in (0.025, 0.975))
+    return side_by_side([exact, means.select(*named(ci_low=low, ci_high=high))])
 
 
 @frees_scratch
@@ -134,3 +136,19 @@ def train_only_popularity(
 
     schema = "counted_on string, n_popularity_keys bigint, test_rmse double, validation_rmse double"
     return literal_table(spark, map_concurrently(spark, errors, ["all", "train"]), schema)
+
+
+@frees_scratch
+def split_seed_sensitivity(spark: SparkSession, data_dir: str, seeds: int = 3, lam: float = LAMBDA) -> DataFrame:
+    """Repeat split, fit and validation under seeds 1 to ``seeds``, to show how much the luck of one split matters."""
+    ratings = read_table(spark, data_dir, "ratings")
+    movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
+    valid = read_valid_ratings(spark, data_dir, spread=True)
+
+    def validate(seed: int) -> dict:
+        splits = Study.split(ratings, valid, movies, seed, MODEL_COLUMNS).splits
+        (errors,) = evaluate(BiasModel.fit(splits.train, lam=lam).predict(splits.validation)).collect()
+        return {"seed": seed, "n_train": splits.sizes["train"], "n_validation": errors.n_rows, **errors.asDict()}
+
+    schema = "seed int, n_train bigint, n_validation bigint, rmse double, meets_target boolean"
+    return literal_table(spark, map_concurrently(spark, validate, range(1, seeds + 1)), schema)

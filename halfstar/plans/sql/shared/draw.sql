@@ -1,4 +1,4 @@
--- A stratified tenth of the rows of `pool`, whose `stage` seeds the draw, and which keys only drawn rows have.
+-- A stratified tenth of `pool`, whose `seed` and `stage` decide the draw, and which keys only drawn rows have.
 breaks AS (
     SELECT list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS edges, min(rating) AS low, max(rating) AS high
     FROM pool
@@ -9,8 +9,9 @@ stratified AS (
 ),
 drawn AS MATERIALIZED (
     SELECT *,
-           row_number() OVER (PARTITION BY stratum ORDER BY md5(concat_ws(':', 1, stage, user_id, movie_id, ts)), rating)
-               <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
+           row_number() OVER (
+               PARTITION BY stratum ORDER BY md5(concat_ws(':', seed, stage, user_id, movie_id, ts)), rating
+           ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
     FROM stratified
 ),
 flagged AS (

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Plans are rendered as text after every stage even with the UI off; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Removes a checkpoint's files once nothing can read them any more.
