@@ -1,12 +1,12 @@
-"""Exact order statistics and quantiles without sorting.
+"""Exact order statistics and quantiles without sorting the rows.
 
-Each pass counts the values into bins, which Spark combines on the map side, and the next pass looks only
-inside the bins that hold a wanted rank. Only bin counts are collected, never rows.
+Each pass counts the values into a bounded number of bins, which Spark combines on the map side, and finds
+the bins that hold the wanted ranks. The next pass looks only inside those, until each holds a single value.
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -18,86 +18,73 @@ BINS = 1 << 16
 
 @dataclass(frozen=True)
 class Span:
-    """The ``n`` values of a group that lie from ``low`` to ``high``, after ``n_below`` smaller ones."""
+    """The ``n`` values that lie from ``low`` to ``high``, after ``n_below`` smaller ones, in a group of ``size``."""
 
     group: int
     low: float
     high: float
     n_below: int = 0
     n: int = 0
-
-    def holds(self, group: int, rank: int) -> bool:
-        return group == self.group and self.n_below < rank <= self.n_below + self.n
+    size: int = 0
 
 
 def order_statistics(
-    df: DataFrame,
-    value: str,
-    ranks: Callable[[int], Iterable[int]],
-    near: tuple[float, float],
-    group: str = "0",
-    n_groups: int = 1,
+    df: DataFrame, value: str, ranks: Sequence[str], near: tuple[float, float], group: str = "0", n_groups: int = 1
 ) -> dict[tuple[int, int], Span]:
     """Map each wanted ``(group, rank)`` to the run of equal values at that rank, counted from 1.
 
-    ``value`` and ``group`` are SQL; groups are numbered from 0.
-    ``ranks(size)`` names the ranks wanted from a group. ``near`` is a guess at the range that holds
-    the answers: a good one saves passes, and a wrong one changes nothing else.
+    ``value``, ``group`` and ``ranks`` are SQL. Groups are numbered from 0, and a rank may use its group's
+    ``size``. ``near`` is a guess at the range that holds the answers: a good one saves passes, and a wrong
+    one changes nothing else.
     """
-    spans = _subdivide(df, value, group, [Span(index, *near) for index in range(n_groups)], bounded=False)
-    sizes = {span.group: span.n_below + span.n for span in spans}
-    wanted = {(index, rank) for index, size in sizes.items() for rank in ranks(size)}
-    found: dict[tuple[int, int], Span] = {}
-    while True:
-        found |= {position: next(span for span in spans if span.holds(*position)) for position in wanted}
-        wanted = {position for position, span in found.items() if span.low != span.high}
-        if not wanted:
-            return found
-        spans = _subdivide(df, value, group, list({found[position] for position in wanted}), bounded=True)
+    rows = df.selectExpr(f"{group} AS parent", f"{value} AS value")
+    found = _bins_at_ranks(rows, ranks, [Span(number, *near) for number in range(n_groups)])
+    while unsettled := list({span for span in found.values() if span.low != span.high}):
+        cases = (
+            f"WHEN parent = {span.group} AND value BETWEEN {sql_number(span.low)} AND {sql_number(span.high)} THEN {i}"
+            for i, span in enumerate(unsettled)
+        )
+        inside = rows.selectExpr(f"CASE {' '.join(cases)} END AS parent", "value").where("parent IS NOT NULL")
+        found |= _bins_at_ranks(inside, ranks, unsettled)
+    return found
 
 
 def quantiles(
     df: DataFrame, value: str, probabilities: Sequence[float], near: tuple[float, float]
 ) -> tuple[int, list[float]]:
     """The row count and the exact quantiles, linearly interpolated; no quantiles for no rows."""
+    ranks = [f"{end}(1 + (size - 1) * {sql_number(float(p))})" for p in probabilities for end in ("floor", "ceil")]
+    found = order_statistics(df, value, ranks, near)
+    size = max((span.size for span in found.values()), default=0)
 
-    def neighbours(size: int, probability: float) -> tuple[int, int, float]:
-        position = 1 + (size - 1) * probability
-        return math.floor(position), math.ceil(position), position % 1
+    def interpolate(position: float) -> float:
+        below, above = found[0, math.floor(position)].low, found[0, math.ceil(position)].low
+        return below + (above - below) * (position % 1)
 
-    def ranks(size: int) -> list[int]:
-        return [size, *(rank for p in probabilities for rank in neighbours(size, p)[:2])]
+    return size, [interpolate(1 + (size - 1) * p) for p in probabilities if size]
 
-    at_rank = {rank: span.low for (_, rank), span in order_statistics(df, value, ranks, near).items()}
-    if not at_rank:
-        return 0, []
-    size = max(at_rank)
-    around = (neighbours(size, probability) for probability in probabilities)
-    return size, [at_rank[lower] + (at_rank[upper] - at_rank[lower]) * share for lower, upper, share in around]
 
+def _bins_at_ranks(rows: DataFrame, ranks: Sequence[str], parents: list[Span]) -> dict[tuple[int, int], Span]:
+    """Cut each row's ``parent`` into bins, with one more at either end for what lies outside, and pick by rank."""
 
-def _subdivide(df: DataFrame, value: str, group: str, parents: list[Span], bounded: bool) -> list[Span]:
-    """The occupied bins of each parent, in order. Unless ``bounded``, two more bins take what lies outside."""
-    rows = df.selectExpr(f"{group} AS parent", f"{value} AS value")
-    if bounded:
-        cases = (
-            f"WHEN parent = {span.group} AND value BETWEEN {sql_number(span.low)} AND {sql_number(span.high)} THEN {i}"
-            for i, span in enumerate(parents)
-        )
-        rows = rows.selectExpr(f"CASE {' '.join(cases)} END AS parent", "value").where("parent IS NOT NULL")
-    lows = ", ".join(sql_number(span.low) for span in parents)
-    widths = ", ".join(sql_number(span.high - span.low) for span in parents)
-    offset = f"(value - array({lows})[parent]) / array({widths})[parent] * {BINS}"
-    bins = (
+    def of_parent(field: str) -> str:
+        return f"array({', '.join(sql_number(getattr(parent, field)) for parent in parents)})[parent]"
+
+    offset = f"(value - {of_parent('low')}) / ({of_parent('high')} - {of_parent('low')}) * {BINS}"
+    picked = (
         rows.groupBy("parent", *named(bin=f"floor(least(greatest({offset}, -1), {BINS + 1}))"))
         .agg(*named(n="count(1)", n_filled="count(value)", low="min(value)", high="max(value)"))
+        .selectExpr(
+            "*",
+            f"{of_parent('group')} AS group",
+            f"{of_parent('n_below')} + sum(n) OVER (PARTITION BY parent ORDER BY bin) - n AS n_below",
+            f"greatest({of_parent('size')}, sum(n) OVER (PARTITION BY parent)) AS size",
+            "bool_or(n_filled < n OR isnan(0D * low + 0D * high)) OVER (PARTITION BY parent) AS is_faulty",
+        )
+        .selectExpr("*", f"explode(array({', '.join(ranks)})) AS rank")
+        .where("rank > n_below AND rank <= n_below + n")
         .collect()
     )
-    spans = []
-    n_below = [span.n_below for span in parents]
-    for parent, _, n, n_filled, low, high in sorted(bins):
-        if n_filled < n or not (math.isfinite(low) and math.isfinite(high)):
-            raise DataCheckError(f"cannot rank by {value}: it has missing or infinite values")
-        spans.append(Span(parents[parent].group, low, high, n_below[parent], n))
-        n_below[parent] += n
-    return spans
+    if any(row.is_faulty for row in picked):
+        raise DataCheckError("missing or infinite values cannot be ranked")
+    return {(row.group, row.rank): Span(*(row[field.name] for field in fields(Span))) for row in picked}

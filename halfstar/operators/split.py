@@ -81,7 +81,8 @@ class Sampler:
         near = (int(max(0.0, fraction - margin) * _TICKETS), int(min(1.0, fraction + margin) * _TICKETS))
         ticket = f"_ticket{stage}"
         share = Fraction(str(fraction))
-        last_drawn = order_statistics(ticketed, ticket, lambda size: [math.ceil(size * share)], near, stratum, n_strata)
+        quota_sql = f"(size * {share.numerator}BD + {share.denominator - 1}) div {share.denominator}"
+        last_drawn = order_statistics(ticketed, ticket, [quota_sql], near, stratum, n_strata)
         is_drawn = ["false"] * n_strata
         for (index, quota), span in last_drawn.items():
             members = ticketed.where(f"{stratum} = {index}")
@@ -107,7 +108,7 @@ def _up_to(rows: DataFrame, key: str, last: Span, quota: int, tie_breakers: Sequ
     ranges = tied.selectExpr(*(f"array(min({breaker}), max({breaker}))" for breaker in tie_breakers)).first()
     deciding = next(index for index, (low, high) in enumerate(ranges) if low != high)
     breaker, *later = tie_breakers[deciding:]
-    (span,) = order_statistics(tied, breaker, lambda _: [still_wanted], tuple(ranges[deciding])).values()
+    (span,) = order_statistics(tied, breaker, [sql_number(still_wanted)], tuple(ranges[deciding])).values()
     return f"if({key} = {edge}, {_up_to(tied, breaker, span, still_wanted, later)}, {key} < {edge})"
 
 

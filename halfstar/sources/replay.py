@@ -3,7 +3,6 @@
 The rows go unchanged to an ``inbox`` in the job's output folder, once; a restarted job finds them there.
 """
 
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,9 @@ from halfstar.sources.tables import read_table, table_path
 from halfstar.sources.text import MOVIE_FILE, RATING_FILES
 
 REPLAY_BATCHES = 3
-_BYTES_PER_FILE = 32 << 20
+# A batch is cut into a file per core, within these sizes.
+_SMALLEST_FILE_BYTES = 128 << 10
+_LARGEST_FILE_BYTES = 64 << 20
 
 
 def _deliver(output: OutputFolder, inbox_name: str, writes: dict[str, Write]) -> str:
@@ -48,7 +49,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
 def replay_table(data_dir: str, name: str, clock: str, output: OutputFolder, batches: int) -> DataFrame:
     """An archived table as a stream of about ``batches`` batches, in order of its ``clock`` column."""
     spark, source = output.spark, table_path(data_dir, name)
-    files_per_batch = max(1, math.ceil(Files(spark, source).size(source) / batches / _BYTES_PER_FILE))
+    batch_bytes, cores = Files(spark, source).size(source) // batches, spark.sparkContext.defaultParallelism
+    files_per_batch = max(1 + batch_bytes // _LARGEST_FILE_BYTES, min(cores, batch_bytes // _SMALLEST_FILE_BYTES))
     # The second range key lets rows of a single instant, however many, fall into several files.
     rows = read_table(spark, data_dir, name).selectExpr("*", "spark_partition_id() AS _origin")
     ranges = rows.repartitionByRange(batches * files_per_batch, clock, "_origin").drop("_origin")
