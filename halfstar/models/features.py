@@ -21,7 +21,7 @@ from halfstar.operators.enrich import genre_slots
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.scratch import spill
 from halfstar.settings import LAMBDA, LIKED_FROM, MID_RATING
 from halfstar.sources.output import OutputFolder, Write
 
@@ -118,16 +118,14 @@ class FeatureModel:
         merged = named(rating="avg(rating)", years_to_rating="max(years_to_rating)")
         # With each user's pairs side by side, their many sums are complete before they are shuffled.
         by_user = ratings.groupBy("user_id", "movie_id").agg(*merged).repartition("user_id")
-        pairs = measure(by_user, mu=f"coalesce(avg(rating), {MID_RATING})")
+        pairs = measure(by_user, store=spill, mu=f"coalesce(avg(rating), {MID_RATING})")
         features = FeatureTables.of(pairs.df, pairs.totals["mu"], movies)
         if not pairs.n_rows:
             return cls(features, liked, 0.0 if liked else features.mu, {})
-        examples = features.attach(pairs.df, leave_out_own=True).select(
-            array_to_vector(F.array(*FEATURES)).alias("features"),
-            *named(label=f"double(rating >= {LIKED_FROM})" if liked else "rating"),
-        )
+        label = f"double(rating >= {LIKED_FROM})" if liked else "rating"
+        examples = spill(features.attach(pairs.df, leave_out_own=True).selectExpr(*FEATURES, f"{label} AS label"))
         learner = LogisticRegression(regParam=1e-4, tol=1e-4) if liked else LinearRegression(regParam=1e-4)
-        fitted = learner.fit(checkpoint(examples))
+        fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(*FEATURES))))
         intercept = max(-_MAX_LOG_ODDS, min(fitted.intercept, _MAX_LOG_ODDS)) if liked else fitted.intercept
         return cls(features, liked, intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
 

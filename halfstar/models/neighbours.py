@@ -12,8 +12,8 @@ from halfstar.models.bias import MOVIE_AND_USER, BiasModel
 from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.lookup import key_counts, lookup
 from halfstar.operators.ranking import by_score, top_k
-from halfstar.runtime.measured import measure
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.scratch import spill
 from halfstar.settings import LAMBDA
 from halfstar.sources.schemas import PAIR
 
@@ -30,13 +30,13 @@ class NeighbourModel:
 
     biases: BiasModel
     residuals: DataFrame
-    neighbours: DataFrame
+    neighbours: Measured
 
     @classmethod
     def fit(cls, ratings: DataFrame, k: int = 20, min_common: int = 5, lam: float = LAMBDA) -> NeighbourModel:
         """Keep each movie's ``k`` best neighbours by the cosine of their common raters' residuals, if above 0."""
         biases = BiasModel.fit(ratings, MOVIE_AND_USER, lam)
-        residuals = checkpoint(pair_residuals(ratings, biases))
+        residuals = spill(pair_residuals(ratings, biases))
         both_ways = "stack(2, movie_x, movie_y, movie_y, movie_x) AS (movie_id, neighbour_id)"
         similar = (
             common_rater_sums(residuals, "residual", min_common)
@@ -44,7 +44,8 @@ class NeighbourModel:
             .where("similarity > 0")
         )
         best = top_k(similar, ["movie_id"], by_score("similarity", "neighbour_id"), k)
-        return cls(biases, residuals, best.select("movie_id", "place", "neighbour_id", "n_common", "similarity"))
+        neighbours = measure(best.select("movie_id", "place", "neighbour_id", "n_common", "similarity"))
+        return cls(biases, residuals, neighbours)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_base`` from the biases, and ``pred``, moved by the user's residuals for ``n_neighbours`` movies.
@@ -52,9 +53,8 @@ class NeighbourModel:
         The evidence is gathered once per distinct user and movie, however often they are asked for.
         """
         asked = key_counts(rows.where("user_id IS NOT NULL"), PAIR)
-        links = measure(self.neighbours.select("movie_id", "neighbour_id", "similarity"))
         evidence = (
-            lookup(asked.df, links, "movie_id", how="inner")
+            lookup(asked.df, self.neighbours, "movie_id", ["neighbour_id", "similarity"], "inner")
             .join(self.residuals.withColumnRenamed("movie_id", "neighbour_id"), ["user_id", "neighbour_id"])
             .groupBy(*PAIR)
             .agg(*named(n_rated="int(count(1))", shift="sum(similarity * residual) / (1 + sum(similarity))"))

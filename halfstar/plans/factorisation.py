@@ -16,7 +16,7 @@ from halfstar.operators.ranking import first_unseen
 from halfstar.plans.learning import challenge_bias_model
 from halfstar.plans.study import Study
 from halfstar.runtime.parallel import run_concurrently
-from halfstar.runtime.scratch import checkpoint, frees_scratch
+from halfstar.runtime.scratch import frees_scratch, spill
 from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -88,6 +88,7 @@ def factor_model_predictions(
     )
 
 
+@frees_scratch
 def implicit_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, min_pairs: int = 10, seed: int = SEED
 ) -> DataFrame:
@@ -98,7 +99,7 @@ def implicit_recommendations(
     """
     folder = OutputFolder(spark, output)
     distinct = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct()
-    pairs = checkpoint(distinct.selectExpr("*", f"{in_hash_eighth_sql('user_id', 'movie_id')} AS hidden"))
+    pairs = spill(distinct.selectExpr("*", f"{in_hash_eighth_sql('user_id', 'movie_id')} AS hidden"))
     visible = pairs.where("NOT hidden").drop("hidden")
     model = ChoiceModel.fit(visible, seed=seed)
 

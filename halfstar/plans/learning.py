@@ -68,6 +68,7 @@ def feature_model_predictions(
     )
 
 
+@frees_scratch
 def liked_probability(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from the history the chance of four stars or more, save the model, and apply it to the feed's rates."""
     movies = read_table(spark, data_dir, "movies")

@@ -12,17 +12,19 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.matching import best_matches
 from halfstar.operators.minhash import similar_users
 from halfstar.runtime.measured import measure
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.scratch import checkpoint, frees_scratch, spill
 from halfstar.settings import SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
 
 
+@frees_scratch
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 20, min_common: int = 5) -> DataFrame:
     """Find each movie's nearest movies by how alike their common raters find them, once biases are removed."""
-    return NeighbourModel.fit(read_valid_ratings(spark, data_dir), k, min_common).neighbours
+    return NeighbourModel.fit(read_valid_ratings(spark, data_dir), k, min_common).neighbours.df
 
 
+@frees_scratch
 def neighbour_predictions(spark: SparkSession, data_dir: str, k: int = 20, min_common: int = 5) -> DataFrame:
     """Improve each requested prediction with the user's own ratings of the movie's neighbours."""
     model = NeighbourModel.fit(read_valid_ratings(spark, data_dir), k, min_common)
@@ -43,6 +45,7 @@ def movie_factor_neighbours(spark: SparkSession, data_dir: str, k: int = 10, see
     return nearest.toDF("movie_id", "place", "neighbour_id", "similarity")
 
 
+@frees_scratch
 def approx_audience_overlap(
     spark: SparkSession, data_dir: str, min_jaccard: float = 0.3, min_audience: int = 10
 ) -> DataFrame:
@@ -50,7 +53,7 @@ def approx_audience_overlap(
 
     Counting the overlaps in tiles is cheap enough that no pair has to be missed.
     """
-    pairs = checkpoint(read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct())
+    pairs = spill(read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct())
     min_common = max(1, int(min_jaccard * min_audience))
     overlaps = common_rater_sums(pairs, min_common=min_common, min_raters=min_audience).selectExpr(
         "least(movie_x, movie_y) AS movie_a",
@@ -58,7 +61,7 @@ def approx_audience_overlap(
         "n_common",
         "n_common / (n_x + n_y - n_common) AS jaccard",
     )
-    return overlaps.where(f"jaccard >= {sql_number(min_jaccard)}")
+    return checkpoint(overlaps.where(f"jaccard >= {sql_number(min_jaccard)}"))
 
 
 def approx_similar_users(
