@@ -8,9 +8,9 @@ null rating, or an older event that arrives later would bring it back.
 from pyspark.sql import DataFrame
 
 from halfstar.functions.events import is_retraction, is_valid_rate
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.ranking import top_k
 from halfstar.runtime.measured import measure
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.schemas import PAIR
 
 PAIR_COLUMNS = (*PAIR, "rating", "ts", "event_id")

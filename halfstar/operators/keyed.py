@@ -28,7 +28,7 @@ class KeyedTable:
 
     def read(self, only: Measured | None = None) -> DataFrame:
         """The standing rows: all, or those that match ``only`` in the key columns that it has."""
-        base, *changes = self.output.parts(self.name)
+        base, *changes = self.output.existing_parts(self.name)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return lookup(rows, only, [k for k in self.keys if k in only.df.columns], how="semi") if only else rows

@@ -13,6 +13,7 @@ from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.operators.changes import PAIR_COLUMNS, rating_changes, standing_history
 from halfstar.operators.enrich import ENRICHED_COLUMNS, enrich, with_age
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.operators.summaries import count_by, side_by_side
 from halfstar.operators.totals import add_to_stored, with_mean_and_bias
@@ -20,7 +21,6 @@ from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import LAMBDA
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES
 from halfstar.sources.schemas import MOVIES, PAIR, RATINGS

@@ -127,7 +127,7 @@ class OutputFolder:
 
     def location(self, table: str) -> str:
         """The folder that holds the table's newest files."""
-        return f"{self.path}/{self._existing(table)[-1].folder}"
+        return f"{self.path}/{self.existing_parts(table)[-1].folder}"
 
     def count(self, table: str) -> int:
         """The table's rows, as counted when they were written."""
@@ -138,13 +138,13 @@ class OutputFolder:
 
     def read_between(self, table: str, clock: str, first: int, last: int = _END_OF_TIME) -> DataFrame:
         """The rows whose ``clock`` lies from ``first`` to ``last``. Parts outside that range are not even listed."""
-        parts = self._existing(table)
+        parts = self.existing_parts(table)
         near = [p for p in parts if p.n_rows and p.totals["clock_min"] <= last and p.totals["clock_max"] >= first]
         return self.load(near or parts[:1]).df.where(f"{clock} >= {first} AND {clock} <= {last}")
 
     def measured(self, table: str) -> Measured:
         """The table with its recorded size, ready for ``lookup``."""
-        return self.load(self._existing(table))
+        return self.load(self.existing_parts(table))
 
     def load(self, parts: list[Part]) -> Measured:
         """Some parts of one table, such as an earlier version of it."""
@@ -160,7 +160,8 @@ class OutputFolder:
             totals=first.totals if len(parts) == 1 else {},
         )
 
-    def _existing(self, table: str) -> list[Part]:
+    def existing_parts(self, table: str) -> list[Part]:
+        """Like ``parts``, for a table that must have been published."""
         if parts := self.parts(table):
             return parts
         raise LookupError(f"{self.path} has no published table {table!r}")

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions.dates import epoch_date
 from halfstar.functions.events import is_late, is_valid_rate
 from halfstar.functions.literals import named
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.operators.sessions import sessionize
 from halfstar.operators.summaries import side_by_side
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder, append
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.schemas import RATINGS

@@ -7,12 +7,12 @@ from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
 from halfstar.models.bias import MOVIE, BiasModel
 from halfstar.operators.changes import PAIR_COLUMNS, rating_changes
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import add_to_stored, with_mean_and_bias
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import LAMBDA
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.schemas import PAIR

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
 from halfstar.models.factors import FactorModel, absorb
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import key_counts
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.settings import SEED
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.tables import read_valid_ratings

@@ -11,11 +11,11 @@ from halfstar.models.bias import MOVIE_AND_USER, BiasModel
 from halfstar.models.metrics import meets_target_sql
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.enrich import attach_movies, movie_features
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import add_to_stored
 from halfstar.runtime.measured import Measured, measure
 from halfstar.settings import LAMBDA
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder, Write, append
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_requests
 from halfstar.sources.schemas import PAIR, SCORE_REQUESTS

@@ -8,9 +8,9 @@ import pytest
 from halfstar.jobs import find_jobs
 from halfstar.models.bias import BiasModel
 from halfstar.operators.enrich import enrich
+from halfstar.operators.keyed import KeyedTable
 from halfstar.plans.maintenance import merge_events, merge_movie_lines, refresh_bias_model
 from halfstar.runtime.files import Files
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_table

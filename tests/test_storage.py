@@ -5,10 +5,10 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.errors import DataCheckError
+from halfstar.operators.keyed import KeyedTable
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch, shared_folder, spill
-from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder, Write, append, write_report
 from tests.support import rows, stopping_at
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pytest
 
-from halfstar.sources.keyed import KeyedTable
+from halfstar.operators.keyed import KeyedTable
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import read_table_stream
 from halfstar.streaming.activity import read_sessions, start_sessions
