@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and ignore the session's time zone."""
+"""Column expressions. All are built from Spark's own functions and ignore the session's time zone.
+
+Functions ending in ``_sql`` return SQL text. The library prefers text where it builds many columns, since a
+parsed expression costs one call into the JVM and the Column API about ten per operator.
+"""

@@ -71,6 +71,7 @@ class FeatureTables:
 
     @classmethod
     def of(cls, pairs: DataFrame, mu: float, movies: DataFrame) -> FeatureTables:
+        """Sum up rows that are distinct in user and movie, and whose mean rating is ``mu``."""
         names, slots = genre_slots(movies, _MAX_GENRES)
         centred = f"rating - {sql_number(mu)}"
         rated = pairs.groupBy("movie_id").agg(*named(n="count(1)", total=f"sum({centred})"))

@@ -5,6 +5,8 @@ with an unknown per movie, which preconditioned conjugate gradients solve in the
 pass per step (Chronopoulos and Gear 1989).
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -38,6 +40,8 @@ def fit_joint_biases(ratings: DataFrame, lam: float, tolerance: float) -> tuple[
 
 
 def _solve_movies(blocks: UserBlocks, movies: DataFrame, lam: float, tolerance: float) -> DataFrame:
+    """Iterate on a table with a row per movie; only three sums per step are collected."""
+
     def describe_system(block: Block, _: np.ndarray) -> np.ndarray:
         """A block's share of each movie's count, right-hand side, diagonal entry and row sum."""
         n, total = block.values["n"], block.values["total"]
@@ -61,7 +65,7 @@ def _solve_movies(blocks: UserBlocks, movies: DataFrame, lam: float, tolerance:
             *(f"0D AS {name}" for name in ("bias", "direction", "direction_image")),
         )
     )
-    previous = None
+    last_energy = last_length = math.inf
     for _ in range(MAX_PASSES):
         scaled = state.selectExpr("*", "residual / diagonal AS scaled")
         coupling = blocks.sum_by_movie(scaled.selectExpr("movie_id", "array(scaled) AS vector"), 1, through_users, 1)
@@ -74,12 +78,12 @@ def _solve_movies(blocks: UserBlocks, movies: DataFrame, lam: float, tolerance:
             energy="sum(residual * scaled)",
             curvature="sum(image * scaled)",
         )
-        error_bound, energy, curvature = current.totals.values()
-        if error_bound <= tolerance:
+        energy, curvature = current.totals["energy"], current.totals["curvature"]
+        if current.totals["error_bound"] <= tolerance:
             return current.df.select("movie_id", "n", "bias")
-        carry = energy / previous[0] if previous else 0.0
-        length = energy / (curvature - carry * energy / previous[1]) if previous else energy / curvature
-        previous = energy, length
+        carry = energy / last_energy
+        length = energy / (curvature - carry * energy / last_length)
+        last_energy, last_length = energy, length
         state = current.df.selectExpr(
             "* EXCEPT (direction, direction_image, scaled, image)",
             f"scaled + {sql_number(carry)} * direction AS direction",

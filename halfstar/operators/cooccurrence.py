@@ -114,6 +114,7 @@ def _tile_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tile_totals(batches: Iterator[pa.RecordBatch], side: int, sums: list[str], minimum: int) -> pa.RecordBatch:
+    """Add up one tile's packed rows, and return its cells with at least ``minimum`` common raters."""
     counts = np.zeros(side * side, dtype=np.int64)
     totals = {name: np.zeros(side * side) for name in sums}
     for share in (row for batch in batches for row in batch.to_pylist()):

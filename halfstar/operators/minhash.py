@@ -64,6 +64,7 @@ def similar_users(
 
 
 def _nearest_within(run: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each user's best ``k`` of a run, from a dense product over the movies that several of them rated."""
     users, sizes = flat(run["user_id"]), lengths(run["movies"])
     _, movie, n_raters = np.unique(flat(run["movies"]), return_inverse=True, return_counts=True)
     is_shared = n_raters > 1

@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and the folder of the input tables, and returns its result as a DataFrame.
 
 Jobs that publish tables also take an ``output`` folder; without one they use a new folder in the shared
-scratch space.
+scratch space. Jobs that work on the three-way split take its ``seed``, and a ``splits_dir`` from which to
+read a stored split instead of drawing it again.
 """

@@ -56,6 +56,7 @@ class Study:
 
     @classmethod
     def split(cls, ratings: DataFrame, valid: DataFrame, movies: Measured, seed: int, columns: Sequence[str]) -> Study:
+        """Enrich and split ``valid``, the usable rows of ``ratings``."""
         enriched = attach_movies(valid, movies).selectExpr(*columns)
         return cls(ratings, movies, split_three_ways(enriched, sampler=Sampler(seed=seed)), seed)
 
@@ -76,6 +77,7 @@ class Study:
 
     @classmethod
     def load(cls, ratings: DataFrame, output: OutputFolder, seed: int, columns: Sequence[str] = MODEL_COLUMNS) -> Study:
+        """What ``save`` has published, provided that it was drawn with this seed."""
         rows, notes = output.read("splits"), output.step("split").notes
         if notes["seed"] != seed:
             raise ValueError(f"{output.path} holds the split of seed {notes['seed']}, not of seed {seed}")

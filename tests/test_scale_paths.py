@@ -140,6 +140,22 @@ def test_block_products_equal_the_dense_product_and_leave_the_blocks_in_place(ta
     assert blocks.n_blocks > 8 and above_cache.count("Exchange") == 1
 
 
+def test_blocks_survive_the_loss_of_their_cache_and_shuffle_files(spark, table, pair_table):
+    pairs = random_pairs(50, 12)
+    ones = table("movie_id bigint, vector array<double>", [(movie, [1.0]) for movie in range(12)])
+
+    def one_pass(blocks):
+        return rows(blocks.sum_by_movie(ones, 1, lambda block, v: block.sum_by_movie(block.sum_by_user(v)), 1))
+
+    with user_blocks(pair_table(pairs), len(pairs), 12, pairs_per_block=50) as blocks:
+        before = one_pass(blocks)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd in spark._jsc.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(rdd, True)
+        assert one_pass(blocks) == before
+
+
 def test_best_matches_over_several_tiles(table):
     queries, movies = np.random.default_rng(0).normal(size=(2, 30, 4))
     asked = [(i, vector, list(range(i))) for i, vector in enumerate(queries.tolist())]
