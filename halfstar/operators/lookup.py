@@ -35,7 +35,7 @@ def rough_key_counts(rows: DataFrame, keys: Sequence[str]) -> Measured:
     return measure(glimpse.groupBy(*keys).agg(*named(n=f"{every} * count(1)")), weight="n")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -45,7 +45,7 @@ def hot_keys(counts: Measured, keys: Sequence[str]) -> DataFrame | None:
     Each holds more than a set share of all rows, so there are at most ``PIECES_PER_PARTITION`` of them per
     shuffle partition whatever the data's size. That bound is why they are always broadcast.
     """
-    n_pieces = PIECES_PER_PARTITION * _shuffle_partitions(counts.df.sparkSession)
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(counts.df.sparkSession)
     piece = max(MIN_HOT_ROWS, counts.totals["weight_sum"] // n_pieces)
     if counts.totals["weight_max"] <= piece:
         return None
@@ -91,7 +91,7 @@ def lookup(
         rows, side = _salted(rows, side, hot, keys)
         keys.append("_salt")
     # While each task's share of the table is that small, hashing it spares sorting the fact rows.
-    if n_bytes <= limit * _shuffle_partitions(rows.sparkSession):
+    if n_bytes <= limit * shuffle_partitions(rows.sparkSession):
         side = side.hint("shuffle_hash")
     return join_on(rows, side, keys, how, take, table.null_columns).drop("_salt")
 

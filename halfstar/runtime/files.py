@@ -23,6 +23,11 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def make_folder(self, path: str) -> str:
+        """Create a folder and return its full address, with the file system's scheme."""
+        self._system.mkdirs(self._path(path))
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
