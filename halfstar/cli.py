@@ -24,7 +24,9 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{parameter.name.replace('_', '-')}",
                     type=parameter.annotation if parameter.annotation in (int, float) else str,
                     default=parameter.default,
-                    help="default: %(default)s",
+                    # Without a folder of its own, what a job publishes would be lost with the scratch space.
+                    required=parameter.name == "output",
+                    help="the folder to publish to" if parameter.name == "output" else "default: %(default)s",
                 )
         command.add_argument("--save-result", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="result rows to print (default: 20)")

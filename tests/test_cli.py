@@ -17,6 +17,12 @@ def test_the_study_runs_from_plain_text_files(spark, tmp_path, capsys):
         main([*arguments, "--lam", "4"])
 
 
+def test_a_job_that_publishes_needs_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["fit_bias_model", "anywhere"])
+    assert "--output" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(("arguments", "expected"), [([], "validation_rmse"), (["three_way_split"], "--seed")])
 def test_help_lists_jobs_and_their_options(capsys, arguments, expected):
     with pytest.raises(SystemExit):
