@@ -5,6 +5,10 @@ class DataCheckError(ValueError):
     """An input or a result failed one of a job's checks."""
 
 
+class StaleOutputError(ValueError):
+    """An output folder holds work that was done on other inputs or with other settings."""
+
+
 def check_count(what: str, found: int, expected: int) -> None:
     """Stop the job unless two row counts that must agree do."""
     if found != expected:

@@ -82,16 +82,16 @@ class BiasModel:
         )
         return reduce(DataFrame.unionByName, biases, mean)
 
-    def save(self, output: OutputFolder, version: str = "model") -> None:
+    def save(self, output: OutputFolder, version: str = "model", inputs: dict | None = None) -> None:
         """Publish a new version, which becomes the current one once all its tables are written."""
         header = {"mu": self.mu, "n": self.n, "lam": self.lam, "effects": list(self.effects.items())}
         tables = {f"{name}_effect": Write(table.df, weight="n") for name, table in self.tables.items()}
-        output.publish(version, notes={_NOTE: header}, **tables)
+        output.publish(version, notes={_NOTE: header}, inputs=inputs, **tables)
 
     @classmethod
     def load(cls, output: OutputFolder, version: str | None = None) -> BiasModel:
         """The named version of a saved model, or the current one."""
-        saved = [step for step in output.steps if _NOTE in step.notes and version in (None, step.name)]
+        saved = [step for step in output.steps.values() if _NOTE in step.notes and version in (None, step.name)]
         if not saved:
             raise LookupError(f"{output.path} holds no bias model" + (f" named {version!r}" if version else ""))
         header, parts = saved[-1].notes[_NOTE], saved[-1].parts

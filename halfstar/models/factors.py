@@ -24,12 +24,13 @@ from halfstar.functions.ratings import clamp
 from halfstar.functions.vectors import dot_sql, vector_sum_sql
 from halfstar.operators.arrays import flat, to_batch, to_matrix
 from halfstar.operators.blocks import Block, user_blocks
+from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import MID_RATING, SEED
-from halfstar.sources.output import OutputFolder, Write
+from halfstar.sources.output import OutputFolder
 
 _DESCRIPTION = "n bigint, bias double, factors array<double>, evidence array<double>"
 
@@ -125,6 +126,11 @@ def absorb(settings: Factorisation, pairs: DataFrame, key: str, known: DataFrame
     return describe(settings, everything.agg(*named(evidence=vector_sum_sql("evidence", settings.width))), key)
 
 
+def factor_table(output: OutputFolder, entity: str) -> KeyedTable:
+    """Where a saved model keeps its users or its movies, ready for updates."""
+    return KeyedTable(output, f"{entity}_factors", [f"{entity}_id"])
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A mean, and per user and per movie ``n``, ``bias``, ``factors`` and ``evidence``."""
@@ -169,8 +175,8 @@ class FactorModel:
         output.publish(
             "factors",
             notes={"mu": self.mu, "settings": asdict(self.settings)},
-            user_factors=Write(self.users.df, weight="n"),
-            movie_factors=Write(self.movies.df, weight="n"),
+            user_factors=factor_table(output, "user").replace(self.users.df, weight="n"),
+            movie_factors=factor_table(output, "movie").replace(self.movies.df, weight="n"),
         )
 
     @classmethod

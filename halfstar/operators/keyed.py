@@ -1,57 +1,70 @@
 """Upserts on a Parquet table, at the cost of the changed rows rather than of the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.literals import named
-from halfstar.operators.lookup import broadcast_limit, lookup
-from halfstar.runtime.measured import Measured, measure
-from halfstar.sources.output import OutputFolder, Write, append
+from halfstar.runtime.measured import Measured
+from halfstar.sources.bucketed import bucket_of_file, bucket_of_row
+from halfstar.sources.output import OutputFolder, Write
+
+# With more keys than this for each bucket, hardly any bucket is left untouched.
+_KEYS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the rows last written for a key stand in for all its earlier rows. Keys are never null.
 
-    Changes are appended with a rising ``_version``. After ``max_parts`` of them the table is rewritten once.
+    The table and each batch of changes are bucketed and sorted by key, so stored rows are never shuffled to be read.
+    Changes carry a rising ``_version``. Beyond ``max_parts`` the newest parts are merged; an older one joins them only
+    once they have reached its size.
     """
 
     output: OutputFolder
     name: str
     keys: Sequence[str]
-    max_parts: int = 32
+    max_parts: int = 12
 
     def exists(self) -> bool:
         return bool(self.output.parts(self.name))
 
     def read(self, only: Measured | None = None) -> DataFrame:
-        """The standing rows: all, or those that match ``only`` in the key columns that it has."""
-        base, *changes = self.output.existing_parts(self.name)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return lookup(rows, only, [k for k in self.keys if k in only.df.columns], how="semi") if only else rows
+        """The standing rows: all, or those with the keys of ``only``, for which other buckets are not opened."""
+        parts = self.output.existing_parts(self.name)
+        rows, n_buckets = self.output.load(parts).df, parts[0].n_buckets
+        if only and only.n_rows <= _KEYS_PER_BUCKET * n_buckets:
+            touched = only.df.select(bucket_of_row(self.keys, n_buckets)).distinct().collect()
+            rows = rows.where(bucket_of_file().isin([row[0] for row in touched]))
+        if only:
+            rows = rows.join(only.df, list(self.keys), "semi")
+        return (self._standing(rows) if len(parts) > 1 else rows).drop("_version")
 
-        rows = wanted(self.output.load([base]).df)
-        if not changes:
-            return rows
-        appended = self.output.load(changes)
-        return self._standing(rows, replace(appended, df=wanted(appended.df)))
+    def replace(self, rows: DataFrame, weight: str | None = None) -> Write:
+        """The write that starts the table anew, with a bucket per shuffle partition; pass it to ``publish``."""
+        spark = self.output.spark
+        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+        return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=n_buckets)
 
     def upsert(self, rows: DataFrame) -> Write:
         """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``."""
-        n_parts = len(self.output.parts(self.name))
-        if not n_parts:
-            return Write(rows)
-        changes = rows.selectExpr("*", f"{n_parts} AS _version")
-        return append(changes) if n_parts < self.max_parts else Write(self._standing(self.read(), measure(changes)))
-
-    def _standing(self, base: DataFrame, changes: Measured) -> DataFrame:
-        """The rows that no change outdates. While the changed keys can be broadcast, ``base`` is not shuffled."""
-        versions = changes.df.groupBy(*self.keys).agg(*named(_newest="max(_version)"))
-        newest = replace(changes, df=versions)
-        if newest.n_bytes > broadcast_limit(self.output.spark):
-            newest = measure(versions)
-        rows = lookup(base.selectExpr("*", "0 AS _version").unionByName(changes.df), newest, self.keys)
-        return rows.where("_version = coalesce(_newest, 0)").drop("_version", "_newest")
+        parts = self.output.parts(self.name)
+        if not parts:
+            return self.replace(rows)
+        n_kept = len(parts)
+        if n_kept >= self.max_parts:
+            n_kept = self.max_parts // 2
+            while n_kept and parts[n_kept - 1].n_rows <= sum(part.n_rows for part in parts[n_kept:]):
+                n_kept -= 1
+        changes = rows.selectExpr("*", f"{len(parts)} AS _version")
+        if merged := parts[n_kept:]:
+            everything = changes.unionByName(self.output.load(merged).df, allowMissingColumns=True)
+            changes = self._standing(everything).selectExpr("* EXCEPT (_version)", f"{n_kept} AS _version")
+        layout = {"bucket_by": tuple(self.keys), "n_buckets": parts[0].n_buckets}
+        return Write(changes, append=True, supersedes=len(merged), **layout)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """The rows that no later version outdates. Those of the first write have none."""
+        newest = f"max(_version) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest"
+        return rows.selectExpr("*", newest).where("_version <=> _newest").drop("_newest")

@@ -26,10 +26,12 @@ def load_movies(spark: SparkSession, path: str, output: str) -> DataFrame:
 def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived rating files into a typed table and quarantine the lines that can't be used."""
     folder = OutputFolder(spark, output)
-    return load_ratings(spark, f"{restore_text_files(data_dir, folder, RATING_FILES)}/{RATING_FILES}", folder.path)
+    inbox = restore_text_files(data_dir, folder, RATING_FILES, redeliver=True)
+    return load_ratings(spark, f"{inbox}/{RATING_FILES}", folder.path)
 
 
 def load_movie_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived movie file into a typed catalog without damaging its titles."""
     folder = OutputFolder(spark, output)
-    return load_movies(spark, f"{restore_text_files(data_dir, folder, MOVIE_FILE)}/{MOVIE_FILE}", folder.path)
+    inbox = restore_text_files(data_dir, folder, MOVIE_FILE, redeliver=True)
+    return load_movies(spark, f"{inbox}/{MOVIE_FILE}", folder.path)

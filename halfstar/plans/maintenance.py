@@ -1,13 +1,18 @@
-"""Keep stored tables and the saved model up to date. Every job here can be stopped and started again."""
+"""Keep stored tables and the saved model up to date. Every job here can be stopped and started again.
+
+A job that finds its output folder filled from other inputs either catches up or raises ``StaleOutputError``.
+"""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.errors import StaleOutputError
 from halfstar.functions.dates import epoch_date
 from halfstar.functions.events import is_retraction, is_valid_rate
+from halfstar.functions.literals import named
 from halfstar.functions.movies import release_year
 from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
@@ -19,14 +24,18 @@ from halfstar.operators.summaries import count_by, side_by_side
 from halfstar.operators.totals import add_to_stored, with_mean_and_bias
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import checkpoint
+from halfstar.runtime.scratch import checkpoint, frees_scratch, spill
 from halfstar.settings import LAMBDA
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES
 from halfstar.sources.schemas import MOVIES, PAIR, RATINGS
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint_tables, read_table, read_valid_ratings
 from halfstar.sources.text import last_entries, parse_movies
 
+# The enriched ratings of one movie are stored under this many keys, so that a hot movie spans many buckets.
+SHARDS_PER_MOVIE = 1 << 16
+_MOVIE_TOTALS = {"num_ratings_movie": "sum", "n_valid": "sum", "total": "sum", "last_ts": "max"}
+
 
 def merge_events(folder: OutputFolder, events: DataFrame, step: str) -> None:
     """Merge a batch of events into ``current_ratings`` as one step; merging it again changes nothing.
@@ -54,19 +63,22 @@ def merge_rating_feed(
 ) -> DataFrame:
     """Merge new, changed and withdrawn ratings from the feed into each user's current rating of each movie.
 
-    The history is stored once. The feed follows in ``batches`` equal spans of arrival time.
+    The history is stored once. The feed follows in ``batches`` equal spans of arrival time, and is merged again
+    whenever it has changed.
     """
     folder = OutputFolder(spark, output)
     current = KeyedTable(folder, "current_ratings", PAIR)
-    if not folder.step("history"):
-        folder.publish("history", current_ratings=standing_history(read_valid_ratings(spark, data_dir)))
+    if not folder.is_done("history", inputs := fingerprint_tables(spark, data_dir, "ratings")):
+        history = standing_history(read_valid_ratings(spark, data_dir))
+        folder.publish("history", inputs=inputs, current_ratings=current.replace(history))
 
     events = read_table(spark, data_dir, "rating_events")
+    (feed,) = fingerprint_tables(spark, data_dir, "rating_events").values()
     first, last = events.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").collect()[0]
     if first is not None:
         span = math.ceil((last + 1 - first) / batches)
         for start in range(first, last + 1, span):
-            if not folder.step(step := f"feed-{start}-{start + span}"):
+            if not folder.step(step := f"feed-{feed}-{start}-{start + span}"):
                 arrived = f"received_at >= timestamp_micros({start}) AND received_at < timestamp_micros({start + span})"
                 merge_events(folder, events.where(arrived), step)
 
@@ -74,13 +86,18 @@ def merge_rating_feed(
     return current.read().where("rating IS NOT NULL").selectExpr(*RATINGS.names, origin)
 
 
-def merge_movie_lines(folder: OutputFolder, lines: DataFrame, step: str) -> None:
+def catalog_tables(folder: OutputFolder) -> tuple[KeyedTable, KeyedTable]:
+    """The stored ``catalog`` and ``enriched`` ratings."""
+    return KeyedTable(folder, "catalog", ["movie_id"]), KeyedTable(folder, "enriched", ["movie_id", "shard"])
+
+
+def merge_movie_lines(folder: OutputFolder, lines: DataFrame, step: str, inputs: dict | None = None) -> None:
     """Upsert ``(line_no, line)`` rows into the stored ``catalog`` and rewrite the ``enriched`` rows of changed movies.
 
     Also publishes the ``merge_report`` and a ``quarantine`` of lines without a usable id. Merging the same
     lines again finds every movie unchanged and writes no catalog or rating row.
     """
-    catalog, enriched = (KeyedTable(folder, name, ["movie_id"]) for name in ("catalog", "enriched"))
+    catalog, enriched = catalog_tables(folder)
     parsed = parse_movies(lines)
     stored = catalog.read().selectExpr("movie_id", "struct(title, genres) AS stored")
     delivered = last_entries(parsed, "line_no").selectExpr("movie_id", "struct(title, genres) AS delivered")
@@ -98,8 +115,9 @@ def merge_movie_lines(folder: OutputFolder, lines: DataFrame, step: str) -> None
     report = merged.df.join(count_by(affected, "movie_id"), "movie_id", "left")
     folder.publish(
         step,
+        inputs=inputs,
         catalog=catalog.upsert(changed.df.select(*MOVIES.names)),
-        enriched=enriched.upsert(affected.select(*ENRICHED_COLUMNS)),
+        enriched=enriched.upsert(affected.select(*ENRICHED_COLUMNS, "shard")),
         quarantine=parsed.where("movie_id IS NULL").select(*lines.columns),
         merge_report=report.selectExpr(*MOVIES.names, "status", "coalesce(n, 0) AS n_ratings_affected"),
     )
@@ -108,21 +126,21 @@ def merge_movie_lines(folder: OutputFolder, lines: DataFrame, step: str) -> None
 def merge_movie_catalog(spark: SparkSession, data_dir: str, output: str | None = None, edition: str = "1") -> DataFrame:
     """Upsert a newer movie file into the catalog, refresh the enriched ratings it affects, and report each movie.
 
-    An output folder takes each ``edition`` of the file once.
+    An output folder takes each ``edition`` of the file once; a changed file needs a new edition.
     """
     folder = OutputFolder(spark, output)
-    if not folder.step("start"):
+    if not folder.is_done("start", inputs := fingerprint_tables(spark, data_dir, "ratings", "movies")):
         ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-        folder.publish("start", catalog=movies, enriched=enrich(ratings, movies))
-    if not folder.step(step := f"edition-{edition}"):
-        merge_movie_lines(folder, read_table(spark, data_dir, "movie_lines"), step)
+        shard = f"int(pmod(bigint(hash(user_id)) + spark_partition_id(), {SHARDS_PER_MOVIE})) AS shard"
+        (catalog, enriched), rows = catalog_tables(folder), enrich(ratings, movies).selectExpr("*", shard)
+        folder.publish("start", inputs=inputs, catalog=catalog.replace(movies), enriched=enriched.replace(rows))
+    if not folder.is_done(step := f"edition-{edition}", inputs := fingerprint_tables(spark, data_dir, "movie_lines")):
+        merge_movie_lines(folder, read_table(spark, data_dir, "movie_lines"), step, inputs)
     return folder.load([folder.step(step).parts["merge_report"]]).df
 
 
-def add_movie_ratings(folder: OutputFolder, ratings: DataFrame, step: str, lam: float = LAMBDA) -> None:
-    """Fold new ratings into the stored ``movie_stats``, unless a step of that name has done so already."""
-    if folder.step(step):
-        return
+def add_movie_ratings(folder: OutputFolder, ratings: DataFrame, period: str, lam: float = LAMBDA) -> None:
+    """Fold a period's ratings into the stored ``movie_stats``, in place of any that were added under its name before."""
     increments = ratings.withColumn("valid", on_scale()).selectExpr(
         "movie_id",
         "1L AS num_ratings_movie",
@@ -130,37 +148,46 @@ def add_movie_ratings(folder: OutputFolder, ratings: DataFrame, step: str, lam:
         "if(valid, rating, 0D) AS total",
         "ts AS last_ts",
     )
-    how = {"num_ratings_movie": "sum", "n_valid": "sum", "total": "sum", "last_ts": "max"}
-    totals = add_to_stored(folder, "movie_stats", increments, ["movie_id"], **how)
-    folder.publish(step, movie_stats=with_mean_and_bias(totals, lam, "n_valid"))
-
-
+    sums = increments.groupBy("movie_id").agg(*named(**{name: f"{how}({name})" for name, how in _MOVIE_TOTALS.items()}))
+    own = measure(sums, n_ratings="coalesce(sum(num_ratings_movie), 0)")
+    change = own.df
+    if before := folder.step(period):
+        undone = (f"-{name} AS {name}" if how == "sum" else name for name, how in _MOVIE_TOTALS.items())
+        change = change.unionByName(folder.load([before.parts["period_totals"]]).df.selectExpr("movie_id", *undone))
+    totals = add_to_stored(folder, "movie_stats", change, ["movie_id"], **_MOVIE_TOTALS)
+    stats = with_mean_and_bias(totals, lam, "n_valid")
+    folder.publish(period, inputs={**own.totals, "lam": lam}, period_totals=own.df, movie_stats=stats)
+
+
+@frees_scratch
 def refresh_movie_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2023-01-01", lam: float = LAMBDA
 ) -> DataFrame:
-    """Keep each movie's popularity, mean and bias up to date without rereading earlier ratings.
+    """Keep each movie's popularity, mean and bias up to date while ratings are appended.
 
-    The table starts from the ratings before the UTC date ``since``, and then takes each later calendar
-    quarter once, so run it only when the last quarter in the data is complete.
+    The table starts from the ratings before the UTC date ``since``, and then takes each later calendar quarter from
+    that quarter's rows alone. A later run counts the rows by period and takes again only the periods that have grown.
     """
     folder = OutputFolder(spark, output)
     ratings = read_table(spark, data_dir, "ratings")
-    start = _epoch_seconds(date.fromisoformat(since))
-    add_movie_ratings(folder, ratings.where(f"ts IS NULL OR ts < {start}"), "start", lam)
-
-    later = ratings.where(f"ts >= {start}")
-    first_day = F.trunc(epoch_date(), "quarter")
-    for first, following in sorted(later.select(first_day, F.add_months(first_day, 3)).distinct().collect()):
-        quarter = later.where(f"ts >= {_epoch_seconds(first)} AND ts < {_epoch_seconds(following)}")
-        add_movie_ratings(folder, quarter, f"quarter-{first}", lam)
+    is_later = F.col("ts") >= int(datetime.fromisoformat(since).replace(tzinfo=UTC).timestamp())
+    quarter = F.concat(F.lit("quarter-"), F.trunc(epoch_date(), "quarter").cast("string"))
+    dated = ratings.withColumn("period", F.when(is_later, quarter).otherwise("start"))
+    sizes = {"start": 0} | dict(sorted(count_by(dated, "period").collect()))
+    if shrunk := [name for name, step in folder.steps.items() if step.inputs["n_ratings"] > sizes.get(name, 0)]:
+        raise StaleOutputError(f"{folder.path} has counted ratings that are now gone from {', '.join(shrunk)}")
+
+    due = [name for name, n in sizes.items() if not folder.is_done(name, {"n_ratings": n, "lam": lam}, may_redo=True)]
+    if "start" in due:
+        add_movie_ratings(folder, ratings.where(F.isnull("ts") | ~is_later), due.pop(0), lam)
+    if due:
+        staged = spill(dated.where(is_later & F.col("period").isin(due)), partition_by="period")
+        for period in due:
+            add_movie_ratings(folder, staged.where(F.col("period") == period), period, lam)
     stats = folder.read("movie_stats")
     return stats.select("movie_id", "num_ratings_movie", "n_valid", "mean_rating", "bias", "last_ts")
 
 
-def _epoch_seconds(day: date) -> int:
-    return int(datetime(day.year, day.month, day.day, tzinfo=UTC).timestamp())
-
-
 def compare_models(old: BiasModel, new: BiasModel) -> DataFrame:
     """Each key's ``n`` and ``bias`` in two models; 0 and null where one of them lacks the key."""
     keys = ["effect", "effect_key"]
@@ -174,6 +201,7 @@ def refresh_bias_model(
     """Refit the model on history plus feed, publish it as a new ``version``, and show how every bias moved.
 
     The model of the history alone is saved first, and stays current until the new one is completely written.
+    A grown feed needs a new ``version``.
     """
     folder = OutputFolder(spark, output)
 
@@ -185,7 +213,9 @@ def refresh_bias_model(
             ratings = ratings.unionByName(checkpoint(rates))
         return BiasModel.fit(enrich(ratings, read_table(spark, data_dir, "movies")).where(on_scale()), lam=lam)
 
-    missing = [name for name in ("history", version) if not folder.step(name)]
+    inputs = {"history": {**fingerprint_tables(spark, data_dir, "ratings", "movies"), "lam": lam}}
+    inputs[version] = inputs["history"] | fingerprint_tables(spark, data_dir, "rating_events")
+    missing = [name for name in inputs if not folder.is_done(name, inputs[name])]
     for name, model in zip(missing, map_concurrently(spark, fit, missing), strict=True):
-        model.save(folder, name)
+        model.save(folder, name, inputs[name])
     return compare_models(BiasModel.load(folder, "history"), BiasModel.load(folder, version))

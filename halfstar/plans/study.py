@@ -19,7 +19,7 @@ from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.schemas import RATINGS
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings
 from halfstar.sources.text import MOVIE_FILE, RATING_FILES, last_entries, read_movies, read_ratings
 
 SPLIT_COLUMNS = (*RATINGS.names, "years_to_rating")
@@ -116,24 +116,24 @@ def run_study(spark: SparkSession, input_dir: str, output: str, lam: float = LAM
     """Run the whole study on the text files ``ratings.dat`` and ``movies.dat``, each a file or a folder of parts.
 
     Publishes the typed tables, the rejected lines, the split, the model, the validation predictions and the
-    one-row result. A run that was stopped continues after its last finished stage.
+    one-row result. A run that was stopped continues after its last finished stage, provided that the files
+    and settings are still the same.
     """
     folder = OutputFolder(spark, output)
-    settings = {"input_dir": str(input_dir), "lam": lam, "seed": seed}
+    inputs = {name: fingerprint(spark, f"{input_dir}/{name}") for name in (RATING_FILES, MOVIE_FILE)}
+    inputs |= {"lam": lam, "seed": seed}
 
-    if not folder.step("load"):
+    if not folder.is_done("load", inputs):
         ratings, rejected = read_ratings(spark, f"{input_dir}/{RATING_FILES}")
         movie_lines = read_movies(spark, f"{input_dir}/{MOVIE_FILE}")
         folder.publish(
             "load",
-            notes=settings,
+            inputs=inputs,
             ratings=ratings,
             quarantine=rejected,
             movies=last_entries(movie_lines),
             movie_quarantine=movie_lines.where("movie_id IS NULL").select("line"),
         )
-    if folder.step("load").notes != settings:
-        raise ValueError(f"{output} holds a study with other settings: {folder.step('load').notes}")
 
     ratings = folder.read("ratings")
     if not folder.step("split"):

@@ -23,10 +23,14 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def address(self, path: str) -> str:
+        """The full form of a path, with the file system's scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> str:
-        """Create a folder and return its full address, with the file system's scheme."""
+        """Create a folder and return its address."""
         self._system.mkdirs(self._path(path))
-        return self._system.makeQualified(self._path(path)).toString()
+        return self.address(path)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -46,8 +50,5 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._path(path), epoch_millis, -1)
-
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)

@@ -49,14 +49,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spill(df: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def spill(df: DataFrame, read_with: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they use."""
     spark = read_with or df.sparkSession
     path = new_folder(spark, "spill")
     made = _spilled.get()
     if made is not None:
         made.append((spark, path))
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -74,7 +74,7 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
         finally:
             _spilled.reset(token)
             still_read = result.inputFiles() if made and isinstance(result, DataFrame) else []
-            needed = {file.split("/")[-2] for file in still_read}
+            needed = {folder for file in still_read for folder in file.split("/")[-3:-1]}
             for spark, path in made:
                 if path.split("/")[-1] not in needed:
                     Files(spark, path).remove(path)

@@ -7,26 +7,29 @@ Each step writes its tables to a new numbered sub-folder and then a small marker
 
 Readers ignore a sub-folder without a marker. So a step is published whole or not at all, a restarted job
 can tell which steps are done, and nothing is ever overwritten or deleted. A folder has one writer at a time.
+Now and then a marker sums up all before it, so opening a folder reads only the last few.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.errors import check_count
+from halfstar.errors import StaleOutputError, check_count
 from halfstar.runtime.files import Files
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import new_folder
+from halfstar.sources.bucketed import read_bucketed, write_bucketed
 
 MARKER = "_STEP.json"
+STEPS_PER_SUMMARY = 32
 _END_OF_TIME = 2**63 - 1
 _STEP_FOLDER = re.compile(r"([0-9]+)-.+")
 
@@ -49,12 +52,16 @@ class Write:
     """How to publish a table. A bare DataFrame stands for ``Write(df)``, which replaces the table.
 
     If the written rows don't number ``expected_rows``, the step fails and stays unpublished. ``weight`` is as in
-    ``Measured``, and the range of a whole-number ``clock`` column is recorded for ``read_between``.
+    ``Measured``, and the range of a whole-number ``clock`` column is recorded for ``read_between``. Appended rows
+    take the place of the table's last ``supersedes`` parts.
     """
 
     df: DataFrame
     append: bool = False
-    partition_by: str | None = None
+    supersedes: int = 0
+    partition_by: str | list[str] | None = None
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 0
     weight: str | None = None
     clock: str | None = None
     format: str = "parquet"
@@ -79,6 +86,9 @@ class Part:
     null_columns: list[str]
     weight: str | None
     totals: dict[str, int]
+    supersedes: int = 0
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -86,44 +96,74 @@ class Step:
     name: str
     notes: dict[str, Any]
     parts: dict[str, Part]
+    inputs: dict[str, Any] | None = None
 
 
 class OutputFolder:
-    """The published steps under ``path``; without a path, a new folder in the shared scratch space."""
+    """What is published under ``path``; without a path, a new folder in the shared scratch space.
+
+    ``steps`` holds the latest finished step of each name, oldest first.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path) if path else new_folder(spark, "output")
+        self.steps: dict[str, Step] = {}
+        self._tables: dict[str, list[Part]] = {}
         self._files = Files(spark, self.path)
         matches = filter(None, map(_STEP_FOLDER.fullmatch, self._files.names(self.path)))
         folders = sorted((int(match[1]), match[0]) for match in matches)
         self._last_number = folders[-1][0] if folders else 0
-        markers = (f"{self.path}/{folder}/{MARKER}" for _, folder in folders)
-        self.steps = [self._read_marker(marker) for marker in markers if self._files.exists(marker)]
+        self._n_unsummed = self._read_markers([f"{self.path}/{folder}/{MARKER}" for _, folder in reversed(folders)])
 
     def step(self, name: str) -> Step | None:
         """The latest finished step of that name, if any."""
-        return next((step for step in reversed(self.steps) if step.name == name), None)
-
-    def publish(self, step: str, notes: Mapping[str, Any] | None = None, **tables: DataFrame | Write) -> OutputFolder:
-        """Write the tables side by side, then make them all visible at once."""
+        return self.steps.get(name)
+
+    def is_done(self, name: str, inputs: Mapping[str, Any], may_redo: bool = False) -> bool:
+        """Whether the step is finished for these inputs. Finding it done for others is an error, unless ``may_redo``."""
+        step = self.step(name)
+        if step and step.inputs != inputs and not may_redo:
+            raise StaleOutputError(
+                f"{self.path} holds step {name!r} of other inputs or other settings: {step.inputs}, not {dict(inputs)}"
+            )
+        return step is not None and step.inputs == inputs
+
+    def publish(
+        self,
+        step: str,
+        notes: Mapping[str, Any] | None = None,
+        inputs: dict[str, Any] | None = None,
+        in_order: bool = False,
+        **tables: DataFrame | Write,
+    ) -> OutputFolder:
+        """Write the tables, side by side unless ``in_order``, then make them all visible at once."""
         self._last_number += 1
         folder = f"{self._last_number:06d}-{step}"
-        parts = map_concurrently(self.spark, lambda name: self._write(f"{folder}/{name}", tables[name]), tables)
-        finished = Step(step, dict(notes or {}), dict(zip(tables, parts, strict=True)))
-        self._files.write_text(f"{self.path}/{folder}/{MARKER}", json.dumps(asdict(finished)))
-        self.steps.append(finished)
+
+        def write(name: str) -> Part:
+            return self._write(f"{folder}/{name}", tables[name])
+
+        parts = map(write, tables) if in_order else map_concurrently(self.spark, write, tables)
+        marker = asdict(Step(step, dict(notes or {}), dict(zip(tables, parts, strict=True)), inputs))
+        if self._n_unsummed >= STEPS_PER_SUMMARY:
+            marker["before"] = {
+                "steps": list(map(asdict, self.steps.values())),
+                "tables": {name: list(map(asdict, live)) for name, live in self._tables.items()},
+            }
+        self._files.write_text(f"{self.path}/{folder}/{MARKER}", json.dumps(marker))
+        self._n_unsummed = 1 if "before" in marker else self._n_unsummed + 1
+        self._apply(_parse_step(marker))
         return self
 
     def parts(self, table: str) -> list[Part]:
         """What the table now consists of: its last replacement and everything appended since."""
-        parts: list[Part] = []
-        for step in reversed(self.steps):
-            if part := step.parts.get(table):
-                parts.append(part)
-                if not part.append:
-                    break
-        return parts[::-1]
+        return self._tables.get(table, [])
+
+    def parts_between(self, table: str, first: int, last: int) -> list[Part]:
+        """The parts that may hold rows whose clock lies from ``first`` to ``last``."""
+        filled = (part for part in self.parts(table) if part.n_rows)
+        return [part for part in filled if part.totals["clock_min"] <= last and part.totals["clock_max"] >= first]
 
     def location(self, table: str) -> str:
         """The folder that holds the table's newest files."""
@@ -138,9 +178,8 @@ class OutputFolder:
 
     def read_between(self, table: str, clock: str, first: int, last: int = _END_OF_TIME) -> DataFrame:
         """The rows whose ``clock`` lies from ``first`` to ``last``. Parts outside that range are not even listed."""
-        parts = self.existing_parts(table)
-        near = [p for p in parts if p.n_rows and p.totals["clock_min"] <= last and p.totals["clock_max"] >= first]
-        return self.load(near or parts[:1]).df.where(f"{clock} >= {first} AND {clock} <= {last}")
+        near = self.parts_between(table, first, last) or self.existing_parts(table)[:1]
+        return self.load(near).df.where(f"{clock} >= {first} AND {clock} <= {last}")
 
     def measured(self, table: str) -> Measured:
         """The table with its recorded size, ready for ``lookup``."""
@@ -149,10 +188,16 @@ class OutputFolder:
     def load(self, parts: list[Part]) -> Measured:
         """Some parts of one table, such as an earlier version of it."""
         first = parts[0]
-        schema = StructType.fromJson(first.schema)
-        reader = self.spark.read.format(first.format).schema(schema).options(**_FORMAT_OPTIONS.get(first.format, {}))
+        schema, folders = StructType.fromJson(parts[-1].schema), [part.folder for part in parts]
+        if first.bucket_by:
+            alternatives = ",".join(folder.replace(",", "\\,") for folder in folders)
+            pattern = f"{self._files.address(self.path)}/{{{alternatives}}}"
+            rows = read_bucketed(self.spark, pattern, schema, first.bucket_by, first.n_buckets)
+        else:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            rows = self.spark.read.load(paths, first.format, schema, **_FORMAT_OPTIONS.get(first.format, {}))
         return Measured(
-            df=reader.load([f"{self.path}/{part.folder}" for part in parts]).selectExpr(*schema.names),
+            df=rows.selectExpr(*schema.names),
             n_rows=sum(part.n_rows for part in parts),
             variable_bytes={name: sum(part.variable_bytes[name] for part in parts) for name in first.variable_bytes},
             null_columns=tuple({name for part in parts for name in part.null_columns}),
@@ -170,12 +215,16 @@ class OutputFolder:
         write = table if isinstance(table, Write) else Write(table)
 
         def save(df: DataFrame) -> DataFrame:
-            options = _FORMAT_OPTIONS.get(write.format, {})
-            df.write.save(f"{self.path}/{folder}", write.format, partitionBy=write.partition_by, **options)
+            path, options = f"{self.path}/{folder}", _FORMAT_OPTIONS.get(write.format, {})
+            if write.bucket_by:
+                write_bucketed(df, self._files.address(path), write.bucket_by, write.n_buckets)
+            else:
+                df.write.save(path, write.format, partitionBy=write.partition_by, **options)
             return df
 
         ends = {f"clock_{end}": f"{end}({write.clock})" for end in ("min", "max") if write.clock}
-        size = measure(write.df, write.weight, store=save, **ends)
+        rows = write.df.repartition(write.n_buckets, *write.bucket_by) if write.bucket_by else write.df
+        size = measure(rows, write.weight, store=save, **ends)
         if write.expected_rows is not None:
             check_count(folder, size.n_rows, write.expected_rows)
         return Part(
@@ -188,11 +237,35 @@ class OutputFolder:
             null_columns=list(size.null_columns),
             weight=write.weight,
             totals=dict(size.totals),
+            supersedes=write.supersedes,
+            bucket_by=write.bucket_by,
+            n_buckets=write.n_buckets,
         )
 
-    def _read_marker(self, path: str) -> Step:
-        stored = json.loads(self._files.read_text(path))
-        return Step(stored["name"], stored["notes"], {name: Part(**part) for name, part in stored["parts"].items()})
+    def _apply(self, step: Step) -> None:
+        self.steps.pop(step.name, None)
+        self.steps[step.name] = step
+        for name, part in step.parts.items():
+            earlier = self.parts(name) if part.append else []
+            self._tables[name] = [*earlier[: len(earlier) - part.supersedes], part]
+
+    def _read_markers(self, newest_first: list[str]) -> int:
+        """Take in the markers from the last summary on, and count them."""
+        markers = []
+        for path in filter(self._files.exists, newest_first):
+            markers.append(json.loads(self._files.read_text(path)))
+            if before := markers[-1].get("before"):
+                self.steps = {step["name"]: _parse_step(step) for step in before["steps"]}
+                self._tables = {name: [Part(**part) for part in live] for name, live in before["tables"].items()}
+                break
+        for marker in reversed(markers):
+            self._apply(_parse_step(marker))
+        return len(markers)
+
+
+def _parse_step(stored: Mapping[str, Any]) -> Step:
+    parts = {name: Part(**part) for name, part in stored["parts"].items()}
+    return Step(stored["name"], stored["notes"], parts, stored.get("inputs"))
 
 
 def write_report(output: OutputFolder, tables: Mapping[str, DataFrame], format: str = "parquet") -> OutputFolder:

@@ -1,68 +1,78 @@
 """Turn archived deliveries back into files, so that backfills run through the same code as live input.
 
-The rows go unchanged to an ``inbox`` in the job's output folder, once; a restarted job finds them there.
+The rows go unchanged to an ``inbox`` in the job's output folder. A restarted job finds them there and never touches
+them again; if the archive has changed meanwhile, it stops with a ``StaleOutputError``.
 """
 
-import time
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.runtime.files import Files
+from halfstar.runtime.scratch import frees_scratch, spill
 from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.schemas import TABLES
-from halfstar.sources.tables import read_table, table_path
-from halfstar.sources.text import MOVIE_FILE, RATING_FILES
+from halfstar.sources.tables import fingerprint_tables, read_table, table_path, watch_files
+from halfstar.sources.text import ESCAPED, MOVIE_FILE, RATING_FILES, escape_lines
 
 REPLAY_BATCHES = 3
 # A batch is cut into a file per core, within these sizes.
 _SMALLEST_FILE_BYTES = 128 << 10
 _LARGEST_FILE_BYTES = 64 << 20
+_ARCHIVES = {RATING_FILES: "rating_lines", MOVIE_FILE: "movie_lines"}
 
 
-def _deliver(output: OutputFolder, inbox_name: str, writes: dict[str, Write]) -> str:
-    """Write each table unless that is done already, and return the folder that holds them under their names."""
-    inbox = OutputFolder(output.spark, f"{output.path}/inbox/{inbox_name}")
-    if not inbox.steps:
-        inbox.publish("delivery", **writes)
-    return inbox.location(next(iter(writes))).rpartition("/")[0]
-
-
-def restore_text_files(data_dir: str, output: OutputFolder, *names: str) -> str:
+def restore_text_files(data_dir: str, output: OutputFolder, *names: str, redeliver: bool = False) -> str:
     """Write the archived ``RATING_FILES``, ``MOVIE_FILE`` or both as text, and return the folder that holds them.
 
-    Each file is written in parts, so that no single task has to write a large one.
+    Each file is written in parts, so that no single task has to write a large one. With ``redeliver``, a changed
+    archive is written to a new folder rather than refused.
     """
-    rating_lines = read_table(output.spark, data_dir, "rating_lines")
-    movie_lines = read_table(output.spark, data_dir, "movie_lines")
-    texts = {
-        RATING_FILES: Write(rating_lines.select("line", "file_name"), partition_by="file_name", format="text"),
-        MOVIE_FILE: Write(movie_lines.orderBy("line_no").select("line"), format="text"),
-    }
-    return _deliver(output, "text", {name: texts[name] for name in names})
+
+    def as_text(name: str) -> Write:
+        lines = escape_lines(read_table(output.spark, data_dir, _ARCHIVES[name]))
+        if name == RATING_FILES:
+            return Write(lines.select("line", "file_name", ESCAPED), partition_by=["file_name", ESCAPED], format="text")
+        ordered = lines.repartitionByRange("line_no").sortWithinPartitions(ESCAPED, "line_no")
+        return Write(ordered.select("line", ESCAPED), partition_by=ESCAPED, format="text")
+
+    inbox = OutputFolder(output.spark, f"{output.path}/inbox/text")
+    inputs = fingerprint_tables(output.spark, data_dir, *(_ARCHIVES[name] for name in names))
+    if not inbox.is_done("delivery", inputs, may_redo=redeliver):
+        inbox.publish("delivery", inputs=inputs, **{name: as_text(name) for name in names})
+    return inbox.location(names[0]).rpartition("/")[0]
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, oldest file first, under the named schema."""
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return watch_files(spark, files_per_batch).schema(TABLES[name]).parquet(folder)
 
 
-def replay_table(data_dir: str, name: str, clock: str, output: OutputFolder, batches: int) -> DataFrame:
-    """An archived table as a stream of about ``batches`` batches, in order of its ``clock`` column."""
+@frees_scratch
+def _deliver_in_order(data_dir: str, name: str, clock: str, output: OutputFolder, batches: int) -> str:
+    """Write the table's batches one after another, so that their files come of age in order of ``clock``."""
     spark, source = output.spark, table_path(data_dir, name)
-    batch_bytes, cores = Files(spark, source).size(source) // batches, spark.sparkContext.defaultParallelism
-    files_per_batch = max(1 + batch_bytes // _LARGEST_FILE_BYTES, min(cores, batch_bytes // _SMALLEST_FILE_BYTES))
-    # The second range key lets rows of a single instant, however many, fall into several files.
-    rows = read_table(spark, data_dir, name).selectExpr("*", "spark_partition_id() AS _origin")
-    ranges = rows.repartitionByRange(batches * files_per_batch, clock, "_origin").drop("_origin")
-    folder = f"{_deliver(output, name, {name: Write(ranges)})}/{name}"
-
-    # Parts are numbered in clock order, but a file stream goes by modification time.
-    files = Files(spark, folder)
-    parts = [part for part in files.names(folder) if part.startswith("part-")]
-    first_second = int(time.time()) - len(parts)
-    for position, part in enumerate(parts):
-        files.set_modified(f"{folder}/{part}", 1000 * (first_second + position))
-    return read_table_stream(spark, folder, name, files_per_batch)
+    inbox, inputs = OutputFolder(spark, f"{output.path}/inbox/{name}"), fingerprint_tables(spark, data_dir, name)
+    if not inbox.is_done("delivery", inputs):
+        batch_bytes, cores = Files(spark, source).size(source) // batches, spark.sparkContext.defaultParallelism
+        n_files = max(1 + batch_bytes // _LARGEST_FILE_BYTES, min(cores, batch_bytes // _SMALLEST_FILE_BYTES))
+        # The second range key lets rows of a single instant, however many, fall into several files.
+        rows = read_table(spark, data_dir, name).selectExpr("*", "spark_partition_id() AS _origin")
+        ranges = rows.repartitionByRange(batches * n_files, clock, "_origin")
+        staged = spill(ranges.selectExpr("* EXCEPT (_origin)", f"spark_partition_id() div {n_files} AS _batch"))
+        tables = {f"batch-{i:06d}": staged.where(f"_batch = {i}").drop("_batch") for i in range(batches)}
+        inbox.publish("delivery", inputs=inputs, in_order=True, **tables)
+    return inbox.location(f"batch-{0:06d}").rpartition("/")[0]
+
+
+def replay_table(data_dir: str, name: str, clock: str, output: OutputFolder, batches: int) -> DataFrame:
+    """An archived table as a stream of about ``batches`` batches, in order of its ``clock`` column.
+
+    The order only makes a replay cheaper and more like live input. No job loses or repeats a row without it.
+    """
+    files = f"{_deliver_in_order(data_dir, name, clock, output, batches)}/batch-*"
+    n_files = len(output.spark.read.schema(TABLES[name]).parquet(files).inputFiles())
+    return read_table_stream(output.spark, files, name, max(1, math.ceil(n_files / batches)))
 
 
 def replay_feed(data_dir: str, output: OutputFolder, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.ratings import on_scale
 from halfstar.runtime.files import Files
@@ -35,6 +36,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
     return table
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under ``path``, taken without reading them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(substring_index(path, '/', -1), length, modificationTime))"
+    return files.selectExpr(f"concat_ws('-', count(1), hex({digest}))").first()[0]
+
+
+def fingerprint_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """What a step records about the tables that it read, so that a later run can tell whether they have changed."""
+    return {name: fingerprint(spark, table_path(data_dir, name)) for name in names}
+
+
+def watch_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+
+
 def read_valid_ratings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The ratings on the scale, repeats included."""
     return read_table(spark, data_dir, "ratings", spread=spread).where(on_scale())

@@ -9,10 +9,12 @@ from halfstar.functions.literals import named
 from halfstar.functions.ratings import on_scale
 from halfstar.runtime.files import Files
 from halfstar.sources.schemas import RATINGS, conform
+from halfstar.sources.tables import watch_files
 
 RATING_FILES = "ratings.dat"
 MOVIE_FILE = "movies.dat"
 SEPARATOR = "::"
+ESCAPED = "escaped"
 FAULTS = ("bad_fields", "bad_id", "bad_rating", "bad_ts")
 
 # What each field may look like, spaces around it aside.
@@ -20,17 +22,31 @@ _ID = "[0-9]{1,18}"
 _FIELD_PATTERNS = {"user_id": _ID, "movie_id": _ID, "rating": r"[0-9]+(?:\.[0-9]+)?", "ts": "-?[0-9]{1,10}"}
 
 
+def escape_lines(lines: DataFrame) -> DataFrame:
+    """Protect lines that begin with U+FEFF, which at the top of a part would be dropped as a byte-order mark.
+
+    They gain a leading backslash and ``ESCAPED`` 1. Write that column as a folder, and the readers here undo it.
+    """
+    escaped = F.col("line").startswith("\ufeff").eqNullSafe(True).cast("int")
+    return lines.withColumns({"line": F.concat(F.repeat(F.lit("\\"), escaped), "line"), ESCAPED: escaped})
+
+
+def _line_sql(text: DataFrame) -> str:
+    return f"if({ESCAPED} = 1, substr(value, 2), value) AS line" if ESCAPED in text.columns else "value AS line"
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n", files_per_batch: int | None = None) -> DataFrame:
     """``(file_name, line)`` of a text file or a folder of them; a stream if ``files_per_batch`` is given.
 
     A large file may be delivered in parts, in a sub-folder called ``file_name=<its name>``.
     """
     in_parts = any(name.startswith("file_name=") for name in Files(spark, path).names(path))
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.read
+    reader = watch_files(spark, files_per_batch) if files_per_batch else spark.read
     if in_parts:
         reader = reader.schema("value string, file_name string")
     name = "file_name" if in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return reader.text(path, lineSep=line_end).selectExpr(f"{name} AS file_name", "value AS line")
+    text = reader.text(path, lineSep=line_end)
+    return text.selectExpr(f"{name} AS file_name", _line_sql(text))
 
 
 def _matches(field: str, pattern: str) -> Column:
@@ -89,9 +105,10 @@ def parse_movies(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 
 def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR, line_end: str = "\n") -> DataFrame:
     """One parsed row per line of a movie file, or of its parts, with a ``position`` that sorts in file order."""
-    lines = spark.read.text(path, lineSep=line_end).selectExpr(
+    text = spark.read.text(path, lineSep=line_end)
+    lines = text.selectExpr(
         "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row) AS position",
-        "value AS line",
+        _line_sql(text),
     )
     return parse_movies(lines, separator)
 

@@ -17,7 +17,7 @@ from halfstar.runtime.scratch import checkpoint
 from halfstar.sources.output import OutputFolder, append
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.schemas import RATINGS
-from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches
+from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
 SESSION_GAP_SECONDS = 1800
 
@@ -55,7 +55,7 @@ def start_trending(
             "late_events": append(batch.where(is_late())),
         }
 
-    return publish_batches(drop_redeliveries(events), output, tables_of, interval)
+    return publish_batches(events, output, without_redeliveries(output, tables_of), interval)
 
 
 def _trending(output: OutputFolder) -> KeyedTable:
@@ -98,7 +98,7 @@ def start_sessions(
         closed = reopened.selectExpr(*sessions.keys, "0L AS n")
         return side_by_side([rebuilt, closed], sessions.keys)
 
-    return publish_batches(drop_redeliveries(events), output, tables_of, interval)
+    return publish_batches(events, output, without_redeliveries(output, tables_of), interval)
 
 
 def _sessions(output: OutputFolder) -> KeyedTable:

@@ -1,53 +1,22 @@
-"""What the streaming jobs share: dropping redeliveries, and publishing each batch exactly once."""
+"""What the streaming jobs share: publishing each batch exactly once, and dropping redeliveries."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.arrays import flat
+from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import frees_scratch, spill
-from halfstar.sources.output import OutputFolder, Write
+from halfstar.sources.output import OutputFolder, Write, append
 
 Tables = Mapping[str, DataFrame | Write]
-
-ARRIVAL_DISORDER = "7 days"
-_starting = threading.Lock()
-
-
-def drop_redeliveries(events: DataFrame, disorder: str | None = ARRIVAL_DISORDER) -> DataFrame:
-    """Pass on each ``event_id`` once.
-
-    Copies share their ``received_at``, so the watermark runs on that and not on ``ts``: an event may be
-    years late and still count. Only a first delivery that trails the newest ``received_at`` by more than
-    ``disorder`` is lost. With None, any order is fine and the state is never trimmed.
-    """
-    thinned = events.mapInArrow(_first_copies, events.schema)
-    timed = thinned.withWatermark("received_at", disorder) if disorder else thinned
-    return timed.dropDuplicates(["event_id", "received_at"])
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map-side step, so a storm of copies would all be sent to one task."""
-    for batch in batches:
-        yield batch.take(np.unique(flat(batch["event_id"]), return_index=True)[1])
-
-
-def start(writer: DataStreamWriter, output: OutputFolder, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or without one, until the input at hand is used up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(output.spark):
-        return writer.option("checkpointLocation", f"{output.path}/checkpoint").trigger(**trigger).start()
+BatchHandler = Callable[[DataFrame], Tables]
 
 
 def publish_batches(
-    stream: DataFrame, output: OutputFolder, tables_of: Callable[[DataFrame], Tables], interval: str | None = None
+    stream: DataFrame, output: OutputFolder, tables_of: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish ``tables_of(batch)`` as one step per batch.
+    """Publish ``tables_of(batch)`` as one step per batch, every ``interval`` or until the input at hand is used up.
 
     After a stop Spark offers the last batch again. If its step was finished it is skipped; if not, none of
     its tables had become visible. Either way it takes effect once.
@@ -55,29 +24,31 @@ def publish_batches(
 
     @frees_scratch
     def publish(batch: DataFrame, number: int) -> None:
-        # Stored first, since stateful operators need every batch read to its end, and only once.
-        rows = spill(batch, read_with=output.spark)
-        if not output.step(f"batch-{number}") and (number == 0 or not rows.isEmpty()):
-            output.publish(f"batch-{number}", **tables_of(rows))
+        last = output.step("batch")
+        if last is None or last.notes["number"] != number:
+            # Stored first, since a batch is read several times and its source may not be cheap to read again.
+            output.publish("batch", notes={"number": number}, **tables_of(spill(batch, read_with=output.spark)))
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{output.path}/checkpoint")
+    return writer.trigger(**trigger).start()
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(publish), output, interval)
 
+def without_redeliveries(
+    output: OutputFolder, tables_of: BatchHandler, key: str = "event_id", clock: str = "unix_micros(received_at)"
+) -> BatchHandler:
+    """Let ``tables_of`` see each ``key`` once, in whatever order and however late the deliveries come.
+
+    The keys are published in ``seen`` together with the batch's other tables. Copies share their ``clock``, so a batch
+    is checked only against the keys from its own span of time, and in a feed that runs in order those are few.
+    """
+
+    def deduplicated(batch: DataFrame) -> Tables:
+        arrived = measure(batch.dropDuplicates([key]), store=spill, first=f"min({clock})", last=f"max({clock})")
+        new = arrived.df
+        if arrived.n_rows and output.parts_between("seen", **arrived.totals):
+            earlier = output.read_between("seen", "clock", **arrived.totals)
+            new = spill(new.join(earlier, key, "anti").select(*batch.columns))
+        return {**tables_of(new), "seen": append(new.selectExpr(key, f"{clock} AS clock"), clock="clock")}
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    defaults = {
-        # State cannot be coalesced later, and each of its partitions writes files in every batch.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        # No result here waits for the watermark, so expired state can go with the next batch of data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    return deduplicated

@@ -8,7 +8,6 @@ from halfstar.functions.literals import named, sql_number
 from halfstar.models.bias import MOVIE, BiasModel
 from halfstar.operators.changes import PAIR_COLUMNS, rating_changes
 from halfstar.operators.keyed import KeyedTable
-from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import add_to_stored, with_mean_and_bias
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint
@@ -17,7 +16,7 @@ from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_valid_ratings
-from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches
+from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
 
 def start_movie_effects(
@@ -62,30 +61,34 @@ def start_user_effects(
     The mean, the movie biases and each user's historical residuals are stored at the first start and stay frozen.
     """
     model = BiasModel.load_or_fit(output, lambda: BiasModel.fit(history, MOVIE, lam))
+    past, effects = KeyedTable(output, "user_history", ["user_id"]), _user_effects(output)
 
     def residuals_by_user(ratings: DataFrame, origin: str) -> DataFrame:
         sums = {f"n_{origin}": "count(1)", f"sum_{origin}": "sum(rating - pred_raw)"}
         return model.predict(ratings, fallback=True).groupBy("user_id").agg(*named(**sums))
 
     if not output.step("history"):
-        output.publish("history", user_history=residuals_by_user(history, "history"))
+        output.publish("history", user_history=past.replace(residuals_by_user(history, "history")))
 
-    def tables_of(changed: DataFrame) -> Tables:
-        earlier = lookup(output.read("user_history"), measure(changed.select("user_id")), "user_id", how="semi")
+    def tables_of(rates: DataFrame) -> Tables:
+        new = measure(residuals_by_user(rates, "feed"))
+        feed = new.df.unionByName(effects.read(only=new).select(*new.df.columns)) if effects.exists() else new.df
         biases = (
-            changed.join(earlier, "user_id", "left")
+            feed.groupBy("user_id")
+            .agg(*named(n_feed="sum(n_feed)", sum_feed="sum(sum_feed)"))
+            .join(past.read(only=new), "user_id", "left")
             .fillna(0, ["n_history", "sum_history"])
             .selectExpr(
                 "user_id",
                 "n_history",
                 "n_feed",
+                "sum_feed",
                 f"(sum_history + sum_feed) / (n_history + n_feed + {sql_number(model.lam)}) AS bias",
             )
         )
-        return {"user_effects": _user_effects(output).upsert(biases)}
+        return {"user_effects": effects.upsert(biases)}
 
-    running_sums = residuals_by_user(drop_redeliveries(events.where(is_valid_rate())), "feed")
-    return publish_batches(running_sums, output, tables_of, interval)
+    return publish_batches(events.where(is_valid_rate()), output, without_redeliveries(output, tables_of), interval)
 
 
 def _user_effects(output: OutputFolder) -> KeyedTable:
@@ -99,4 +102,4 @@ def stream_user_effects(
     folder = OutputFolder(spark, output)
     history = read_valid_ratings(spark, data_dir)
     start_user_effects(replay_feed(data_dir, folder, batches), history, folder, lam).awaitTermination()
-    return _user_effects(folder).read()
+    return _user_effects(folder).read().drop("sum_feed")

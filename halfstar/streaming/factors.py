@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
-from halfstar.models.factors import FactorModel, absorb
-from halfstar.operators.keyed import KeyedTable
+from halfstar.models.factors import FactorModel, absorb, factor_table
 from halfstar.operators.lookup import key_counts
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
@@ -14,11 +13,7 @@ from halfstar.settings import SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
 from halfstar.sources.tables import read_valid_ratings
-from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches
-
-
-def _factors(output: OutputFolder, entity: str) -> KeyedTable:
-    return KeyedTable(output, f"{entity}_factors", [f"{entity}_id"])
+from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
 
 def start_factor_updates(events: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
@@ -31,24 +26,24 @@ def start_factor_updates(events: DataFrame, output: OutputFolder, interval: str
 
     def tables_of(rates: DataFrame) -> Tables:
         def stored(entity: str) -> Measured:
-            return measure(_factors(output, entity).read(only=key_counts(rates, [f"{entity}_id"])))
+            return measure(factor_table(output, entity).read(only=key_counts(rates, [f"{entity}_id"])))
 
         known_users, known_movies = map_concurrently(output.spark, stored, ["user", "movie"])
         pairs = rates.groupBy("user_id", "movie_id").agg(*named(centred=f"avg(rating) - {sql_number(model.mu)}"))
         users = measure(absorb(model.settings, pairs, "user_id", known_users.df, known_movies))
         movies = absorb(model.settings, pairs, "movie_id", known_movies.df, users)
         return {
-            "user_factors": _factors(output, "user").upsert(users.df),
-            "movie_factors": _factors(output, "movie").upsert(movies),
+            "user_factors": factor_table(output, "user").upsert(users.df),
+            "movie_factors": factor_table(output, "movie").upsert(movies),
         }
 
-    return publish_batches(drop_redeliveries(events.where(is_valid_rate())), output, tables_of, interval)
+    return publish_batches(events.where(is_valid_rate()), output, without_redeliveries(output, tables_of), interval)
 
 
 def updated_model(output: OutputFolder) -> FactorModel:
     """The saved model with all published updates, ready to predict."""
     saved = FactorModel.load(output)
-    users, movies = (measure(_factors(output, entity).read(), weight="n") for entity in ("user", "movie"))
+    users, movies = (measure(factor_table(output, entity).read(), weight="n") for entity in ("user", "movie"))
     return FactorModel(saved.settings, saved.mu, users, movies)
 
 
@@ -67,6 +62,6 @@ def stream_factor_updates(
 
     def latest(entity: str) -> DataFrame:
         labels = (f"'{entity}' AS entity", f"{entity}_id AS entity_id")
-        return _factors(folder, entity).read().selectExpr(*labels, "n", "bias", *factors)
+        return factor_table(folder, entity).read().selectExpr(*labels, "n", "bias", *factors)
 
     return latest("user").unionByName(latest("movie"))

@@ -17,7 +17,7 @@ from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, restore_text_fi
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table
 from halfstar.sources.text import RATING_FILES, parse_ratings, read_lines
-from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches
+from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
 
 def start_file_loader(lines: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +60,7 @@ def start_feed_ingest(
         columns = ("event_id", *RATINGS.names, "genres", "rating_date", "years_to_rating", "is_late")
         return {"rates": append(rates.selectExpr(*columns)), "other_events": append(batch.where(~is_valid_rate()))}
 
-    return publish_batches(drop_redeliveries(events), output, tables_of, interval)
+    return publish_batches(events, output, without_redeliveries(output, tables_of), interval)
 
 
 def stream_feed_ingest(

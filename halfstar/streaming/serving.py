@@ -20,7 +20,7 @@ from halfstar.sources.output import OutputFolder, Write, append
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_requests
 from halfstar.sources.schemas import PAIR, SCORE_REQUESTS
 from halfstar.sources.tables import read_table, read_valid_ratings
-from halfstar.streaming.batches import Tables, drop_redeliveries, publish_batches, start
+from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
 
 def answer_requests(requests: DataFrame, movies: Measured, model: BiasModel) -> DataFrame:
@@ -30,9 +30,15 @@ def answer_requests(requests: DataFrame, movies: Measured, model: BiasModel) ->
     )
 
 
-def start_answering(answers: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of ``answer_requests`` to the Parquet folder ``answers``, each answer exactly once."""
-    return start(answers.writeStream.format("parquet").option("path", f"{output.path}/answers"), output, interval)
+def start_answering(
+    requests: DataFrame, movies: Measured, model: BiasModel, output: OutputFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Append ``answer_requests`` to ``answers``, once for each ``request_id`` however often it is delivered."""
+
+    def tables_of(batch: DataFrame) -> Tables:
+        return {"answers": append(answer_requests(batch, movies, model))}
+
+    return publish_batches(requests, output, without_redeliveries(output, tables_of, "request_id", "ts"), interval)
 
 
 def stream_score_requests(
@@ -48,9 +54,8 @@ def stream_score_requests(
     model = BiasModel.load_or_fit(
         folder, lambda: BiasModel.fit(attach_movies(history.where(on_scale()), movies), lam=lam)
     )
-    answers = answer_requests(replay_requests(data_dir, folder, batches), movies, model)
-    start_answering(answers, folder).awaitTermination()
-    return spark.read.schema(answers.schema).parquet(f"{folder.path}/answers")
+    start_answering(replay_requests(data_dir, folder, batches), movies, model, folder).awaitTermination()
+    return folder.read("answers")
 
 
 def start_error_monitor(
@@ -70,7 +75,7 @@ def start_error_monitor(
         figures = named(mean_error="error / n", rmse="sqrt(squared_error / n)", meets_target=meets_target_sql())
         return {"daily_errors": days.select("*", *figures)}
 
-    return publish_batches(drop_redeliveries(events.where(is_valid_rate())), output, tables_of, interval)
+    return publish_batches(events.where(is_valid_rate()), output, without_redeliveries(output, tables_of), interval)
 
 
 def stream_error_monitor(
@@ -115,7 +120,8 @@ def start_outcome_matching(
             stored = output.read_between(side, "ts", first - within, until)
             return new[side].unionByName(lookup(stored, touched, PAIR, how="semi"))
 
-        matched = with_next_event(with_stored("requests", last), with_stored("rates", last + within), PAIR, within)
+        asked = with_stored("requests", last).distinct()
+        matched = with_next_event(asked, with_stored("rates", last + within), PAIR, within)
         outcomes = matched.selectExpr(
             "request_id", "next_event.event_id", "next_event.rating", "next_event.ts - ts AS wait_seconds"
         )

@@ -16,12 +16,16 @@ FEED_START = 1704067200
 BIG_ID = 900_000_000_000_000_001
 
 
+def write_table(data_dir: str, name: str, rows: list[tuple]) -> None:
+    records = [dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[name])), table_path(data_dir, name))
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables to a data folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLES.items():
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), table_path(str(folder), name))
+    for name in TABLES:
+        write_table(str(folder), name, tables.get(name, []))
     return str(folder)
 
 
@@ -69,11 +73,13 @@ ODD_RATING_LINES = [
     "1::2::3::4\r",
     "1::2::3::4 ",
     "\t1::2::3::4",
+    "\ufeff1::2::3::4",
     "1234567890123456789::2::3::4",
     f"{BIG_ID}::{BIG_ID}::5::9999999999",
 ]
 
 ODD_MOVIE_LINES = ["", "id::title::genres", " 2 ::Port, corrected (1991)::A::B", "x7::Bad id::Spy", "3", "77::New"]
+ODD_MOVIE_LINES += ["\ufeff78::Marked::Spy"]
 
 
 def odd_tables() -> dict[str, list[tuple]]:

@@ -1,5 +1,8 @@
 """Jobs that are stopped half way and started again must end where an undisturbed run does."""
 
+import json
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,13 +12,14 @@ from halfstar.jobs import find_jobs
 from halfstar.models.bias import BiasModel
 from halfstar.operators.enrich import enrich
 from halfstar.operators.keyed import KeyedTable
-from halfstar.plans.maintenance import merge_events, merge_movie_lines, refresh_bias_model
+from halfstar.plans.maintenance import catalog_tables, merge_events, merge_movie_lines, refresh_bias_model
 from halfstar.runtime.files import Files
-from halfstar.sources.output import OutputFolder
+from halfstar.sources.output import MARKER, OutputFolder
 from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_table
 from halfstar.statements import expand, statements
 from halfstar.streaming.serving import stream_score_requests
+from tests.datasets import DAY
 from tests.quality import CHECKS
 from tests.support import Stopped, assert_same_rows, rows, run_sql, stopping_at
 
@@ -31,6 +35,7 @@ STOPS = {
     "stream_user_effects": 4,
     "stream_trending_movies": 2,
     "stream_rating_sessions": 2,
+    "stream_score_requests": 4,
     "stream_error_monitor": 3,
     "stream_request_outcomes": 2,
     "stream_factor_updates": 3,
@@ -39,7 +44,10 @@ STOPS = {
 
 @pytest.fixture(scope="module")
 def restarted(spark, odd_data, tmp_path_factory):
-    """Each job's result and output folder after two crashes: one just before a marker, and one just after it."""
+    """Each job's result and output folder after two crashes: one just before a marker, and one just after it.
+
+    Eight days pass before each restart, and the delivered files claim to be that new.
+    """
     root, jobs, write_text = tmp_path_factory.mktemp("restarts"), find_jobs(), Files.write_text
 
     def unreliable(files: Files, path: str, text: str) -> None:
@@ -51,9 +59,11 @@ def restarted(spark, odd_data, tmp_path_factory):
             raise Stopped("stopped on purpose")
 
     def run(name: str):
-        for _ in range(2):
+        for days in (8, 16):
             with pytest.raises(Exception, match="stopped on purpose"):
                 jobs[name](spark, odd_data, str(root / name))
+            for delivered in (root / name / "inbox").rglob("part-*.parquet"):
+                os.utime(delivered, (time.time() + days * DAY,) * 2)
         return jobs[name](spark, odd_data, str(root / name)).toArrow(), OutputFolder(spark, root / name)
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STOPS)) as pool:
@@ -68,7 +78,8 @@ def test_the_result_is_unchanged_and_no_step_is_done_twice(restarted, odd_data,
         CHECKS[name](found.to_pandas(), odd_data)
     else:
         assert_same_rows(found, run_sql(odd_data, statements()[name]))
-    steps = [step.name for step in folder.steps]
+    markers = [json.loads(marker.read_text()) for marker in Path(folder.path).glob(f"*/{MARKER}")]
+    steps = [(marker["name"], marker["notes"].get("number")) for marker in markers]
     assert len(steps) == len(set(steps)) >= STOPS[name]
 
 
@@ -103,8 +114,8 @@ def test_a_merged_catalog_refreshes_the_ratings_and_merging_again_writes_none(sp
     _, folder = restarted["merge_movie_catalog"].result()
     merge_movie_lines(folder, read_table(spark, odd_data, "movie_lines"), "again")
     assert [folder.step("again").parts[name].n_rows for name in ("catalog", "enriched")] == [0, 0]
-    catalog, enriched = (KeyedTable(folder, name, ["movie_id"]).read() for name in ("catalog", "enriched"))
-    assert rows(enriched) == rows(enrich(read_table(spark, odd_data, "ratings"), catalog))
+    catalog, enriched = (table.read() for table in catalog_tables(folder))
+    assert rows(enriched.drop("shard")) == rows(enrich(read_table(spark, odd_data, "ratings"), catalog))
 
 
 def test_a_stopped_refit_leaves_the_old_model_current(spark, odd_data, tmp_path):

@@ -1,16 +1,18 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
 from halfstar.errors import DataCheckError
 from halfstar.operators.keyed import KeyedTable
+from halfstar.runtime.files import Files
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch, shared_folder, spill
 from halfstar.sources.output import OutputFolder, Write, append, write_report
-from tests.support import rows, stopping_at
+from tests.support import plan_of, rows, stopping_at
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
@@ -53,6 +55,43 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, table, tmp_p
     assert rows(keyed.read(only=measure(table("key int", [(3,), (4,)])))) == [(3, "d"), (4, "j")]
 
 
+def test_an_upsert_neither_shuffles_nor_rewrites_the_stored_rows(spark, tmp_path, no_broadcasts):
+    folder = OutputFolder(spark, tmp_path / "it's here")
+    keyed = KeyedTable(folder, "t", ["id", "part"], max_parts=4)
+    for version, size in enumerate([5000, 100, 90, 80, 70, 60]):
+        folder.publish("change", t=keyed.upsert(spark.range(size).selectExpr("id", "1 AS part", f"{version} AS value")))
+    assert [part.n_rows for part in folder.parts("t")] == [5000, 100, 60]
+
+    batch = measure(spark.range(50, 150).selectExpr("id", "1 AS part"))
+    found = keyed.read(only=batch)
+    physical = plan_of(found).split("== Physical Plan ==")[1].splitlines()
+    shuffled = [below for line, below in zip(physical, physical[1:]) if "Exchange" in line]
+    assert shuffled and all("ExistingRDD" in below for below in shuffled) and "Exchange" not in plan_of(keyed.read())
+    assert [value for _, _, value in rows(found)] == [max(0, 10 - key // 10) for key in range(50, 150)]
+
+
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path):
+    folder = OutputFolder(spark, tmp_path)
+    keyed = KeyedTable(folder, "t", ["id"])
+    folder.publish("start", t=keyed.replace(spark.range(100)))
+    own = spark.read.parquet(folder.location("t")).where("id = 7").select("_metadata.file_name").first()[0]
+    for file in Path(folder.location("t")).glob("part-*"):
+        if file.name != own:
+            file.write_text("damaged for the test")
+    assert rows(keyed.read(only=measure(spark.range(7, 8)))) == [(7,)]
+
+
+def test_opening_a_folder_reads_only_the_markers_since_the_last_summary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.output.STEPS_PER_SUMMARY", 3)
+    OutputFolder(spark, tmp_path).publish("first", notes={"kept": True}, log=append(spark.range(2)))
+    for number in range(10):
+        OutputFolder(spark, tmp_path).publish("batch", notes={"number": number})
+    with mock.patch.object(Files, "read_text", autospec=True, side_effect=Files.read_text) as read_text:
+        folder = OutputFolder(spark, tmp_path).publish("last", log=append(spark.range(3)))
+    assert read_text.call_count <= 3 and folder.read("log").count() == 5
+    assert [step.notes for step in folder.steps.values()] == [{"kept": True}, {"number": 9}, {}]
+
+
 def test_a_job_removes_its_own_spills_but_not_those_its_result_reads(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     assert shared.is_relative_to(spark.conf.get("spark.checkpoint.dir"))

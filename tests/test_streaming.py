@@ -1,17 +1,26 @@
 """Live feeds whose batches are laid out by hand. All events are made up for the tests."""
 
+import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from halfstar.jobs import find_jobs
 from halfstar.operators.keyed import KeyedTable
+from halfstar.sources import replay
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import read_table_stream
+from halfstar.statements import statements
 from halfstar.streaming.activity import read_sessions, start_sessions
 from halfstar.streaming.effects import start_movie_effects
 from halfstar.streaming.serving import start_outcome_matching
 from tests.datasets import DAY, FEED_START, event, write_tables
-from tests.support import rows
+from tests.quality import CHECKS
+from tests.support import assert_same_rows, rows, run_sql
+
+FEED_JOBS = {name: job for name, job in find_jobs().items() if name.startswith("stream_") and "files" not in name}
 
 
 @pytest.fixture
@@ -62,3 +71,41 @@ def test_outcomes_do_not_depend_on_which_stream_runs_ahead(deliver):
     )
     outcomes = KeyedTable(output, "outcomes", ["request_id"]).read()
     assert rows(outcomes) == [(1, 3, 4.0, 20), (2, 2, 3.0, DAY), (3, None, None, None)]
+
+
+@pytest.fixture(scope="module")
+def disordered(spark, odd_data, tmp_path_factory):
+    """Each job's result when every file is delivered twice, the newest events first, and months lie between files."""
+    root = tmp_path_factory.mktemp("disordered")
+
+    def read_in_disorder(spark, pattern: str, name: str, files_per_batch: int):
+        files = sorted(Path(pattern).parent.glob("batch-*/part-*"), reverse=True)
+        copies = [file.with_name(f"again-{file.name}") for file in files]
+        for file, copy in zip(files, copies, strict=True):
+            copy.write_bytes(file.read_bytes())
+        for place, file in enumerate(files + copies):
+            os.utime(file, (FEED_START + 90 * DAY * place,) * 2)
+        return read_table_stream(spark, pattern, name, 2 * files_per_batch)
+
+    def run(name: str):
+        return FEED_JOBS[name](spark, odd_data, str(root / name)).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(FEED_JOBS)) as pool:
+        patch.setattr(replay, "read_table_stream", read_in_disorder)
+        return {name: pool.submit(run, name) for name in FEED_JOBS}
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_no_order_of_delivery_loses_or_repeats_a_row(disordered, odd_data, name):
+    found = disordered[name].result()
+    if name in CHECKS:
+        CHECKS[name](found.to_pandas(), odd_data)
+    else:
+        assert_same_rows(found, run_sql(odd_data, statements()[name]))
+
+
+def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, odd_data, tmp_path):
+    FEED_JOBS["stream_feed_ingest"](spark, odd_data, str(tmp_path))
+    spans = [part.totals for part in OutputFolder(spark, tmp_path).parts("seen") if part.n_rows]
+    ends = [span[end] for span in spans for end in ("clock_min", "clock_max")]
+    assert len(spans) > 1 and ends == sorted(ends)

@@ -3,11 +3,14 @@
 import pytest
 
 from halfstar.errors import DataCheckError
-from halfstar.plans.loading import load_ratings
+from halfstar.plans.audits import rating_file_audit
+from halfstar.plans.loading import load_movie_file, load_rating_files, load_ratings
 from halfstar.plans.preparation import enriched_ratings
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.schemas import MOVIES, conform
 from halfstar.sources.text import last_entries, read_movies, read_ratings
+from halfstar.streaming.ingest import stream_rating_files
+from tests.datasets import write_tables
 from tests.support import rows
 
 
@@ -23,6 +26,18 @@ def test_rejected_lines_keep_their_text_and_file_and_a_rerun_adds_nothing(spark,
     assert rows(quarantine) == sorted(("a +b.dat", line, fault) for line, fault in faults.items())
 
 
+def test_a_line_that_starts_with_a_byte_order_mark_is_rejected_wherever_it_stands(spark, tmp_path):
+    marked = [("alone", "\ufeff1::2::3::4"), ("twice", "\ufeff\ufeff1::2::3::4"), ("first", "\ufeff1::2::3::4")]
+    lines = [(i, *line) for i, line in enumerate([*marked, ("first", "5::6::3::4"), marked[2]])]
+    data = write_tables(tmp_path / "in", rating_lines=lines, movie_lines=[(1, "\ufeff1::A::B"), (2, "2::C::D")])
+    assert rows(load_rating_files(spark, data, str(tmp_path / "out"))) == [(5, 6, 3.0, 4)]
+    rejected = OutputFolder(spark, tmp_path / "out").read("quarantine")
+    assert rows(rejected) == sorted((*line, "bad_id") for line in [*marked, marked[2]])
+    assert sum(row.bad_id for row in rating_file_audit(spark, data).collect()) == 4
+    assert rows(stream_rating_files(spark, data)) == [(6, 1, 3.0, 4)]
+    assert rows(load_movie_file(spark, data)) == [(None, "A", "B"), (2, "C", "D")]
+
+
 def test_other_separators_and_line_ends(spark, tmp_path):
     (tmp_path / "r.txt").write_bytes(b"1|2|3|4\r\n1::2::3::4\r\n")
     accepted, rejected = read_ratings(spark, str(tmp_path / "r.txt"), separator="|", line_end="\r\n")
