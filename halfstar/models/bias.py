@@ -50,10 +50,14 @@ class BiasModel:
         """The same fitted biases, but for those of one effect."""
         return replace(self, effects={name: key for name, key in self.effects.items() if name != effect})
 
-    def attach_biases(self, rows: DataFrame) -> DataFrame:
-        """Add ``b_<effect>`` for each effect, null where the model lacks the row's key."""
+    def attach_biases(self, rows: DataFrame, as_trained: bool = False) -> DataFrame:
+        """Add ``b_<effect>`` for each effect, null where the model lacks the row's key.
+
+        Hot keys are looked for among the rows themselves, unless those are ``as_trained``: the ones fitted on.
+        """
+        hot_among = None if as_trained else rows
         for name, key in self.effects.items():
-            rows = lookup(rows, self.tables[name], key, [f"bias AS b_{name}"])
+            rows = lookup(rows, self.tables[name], key, [f"bias AS b_{name}"], hot_among=hot_among)
         return rows
 
     def sum_sql(self, n_effects: int | None = None, fallback: bool = False) -> str:
@@ -127,6 +131,18 @@ class ModelGrid:
         tables = {name: self.fitted.tables[key].select(key, "n", bias) for name, key in self.effects.items()}
         return BiasModel(self.spark, self.fitted.mu, self.fitted.n, lam, self.effects, tables)
 
+    def attach_biases(self, rows: DataFrame) -> DataFrame:
+        """Add every lambda's biases with one lookup per effect, the largest table first, for use in ``sum_sql``."""
+        for name, key in sorted(self.effects.items(), key=lambda effect: -self.fitted.tables[effect[1]].n_rows):
+            biases = ", ".join(f"b{i}" for i in range(len(self.lambdas)))
+            rows = lookup(rows, self.fitted.tables[key], key, [f"array({biases}) AS b_{name}"])
+        return rows
+
+    def sum_sql(self, lam: float, n_effects: int | None = None) -> str:
+        """SQL for the mean plus one lambda's first ``n_effects`` attached biases."""
+        terms = (f"b_{name}[{self.lambdas.index(lam)}]" for name in list(self.effects)[:n_effects])
+        return f"({' + '.join([sql_number(self.fitted.mu), *terms])})"
+
     def curve(self, test: DataFrame, lambdas: Sequence[float]) -> dict[float, float | None]:
         """The unclamped error at some of the fitted lambdas, from one pass. An unseen key adds 0."""
         errors = dict(zip(self.lambdas, self.fitted.residuals(test).rmse(), strict=True))

@@ -21,7 +21,7 @@ from halfstar.sources.schemas import PAIR
 def pair_residuals(ratings: DataFrame, biases: BiasModel) -> DataFrame:
     """``(user_id, movie_id, residual)``: each pair's mean rating minus the model's unclamped prediction."""
     pairs = ratings.groupBy("user_id", "movie_id").agg(*named(rating="avg(rating)"))
-    return biases.predict(pairs).selectExpr("user_id", "movie_id", "rating - pred_raw AS residual")
+    return biases.attach_biases(pairs, as_trained=True).selectExpr(*PAIR, f"rating - {biases.sum_sql()} AS residual")
 
 
 @dataclass(frozen=True)

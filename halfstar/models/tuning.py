@@ -20,6 +20,7 @@ from halfstar.settings import LAMBDA, LAMBDA_RANGE
 
 # Spark stops generating code for rows of over 100 fields, and a variant takes two.
 MAX_VARIANTS_PER_FIT = 40
+MAX_SEARCH_NODES = 120
 _TIE_DECIMALS = 13
 
 
@@ -106,7 +107,7 @@ def search_lambda(
     def to_lambda(position: float) -> float:
         return float(np.clip(round(math.expm1(position), 10), low, high))
 
-    while True:
+    while n_nodes <= MAX_SEARCH_NODES:
         nodes = ends[0] + (ends[1] - ends[0]) * (1 - np.cos(np.linspace(0, np.pi, n_nodes))) / 2
         lambdas = [to_lambda(node) for node in nodes]
         attempt([*lambdas, *also])
@@ -117,6 +118,7 @@ def search_lambda(
         if abs(tried[best] - math.sqrt(max(0.0, estimates.min()))) <= tolerance:
             return tried
         n_nodes = 2 * n_nodes - 1
+    raise ArithmeticError(f"the error curve was not pinned down to {tolerance} with {MAX_SEARCH_NODES} lambdas")
 
 
 def order_errors(

@@ -68,14 +68,19 @@ def join_on(
 
 
 def lookup(
-    rows: DataFrame, table: Measured, on: str | Sequence[str], take: Sequence[str] | None = None, how: str = "left"
+    rows: DataFrame,
+    table: Measured,
+    on: str | Sequence[str],
+    take: Sequence[str] | None = None,
+    how: str = "left",
+    hot_among: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``take`` expressions (by default all other columns) of the matching table rows. Null matches null.
 
     A table whose measured size is within the broadcast limit is broadcast. A larger one is joined by shuffle,
-    and the rows of each hot key are salted over several tasks. The table's weights tell which keys are hot;
-    if it has none, they are estimated from ``rows``. Skew that the weights don't foresee is left to Spark's
-    adaptive skew join. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    and the rows of each hot key are salted over several tasks. The table's weights tell which keys are hot, and
+    without any they are estimated from ``rows``. For rows that the weights don't describe, such as requests, pass
+    them or a cheaper form of them as ``hot_among``. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if take is None:
@@ -86,9 +91,10 @@ def lookup(
         return join_on(rows, F.broadcast(table.df), keys, how, take, table.null_columns)
 
     side = table.df
-    hot = hot_keys(table if table.weight else rough_key_counts(rows, keys), keys)
+    is_foreseen = table.weight and hot_among is None
+    hot = hot_keys(table if is_foreseen else rough_key_counts(hot_among or rows, keys), keys)
     if hot is not None:
-        rows, side = _salted(rows, side, hot, keys)
+        rows, side = _salted(rows, table, hot, keys)
         keys.append("_salt")
     # While each task's share of the table is that small, hashing it spares sorting the fact rows.
     if n_bytes <= limit * shuffle_partitions(rows.sparkSession):
@@ -96,15 +102,20 @@ def lookup(
     return join_on(rows, side, keys, how, take, table.null_columns).drop("_salt")
 
 
-def _salted(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of that key's ``_salt`` values, and copy its table rows to all of them."""
+def _salted(rows: DataFrame, table: Measured, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of that key's ``_salt`` values, and copy its table rows to all of them.
+
+    A row with a null that the table lacks can match nothing, so it may take any salt and go to any task.
+    """
 
     def with_salt(df: DataFrame, salt: str) -> DataFrame:
         return join_on(df, hot, keys, "left", ["_pieces"], keys).selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
     # The input partition spreads even identical rows. Nothing is random, so a retried task routes rows as before.
     exact = ", ".join([*keys, *(name for name, kind in rows.dtypes if kind == "bigint")])
+    is_unmatched = " OR ".join(["false", *(f"{key} IS NULL" for key in keys if key not in table.null_columns)])
+    n_salts = f"if({is_unmatched}, {(1 << 31) - 1}, coalesce(_pieces, 1))"
     return (
-        with_salt(rows, f"int(pmod(bigint(hash({exact})) + spark_partition_id(), coalesce(_pieces, 1)))"),
-        with_salt(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
+        with_salt(rows, f"int(pmod(bigint(hash({exact})) + spark_partition_id(), {n_salts}))"),
+        with_salt(table.df, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
     )

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import literal_table
 from halfstar.functions.ratings import clamp, round_metric
 from halfstar.models.bias import FIVE_EFFECTS, BiasModel, ModelGrid
-from halfstar.models.metrics import count_out_of_range, evaluate
-from halfstar.models.tuning import LAMBDA_GRID, lowest_error, model_ladder
+from halfstar.models.metrics import count_out_of_range, rmse_sql
+from halfstar.models.tuning import LAMBDA_GRID, lowest_error
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.histogram import histograms
 from halfstar.plans.study import Study
 from halfstar.plans.tuning import curve_table
 from halfstar.runtime.measured import Measured
-from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED, TARGET_RMSE
 from halfstar.sources.output import OutputFolder, write_report
@@ -83,12 +82,15 @@ def model_scoreboard(
     """
     splits = Study.read(spark, data_dir, seed, splits_dir).splits
     grid = ModelGrid.fit(splits.train, [0.0, *LAMBDA_GRID, lam])
-    ladder, curve, final = run_concurrently(
-        spark,
-        lambda: model_ladder(grid.model(0.0), splits.test),
-        lambda: grid.curve(splits.test, LAMBDA_GRID),
-        lambda: evaluate(grid.model(lam).predict(splits.test)).collect()[0].rmse,
+    sums = [grid.sum_sql(0.0, n_effects) for n_effects in range(len(FIVE_EFFECTS) + 1)]
+    scored = grid.attach_biases(splits.test).select(
+        "rating",
+        F.expr(f"array({', '.join([*sums, *map(grid.sum_sql, LAMBDA_GRID)])}) AS raw"),
+        clamp(grid.sum_sql(lam)).alias("pred"),
     )
+    unclamped = (rmse_sql(f"raw[{i}]") for i in range(len(sums) + len(LAMBDA_GRID)))
+    final, *errors = scored.selectExpr(rmse_sql(), *unclamped).collect()[0]
+    ladder, curve = errors[: len(sums)], dict(zip(LAMBDA_GRID, errors[len(sums) :], strict=True))
     terms = [" + ".join(["mean", *list(FIVE_EFFECTS)[:n_effects]]) for n_effects in range(len(ladder))]
     entries = [
         ("Target", "the error to beat", TARGET_RMSE),
