@@ -22,16 +22,18 @@ from halfstar.functions.hashing import noise_sql
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
 from halfstar.functions.vectors import dot_sql, vector_sum_sql
+from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
 from halfstar.operators.arrays import flat, to_batch, to_matrix
-from halfstar.operators.blocks import Block, user_blocks
+from halfstar.operators.blocks import Block, UserBlocks, user_blocks
 from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import checkpoint
-from halfstar.settings import MID_RATING, SEED
-from halfstar.sources.output import OutputFolder
+from halfstar.runtime.scratch import spill
+from halfstar.settings import MAX_PASSES, MID_RATING, SEED
+from halfstar.sources.output import OutputFolder, Write
 
+FIT_TOLERANCE = 1e-3
 _DESCRIPTION = "n bigint, bias double, factors array<double>, evidence array<double>"
 
 
@@ -72,9 +74,18 @@ class Factorisation:
         return _with_ratings(block.sum_by_user(fixed), block.sum_by_user(per_star, block.values["centred"]))
 
     def movie_evidence(self, block: Block, of_movies: np.ndarray) -> np.ndarray:
-        """One alternation within a block: from the movies to its users and back."""
-        fixed, per_star = self.testimony(self.user_evidence(block, of_movies))
-        return _with_ratings(block.sum_by_movie(fixed), block.sum_by_movie(per_star, block.values["centred"]))
+        """One alternation within a block: from the movies to its users and back.
+
+        A last column holds each movie's squared errors half way, with the users solved and the movies as they came.
+        """
+        of_users, centred = self.user_evidence(block, of_movies), block.values["centred"]
+        fixed, per_star = self.testimony(of_users)
+        users, movies = self.posterior(of_users)[0].T, self.posterior(of_movies)[0].T
+        errors = centred - users[0, block.row] - movies[0, block.column]
+        for ours, theirs in zip(users[1:], movies[1:], strict=True):
+            errors -= ours[block.row] * theirs[block.column]
+        evidence = _with_ratings(block.sum_by_movie(fixed), block.sum_by_movie(per_star, centred))
+        return np.column_stack([evidence, np.bincount(block.column, errors * errors)])
 
     def description(self, evidence: np.ndarray) -> dict[str, np.ndarray]:
         """The stored columns of a user or movie."""
@@ -126,6 +137,19 @@ def absorb(settings: Factorisation, pairs: DataFrame, key: str, known: DataFrame
     return describe(settings, everything.agg(*named(evidence=vector_sum_sql("evidence", settings.width))), key)
 
 
+def _alternate(settings: Factorisation, blocks: UserBlocks, evidence: DataFrame, tolerance: float) -> DataFrame:
+    """Renew the movies' evidence until two passes in a row move the training error by no more than ``tolerance``."""
+    width, errors = settings.width, []
+    for _ in range(MAX_PASSES):
+        renewed = blocks.sum_by_movie(evidence, width, settings.movie_evidence, width + 1)
+        stored = measure(renewed, rmse=f"coalesce(sqrt(sum(vector[{width}]) / sum(vector[0])), 0D)")
+        evidence = stored.df.selectExpr("movie_id", f"slice(vector, 1, {width}) AS vector")
+        errors.append(stored.totals["rmse"])
+        if len(errors) > 2 and np.abs(np.diff(errors[-3:])).max() <= tolerance:
+            return evidence
+    raise ArithmeticError(f"the factors did not settle to {tolerance} in {MAX_PASSES} passes")
+
+
 def factor_table(output: OutputFolder, entity: str) -> KeyedTable:
     """Where a saved model keeps its users or its movies, ready for updates."""
     return KeyedTable(output, f"{entity}_factors", [f"{entity}_id"])
@@ -133,43 +157,49 @@ def factor_table(output: OutputFolder, entity: str) -> KeyedTable:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A mean, and per user and per movie ``n``, ``bias``, ``factors`` and ``evidence``."""
+    """A mean, and per user and per movie ``n``, ``bias``, ``factors`` and ``evidence``; also the repeated pairs."""
 
     settings: Factorisation
     mu: float
     users: Measured
     movies: Measured
+    repeats: Measured
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, settings: Factorisation = Factorisation(), passes: int = 5, seed: int = SEED
+        cls,
+        ratings: DataFrame,
+        settings: Factorisation = Factorisation(),
+        tolerance: float = FIT_TOLERANCE,
+        seed: int = SEED,
     ) -> FactorModel:
-        """Fit on valid ratings. A user's repeated ratings of a movie count as one, their mean."""
-        sums = ratings.groupBy("movie_id").agg(*named(n="count(1)", total="sum(rating)"))
+        """Fit on valid ratings, to a ``tolerance`` in stars. Repeated ratings of a movie count as one, their mean."""
+        pairs = spill(ratings.groupBy("user_id", "movie_id").agg(*named(n_ratings="count(1)", rating="avg(rating)")))
+        sums = pairs.groupBy("movie_id").agg(*named(n="sum(n_ratings)", total="sum(n_ratings * rating)"))
         totals = measure(sums, weight="n", mu=f"coalesce(sum(total) / sum(n), {MID_RATING})")
         mu, width = totals.totals["mu"], settings.width
-        pairs = ratings.groupBy("user_id", "movie_id").agg(*named(centred=f"avg(rating) - {sql_number(mu)}"))
+        centred = pairs.selectExpr("user_id", "movie_id", f"rating - {sql_number(mu)} AS centred")
 
         def describe_users(block: Block, of_movies: np.ndarray) -> dict[str, np.ndarray]:
             return {"user_id": block.users, **settings.description(settings.user_evidence(block, of_movies))}
 
-        with user_blocks(pairs, totals.totals["weight_sum"], totals.n_rows) as blocks:
-            evidence = totals.df.selectExpr("movie_id", f"{settings.first_guess_sql(mu, seed)} AS vector")
-            for _ in range(passes):
-                evidence = checkpoint(blocks.sum_by_movie(evidence, width, settings.movie_evidence, width))
+        with user_blocks(centred, totals.totals["weight_sum"], totals.n_rows) as blocks:
+            guess = totals.df.selectExpr("movie_id", f"{settings.first_guess_sql(mu, seed)} AS vector")
+            evidence = _alternate(settings, blocks, guess, tolerance)
             users = blocks.apply(evidence, width, describe_users, f"user_id bigint, {_DESCRIPTION}")
             movies = describe(settings, evidence.withColumnRenamed("vector", "evidence"), "movie_id")
             tables = map_concurrently(ratings.sparkSession, lambda df: measure(df, weight="n"), [users, movies])
-        return cls(settings, mu, *tables)
+        return cls(settings, mu, *tables, repeated_pairs(pairs))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, clamped to the rating scale. An unseen user or movie adds nothing."""
-        joined = lookup(rows, self.movies, "movie_id", ["bias AS _movie_bias", "factors"])
+        joined = lookup(rows, self.movies, "movie_id", ["bias AS _movie_bias", "factors"], hot_among=rows)
         joined = joined.withColumnRenamed("factors", "_movie_factors")
-        joined = lookup(joined, self.users, "user_id", ["bias AS _user_bias", "factors"])
+        joined = lookup(joined, self.users, "user_id", ["bias AS _user_bias", "factors"], hot_among=rows)
         terms = ("_movie_bias", "_user_bias", dot_sql("factors", "_movie_factors", self.settings.rank))
         total = " + ".join([sql_number(self.mu), *(f"coalesce({term}, 0D)" for term in terms)])
-        return joined.selectExpr(*rows.columns, f"{total} AS pred").withColumn("pred", clamp("pred"))
+        scored = joined.selectExpr(*rows.columns, f"{total} AS pred").withColumn("pred", clamp("pred"))
+        return pull_towards_repeats(scored, self.repeats, hot_among=rows)
 
     def save(self, output: OutputFolder) -> None:
         output.publish(
@@ -177,6 +207,7 @@ class FactorModel:
             notes={"mu": self.mu, "settings": asdict(self.settings)},
             user_factors=factor_table(output, "user").replace(self.users.df, weight="n"),
             movie_factors=factor_table(output, "movie").replace(self.movies.df, weight="n"),
+            repeated_pairs=Write(self.repeats.df, weight=self.repeats.weight),
         )
 
     @classmethod
@@ -185,5 +216,5 @@ class FactorModel:
         step = output.step("factors")
         if step is None:
             raise LookupError(f"{output.path} holds no factor model")
-        users, movies = (output.load([step.parts[name]]) for name in ("user_factors", "movie_factors"))
-        return cls(Factorisation(**step.notes["settings"]), step.notes["mu"], users, movies)
+        tables = (output.load([step.parts[name]]) for name in ("user_factors", "movie_factors", "repeated_pairs"))
+        return cls(Factorisation(**step.notes["settings"]), step.notes["mu"], *tables)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
-from halfstar.operators.enrich import genre_slots
+from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
+from halfstar.operators.enrich import genre_lists
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
@@ -28,7 +29,6 @@ from halfstar.sources.output import OutputFolder, Write
 _KEYS = {"movie": "movie_id", "age": "years_to_rating", "user": "user_id"}
 _SHRINK = sql_number(LAMBDA)
 _MAX_LOG_ODDS = 30.0
-_MAX_GENRES = 40
 
 _BASIC_FEATURES = {
     "b_movie": f"coalesce((movie_total - own_centred) / (movie_n - own + {_SHRINK}), 0D)",
@@ -38,69 +38,63 @@ _BASIC_FEATURES = {
     "popularity": "log1p(coalesce(movie_n - own, 0))",
     "activity": "log1p(coalesce(user_n - own, 0))",
 }
-FEATURES = (*_BASIC_FEATURES, "genre_liking", "genre_habit", "movie_by_user")
+# The user's counts and residual sums in each of the movie's genres, without the row's own rating.
+_DEALINGS = """transform(genre_list, genre -> named_struct(
+    'n', coalesce(by_genre[genre].n - own, 0), 'total', coalesce(by_genre[genre].total - own_beyond_movie, 0D)))"""
 
 
-def _interactions(most_genres: int) -> dict[str, str]:
-    """SQL for the remaining features, for movies with up to ``most_genres`` genres."""
+def _mean_over_genres(term: str) -> str:
+    return f"coalesce(aggregate(dealings, 0D, (so_far, genre) -> so_far + {term}) / array_size(dealings), 0D)"
 
-    def mean_over_genres(term: str) -> str:
-        """``{n}`` and ``{total}`` stand for the user's count and residual sum in one of the movie's genres."""
-        terms = (
-            term.format(
-                n=f"(genre_n[get(slots, {i})] - own)", total=f"(genre_total[get(slots, {i})] - own_beyond_movie)"
-            )
-            for i in range(most_genres)
-        )
-        return f"coalesce(({' + '.join(f'coalesce({filled}, 0D)' for filled in terms)}) / array_size(slots), 0D)"
 
-    return {
-        "genre_liking": mean_over_genres(f"({{total}} - {{n}} * b_user) / ({{n}} + {_SHRINK})"),
-        "genre_habit": f"{mean_over_genres('{n}')} / (coalesce(user_n - own, 0) + {_SHRINK})",
-        "movie_by_user": "b_movie * b_user",
-    }
+_INTERACTIONS = {
+    "genre_liking": _mean_over_genres(f"(genre.total - genre.n * b_user) / (genre.n + {_SHRINK})"),
+    "genre_habit": f"{_mean_over_genres('genre.n')} / (coalesce(user_n - own, 0) + {_SHRINK})",
+    "movie_by_user": "b_movie * b_user",
+}
+FEATURES = (*_BASIC_FEATURES, *_INTERACTIONS)
 
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """Counts and residual sums per movie, age and user; a user's are also kept per genre slot."""
+    """Counts and residual sums per movie, age and user; a user's are also kept for each genre that they have rated."""
 
     mu: float
-    most_genres: int
     tables: Mapping[str, Measured]
 
     @classmethod
     def of(cls, pairs: DataFrame, mu: float, movies: DataFrame) -> FeatureTables:
         """Sum up rows that are distinct in user and movie, and whose mean rating is ``mu``."""
-        names, slots = genre_slots(movies, _MAX_GENRES)
         centred = f"rating - {sql_number(mu)}"
         rated = pairs.groupBy("movie_id").agg(*named(n="count(1)", total=f"sum({centred})"))
-        by_movie = measure(rated.join(slots.df, "movie_id", "full"), weight="n", most="max(array_size(slots))")
+        by_movie = measure(rated.join(genre_lists(movies).df, "movie_id", "full"), weight="n")
         residuals = lookup(pairs, by_movie, "movie_id").selectExpr(
-            "user_id", "years_to_rating", "slots", f"{centred} - total / (n + {_SHRINK}) AS residual"
+            "user_id", "years_to_rating", "genre_list", f"{centred} - total / (n + {_SHRINK}) AS residual"
         )
-
-        def per_genre(value: str) -> str:
-            return f"array({', '.join(f'sum(if(array_contains(slots, {i}), {value}, 0D))' for i in range(len(names)))})"
-
         sums = named(n="count(1)", total="sum(residual)")
-        by_genre = named(genre_n=per_genre("1D"), genre_total=per_genre("residual"))
-        pending = [residuals.groupBy("years_to_rating").agg(*sums), residuals.groupBy("user_id").agg(*sums, *by_genre)]
+        # The empty name, which no genre has, stands for all of a user's ratings.
+        tagged = residuals.withColumn("genre", F.expr("explode(array_append(coalesce(genre_list, array()), ''))"))
+        overall = named(n="max(n)", total="min_by(total, genre)")
+        entry = "if(genre != '', struct(genre, struct(n, total)), NULL)"
+        by_genre = named(by_genre=f"map_from_entries(collect_list({entry}))")
+        by_user = tagged.groupBy("user_id", "genre").agg(*sums).groupBy("user_id").agg(*overall, *by_genre)
+        pending = [residuals.groupBy("years_to_rating").agg(*sums), by_user]
         others = map_concurrently(movies.sparkSession, lambda df: measure(df, weight="n"), pending)
-        return cls(mu, by_movie.totals["most"] or 1, dict(zip(_KEYS, [by_movie, *others], strict=True)))
+        return cls(mu, dict(zip(_KEYS, [by_movie, *others], strict=True)))
 
     def attach(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """Add the ``FEATURES``, none of them null. Set ``leave_out_own`` for the rows that the tables were made of."""
         joined = rows
         for name, key in reversed(_KEYS.items()):
-            lists = [column for column, kind in self.tables[name].df.dtypes if kind.startswith("array")]
-            joined = lookup(joined, self.tables[name], key, [f"n AS {name}_n", f"total AS {name}_total", *lists])
+            genres = [column for column in self.tables[name].df.columns if "genre" in column]
+            take = [f"n AS {name}_n", f"total AS {name}_total", *genres]
+            joined = lookup(joined, self.tables[name], key, take, hot_among=None if leave_out_own else rows)
         centred = f"rating - {sql_number(self.mu)}"
         own = ("1", centred, f"{centred} - movie_total / (movie_n + {_SHRINK})") if leave_out_own else ("0",) * 3
         return (
             joined.select("*", *named(**dict(zip(("own", "own_centred", "own_beyond_movie"), own, strict=True))))
-            .select("*", *named(**_BASIC_FEATURES))
-            .select(*rows.columns, *_BASIC_FEATURES, *named(**_interactions(self.most_genres)))
+            .select("*", *named(**_BASIC_FEATURES, dealings=_DEALINGS))
+            .select(*rows.columns, *_BASIC_FEATURES, *named(**_INTERACTIONS))
         )
 
 
@@ -109,6 +103,7 @@ class FeatureModel:
     """Predicts the rating by linear regression, or with ``liked``, the chance of a high one by logistic regression."""
 
     features: FeatureTables
+    repeats: Measured
     liked: bool
     intercept: float
     weights: Mapping[str, float]
@@ -116,37 +111,38 @@ class FeatureModel:
     @classmethod
     def fit(cls, ratings: DataFrame, movies: DataFrame, liked: bool = False) -> FeatureModel:
         """Fit on valid ratings with ``years_to_rating``. Repeats count once, or they would give each other away."""
-        merged = named(rating="avg(rating)", years_to_rating="max(years_to_rating)")
+        merged = named(n_ratings="count(1)", rating="avg(rating)", years_to_rating="max(years_to_rating)")
         # With each user's pairs side by side, their many sums are complete before they are shuffled.
         by_user = ratings.groupBy("user_id", "movie_id").agg(*merged).repartition("user_id")
         pairs = measure(by_user, store=spill, mu=f"coalesce(avg(rating), {MID_RATING})")
-        features = FeatureTables.of(pairs.df, pairs.totals["mu"], movies)
+        features, repeats = FeatureTables.of(pairs.df, pairs.totals["mu"], movies), repeated_pairs(pairs.df)
         if not pairs.n_rows:
-            return cls(features, liked, 0.0 if liked else features.mu, {})
+            return cls(features, repeats, liked, 0.0 if liked else features.mu, {})
         label = f"double(rating >= {LIKED_FROM})" if liked else "rating"
         examples = spill(features.attach(pairs.df, leave_out_own=True).selectExpr(*FEATURES, f"{label} AS label"))
         learner = LogisticRegression(regParam=1e-4, tol=1e-4) if liked else LinearRegression(regParam=1e-4)
         fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(*FEATURES))))
         intercept = max(-_MAX_LOG_ODDS, min(fitted.intercept, _MAX_LOG_ODDS)) if liked else fitted.intercept
-        return cls(features, liked, intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
+        weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+        return cls(features, repeats, liked, intercept, weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, a clamped rating or a probability. It is never null, even for unseen users and movies."""
         terms = (f"{sql_number(weight)} * {name}" for name, weight in self.weights.items())
         linear = " + ".join([sql_number(self.intercept), *terms])
         scored = self.features.attach(rows).selectExpr(*rows.columns, f"{linear} AS pred")
-        return scored.withColumn("pred", F.expr("1 / (1 + exp(-pred))") if self.liked else clamp("pred"))
+        if self.liked:
+            return scored.withColumn("pred", F.expr("1 / (1 + exp(-pred))"))
+        return pull_towards_repeats(scored.withColumn("pred", clamp("pred")), self.repeats, hot_among=rows)
 
     def save(self, output: OutputFolder) -> None:
-        notes = {
-            "features": {"mu": self.features.mu, "most_genres": self.features.most_genres},
-            "regression": {"liked": self.liked, "intercept": self.intercept, "weights": self.weights},
-        }
+        regression = {"liked": self.liked, "intercept": self.intercept, "weights": self.weights}
         tables = {f"{name}_features": Write(table.df, weight="n") for name, table in self.features.tables.items()}
-        output.publish("feature-model", notes=notes, **tables)
+        tables["repeated_pairs"] = Write(self.repeats.df, weight=self.repeats.weight)
+        output.publish("feature-model", notes={"mu": self.features.mu, "regression": regression}, **tables)
 
     @classmethod
     def load(cls, output: OutputFolder) -> FeatureModel:
         tables = {name: output.measured(f"{name}_features") for name in _KEYS}
         notes = output.step("feature-model").notes
-        return cls(FeatureTables(**notes["features"], tables=tables), **notes["regression"])
+        return cls(FeatureTables(notes["mu"], tables), output.measured("repeated_pairs"), **notes["regression"])

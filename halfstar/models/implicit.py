@@ -26,6 +26,7 @@ from halfstar.sources.output import OutputFolder, Write
 # Pseudo-counts that keep light users, and small cliques of rare movies, from defining the traits.
 USER_PRIOR = 10
 MOVIE_PRIOR = 8
+TRAIT_TOLERANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class ChoiceModel:
     movies: Measured
 
     @classmethod
-    def fit(cls, pairs: DataFrame, rank: int = 12, passes: int = 4, seed: int = SEED) -> ChoiceModel:
-        """Fit on distinct ``(user_id, movie_id)`` rows, which are read twice."""
+    def fit(cls, pairs: DataFrame, rank: int = 12, tolerance: float = TRAIT_TOLERANCE, seed: int = SEED) -> ChoiceModel:
+        """Fit on distinct ``(user_id, movie_id)`` rows, which are read twice, until the traits are within tolerance."""
         movies = key_counts(pairs, ["movie_id"])
         n_pairs = movies.totals["weight_sum"]
         if not n_pairs:
@@ -46,7 +47,7 @@ class ChoiceModel:
         scale = f"1 / sqrt(n + {sql_number(MOVIE_PRIOR + n_pairs / movies.n_rows)})"
 
         with user_blocks(lookup(pairs, movies, "movie_id", [f"{scale} AS scale"]), n_pairs, movies.n_rows) as blocks:
-            found = leading_eigenpairs(blocks, movies.df, _shared_raters, rank, 0.05, passes, seed)
+            found = leading_eigenpairs(blocks, movies.df, _shared_raters, rank, tolerance, seed)
             # The first eigenvector only restates popularity, and its eigenvalue is the unit of the others.
             strength = np.maximum(found.values[1:], 0) / max(found.values[0], 1e-9)
 

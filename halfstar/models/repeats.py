@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from halfstar.functions.literals import sql_number
 from halfstar.functions.ratings import clamp
 from halfstar.operators.lookup import lookup
-from halfstar.operators.summaries import mean_by
 from halfstar.runtime.measured import Measured, measure
 from halfstar.settings import LAMBDA
 from halfstar.sources.schemas import PAIR
 
 
-def repeated_pairs(ratings: DataFrame) -> Measured:
-    """``n`` and ``mean_rating`` of each user and movie with more than one rating."""
-    return measure(mean_by(ratings, PAIR).where("n > 1"), weight="n")
+def repeated_pairs(pairs: DataFrame) -> Measured:
+    """From each user's ``n_ratings`` and mean ``rating`` of each movie, those with more than one."""
+    repeated = pairs.where("n_ratings > 1").selectExpr(*PAIR, "n_ratings - 1 AS _n_repeats", "rating AS _repeated")
+    return measure(repeated, weight="_n_repeats")
 
 
-def pull_towards_repeats(predictions: DataFrame, repeats: Measured, lam: float = LAMBDA) -> DataFrame:
+def pull_towards_repeats(
+    predictions: DataFrame, repeats: Measured, lam: float = LAMBDA, hot_among: DataFrame | None = None
+) -> DataFrame:
     """Move ``pred`` towards the pair's own mean rating, the further the more repeats there are."""
-    pull = f"coalesce((mean_rating - pred) * (n - 1) / (n - 1 + {sql_number(lam)}), 0D)"
-    return lookup(predictions, repeats, PAIR).withColumn("pred", clamp(f"pred + {pull}")).drop("n", "mean_rating")
+    pull = f"coalesce((_repeated - pred) * _n_repeats / (_n_repeats + {sql_number(lam)}), 0D)"
+    joined = lookup(predictions, repeats, PAIR, hot_among=hot_among)
+    return joined.withColumn("pred", clamp(f"pred + {pull}")).drop("_n_repeats", "_repeated")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named
 from halfstar.functions.vectors import vector_sum_sql
 from halfstar.operators.arrays import flat, to_batch, to_lists, to_matrix
-from halfstar.operators.lookup import broadcast_limit
+from halfstar.operators.lookup import broadcast_limit, shuffle_partitions
 from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
 
@@ -77,7 +77,7 @@ class UserBlocks:
         """
         if self.n_movies * (width + 4) * WORD_BYTES <= broadcast_limit(vectors.sparkSession):
             vectors = F.broadcast(vectors)
-        delivered = self.routes.join(vectors, "movie_id").repartitionById(self.n_blocks, "to_block")
+        delivered = _by_block(self.routes.join(vectors, "movie_id"), self.n_blocks, "to_block")
 
         def run(packed: pa.Table, received: pa.Table) -> pa.Table:
             matrix = to_matrix(received["vector"])[np.argsort(flat(received["movie_id"]))]
@@ -105,10 +105,17 @@ def count_blocks(spark: SparkSession, n_pairs: int, pairs_per_block: int = PAIRS
     return max(1, min(whole_waves, math.ceil(n_pairs / (_SMALLEST_BLOCK_SHARE * pairs_per_block))))
 
 
+def _by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> DataFrame:
+    """Deal the blocks to the tasks in turn. Beyond the session's parallelism, a task takes several."""
+    spark = rows.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(n_blocks, n_tasks), block)
+
+
 def group_by_block(pairs: DataFrame, n_blocks: int) -> GroupedData:
-    """Group rows by a hash of their user, named ``block``, with exactly one group per task."""
+    """Group rows by a hash of their user, named ``block``, with equally many groups per task."""
     assigned = pairs.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_blocks})) AS block")
-    return assigned.repartitionById(n_blocks, "block").groupBy("block")
+    return _by_block(assigned, n_blocks).groupBy("block")
 
 
 @contextmanager
@@ -139,7 +146,7 @@ def user_blocks(
     binary_columns = ", ".join(f"{name} binary" for name in ("_users", "_row", "_column", *values))
     schema = f"block int, _movies array<bigint>, {binary_columns}"
     stored = checkpoint(group_by_block(pairs, n_blocks).applyInArrow(pack, schema))
-    packed = stored.repartitionById(n_blocks, "block").persist()
+    packed = _by_block(stored, n_blocks).persist()
     try:
         # Spark knows a cache's partitioning only once it is filled, and would shuffle the blocks again otherwise.
         packed.count()

@@ -16,6 +16,7 @@ from halfstar.functions.hashing import noise_sql
 from halfstar.operators.arrays import to_lists, to_matrix
 from halfstar.operators.blocks import Block, UserBlocks
 from halfstar.runtime.scratch import checkpoint
+from halfstar.settings import MAX_PASSES
 
 # Squared lengths computed from a Gram matrix cannot resolve less than about this share of the largest.
 _RESOLUTION = 1e-7
@@ -28,7 +29,6 @@ class Eigenpairs:
 
     values: np.ndarray
     vectors: DataFrame
-    converged: bool
 
 
 def leading_eigenpairs(
@@ -37,10 +37,9 @@ def leading_eigenpairs(
     product: Callable[[Block, np.ndarray], np.ndarray],
     k: int,
     tolerance: float,
-    max_passes: int,
     seed: int,
 ) -> Eigenpairs:
-    """Up to ``k`` pairs, once each residual is within ``tolerance`` of its eigenvalue or ``max_passes`` are used.
+    """Up to ``k`` pairs, once each residual is within ``tolerance`` of its eigenvalue.
 
     ``product`` gives a block's share of the matrix times some vectors. ``movies`` has every ``movie_id``
     with its number of ratings ``n``, and must not be empty.
@@ -49,21 +48,18 @@ def leading_eigenpairs(
     noise = ", ".join(f"sqrt(n) * {noise_sql('movie_id', seed, i)}" for i in range(width))
     nothing = "cast(array() AS array<double>)"
     state = movies.selectExpr("movie_id", f"{nothing} AS basis", f"array({noise}) AS fresh", f"{nothing} AS image")
-    passes = 0
-    while True:
+    for _ in range(MAX_PASSES):
         images = blocks.sum_by_movie(state.selectExpr("movie_id", "fresh AS vector"), width, product, width)
         together = "concat(basis, fresh, image, vector) AS vector"
         span = checkpoint(state.join(images, "movie_id").selectExpr("movie_id", together))
-        passes += 1
 
         gram = _gram(span)
         values, to_vectors, to_images = _ritz_pairs(gram)
         to_residuals = to_images - to_vectors * values
         lengths = np.sqrt(np.maximum(0, np.einsum("ij,ij->j", to_residuals, gram @ to_residuals)))
         noise_floor = _RESOLUTION * np.abs(values).max()
-        converged = bool(np.all((lengths <= tolerance * np.abs(values) + noise_floor)[:k]))
-        if converged or passes == max_passes:
-            return Eigenpairs(values[:k], _combinations(span, vector=to_vectors[:, :k]), converged)
+        if np.all((lengths <= tolerance * np.abs(values) + noise_floor)[:k]):
+            return Eigenpairs(values[:k], _combinations(span, vector=to_vectors[:, :k]))
 
         unsettled = np.flatnonzero(lengths > noise_floor)[:step]
         width = len(unsettled)
@@ -73,6 +69,7 @@ def leading_eigenpairs(
             fresh=to_residuals[:, unsettled] / lengths[unsettled],
             image=to_images[:, : 3 * step],
         )
+    raise ArithmeticError(f"the eigenvectors did not settle to {tolerance} in {MAX_PASSES} passes")
 
 
 def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

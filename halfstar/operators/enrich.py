@@ -1,7 +1,5 @@
 """Give ratings their movie's attributes, its popularity and its age at the time of rating."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ ENRICHED_COLUMNS = (
     "rating_year",
     "years_to_rating",
 )
-OTHER_GENRES = "Other genres"
 
 
 def movie_features(ratings: DataFrame, movies: DataFrame) -> Measured:
@@ -73,20 +70,3 @@ def genre_lists(movies: DataFrame) -> Measured:
     """The ``genre_list`` of each movie that has a single genre, split once per movie rather than per rating."""
     listed = movies.select("movie_id", single_genres().alias("genre_list"))
     return measure(listed.where("size(genre_list) > 0"))
-
-
-def genre_slots(movies: DataFrame, max_slots: int) -> tuple[list[str], Measured]:
-    """Number the single genres for use in vectors: the names by slot, and each movie's ``slots``.
-
-    Should the catalog have more genres than ``max_slots``, the rarest share the last slot, named ``OTHER_GENRES``.
-    """
-    lists = genre_lists(movies)
-    commonest = lists.df.selectExpr("explode(genre_list) AS genre").groupBy("genre").count()
-    names = [row.genre for row in commonest.orderBy(F.desc("count"), "genre").take(max_slots + 1)]
-    if len(names) > max_slots or not names:
-        names[max_slots - 1 :] = [OTHER_GENRES]
-    slot = f"int(pmod(array_position(names, genre) - 1, {len(names)}))"
-    slotted = lists.df.withColumn("names", F.lit(names)).selectExpr(
-        "movie_id", f"array_distinct(transform(genre_list, genre -> {slot})) AS slots"
-    )
-    return names, replace(lists, df=slotted)

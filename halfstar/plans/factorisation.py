@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.hashing import in_hash_eighth_sql
 from halfstar.functions.literals import literal_table, named, sql_number
 from halfstar.models.bias import MOVIE_AND_USER, BiasModel
-from halfstar.models.factors import Factorisation, FactorModel
-from halfstar.models.implicit import ChoiceModel
+from halfstar.models.factors import FIT_TOLERANCE, Factorisation, FactorModel
+from halfstar.models.implicit import TRAIT_TOLERANCE, ChoiceModel
 from halfstar.models.neighbours import pair_residuals
 from halfstar.models.ridge import fit_joint_biases
 from halfstar.operators.blocks import Block, user_blocks
@@ -21,8 +21,6 @@ from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
 
-MAX_SVD_PASSES = 200
-
 
 def joint_ridge_effects(
     spark: SparkSession, data_dir: str, output: str | None = None, lam: float = LAMBDA, tolerance: float = 0.004
@@ -58,9 +56,7 @@ def residual_svd(
         return literal_table(spark, [], "component int, movie_id bigint, singular_value double, loading double")
     movies = biases.tables["movie"]
     with user_blocks(pair_residuals(ratings, biases), biases.n, movies.n_rows) as blocks:
-        found = leading_eigenpairs(blocks, movies.df, _residual_gram, k, tolerance, MAX_SVD_PASSES, seed)
-    if not found.converged:
-        raise ArithmeticError(f"the singular vectors did not settle in {MAX_SVD_PASSES} passes")
+        found = leading_eigenpairs(blocks, movies.df, _residual_gram, k, tolerance, seed)
 
     # Eigenvalues this small are arithmetic noise beyond the matrix's rank.
     squares = found.values[found.values > max(1e-18, 1e-10 * found.values[0])]
@@ -75,6 +71,7 @@ def factor_model_predictions(
     data_dir: str,
     output: str | None = None,
     rank: int = Factorisation.rank,
+    tolerance: float = FIT_TOLERANCE,
     seed: int = SEED,
     splits_dir: str | None = None,
 ) -> DataFrame:
@@ -82,15 +79,21 @@ def factor_model_predictions(
 
     Publishes the factors, the ``predictions``, and their ``errors`` beside the bias model's.
     """
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
+    splits, folder = Study.read(spark, data_dir, seed, splits_dir).splits, OutputFolder(spark, output)
     return challenge_bias_model(
-        lambda: FactorModel.fit(splits.development, Factorisation(rank), seed=seed), splits, OutputFolder(spark, output)
+        lambda: FactorModel.fit(splits.development, Factorisation(rank), tolerance, seed), splits, folder
     )
 
 
 @frees_scratch
 def implicit_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, min_pairs: int = 10, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 10,
+    min_pairs: int = 10,
+    tolerance: float = TRAIT_TOLERANCE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Learn personal top-ten lists from which movies users rate, whatever stars they give.
 
@@ -101,7 +104,7 @@ def implicit_recommendations(
     distinct = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct()
     pairs = spill(distinct.selectExpr("*", f"{in_hash_eighth_sql('user_id', 'movie_id')} AS hidden"))
     visible = pairs.where("NOT hidden").drop("hidden")
-    model = ChoiceModel.fit(visible, seed=seed)
+    model = ChoiceModel.fit(visible, tolerance=tolerance, seed=seed)
 
     def personal() -> DataFrame:
         model.save(folder)

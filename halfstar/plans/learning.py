@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +18,21 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.metrics import evaluate
-from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
-from halfstar.operators.enrich import genre_slots, with_age
+from halfstar.operators.enrich import genre_lists, with_age
 from halfstar.operators.lookup import lookup
 from halfstar.operators.split import Splits
-from halfstar.operators.summaries import mean_by
+from halfstar.operators.summaries import count_by, mean_by
 from halfstar.plans.study import Study, publish_predictions
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import frees_scratch
-from halfstar.settings import LAMBDA, LIKED_FROM, MID_RATING, SEED
-from halfstar.sources.output import OutputFolder, Write
+from halfstar.settings import LAMBDA, LIKED_FROM, MAX_PASSES, MID_RATING, SEED
+from halfstar.sources.output import OutputFolder
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table, read_valid_ratings
 
-MAX_GENRES = 200
+# Lifts the limit that MLlib puts on a vocabulary by default.
+ALL_GENRES = (1 << 31) - 1
 # A number outside these years at the end of a title is not a release year.
 PLAUSIBLE_YEARS = (1880, 2100)
 
@@ -42,13 +41,9 @@ def challenge_bias_model(
     fit: Callable[[], FactorModel | FeatureModel], splits: Splits, folder: OutputFolder
 ) -> DataFrame:
     """Fit and save a model, publish its validation error beside the bias model's, and return its predictions."""
-    model, repeats, incumbent = run_concurrently(
-        folder.spark, fit, lambda: repeated_pairs(splits.development), lambda: BiasModel.fit(splits.train)
-    )
+    model, incumbent = run_concurrently(folder.spark, fit, lambda: BiasModel.fit(splits.train))
     model.save(folder)
-    folder.publish("repeats", repeated_pairs=Write(repeats.df, weight=repeats.weight))
-    predictions = pull_towards_repeats(model.predict(splits.validation), repeats)
-    publish_predictions(predictions, splits.sizes["validation"], folder)
+    publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
     new = evaluate(folder.read("predictions")).selectExpr("'learned' AS model", "*")
     old = evaluate(incumbent.predict(splits.validation)).selectExpr("'bias' AS model", "*")
     return folder.publish("compare", errors=new.unionByName(old)).read("predictions")
@@ -88,30 +83,31 @@ def taste_segments(
 ) -> DataFrame:
     """Group active users by k-means on the shares that single genres have among the movies they rate.
 
-    Publishes ``segments``, with each one's size and mean genre shares.
+    Publishes ``segments``, with each one's size and mean genre shares. With fewer than ``k`` different tastes there
+    are fewer segments.
     """
-    names, slots = genre_slots(read_table(spark, data_dir, "movies"), MAX_GENRES)
     pairs = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct()
-    counts = ", ".join(f"count_if(array_contains(slots, {slot}))" for slot in range(len(names)))
-    # A user has at most one pair per movie, and pairs are cheaper to shuffle than partial counts of every genre.
+    # A user has at most one pair per movie, so the catalog bounds their list.
     users = measure(
-        lookup(pairs, slots, "movie_id", how="inner")
-        .repartition("user_id")
+        lookup(pairs, genre_lists(read_table(spark, data_dir, "movies")), "movie_id", how="inner")
         .groupBy("user_id")
-        .agg(*named(n_movies="count(1)", total="sum(size(slots))", counts=f"array({counts})"))
+        .agg(*named(n_movies="count(1)", tags="flatten(collect_list(genre_list))"))
         .where(f"n_movies >= {min_movies}")
-        .selectExpr("user_id", "n_movies", "transform(counts, n -> n / total) AS shares")
     )
+    assigned = users.df.withColumn("segment", F.lit(0))
+    if users.n_rows > 1:
+        steps = [
+            CountVectorizer(inputCol="tags", outputCol="counts", vocabSize=ALL_GENRES),
+            Normalizer(inputCol="counts", outputCol="features", p=1),
+            KMeans(k=k, seed=seed, tol=2e-3, maxIter=MAX_PASSES, solver="row", predictionCol="segment"),
+        ]
+        assigned = Pipeline(stages=steps).fit(users.df).transform(users.df)
 
-    vectors = users.df.withColumn("features", array_to_vector("shares"))
-    if users.n_rows:
-        assigned = KMeans(k=k, seed=seed, tol=2e-3, predictionCol="segment").fit(vectors).transform(vectors)
-    else:
-        assigned = vectors.withColumn("segment", F.lit(0))
-    centre = F.expr(f"array({', '.join(f'avg(shares[{slot}])' for slot in range(len(names)))})")
-    mean_shares = F.map_from_arrays(F.lit(names), centre).alias("mean_shares")
-    segments = assigned.groupBy("segment").agg(*named(n_users="count(1)"), mean_shares)
-    OutputFolder(spark, output).publish("segment", segments=segments)
+    sizes = count_by(assigned, "segment").withColumnRenamed("n", "n_users")
+    tags = assigned.selectExpr("segment", "1 / size(tags) AS share", "explode(tags) AS genre")
+    shares = tags.groupBy("segment", "genre").agg(*named(total="sum(share)")).join(sizes, "segment")
+    mean_shares = named(mean_shares="map_from_entries(sort_array(collect_list(struct(genre, total / n_users))))")
+    OutputFolder(spark, output).publish("segment", segments=shares.groupBy("segment", "n_users").agg(*mean_shares))
     return assigned.select("user_id", "n_movies", "segment")
 
 
@@ -139,7 +135,7 @@ def new_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     new = catalog.df.where("is_new")
     if catalog.totals["n_known"]:
         steps = [
-            CountVectorizer(inputCol="genre_list", outputCol="genre_flags"),
+            CountVectorizer(inputCol="genre_list", outputCol="genre_flags", vocabSize=ALL_GENRES),
             VectorAssembler(inputCols=["genre_flags", "decade"], outputCol="features"),
             LinearRegression(labelCol="mean_rating", weightCol="weight", regParam=0.01),
         ]

@@ -15,6 +15,9 @@ LAMBDA = 4.25
 LAMBDA_RANGE = (2.0, 6.0, 0.25)
 TARGET_RMSE = 0.86490
 
+# An iterative fit stops on its tolerance, and gives up after this many passes.
+MAX_PASSES = 200
+
 # A movie is much-rated above this many ratings; the age trend uses means within this range.
 POPULAR_ABOVE = 4000
 TREND_RANGE = (1.5, 5.0)

@@ -1,5 +1,7 @@
 """Keep the factor model learning between full refits."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +11,7 @@ from halfstar.models.factors import FactorModel, absorb, factor_table
 from halfstar.operators.lookup import key_counts
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
@@ -42,11 +45,11 @@ def start_factor_updates(events: DataFrame, output: OutputFolder, interval: str
 
 def updated_model(output: OutputFolder) -> FactorModel:
     """The saved model with all published updates, ready to predict."""
-    saved = FactorModel.load(output)
     users, movies = (measure(factor_table(output, entity).read(), weight="n") for entity in ("user", "movie"))
-    return FactorModel(saved.settings, saved.mu, users, movies)
+    return replace(FactorModel.load(output), users=users, movies=movies)
 
 
+@frees_scratch
 def stream_factor_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, seed: int = SEED
 ) -> DataFrame:

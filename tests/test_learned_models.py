@@ -4,15 +4,18 @@ import random
 
 import pytest
 
+from halfstar.functions.events import is_valid_rate
 from halfstar.models.factors import Factorisation, FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.implicit import ChoiceModel
+from halfstar.models.metrics import evaluate
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
-from halfstar.operators.enrich import OTHER_GENRES, genre_slots
+from halfstar.plans.learning import taste_segments
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import replay_feed
+from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.streaming.factors import start_factor_updates, updated_model
-from tests.datasets import event, write_tables
+from tests.datasets import DAY, FEED_START, event, write_tables
 from tests.support import rows
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, years_to_rating int"
@@ -62,11 +65,45 @@ def test_a_saved_choice_model_offers_each_camp_its_own_movie(spark, table, histo
 
 
 def test_only_repeats_pull_a_prediction(table):
-    repeats = repeated_pairs(table(RATINGS, [(1, 1, 5, 1)] * 4 + [(1, 2, 5, 1)]))
+    pairs = table("user_id bigint, movie_id bigint, rating double, n_ratings bigint", [(1, 1, 5, 4), (1, 2, 5, 1)])
+    repeats = repeated_pairs(pairs)
     predictions = table("user_id bigint, movie_id bigint, pred double", [(1, movie, 3) for movie in (1, 2, 3)])
     assert rows(pull_towards_repeats(predictions, repeats, lam=1)) == [(1, 1, 4.5), (1, 2, 3), (1, 3, 3)]
 
 
-def test_rare_genres_share_the_last_slot(table):
-    names, slots = genre_slots(table("movie_id bigint, genres string", [(1, "a|B"), (2, "b|c|d"), (3, None)]), 3)
-    assert names == ["b", "a", OTHER_GENRES] and rows(slots.df) == [(1, [1, 0]), (2, [0, 2])]
+def test_updates_from_the_feed_beat_the_frozen_model_on_later_ratings(spark, test_data, tmp_path):
+    data, folder = f"{test_data}/sf0.01", OutputFolder(spark, tmp_path)
+    is_early = f"unix_seconds(received_at) < {FEED_START + 42 * DAY}"
+    FactorModel.fit(read_valid_ratings(spark, data)).save(folder)
+    start_factor_updates(replay_feed(data, folder).where(is_early), folder).awaitTermination()
+    later = read_table(spark, data, "rating_events").where(is_valid_rate()).where(f"NOT {is_early}")
+    models = FactorModel.load(folder), updated_model(folder)
+    frozen, updated = (evaluate(model.predict(later)).first().rmse for model in models)
+    assert updated < frozen
+
+
+def test_fits_that_do_not_settle_say_so(history, monkeypatch):
+    monkeypatch.setattr("halfstar.models.factors.MAX_PASSES", 2)
+    monkeypatch.setattr("halfstar.operators.eigen.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        FactorModel.fit(history)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        ChoiceModel.fit(history.select("user_id", "movie_id"), rank=3, tolerance=1e-6)
+
+
+def test_rare_genres_of_a_large_catalog_keep_their_own_features(table, history):
+    movies = [(m, ["Rare", "Rarer"][m % 2]) for m in range(N_MOVIES)]
+    movies += [(100 + m, "|".join(f"genre {i}" for i in range(300))) for m in range(N_MOVIES)]
+    model = FeatureModel.fit(history, table("movie_id bigint, genres string", movies))
+    assert likes(model, table(RATINGS, UNRATED)) == [True, False, False, True]
+
+
+@pytest.mark.parametrize(("n_tastes", "n_users"), [(1, 1), (1, 5), (2, 160), (8, 160)])
+def test_each_taste_gets_a_segment_however_few_or_rare_they_are(spark, tmp_path, n_tastes, n_users):
+    movies = [(m, None, f"rare {m // 10}") for m in range(80)]
+    movies += [(100 + m, None, "|".join(f"genre {i}" for i in range(300))) for m in range(11)]
+    ratings = [(user, 10 * (user % n_tastes) + m, None, None) for user in range(n_users) for m in range(10)]
+    ratings += [(user, 100, None, None) for user in range(n_users) if n_tastes > 1]
+    found = rows(taste_segments(spark, write_tables(tmp_path, ratings=ratings, movies=movies)))
+    assert len(found) == n_users
+    assert len({segment for _, _, segment in found}) == len({(u % n_tastes, s) for u, _, s in found}) == n_tastes
