@@ -5,7 +5,7 @@ the bins that hold the wanted ranks. The next pass looks only inside those, unti
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,22 @@ def order_statistics(
     return found
 
 
+def tally_sql(value: str, likely: Sequence[float], among: str = "true") -> str:
+    """An aggregate that counts the rows, and then those below and those up to each of some likely values."""
+    tests = (f"{value} {relation} {sql_number(one)}" for one in likely for relation in ("<", "<="))
+    return f"array({', '.join(f'count_if({among} AND {test})' for test in ('true', *tests))})"
+
+
+def tallied_quantiles(
+    tally: Sequence[int], likely: Sequence[float], probabilities: Sequence[float]
+) -> tuple[int, list[float]] | None:
+    """What ``quantiles`` gives, read off a tally without any pass; None unless every rank falls on a likely value."""
+    size, runs = tally[0], list(zip(likely, tally[1::2], tally[2::2], strict=True))
+    ranks = {end(1 + (size - 1) * p) for p in probabilities for end in (math.floor, math.ceil)}
+    found = {rank: one for rank in ranks for one, below, up_to in runs if below < rank <= up_to}
+    return _interpolate(size, found, probabilities) if len(found) == len(ranks) else None
+
+
 def quantiles(
     df: DataFrame, value: str, probabilities: Sequence[float], near: tuple[float, float]
 ) -> tuple[int, list[float]]:
@@ -56,12 +72,15 @@ def quantiles(
     ranks = [f"{end}(1 + (size - 1) * {sql_number(float(p))})" for p in probabilities for end in ("floor", "ceil")]
     found = order_statistics(df, value, ranks, near)
     size = max((span.size for span in found.values()), default=0)
+    return _interpolate(size, {rank: span.low for (_, rank), span in found.items()}, probabilities)
+
 
-    def interpolate(position: float) -> float:
-        below, above = found[0, math.floor(position)].low, found[0, math.ceil(position)].low
+def _interpolate(size: int, by_rank: Mapping[int, float], probabilities: Sequence[float]) -> tuple[int, list[float]]:
+    def at(position: float) -> float:
+        below, above = by_rank[math.floor(position)], by_rank[math.ceil(position)]
         return below + (above - below) * (position % 1)
 
-    return size, [interpolate(1 + (size - 1) * p) for p in probabilities if size]
+    return size, [at(1 + (size - 1) * p) for p in probabilities if size]
 
 
 def _bins_at_ranks(rows: DataFrame, ranks: Sequence[str], parents: list[Span]) -> dict[tuple[int, int], Span]:

@@ -19,14 +19,16 @@ from halfstar.errors import DataCheckError, check_count
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.functions.literals import named, sql_number
 from halfstar.operators.lookup import lookup
-from halfstar.operators.selection import Span, order_statistics, quantiles
-from halfstar.runtime.measured import measure
+from halfstar.operators.selection import Span, order_statistics, quantiles, tallied_quantiles, tally_sql
+from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import spill
 from halfstar.settings import HOLDOUT_FRACTION, MAX_RATING, MIN_RATING, SEED
 
 # The flag that tells why a drawn row went back, and the key that it tests.
 COVERED_KEYS = {"new_movie": "movie_id", "new_user": "user_id", "new_age": "years_to_rating"}
 
+_QUARTILES = (0, 0.25, 0.5, 0.75, 1)
+_HALF_STARS = [halves / 2 for halves in range(int(2 * MIN_RATING), int(2 * MAX_RATING) + 1)]
 _TICKET_DIGITS = 15
 _TICKETS = 16**_TICKET_DIGITS
 _DRAWN_ROWS_PER_TASK = 1_000_000
@@ -50,19 +52,22 @@ class Sampler:
     id_columns: Sequence[str] = ("user_id", "movie_id", "ts")
     seed: int = SEED
 
-    def issue_tickets(self, df: DataFrame, stages: Sequence[int]) -> DataFrame:
+    def issue_tickets(self, df: DataFrame, stages: Sequence[int]) -> Measured:
         """Store the rows with the leading digits of each stage's hash, so that no later pass hashes again.
 
-        The stored ``_serial`` tells identical rows apart, should a quota end among them.
+        The stored ``_serial`` tells identical rows apart, should a quota end among them. The ``tally`` of the target
+        by half stars, taken in the same pass, usually spares the one for its quartiles.
         """
         tickets = (f"{hex_digits_sql(self._digest(stage), 1, _TICKET_DIGITS)} AS _ticket{stage}" for stage in stages)
-        return spill(df.selectExpr("*", *tickets, "monotonically_increasing_id() AS _serial"))
+        ticketed = df.selectExpr("*", *tickets, "monotonically_increasing_id() AS _serial")
+        return measure(ticketed, store=spill, tally=tally_sql(self.target, _HALF_STARS))
 
-    def draw(self, ticketed: DataFrame, fraction: float, stage: int) -> Draw:
+    def draw(self, ticketed: DataFrame, tally: Sequence[int], fraction: float, stage: int) -> Draw:
         """Choose ``ceil(n * fraction)`` of each stratum's ``n`` rows."""
         if not 0 < fraction < 1:
             raise ValueError(f"fraction must lie strictly between 0 and 1, not {fraction}")
-        n_rows, quartiles = quantiles(ticketed, self.target, (0, 0.25, 0.5, 0.75, 1), (MIN_RATING, MAX_RATING))
+        known = tallied_quantiles(tally, _HALF_STARS, _QUARTILES)
+        n_rows, quartiles = known or quantiles(ticketed, self.target, _QUARTILES, (MIN_RATING, MAX_RATING))
         if not n_rows:
             return Draw("0", "false", 0, 0)
         breaks = sorted(set(quartiles))[1:-1]
@@ -125,6 +130,7 @@ class Holdout:
     returned: DataFrame
     n_kept: int
     n_returned: int
+    kept_tally: Sequence[int] = ()
 
 
 def _keys_only_in(rows: DataFrame, side: str, keys: Mapping[str, str]) -> DataFrame:
@@ -138,8 +144,13 @@ def _keys_only_in(rows: DataFrame, side: str, keys: Mapping[str, str]) -> DataFr
     )
 
 
-def repair_holdout(rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERED_KEYS) -> Holdout:
-    """Send back the drawn rows with a key that no undrawn row has. Each key is tested alone, and only once."""
+def repair_holdout(
+    rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERED_KEYS, target: str | None = None
+) -> Holdout:
+    """Send back the drawn rows with a key that no undrawn row has. Each key is tested alone, and only once.
+
+    A ``target`` is tallied over the kept rows.
+    """
     unseen = measure(_keys_only_in(rows, drawn, keys), weight="n", **{f: f"count_if(flag = '{f}')" for f in keys})
     flagged, flags = rows.where(drawn), dict.fromkeys(keys, "false")
     for flag, key in keys.items():
@@ -149,7 +160,10 @@ def repair_holdout(rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERE
     flagged = flagged.selectExpr(*rows.columns, *(f"{value} AS {flag}" for flag, value in flags.items()))
 
     goes_back = f"({' OR '.join(keys)})"
-    draw = measure(flagged, store=spill, n_kept=f"count_if(NOT {goes_back})", n_returned=f"count_if({goes_back})")
+    counts = {"n_kept": f"count_if(NOT {goes_back})", "n_returned": f"count_if({goes_back})"}
+    if target:
+        counts["kept_tally"] = tally_sql(target, _HALF_STARS, among=f"NOT {goes_back}")
+    draw = measure(flagged, store=spill, **counts)
     returned = draw.df.where(goes_back).coalesce(1 + draw.n_rows // _DRAWN_ROWS_PER_TASK)
     return Holdout(
         rest=rows.where(f"NOT ({drawn})").unionByName(returned.drop(*keys)),
@@ -164,8 +178,8 @@ def stratified_split(
 ) -> DataFrame:
     """Add each row's ``stratum`` and whether it is ``held_out``."""
     ticketed = sampler.issue_tickets(df, [stage])
-    draw = sampler.draw(ticketed, fraction, stage)
-    return ticketed.selectExpr(*df.columns, f"{draw.stratum} AS stratum", f"{draw.drawn} AS held_out")
+    draw = sampler.draw(ticketed.df, ticketed.totals["tally"], fraction, stage)
+    return ticketed.df.selectExpr(*df.columns, f"{draw.stratum} AS stratum", f"{draw.drawn} AS held_out")
 
 
 @dataclass(frozen=True)
@@ -196,16 +210,17 @@ def split_three_ways(
     keys: Mapping[str, str] = COVERED_KEYS,
 ) -> Splits:
     """Hold out validation rows from all of ``df``, then test rows from the rest, repairing each draw."""
-    rest = sampler.issue_tickets(df, [1, 2])
+    ticketed = sampler.issue_tickets(df, [1, 2])
+    rest, tally = ticketed.df, ticketed.totals["tally"]
     kept, returned, sizes = {}, [], {}
     for stage, (name, fraction) in enumerate({"validation": validation, "test": test}.items(), start=1):
-        draw = sampler.draw(rest, fraction, stage)
-        holdout = repair_holdout(rest, draw.drawn, keys)
+        draw = sampler.draw(rest, tally, fraction, stage)
+        holdout = repair_holdout(rest, draw.drawn, keys, sampler.target)
         check_count(f"kept and returned {name} rows", holdout.n_kept + holdout.n_returned, draw.n_drawn)
         kept[name] = holdout.kept.selectExpr(*df.columns)
         returned.append(holdout.returned.selectExpr(f"{stage} AS stage", *df.columns, *keys))
         sizes |= {name: holdout.n_kept, "train": draw.n_rows - holdout.n_kept}
-        rest = holdout.rest
+        rest, tally = holdout.rest, [n - gone for n, gone in zip(tally, holdout.kept_tally, strict=True)]
     return Splits(rest.selectExpr(*df.columns), returned=reduce(DataFrame.unionByName, returned), sizes=sizes, **kept)
 
 

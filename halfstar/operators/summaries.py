@@ -41,26 +41,32 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*keys).agg(*named(**{c: f"max({c})" for c in stacked.columns if c not in keys}))
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct values (null counting as one) and range.
+def profile(df: DataFrame, weight: str = "1") -> DataFrame:
+    """Per column: type, rows, nulls, exact distinct values (null counting as one) and range, all from one pass.
 
-    Each column is counted by itself, so a columnar source is still read only once in total.
+    Each row counts as often as the SQL ``weight`` says.
     """
+    names = [f"`{name}`" for name in df.columns]
+    counted = {f"_is_{i}": f"grouping({name}) = 0" for i, name in enumerate(names)}
+    by_value = df.selectExpr("*", f"{weight} AS _weight").groupingSets([[name] for name in names], *names)
+    values = by_value.agg(*named(_n="sum(_weight)", **counted))
 
-    def describe(column: StructField) -> DataFrame:
+    def describe(i: int, column: StructField) -> str:
         kind = "number" if isinstance(column.dataType, NumericType) else "text"
-        ends = {f"{end}_{kind}": f"{end}(value)" for end in ("min", "max")}
-        return count_by(df.selectExpr(f"`{column.name}` AS value"), "value").selectExpr(
+        ends = {f"{end}_{kind}": f"{end}({names[i]})" for end in ("min", "max")}
+        fields = (
             f"'{column.name}' AS column_name",
             f"'{column.dataType.simpleString()}' AS data_type",
-            "coalesce(sum(n), 0) AS n_rows",
-            "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_null",
-            "count(1) AS n_distinct",
+            f"coalesce(sum(_n) FILTER (WHERE _is_{i}), 0) AS n_rows",
+            f"coalesce(sum(_n) FILTER (WHERE _is_{i} AND {names[i]} IS NULL), 0) AS n_null",
+            f"count_if(_is_{i}) AS n_distinct",
             *(f"double({ends.get(name, 'NULL')}) AS {name}" for name in ("min_number", "max_number")),
             *(f"string({ends.get(name, 'NULL')}) AS {name}" for name in ("min_text", "max_text")),
         )
+        return f"struct({', '.join(fields)})"
 
-    return reduce(DataFrame.unionByName, map(describe, df.schema))
+    described = ", ".join(describe(i, column) for i, column in enumerate(df.schema))
+    return values.selectExpr(f"array({described}) AS columns").selectExpr("inline(columns)")
 
 
 def distinct_counts(df: DataFrame, columns: Mapping[str, str], subsets: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named
 from halfstar.functions.ratings import on_scale
 from halfstar.operators.correlation import corr_test
-from halfstar.operators.enrich import ENRICHED_COLUMNS, enrich, filter_popular
+from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
 from halfstar.operators.histogram import histograms
 from halfstar.operators.smoothing import smooth
 from halfstar.operators.summaries import activity, mean_by, profile, side_by_side, value_shares
@@ -53,8 +53,14 @@ def activity_histograms(spark: SparkSession, data_dir: str, bins: int = ACTIVITY
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each column of the enriched table: type, nulls, distinct values and range."""
-    return profile(enrich(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")))
+    """Describe each column of the enriched table: type, nulls, distinct values and range.
+
+    What depends on the movie alone is described from one row per movie, weighted by its number of ratings.
+    """
+    ratings = read_table(spark, data_dir, "ratings")
+    movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
+    of_movies = profile(movies.df.where("num_ratings_movie > 0"), weight="num_ratings_movie")
+    return profile(attach_movies(ratings, movies).drop(*movies.df.columns)).unionByName(of_movies)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.dates import epoch_date, rating_year
 from halfstar.functions.literals import sql_number
 from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.models.metrics import evaluate
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, movie_features
+from halfstar.operators.lookup import lookup
 from halfstar.operators.split import Sampler, Splits, split_three_ways
 from halfstar.runtime.measured import Measured
 from halfstar.runtime.scratch import frees_scratch
@@ -56,9 +58,19 @@ class Study:
 
     @classmethod
     def split(cls, ratings: DataFrame, valid: DataFrame, movies: Measured, seed: int, columns: Sequence[str]) -> Study:
-        """Enrich and split ``valid``, the usable rows of ``ratings``."""
-        enriched = attach_movies(valid, movies).selectExpr(*columns)
-        return cls(ratings, movies, split_three_ways(enriched, sampler=Sampler(seed=seed)), seed)
+        """Enrich and split ``valid``, the usable rows of ``ratings``.
+
+        The draws carry only what they need. The movie's other columns are looked up wherever a set is then read.
+        """
+        splits = split_three_ways(attach_movies(valid, movies).selectExpr(*SPLIT_COLUMNS), sampler=Sampler(seed=seed))
+        of_movie = [name for name in columns if name in movies.df.columns and name not in SPLIT_COLUMNS]
+
+        def widen(rows: DataFrame) -> DataFrame:
+            rows = lookup(rows, movies, "movie_id", of_movie) if of_movie else rows
+            return rows.withColumns({"rating_date": epoch_date(), "rating_year": rating_year()}).selectExpr(*columns)
+
+        widened = {name: widen(getattr(splits, name)) for name in splits.sizes}
+        return cls(ratings, movies, replace(splits, **widened), seed)
 
     def save(self, output: OutputFolder) -> None:
         """Publish ``splits`` with a folder per split, the ``returned`` rows and the ``movie_features``.
