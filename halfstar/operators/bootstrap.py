@@ -2,38 +2,40 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from fractions import Fraction
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named
+from halfstar.operators.lookup import shuffle_partitions
 
-# More copies of a row than this get one normal draw together in place of a Poisson draw each.
-_MANY_COPIES = 64
-_MAX_WEIGHT = 12
+# The copies of one row are dealt to tasks in runs of this length.
+COPIES_PER_RUN = 1000
 
 
 def _weight_sql() -> str:
-    """A resampling weight from ``luck``, a uniform 64-bit hash: by inversion, or by Box-Muller for many copies."""
-    below = accumulate(math.exp(-1) / math.factorial(weight) for weight in range(_MAX_WEIGHT))
-    steps = " ".join(f"WHEN luck < {int((share - 0.5) * 2**64)}L THEN {weight}" for weight, share in enumerate(below))
-    first, second = (f"(pmod({bits}, {1 << 32}) + 0.5D) / {1 << 32}" for bits in ("luck", "shiftright(luck, 32)"))
-    normal = f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
-    crowd = f"WHEN copies > {_MANY_COPIES} THEN greatest(0, floor(copies + 0.5D + sqrt(copies) * {normal}))"
-    return f"CASE {crowd} {steps} ELSE {_MAX_WEIGHT} END"
+    """A Poisson(1) weight from ``luck``, a uniform 64-bit hash, with a step for every weight that 64 bits can reach."""
+    inverse_e = sum(Fraction((-1) ** i, math.factorial(i)) for i in range(40))
+    below = accumulate(inverse_e / math.factorial(weight) for weight in count())
+    edges = list(takewhile(lambda edge: edge < 1 << 63, (round(share * 2**64) - (1 << 63) for share in below)))
+    steps = " ".join(f"WHEN luck < {edge}L THEN {weight}" for weight, edge in enumerate(edges))
+    return f"CASE {steps} ELSE {len(edges)} END"
 
 
 def bootstrap_means(df: DataFrame, value: str, identity: Sequence[str], n_resamples: int, seed: int) -> DataFrame:
     """``(resample, mean)`` of ``value``, each row counting a Poisson(1) number of times in each resample.
 
-    The weights are hashes of the ``identity`` columns, which must determine the value, so neither a rerun
-    nor another partitioning changes them. Copies of a row get independent weights.
+    The weights are hashes of the ``identity`` columns, which must determine the value, and of the row's number among
+    its copies. So neither a rerun nor another partitioning changes them.
     """
     return (
         df.groupBy(*identity)
         .agg(*named(copies="count(1)", value=f"max({value})"))
-        .selectExpr("*", f"explode(sequence(1, if(copies > {_MANY_COPIES}, 1, copies))) AS copy")
-        .selectExpr("copies", "value", f"xxhash64({seed}, copy, {', '.join(identity)}) AS row_hash")
+        .selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_RUN})) AS first")
+        .repartition(shuffle_partitions(df.sparkSession), *identity, "first")
+        .selectExpr("*", f"explode(sequence(first, least(copies, first + {COPIES_PER_RUN - 1}))) AS copy")
+        .selectExpr("value", f"xxhash64({seed}, copy, {', '.join(identity)}) AS row_hash")
         .selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
         .selectExpr("*", "xxhash64(row_hash, resample) AS luck")
         .selectExpr("resample", "value", f"{_weight_sql()} AS weight")

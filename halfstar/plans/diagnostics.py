@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import rating_year
 from halfstar.functions.literals import literal_table, named, sql_number
-from halfstar.functions.ratings import nearest_half_star
+from halfstar.functions.ratings import clamp, nearest_half_star
 from halfstar.models.bias import BiasModel
 from halfstar.models.metrics import evaluate, rmse_sql
 from halfstar.operators.bootstrap import bootstrap_means
 from halfstar.operators.enrich import movie_features, with_group_count
 from halfstar.operators.lookup import key_counts
+from halfstar.operators.selection import order_statistics
 from halfstar.operators.summaries import side_by_side
 from halfstar.plans.study import MODEL_COLUMNS, Study
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import checkpoint, frees_scratch
-from halfstar.settings import LAMBDA, SEED
+from halfstar.runtime.scratch import checkpoint, frees_scratch, spill
+from halfstar.settings import LAMBDA, MAX_RATING, MIN_RATING, SEED
+from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -113,6 +115,48 @@ def bootstrap_rmse_interval(
     return side_by_side([exact, means.select(*named(ci_low=low, ci_high=high))])
 
 
+@frees_scratch
+def prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    percent: int = 90,
+    lam: float = LAMBDA,
+    seed: int = SEED,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Give each validation prediction a range that should hold the rating ``percent`` times in a hundred.
+
+    Rows are grouped by the powers of ten of their user's and their movie's train rows. A group's margin is the
+    conformal quantile of its absolute test errors, or the whole scale if those are too few. Publishes the
+    ``intervals``, and their ``coverage`` per group and, under null levels, overall.
+    """
+    splits = Study.read(spark, data_dir, seed, splits_dir).splits
+    model = BiasModel.fit(splits.train, lam=lam)
+    rows = model.predict(splits.labelled(["test", "validation"]))
+    for entity in ("user", "movie"):
+        rows = with_group_count(rows, f"{entity}_id", f"n_{entity}", model.tables[entity])
+    n_levels = len(str(model.n))
+    group = f"{n_levels} * (length(n_user) - 1) + length(n_movie) - 1"
+    levels = {f"{entity}_level": f"bigint(rpad('1', length(n_{entity}), '0'))" for entity in ("user", "movie")}
+    scored = spill(rows.select(*RATINGS.names, *named(**levels, level_group=group), "pred", "split"))
+
+    whole_scale, rank = MAX_RATING - MIN_RATING, f"({percent} * (size + 1) + 99) div 100"
+    test = scored.where("split = 'test'")
+    found = order_statistics(test, "abs(pred - rating)", [rank], (0.0, whole_scale), "level_group", n_levels**2)
+    margins = {number: span.low for (number, _), span in found.items()}
+    listed = ", ".join(sql_number(margins.get(number, whole_scale)) for number in range(n_levels**2))
+    intervals = (
+        scored.where("split = 'validation'")
+        .selectExpr("* EXCEPT (split, level_group)", f"array({listed})[level_group] AS margin")
+        .withColumns({"low": clamp("pred - margin"), "high": clamp("pred + margin")})
+    )
+    held = named(n="count(1)", share_inside="avg(int(rating BETWEEN low AND high))")
+    coverage = intervals.groupBy(*levels).agg(*held).unionByName(intervals.agg(*held), allowMissingColumns=True)
+    tables = {"intervals": Write(intervals, expected_rows=splits.sizes["validation"]), "coverage": coverage}
+    return OutputFolder(spark, output).publish("intervals", **tables).read("intervals")
+
+
 @frees_scratch
 def train_only_popularity(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
