@@ -18,8 +18,9 @@ from halfstar.functions.literals import named
 from halfstar.operators.arrays import flat
 from halfstar.operators.blocks import PAIRS_PER_BLOCK, count_blocks, group_by_block
 from halfstar.operators.lookup import lookup
+from halfstar.operators.ranking import with_position
 from halfstar.operators.summaries import count_by
-from halfstar.runtime.measured import measure
+from halfstar.runtime.measured import Measured, measure
 
 MOVIES_PER_BAND = 1500
 RATINGS_PER_TASK = 32_000_000
@@ -35,6 +36,7 @@ def common_rater_sums(
     value: str | None = None,
     min_common: int = 1,
     min_raters: int = 1,
+    min_share: float = 0.0,
     movies_per_band: int = MOVIES_PER_BAND,
     ratings_per_task: int = RATINGS_PER_TASK,
 ) -> DataFrame:
@@ -43,31 +45,37 @@ def common_rater_sums(
     ``pairs`` has one row per ``(user_id, movie_id)`` and is read twice. The result has ``movie_x``,
     ``movie_y`` (in either order), their audiences ``n_x`` and ``n_y``, and ``n_common``. With a ``value``
     column it also has the sums ``xy``, ``xx`` and ``yy`` of the common raters' values multiplied.
+
+    Pairs whose common raters are under ``min_share`` of either audience may be left out. The bands then go by
+    audience size, and tiles of very unequal bands are never computed.
     """
     audiences = measure(count_by(pairs, "movie_id").where(f"n >= {max(min_common, min_raters)}"), weight="n")
-    n_pairs = audiences.totals["weight_sum"]
     n_bands = max(1, math.ceil(audiences.n_rows / movies_per_band))
-    n_blocks = count_blocks(pairs.sparkSession, n_pairs, min(PAIRS_PER_BLOCK, ratings_per_task))
+    places = _deal_by_size(audiences, movies_per_band) if min_share else _deal_evenly(audiences, n_bands)
+    # The catalog bounds this matrix of audiences by band and slot.
+    sizes, dealt = np.zeros((n_bands, places.totals["side"]), np.int64), places.df.toArrow()
+    sizes[flat(dealt["band"]), flat(dealt["slot"])] = flat(dealt["n"])
+    needed = np.where(sizes > 0, np.maximum(min_common, np.floor(min_share * sizes)), np.inf)
+    can_meet = sizes.max(axis=1)[:, None] >= needed.min(axis=1)
+
+    n_blocks = count_blocks(pairs.sparkSession, sizes.sum(), min(PAIRS_PER_BLOCK, ratings_per_task))
     n_tiles, cores = n_bands * (n_bands + 1) // 2, pairs.sparkSession.sparkContext.defaultParallelism
-    n_shards = min(n_blocks, max(1, cores // n_tiles // 2, math.ceil(2 * n_pairs / n_bands / ratings_per_task)))
-    banded = audiences.df.selectExpr("*", f"int(pmod(xxhash64(movie_id), {n_bands})) AS band")
-    places = measure(
-        banded.selectExpr("*", "row_number() OVER (PARTITION BY band ORDER BY movie_id) - 1 AS slot"),
-        weight="n",
-        side="coalesce(max(slot), 0) + 1",
-    )
+    n_shards = min(n_blocks, max(1, cores // n_tiles // 2, math.ceil(2 * sizes.sum(axis=1).max() / ratings_per_task)))
 
     placed = lookup(pairs, places, "movie_id", ["band", "slot"], "inner")
     entries = placed.selectExpr("user_id", "band", "slot", *([f"double({value}) AS value"] if value else []))
     strips = ", ".join(f"{name}_{end} binary" for end in "xy" for name in _STRIPS)
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _tile_shares(batches, can_meet)
+
     blocks = group_by_block(entries, n_blocks)
-    shares = blocks.applyInArrow(_tile_shares, f"block int, band_x int, band_y int, {strips}")
+    shares = blocks.applyInArrow(cut_up, f"block int, band_x int, band_y int, {strips}")
 
     sums = ["xy", "xx", "yy"] if value else []
-    side, task_minimum = places.totals["side"], min_common if n_shards == 1 else 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _tile_totals(batches, side, sums, task_minimum)
+        yield _tile_totals(batches, sums, sizes, needed, is_whole=n_shards == 1)
 
     work = f"(band_y * (band_y + 1L) div 2 + band_x) * {n_shards} + block % {n_shards}"
     n_tasks = min(n_tiles * n_shards, n_blocks * n_bands)
@@ -88,7 +96,21 @@ def common_rater_sums(
     return totals.drop(*_CELL)
 
 
-def _tile_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_evenly(audiences: Measured, n_bands: int) -> Measured:
+    banded = audiences.df.selectExpr("*", f"int(pmod(xxhash64(movie_id), {n_bands})) AS band")
+    return _places(banded.selectExpr("*", "row_number() OVER (PARTITION BY band ORDER BY movie_id) - 1 AS slot"))
+
+
+def _deal_by_size(audiences: Measured, movies_per_band: int) -> Measured:
+    place = f"int(position div {movies_per_band}) AS band", f"int(position % {movies_per_band}) AS slot"
+    return _places(with_position(audiences.df, ["n", "movie_id"]).selectExpr("movie_id", "n", *place))
+
+
+def _places(movies: DataFrame) -> Measured:
+    return measure(movies, weight="n", side="coalesce(max(slot), 0) + 1")
+
+
+def _tile_shares(batches: Iterator[pa.RecordBatch], can_meet: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut a block of users into one packed row per tile, with the strips of those who rated in both its bands."""
     block = pa.Table.from_batches(batches)
     band, user = flat(block["band"]), flat(block["user_id"])
@@ -99,7 +121,7 @@ def _tile_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: (entries, *np.unique(user[entries], return_counts=True))
         for number, entries in zip(bands, np.split(order, starts[1:]), strict=True)
     }
-    for x, y in combinations_with_replacement(bands, 2):
+    for x, y in (tile for tile in combinations_with_replacement(bands, 2) if can_meet[tile]):
         in_both = np.intersect1d(strips[x][1], strips[y][1], assume_unique=True)
         if not in_both.size:
             continue
@@ -113,8 +135,11 @@ def _tile_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(row)
 
 
-def _tile_totals(batches: Iterator[pa.RecordBatch], side: int, sums: list[str], minimum: int) -> pa.RecordBatch:
-    """Add up one tile's packed rows, and return its cells with at least ``minimum`` common raters."""
+def _tile_totals(
+    batches: Iterator[pa.RecordBatch], sums: list[str], sizes: np.ndarray, needed: np.ndarray, is_whole: bool
+) -> pa.RecordBatch:
+    """Add up one tile's packed rows, and return the cells that have, or with other shards may have, what is needed."""
+    side = sizes.shape[1]
     counts = np.zeros(side * side, dtype=np.int64)
     totals = {name: np.zeros(side * side) for name in sums}
     for share in (row for batch in batches for row in batch.to_pylist()):
@@ -127,7 +152,10 @@ def _tile_totals(batches: Iterator[pa.RecordBatch], side: int, sums: list[str],
                 of_x, of_y = x["values"][at_x], y["values"][at_y]
                 for name, product in (("xy", of_x * of_y), ("xx", of_x * of_x), ("yy", of_y * of_y)):
                     np.add.at(totals[name], cells, product)
-    cells = np.flatnonzero(counts >= minimum).astype(np.int32)
+    cells = np.flatnonzero(counts).astype(np.int32)
+    x, y = (share["band_x"], cells // side), (share["band_y"], cells % side)
+    most = counts[cells] if is_whole else np.minimum(sizes[x], sizes[y])
+    cells = cells[most >= np.maximum(needed[x], needed[y])]
     if share["band_x"] == share["band_y"]:
         cells = cells[cells // side < cells % side]
     return pa.record_batch(

@@ -1,4 +1,4 @@
-"""Approximate nearest users by Jaccard similarity, in time linear in the number of users.
+"""Approximate nearest users by Jaccard similarity, without comparing all pairs.
 
 Users are sorted by a few MinHash values, which puts similar ones near each other, and are compared exactly
 within short runs of that order. Several independent orders make up for the neighbours that one of them
@@ -11,73 +11,106 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named
-from halfstar.operators.arrays import best_columns, flat, lengths
-from halfstar.operators.ranking import top_k
-from halfstar.runtime.measured import measure
+from halfstar.operators.arrays import flat, lengths
+from halfstar.operators.lookup import shuffle_partitions
+from halfstar.operators.ranking import top_k, with_position
+from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.scratch import spill
 
 ORDERS = 10
+MAX_ORDERS = 1000
 RUN_LENGTH = 400
+MIN_QUALITY = 0.9
+N_PROBES = 128
 _HASHES_PER_ORDER = 3
-_RUNS_PER_TASK = 500
+_USERS_AT_ONCE = 1024
 _MOVIES_AT_ONCE = 8192
+_NEIGHBOURS = "user_id bigint, neighbour_id bigint, jaccard double"
 
 
 def similar_users(
-    ratings: DataFrame, k: int, min_movies: int, seed: int, orders: int = ORDERS, run_length: int = RUN_LENGTH
+    ratings: DataFrame,
+    k: int,
+    min_movies: int,
+    seed: int,
+    min_quality: float = MIN_QUALITY,
+    orders: int = ORDERS,
+    run_length: int = RUN_LENGTH,
 ) -> DataFrame:
     """``(user_id, place, neighbour_id, jaccard)`` among users with ``min_movies`` distinct movies or more.
 
-    The choice of neighbours is approximate, but each ``jaccard`` is exact and above 0. Where the runs are cut
-    depends on Spark's range partitioning, so a rerun may choose a few other neighbours.
+    The choice of neighbours is approximate but repeatable, and each ``jaccard`` is exact and above 0. The effort
+    follows the data: a few probe users are compared with everyone, and ``orders`` more are tried until the probes'
+    lists reach ``min_quality`` times the summed similarity of their true ones.
     """
-    minima = {
-        f"order{order}": [f"min(xxhash64(movie_id, {seed}, {order}, {i}))" for i in range(_HASHES_PER_ORDER)]
-        for order in range(orders)
-    }
-    signatures = {name: f"array({', '.join(hashes)})" for name, hashes in minima.items()}
-    users = ratings.groupBy("user_id").agg(*named(movies="collect_set(movie_id)", **signatures))
-    active = measure(users.where(f"size(movies) >= {min_movies}"))
-
-    n_runs = orders * active.n_rows / run_length
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, math.ceil(n_runs / _RUNS_PER_TASK), min(cores, int(n_runs // 4)))
-    keys = ["ordering", "signature", "shuffle"]
-    ordered = (
-        active.df.selectExpr("user_id", "movies", f"posexplode(array({', '.join(minima)})) AS (ordering, signature)")
-        .selectExpr("*", "xxhash64(user_id, ordering) AS shuffle")
-        .repartitionByRange(n_tasks, *keys)
-        .sortWithinPartitions(*keys)
-        .select("ordering", "user_id", "movies")
-    )
+    users = ratings.groupBy("user_id").agg(*named(movies="collect_set(movie_id)"))
+    active = measure(users.where(f"size(movies) >= {min_movies}"), store=spill)
+    probes = active.df.orderBy(F.expr(f"xxhash64(user_id, {seed})")).limit(N_PROBES).toArrow()
 
-    def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, size in zip(*np.unique(flat(batch["ordering"]), return_index=True, return_counts=True)[1:]):
-                for run in np.array_split(np.arange(start, start + size), math.ceil(size / run_length)):
-                    yield _nearest_within(batch.slice(run[0], len(run)), k)
-
-    candidates = ordered.mapInArrow(compare_runs, "user_id bigint, neighbour_id bigint, jaccard double")
-    best = top_k(candidates.repartition("user_id").distinct(), ["user_id"], "jaccard DESC, neighbour_id", k)
-    return best.select("user_id", "place", "neighbour_id", "jaccard")
-
-
-def _nearest_within(run: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each user's best ``k`` of a run, from a dense product over the movies that several of them rated."""
-    users, sizes = flat(run["user_id"]), lengths(run["movies"])
-    _, movie, n_raters = np.unique(flat(run["movies"]), return_inverse=True, return_counts=True)
-    is_shared = n_raters > 1
-    owner = np.repeat(np.arange(len(users)), sizes)[is_shared[movie]]
-    column = (np.cumsum(is_shared) - 1)[movie[is_shared[movie]]]
-
-    common = np.zeros((len(users), len(users)))
-    for first in range(0, is_shared.sum(), _MOVIES_AT_ONCE):
-        within = (column >= first) & (column < first + _MOVIES_AT_ONCE)
-        rated = np.zeros((len(users), column[within].max() - first + 1), dtype=np.float32)
-        rated[owner[within], column[within] - first] = 1
-        common += rated @ rated.T
-    np.fill_diagonal(common, 0)
-    jaccard = np.where(common > 0, common / (sizes[:, None] + sizes - common), -np.inf)
-    rows, columns = best_columns(jaccard, k)
-    return pa.record_batch({"user_id": users[rows], "neighbour_id": users[columns], "jaccard": jaccard[rows, columns]})
+            for start in range(0, len(batch), _USERS_AT_ONCE):
+                yield from _nearest(probes, batch.slice(start, _USERS_AT_ONCE), k).to_batches()
+
+    def best_of(candidates: DataFrame) -> Measured:
+        lists = top_k(candidates, ["user_id"], "jaccard DESC, neighbour_id", k)
+        is_probe = f"user_id IN ({', '.join(map(str, probes['user_id'].to_pylist())) or 'NULL'})"
+        return measure(lists, store=spill, probed=f"round(coalesce(sum(if({is_probe}, jaccard, 0D)), 0D), 9)")
+
+    wanted = min_quality * best_of(active.df.mapInArrow(with_probes, _NEIGHBOURS)).totals["probed"]
+    best = None
+    for first in range(0, MAX_ORDERS, orders):
+        found = _compare_runs(active, range(first, first + orders), run_length, k, seed)
+        found = found.unionByName(best.df.drop("place")) if best else found
+        best = best_of(found.repartition("user_id").distinct())
+        if best.totals["probed"] >= wanted:
+            return best.df.select("user_id", "place", "neighbour_id", "jaccard")
+    raise ArithmeticError(f"the lists did not reach a quality of {min_quality} in {MAX_ORDERS} orders")
+
+
+def _compare_runs(users: Measured, orders: range, run_length: int, k: int, seed: int) -> DataFrame:
+    """Each user's best ``k`` in their run of each order. Runs are cut by position, whatever the partitioning."""
+
+    def signature(order: int) -> str:
+        hashes = (f"xxhash64(movie, {seed}, {order}, {i})" for i in range(_HASHES_PER_ORDER))
+        return f"array({', '.join(f'array_min(transform(movies, movie -> {one}))' for one in hashes)})"
+
+    signatures = f"stack({len(orders)}, {', '.join(f'{i}, {signature(i)}' for i in orders)}) AS (ordering, signature)"
+    entries = spill(users.df.selectExpr("user_id", signatures).selectExpr("*", "xxhash64(user_id, ordering) AS luck"))
+    n_runs = math.ceil(users.n_rows / run_length)
+    runs = with_position(entries, ["ordering", "signature", "luck", "user_id"]).selectExpr(
+        "user_id", f"cast(position AS decimal(19)) * {n_runs} div {max(users.n_rows, 1)} AS run"
+    )
+    members = runs.join(users.df, "user_id").repartition(shuffle_partitions(runs.sparkSession), "run")
+    return members.groupBy("run").applyInArrow(lambda run: _nearest(run, run, k), _NEIGHBOURS)
+
+
+def _nearest(askers: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    """Each asker's best ``k`` others, the smaller id first on ties, from a dense product over the movies in common."""
+    others = others.sort_by("user_id")
+    movies = np.intersect1d(flat(askers["movies"]), flat(others["movies"]))
+    common = np.zeros((len(askers), len(others)))
+    for first in range(0, len(movies), _MOVIES_AT_ONCE):
+        part = movies[first : first + _MOVIES_AT_ONCE]
+        common += _incidence(askers, part) @ _incidence(others, part).T
+
+    users, neighbours = flat(askers["user_id"]), flat(others["user_id"])
+    common[users[:, None] == neighbours] = 0
+    jaccard = common / (lengths(askers["movies"])[:, None] + lengths(others["movies"]) - common)
+    best = np.argsort(-jaccard, axis=1, kind="stable")[:, :k]
+    rows, places = np.nonzero(np.take_along_axis(jaccard, best, axis=1))
+    columns = best[rows, places]
+    return pa.table({"user_id": users[rows], "neighbour_id": neighbours[columns], "jaccard": jaccard[rows, columns]})
+
+
+def _incidence(users: pa.Table | pa.RecordBatch, movies: np.ndarray) -> np.ndarray:
+    """Whether each user has rated each of some sorted movies."""
+    rated, owners = flat(users["movies"]), np.repeat(np.arange(len(users)), lengths(users["movies"]))
+    columns = np.searchsorted(movies, rated)
+    is_listed = movies.take(columns, mode="clip") == rated
+    matrix = np.zeros((len(users), len(movies)), np.float32)
+    matrix[owners[is_listed], columns[is_listed]] = 1
+    return matrix

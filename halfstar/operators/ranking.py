@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.literals import named
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.scratch import spill
 
 # Scores are compared at this many decimals, so that summation noise cannot decide a tie.
 SCORE_DECIMALS = 9
@@ -30,6 +31,15 @@ def top_k(df: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
     return placed.where(f"place <= {k}")
 
 
+def with_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 0, in an order without ties. Only the partitions' sizes meet in one task."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = spill(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"))
+    parts = numbered.groupBy("_part").agg(*named(n="count(1)", first="min(_id)"))
+    shifts = measure(parts.selectExpr("_part", "n", "sum(n) OVER (ORDER BY _part) - n - first AS _shift"), weight="n")
+    return lookup(numbered, shifts, "_part", ["_shift"]).selectExpr(*df.columns, "_id + _shift AS position")
+
+
 def first_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """For each row of ``users``, the ``k`` movies of highest ``merit`` that have no ``seen`` row with that user.
 

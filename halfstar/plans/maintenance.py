@@ -140,7 +140,7 @@ def merge_movie_catalog(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def add_movie_ratings(folder: OutputFolder, ratings: DataFrame, period: str, lam: float = LAMBDA) -> None:
-    """Fold a period's ratings into the stored ``movie_stats``, in place of any that were added under its name before."""
+    """Fold a period's ratings into the stored ``movie_stats``, in place of any added under its name before."""
     increments = ratings.withColumn("valid", on_scale()).selectExpr(
         "movie_id",
         "1L AS num_ratings_movie",

@@ -1,19 +1,23 @@
 """Which movies, and which users, belong together."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.vectors import dot_sql
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FIT_TOLERANCE, FactorModel
 from halfstar.models.neighbours import NeighbourModel
 from halfstar.operators.components import connected_components, relabel
 from halfstar.operators.cooccurrence import common_rater_sums
+from halfstar.operators.itemsets import frequent_sets
 from halfstar.operators.lookup import lookup
 from halfstar.operators.matching import best_matches
-from halfstar.operators.minhash import similar_users
+from halfstar.operators.minhash import MIN_QUALITY, similar_users
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint, frees_scratch, spill
-from halfstar.settings import SEED
+from halfstar.settings import LAMBDA, LIKED_FROM, SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -32,16 +36,20 @@ def neighbour_predictions(spark: SparkSession, data_dir: str, k: int = 20, min_c
     return predictions.select("request_id", "pred_base", "n_neighbours", "pred")
 
 
-def movie_factor_neighbours(spark: SparkSession, data_dir: str, k: int = 10, seed: int = SEED) -> DataFrame:
-    """List each movie's nearest movies by the cosine of their learned factors, for "more like this" suggestions.
+@frees_scratch
+def movie_factor_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, tolerance: float = FIT_TOLERANCE, seed: int = SEED
+) -> DataFrame:
+    """List each movie's nearest movies by their learned factors, for "more like this" suggestions.
 
-    Unlike ``similar_movies``, it needs no common raters, so every rated movie gets a list.
+    The similarity is the factors' cosine, shrunk for either movie by ``n / (n + lambda)``, since the direction of a
+    barely rated one is mostly noise. Unlike ``similar_movies`` it needs no common raters, so every movie gets a list.
     """
-    model = FactorModel.fit(read_valid_ratings(spark, data_dir), seed=seed)
-    length = f"sqrt({dot_sql('factors', 'factors', model.settings.rank)})"
-    unit = f"transform(factors, entry -> coalesce(try_divide(entry, {length}), 0D)) AS vector"
-    queries = model.movies.select("movie_id AS query_id", unit, "array(movie_id) AS excluded")
-    nearest = best_matches(queries, model.movies.select("movie_id", unit), k)
+    model = FactorModel.fit(read_valid_ratings(spark, data_dir), tolerance=tolerance, seed=seed)
+    length = f"sqrt({dot_sql('factors', 'factors', model.settings.rank)}) * (n + {sql_number(LAMBDA)}) / n"
+    shrunk = f"transform(factors, entry -> coalesce(try_divide(entry, {length}), 0D)) AS vector"
+    queries = model.movies.select("movie_id AS query_id", shrunk, "array(movie_id) AS excluded")
+    nearest = best_matches(queries, model.movies.select("movie_id", shrunk), k)
     return nearest.toDF("movie_id", "place", "neighbour_id", "similarity")
 
 
@@ -51,11 +59,11 @@ def approx_audience_overlap(
 ) -> DataFrame:
     """Find the pairs of movies, such as sequels, that are rated by largely the same people.
 
-    Counting the overlaps in tiles is cheap enough that no pair has to be missed.
+    No pair is missed: the only ones not counted are those whose audiences differ too much in size to qualify.
     """
     pairs = spill(read_table(spark, data_dir, "ratings").select("user_id", "movie_id").distinct())
     min_common = max(1, int(min_jaccard * min_audience))
-    overlaps = common_rater_sums(pairs, min_common=min_common, min_raters=min_audience).selectExpr(
+    overlaps = common_rater_sums(pairs, None, min_common, min_audience, min_share=min_jaccard).selectExpr(
         "least(movie_x, movie_y) AS movie_a",
         "greatest(movie_x, movie_y) AS movie_b",
         "n_common",
@@ -64,11 +72,48 @@ def approx_audience_overlap(
     return checkpoint(overlaps.where(f"jaccard >= {sql_number(min_jaccard)}"))
 
 
+@frees_scratch
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, k: int = 5, min_movies: int = 20, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    min_movies: int = 20,
+    min_quality: float = MIN_QUALITY,
+    seed: int = SEED,
+) -> DataFrame:
+    """Find for every active user a few others who rate much the same movies, without comparing all pairs.
+
+    The search goes on until, for a sample of users, it has ``min_quality`` of the best possible summed similarity.
+    """
+    return similar_users(read_table(spark, data_dir, "ratings", spread=True), k, min_movies, seed, min_quality)
+
+
+@frees_scratch
+def liked_together_rules(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001, min_users: int = 10
 ) -> DataFrame:
-    """Find for every active user a few others who rate much the same movies, without comparing all pairs."""
-    return similar_users(read_table(spark, data_dir, "ratings", spread=True), k, min_movies, seed)
+    """Mine rules such as "people who liked these movies also liked that one", over sets of any size.
+
+    A set counts if at least ``min_users``, and ``min_share`` of all who like any movie, like all of it. Each member
+    gives a rule from the others (``liked_ids``), with its ``confidence`` and its ``lift`` over the movie's own share.
+    """
+    liked = read_valid_ratings(spark, data_dir).where(f"rating >= {LIKED_FROM}")
+    pairs = spill(liked.select("user_id", "movie_id").distinct())
+    n_likers = pairs.select("user_id").distinct().count()
+    sets = measure(frequent_sets(pairs, max(min_users, math.ceil(n_likers * Fraction(str(min_share))))))
+    rules = (
+        sets.df.where("size(movies) > 1")
+        .selectExpr("n AS n_users", "movies", "explode(movies) AS movie_id")
+        .selectExpr("n_users", "movie_id", "array_remove(movies, movie_id) AS movies")
+    )
+    singles = sets.where("size(movies) = 1").select("movies[0] AS movie_id", "n AS n_movie")
+    return lookup(lookup(rules, sets, "movies"), singles, "movie_id").selectExpr(
+        "array_join(movies, ',') AS liked_ids",
+        "movie_id",
+        "n_users",
+        "n_users / n AS confidence",
+        f"(n_users / n) / (n_movie / {n_likers}) AS lift",
+    )
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

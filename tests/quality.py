@@ -3,6 +3,7 @@
 Each takes the job's result and its data folder. Accuracy is only demanded of data large enough to show it.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 
@@ -248,6 +249,7 @@ def movie_factor_neighbours(found, data_dir):
     # The model never sees genres, yet well-known movies' neighbours should share one more often than by chance.
     genres = query(data_dir, "WITH $catalog SELECT * FROM movie_genres").groupby("movie_id").genre.agg(set).to_dict()
     known = found[found.movie_id.isin(movies.movie_id[movies.n >= 50])]
+    assert known.neighbour_id.isin(movies.movie_id[movies.n <= 2]).mean() <= 0.02
 
     def sharing(neighbours):
         return np.mean([bool(genres.get(a, set()) & genres.get(b, set())) for a, b in zip(known.movie_id, neighbours)])
@@ -257,6 +259,26 @@ def movie_factor_neighbours(found, data_dir):
     return shares
 
 
+@check
+def liked_together_rules(found, data_dir):
+    likes = query(data_dir, "SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating BETWEEN 4 AND 5")
+    n_likers, counts = likes.user_id.nunique(), {}
+    fans = {(movie,): set(users) for movie, users in likes.groupby("movie_id").user_id}
+    while fans := {movies: users for movies, users in fans.items() if len(users) >= max(10, n_likers / 1000)}:
+        counts |= {movies: len(users) for movies, users in fans.items()}
+        families = (itertools.combinations(sets, 2) for _, sets in itertools.groupby(fans, lambda movies: movies[:-1]))
+        fans = {a + b[-1:]: fans[a] & fans[b] for siblings in families for a, b in siblings}
+    expected = {}
+    for movies, n in counts.items():
+        for place, movie in enumerate(movies if len(movies) > 1 else ()):
+            others = movies[:place] + movies[place + 1 :]
+            confidence = n / counts[others]
+            expected[",".join(map(str, others)), movie] = n, confidence, confidence * n_likers / counts[(movie,)]
+    keys = list(zip(found.liked_ids, found.movie_id, strict=True))
+    assert sorted(keys) == sorted(expected)
+    np.testing.assert_allclose(found.iloc[:, 2:], np.reshape([expected[key] for key in keys], (-1, 3)))
+
+
 def _beats_bias_model(found, data_dir, by):
     validation = query(data_dir, "WITH $final_model SELECT * FROM scored WHERE split = 'validation'")
     n_train = query(data_dir, "WITH $splits SELECT count(*) AS n FROM splits WHERE split = 'train'").n[0]

@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from halfstar.models.bias import BiasModel
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.blocks import user_blocks
+from halfstar.operators.bootstrap import bootstrap_means
 from halfstar.operators.components import connected_components
 from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.lookup import lookup
@@ -73,6 +75,28 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark, table, no_broad
     assert len(tasks) == 3000 and max(Counter(tasks).values()) < 1500
 
 
+def test_requests_of_signed_out_and_unseen_users_are_spread_over_tasks(spark, table, no_broadcasts):
+    history = table("user_id bigint, rating double", [(user, 1 + user % 5) for user in range(300)])
+    model = BiasModel.fit(history, {"user": "user_id"}, lam=0)
+    user = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 300 END AS user_id"
+    requests = spark.range(0, 9000, 1, 4).selectExpr("id AS request_id", user)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        scored = rows(model.predict(requests, fallback=True).selectExpr("request_id", "pred", "spark_partition_id()"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert [pred for _, pred, _ in scored] == [1 + i % 5 if i % 3 == 2 else 3 for i in range(9000)]
+    assert max(Counter(task for _, _, task in scored).values()) < 2 * 9000 / 8
+
+
+def test_every_copy_of_a_row_gets_its_own_bootstrap_weight(spark, monkeypatch):
+    values = spark.range(6000).selectExpr("id % 2 AS x")
+    means = rows(bootstrap_means(values, "x", ["x"], 400, seed=1))
+    assert np.std([mean for _, mean in means]) == pytest.approx(0.5 / 6000**0.5, rel=0.15)
+    monkeypatch.setattr("halfstar.operators.bootstrap.COPIES_PER_RUN", 7)
+    assert rows(bootstrap_means(values.repartition(5), "x", ["x"], 400, seed=1)) == means
+
+
 def test_the_whole_study_works_without_broadcasting_any_table(spark, odd_data, no_broadcasts):
     assert_same_rows(validation_rmse(spark, odd_data).toArrow(), run_sql(odd_data, statements()["validation_rmse"]))
 
@@ -125,6 +149,15 @@ def test_common_rater_sums_over_many_tiles_and_shards(pair_table, monkeypatch):
         np.testing.assert_allclose((row.n_common, row.xy, aa, bb), expected[a, b])
 
 
+@pytest.mark.parametrize("ratings_per_task", [60, 10**6])
+def test_skipping_unequal_audiences_loses_no_close_pair(pair_table, ratings_per_task):
+    sizes = [1 + movie * movie // 4 for movie in range(20)]
+    pairs = pair_table({(user, movie): 0.0 for movie, size in enumerate(sizes) for user in range(size)})
+    sums = common_rater_sums(pairs, min_share=0.5, movies_per_band=4, ratings_per_task=ratings_per_task)
+    found = {tuple(sorted((row.movie_x, row.movie_y))): row.n_common for row in sums.collect()}
+    assert found == {(a, b): sizes[a] for a, b in combinations(range(20), 2) if sizes[a] >= sizes[b] // 2}
+
+
 def test_block_products_equal_the_dense_product_and_leave_the_blocks_in_place(table, pair_table, no_broadcasts):
     pairs = random_pairs(50, 12)
     matrix, vectors = np.zeros((50, 12)), np.random.default_rng(0).normal(size=(12, 3))
@@ -179,6 +212,18 @@ def test_a_crowd_of_identical_users_is_compared_in_short_runs(table):
     ]
 
 
+def test_similar_users_are_repeatable_and_searched_until_they_are_good_enough(table):
+    draw = random.Random(6)
+    sets = [set(draw.sample(range(40), 8)) for _ in range(120)]
+    ratings = table("user_id bigint, movie_id bigint", [(user, m) for user, own in enumerate(sets) for m in own])
+    first, again = (
+        rows(similar_users(df, k=2, min_movies=3, seed=1, orders=8, run_length=8))
+        for df in (ratings, ratings.repartition(7))
+    )
+    best = sum(sum(sorted(len(a & b) / len(a | b) for b in sets if b is not a)[-2:]) for a in sets)
+    assert first == again and sum(row[3] for row in first) >= 0.9 * best
+
+
 def test_long_chains_become_single_components(table):
     shuffled = random.Random(2).sample(range(100, 164), 64)
     edges = [(i, i + 1) for i in range(40)] + list(zip(shuffled, shuffled[1:])) + [(500, 500)]
