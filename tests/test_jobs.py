@@ -1,8 +1,8 @@
 """Every job against its SQL statement, or else against its check in ``quality``.
 
-All jobs run on the small odd tables. The generated tables add the jobs that need volume: those about
-much-rated movies, and those whose accuracy is measured. ``--exhaustive`` runs all jobs there too, and on
-empty tables.
+All jobs run on the small odd tables, with nothing but the data folder. The generated tables add the jobs that
+need volume: those about much-rated movies, and those whose accuracy is measured; these share a stored split.
+``--exhaustive`` runs all jobs there too, and on empty tables.
 """
 
 import inspect
@@ -21,6 +21,11 @@ STATEMENTS = statements()
 NEED_VOLUME = (
     "validation_rmse",
     "popular_movie_ratings",
+    "mean_by_age",
+    "exploration_report",
+    "prediction_intervals",
+    "liked_together_rules",
+    "approx_audience_overlap",
     "age_correlation",
     "age_trend_smooth",
     "bootstrap_rmse_interval",
@@ -58,19 +63,19 @@ def results(request, spark, folders, tmp_path_factory):
 
     def run(data: str, name: str):
         options = {}
-        if uses_stored_split(name):
+        if uses_stored_split(data, name):
             options["splits_dir"], stored = splits[data]
             stored.result()
         return JOBS[name](spark, folders[data], **options).toArrow()
 
-    def uses_stored_split(name: str) -> bool:
-        return name != "validation_rmse" and "splits_dir" in inspect.signature(JOBS[name]).parameters
+    def uses_stored_split(data: str, name: str) -> bool:
+        return data != "odd" and name != "validation_rmse" and "splits_dir" in inspect.signature(JOBS[name]).parameters
 
     pool = ThreadPoolExecutor(8)
-    for data in {data for data, name in cases if uses_stored_split(name)}:
+    for data in {data for data, name in cases if uses_stored_split(data, name)}:
         output = str(tmp_path_factory.mktemp("splits"))
         splits[data] = output, pool.submit(JOBS["three_way_split"], spark, folders[data], output)
-    yield {case: pool.submit(run, *case) for case in sorted(reversed(cases), key=lambda c: uses_stored_split(c[1]))}
+    yield {case: pool.submit(run, *case) for case in sorted(reversed(cases), key=lambda c: uses_stored_split(*c))}
     pool.shutdown(cancel_futures=True)
 
 
