@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
@@ -55,7 +55,8 @@ def top_k(
 
     def score_all(state: DataFrame, reduce: Callable[..., pa.Table], schema: str) -> DataFrame:
         def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-            return pa.concat_tables(reduce(*part) for part in _scores(query_block, candidate_block, number, skip_own_id))
+            parts = _scores(query_block, candidate_block, number, skip_own_id)
+            return pa.concat_tables(reduce(*part) for part in parts)
 
         left = _tiles(state, "query_block", n_asked, "candidate_block", n_offered)
         right = _tiles(offered.df, "candidate_block", n_offered, "query_block", n_asked)
@@ -85,7 +86,7 @@ def _quantise(rows: DataFrame, scale: float, id_column: str, vector: str) -> Mea
     return measure(rows, store=spill, square="greatest(1D, max(aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2))))")
 
 
-def _tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """Deal the rows into ``n_own`` blocks, and group a copy of each block with every block of the other side."""
     copies = rows.select("*", *named(**{own: f"pmod(xxhash64(key), {n_own})"}))
     copies = copies.withColumn(other, F.expr(f"explode(sequence(0L, {n_other - 1}L))"))

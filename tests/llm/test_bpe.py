@@ -69,7 +69,7 @@ def test_odd_rows_decode_to_themselves_without_a_shuffle(frame, vocabulary):
     texts = [None, "", "same", "same", "word, " * 400_000, *AWKWARD_TEXTS[:200]]
     documents = frame(DOCUMENTS, [(None, text) for text in texts]).selectExpr("*", "1 AS ids", "2 AS decoded")
     result = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
-    assert sorted(row.decoded for row in result.select("decoded").collect()) == sorted((t or "").encode() for t in texts)
+    assert rows(result.select("decoded")) == sorted(((text or "").encode(),) for text in texts)
     assert result.columns == documents.columns and "Exchange" not in plan_of(result)
     assert bpe.encode(frame(DOCUMENTS, []), vocabulary).collect() == []
 
@@ -85,5 +85,8 @@ def test_the_job_matches_tiktoken(spark, corpus, tokenizer_dir):
 
     documents = read(corpus, "documents").sort_values("doc_id")
     documents["ids"] = library_encoder(f"{tokenizer_dir}/{RANK_FILE}").encode_ordinary_batch(documents.text.tolist())
-    expected = [(d.doc_id, len(d.ids), digest(" ".join(map(str, d.ids))), digest(d.text)) for d in documents.itertuples()]
+    expected = [
+        (document.doc_id, len(document.ids), digest(" ".join(map(str, document.ids))), digest(document.text))
+        for document in documents.itertuples()
+    ]
     assert rows(token_digests(spark, corpus, tokenizer_dir)) == expected

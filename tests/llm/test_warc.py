@@ -22,7 +22,8 @@ RECORD = (
     b"WARC-Block-Digest: sha1:aaf4c61ddcc5e8a2dabede0f3b482cd9aea9434d\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 )
 DICTIONARY = RECORD * 3
-FRAME = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(DICTIONARY), write_checksum=True).compress(RECORD)
+COMPRESSOR = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(DICTIONARY), write_checksum=True)
+FRAME = COMPRESSOR.compress(RECORD)
 
 
 def skippable(content: bytes, magic: int = 0x184D2A5D) -> bytes:
