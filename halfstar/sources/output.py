@@ -121,7 +121,7 @@ class OutputFolder:
         return self.steps.get(name)
 
     def is_done(self, name: str, inputs: Mapping[str, Any], may_redo: bool = False) -> bool:
-        """Whether the step is finished for these inputs. Finding it done for others is an error, unless ``may_redo``."""
+        """Whether the step is done for these inputs. Finding it done for others is an error, unless ``may_redo``."""
         step = self.step(name)
         if step and step.inputs != inputs and not may_redo:
             raise StaleOutputError(
