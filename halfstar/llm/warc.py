@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.literals import named
-from halfstar.llm.warc_format import Entry, WarcError, dictionary_frame, format_record, labelled_digest, read_entries
-from halfstar.operators.lookup import lookup
+from halfstar.llm.warc_format import (
+    Entry,
+    WarcError,
+    dictionary_frame,
+    format_record,
+    labelled_digest,
+    probe_range,
+    read_entries,
+)
+from halfstar.operators.lookup import lookup, shuffle_partitions
 from halfstar.runtime.files import Files
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import spill
@@ -55,24 +63,24 @@ def read_archives(
     path: str,
     strict: bool = True,
     max_record_bytes: int = 256 << 20,
-    stream_above_bytes: int = 64 << 20,
+    split_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``.warc.zst`` files under ``path``.
 
-    Spark loads small archives from any store that it can read. Those above ``stream_above_bytes`` are streamed
-    through PyArrow's file systems instead, so a task's memory doesn't depend on their size. A damaged or oversized
+    Spark loads archives of up to ``split_bytes`` whole, from any store that it can read. Larger ones are cut at frame
+    boundaries into ranges of that size, which tasks stream through PyArrow's file systems. A damaged or oversized
     record stops the job if ``strict``; otherwise it becomes a row that has only its place and an ``error``.
     An empty file or folder has no rows.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    is_small = F.col("length") <= stream_above_bytes
-    loaded, streamed = files.where(is_small).select("path", "content"), files.where(~is_small).select("path")
+    whole = files.where(f"length <= {split_bytes}").selectExpr("path", "content", "0L AS start", "bigint(NULL) AS end")
+    ranges = _ranges(files.where(f"length > {split_bytes}"), split_bytes, max_record_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for name, content in itertools.chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
-            with _open(name := name.as_py(), content.as_py()) as stream:
-                for entry in read_entries(stream, max_record_bytes):
+        for name, content, start, end in _each_row(batches):
+            with _open(name, content) as stream:
+                for entry in read_entries(stream, max_record_bytes, start, end):
                     if strict and entry.error:
                         raise WarcError(f"{name} at byte {entry.offset}: {entry.error}")
                     rows.append(_as_row(name, entry))
@@ -82,18 +90,45 @@ def read_archives(
                         rows, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, from_arrow_schema(RECORDS))
+    return whole.unionByName(ranges, allowMissingColumns=True).mapInArrow(read, from_arrow_schema(RECORDS))
+
+
+def _ranges(files: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """``(path, start, end)``. A cut is made only where an unbroken trail of frames leads from the file's start."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, low in _each_row(batches):
+            with _open(name) as stream:
+                offsets = pa.array([low, *probe_range(stream, low, low + split_bytes, max_record_bytes)])
+            yield pa.record_batch({"path": [name], "low": offsets[:1], "first": offsets[1:2], "next": offsets[2:]})
+
+    lows = files.selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes})) AS low")
+    n_tasks, in_order = shuffle_partitions(files.sparkSession), "OVER (PARTITION BY path ORDER BY low)"
+    return (
+        lows.repartition(n_tasks, "path", "low")
+        .mapInArrow(probe, "path string, low long, first long, next long")
+        .withColumn("is_reached", F.expr(f"first <=> lag(next, 1, 0) {in_order}"))
+        .withColumn("is_certain", F.expr(f"bool_and(is_reached) {in_order}"))
+        .where("is_certain")
+        .selectExpr("path", "first AS start", f"lead(first) {in_order} AS end")
+        .where("NOT start <=> end")
+        .repartition(n_tasks, "path", "start")
+    )
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
 
 
 def _file_system(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _open(location: str, content: bytes | None) -> BinaryIO:
+def _open(location: str, content: bytes | None = None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     system, path = _file_system(location)
-    return system.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES)
+    return io.BufferedReader(system.open_input_file(path), BATCH_BYTES)
 
 
 def _as_row(path: str, entry: Entry) -> dict[str, Any]:

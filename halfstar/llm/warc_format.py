@@ -5,6 +5,7 @@ fills exactly one frame, so it can be fetched by its offset alone.
 """
 
 import base64
+import contextlib
 import hashlib
 import re
 import struct
@@ -32,6 +33,7 @@ DIGESTS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
 
 _RUN_LENGTH_BLOCK = 1
+_SEARCH_BYTES = 1 << 16
 _FIELD = re.compile(r"([!#$%&'*+.^_`|~0-9A-Za-z-]+):([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII)
@@ -125,33 +127,66 @@ def _check_digest(fields: Mapping[str, str], name: str, content: bytes) -> None:
             raise WarcError(f"{name} does not match")
 
 
-def read_entries(stream: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
-    """Walk an archive, holding one record at a time.
+def read_entries(stream: BinaryIO, max_record_bytes: int, start: int = 0, end: int | None = None) -> Iterator[Entry]:
+    """Walk an archive from one frame's offset to another's, holding one record at a time.
 
     A frame's extent is found from its block headers, so reading goes on after a frame whose content is damaged.
     If the framing itself breaks, a last entry without a length says so.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    decompressor, offset = zstandard.ZstdDecompressor(), start
     try:
-        while start := stream.read(4):
-            magic = int.from_bytes(start, "little")
+        if start:
+            magic, content, _ = next(_frames(stream, max_record_bytes))
+            decompressor = _with_dictionary(content, max_record_bytes) if magic == DICTIONARY_MAGIC else decompressor
+            stream.seek(start)
+        for magic, content, length in _frames(stream, max_record_bytes):
             if magic == DATA_MAGIC:
-                frame, length = _read_frame(stream, start, max_record_bytes)
-                yield _decode(decompressor, frame, offset, length, max_record_bytes)
-            elif magic in SKIPPABLE_MAGICS:
-                size = int.from_bytes(_read_exactly(stream, 4), "little")
-                if size > max_record_bytes:
-                    raise WarcError(f"a skippable frame claims {size} bytes")
-                content, length = _read_exactly(stream, size), size + 8
-                if magic == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(content, max_record_bytes)
-            else:
-                raise WarcError("not a Zstandard frame")
-            offset += length
+                yield _decode(decompressor, content, offset, length, max_record_bytes)
+            elif magic == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(content, max_record_bytes)
+            if (offset := offset + length) == end:
+                return
     except (WarcError, zstandard.ZstdError) as error:
         yield Entry(offset, None, None, f"{error}; the rest of the archive cannot be read")
 
 
+def probe_range(stream: BinaryIO, low: int, high: int, max_record_bytes: int) -> tuple[int, int | None]:
+    """Guess the first frame from ``low`` on, and follow the frames from there to the first from ``high`` on.
+
+    The guess can fall inside another frame, so it holds only if the range before leads to it. The second offset is
+    None if the trail ends or breaks, or meets a further dictionary, which a reader that starts later would miss.
+    """
+    stream.seek(low)
+    marker, first, window = DATA_MAGIC.to_bytes(4, "little"), low, b""
+    while low and marker not in window and (more := stream.read(_SEARCH_BYTES)):
+        first, window = first + len(window[:-3]), window[-3:] + more
+    offset = first = first + len(window.partition(marker)[0])
+    stream.seek(first)
+    with contextlib.suppress(WarcError, zstandard.ZstdError):
+        for magic, _, length in _frames(stream, max_record_bytes):
+            if offset >= high:
+                return first, offset
+            if offset and magic == DICTIONARY_MAGIC:
+                break
+            offset += length
+    return first, None
+
+
+def _frames(stream: BinaryIO, limit: int) -> Iterator[tuple[int, bytes | None, int]]:
+    """Each frame's magic number, its bytes (of a skippable one, the content) and its length."""
+    while start := stream.read(4):
+        magic = int.from_bytes(start, "little")
+        if magic == DATA_MAGIC:
+            yield magic, *_read_frame(stream, start, limit)
+        elif magic in SKIPPABLE_MAGICS:
+            size = int.from_bytes(_read_exactly(stream, 4), "little")
+            if size > limit:
+                raise WarcError(f"a skippable frame claims {size} bytes")
+            yield magic, _read_exactly(stream, size), size + 8
+        else:
+            raise WarcError("not a Zstandard frame")
+
+
 def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     data = stream.read(size)
     if len(data) < size:

@@ -74,13 +74,27 @@ def test_reading_goes_on_after_a_damaged_or_oversized_frame_and_reports_a_cut_on
 def test_damage_stops_a_strict_read_and_is_listed_by_a_lenient_one(spark, tmp_path):
     (tmp_path / "a b.warc.zst").write_bytes(skippable(DICTIONARY) + FRAME + b"rubbish")
     (tmp_path / "empty.warc.zst").touch()
-    for stream_above_bytes in (0, 1 << 20):
-        records = warc.read_archives(spark, str(tmp_path), strict=False, stream_above_bytes=stream_above_bytes)
+    for split_bytes in (50, 1 << 20):
+        records = warc.read_archives(spark, str(tmp_path), strict=False, split_bytes=split_bytes)
         assert rows(records.selectExpr("string(payload)", "error IS NULL")) == [(None, False), ("hello", True)]
     with pytest.raises(Exception, match="not a Zstandard frame"):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_a_large_archive_is_read_by_many_tasks_but_never_from_a_false_boundary(spark, tmp_path):
+    other_dictionary = skippable(b"something else") + zstandard.compress(RECORD)
+    archives = {
+        "plain": FRAME * 200,
+        "nested": FRAME * 20 + skippable(FRAME * 50, 0x184D2A50) + FRAME * 20,
+        "joined": FRAME * 20 + other_dictionary + FRAME * 20,
+    }
+    for name, frames in archives.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(skippable(DICTIONARY) + frames)
+    whole, split = (warc.read_archives(spark, str(tmp_path), False, split_bytes=size) for size in (1 << 20, 130))
+    assert rows(split.drop("fields")) == rows(whole.drop("fields")) and whole.count() == 281
+    assert len(set(rows(split.selectExpr("spark_partition_id()", "path").where("path LIKE '%plain%'")))) > 1
+
+
 def test_odd_pages_survive_the_round_trip(spark, frame, tmp_path, no_broadcasts):
     chance, common = random.Random(1), "é" * 500
     pages = [(i, f"http://example.com/{i}", prose(chance, 200)) for i in range(100, 300)]
