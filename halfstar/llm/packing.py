@@ -12,9 +12,11 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.literals import named
 from halfstar.llm.bins import best_fit_decreasing, lower_bound, repack
 from halfstar.llm.bpe import encode_texts
+from halfstar.llm.buckets import summarise
 from halfstar.llm.texts import binary_array, bounds_of, list_array, owners
 from halfstar.llm.vocabulary import Vocabulary
 from halfstar.operators.arrays import flat, lengths
+from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import spill
 
@@ -108,9 +110,9 @@ def pack_pieces(
 
 
 def _deal(items: DataFrame, n_partitions: int) -> DataFrame:
-    """Add each item's ``partition``. Copies of a key go to consecutive ones, so that no number of them fills one."""
-    copy = "row_number() OVER (PARTITION BY tie ORDER BY length, key)"
-    return items.withColumn("partition", F.expr(f"pmod(pmod(tie, {n_partitions}) + {copy}, {n_partitions})"))
+    """Add each item's ``partition``, by its keys. Rows that share theirs go by their own, so that they fill none."""
+    repeated = lookup(items, summarise(items, "tie", having="n > 1"), "tie")
+    return repeated.selectExpr(*_ITEM, f"pmod(if(n IS NULL, tie, xxhash64(key)), {n_partitions}) AS partition")
 
 
 def _pack(items: pa.Table, capacity: int) -> pa.Table:

@@ -69,7 +69,8 @@ def near_duplicate_texts(
     copies = summarise(sketches.where(can_link), "fingerprint", having="n > 1", first="min(node)")
     sketches = lookup(sketches, copies, "fingerprint", ["first"])
 
-    distinct = sketches.where(f"{can_link} AND node = coalesce(first, node)")
+    firsts = sketches.where("node = first").dropDuplicates(["fingerprint"])
+    distinct = sketches.where(f"{can_link} AND first IS NULL").unionByName(firsts)
     members = stars(distinct.select("node", F.explode("buckets").alias("bucket"))).where("node != centre")
     spokes = spill(members.select("node", "centre").distinct())
     sets = _sets_of(rows, summarise(spokes.selectExpr("explode(array(node, centre)) AS node"), "node"), likeness)
@@ -119,8 +120,10 @@ def _sets_of(rows: DataFrame, nodes: Measured, likeness: Likeness) -> Measured:
             sets = list(shingle_sets(texts, n_words))
             yield list_array(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets]))
 
-    wanted = lookup(rows, nodes, "node", how="inner")
-    return measure(wanted.select("node", "n", shingles("text").alias("shingles")), weight="n", store=spill)
+    sets = lookup(rows, nodes, "node", how="inner").withColumn("shingles", shingles("text")).drop("text")
+    stored = measure(sets, weight="n", store=spill)
+    # Repeated rows would multiply in every join.
+    return stored if stored.n_rows == nodes.n_rows else measure(stored.df.distinct(), weight="n", store=spill)
 
 
 def _confirm(spokes: DataFrame, sets: Measured, likeness: Likeness) -> DataFrame:

@@ -87,6 +87,12 @@ def test_repeated_rows_and_rows_without_an_id_are_answered(frame):
     assert rows(kept) == [(None, "x y", 7, 8), (1, "x y", 7, 8)]
 
 
+def test_a_flood_of_one_row_is_compared_once(frame):
+    text = prose(random.Random(3), 200)
+    found = rows(near_duplicate_texts(frame(DOCUMENTS, [(1, text), (2, text + " x")] * 3000)).drop("n_shingles"))
+    assert found == [(1, 1, True)] * 3000 + [(2, 1, False)] * 3000
+
+
 def test_an_empty_table_has_no_duplicates(frame):
     assert near_duplicate_texts(frame(DOCUMENTS, [])).isEmpty()
 
