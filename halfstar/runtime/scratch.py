@@ -61,7 +61,10 @@ def spill(df: DataFrame, read_with: SparkSession | None = None, partition_by: st
 
 
 def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
-    """Make a job remove the tables that it spilled, except those its lazy result still reads."""
+    """Make a job remove the tables that it spilled, except those its lazy result still reads.
+
+    Those are left to the job that called it, if there is one.
+    """
 
     @functools.wraps(job)
     def run(*args: P.args, **kwargs: P.kwargs) -> R:
@@ -78,5 +81,7 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
             for spark, path in made:
                 if path.split("/")[-1] not in needed:
                     Files(spark, path).remove(path)
+                elif (callers := _spilled.get()) is not None:
+                    callers.append((spark, path))
 
     return run

@@ -103,6 +103,7 @@ def test_a_job_removes_its_own_spills_but_not_those_its_result_reads(spark):
         return map_concurrently(spark, lambda n: spill(spark.range(n)), [3, 4, 5])[1]
 
     assert job().count() == 4 and outside.count() == 1
+    assert frees_scratch(lambda: job().count())() == 4
     assert len(set(shared.glob("spill-*")) - before) == 1
 
 
