@@ -2,17 +2,17 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from halfstar.jobs import find_jobs
 from halfstar.runtime.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics and prediction on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Run one of the library's jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.set_defaults(job=job)
@@ -33,8 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, destination, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
     spark = build_session()
     result = job(spark, **options)
