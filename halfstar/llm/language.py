@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.gru import PADDING, ByteGRU
-from halfstar.llm.learning import Adam
+from halfstar.llm.learning import Adam, load_arrays, save_arrays
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import bounds_of, byte_view, list_array, owners, slices
+from halfstar.sources.output import OutputFolder
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -64,6 +65,14 @@ class LanguageModel:
             optimiser.step([part / max(1, norm / LARGEST_GRADIENT) for part in gradients])
         return cls(tuple(languages), network)
 
+    def save(self, output: OutputFolder) -> None:
+        save_arrays(output, "language_model", self.languages, *self.network)
+
+    @classmethod
+    def load(cls, output: OutputFolder) -> LanguageModel:
+        languages, *parameters = load_arrays(output, "language_model")
+        return cls(tuple(languages.tolist()), ByteGRU(*parameters))
+
     def identify(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its ``score``, the mean of its probability over all bytes of the text.
 

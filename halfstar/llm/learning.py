@@ -1,8 +1,12 @@
-"""Numerical helpers of the text classifiers."""
+"""What the text classifiers share: a little arithmetic, an optimiser, and a way to store their parameters."""
 
+import io
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from halfstar.sources.output import OutputFolder
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -34,3 +38,13 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + 1e-9)
+
+
+def save_arrays(output: OutputFolder, name: str, *arrays: np.ndarray | Sequence[str]) -> None:
+    """Publish a model's parameters as a table of one row, in place of any earlier model of that name."""
+    np.savez(content := io.BytesIO(), *arrays)
+    output.publish(name, **{name: output.spark.createDataFrame(pa.table({"npz": [content.getvalue()]}))})
+
+
+def load_arrays(output: OutputFolder, name: str) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(output.read(name).first().npz)).values())

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.learning import softmax
+from halfstar.llm.learning import load_arrays, save_arrays, softmax
 from halfstar.llm.sampling import SampleLimit, training_sample
-from halfstar.llm.texts import bounds_of, owners, slices, word_hashes
+from halfstar.llm.texts import bounds_of, slices, word_hashes
+from halfstar.sources.output import OutputFolder
 
 BUCKET_BITS = 18
 NGRAM_SIZES = (1, 2, 3, 4)
@@ -93,6 +94,13 @@ class QualityModel:
             bias -= error
         return cls(vectors, output, bias)
 
+    def save(self, output: OutputFolder) -> None:
+        save_arrays(output, "quality_model", self.vectors, self.output, self.bias)
+
+    @classmethod
+    def load(cls, output: OutputFolder) -> QualityModel:
+        return cls(*load_arrays(output, "quality_model"))
+
     def score(self, text: str = "text") -> Column:
         """The probability that the whole text is good. A null or empty text gets that of the bias alone."""
         # Averaging commutes with the output layer, so tasks need one number per bucket: its pull towards good.
@@ -113,7 +121,8 @@ class QualityModel:
 def _probabilities(texts: pa.Array, pulls: np.ndarray, bias: float) -> np.ndarray:
     totals, n_features = np.zeros(len(texts)), np.zeros(len(texts))
     for buckets, bounds in subword_buckets(texts):
-        totals += np.bincount(owners(bounds), pulls.take(buckets), len(texts))
-        n_features += np.diff(bounds)
+        sizes = np.diff(bounds)
+        totals[sizes > 0] += np.add.reduceat(pulls[buckets], bounds[:-1][sizes > 0], dtype=np.float64)
+        n_features += sizes
     margins = totals / np.maximum(n_features, 1) + bias
     return softmax(np.stack([np.zeros_like(margins), margins]), axis=0)[1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.learning import Adam, sigmoid
+from halfstar.llm.learning import Adam, load_arrays, save_arrays, sigmoid
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import binary_array, byte_view, hashes_of, owners, scramble, slices, split_words
+from halfstar.sources.output import OutputFolder
 
 BUCKET_BITS = 22
 # Besides the whole word, its beginnings of these lengths are terms, which lets inflected forms share evidence.
@@ -172,6 +174,14 @@ class ToxicityModel:
                 earlier.append(np.choose(folds, [link.predict(terms, earlier) for link in blind]))
         return cls(tuple(categories), tuple(links))
 
+    def save(self, output: OutputFolder) -> None:
+        save_arrays(output, "toxicity_model", self.categories, *itertools.chain.from_iterable(self.links))
+
+    @classmethod
+    def load(cls, output: OutputFolder) -> ToxicityModel:
+        categories, *parameters = load_arrays(output, "toxicity_model")
+        return cls(tuple(categories.tolist()), tuple(map(Link._make, itertools.batched(parameters, len(Link._fields)))))
+
     def scores(self, text: str = "text") -> Column:
         """A struct of each category's probability for the whole text. A null or empty text has no terms against it."""
         links, categories = self.links, self.categories

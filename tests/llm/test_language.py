@@ -7,6 +7,7 @@ import pytest
 from halfstar.llm.gru import PADDING, ByteGRU
 from halfstar.llm.jobs import document_languages
 from halfstar.llm.language import LanguageModel
+from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
 
@@ -16,11 +17,13 @@ SYLLABLES = {"up": "abc abcd bcd", "down": "cba dcba dcb"}
 
 
 @pytest.fixture(scope="module")
-def model(frame) -> LanguageModel:
+def model(spark, frame, tmp_path_factory) -> LanguageModel:
     chance = random.Random(0)
     examples = [(i, prose(chance, 30, SYLLABLES[lang]), lang) for i, lang in enumerate([*SYLLABLES] * 20)]
     examples += [(50, None, "up"), (51, "", "empty"), (52, "abc", None), (None, "abc", "up"), examples[0]]
-    return LanguageModel.fit(frame(LABELLED, examples), n_steps=80)
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("language"))
+    LanguageModel.fit(frame(LABELLED, examples), n_steps=80).save(folder)
+    return LanguageModel.load(folder)
 
 
 def test_backpropagation_matches_finite_differences():

@@ -7,6 +7,7 @@ import pytest
 from halfstar.llm.jobs import quality_scores
 from halfstar.llm.learning import softmax
 from halfstar.llm.quality import QualityModel, subword_buckets
+from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
 
@@ -14,11 +15,13 @@ LABELLED = f"{DOCUMENTS}, quality int"
 
 
 @pytest.fixture(scope="module")
-def model(frame) -> QualityModel:
+def model(spark, frame, tmp_path_factory) -> QualityModel:
     chance = random.Random(0)
     examples = [(i, prose(chance, 40) if i % 2 else prose(chance, 40, "ZX Q## $$ K"), i % 2) for i in range(60)]
     examples += [(70, None, 0), (71, "kalo", None), (None, "kalo mi", 1), examples[0]]
-    return QualityModel.fit(frame(LABELLED, examples), n_steps=3000)
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("quality"))
+    QualityModel.fit(frame(LABELLED, examples), n_steps=3000).save(folder)
+    return QualityModel.load(folder)
 
 
 def test_the_score_is_the_softmax_of_each_texts_own_mean_vector(frame, model):

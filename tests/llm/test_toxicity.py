@@ -10,6 +10,7 @@ import pytest
 from halfstar.llm import toxicity
 from halfstar.llm.jobs import toxicity_scores
 from halfstar.llm.toxicity import ToxicityModel, seeded_labels
+from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
 
@@ -17,14 +18,16 @@ LABELLED = f"{DOCUMENTS}, insult int, threat int, toxic int"
 
 
 @pytest.fixture(scope="module")
-def model(frame) -> ToxicityModel:
+def model(spark, frame, tmp_path_factory) -> ToxicityModel:
     chance, examples = random.Random(0), []
     for i in range(400):
         insult, threat = int(i % 5 == 0), int(i % 7 == 0)
         text = prose(chance, chance.randint(2, 80)) + " zork" * insult + " blarg" * threat
         examples.append((i, text, insult, None if i % 11 == 0 else threat, insult | threat))
     examples += [(500, None, 0, 0, 0), (501, "zork", None, None, None), (None, "", 0, 0, 0), examples[0]]
-    return ToxicityModel.fit(frame(LABELLED, examples), ["insult", "threat", "toxic"])
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("toxicity"))
+    ToxicityModel.fit(frame(LABELLED, examples), ["insult", "threat", "toxic"]).save(folder)
+    return ToxicityModel.load(folder)
 
 
 def test_each_category_is_found_wherever_it_stands(frame, model):
