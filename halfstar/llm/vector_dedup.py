@@ -16,7 +16,7 @@ from halfstar.llm.buckets import map_tiles, stars, summarise, tile_sides
 from halfstar.operators.arrays import flat, lengths, to_lists, to_matrix
 from halfstar.operators.components import connected_components, relabel
 from halfstar.operators.lookup import lookup
-from halfstar.runtime.measured import measure
+from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import frees_scratch, spill
 
 # A cell is this many times as wide as two linked unit vectors can be apart.
@@ -24,6 +24,7 @@ CELL_WIDTH = 6.0
 # How many unrelated vectors one vector should meet in a bucket.
 STRANGERS_PER_BUCKET = 0.01
 ROWS_HASHED_AT_ONCE = 512
+_ROUNDING = 1e-12
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -94,8 +95,13 @@ def near_duplicate_vectors(
     """``(id, n_links, component_id, kept)`` for each row; a component is named by its least id, which is kept.
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. ``miss_chance`` is the chance
-    that a pair exactly at the threshold is not found; it falls fast above. Equal vectors become one weighted node.
-    Overlapping buckets are pooled and checked in tiles, which return counts and spanning links but never pairs.
+    that a pair exactly at the threshold is not found; it falls fast above.
+
+    1. Equal vectors become one weighted node.
+    2. Each node is compared with the best centre of its buckets. Those within half the linking angle of it form a
+       ball and are all linked with each other, so a tight group of any size costs one cosine per member.
+    3. For the remaining pairs, overlapping buckets are pooled and checked in tiles, which return counts and spanning
+       links but never pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; so does a row
     without an id, which has no component and is kept. Vectors of different lengths don't link. A repeated row links
@@ -112,10 +118,16 @@ def near_duplicate_vectors(
     def buckets(vectors: pa.Array) -> pa.Array:
         return to_lists(hasher.buckets(vectors))
 
-    pools = _pools(stars(nodes.df.select("node", F.explode(buckets("vector")).alias("bucket"))))
-    members = spill(pools.join(nodes.df, "node")).withColumn("pool", F.explode("pools"))
-    schema = "node long, n_linked long, root long"
-    found = spill(map_tiles(members, lambda tile: _check_tile(tile, threshold), schema, block_rows))
+    members = _members(stars(nodes.df.select("node", F.explode(buckets("vector")).alias("bucket"))), nodes, threshold)
+    in_balls = lookup(members, summarise(members, "ball", n_rows="sum(n)"), "ball", ["n_rows"])
+    in_tiles = map_tiles(
+        members.withColumn("pool", F.explode("pools")),
+        lambda tile: _check_tile(tile, threshold),
+        "node long, n_linked long, root long",
+        block_rows,
+        settled="ball = pool",
+    )
+    found = spill(in_balls.selectExpr("node", "n_rows - n AS n_linked", "ball AS root").unionByName(in_tiles))
     roots = connected_components(found.selectExpr("root AS a", "node AS b"))
     counts = measure(found.groupBy("node").agg(*named(n_linked="sum(n_linked)")), store=spill)
 
@@ -127,24 +139,39 @@ def near_duplicate_vectors(
     return result.withColumnRenamed("id", id_column)
 
 
-def _pools(members: DataFrame) -> DataFrame:
-    """``(node, pools)``. A bucket joins the pool of the best centre that its own centre has in any table.
+def _members(entries: DataFrame, nodes: Measured, threshold: float) -> DataFrame:
+    """The nodes that share a bucket, each with its ``pools`` and its ``ball``, which may be the node alone.
 
+    A node's leader is the best centre that it has in any table, and a bucket joins the pool of its centre's leader.
     A group of near copies fills a bucket in every table, and is thus checked about once rather than once per table.
     """
-    leaders = members.groupBy(*named(centre="node")).agg(*named(pool="max_by(centre, struct(centre_reach, ~centre))"))
-    spokes = spill(members.select("node", "centre").distinct())
-    pooled = lookup(spokes, measure(leaders, store=spill), "centre")
-    return pooled.groupBy("node").agg(*named(pools="collect_set(pool)"))
+    best = named(leader="max_by(centre, struct(centre_reach, ~centre))")
+    leaders = measure(entries.groupBy("node").agg(*best), store=spill)
+    spokes = spill(entries.select("node", "centre").distinct())
+    pools = lookup(spokes, leaders.select("node AS centre", "leader"), "centre").groupBy("node")
+    members = pools.agg(*named(pools="collect_set(leader)")).join(leaders.df, "node").join(nodes.df, "node")
+    members = lookup(members, nodes.select("node AS leader", "vector AS theirs"), "leader", hot_among=leaders.df)
+
+    @F.arrow_udf("double")
+    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        cosines = np.empty(len(ours))
+        for (rows, left), (_, right) in zip(_unit_matrices(ours), _unit_matrices(theirs), strict=True):
+            cosines[rows] = (left * right).sum(axis=1)
+        return pa.array(cosines)
+
+    is_close = cosine("vector", "theirs") > math.cos(math.acos(threshold) / 2) + _ROUNDING
+    ball = F.when(is_close, F.col("leader")).otherwise(F.col("node"))
+    return spill(members.select("node", "n", "vector", "pools", ball.alias("ball")))
 
 
 def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each row with links in the tile: how many rows it links with, and a node that stands for its component."""
+    """For each row with links to other balls: how many rows it links with, and a node of its component."""
     left, right, is_one_block = tile_sides(tile)
     linked = np.zeros((len(tile), len(tile)), bool)
     for rows, units in _unit_matrices(tile["vector"]):
         ours, theirs = np.isin(rows, left), np.isin(rows, right)
         linked[np.ix_(rows[ours], rows[theirs])] = units[ours] @ units[theirs].T >= threshold
+    linked &= flat(tile["ball"])[:, None] != flat(tile["ball"])
     linked = np.triu(linked, 1) if is_one_block else linked
     if linked.any():
         linked |= linked.T
