@@ -22,6 +22,8 @@ from halfstar.runtime.scratch import frees_scratch, spill
 
 # What a text costs in a tile besides its shingles, counted in shingles.
 ROW_WEIGHT = 250
+# Tiles grow with the square of a pool's blocks. Beyond this many, it is cheaper to sift the pool first.
+UNSIFTED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,7 @@ def _remaining_links(
     divided = measure(divided.where("n_parts > 1"), weight="n", store=spill)
     pooled = lookup(labelled, divided, "bucket", ["pool"], "inner").select("pool", "node", "label").distinct()
     return map_tiles(
-        lookup(spill(pooled), sets, "node", ["shingles"]),
+        _sift(spill(lookup(spill(pooled), sets, "node", ["shingles"])), likeness, UNSIFTED_BLOCKS * block_shingles),
         lambda tile: _link_tile(tile, likeness),
         "a long, b long",
         block_shingles,
@@ -157,6 +159,27 @@ def _remaining_links(
     )
 
 
+def _sift(members: DataFrame, likeness: Likeness, above_shingles: int) -> DataFrame:
+    """Rid the large pools of members that provably link with no other, such as different texts in one template.
+
+    A shingle that only one member has is in no intersection but in every union. A member's similarity with any other
+    is therefore at most its shared shingles over the sum of all its own and the fewest unshared that anyone has.
+    """
+    size = f"sum(if(label = pool, 0, size(shingles) + {ROW_WEIGHT}))"
+    large = summarise(members, "pool", having=f"size > {above_shingles}", size=size)
+    if not large.n_rows:
+        return members
+    crowded = lookup(members, large, "pool", how="semi").withColumn("member", F.xxhash64("node", "shingles"))
+    holders = crowded.select("pool", "member", F.explode("shingles").alias("shingle")).groupBy("pool", "shingle")
+    unshared = holders.agg(*named(n="count(1)", member="min(member)")).where("n = 1")
+    unshared = unshared.groupBy("pool", "member").agg(*named(n_own="count(1)"))
+    counted = spill(crowded.join(unshared, ["pool", "member"], "left").fillna(0, ["n_own"]))
+    counted = lookup(counted, summarise(counted, "pool", fewest="min(n_own)"), "pool", ["fewest"])
+    n_shared = F.size("shingles") - F.col("n_own")
+    hopeful = counted.where(likeness.links(n_shared, F.size("shingles") + n_shared + F.col("fewest")))
+    return lookup(members, large, "pool", how="anti").unionByName(hopeful.select(*members.columns))
+
+
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Take each row in turn as the centre of a star over the rows of other components; return the links that merge."""
     centres, others, is_one_block = tile_sides(tile)

@@ -1,12 +1,14 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm.buckets import stars
+from halfstar.llm import text_dedup
+from halfstar.llm.buckets import map_tiles, stars
 from halfstar.llm.jobs import text_duplicates
 from halfstar.llm.shingles import OnePermutationHasher, band_shape, shingle_sets
 from halfstar.llm.statements import TEXT_DUPLICATES
@@ -80,6 +82,15 @@ def test_crowded_buckets_and_odd_texts_match_brute_force(frame, no_broadcasts):
     assert rows(near_duplicate_texts(clashing, THREE_WORDS, block_shingles=5000)) == brute_force(documents)
 
 
+def test_different_texts_in_one_template_are_never_compared_pair_by_pair(frame):
+    chance = random.Random(4)
+    template = prose(chance, 200)
+    documents = [(i, f"{template} {prose(chance, 24)}") for i in range(300)]
+    with mock.patch.object(text_dedup, "map_tiles", wraps=map_tiles) as tiles:
+        found = rows(near_duplicate_texts.__wrapped__(frame(DOCUMENTS, documents), THREE_WORDS, block_shingles=1000))
+    assert found == brute_force(documents) and tiles.call_args.args[0].count() < 100
+
+
 def test_repeated_rows_and_rows_without_an_id_are_answered(frame):
     documents = frame(DOCUMENTS, [(1, "x y"), (2, "x y"), (2, "x y"), (None, "x y")])
     assert rows(near_duplicate_texts(documents)) == [(None, 1, None, True), (1, 1, 1, True), *[(2, 1, 1, False)] * 2]
