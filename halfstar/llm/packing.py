@@ -17,6 +17,7 @@ from halfstar.llm.texts import binary_array, bounds_of, list_array, owners
 from halfstar.llm.vocabulary import Vocabulary
 from halfstar.operators.arrays import flat, lengths
 from halfstar.operators.lookup import lookup
+from halfstar.operators.ranking import with_position
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import spill
 
@@ -73,8 +74,8 @@ def pack_pieces(
 
     Pieces are dealt by a hash of ``keys`` into partitions of about ``partition_size`` and packed by best-fit
     decreasing. A partition whose ``partition_sequences`` equal its ``partition_bound`` is proven optimal and done.
-    The others meet in pairs, with a new partner up to ``exchanges`` times, to pool their unfilled sequences and pack
-    them again; no exchange adds a sequence. Only lengths take part in this, and the other columns move once.
+    The others are drawn into pairs, up to ``exchanges`` times, to pool their unfilled sequences and pack them
+    again; no exchange adds a sequence. Only lengths take part in this, and the other columns move once.
 
     Every row is placed, also with repeated or null keys; a null length counts as 0. A length below 0 or above
     ``capacity`` raises ``DataCheckError``.
@@ -94,13 +95,15 @@ def pack_pieces(
     items = _deal(stored.df.select(*_ITEM), n_partitions)
     placed = items.groupBy("partition").applyInArrow(lambda own: _pack(own, capacity), _PLACED_ITEM)
     has_gap, finished = "partition_sequences > partition_bound", []
-    for turn in range(min(exchanges, (n_partitions - 1).bit_length())):
-        state = measure(placed, store=spill, n_open=f"count_if({has_gap})")
-        placed = state.df
-        if not state.totals["n_open"]:
+    for turn in range(min(exchanges, n_partitions - 1)):
+        placed = spill(placed)
+        with_gap = summarise(placed.where(has_gap), "partition")
+        if with_gap.n_rows < 2:
             break
         finished.append(placed.where(f"NOT {has_gap}"))
-        pairs = placed.where(has_gap).withColumn("pair", F.expr(f"partition | {1 << turn}")).groupBy("pair")
+        drawn = with_position(with_gap.df.selectExpr("*", f"xxhash64(partition, {turn}) AS lot"), ["lot", "partition"])
+        partners = measure(drawn.selectExpr("partition", "n", "position div 2 AS pair"), weight="n")
+        pairs = lookup(placed.where(has_gap), partners, "partition", ["pair"]).groupBy("pair")
         placed = pairs.applyInArrow(lambda both: _exchange(both, capacity), _PLACED_ITEM)
 
     places = reduce(DataFrame.unionByName, finished, placed).select("key", F.struct(*PLACEMENT).alias("place"))
