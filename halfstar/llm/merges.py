@@ -6,6 +6,8 @@ leaves (the merged token, its live left neighbour and the token that it swallowe
 A pair's rank is also the id of the token that it merges into.
 """
 
+from array import array
+
 import numpy as np
 import pandas as pd
 
@@ -56,12 +58,13 @@ def merge_words(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ranks
 def merge_alone(tokens: list[int], ranks: PairRanks) -> list[int]:
     """Merge one word, padded with at least one ``NO_TOKEN`` to a power of two."""
     width = len(tokens)
-    after, before = [*range(1, width), width - 1], [width - 1, *range(width - 1)]
+    after, before = array("q", range(1, width + 1)), array("q", range(-1, width - 1))
+    after[-1] = before[0] = width - 1
 
     def leaf(place: int) -> int:
         return ranks.of_one(tokens[place], tokens[after[place]]) * width + place
 
-    tree = [0] * width + [leaf(place) for place in range(width)]
+    tree = array("q", [0]) * width + array("q", map(leaf, range(width)))
     for node in range(width - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] < NO_RANK * width:
