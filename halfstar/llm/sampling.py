@@ -30,7 +30,7 @@ def training_sample(
 
     Each combination of labels gets about the same number of rows, or all of its own, so rare classes are not lost
     in a large corpus. Rows are drawn by a hash of their id before any text is read. Rows with no label at all are
-    left out, copies of a row count once, and a null text is empty.
+    left out, copies of a text count once, and a null text is empty.
     """
     names = [f"label_{i}" for i in range(len(labels))]
     rows = examples.select(
@@ -45,9 +45,11 @@ def training_sample(
         return lookup(df, classes, names).withColumn("turn", F.expr("n * (ticket / pow(2, 64) + 0.5)"))
 
     early = with_turn(rows.drop("text")).where(F.col("turn") <= limit.n_rows)
-    tickets = early.orderBy("turn", "ticket").limit(limit.n_rows).select("ticket")
-    drawn = rows.join(F.broadcast(tickets), "ticket", "semi").withColumn("n_bytes", F.octet_length("text"))
-    drawn = with_turn(drawn.where(F.col("n_bytes") <= LARGEST_SHARE * limit.n_bytes).distinct())
+    tickets = [str(row.ticket) for row in early.orderBy("turn", "ticket").limit(limit.n_rows).collect()]
+    # Unlike a join, a filter moves below any join that made the examples, so no other text is shuffled.
+    drawn = rows.where(f"ticket IN ({', '.join(tickets) or 'NULL'})").withColumn("n_bytes", F.octet_length("text"))
+    drawn = drawn.where(F.col("n_bytes") <= LARGEST_SHARE * limit.n_bytes).groupBy("text", "n_bytes", *names)
+    drawn = with_turn(drawn.agg(F.min("ticket").alias("ticket")))
     drawn = spill(drawn.withColumn("key", F.xxhash64("ticket", "text", F.to_json(F.struct(*names)))))
 
     queue = drawn.select("turn", "key", "n_bytes").orderBy("turn", "key").limit(limit.n_rows)

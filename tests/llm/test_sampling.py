@@ -1,9 +1,12 @@
 from collections import Counter
+from unittest import mock
 
 from pyspark.sql import functions as F
 
+from halfstar.llm import sampling
 from halfstar.llm.sampling import SampleLimit, training_sample
 from tests.llm.support import DOCUMENTS
+from tests.support import plan_of
 
 
 def draw(examples, n_rows: int, n_bytes: int) -> list[tuple]:
@@ -19,3 +22,12 @@ def test_the_sample_is_bounded_repeatable_and_keeps_rare_classes(frame):
     assert counts["rare"] == 10 and 80 <= counts["common"] <= 90 and len(set(sample)) == len(sample) == counts.total()
     assert draw(examples.repartition(5), 100, 1 << 20) == sample
     assert len(draw(examples, 100, 305)) == 30
+
+
+def test_texts_are_drawn_before_they_meet_their_labels(spark, corpus, no_broadcasts):
+    documents, labels = (spark.read.parquet(f"{corpus}/{name}.parquet") for name in ("documents", "labels"))
+    with mock.patch.object(sampling, "spill", wraps=sampling.spill) as spill:
+        assert len(draw(documents.join(labels.withColumnRenamed("toxic", "kind"), "doc_id"), 50, 1 << 20)) > 40
+    plan = plan_of(spill.call_args.args[0]).split("== Physical Plan ==")[1].splitlines()
+    (above_texts,) = (above for above, line in zip(plan, plan[1:]) if "FileScan" in line and "text" in line)
+    assert "INSET" in above_texts
