@@ -28,12 +28,15 @@ MIN_EVIDENCE = 0.7
 L1_PENALTY, L2_PENALTY = 2.0, 1.0
 LEARNING_RATE = 0.2
 N_STEPS = 150
+# Most terms end without weight, so steps work on few: those that have some, and the most promising at each review.
+STEPS_PER_REVIEW = 15
+TERMS_PER_REVIEW = 500
 
 # Everyday English words that mark each kind of abuse, for labels that say no more than "toxic".
 SEED_WORDS = {
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "parasite", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("beat", "destroy", "hurt", "kill", "murder", "shoot", "strangle"),
 }
 
 _WITHOUT_PUNCTUATION = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
@@ -108,18 +111,31 @@ def fit_link(terms: Terms, earlier: Sequence[np.ndarray], labels: np.ndarray) ->
     is_telling = (evidence >= MIN_EVIDENCE) & (n_for > 1)
     buckets, evidence = buckets[is_telling], evidence[is_telling]
 
-    (rows, columns, values), sides = terms.among(buckets), _side_inputs(terms, earlier)
-    values = values * evidence[columns]
+    rows, columns, values = terms.among(buckets)
     importance = (is_positive / prior + is_negative / (1 - prior)) / 2
-    weights, side_weights = np.zeros(len(buckets)), np.zeros(len(sides))
-    optimiser = Adam([weights, side_weights], LEARNING_RATE, N_STEPS)
-    for _ in range(N_STEPS):
-        logits = np.bincount(rows, weights[columns] * values, len(labels)) + side_weights @ sides
+    cells = rows.astype(np.intp), columns, values * evidence[columns]
+    weights, side_weights = _descend(cells, len(buckets), _side_inputs(terms, earlier), is_positive, importance)
+    return Link(buckets[weights > 0], (weights * evidence)[weights > 0], side_weights)
+
+
+def _descend(
+    cells: tuple[np.ndarray, ...], n_terms: int, sides: np.ndarray, is_positive: np.ndarray, importance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the penalised logistic loss over non-negative weights of the terms and free ones of the sides."""
+    weights, side_weights = np.zeros(n_terms), np.zeros(len(sides))
+    optimiser, active = Adam([weights, side_weights], LEARNING_RATE, N_STEPS), cells
+    for step in range(N_STEPS):
+        rows, columns, values = active if step % STEPS_PER_REVIEW else cells
+        logits = np.bincount(rows, weights[columns] * values, len(importance)) + side_weights @ sides
         errors = (sigmoid(logits) - is_positive) * importance
-        by_term = np.bincount(columns, errors[rows] * values, len(buckets))
-        optimiser.step([by_term + L1_PENALTY + L2_PENALTY * weights, sides @ errors + L2_PENALTY * side_weights])
-        np.maximum(weights, 0, out=weights)
-    return Link(buckets, weights * evidence, side_weights)
+        by_term = np.bincount(columns, errors[rows] * values, n_terms) + L1_PENALTY + L2_PENALTY * weights
+        if step % STEPS_PER_REVIEW == 0:
+            is_active = weights > 0
+            is_active[np.argsort(by_term)[:TERMS_PER_REVIEW]] = True
+            active = [part[is_active[columns]] for part in cells]
+        optimiser.step([by_term * is_active, sides @ errors + L2_PENALTY * side_weights])
+        np.maximum(weights * is_active, 0, out=weights)
+    return weights, side_weights
 
 
 def run_chain(links: Sequence[Link], texts: pa.Array) -> list[np.ndarray]:
