@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured
 from halfstar.sources.bucketed import bucket_of_file, bucket_of_row
 from halfstar.sources.output import OutputFolder, Write
@@ -31,14 +32,20 @@ class KeyedTable:
         return bool(self.output.parts(self.name))
 
     def read(self, only: Measured | None = None) -> DataFrame:
-        """The standing rows: all, or those with the keys of ``only``, for which other buckets are not opened."""
+        """The standing rows: all, or those that match ``only`` in the key columns that it has.
+
+        If it has them all, only it is shuffled, and buckets without any of its keys are not opened.
+        """
         parts = self.output.existing_parts(self.name)
         rows, n_buckets = self.output.load(parts).df, parts[0].n_buckets
-        if only and only.n_rows <= _KEYS_PER_BUCKET * n_buckets:
-            touched = only.df.select(bucket_of_row(self.keys, n_buckets)).distinct().collect()
-            rows = rows.where(bucket_of_file().isin([row[0] for row in touched]))
-        if only:
-            rows = rows.join(only.df, list(self.keys), "semi")
+        if only and set(self.keys) <= set(only.df.columns):
+            wanted = only.df.to(rows.select(*self.keys).schema)
+            if only.n_rows <= _KEYS_PER_BUCKET * n_buckets:
+                touched = wanted.select(bucket_of_row(self.keys, n_buckets)).distinct().collect()
+                rows = rows.where(bucket_of_file().isin([row[0] for row in touched]))
+            rows = rows.join(wanted, list(self.keys), "semi")
+        elif only:
+            rows = lookup(rows, only, [key for key in self.keys if key in only.df.columns], how="semi")
         return (self._standing(rows) if len(parts) > 1 else rows).drop("_version")
 
     def replace(self, rows: DataFrame, weight: str | None = None) -> Write:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
 from halfstar.operators.split import COVERED_KEYS, Sampler, Splits, check_coverage, stratified_split
 from halfstar.operators.summaries import distinct_counts
-from halfstar.plans.study import SPLIT_COLUMNS, Study
+from halfstar.plans.study import SPLIT_COLUMNS, SPLIT_TABLES, Study
 from halfstar.runtime.scratch import checkpoint, frees_scratch
 from halfstar.settings import HOLDOUT_FRACTION, POPULAR_ABOVE, SEED
 from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.schemas import RATINGS
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint_tables, read_table, read_valid_ratings
 
 
 def enriched_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def three_way_split(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = OutputFolder(spark, output)
     study = Study.read(spark, data_dir, seed, columns=ENRICHED_COLUMNS)
     check_coverage(study.splits.labelled())
-    study.save(folder)
+    study.save(folder, fingerprint_tables(spark, data_dir, *SPLIT_TABLES))
     return folder.read("splits").selectExpr(*RATINGS.names, "split")
 
 

@@ -21,9 +21,10 @@ from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.schemas import RATINGS
-from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint, fingerprint_tables, read_table, read_valid_ratings
 from halfstar.sources.text import MOVIE_FILE, RATING_FILES, last_entries, read_movies, read_ratings
 
+SPLIT_TABLES = ("ratings", "movies")
 SPLIT_COLUMNS = (*RATINGS.names, "years_to_rating")
 MODEL_COLUMNS = (*SPLIT_COLUMNS, "genres", "num_ratings_movie")
 
@@ -48,11 +49,14 @@ class Study:
     ) -> Study:
         """Split the tables in ``data_dir``, carrying along only the enriched ``columns`` that the job needs.
 
-        ``splits_dir`` names an output folder in which ``save`` has stored that split, to use instead.
+        ``splits_dir`` names an output folder in which ``save`` has stored that split of these very tables.
         """
         ratings = read_table(spark, data_dir, "ratings")
         if splits_dir:
-            return cls.load(ratings, OutputFolder(spark, splits_dir), seed, columns)
+            stored = OutputFolder(spark, splits_dir)
+            if not stored.is_done("split", fingerprint_tables(spark, data_dir, *SPLIT_TABLES)):
+                raise LookupError(f"{splits_dir} holds no split")
+            return cls.load(ratings, stored, seed, columns)
         movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
         return cls.split(ratings, read_valid_ratings(spark, data_dir, spread=True), movies, seed, columns)
 
@@ -72,7 +76,7 @@ class Study:
         widened = {name: widen(getattr(splits, name)) for name in splits.sizes}
         return cls(ratings, movies, replace(splits, **widened), seed)
 
-    def save(self, output: OutputFolder) -> None:
+    def save(self, output: OutputFolder, inputs: dict | None = None) -> None:
         """Publish ``splits`` with a folder per split, the ``returned`` rows and the ``movie_features``.
 
         Null and off-scale ratings belong to no split, and are quarantined in ``unusable_ratings``.
@@ -81,6 +85,7 @@ class Study:
         output.publish(
             "split",
             notes={"seed": self.seed, "sizes": sizes},
+            inputs=inputs,
             splits=Write(self.splits.labelled(), partition_by="split", expected_rows=sum(sizes.values())),
             returned=self.splits.returned,
             unusable_ratings=self.ratings.where(~on_scale()),

@@ -22,6 +22,17 @@ _LARGEST_FILE_BYTES = 64 << 20
 _ARCHIVES = {RATING_FILES: "rating_lines", MOVIE_FILE: "movie_lines"}
 
 
+def replay_output(
+    spark: SparkSession, data_dir: str, output: str | None, *tables: str, **settings: float
+) -> OutputFolder:
+    """The output folder of a replay that also rests on these tables and settings; a restart must have the same."""
+    if output:
+        record = OutputFolder(spark, f"{output}/inbox/basis")
+        if not record.is_done("basis", inputs := fingerprint_tables(spark, data_dir, *tables) | settings):
+            record.publish("basis", inputs=inputs)
+    return OutputFolder(spark, output)
+
+
 def restore_text_files(data_dir: str, output: OutputFolder, *names: str, redeliver: bool = False) -> str:
     """Write the archived ``RATING_FILES``, ``MOVIE_FILE`` or both as text, and return the folder that holds them.
 

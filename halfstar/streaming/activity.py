@@ -89,7 +89,7 @@ def start_sessions(
 
     def rebuild(new: DataFrame) -> DataFrame:
         users = measure(new.groupBy("user_id").agg(*named(since="min(ts)")), since="coalesce(min(since), 0)")
-        recent = read_sessions(output).where(f"end_ts >= {users.totals['since'] - gap}")
+        recent = sessions.read(only=users).where(f"n > 0 AND end_ts >= {users.totals['since'] - gap}")
         reopened = checkpoint(lookup(recent, users, "user_id", how="inner").where(f"end_ts >= since - {gap}"))
         starts = users.df.unionByName(reopened.selectExpr("user_id", "start_ts AS since"))
         spans = measure(starts.groupBy("user_id").agg(*named(since="min(since)")), since="coalesce(min(since), 0)")

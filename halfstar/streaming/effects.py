@@ -13,7 +13,7 @@ from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import LAMBDA
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
+from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_output
 from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
@@ -48,7 +48,7 @@ def stream_movie_effects(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, lam: float = LAMBDA
 ) -> DataFrame:
     """Keep each movie's regularised bias current while ratings are given, changed and withdrawn."""
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, lam=lam)
     start_movie_effects(replay_feed(data_dir, folder, batches), folder, lam).awaitTermination()
     return folder.read("movie_effects").select("movie_id", "n", "mean_rating", "bias")
 
@@ -99,7 +99,7 @@ def stream_user_effects(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, lam: float = LAMBDA
 ) -> DataFrame:
     """Fold live ratings into user biases, new users included, while the mean and movie biases stay frozen."""
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, "ratings", lam=lam)
     history = read_valid_ratings(spark, data_dir)
     start_user_effects(replay_feed(data_dir, folder, batches), history, folder, lam).awaitTermination()
     return _user_effects(folder).read().drop("sum_feed")

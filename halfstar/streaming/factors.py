@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
-from halfstar.models.factors import FactorModel, absorb, factor_table
+from halfstar.models.factors import FIT_TOLERANCE, FactorModel, absorb, factor_table
 from halfstar.operators.lookup import key_counts
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import SEED
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.replay import REPLAY_BATCHES, replay_feed
+from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_output
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
 
@@ -51,15 +51,20 @@ def updated_model(output: OutputFolder) -> FactorModel:
 
 @frees_scratch
 def stream_factor_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    tolerance: float = FIT_TOLERANCE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit factors on the history once, update them from the feed, and return every user's and movie's latest.
 
     One row per ``entity`` and ``entity_id``, with the ``n`` ratings behind it, its ``bias`` and its factors.
     """
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, "ratings", tolerance=tolerance, seed=seed)
     if not folder.step("factors"):
-        FactorModel.fit(read_valid_ratings(spark, data_dir), seed=seed).save(folder)
+        FactorModel.fit(read_valid_ratings(spark, data_dir), tolerance=tolerance, seed=seed).save(folder)
     start_factor_updates(replay_feed(data_dir, folder, batches), folder).awaitTermination()
     factors = [f"factors[{i}] AS factor_{i + 1}" for i in range(FactorModel.load(folder).settings.rank)]
 

@@ -13,7 +13,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import add_to_stored
 from halfstar.runtime.measured import measure
 from halfstar.sources.output import OutputFolder, append
-from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, restore_text_files
+from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_output, restore_text_files
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table
 from halfstar.sources.text import RATING_FILES, parse_ratings, read_lines
@@ -67,7 +67,7 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Validate the feed, drop redeliveries, add movie and age features, and store each rating exactly once."""
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, "movies")
     movies = read_table(spark, data_dir, "movies")
     start_feed_ingest(replay_feed(data_dir, folder, batches), movies, folder).awaitTermination()
     return folder.read("rates")

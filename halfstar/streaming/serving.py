@@ -17,7 +17,7 @@ from halfstar.operators.totals import add_to_stored
 from halfstar.runtime.measured import Measured, measure
 from halfstar.settings import LAMBDA
 from halfstar.sources.output import OutputFolder, Write, append
-from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_requests
+from halfstar.sources.replay import REPLAY_BATCHES, replay_feed, replay_output, replay_requests
 from halfstar.sources.schemas import PAIR, SCORE_REQUESTS
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.streaming.batches import Tables, publish_batches, without_redeliveries
@@ -45,7 +45,7 @@ def stream_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, lam: float = LAMBDA
 ) -> DataFrame:
     """Answer the stream of requests from a saved model, fitted once on the whole valid history."""
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, "ratings", "movies", lam=lam)
     history = read_table(spark, data_dir, "ratings")
     if not folder.step("features"):
         features = movie_features(history, read_table(spark, data_dir, "movies"))
@@ -82,7 +82,7 @@ def stream_error_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES, lam: float = LAMBDA
 ) -> DataFrame:
     """Watch the daily error of frozen movie and user biases on live ratings, against the target."""
-    folder = OutputFolder(spark, output)
+    folder = replay_output(spark, data_dir, output, "ratings", lam=lam)
     history = read_valid_ratings(spark, data_dir)
     model = BiasModel.load_or_fit(folder, lambda: BiasModel.fit(history, MOVIE_AND_USER, lam))
     start_error_monitor(replay_feed(data_dir, folder, batches), model, folder).awaitTermination()

@@ -8,6 +8,7 @@ import pytest
 from halfstar.errors import StaleOutputError
 from halfstar.jobs import find_jobs
 from halfstar.plans import maintenance
+from halfstar.plans.preparation import dataset_dimensions, three_way_split
 from halfstar.statements import statements
 from tests.datasets import DAY, event, write_table, write_tables
 from tests.support import assert_same_rows, plan_of, rows, run_sql
@@ -39,6 +40,7 @@ CASES = [
     ("study_from_files", "rating_lines", False),
     ("stream_rating_files", "rating_lines", False),
     ("stream_feed_ingest", "rating_events", False),
+    ("stream_error_monitor", "ratings", False),
 ]
 
 
@@ -66,6 +68,14 @@ def test_grown_input_is_never_ignored(reruns, name, table, catches_up):
             reruns[name, table].result()
 
 
+def test_a_stored_split_of_other_ratings_is_refused(spark, tmp_path):
+    data, split = write_tables(tmp_path / "in", **BEFORE), str(tmp_path / "split")
+    three_way_split(spark, data, split)
+    write_table(data, "ratings", BEFORE["ratings"] + ADDED["ratings"])
+    with pytest.raises(StaleOutputError, match="ratings"):
+        dataset_dimensions(spark, data, splits_dir=split)
+
+
 def test_only_a_grown_quarter_is_taken_again_and_from_its_own_files(spark, tmp_path):
     data, output = write_tables(tmp_path / "in", **BEFORE), str(tmp_path / "out")
     maintenance.refresh_movie_stats(spark, data, output)
