@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.gru import PADDING, ByteGRU
-from halfstar.llm.learning import Adam, load_arrays, save_arrays
+from halfstar.llm.learning import Adam, Parameters, load_parameters, save_parameters, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import bounds_of, byte_view, list_array, owners, slices
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
 UNDETERMINED = "und"
@@ -32,6 +33,7 @@ class LanguageModel:
     network: ByteGRU
 
     @classmethod
+    @frees_scratch
     def fit(
         cls,
         examples: DataFrame,
@@ -44,34 +46,19 @@ class LanguageModel:
         seed: int = 0,
     ) -> LanguageModel:
         """Learn from a sample within ``limit`` of the rows that have a label. Without any, every text is ``und``."""
-        texts, (labels,) = training_sample(examples, id_column, text, [F.col(label).cast("string")], limit)
-        return cls.train(texts, labels.to_numpy(zero_copy_only=False), n_units, n_steps, seed)
+        sample = training_sample(examples, id_column, text, [F.col(label).cast("string")], limit)
+        return cls._of(train_in_task(sample, lambda texts, labels: _train(texts, labels, n_units, n_steps, seed)))
 
     @classmethod
-    def train(cls, texts: pa.Array, labels: np.ndarray, n_units: int, n_steps: int, seed: int) -> LanguageModel:
-        """Each step draws texts, takes a window from anywhere in each, and gives all its bytes the text's label."""
-        random, (data, bounds) = np.random.default_rng(seed), byte_view(texts)
-        rows = np.flatnonzero(np.diff(bounds))
-        if not len(rows):
-            return cls((UNDETERMINED,), ByteGRU.initial(n_units, 1, random))
-        languages, classes = np.unique(labels[rows], return_inverse=True)
-        network = ByteGRU.initial(n_units, len(languages), random)
-        optimiser = Adam(network, LEARNING_RATE, n_steps)
-        for drawn in random.integers(len(rows), size=(n_steps, WINDOWS_PER_STEP)):
-            first, end = bounds[rows[drawn]], bounds[rows[drawn] + 1]
-            starts = random.integers(first, np.maximum(first, end - WINDOW_BYTES) + 1)
-            gradients = network.gradients(_windows(data, starts, end), classes[drawn])
-            norm = sum(float(np.square(part).sum()) for part in gradients) ** 0.5
-            optimiser.step([part / max(1, norm / LARGEST_GRADIENT) for part in gradients])
-        return cls(tuple(languages), network)
-
-    def save(self, output: OutputFolder) -> None:
-        save_arrays(output, "language_model", self.languages, *self.network)
+    def load(cls, output: OutputFolder) -> LanguageModel:
+        return cls._of(load_parameters(output, "language_model"))
 
     @classmethod
-    def load(cls, output: OutputFolder) -> LanguageModel:
-        languages, *parameters = load_arrays(output, "language_model")
-        return cls(tuple(languages.tolist()), ByteGRU(*parameters))
+    def _of(cls, parameters: list[np.ndarray]) -> LanguageModel:
+        return cls(tuple(parameters[0].tolist()), ByteGRU(*parameters[1:]))
+
+    def save(self, output: OutputFolder) -> None:
+        save_parameters(output, "language_model", [self.languages, *self.network])
 
     def identify(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its ``score``, the mean of its probability over all bytes of the text.
@@ -103,6 +90,24 @@ class LanguageModel:
         return documents.withColumn(output, runs(text))
 
 
+def _train(texts: pa.Array, labels: np.ndarray, n_units: int, n_steps: int, seed: int) -> Parameters:
+    """Each step draws texts, takes a window from anywhere in each, and gives all its bytes the text's label."""
+    random, (data, bounds) = np.random.default_rng(seed), byte_view(texts)
+    rows = np.flatnonzero(np.diff(bounds))
+    if not len(rows):
+        return [[UNDETERMINED], *ByteGRU.initial(n_units, 1, random)]
+    languages, classes = np.unique(labels[rows], return_inverse=True)
+    network = ByteGRU.initial(n_units, len(languages), random)
+    optimiser = Adam(network, LEARNING_RATE, n_steps)
+    for drawn in random.integers(len(rows), size=(n_steps, WINDOWS_PER_STEP)):
+        first, end = bounds[rows[drawn]], bounds[rows[drawn] + 1]
+        starts = random.integers(first, np.maximum(first, end - WINDOW_BYTES) + 1)
+        gradients = network.gradients(_windows(data, starts, end), classes[drawn])
+        norm = sum(float(np.square(part).sum()) for part in gradients) ** 0.5
+        optimiser.step([part / max(1, norm / LARGEST_GRADIENT) for part in gradients])
+    return [languages.tolist(), *network]
+
+
 def _pool(network: ByteGRU, texts: pa.Array) -> np.ndarray:
     """Each text's mean probability of each language."""
     data, bounds = byte_view(texts)

@@ -1,13 +1,16 @@
-"""What the text classifiers share: a little arithmetic, an optimiser, and a way to store their parameters."""
+"""What the text classifiers share: a little arithmetic, an optimiser, and ways to train and store them."""
 
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from halfstar.sources.output import OutputFolder
 
+Parameters = Sequence[np.ndarray | Sequence[str]]
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, by way of ``tanh`` so that it cannot overflow."""
@@ -40,11 +43,30 @@ class Adam:
             values -= rate * mean / (np.sqrt(square) + 1e-9)
 
 
-def save_arrays(output: OutputFolder, name: str, *arrays: np.ndarray | Sequence[str]) -> None:
-    """Publish a model's parameters as a table of one row, in place of any earlier model of that name."""
-    np.savez(content := io.BytesIO(), *arrays)
-    output.publish(name, **{name: output.spark.createDataFrame(pa.table({"npz": [content.getvalue()]}))})
+def train_in_task(sample: DataFrame, train: Callable[..., Parameters]) -> list[np.ndarray]:
+    """Run ``train(texts, *labels)`` on a bounded ``training_sample`` in one task, so that only the model comes back."""
+
+    def learn(rows: pa.Table) -> pa.Table:
+        texts, *labels = rows.sort_by("key").drop_columns("key").columns
+        return _as_table(train(texts.combine_chunks(), *(column.to_numpy() for column in labels)))
+
+    learned = sample.groupBy().applyInArrow(learn, "npz binary").toArrow()
+    return _as_arrays(learned if len(learned) else learn(sample.limit(0).toArrow()))
+
+
+def save_parameters(output: OutputFolder, name: str, parameters: Parameters) -> None:
+    """Publish a model as a table of one row, in place of any earlier model of that name."""
+    output.publish(name, **{name: output.spark.createDataFrame(_as_table(parameters))})
+
+
+def load_parameters(output: OutputFolder, name: str) -> list[np.ndarray]:
+    return _as_arrays(output.read(name).toArrow())
+
+
+def _as_table(parameters: Parameters) -> pa.Table:
+    np.savez(content := io.BytesIO(), *parameters)
+    return pa.table({"npz": [content.getvalue()]})
 
 
-def load_arrays(output: OutputFolder, name: str) -> list[np.ndarray]:
-    return list(np.load(io.BytesIO(output.read(name).first().npz)).values())
+def _as_arrays(table: pa.Table) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(table["npz"][0].as_py())).values())

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.learning import load_arrays, save_arrays, softmax
+from halfstar.llm.learning import Parameters, load_parameters, save_parameters, softmax, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import bounds_of, slices, word_hashes
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
 BUCKET_BITS = 18
@@ -52,6 +53,24 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
+def _train(texts: pa.Array, labels: np.ndarray, n_dimensions: int, n_steps: int, seed: int) -> Parameters:
+    """Stochastic gradient descent on the cross-entropy, one text per step, at a rate that falls to 0."""
+    random, bags = np.random.default_rng(seed), list(_bags(texts))
+    vectors = np.zeros((1 << BUCKET_BITS, n_dimensions), np.float32)
+    output, bias = random.standard_normal((n_dimensions, 2), np.float32), np.zeros(2, np.float32)
+    for step, row in enumerate(random.integers(len(bags), size=n_steps).tolist() if bags else []):
+        buckets, shares = bags[row]
+        own = vectors.take(buckets, axis=0)
+        mean = shares @ own
+        error = softmax(mean @ output + bias, axis=0)
+        error[int(labels[row])] -= 1
+        error *= LEARNING_RATE * (1 - step / n_steps)
+        vectors[buckets] = own - shares[:, None] * (output @ error)
+        output -= mean[:, None] * error
+        bias -= error
+    return vectors, output, bias
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``softmax(mean of the text's bucket vectors @ output + bias)`` over the classes poor and good."""
@@ -61,6 +80,7 @@ class QualityModel:
     bias: np.ndarray
 
     @classmethod
+    @frees_scratch
     def fit(
         cls,
         examples: DataFrame,
@@ -73,33 +93,15 @@ class QualityModel:
         seed: int = 0,
     ) -> QualityModel:
         """Learn from a sample within ``limit`` of the rows labelled 1 (good) or 0. Without any, all scores are 0.5."""
-        texts, (labels,) = training_sample(examples, id_column, text, [F.col(label).cast("boolean")], limit)
-        return cls.train(texts, labels.to_numpy(zero_copy_only=False), n_dimensions, n_steps, seed)
+        sample = training_sample(examples, id_column, text, [F.col(label).cast("boolean")], limit)
+        return cls(*train_in_task(sample, lambda texts, labels: _train(texts, labels, n_dimensions, n_steps, seed)))
 
     @classmethod
-    def train(cls, texts: pa.Array, labels: np.ndarray, n_dimensions: int, n_steps: int, seed: int) -> QualityModel:
-        """Stochastic gradient descent on the cross-entropy, one text per step, at a rate that falls to 0."""
-        random, bags = np.random.default_rng(seed), list(_bags(texts))
-        vectors = np.zeros((1 << BUCKET_BITS, n_dimensions), np.float32)
-        output, bias = random.standard_normal((n_dimensions, 2), np.float32), np.zeros(2, np.float32)
-        for step, row in enumerate(random.integers(len(bags), size=n_steps).tolist() if bags else []):
-            buckets, shares = bags[row]
-            own = vectors.take(buckets, axis=0)
-            mean = shares @ own
-            error = softmax(mean @ output + bias, axis=0)
-            error[int(labels[row])] -= 1
-            error *= LEARNING_RATE * (1 - step / n_steps)
-            vectors[buckets] = own - shares[:, None] * (output @ error)
-            output -= mean[:, None] * error
-            bias -= error
-        return cls(vectors, output, bias)
+    def load(cls, output: OutputFolder) -> QualityModel:
+        return cls(*load_parameters(output, "quality_model"))
 
     def save(self, output: OutputFolder) -> None:
-        save_arrays(output, "quality_model", self.vectors, self.output, self.bias)
-
-    @classmethod
-    def load(cls, output: OutputFolder) -> QualityModel:
-        return cls(*load_arrays(output, "quality_model"))
+        save_parameters(output, "quality_model", [self.vectors, self.output, self.bias])
 
     def score(self, text: str = "text") -> Column:
         """The probability that the whole text is good. A null or empty text gets that of the bias alone."""

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import key_counts, lookup
-from halfstar.runtime.scratch import frees_scratch, spill
+from halfstar.runtime.scratch import spill
 
 # No single text may take more than this share of a sample's bytes.
 LARGEST_SHARE = 1 / 16
@@ -22,11 +21,10 @@ class SampleLimit:
     n_bytes: int
 
 
-@frees_scratch
 def training_sample(
     examples: DataFrame, id_column: str, text: str, labels: Sequence[Column], limit: SampleLimit
-) -> tuple[pa.Array, list[pa.Array]]:
-    """Whole texts and their labels, within ``limit`` and in an order that depends only on the data.
+) -> DataFrame:
+    """``(key, text, label_0, ...)``: whole texts within ``limit``. The choice and the keys depend only on the data.
 
     Each combination of labels gets about the same number of rows, or all of its own, so rare classes are not lost
     in a large corpus. Rows are drawn by a hash of their id before any text is read. Rows with no label at all are
@@ -55,5 +53,4 @@ def training_sample(
     queue = drawn.select("turn", "key", "n_bytes").orderBy("turn", "key").limit(limit.n_rows)
     queue = queue.withColumn("so_far", F.sum("n_bytes").over(Window.orderBy("turn", "key")))
     admitted = queue.where(F.col("so_far") <= limit.n_bytes).select("key")
-    sample = drawn.join(F.broadcast(admitted), "key", "semi").select("key", "text", *names).toArrow().sort_by("key")
-    return sample["text"].combine_chunks(), [sample[name].combine_chunks() for name in names]
+    return drawn.join(F.broadcast(admitted), "key", "semi").select("key", "text", *names)

@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.learning import Adam, load_arrays, save_arrays, sigmoid
+from halfstar.llm.learning import Adam, Parameters, load_parameters, save_parameters, sigmoid, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import binary_array, byte_view, hashes_of, owners, scramble, slices, split_words
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
 BUCKET_BITS = 22
@@ -49,17 +50,19 @@ def seeded_labels(texts: pa.Array, toxic: np.ndarray, words: Sequence[str]) -> n
 
 
 class Terms(NamedTuple):
-    """A sparse matrix of texts by hashed terms, holding ``log2(1 + count)``, and the log of each text's word count."""
+    """A sparse matrix of texts by hashed terms, holding ``log2(1 + count)``, and the log of each text's word count.
 
-    rows: np.ndarray
-    buckets: np.ndarray
-    values: np.ndarray
+    It stays in ``strips`` of a few texts, each ``(first row, rows from there, buckets, values)`` in narrow types, so
+    that no step needs room for a copy of the whole.
+    """
+
+    strips: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]
     log_sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
-        parts, n_done = [], 0
-        for part in [*slices(texts)] or [texts]:
+        strips, n_words = [], []
+        for part in slices(texts):
             data, bounds = byte_view(part)
             words, codes, bounds = split_words(binary_array(_WITHOUT_PUNCTUATION[data], bounds).view(pa.string()))
             words = pc.utf8_lower(words)
@@ -67,17 +70,28 @@ class Terms(NamedTuple):
             hashes = np.array([scramble(hashes_of(form) + np.uint64(i)) for i, form in enumerate(forms)])
             buckets = (hashes >> (64 - BUCKET_BITS)).astype(np.int64)[:, codes]
             cells, counts = np.unique(owners(bounds) << BUCKET_BITS | buckets, return_counts=True)
-            rows, buckets = np.array(np.divmod(cells, 1 << BUCKET_BITS), np.int32)
-            parts.append((rows + n_done, buckets, np.log2(1 + counts, dtype=np.float32), np.log1p(np.diff(bounds))))
-            n_done += len(part)
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
-
-    def among(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of the matrix that is left with only the given sorted buckets."""
-        is_wanted = np.zeros(1 << BUCKET_BITS, bool)
-        is_wanted[buckets] = True
-        cells = np.flatnonzero(is_wanted[self.buckets])
-        return self.rows[cells], np.searchsorted(buckets, self.buckets[cells]), self.values[cells]
+            rows, buckets = np.divmod(cells, 1 << BUCKET_BITS)
+            rows, values = rows.astype(np.min_scalar_type(len(part))), np.log2(1 + counts).astype(np.float16)
+            strips.append((len(n_words), rows, buckets.astype(np.int32), values))
+            n_words += np.diff(bounds).tolist()
+        return cls(strips, np.log1p(n_words))
+
+    def holders(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each bucket, how many of the counted texts hold it."""
+        counts = np.zeros(1 << BUCKET_BITS, np.int32)
+        for first, rows, buckets, _ in self.strips:
+            np.add.at(counts, buckets[is_counted[first:].take(rows)], np.int32(1))
+        return counts
+
+    def among(self, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows, columns and values of the matrix that is left with only some sorted buckets."""
+        is_wanted, found = np.zeros(1 << BUCKET_BITS, bool), [(*np.empty((2, 0), np.int32), np.empty(0, np.float32))]
+        is_wanted[wanted] = True
+        for first, rows, buckets, values in self.strips:
+            cells = np.flatnonzero(is_wanted.take(buckets))
+            columns = np.searchsorted(wanted, buckets[cells]).astype(np.int32)
+            found.append((first + rows[cells].astype(np.int32), columns, values[cells]))
+        return map(np.concatenate, zip(*found, strict=True))
 
 
 class Link(NamedTuple):
@@ -105,15 +119,15 @@ def fit_link(terms: Terms, earlier: Sequence[np.ndarray], labels: np.ndarray) ->
     """
     is_positive, is_negative = labels == 1, labels == 0
     prior = (is_positive.sum() + 1) / (is_positive.sum() + is_negative.sum() + 2)
-    buckets, n_for = np.unique(terms.buckets[is_positive[terms.rows]], return_counts=True)
-    n_against = np.bincount(terms.buckets[is_negative[terms.rows]], minlength=1 << BUCKET_BITS)[buckets]
+    n_for = terms.holders(is_positive)
+    buckets = np.flatnonzero(n_for > 1)
+    n_for, n_against = n_for[buckets], terms.holders(is_negative)[buckets]
     evidence = np.log1p(n_for / (SMOOTHING * prior)) - np.log1p(n_against / (SMOOTHING * (1 - prior)))
-    is_telling = (evidence >= MIN_EVIDENCE) & (n_for > 1)
-    buckets, evidence = buckets[is_telling], evidence[is_telling]
+    buckets, evidence = buckets[evidence >= MIN_EVIDENCE], evidence[evidence >= MIN_EVIDENCE]
 
     rows, columns, values = terms.among(buckets)
     importance = (is_positive / prior + is_negative / (1 - prior)) / 2
-    cells = rows.astype(np.intp), columns, values * evidence[columns]
+    cells = rows, columns, values * evidence.astype(np.float32)[columns]
     weights, side_weights = _descend(cells, len(buckets), _side_inputs(terms, earlier), is_positive, importance)
     return Link(buckets[weights > 0], (weights * evidence)[weights > 0], side_weights)
 
@@ -138,6 +152,18 @@ def _descend(
     return weights, side_weights
 
 
+def fit_chain(texts: pa.Array, labels: Sequence[np.ndarray], n_folds: int) -> list[Link]:
+    """Later links learn from out-of-fold probabilities, which are as unsure as those of new texts will be."""
+    terms, folds = Terms.of(texts), np.arange(len(texts)) % n_folds
+    links, earlier = [], []
+    for known in labels:
+        links.append(fit_link(terms, earlier, known))
+        if len(links) < len(labels):
+            blind = (fit_link(terms, earlier, np.where(folds == fold, np.nan, known)) for fold in range(n_folds))
+            earlier.append(np.choose(folds, [link.predict(terms, earlier) for link in blind]))
+    return links
+
+
 def run_chain(links: Sequence[Link], texts: pa.Array) -> list[np.ndarray]:
     """Each link's probabilities, which the links after it then read."""
     terms, found = Terms.of(texts), []
@@ -154,6 +180,7 @@ class ToxicityModel:
     links: tuple[Link, ...]
 
     @classmethod
+    @frees_scratch
     def fit(
         cls,
         examples: DataFrame,
@@ -170,33 +197,26 @@ class ToxicityModel:
         that those hold. A null label leaves its row out of that category alone, and a category without labels scores
         0.5 throughout.
         """
-        labels = [F.col(name).cast("boolean").cast("double") for name in categories]
-        texts, labels = training_sample(examples, id_column, text, labels, limit)
-        labels = [column.to_numpy(zero_copy_only=False) for column in labels]
-        seeded = {name: seeded_labels(texts, labels[-1], words) for name, words in (seeds or {}).items()}
-        return cls.train(texts, [*seeded, *categories], [*seeded.values(), *labels], n_folds)
+        seeds = dict(seeds or {})
 
-    @classmethod
-    def train(
-        cls, texts: pa.Array, categories: Sequence[str], labels: Sequence[np.ndarray], n_folds: int
-    ) -> ToxicityModel:
-        """Later links learn from out-of-fold probabilities, which are as unsure as those of new texts will be."""
-        terms, folds = Terms.of(texts), np.arange(len(texts)) % n_folds
-        links, earlier = [], []
-        for known in labels:
-            links.append(fit_link(terms, earlier, known))
-            if len(links) < len(labels):
-                blind = (fit_link(terms, earlier, np.where(folds == fold, np.nan, known)) for fold in range(n_folds))
-                earlier.append(np.choose(folds, [link.predict(terms, earlier) for link in blind]))
-        return cls(tuple(categories), tuple(links))
+        def train(texts: pa.Array, *labels: np.ndarray) -> Parameters:
+            seeded = [seeded_labels(texts, labels[-1], words) for words in seeds.values()]
+            return [[*seeds, *categories], *itertools.chain(*fit_chain(texts, [*seeded, *labels], n_folds))]
 
-    def save(self, output: OutputFolder) -> None:
-        save_arrays(output, "toxicity_model", self.categories, *itertools.chain.from_iterable(self.links))
+        columns = [F.col(name).cast("boolean").cast("double") for name in categories]
+        return cls._of(train_in_task(training_sample(examples, id_column, text, columns, limit), train))
 
     @classmethod
     def load(cls, output: OutputFolder) -> ToxicityModel:
-        categories, *parameters = load_arrays(output, "toxicity_model")
-        return cls(tuple(categories.tolist()), tuple(map(Link._make, itertools.batched(parameters, len(Link._fields)))))
+        return cls._of(load_parameters(output, "toxicity_model"))
+
+    @classmethod
+    def _of(cls, parameters: list[np.ndarray]) -> ToxicityModel:
+        links = map(Link._make, itertools.batched(parameters[1:], len(Link._fields)))
+        return cls(tuple(parameters[0].tolist()), tuple(links))
+
+    def save(self, output: OutputFolder) -> None:
+        save_parameters(output, "toxicity_model", [self.categories, *itertools.chain(*self.links)])
 
     def scores(self, text: str = "text") -> Column:
         """A struct of each category's probability for the whole text. A null or empty text has no terms against it."""

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from halfstar.llm import sampling
 from halfstar.llm.sampling import SampleLimit, training_sample
 from tests.llm.support import DOCUMENTS
-from tests.support import plan_of
+from tests.support import plan_of, rows
 
 
 def draw(examples, n_rows: int, n_bytes: int) -> list[tuple]:
-    texts, (labels,) = training_sample(examples, "doc_id", "text", [F.col("kind")], SampleLimit(n_rows, n_bytes))
-    return list(zip(texts.to_pylist(), labels.to_pylist(), strict=True))
+    sample = training_sample(examples, "doc_id", "text", [F.col("kind")], SampleLimit(n_rows, n_bytes))
+    return [row[1:] for row in rows(sample)]
 
 
 def test_the_sample_is_bounded_repeatable_and_keeps_rare_classes(frame):

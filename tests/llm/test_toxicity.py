@@ -9,7 +9,7 @@ import pytest
 
 from halfstar.llm import toxicity
 from halfstar.llm.jobs import toxicity_scores
-from halfstar.llm.toxicity import ToxicityModel, seeded_labels
+from halfstar.llm.toxicity import ToxicityModel, fit_chain, seeded_labels
 from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
@@ -50,7 +50,7 @@ def test_later_links_learn_from_predictions_that_never_saw_the_rows_own_label():
     def fed_forward(first_label: int) -> np.ndarray:
         labels = np.array([first_label, 0, 0] + [1.0, 0, 0] * 11)
         with mock.patch.object(toxicity, "fit_link", wraps=toxicity.fit_link) as fit:
-            ToxicityModel.train(texts, ["a", "b"], [labels, labels], n_folds=4)
+            fit_chain(texts, [labels, labels], n_folds=4)
         return fit.call_args.args[1][0]
 
     honest, flipped = fed_forward(1), fed_forward(0)
