@@ -57,6 +57,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
     return rows.withColumn(output, spelled(ids))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``ids`` and the bytes ``decoded`` from them in one pass through Python, to show that nothing was lost."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in encode_texts(batches, vocabulary):
+            yield pa.StructArray.from_arrays([lists, _decode_lists(lists, vocabulary.tokens)], ["ids", "decoded"])
+
+    found = both(text)
+    return documents.withColumns({"ids": found["ids"], "decoded": found["decoded"]})
+
+
 def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

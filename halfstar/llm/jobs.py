@@ -121,8 +121,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_st
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.encode_and_decode(read_corpus_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
