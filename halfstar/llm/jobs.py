@@ -145,3 +145,17 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*main_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = (
+    archive_pages,
+    text_duplicates,
+    embedding_duplicates,
+    document_languages,
+    quality_scores,
+    toxicity_scores,
+    packed_pieces,
+    nearest_embeddings,
+    token_digests,
+    personal_data_report,
+)
