@@ -41,6 +41,7 @@ def cut_into_pieces(
 
     All pieces but a document's first are full. ``ids`` are little-endian unsigned 32-bit numbers, and ``start``
     counts the document's ids before the piece. A null or empty text is one piece that holds only ``end_id``.
+    Each row is cut by itself, also with a null or repeated id. Other columns are ignored, and no rows give no pieces.
     """
 
     @F.arrow_udf("array<struct<start: long, length: long, ids: binary>>")
@@ -78,7 +79,8 @@ def pack_pieces(
     again; no exchange adds a sequence. Only lengths take part in this, and the other columns move once.
 
     Every row is placed, also with repeated or null keys; a null length counts as 0. A length below 0 or above
-    ``capacity`` raises ``DataCheckError``.
+    ``capacity`` raises ``DataCheckError``. Columns named like the added ones are replaced, and an empty table
+    stays empty.
     """
     size = F.coalesce(F.col(length).cast("long"), F.lit(0))
     rows = pieces.select(

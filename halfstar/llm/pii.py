@@ -161,7 +161,8 @@ def find_personal_data(
 
     ``start`` and ``end`` count code points from 0, the end exclusive. Spans are ordered by recognizer and then by
     start; those of one kind never overlap. A match that fails its validator is dropped and not retried. At the default
-    ``min_score`` no context removes an email, ip, card or phone. A null or empty text has an empty list.
+    ``min_score`` no context removes an email, ip, card or phone. A null or empty text has an empty list. Each row
+    is answered by itself, so repeats stay and an empty table stays empty. A column named ``output`` is replaced.
     """
     spans = _let(_readable(text), lambda content: _spans(content, recognizers, min_score))
     return documents.withColumn(output, spans)
@@ -175,7 +176,7 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace each span in the text by its kind, as in ``[EMAIL]``. Overlapping spans become the first one's mark.
 
-    A text without spans, also a null or empty one, stays exactly as it is.
+    A text without spans, also a null or empty one, stays exactly as it is. So do all other columns, and the rows.
     """
 
     def redacted(content: Column) -> Column:

@@ -42,7 +42,8 @@ def top_k(
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A shorter vector counts as
     padded with zeros. A repeated candidate takes two ranks, and a repeated query gets its list twice. Vectors whose
-    scores might not fit into 64 bits raise ``DataCheckError``.
+    scores might not fit into 64 bits raise ``DataCheckError``. Other columns are ignored, whatever their names, and
+    without queries or candidates there are no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

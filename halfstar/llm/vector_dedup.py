@@ -105,7 +105,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; so does a row
     without an id, which has no component and is kept. Vectors of different lengths don't link. A repeated row links
-    with its copy, and rows that share an id share their other links.
+    with its copy, and rows that share an id share their other links. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")

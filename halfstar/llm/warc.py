@@ -173,8 +173,9 @@ def write_archives(
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and
     the others are revisits of it. A null html is an empty payload, a null or empty url is ``about:blank``, a page
-    without an id is always a response, and a repeated row is written twice. Each task trains a dictionary for its
-    archive and publishes the file by renaming it, so a retried task leaves no record twice.
+    without an id is always a response, and a repeated row is written twice. Other columns are ignored, and an
+    empty table leaves an empty folder. Each task trains a dictionary for its archive and publishes the file by
+    renaming it, so a retried task leaves no record twice.
     """
     files = Files(pages.sparkSession, folder)
     if files.names(folder):
