@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. The classifiers learn from the data folder's own
 ``documents`` and ``labels``, so a stage treats a text the same whatever else is in its input.
+
+Every stage reads whole texts, accepts nulls in any column and turns an empty table into an empty one. Further columns
+pass through under any name until packing. Repeated rows are judged alike, and the third stage leaves one of them.
 """
 
 import argparse
