@@ -75,7 +75,9 @@ def near_duplicate_texts(
     distinct = sketches.where(f"{can_link} AND first IS NULL").unionByName(firsts)
     members = stars(distinct.select("node", F.explode("buckets").alias("bucket"))).where("node != centre")
     spokes = spill(members.select("node", "centre").distinct())
-    sets = _sets_of(rows, summarise(spokes.selectExpr("explode(array(node, centre)) AS node"), "node"), likeness)
+    ends = spokes.selectExpr("stack(2, node, false, centre, true) AS (node, is_centre)")
+    nodes = summarise(ends, "node", is_centre="bool_or(is_centre)", is_rim="bool_or(NOT is_centre)")
+    sets = _sets_of(rows, nodes, likeness)
     by_stars = connected_components(_confirm(spokes, sets, likeness))
     by_tiles = connected_components(_remaining_links(members, by_stars, sets, likeness, block_shingles))
 
@@ -129,8 +131,8 @@ def _sets_of(rows: DataFrame, nodes: Measured, likeness: Likeness) -> Measured:
 
 
 def _confirm(spokes: DataFrame, sets: Measured, likeness: Likeness) -> DataFrame:
-    centres = sets.select("node AS centre", "n", "shingles AS theirs")
-    pairs = lookup(lookup(spokes, sets, "node", ["shingles"]), centres, "centre", ["theirs"])
+    centres = sets.where("is_centre").select("node AS centre", "n", "shingles AS theirs")
+    pairs = lookup(lookup(spokes, sets.where("is_rim"), "node", ["shingles"]), centres, "centre", ["theirs"])
     n_common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     sizes = pairs.select("node", "centre", F.inline(F.array(F.struct(n_common, F.size("shingles") + F.size("theirs")))))
     return sizes.toDF("a", "b", "n_common", "n_both").where(likeness.links(F.col("n_common"), F.col("n_both")))
@@ -149,8 +151,10 @@ def _remaining_links(
     divided = parts.agg(*named(pool="max_by(label, struct(size, ~label))", n="sum(size)", n_parts="count(1)"))
     divided = measure(divided.where("n_parts > 1"), weight="n", store=spill)
     pooled = lookup(labelled, divided, "bucket", ["pool"], "inner").select("pool", "node", "label").distinct()
+    rims = sets.df.where("is_rim").select("node", "shingles")
+    pooled = lookup(rims, measure(pooled, store=spill), "node", how="inner")
     return map_tiles(
-        _sift(spill(lookup(spill(pooled), sets, "node", ["shingles"])), likeness, UNSIFTED_BLOCKS * block_shingles),
+        _sift(spill(pooled), likeness, UNSIFTED_BLOCKS * block_shingles),
         lambda tile: _link_tile(tile, likeness),
         "a long, b long",
         block_shingles,
