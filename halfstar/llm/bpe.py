@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.merges import NO_TOKEN, PairRanks, merge_words
-from halfstar.llm.texts import binary_array, bounds_of, byte_view, list_array, slices
+from halfstar.llm.texts import binary_array, bounds_of, byte_view, list_array, release_memory, slices
 from halfstar.llm.vocabulary import Vocabulary
 from halfstar.operators.arrays import flat, lengths
 
@@ -80,14 +80,20 @@ def encode_texts(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterato
     """A list of ids for every text, in order, a slice at a time. Bytes that are not UTF-8 count as U+FFFD."""
     ranks = PairRanks(vocabulary.pair_keys, vocabulary.pair_ranks)
     for texts in itertools.chain.from_iterable(slices(batch, SHARED_BYTES) for batch in batches):
-        fragments, bounds = zip(*map(_fragments, slices(texts)), strict=True)
-        coded = pa.chunked_array(fragments).dictionary_encode().chunks
-        distinct = coded[-1].dictionary
-        groups = (distinct.slice(start, FRAGMENTS_AT_ONCE) for start in range(0, len(distinct), FRAGMENTS_AT_ONCE))
-        encoded = pa.concat_arrays([_encode_fragments(group, vocabulary, ranks) for group in groups])
-        for codes, text_bounds in zip(coded, bounds, strict=True):
-            ids = encoded.take(codes.indices)
-            yield list_array(flat(ids), bounds_of(lengths(ids))[text_bounds])
+        yield from _encode_together(texts, vocabulary, ranks)
+        release_memory()
+
+
+def _encode_together(texts: pa.Array, vocabulary: Vocabulary, ranks: PairRanks) -> Iterator[pa.Array]:
+    fragments, bounds = zip(*map(_fragments, slices(texts)), strict=True)
+    fragments = pa.chunked_array(fragments).dictionary_encode().chunks
+    release_memory()
+    distinct = fragments[-1].dictionary
+    groups = (distinct.slice(start, FRAGMENTS_AT_ONCE) for start in range(0, len(distinct), FRAGMENTS_AT_ONCE))
+    encoded = pa.concat_arrays([_encode_fragments(group, vocabulary, ranks) for group in groups])
+    for codes, text_bounds in zip(fragments, bounds, strict=True):
+        ids = encoded.take(codes.indices)
+        yield list_array(flat(ids), bounds_of(lengths(ids))[text_bounds])
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.gru import PADDING, ByteGRU
 from halfstar.llm.learning import Adam, Parameters, load_parameters, save_parameters, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
-from halfstar.llm.texts import bounds_of, byte_view, list_array, owners, slices
+from halfstar.llm.texts import bounds_of, byte_view, list_array, map_slices, owners
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
@@ -69,10 +69,7 @@ class LanguageModel:
 
         @F.arrow_udf("language string, score double")
         def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in (part for batch in batches for part in slices(batch)):
-                pooled = _pool(network, texts)
-                columns = [names.take(pooled.argmax(axis=1)), pooled.max(axis=1).clip(0, 1)]
-                yield pa.StructArray.from_arrays(columns, ["language", "score"])
+            return map_slices(lambda texts: _pool(network, names, texts), batches)
 
         found = best(text)
         is_known = F.col(text).rlike(r"\p{L}") & (found["language"] != UNDETERMINED)
@@ -85,7 +82,7 @@ class LanguageModel:
 
         @F.arrow_udf("array<struct<byte_start: long, byte_end: long, lang: string>>")
         def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_runs(network, names, texts) for batch in batches for texts in slices(batch))
+            return map_slices(lambda texts: _runs(network, names, texts), batches)
 
         return documents.withColumn(output, runs(text))
 
@@ -108,13 +105,14 @@ def _train(texts: pa.Array, labels: np.ndarray, n_units: int, n_steps: int, seed
     return [languages.tolist(), *network]
 
 
-def _pool(network: ByteGRU, texts: pa.Array) -> np.ndarray:
-    """Each text's mean probability of each language."""
+def _pool(network: ByteGRU, names: pa.Array, texts: pa.Array) -> pa.Array:
+    """The language with the highest mean probability over each text's bytes, and that mean."""
     data, bounds = byte_view(texts)
     totals = np.zeros((len(texts), len(network.bias)))
     for rows, _, probabilities in _label_bytes(network, data, bounds):
         np.add.at(totals, rows, probabilities.sum(axis=0).T.astype(np.float64))
-    return totals / np.maximum(np.diff(bounds), 1)[:, None]
+    scores = np.minimum(totals.max(axis=1) / np.maximum(np.diff(bounds), 1), 1)
+    return pa.StructArray.from_arrays([names.take(totals.argmax(axis=1)), scores], ["language", "score"])
 
 
 def _runs(network: ByteGRU, names: pa.Array, texts: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from halfstar.llm.texts import release_memory
 from halfstar.sources.output import OutputFolder
 
 Parameters = Sequence[np.ndarray | Sequence[str]]
@@ -50,7 +51,12 @@ def train_in_task(sample: DataFrame, train: Callable[..., Parameters]) -> list[n
         texts, *labels = rows.sort_by("key").drop_columns("key").columns
         return _as_table(train(texts.combine_chunks(), *(column.to_numpy() for column in labels)))
 
-    learned = sample.groupBy().applyInArrow(learn, "npz binary").toArrow()
+    def learn_and_release(rows: pa.Table) -> pa.Table:
+        learned = learn(rows)
+        release_memory()
+        return learned
+
+    learned = sample.groupBy().applyInArrow(learn_and_release, "npz binary").toArrow()
     return _as_arrays(learned if len(learned) else learn(sample.limit(0).toArrow()))
 
 

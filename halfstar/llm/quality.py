@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.learning import Parameters, load_parameters, save_parameters, softmax, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
-from halfstar.llm.texts import bounds_of, slices, word_hashes
+from halfstar.llm.texts import bounds_of, map_slices, slices, word_hashes
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
@@ -110,7 +110,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(_probabilities(texts, pulls, bias)) for batch in batches for texts in slices(batch))
+            return map_slices(lambda texts: pa.array(_probabilities(texts, pulls, bias)), batches)
 
         return probability(text)
 

@@ -53,7 +53,9 @@ class OnePermutationHasher:
         self._attempts = np.ascontiguousarray(np.argsort(self._probes, axis=1).T, np.int16)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The signature of a non-empty, sorted set."""
+        """The signature of a sorted set; zeros for an empty one."""
+        if not len(shingles):
+            return np.zeros(len(self._bins), np.uint64)
         bins = ((shingles >> 32) * np.uint64(len(self._bins)) >> 32).astype(np.int64)
         firsts = np.searchsorted(bins, self._bins)
         filled = np.flatnonzero(np.bincount(bins))

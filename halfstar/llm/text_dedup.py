@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named
 from halfstar.llm.buckets import map_tiles, stars, summarise, tile_sides
 from halfstar.llm.shingles import OnePermutationHasher, band_keys, band_shape, shingle_sets
-from halfstar.llm.texts import bounds_of, list_array, owners, slices
+from halfstar.llm.texts import bounds_of, list_array, map_slices, owners
 from halfstar.operators.arrays import flat, lengths, to_lists
 from halfstar.operators.components import connected_components, relabel
 from halfstar.operators.lookup import lookup
@@ -90,11 +90,15 @@ def near_duplicate_texts(
 def drop_near_duplicate_texts(
     documents: DataFrame, likeness: Likeness = Likeness(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that ``near_duplicate_texts`` keeps, with all their columns."""
-    components = near_duplicate_texts(documents, likeness, id_column, text)
-    dropped = measure(components.where("NOT kept").select(F.col(id_column).alias("id")), store=spill)
+    """The rows that ``near_duplicate_texts`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    components = near_duplicate_texts(documents, likeness, id_column, text).select(F.col(id_column).alias("id"), "kept")
+    special = summarise(components.dropna(), "id", having="n > 1 OR NOT stays", stays="bool_or(kept)")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    return lookup(rows, dropped, "id", how="anti").select("row.*")
+    kept, repeated = lookup(rows, special, "id", how="anti"), special.where("stays")
+    if not repeated.df.isEmpty():
+        copies = lookup(rows, repeated, "id", how="semi").withColumn("text", F.col("row")[text])
+        kept = kept.unionByName(copies.dropDuplicates(["id", "text"]).drop("text"))
+    return kept.select("row.*")
 
 
 def _sketch(text: str, likeness: Likeness) -> Column:
@@ -103,26 +107,31 @@ def _sketch(text: str, likeness: Likeness) -> Column:
 
     @F.arrow_udf("n_shingles long, fingerprint binary, buckets array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher, blank = OnePermutationHasher(n_bands * width), np.zeros(n_bands * width, np.uint64)
-        for texts in (part for batch in batches for part in slices(batch)):
-            sets = list(shingle_sets(texts, n_words))
-            signatures = np.array([hasher.signature(own) if len(own) else blank for own in sets])
-            fingerprints = [xxhash.xxh3_128_digest(own) for own in sets]
-            columns = [[len(own) for own in sets], fingerprints, to_lists(band_keys(signatures, n_bands))]
-            yield pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "buckets"])
+        hasher = OnePermutationHasher(n_bands * width)
+        return map_slices(lambda texts: _sketch_texts(texts, n_words, hasher, n_bands), batches)
 
     return sketch(text)
 
 
+def _sketch_texts(texts: pa.Array, n_words: int, hasher: OnePermutationHasher, n_bands: int) -> pa.Array:
+    sets = list(shingle_sets(texts, n_words))
+    buckets = band_keys(np.array([hasher.signature(own) for own in sets]), n_bands)
+    columns = [[len(own) for own in sets], [xxhash.xxh3_128_digest(own) for own in sets], to_lists(buckets)]
+    return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "buckets"])
+
+
+def _shingle_lists(texts: pa.Array, n_words: int) -> pa.Array:
+    sets = list(shingle_sets(texts, n_words))
+    return list_array(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets]))
+
+
 def _sets_of(rows: DataFrame, nodes: Measured, likeness: Likeness) -> Measured:
     """The full sets of the given nodes alone, which is cheaper than storing those of all texts."""
     n_words = likeness.n_words
 
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (part for batch in batches for part in slices(batch)):
-            sets = list(shingle_sets(texts, n_words))
-            yield list_array(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets]))
+        return map_slices(lambda texts: _shingle_lists(texts, n_words), batches)
 
     sets = lookup(rows, nodes, "node", how="inner").withColumn("shingles", shingles("text")).drop("text")
     stored = measure(sets, weight="n", store=spill)

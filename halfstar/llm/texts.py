@@ -1,6 +1,6 @@
 """Arrow text columns as NumPy arrays, for the kernels that run inside tasks. A null text counts as empty."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts.slice(first, count)
 
 
+def map_slices[T](kernel: Callable[[pa.Array], T], batches: Iterable[pa.Array]) -> Iterator[T]:
+    """Run a kernel on every slice of a task's texts."""
+    yield from (kernel(texts) for batch in batches for texts in slices(batch))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes end to end, and the ``len(texts) + 1`` bounds between the texts."""
     array = texts.cast(pa.large_binary()).fill_null(b"")

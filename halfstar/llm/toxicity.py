@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.learning import Adam, Parameters, load_parameters, save_parameters, sigmoid, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
-from halfstar.llm.texts import binary_array, byte_view, hashes_of, owners, scramble, slices, split_words
+from halfstar.llm.texts import binary_array, byte_view, hashes_of, map_slices, owners, scramble, slices, split_words
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.sources.output import OutputFolder
 
@@ -43,10 +43,15 @@ SEED_WORDS = {
 _WITHOUT_PUNCTUATION = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 
 
-def seeded_labels(texts: pa.Array, toxic: np.ndarray, words: Sequence[str]) -> np.ndarray:
-    """A weak label for one kind of abuse: the text is toxic and has one of the words. NaN where ``toxic`` is."""
-    pattern = rf"\b(?:{'|'.join(map(re.escape, words))})\b"
-    return toxic * pc.match_substring_regex(texts, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
+def seeded_labels(texts: pa.Array, toxic: np.ndarray, seeds: Iterable[Sequence[str]]) -> list[np.ndarray]:
+    """A weak label per kind of abuse: the text is toxic and has one of that kind's words.
+
+    The labels are NaN where ``toxic`` is, and for a toxic text without any seed, whose kind is unknown.
+    """
+    patterns = (rf"\b(?:{'|'.join(map(re.escape, words))})\b" for words in seeds)
+    found = [np.array(pc.match_substring_regex(texts, pattern, ignore_case=True), bool) for pattern in patterns]
+    known = np.where((toxic == 1) & ~np.any(found, axis=0), np.nan, toxic)
+    return [known * has_seed for has_seed in found]
 
 
 class Terms(NamedTuple):
@@ -200,7 +205,7 @@ class ToxicityModel:
         seeds = dict(seeds or {})
 
         def train(texts: pa.Array, *labels: np.ndarray) -> Parameters:
-            seeded = [seeded_labels(texts, labels[-1], words) for words in seeds.values()]
+            seeded = seeded_labels(texts, labels[-1], seeds.values())
             return [[*seeds, *categories], *itertools.chain(*fit_chain(texts, [*seeded, *labels], n_folds))]
 
         columns = [F.col(name).cast("boolean").cast("double") for name in categories]
@@ -224,8 +229,7 @@ class ToxicityModel:
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in categories))
         def chain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in (part for batch in batches for part in slices(batch)):
-                yield pa.StructArray.from_arrays(run_chain(links, texts), categories)
+            return map_slices(lambda texts: pa.StructArray.from_arrays(run_chain(links, texts), categories), batches)
 
         return chain(F.make_valid_utf8(text))
 

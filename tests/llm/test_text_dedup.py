@@ -94,7 +94,8 @@ def test_different_texts_in_one_template_are_never_compared_pair_by_pair(frame):
 def test_repeated_rows_and_rows_without_an_id_are_answered(frame):
     documents = frame(DOCUMENTS, [(1, "x y"), (2, "x y"), (2, "x y"), (None, "x y")])
     assert rows(near_duplicate_texts(documents)) == [(None, 1, None, True), (1, 1, 1, True), *[(2, 1, 1, False)] * 2]
-    kept = drop_near_duplicate_texts(documents.selectExpr("*", "7 AS id", "8 AS row"))
+    clashing = documents.union(documents.where("doc_id = 1")).selectExpr("*", "7 AS id", "8 AS row")
+    kept = drop_near_duplicate_texts(clashing)
     assert rows(kept) == [(None, "x y", 7, 8), (1, "x y", 7, 8)]
 
 

@@ -58,8 +58,9 @@ def test_later_links_learn_from_predictions_that_never_saw_the_rows_own_label():
 
 
 def test_seeds_divide_only_the_toxic_texts():
-    found = seeded_labels(pa.array(["a Zork!", "zorky", "zork", "zork"]), np.array([1, 1, 0, np.nan]), ["zork"])
-    np.testing.assert_array_equal(found, [1, 0, 0, np.nan])
+    texts, toxic = pa.array(["a Zork!", "blarg", "zorky", "zork", "zork"]), np.array([1, 1, 1, 0, np.nan])
+    expected = [[1, 0, np.nan, 0, np.nan], [0, 1, np.nan, 0, np.nan]]
+    np.testing.assert_array_equal(seeded_labels(texts, toxic, [["zork"], ["blarg"]]), expected)
 
 
 def test_without_examples_nothing_is_rejected(frame):
