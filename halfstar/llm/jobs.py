@@ -90,7 +90,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being of good quality, and the verdict at one half."""
+    """Each document's probability of being of good quality, and the decision at one half."""
     scored = fit_quality_model(spark, data_dir).classify(read_corpus_table(spark, data_dir, "documents"))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
