@@ -20,8 +20,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # The first bytes of the white space characters outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# Within this much text, each distinct fragment is encoded only once.
-SHARED_BYTES = 32 << 20
+# Within this many slices of text, each distinct fragment is encoded only once.
+SLICES_SHARED = 32
 FRAGMENTS_AT_ONCE = 1 << 16
 ROWS_DECODED_AT_ONCE = 512
 
@@ -79,13 +79,16 @@ def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
 def encode_texts(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
     """A list of ids for every text, in order, a slice at a time. Bytes that are not UTF-8 count as U+FFFD."""
     ranks = PairRanks(vocabulary.pair_keys, vocabulary.pair_ranks)
-    for texts in itertools.chain.from_iterable(slices(batch, SHARED_BYTES) for batch in batches):
-        yield from _encode_together(texts, vocabulary, ranks)
+    parts = (part for batch in batches for part in slices(batch))
+    while group := list(itertools.islice(parts, SLICES_SHARED)):
+        yield from _encode_together(group, vocabulary, ranks)
         release_memory()
 
 
-def _encode_together(texts: pa.Array, vocabulary: Vocabulary, ranks: PairRanks) -> Iterator[pa.Array]:
-    fragments, bounds = zip(*map(_fragments, slices(texts)), strict=True)
+def _encode_together(parts: list[pa.Array], vocabulary: Vocabulary, ranks: PairRanks) -> Iterator[pa.Array]:
+    """Encode some slices of texts, which are let go as soon as their distinct fragments are known."""
+    fragments, bounds = zip(*map(_fragments, parts), strict=True)
+    parts.clear()
     fragments = pa.chunked_array(fragments).dictionary_encode().chunks
     release_memory()
     distinct = fragments[-1].dictionary
