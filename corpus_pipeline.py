@@ -20,19 +20,30 @@ from halfstar.llm.vocabulary import Vocabulary
 from halfstar.runtime.scratch import frees_scratch, spill
 from halfstar.runtime.session import build_session
 
+# Spark hands Python up to 64 MB at a time, and holds several copies of each batch outside the heap.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*ARROW_BATCH_BYTES)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely poor than good. A null text is judged as an empty one."""
+    _prefer_small_batches(spark)
     return docs.where(fit_quality_model(spark, sf_dir).score("text") >= 0.5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. A null text is judged as an empty one."""
+    _prefer_small_batches(spark)
     return docs.where(fit_toxicity_model(spark, sf_dir).scores("text")["toxic"] <= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of texts that share 80% of their five-word shingles. Texts without words stay."""
+    _prefer_small_batches(spark)
     return drop_near_duplicate_texts(docs)
 
 
@@ -46,6 +57,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's pieces with their token ids and places in sequences of 2,048. A null text is an empty one."""
+    _prefer_small_batches(spark)
     return pack_pieces(cut_into_pieces(docs, Vocabulary.from_tokenizer_file(tokenizer_path(TOKENIZER_FILE))))
 
 
