@@ -6,6 +6,9 @@ from halfstar.functions.literals import named
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 
+# Contraction soon leaves few links. The many passes over those get only as many tasks as they can fill.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> Measured:
     """``(node, root)`` for every node of the edges ``(a, b)`` but the roots; a root is its component's least node.
@@ -13,12 +16,14 @@ def connected_components(edges: DataFrame) -> Measured:
     Each pass hooks every node onto its least neighbour, flattens the resulting trees and merges each into its
     root. Two passes at least halve the nodes, so even a long chain takes a logarithmic number of them.
     """
-    links = _links(edges)
+    links = measure(_links(edges))
     roots = None
     while links.n_rows:
-        merged = _flatten(links.df.groupBy(*named(node="b")).agg(*named(root="min(a)")))
+        n_tasks = 1 + links.n_rows // LINKS_PER_TASK
+        remaining = links.df.coalesce(n_tasks)
+        merged = _flatten(remaining.groupBy(*named(node="b")).agg(*named(root="min(a)")).coalesce(n_tasks))
         roots = measure(relabel(roots.df, "root", merged).unionByName(merged.df)) if roots else merged
-        links = _links(relabel(relabel(links.df, "a", merged), "b", merged))
+        links = measure(_links(relabel(relabel(remaining, "a", merged), "b", merged)).coalesce(n_tasks))
     return roots or links.select("b AS node", "a AS root")
 
 
@@ -28,9 +33,9 @@ def relabel(df: DataFrame, column: str, roots: Measured) -> DataFrame:
     return found.selectExpr(*(f"coalesce(_root, {c}) AS {c}" if c == column else c for c in df.columns))
 
 
-def _links(edges: DataFrame) -> Measured:
+def _links(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, with ``a`` below ``b``."""
-    return measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _flatten(parents: DataFrame) -> Measured:
