@@ -163,7 +163,7 @@ def _remaining_links(
     rims = sets.df.where("is_rim").select("node", "shingles")
     pooled = lookup(rims, measure(pooled, store=spill), "node", how="inner")
     return map_tiles(
-        _sift(spill(pooled), likeness, UNSIFTED_BLOCKS * block_shingles),
+        _sift(pooled, likeness, UNSIFTED_BLOCKS * block_shingles),
         lambda tile: _link_tile(tile, likeness),
         "a long, b long",
         block_shingles,
@@ -178,7 +178,11 @@ def _sift(members: DataFrame, likeness: Likeness, above_shingles: int) -> DataFr
     A shingle that only one member has is in no intersection but in every union. A member's similarity with any other
     is therefore at most its shared shingles over the sum of all its own and the fewest unshared that anyone has.
     """
-    size = f"sum(if(label = pool, 0, size(shingles) + {ROW_WEIGHT}))"
+    size = f"coalesce(sum(if(label = pool, 0, size(shingles) + {ROW_WEIGHT})), 0)"
+    stored = measure(members, store=spill, size=size)
+    members = stored.df
+    if stored.totals["size"] <= above_shingles:
+        return members
     large = summarise(members, "pool", having=f"size > {above_shingles}", size=size)
     if not large.n_rows:
         return members
