@@ -1,7 +1,8 @@
 """Jobs that apply one operator to a whole table in a data folder and return a compact report.
 
 The tables are ``documents (doc_id, text, lang)``, ``labels (doc_id, quality, toxic)``, ``embeddings (vec_id,
-embedding)`` and ``pages (page_id, url, html)``, each stored as ``<name>.parquet``.
+embedding, label)``, ``pages (page_id, url, html)`` and ``conversations (conv_id, turn, role, text)``, each stored as
+``<name>.parquet``.
 """
 
 import os
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named
 from halfstar.llm import bpe, warc
+from halfstar.llm.conversations import plan_repairs, repaired_turns
+from halfstar.llm.hard_negatives import mine_hard_negatives
+from halfstar.llm.histogram_packing import WINDOW, cut_into_windows, pack_by_histogram
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.packing import PLACEMENT, cut_into_pieces, pack_pieces
 from halfstar.llm.pii import RECOGNIZERS, find_personal_data
@@ -112,6 +116,32 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", *PLACEMENT)
 
 
+@frees_scratch
+def packed_windows(
+    spark: SparkSession, data_dir: str, capacity: int = WINDOW, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece lies if documents may be cut anywhere to fill the sequences, with a checksum of its ids."""
+    vocabulary = Vocabulary.from_tokenizer_file(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    pieces = cut_into_windows(read_corpus_table(spark, data_dir, "documents"), vocabulary, capacity)
+    # A full window is never cut again, so its checksum is all that has to travel.
+    pieces = pieces.withColumns({"checksum": F.crc32("ids"), "ids": F.expr(f"if(length < {capacity}, ids, NULL)")})
+    checksum = "coalesce(crc32(ids), checksum) AS ids_crc32"
+    placed = pack_by_histogram(pieces, capacity)
+    return placed.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+@frees_scratch
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' turns after the cheapest edits that make user and assistant speak in turns."""
+    return repaired_turns(plan_repairs(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Positives and their hard negatives among all vectors, for each vector whose id ``anchor_step`` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings.where(F.col("vec_id") % anchor_step == 0), embeddings)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
     """The ``k`` highest inner products among all other vectors, for each vector whose id ``query_step`` divides."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -155,6 +185,9 @@ JOBS = (
     quality_scores,
     toxicity_scores,
     packed_pieces,
+    packed_windows,
+    repaired_conversations,
+    hard_negatives,
     nearest_embeddings,
     token_digests,
     personal_data_report,
