@@ -41,14 +41,17 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.rename(draft, path)
+
+    def rename(self, old: str, new: str) -> None:
+        if not self._system.rename(self._path(old), self._path(new)):
+            raise OSError(f"could not create {new}")
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -59,6 +60,14 @@ def table(spark) -> Callable[[str, list[tuple]], DataFrame]:
     return build
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """A folder that can be reached only with the session's Hadoop settings."""
+    name = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch) -> Iterator[None]:
     """Treat every table as large, and any key with over twenty rows as possibly hot."""
