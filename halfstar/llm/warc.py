@@ -1,36 +1,39 @@
-"""Read and write web archives compressed with Zstandard (``.warc.zst``)."""
+"""Read and write web archives compressed with Zstandard (``.warc.zst``), on any store that Spark can use."""
 
-import io
 import itertools
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.literals import named
 from halfstar.llm.warc_format import (
+    RUN_BYTES,
+    SKIPPABLE_MAGICS,
     Entry,
+    Run,
     WarcError,
+    cut_into_runs,
+    decode_run,
     dictionary_frame,
     format_record,
     labelled_digest,
-    probe_range,
     read_entries,
 )
 from halfstar.operators.lookup import lookup, shuffle_partitions
-from halfstar.runtime.files import Files
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import spill
+from halfstar.sources.binary import map_files, write_files
 
+SUFFIX = ".warc.zst"
 RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -46,6 +49,9 @@ RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+_FRAME = pa.struct({"offset": pa.int64(), "length": pa.int64(), "content": pa.binary()})
+_RUNS = pa.schema({"path": pa.string(), "dictionary": pa.binary(), "frames": pa.list_(_FRAME), "error": pa.string()})
+MAX_RECORD_BYTES = 256 << 20
 BATCH_BYTES = 4 << 20
 HEADER_BYTES = 1 << 10
 DICTIONARY_BYTES = 32 << 10
@@ -62,73 +68,47 @@ def read_archives(
     spark: SparkSession,
     path: str,
     strict: bool = True,
-    max_record_bytes: int = 256 << 20,
+    max_record_bytes: int = MAX_RECORD_BYTES,
     split_bytes: int = 64 << 20,
 ) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``.warc.zst`` files under ``path``.
 
-    Spark loads archives of up to ``split_bytes`` whole, from any store that it can read. Larger ones are cut at frame
-    boundaries into ranges of that size, which tasks stream through PyArrow's file systems. A damaged or oversized
-    record stops the job if ``strict``; otherwise it becomes a row that has only its place and an ``error``.
-    An empty file or folder has no rows.
+    Spark streams every archive through one task, which also decodes it if it has up to ``split_bytes``. A larger one
+    is only cut into runs of whole frames there, which many tasks then decode. A damaged or oversized record stops the
+    job if ``strict``; otherwise it becomes a row that has only its place and an ``error``. An empty file or folder has
+    no rows.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    whole = files.where(f"length <= {split_bytes}").selectExpr("path", "content", "0L AS start", "bigint(NULL) AS end")
-    ranges = _ranges(files.where(f"length > {split_bytes}"), split_bytes, max_record_bytes)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for name, content, start, end in _each_row(batches):
-            with _open(name, content) as stream:
-                for entry in read_entries(stream, max_record_bytes, start, end):
-                    if strict and entry.error:
-                        raise WarcError(f"{name} at byte {entry.offset}: {entry.error}")
-                    rows.append(_as_row(name, entry))
-                    n_bytes += HEADER_BYTES + len(rows[-1].get("payload", b""))
-                    if n_bytes >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORDS)
-                        rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, RECORDS)
-
-    return whole.unionByName(ranges, allowMissingColumns=True).mapInArrow(read, from_arrow_schema(RECORDS))
-
-
-def _ranges(files: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
-    """``(path, start, end)``. A cut is made only where an unbroken trail of frames leads from the file's start."""
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, low in _each_row(batches):
-            with _open(name) as stream:
-                offsets = pa.array([low, *probe_range(stream, low, low + split_bytes, max_record_bytes)])
-            yield pa.record_batch({"path": [name], "low": offsets[:1], "first": offsets[1:2], "next": offsets[2:]})
-
-    lows = files.selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes})) AS low")
-    n_tasks, in_order = shuffle_partitions(files.sparkSession), "OVER (PARTITION BY path ORDER BY low)"
-    return (
-        lows.repartition(n_tasks, "path", "low")
-        .mapInArrow(probe, "path string, low long, first long, next long")
-        .withColumn("is_reached", F.expr(f"first <=> lag(next, 1, 0) {in_order}"))
-        .withColumn("is_certain", F.expr(f"bool_and(is_reached) {in_order}"))
-        .where("is_certain")
-        .selectExpr("path", "first AS start", f"lead(first) {in_order} AS end")
-        .where("NOT start <=> end")
-        .repartition(n_tasks, "path", "start")
-    )
 
+    def read_whole(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        return _as_batches(name, read_entries(stream, max_record_bytes), strict)
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
+    def cut(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        for run in cut_into_runs(stream, max_record_bytes, min(split_bytes, RUN_BYTES)):
+            yield pa.RecordBatch.from_pylist([{"path": name, **run._asdict()}], _RUNS)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(start, 1).to_pylist()[0] for batch in batches for start in range(len(batch))):
+            run = Run(row["dictionary"], [tuple(frame.values()) for frame in row["frames"]], row["error"])
+            yield from _as_batches(row["path"], decode_run(run, max_record_bytes), strict)
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+    schema = from_arrow_schema(RECORDS)
+    small = map_files(spark, path, SUFFIX, read_whole, schema, where=f"size <= {split_bytes}")
+    runs = map_files(spark, path, SUFFIX, cut, from_arrow_schema(_RUNS), where=f"size > {split_bytes}")
+    dealt = runs.repartition(shuffle_partitions(spark), "path", F.expr("get(frames, 0).offset"))
+    return small.unionByName(dealt.mapInArrow(decode, schema))
 
 
-def _open(location: str, content: bytes | None = None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    system, path = _file_system(location)
-    return io.BufferedReader(system.open_input_file(path), BATCH_BYTES)
+def _as_batches(path: str, entries: Iterable[Entry], strict: bool) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for entry in entries:
+        if strict and entry.error:
+            raise WarcError(f"{path} at byte {entry.offset}: {entry.error}")
+        rows.append(_as_row(path, entry))
+        n_bytes += HEADER_BYTES + len(rows[-1].get("payload", b""))
+        if n_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
 def _as_row(path: str, entry: Entry) -> dict[str, Any]:
@@ -174,13 +154,9 @@ def write_archives(
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and
     the others are revisits of it. A null html is an empty payload, a null or empty url is ``about:blank``, a page
     without an id is always a response, and a repeated row is written twice. Other columns are ignored, and an
-    empty table leaves an empty folder. Each task trains a dictionary for its archive and publishes the file by
-    renaming it, so a retried task leaves no record twice.
+    empty table leaves an empty folder. Each task trains a dictionary for its archive, and Spark commits the files, so
+    a retried task leaves no record twice. The returned counts are read from the archives when they are asked for.
     """
-    files = Files(pages.sparkSession, folder)
-    if files.names(folder):
-        raise FileExistsError(f"{folder} is not empty")
-    folder = files.make_folder(folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     rows = pages.select(
@@ -195,14 +171,16 @@ def write_archives(
     repeated = rows.where(may_repeat).groupBy("content").agg(*latest).where("n > 1")
     rows = lookup(rows, measure(repeated, weight="n", store=spill), "content", ["original_id", "original_url"])
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         parts = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
-        records = (_page_record(page, date) for part in parts for page in part.to_pylist())
-        location = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.zst"
-        if n_records := _write_archive(location, records):
-            yield pa.record_batch({"path": [location], "n_records": [n_records]})
+        return _archive_frames(_page_record(page, date) for part in parts for page in part.to_pylist())
+
+    def count(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+        n_records = sum(len(run.frames) for run in cut_into_runs(stream, MAX_RECORD_BYTES))
+        yield pa.record_batch({"path": [name], "n_records": [n_records]})
 
-    return spill(rows.drop("content").mapInArrow(write, "path string, n_records long"))
+    write_files(rows.drop("content"), folder, SUFFIX, write)
+    return map_files(pages.sparkSession, folder, SUFFIX, count, "path string, n_records long")
 
 
 def _page_record(page: dict[str, Any], date: str) -> bytes:
@@ -234,26 +212,20 @@ def _page_record(page: dict[str, Any], date: str) -> bytes:
     return format_record(fields, http.encode())
 
 
-def _write_archive(location: str, records: Iterator[bytes]) -> int:
-    """Write the records, if there are any, and count them."""
+def _archive_frames(records: Iterator[bytes]) -> Iterator[bytes]:
+    """An archive of the records, if there are any."""
     first, n_bytes = [], 0
     while n_bytes < DICTIONARY_SAMPLE_BYTES and (record := next(records, None)):
         first.append(record)
         n_bytes += len(record)
     if not first:
-        return 0
-    dictionary = _train_dictionary(first)
+        return
+    if dictionary := _train_dictionary(first):
+        yield dictionary_frame(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    system, path = _file_system(location)
-    draft, n_records = f"{path}.{uuid.uuid4().hex}.draft", 0
-    with system.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as stream:
-        if dictionary:
-            stream.write(dictionary_frame(dictionary.as_bytes()))
-        for record in itertools.chain(first, records):
-            stream.write(compressor.compress(record))
-            n_records += 1
-    system.move(draft, path)
-    return n_records
+    yield from map(compressor.compress, itertools.chain(first, records))
+    # Readers pass over an empty skippable frame, and it ends in the zero byte that the sink needs.
+    yield struct.pack("<II", SKIPPABLE_MAGICS[0], 0)
 
 
 def _train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:

@@ -5,7 +5,6 @@ fills exactly one frame, so it can be fetched by its offset alone.
 """
 
 import base64
-import contextlib
 import hashlib
 import re
 import struct
@@ -31,9 +30,9 @@ REQUIRED_BY_TYPE = {
 }
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
+RUN_BYTES = 1 << 20
 
 _RUN_LENGTH_BLOCK = 1
-_SEARCH_BYTES = 1 << 16
 _FIELD = re.compile(r"([!#$%&'*+.^_`|~0-9A-Za-z-]+):([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?", re.ASCII)
@@ -61,6 +60,17 @@ class Entry(NamedTuple):
     error: str | None
 
 
+class Run(NamedTuple):
+    """Some ``(offset, length, content)`` frames in a row, with all that it takes to decode them anywhere.
+
+    An oversized frame has no content. With an ``error``, the framing broke at the last frame, which has no length.
+    """
+
+    dictionary: bytes | None
+    frames: list[tuple[int, int | None, bytes | None]]
+    error: str | None = None
+
+
 def dictionary_frame(dictionary: bytes) -> bytes:
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
     return struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed
@@ -127,49 +137,42 @@ def _check_digest(fields: Mapping[str, str], name: str, content: bytes) -> None:
             raise WarcError(f"{name} does not match")
 
 
-def read_entries(stream: BinaryIO, max_record_bytes: int, start: int = 0, end: int | None = None) -> Iterator[Entry]:
-    """Walk an archive from one frame's offset to another's, holding one record at a time.
+def read_entries(stream: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
+    """Walk an archive, holding one record at a time.
 
     A frame's extent is found from its block headers, so reading goes on after a frame whose content is damaged.
     If the framing itself breaks, a last entry without a length says so.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), start
+    for run in cut_into_runs(stream, max_record_bytes):
+        yield from decode_run(run, max_record_bytes)
+
+
+def cut_into_runs(stream: BinaryIO, max_record_bytes: int, run_bytes: int = RUN_BYTES) -> Iterator[Run]:
+    """Follow the frames without decoding them. A run ends after ``run_bytes``, and at a new dictionary."""
+    run, offset = Run(None, []), 0
     try:
-        if start:
-            magic, content, _ = next(_frames(stream, max_record_bytes))
-            decompressor = _with_dictionary(content, max_record_bytes) if magic == DICTIONARY_MAGIC else decompressor
-            stream.seek(start)
         for magic, content, length in _frames(stream, max_record_bytes):
+            if run.frames and (magic == DICTIONARY_MAGIC or offset - run.frames[0][0] >= run_bytes):
+                yield run
+                run = Run(run.dictionary, [])
             if magic == DATA_MAGIC:
-                yield _decode(decompressor, content, offset, length, max_record_bytes)
+                run.frames.append((offset, length, content))
             elif magic == DICTIONARY_MAGIC:
-                decompressor = _with_dictionary(content, max_record_bytes)
-            if (offset := offset + length) == end:
-                return
-    except (WarcError, zstandard.ZstdError) as error:
-        yield Entry(offset, None, None, f"{error}; the rest of the archive cannot be read")
-
+                run = Run(_load_dictionary(content, max_record_bytes), [])
+            offset += length
+    except (WarcError, EOFError, zstandard.ZstdError) as error:
+        complaint = f"{error}; the rest of the archive cannot be read"
+        run = Run(run.dictionary, [*run.frames, (offset, None, None)], complaint)
+    yield run
 
-def probe_range(stream: BinaryIO, low: int, high: int, max_record_bytes: int) -> tuple[int, int | None]:
-    """Guess the first frame from ``low`` on, and follow the frames from there to the first from ``high`` on.
 
-    The guess can fall inside another frame, so it holds only if the range before leads to it. The second offset is
-    None if the trail ends or breaks, or meets a further dictionary, which a reader that starts later would miss.
-    """
-    stream.seek(low)
-    marker, first, window = DATA_MAGIC.to_bytes(4, "little"), low, b""
-    while low and marker not in window and (more := stream.read(_SEARCH_BYTES)):
-        first, window = first + len(window[:-3]), window[-3:] + more
-    offset = first = first + len(window.partition(marker)[0])
-    stream.seek(first)
-    with contextlib.suppress(WarcError, zstandard.ZstdError):
-        for magic, _, length in _frames(stream, max_record_bytes):
-            if offset >= high:
-                return first, offset
-            if offset and magic == DICTIONARY_MAGIC:
-                break
-            offset += length
-    return first, None
+def decode_run(run: Run, max_record_bytes: int) -> Iterator[Entry]:
+    decompressor = _decompressor(run.dictionary)
+    for offset, length, content in run.frames:
+        if length is None:
+            yield Entry(offset, None, None, run.error)
+        else:
+            yield _decode(decompressor, content, offset, length, max_record_bytes)
 
 
 def _frames(stream: BinaryIO, limit: int) -> Iterator[tuple[int, bytes | None, int]]:
@@ -233,7 +236,13 @@ def _decode(
         return Entry(offset, length, None, str(error))
 
 
-def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
+def _load_dictionary(content: bytes, limit: int) -> bytes:
+    """The dictionary in a skippable frame, after trying that it can be used."""
     if int.from_bytes(content[:4], "little") == DATA_MAGIC:
-        content = _decompress(zstandard.ZstdDecompressor(), content, limit)
-    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+        content = _decompress(_decompressor(None), content, limit)
+    _decompressor(content)
+    return content
+
+
+def _decompressor(dictionary: bytes | None) -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)

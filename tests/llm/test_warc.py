@@ -114,6 +114,21 @@ def test_odd_pages_survive_the_round_trip(spark, frame, tmp_path, no_broadcasts)
         warc.write_archives(clashing, str(tmp_path))
 
 
+def test_archives_of_any_size_use_the_sessions_file_systems_and_suit_other_readers(spark, frame, mounted, tmp_path):
+    chance = random.Random(2)
+    pages = [(i, "http://example.com/", prose(chance, 50)) for i in range(5)]
+    warc.write_archives(frame(PAGES, pages).coalesce(1), f"{mounted}/crawl")
+    for split_bytes in (100, 1 << 20):
+        records = warc.read_archives(spark, f"{mounted}/crawl", split_bytes=split_bytes)
+        assert rows(records.select(warc.page_id("record_id"), "target_uri", records.payload.cast("string"))) == pages
+    (archive,) = (path.read_bytes() for path in tmp_path.glob("crawl/*.warc.zst"))
+    magic, size = struct.unpack_from("<II", archive)
+    content = zstandard.decompress(archive[8 : 8 + size]) if magic == 0x184D2A5D else b""
+    dictionary = zstandard.ZstdCompressionDict(content)
+    reader = zstandard.ZstdDecompressor(dict_data=dictionary).stream_reader(archive, read_across_frames=True)
+    assert reader.read().count(b"WARC/1.1\r\n") == len(pages)
+
+
 def test_no_pages_give_no_records(spark, frame, tmp_path):
     assert warc.write_archives(frame(PAGES, []), str(tmp_path)).isEmpty()
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).isEmpty()
