@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding. Neither shuffles; the vocabulary travels with the tasks."""
 
 import itertools
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,15 @@ from halfstar.operators.arrays import flat, lengths
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode 15.1 and 16.0 added. The tokenizer libraries split by the classes of 16.0, which
+# is newer than Python's own tables and older than those of the regex package.
+ADDED_BY_UNICODE_16 = regex.compile(
+    r"[\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D65\U00010D6F-\U00010D85"
+    r"\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E\U00011390-\U000113B5\U000113B7\U000113D1"
+    r"\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BE0\U00011BF0-\U00011BF9\U00013460-\U000143FA"
+    r"\U00016100-\U0001611D\U00016130-\U00016139\U00016D40-\U00016D6C\U00016D70-\U00016D79\U00018CFF"
+    r"\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED\U0001E5F0-\U0001E5FA\U0002EBF0-\U0002EE5D]"
+)
 # The first bytes of the white space characters outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -25,6 +35,7 @@ SLICES_SHARED = 32
 FRAGMENTS_AT_ONCE = 1 << 16
 ROWS_DECODED_AT_ONCE = 512
 
+_WORDS = regex.compile(WORD_PATTERN)
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, WIDE_SPACE_LEADS)
@@ -58,7 +69,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
 
 
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``ids`` and the bytes ``decoded`` from them in one pass through Python, to show that nothing was lost."""
+    """Add ``ids`` and the bytes ``decoded`` from them in one pass through Python, to show that nothing was lost.
+
+    A null or empty text has no ids and no bytes.
+    """
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,8 +129,15 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, np.append(cuts, len(data))), np.searchsorted(cuts, bounds)
 
 
+def find_words(text: str) -> list[str]:
+    """The matches of ``WORD_PATTERN``, in which a character assigned after Unicode 16.0 is no letter or number."""
+    if text.isprintable() or text.isascii():
+        return _WORDS.findall(text)
+    known = (one if unicodedata.category(one) != "Cn" or ADDED_BY_UNICODE_16.match(one) else "?" for one in text)
+    return [text[match.start() : match.end()] for match in _WORDS.finditer("".join(known))]
+
+
 def _encode_fragments(fragments: pa.Array, vocabulary: Vocabulary, ranks: PairRanks) -> pa.Array:
-    find_words = regex.compile(WORD_PATTERN).findall
     matches = [find_words(fragment.decode(errors="replace")) for fragment in flat(fragments)]
     words = pa.array(list(itertools.chain.from_iterable(matches)), pa.string()).cast(pa.binary())
     data, bounds = byte_view(words)

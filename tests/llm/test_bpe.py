@@ -1,11 +1,14 @@
 import base64
 import hashlib
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -61,17 +64,32 @@ def test_tokenizer_files_encode_as_in_tokenizers(tokenizer_dir):
         Vocabulary.from_tokenizer_file(f"{tokenizer_dir}/word_bpe_49k.json")
 
 
+def test_every_code_point_is_split_as_in_both_libraries(tokenizer_dir, vocabulary):
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    tokenizer = Tokenizer.from_file(path := f"{tokenizer_dir}/{TOKENIZER_FILE}")
+    spans = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(everything)]
+    assert list(map(len, bpe.find_words(everything))) == [end - start for start, end in spans]
+
+    disputed = (one for one in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(one) == "Cn")
+    ends = (everything[place] for start, end in spans for place in (start, end - 1))
+    text = "".join(f"a{one}'s 1{one}'s " for one in (*disputed, *ends))
+    assert encoded([text], vocabulary) == [library_encoder(f"{tokenizer_dir}/{RANK_FILE}").encode_ordinary(text)]
+    assert encoded([text], Vocabulary.from_tokenizer_file(path)) == [tokenizer.encode(text).ids]
+
+
 def test_a_batch_without_any_text_has_no_ids(vocabulary):
     assert encoded([None, ""], vocabulary) == [[], []]
 
 
-def test_odd_rows_decode_to_themselves_without_a_shuffle(frame, vocabulary):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_odd_rows_decode_to_themselves_without_a_shuffle(frame, vocabulary, in_one_pass):
     texts = [None, "", "same", "same", "word, " * 400_000, *AWKWARD_TEXTS[:200]]
     documents = frame(DOCUMENTS, [(None, text) for text in texts]).selectExpr("*", "1 AS ids", "2 AS decoded")
-    result = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
+    in_two_passes = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
+    result = bpe.encode_and_decode(documents, vocabulary) if in_one_pass else in_two_passes
     assert rows(result.select("decoded")) == sorted(((text or "").encode(),) for text in texts)
     assert result.columns == documents.columns and "Exchange" not in plan_of(result)
-    assert bpe.encode(frame(DOCUMENTS, []), vocabulary).collect() == []
+    assert (bpe.encode_and_decode if in_one_pass else bpe.encode)(frame(DOCUMENTS, []), vocabulary).collect() == []
 
 
 def test_ids_that_spell_nothing_decode_to_null(frame, vocabulary):
