@@ -1,4 +1,4 @@
-"""Find and redact personal data with Spark's own expressions: no shuffle, and no Python in the tasks.
+"""Find and redact personal data and secrets with Spark's own expressions: no shuffle, and no Python in the tasks.
 
 A pattern proposes spans, a validator confirms them, and words nearby raise or lower their score. The patterns are
 possessive and start only where a match can, so their time and stack stay small on texts of any length.
@@ -16,6 +16,27 @@ SUPPORT, DOUBT = 0.3, 0.2
 MIN_SCORE = 0.5
 # Words after which a number is likely to be something harmless.
 DOUBTING_WORDS = ("version", "release", "build", "order", "invoice", "serial", "isbn", "sku", "tracking")
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,6 +86,18 @@ def is_iban(value: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+def _iban_pattern() -> str:
+    """A number ends where its country says, not in a code that follows it. Those of other countries run on."""
+    ends = [f"(?<=(?:{'|'.join(names.split())})..)(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in IBAN_COUNTRIES.items()]
+    ends.append("(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")
+    return f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{'|'.join(ends)})(?![A-Za-z0-9])"
+
+
+def looks_generated(value: Column) -> Column:
+    """Letters and digits alternate, as they do in a random key and hardly ever in a name."""
+    return F.regexp_count(value, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]")) >= 2
+
+
 def is_ssn(value: Column) -> Column:
     """No part is one of those never issued."""
     return ~value.rlike("^(000|666|9)|-00-|-0000$")
@@ -110,7 +143,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", 0.7, _PHONE_WORDS, is_phone_number),
     Recognizer(
         kind="iban",
-        pattern=r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        pattern=_iban_pattern(),
         hint="[0-9]",
         score=0.8,
         context=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -144,6 +177,24 @@ RECOGNIZERS = (
         context=_PHONE_WORDS,
         supplementary=True,
     ),
+    # A long random string may be a mere checksum; it counts only beside a word such as "token" or "api_key".
+    Recognizer(
+        kind="secret",
+        pattern=r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{10,}+)*+=*+",
+        hint="[0-9]",
+        score=0.4,
+        context=(r"\w*(?:token|secret|key|password|passwd)", "credentials?", "bearer", "authorization"),
+        validator=looks_generated,
+        supplementary=True,
+    ),
+    Recognizer(
+        kind="private_key",
+        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        hint="PRIVATE KEY-----",
+        score=1.0,
+        context=(),
+        supplementary=True,
+    ),
 )
 
 _FIELDS = ("kind", "start", "end", "score", "byte_start", "byte_end")

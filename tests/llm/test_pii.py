@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests, or are their issuers' published examples."""
+"""All addresses, numbers and keys here are made up for the tests, or are their issuers' published examples."""
 
 import hashlib
 import random
@@ -10,6 +10,7 @@ from tests.llm.support import DOCUMENTS, read
 from tests.support import plan_of, rows
 
 CARD, IBAN = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
+KEY = "0a1b2c3d" * 5
 
 
 def digits(text: str) -> list[int]:
@@ -60,6 +61,10 @@ def test_checksums_confirm_and_context_moves_the_score(frame):
         f"to {IBAN}.": [("iban", 0.8)],
         "IBAN DE89370400440532013000": [("iban", 1.0)],
         "IBAN DE88370400440532013000": [],
+        f'token = "{KEY}"': [("secret", 0.7)],
+        f"build with API_KEY: {KEY.upper()}": [("secret", 0.5)],
+        f"commit {KEY}": [],
+        "key = a_rather_long_variable_name_2": [],
         "123-45-6789": [],
         "SSN: 123-45-6789": [("ssn", 0.6)],
         "SSN: 666-45-6789": [],
@@ -85,6 +90,11 @@ def test_redaction_replaces_spans_and_leaves_the_rest(frame):
         ("Version 2.0 of 1234", "Version 2.0 of 1234"),
         ("🙂 a@example.com é 10.0.0.1", "🙂 [EMAIL] é [IP]"),
         ("10.0.0.1@example.com or +1 (212) 555-0100.", "[EMAIL] or [PHONE]."),
+        ("IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "IBAN [IBAN] BIC GKCCBEBB"),
+        ("IBAN ES9121000418450200051332 EUR", "IBAN [IBAN] EUR"),
+        ("BE68 5390 0754 7034 BE68 5390 0754 7034 2024", "[IBAN] [IBAN] 2024"),
+        (f'token = "{KEY}".', 'token = "[SECRET]".'),
+        ("-----BEGIN {0}-----\nbWFkZSB1cA==\n-----END {0}-----\n".format("RSA PRIVATE KEY"), "[PRIVATE_KEY]\n"),
         *[(f"{CARD}\n{IBAN} ü", "[CARD]\n[IBAN] ü")] * 2,
     ]
     redacted = redact_personal_data(frame("text string, expected string", cases))
@@ -92,6 +102,15 @@ def test_redaction_replaces_spans_and_leaves_the_rest(frame):
     assert redact_personal_data(frame(DOCUMENTS, [])).collect() == []
 
 
+def test_no_generated_token_survives_and_texts_without_digits_or_addresses_stay(spark, test_data):
+    documents = spark.read.parquet(f"{test_data}/sf0.1/documents.parquet").selectExpr("text", "text AS original")
+    planted, left, harmed = redact_personal_data(documents).selectExpr(
+        *(f"count_if({name} RLIKE '(?i)[0-9a-f]{{40}}')" for name in ("original", "text")),
+        "count_if(text != original AND original NOT RLIKE '[0-9@]')",
+    ).first()
+    assert planted > 100 and left == harmed == 0
+
+
 def test_the_job_matches_plain_patterns_and_runs_in_the_jvm_alone(spark, corpus):
     expected = []
     for document in read(corpus, "documents").itertuples():
