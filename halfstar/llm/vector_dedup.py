@@ -1,10 +1,6 @@
-"""Near-duplicate embeddings by p-stable hashing (Datar et al., 2004), confirmed by exact cosines."""
-
-from __future__ import annotations
+"""Near-duplicate embeddings by p-stable hashing, confirmed by exact cosines."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,68 +9,22 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import named
 from halfstar.llm.buckets import map_tiles, stars, summarise, tile_sides
-from halfstar.operators.arrays import flat, lengths, to_lists, to_matrix
+from halfstar.llm.stable_hashing import StableHasher, distance_at, unit_matrices
+from halfstar.operators.arrays import flat, lengths, to_lists
 from halfstar.operators.components import connected_components, relabel
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import frees_scratch, spill
 
-# A cell is this many times as wide as two linked unit vectors can be apart.
-CELL_WIDTH = 6.0
-# How many unrelated vectors one vector should meet in a bucket.
-STRANGERS_PER_BUCKET = 0.01
-ROWS_HASHED_AT_ONCE = 512
-_ROUNDING = 1e-12
-
+# Within this many times the linking distance, vectors tend to meet in several tables and are cheaper to compare once.
+FAMILY_RADIUS = 1.6
+# Unrelated vectors hardly ever meet in this many tables.
+TELLING_MEETINGS = 3
+# Groups of up to this many vectors go to Python many at a time.
+SMALL_GROUP = 32
 
-def collision_chance(distance: float, width: float) -> float:
-    """The chance that one Gaussian projection puts two points that far apart into the same cell."""
-    ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-ratio * ratio / 2)
-
-
-@dataclass(frozen=True)
-class StableHasher:
-    """Each table's bucket combines ``n_projections`` cells ``floor((a . x + b) / width)``, with Gaussian ``a``."""
-
-    width: float
-    n_projections: int
-    n_tables: int
-    seed: int = 0
-
-    @classmethod
-    def designed_for(cls, n_vectors: int, threshold: float, miss_chance: float, seed: int = 0) -> StableHasher:
-        """Buckets get finer as the table grows, and tables are added so that the chance of a miss stays the same."""
-        radius = math.sqrt(2 - 2 * threshold)
-        width = CELL_WIDTH * radius
-        near, far = collision_chance(radius, width), collision_chance(math.sqrt(2), width)
-        n_projections = math.ceil(math.log(STRANGERS_PER_BUCKET / max(n_vectors, 1)) / math.log(far))
-        return cls(width, n_projections, math.ceil(math.log(miss_chance) / math.log1p(-(near**n_projections))), seed)
-
-    def buckets(self, vectors: pa.Array) -> np.ndarray:
-        """A bucket per vector and table. Different tables, and vectors of different lengths, never share one."""
-        keys = np.empty((len(vectors), self.n_tables), np.int64)
-        for rows, units in _unit_matrices(vectors):
-            random, shape = np.random.default_rng([self.seed, units.shape[1]]), (self.n_tables, self.n_projections)
-            directions = random.standard_normal((units.shape[1], math.prod(shape))) / self.width
-            shifts, factors = random.random(shape), random.integers(1 << 63, size=shape)
-            tables = random.integers(1 << 63, size=self.n_tables)
-            for start in range(0, len(rows), ROWS_HASHED_AT_ONCE):
-                part = slice(start, start + ROWS_HASHED_AT_ONCE)
-                cells = np.floor((units[part] @ directions).reshape(-1, *shape) + shifts).astype(np.int64)
-                keys[rows[part]] = tables + (cells * factors).sum(axis=2)
-        return keys
-
-
-def _unit_matrices(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their vectors scaled to length 1."""
-    sizes = lengths(vectors)
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        matrix = to_matrix(vectors.take(rows)).astype(np.float64)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+_FOUND = "node long, n_linked long, root long"
+_ROUNDING = 1e-12
 
 
 def is_finite_sql(vector: str) -> str:
@@ -91,114 +41,156 @@ def near_duplicate_vectors(
     miss_chance: float = 1e-3,
     seed: int = 0,
     block_rows: int = 1024,
+    n_sampled: int = 1000,
 ) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for each row; a component is named by its least id, which is kept.
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. ``miss_chance`` is the chance
     that a pair exactly at the threshold is not found; it falls fast above.
 
-    1. Equal vectors become one weighted node.
-    2. Each node is compared with the best centre of its buckets. Those within half the linking angle of it form a
-       ball and are all linked with each other, so a tight group of any size costs one cosine per member.
-    3. For the remaining pairs, overlapping buckets are pooled and checked in tiles, which return counts and spanning
+    1. Equal vectors become one weighted node. The hash is sized by the distances among ``n_sampled`` of them, which
+       bears on the cost and not on the chance of a miss.
+    2. Each node is compared with the centre that leads most of its buckets. Those near it form a family, which is
+       checked once rather than once per table. Those within half the linking angle form a ball and are all linked, so
+       a tight group of any size costs one cosine per member.
+    3. Nodes of different families are compared only within a bucket that they share. Tasks return counts and spanning
        links but never pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; so does a row
     without an id, which has no component and is kept. Vectors of different lengths don't link. A repeated row links
-    with its copy, and rows that share an id share their other links. Other columns are ignored, whatever their
+    with its copy, and rows that share only their id do not. Other columns are ignored, whatever their
     names, and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
     can_link = f"id IS NOT NULL AND {is_finite_sql('vector')} AND exists(vector, x -> x != 0)"
-    nodes = summarise(rows.where(can_link), "vector", node="min(id)")
-    hasher = StableHasher.designed_for(nodes.n_rows, threshold, miss_chance, seed)
+    distinct = rows.where(can_link).groupBy("vector").agg(*named(n="count(1)", least_id="min(id)"))
+    nodes = measure(distinct.withColumn("node", F.monotonically_increasing_id()), weight="n", store=spill)
+    hasher = _design(nodes, threshold, miss_chance, seed, n_sampled)
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
         return to_lists(hasher.buckets(vectors))
 
-    members = _members(stars(nodes.df.select("node", F.explode(buckets("vector")).alias("bucket"))), nodes, threshold)
-    in_balls = lookup(members, summarise(members, "ball", n_rows="sum(n)"), "ball", ["n_rows"])
-    in_tiles = map_tiles(
-        members.withColumn("pool", F.explode("pools")),
-        lambda tile: _check_tile(tile, threshold),
-        "node long, n_linked long, root long",
-        block_rows,
-        settled="ball = pool",
-    )
-    found = spill(in_balls.selectExpr("node", "n_rows - n AS n_linked", "ball AS root").unionByName(in_tiles))
+    entries = stars(nodes.df.select("node", F.explode(buckets("vector")).alias("bucket")))
+    members = _members(entries, nodes, threshold)
+    in_balls = lookup(members.df, summarise(members.df, "ball", n_rows="sum(n)"), "ball", ["n_rows"])
+    in_groups = _check_groups(_groups(entries, members), members, hasher, threshold, block_rows)
+    found = spill(in_balls.selectExpr("node", "n_rows - n AS n_linked", "ball AS root").unionByName(in_groups))
     roots = connected_components(found.selectExpr("root AS a", "node AS b"))
     counts = measure(found.groupBy("node").agg(*named(n_linked="sum(n_linked)")), store=spill)
 
     answers = relabel(lookup(nodes.df, counts, "node"), "node", roots)
-    answers = answers.selectExpr("vector", "n", "n - 1 + coalesce(n_linked, 0) AS n_links", "node AS component_id")
+    names = summarise(answers, "node", having="n > 1", name="min(least_id)")
+    answers = lookup(answers, names, "node", ["name"]).selectExpr(
+        "vector", "n", "n - 1 + coalesce(n_linked, 0) AS n_links", "coalesce(name, least_id) AS component_id"
+    )
     linked = lookup(rows.where(can_link), measure(answers, "n", spill), "vector", ["n_links", "component_id"])
     alone = rows.where(f"NOT ({can_link})").selectExpr("id", "0L AS n_links", "id AS component_id")
     result = linked.drop("vector").unionByName(alone).withColumn("kept", F.expr("id <=> component_id"))
     return result.withColumnRenamed("id", id_column)
 
 
-def _members(entries: DataFrame, nodes: Measured, threshold: float) -> DataFrame:
-    """The nodes that share a bucket, each with its ``pools`` and its ``ball``, which may be the node alone.
+def _design(nodes: Measured, threshold: float, miss_chance: float, seed: int, n_sampled: int) -> StableHasher:
+    sample = nodes.df.orderBy(F.xxhash64("vector"), "node").limit(n_sampled).select("vector").toArrow()["vector"]
+    cosines = [(units @ units.T)[np.triu_indices(len(units), 1)] for _, units in unit_matrices(sample)]
+    distances = distance_at(np.concatenate([[0.0], *cosines]))
+    unrelated = distances[distances > FAMILY_RADIUS * distance_at(threshold)]
+    n_dimensions = int(lengths(sample).max(initial=1))
+    return StableHasher.designed_for(nodes.n_rows, threshold, miss_chance, seed, unrelated, n_dimensions)
 
-    A node's leader is the best centre that it has in any table, and a bucket joins the pool of its centre's leader.
-    A group of near copies fills a bucket in every table, and is thus checked about once rather than once per table.
-    """
-    best = named(leader="max_by(centre, struct(centre_reach, ~centre))")
-    leaders = measure(entries.groupBy("node").agg(*best), store=spill)
-    spokes = spill(entries.select("node", "centre").distinct())
-    pools = lookup(spokes, leaders.select("node AS centre", "leader"), "centre").groupBy("node")
-    members = pools.agg(*named(pools="collect_set(leader)")).join(leaders.df, "node").join(nodes.df, "node")
+
+def _members(entries: DataFrame, nodes: Measured, threshold: float) -> Measured:
+    """The nodes that share a bucket, each with its ``family`` and its ``ball``, either of which may be it alone."""
+    spokes = entries.groupBy("node", "centre", "centre_reach").agg(*named(n=f"least(count(1), {TELLING_MEETINGS})"))
+    best = named(leader="max_by(centre, struct(n, centre_reach, ~centre))")
+    leaders = measure(spokes.groupBy("node").agg(*best), store=spill)
+    members = lookup(nodes.df, leaders, "node", how="inner")
     members = lookup(members, nodes.select("node AS leader", "vector AS theirs"), "leader", hot_among=leaders.df)
 
     @F.arrow_udf("double")
     def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         cosines = np.empty(len(ours))
-        for (rows, left), (_, right) in zip(_unit_matrices(ours), _unit_matrices(theirs), strict=True):
+        for (rows, left), (_, right) in zip(unit_matrices(ours), unit_matrices(theirs), strict=True):
             cosines[rows] = (left * right).sum(axis=1)
         return pa.array(cosines)
 
-    is_close = cosine("vector", "theirs") > math.cos(math.acos(threshold) / 2) + _ROUNDING
-    ball = F.when(is_close, F.col("leader")).otherwise(F.col("node"))
-    return spill(members.select("node", "n", "vector", "pools", ball.alias("ball")))
-
-
-def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each row with links to other balls: how many rows it links with, and a node of its component."""
-    left, right, is_one_block = tile_sides(tile)
-    linked = np.zeros((len(tile), len(tile)), bool)
-    for rows, units in _unit_matrices(tile["vector"]):
-        ours, theirs = np.isin(rows, left), np.isin(rows, right)
-        linked[np.ix_(rows[ours], rows[theirs])] = units[ours] @ units[theirs].T >= threshold
-    linked &= flat(tile["ball"])[:, None] != flat(tile["ball"])
-    linked = np.triu(linked, 1) if is_one_block else linked
-    if linked.any():
-        linked |= linked.T
-        _leave_to_earlier_pools(linked, tile)
-    nodes, rows = flat(tile["node"]), np.flatnonzero(linked.any(axis=1))
-    roots = nodes[_component_roots(linked)]
-    return pa.table({"node": nodes[rows], "n_linked": linked[rows] @ flat(tile["n"]), "root": roots[rows]})
-
-
-def _leave_to_earlier_pools(linked: np.ndarray, tile: pa.Table) -> None:
-    """A pair that meets in several pools counts only in the least of them."""
-    pools, rows = flat(tile["pools"]), np.repeat(np.arange(len(tile)), lengths(tile["pools"]))
-    matters = (pools < tile["pool"][0].as_py()) & linked.any(axis=1)[rows]
-    pools, rows = pools[matters], rows[matters]
-    earlier, n_members = np.unique(pools, return_counts=True)
-    for pool in earlier[n_members > 1]:
-        members = rows[pools == pool]
-        linked[np.ix_(members, members)] = False
-
-
-def _component_roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component, by breadth-first search."""
-    roots, is_unseen = np.arange(len(linked)), linked.any(axis=1)
-    for root in np.flatnonzero(is_unseen):
-        frontier = [root] if is_unseen[root] else []
-        while len(frontier):
-            roots[frontier], is_unseen[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & is_unseen)
-    return roots
+    in_ball = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    in_family = 1 - FAMILY_RADIUS**2 * (1 - threshold)
+    groups = named(ball=f"if(cosine > {in_ball}D, leader, node)", family=f"if(cosine > {in_family}D, leader, node)")
+    members = members.withColumn("cosine", cosine("vector", "theirs")).select("node", "n", "vector", *groups)
+    return measure(members, store=spill)
+
+
+def _groups(entries: DataFrame, members: Measured) -> DataFrame:
+    """``(pool, size, node, side, is_settled, is_bucket)``: in each pool, nodes of different sides must be compared.
+
+    The pools are the families with several balls, and the buckets with several families. The side of a family's leader,
+    or of a bucket's centre, is settled: it is not dealt into tiles of its own.
+    """
+    relatives = members.df.selectExpr(
+        "xxhash64(family) AS pool", "node", "ball AS side", "ball = family AS leads", "false AS is_bucket"
+    )
+    neighbours = lookup(entries, members, "node", ["family"]).selectExpr(
+        "bucket AS pool", "node", "family AS side", "node = centre AS leads", "true AS is_bucket"
+    )
+    rows = relatives.unionByName(neighbours)
+    pools = summarise(rows, "pool", "is_mixed", is_mixed="min(side) != max(side)", main="max(if(leads, side, NULL))")
+    mixed = lookup(rows, pools, "pool", ["n AS size", "main"], "inner")
+    return mixed.selectExpr("pool", "size", "node", "side", "side <=> main AS is_settled", "is_bucket")
+
+
+def _check_groups(
+    groups: DataFrame, members: Measured, hasher: StableHasher, threshold: float, block_rows: int
+) -> DataFrame:
+    """For the nodes with links in their pools: how many rows they link with there, and a node of their component."""
+    stored = measure(groups, store=spill, n_small=f"count_if(size <= {SMALL_GROUP})")
+    rows, n_small = lookup(stored.df, members, "node", ["n", "vector"]), stored.totals["n_small"]
+    bundles = rows.where(f"size <= {SMALL_GROUP}").withColumn("bundle", F.pmod("pool", 1 + n_small // (8 * block_rows)))
+    found = bundles.groupBy("bundle").applyInArrow(lambda bundle: _check_bundle(bundle, hasher, threshold), _FOUND)
+    if n_small == stored.n_rows:
+        return found
+    large = rows.where(f"size > {SMALL_GROUP}")
+    return found.unionByName(
+        map_tiles(large, lambda tile: _check_tile(tile, hasher, threshold), _FOUND, block_rows, settled="is_settled")
+    )
+
+
+def _check_bundle(bundle: pa.Table, hasher: StableHasher, threshold: float) -> pa.Table:
+    """With the rows in order of their pools, each step compares all that lie a certain number of rows apart."""
+    bundle, links = bundle.sort_by("pool"), [np.empty((2, 0), np.int64)]
+    for rows, units in unit_matrices(bundle["vector"]):
+        pools, sides = flat(bundle["pool"])[rows], flat(bundle["side"])[rows]
+        for gap in range(1, SMALL_GROUP):
+            firsts = np.flatnonzero((pools[:-gap] == pools[gap:]) & (sides[:-gap] != sides[gap:]))
+            firsts = firsts[np.vecdot(units[firsts], units[firsts + gap]) >= threshold]
+            links.append([rows[firsts], rows[firsts + gap]])
+    return _tally_links(bundle, *np.concatenate(links, axis=1), hasher)
+
+
+def _check_tile(tile: pa.Table, hasher: StableHasher, threshold: float) -> pa.Table:
+    (left, right, is_one_block), sides = tile_sides(tile), flat(tile["side"])
+    ((_, units),) = unit_matrices(tile["vector"])
+    linked = (units[left] @ units[right].T >= threshold) & (sides[left, None] != sides[right])
+    ours, theirs = np.nonzero(np.triu(linked, 1) if is_one_block else linked)
+    return _tally_links(tile, left[ours], right[theirs], hasher)
+
+
+def _tally_links(rows: pa.Table, a: np.ndarray, b: np.ndarray, hasher: StableHasher) -> pa.Table:
+    """Sum up the links between rows ``a`` and ``b``. A pair that shares several buckets counts in the least of them."""
+    counts, in_buckets = np.ones(len(a), bool), np.flatnonzero(flat(rows["is_bucket"])[a])
+    if len(in_buckets):
+        ends, places = np.unique([a[in_buckets], b[in_buckets]], return_inverse=True)
+        here = flat(rows["pool"])[ends]
+        for table in hasher.buckets(rows["vector"].take(ends)).T:
+            met_before = (table < here)[places[0]] & (table[places[0]] == table[places[1]])
+            counts[in_buckets[met_before]] = False
+            in_buckets, places = in_buckets[~met_before], places[:, ~met_before]
+    a, b = np.append(a[counts], b[counts]), np.append(b[counts], a[counts])
+    n_linked, roots = np.bincount(a, flat(rows["n"])[b], len(rows)).astype(np.int64), np.arange(len(rows))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, roots[a], roots[b])
+        roots = roots[roots]
+    nodes = flat(rows["node"])
+    return pa.table({"node": nodes, "n_linked": n_linked, "root": nodes[roots]}).filter(n_linked > 0)

@@ -1,11 +1,15 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.llm import vector_dedup
 from halfstar.llm.jobs import embedding_duplicates
-from halfstar.llm.vector_dedup import StableHasher, collision_chance, near_duplicate_vectors
+from halfstar.llm.stable_hashing import StableHasher, collision_chance
+from halfstar.llm.vector_dedup import near_duplicate_vectors
+from halfstar.operators.arrays import to_lists
 from tests.llm.support import VECTORS, components, read
 from tests.support import rows
 
@@ -47,6 +51,38 @@ def test_tight_and_loose_groups_and_chains_match_brute_force(frame, no_broadcast
     assert rows(near_duplicate_vectors(clashing, miss_chance=1e-7, block_rows=32)) == brute_force(ids, matrix)
 
 
+def sharing_a_direction(n_rows: int) -> np.ndarray:
+    """Unrelated vectors whose cosines are about 0.7."""
+    noise = unit(np.random.default_rng(n_rows).standard_normal((n_rows, 64)))
+    return unit(math.sqrt(0.7) / 8 + math.sqrt(0.3) * noise)
+
+
+def test_vectors_that_share_a_direction_meet_in_a_small_share_of_pairs_that_falls_as_they_double():
+    matrix, shares = sharing_a_direction(2000), []
+    distances = np.linalg.norm(matrix[:1000] - matrix[1000:], axis=1)
+    for n_vectors in (5_000, 10_000, 20_000):
+        keys = StableHasher.designed_for(n_vectors, 0.95, 1e-3, distances=distances).buckets(to_lists(matrix))
+        sizes = np.unique(keys, return_counts=True)[1]
+        shares.append((sizes * (sizes - 1)).sum() / (2000 * 1999))
+    assert shares == sorted(set(shares), reverse=True) and shares[-1] < 0.01
+
+
+def test_vectors_that_share_a_direction_are_compared_only_within_their_buckets(frame):
+    matrix = sharing_a_direction(1500)
+    matrix[:200] = matrix[200:400] + 0.038 * np.random.default_rng(2).standard_normal((200, 64))
+    embeddings = frame(VECTORS, list(enumerate(matrix.tolist())))
+    with mock.patch.object(vector_dedup, "_check_groups", wraps=vector_dedup._check_groups) as check:
+        found = rows(near_duplicate_vectors.__wrapped__(embeddings))
+    assert found == brute_force(list(range(1500)), matrix) and sum(not kept for *_, kept in found) > 100
+    assert check.call_args.args[0].selectExpr("sum(size - 1)").first()[0] < 0.05 * 1500**2
+
+
+def test_rows_that_share_only_their_id_are_answered_apart(frame):
+    embeddings = frame(VECTORS, [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [0.0, 1.0]), (2, [1.0]), (3, [0.1, 1.0])])
+    expected = [(1, 1, 1, True), (2, 0, 2, True), (2, 1, 1, False), (2, 1, 2, True), (3, 1, 2, False)]
+    assert rows(near_duplicate_vectors(embeddings)) == expected
+
+
 def test_unusable_vectors_link_with_nothing(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (22, [1.0, 1.0, 0.0]), *[(23, [1.0, -1.0])] * 2]
