@@ -22,8 +22,11 @@ from halfstar.runtime.scratch import frees_scratch, spill
 
 # What a text costs in a tile besides its shingles, counted in shingles.
 ROW_WEIGHT = 250
-# Tiles grow with the square of a pool's blocks. Beyond this many, it is cheaper to sift the pool first.
-UNSIFTED_BLOCKS = 4
+# A pool is crowded above this many open members. Splitting such pools pays from this many pairs per member on.
+CROWDED_ABOVE = 8
+PAIRS_PER_MEMBER = 32
+
+_N_OPEN = "count_if(NOT is_settled)"
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ def near_duplicate_texts(
     1. Texts with equal sets become one node, so exact copies cost one aggregate.
     2. Each bucket's members are compared with its centre only, which takes fewer pairs than it has members.
     3. Where that leaves a bucket in several components, its other members take turns as the centre, in tiles. So
-       every link between two texts that share a bucket is either found or adds nothing to the components.
+       every link between two texts that share a bucket is either found or adds nothing to the components. Texts that
+       crowd their buckets without being alike enough, as in one template, meet only if they share a rare shingle.
 
     A text that is null or has no words links with nothing, and so does a row without an id, which has no component
     and is kept. Rows that share an id are each answered, and share their links.
@@ -69,10 +73,11 @@ def near_duplicate_texts(
     sketches = spill(rows.select("node", _sketch("text", likeness).alias("sketch")).select("node", "sketch.*"))
     can_link = "n_shingles > 0 AND node IS NOT NULL"
     copies = summarise(sketches.where(can_link), "fingerprint", having="n > 1", first="min(node)")
-    sketches = lookup(sketches, copies, "fingerprint", ["first"])
+    # The other rows go round the join: all texts without words have one fingerprint.
+    linkable = lookup(sketches.where(can_link), copies, "fingerprint", ["first"])
 
-    firsts = sketches.where("node = first").dropDuplicates(["fingerprint"])
-    distinct = sketches.where(f"{can_link} AND first IS NULL").unionByName(firsts)
+    firsts = linkable.where("node = first").dropDuplicates(["fingerprint"])
+    distinct = linkable.where("first IS NULL").unionByName(firsts)
     members = stars(distinct.select("node", F.explode("buckets").alias("bucket"))).where("node != centre")
     spokes = spill(members.select("node", "centre").distinct())
     ends = spokes.selectExpr("stack(2, node, false, centre, true) AS (node, is_centre)")
@@ -81,8 +86,9 @@ def near_duplicate_texts(
     by_stars = connected_components(_confirm(spokes, sets, likeness))
     by_tiles = connected_components(_remaining_links(members, by_stars, sets, likeness, block_shingles))
 
-    result = sketches.selectExpr("node", "n_shingles", f"if({can_link}, coalesce(first, node), node) AS component_id")
+    result = linkable.selectExpr("node", "n_shingles", "coalesce(first, node) AS component_id")
     result = relabel(relabel(result, "component_id", by_stars), "component_id", by_tiles)
+    result = result.union(sketches.where(f"NOT ({can_link})").select("node", "n_shingles", "node"))
     kept = F.expr("node <=> component_id AS kept")
     return result.select(F.col("node").alias(id_column), "n_shingles", "component_id", kept)
 
@@ -161,40 +167,66 @@ def _remaining_links(
     divided = measure(divided.where("n_parts > 1"), weight="n", store=spill)
     pooled = lookup(labelled, divided, "bucket", ["pool"], "inner").select("pool", "node", "label").distinct()
     rims = sets.df.where("is_rim").select("node", "shingles")
-    pooled = lookup(rims, measure(pooled, store=spill), "node", how="inner")
+    pooled = measure(pooled.selectExpr("*", "label = pool AS is_settled"), store=spill, n_open=_N_OPEN)
     return map_tiles(
-        _sift(pooled, likeness, UNSIFTED_BLOCKS * block_shingles),
+        spill(lookup(rims, _split_crowds(pooled, rims, likeness, block_shingles), "node", how="inner")),
         lambda tile: _link_tile(tile, likeness),
         "a long, b long",
         block_shingles,
         weight=f"size(shingles) + {ROW_WEIGHT}",
-        settled="label = pool",
+        settled="is_settled",
     )
 
 
-def _sift(members: DataFrame, likeness: Likeness, above_shingles: int) -> DataFrame:
-    """Rid the large pools of members that provably link with no other, such as different texts in one template.
+def _pool_sizes(members: DataFrame, having: str) -> Measured:
+    """The pools that meet a condition, with the total of their members and of the pairs that their tiles would get."""
+    sizes = members.groupBy("pool").agg(*named(n="count(1)", n_open=_N_OPEN)).where(having)
+    return measure(sizes, weight="n", store=spill, n_pairs="coalesce(sum(n_open * (n - (n_open + 1) / 2)), 0)")
 
-    A shingle that only one member has is in no intersection but in every union. A member's similarity with any other
-    is therefore at most its shared shingles over the sum of all its own and the fewest unshared that anyone has.
-    """
-    size = f"coalesce(sum(if(label = pool, 0, size(shingles) + {ROW_WEIGHT})), 0)"
-    stored = measure(members, store=spill, size=size)
-    members = stored.df
-    if stored.totals["size"] <= above_shingles:
+
+def _split_crowds(members: Measured, sets: DataFrame, likeness: Likeness, above_pairs: int) -> Measured:
+    """Put the texts of the crowded pools into pools by their rare shingles instead, if that is less work."""
+
+    def work(pools: Measured) -> float:
+        return pools.totals["n_pairs"] + PAIRS_PER_MEMBER * pools.totals["weight_sum"]
+
+    if members.totals["n_open"] ** 2 <= 2 * above_pairs:
+        return members
+    crowded = _pool_sizes(members.df, having=f"n_open > {CROWDED_ABOVE} AND 2 * n_open > n")
+    if crowded.totals["n_pairs"] <= max(above_pairs, PAIRS_PER_MEMBER * crowded.totals["weight_sum"]):
         return members
-    large = summarise(members, "pool", having=f"size > {above_shingles}", size=size)
-    if not large.n_rows:
+    nodes = measure(lookup(members.df, crowded, "pool", how="semi").select("node", "label").distinct(), store=spill)
+    finer = spill(_prefix_pools(lookup(sets, nodes, "node", how="inner"), likeness))
+    if work(_pool_sizes(finer, having="true")) >= work(crowded):
         return members
-    crowded = lookup(members, large, "pool", how="semi").withColumn("member", F.xxhash64("node", "shingles"))
-    holders = crowded.select("pool", "member", F.explode("shingles").alias("shingle")).groupBy("pool", "shingle")
-    unshared = holders.agg(*named(n="count(1)", member="min(member)")).where("n = 1")
-    unshared = unshared.groupBy("pool", "member").agg(*named(n_own="count(1)"))
-    counted = spill(crowded.join(unshared, ["pool", "member"], "left").fillna(0, ["n_own"]))
-    counted = lookup(counted, summarise(counted, "pool", fewest="min(n_own)"), "pool", ["fewest"])
-    n_shared = F.size("shingles") - F.col("n_own")
-    hopeful = counted.where(likeness.links(n_shared, F.size("shingles") + n_shared + F.col("fewest")))
-    return lookup(members, large, "pool", how="anti").unionByName(hopeful.select(*members.columns))
+    return measure(lookup(members.df, crowded, "pool", how="anti").unionByName(finer), store=spill)
+
+
+def _prefix_pools(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pools in which all linked texts meet, by the prefix filter (Xiao et al., 2008).
+
+    With each set in order of rising frequency, the first shingle that two linked sets share leaves enough behind it in
+    both, and in the shorter one even enough for a partner of its own size. Holders for which it lies later are settled.
+    Shingles with the same holders, such as those of one sentence, give one pool.
+    """
+    held = texts.selectExpr("node", "label", "xxhash64(node, shingles) AS text", "size(shingles) AS size", "shingles")
+    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counted = lookup(held, summarise(held, "shingle", having="n > 1"), "shingle", how="inner")
+    n_left = "bigint(row_number() OVER (PARTITION BY text ORDER BY n DESC, shingle DESC)) AS n_left"
+    left, size = F.col("n_left"), F.col("size").cast("long")
+    prefixes = counted.selectExpr("*", n_left).where(likeness.links(left, size + left))
+    prefixes = spill(prefixes.drop("n").withColumn("is_settled", ~likeness.links(left, 2 * size)))
+    keys = summarise(
+        prefixes,
+        "shingle",
+        having="is_divided AND shortest IS NOT NULL",
+        pool="bit_xor(xxhash64(text, is_settled))",
+        is_divided="min(label) != max(label)",
+        shortest="min(if(is_settled, NULL, size))",
+    )
+    holders = lookup(prefixes, keys, "shingle", ["pool", "shortest"], "inner")
+    hopeful = holders.where(likeness.links(left, size + F.col("shortest")))
+    return hopeful.select("pool", "node", "label", "is_settled").distinct()
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:

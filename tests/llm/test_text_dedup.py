@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 import re
 from unittest import mock
@@ -91,6 +92,36 @@ def test_different_texts_in_one_template_are_never_compared_pair_by_pair(frame):
     assert found == brute_force(documents) and tiles.call_args.args[0].count() < 100
 
 
+def test_texts_made_of_a_template_and_stock_sentences_meet_only_on_rare_shingles(frame, monkeypatch):
+    monkeypatch.setattr(text_dedup, "CROWDED_ABOVE", 1)
+    monkeypatch.setattr(text_dedup, "PAIRS_PER_MEMBER", 1)
+    chance = random.Random(5)
+    template, stock = prose(chance, 120), [prose(chance, 8) for _ in range(40)]
+    texts = [" ".join([template, *chance.sample(stock, 8)]) for _ in range(500)]
+    texts += [edited(chance, text, chance.randint(3, 6)) for text in texts[:60]]
+    texts += [text.rsplit(" ", chance.randint(24, 30))[0] for text in texts[60:100]]
+    documents = list(enumerate(texts))
+    with mock.patch.object(text_dedup, "map_tiles", wraps=map_tiles) as tiles:
+        found = rows(near_duplicate_texts.__wrapped__(frame(DOCUMENTS, documents), THREE_WORDS, block_shingles=20_000))
+    pools = tiles.call_args.args[0].toPandas().groupby("pool").is_settled
+    assert found == brute_force(documents) and sum(not kept for *_, kept in found) > 30
+    n_compared = sum(math.comb(len(own), 2) - math.comb(own.sum(), 2) for _, own in pools)
+    assert n_compared < 0.15 * math.comb(len(texts), 2)
+
+
+def test_texts_without_words_stay_spread_over_the_tasks(spark, no_broadcasts):
+    documents = spark.range(4000, numPartitions=4).selectExpr("id AS doc_id", "if(id % 100 = 0, 'same', '') AS text")
+    wordless = near_duplicate_texts(documents).selectExpr("spark_partition_id() AS task", "n_shingles = 0 AS is_empty")
+    assert max(n for _, n in wordless.where("is_empty").groupBy("task").count().collect()) < 2000
+
+
+def test_rows_that_share_an_id_share_their_links(frame):
+    first, second = prose(random.Random(6), 200), prose(random.Random(7), 200)
+    documents = frame(DOCUMENTS, [(1, first + " x"), (2, first), (2, second), (3, second + " y"), (4, "other")])
+    found = rows(near_duplicate_texts(documents).select("doc_id", "component_id"))
+    assert found == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_repeated_rows_and_rows_without_an_id_are_answered(frame):
     documents = frame(DOCUMENTS, [(1, "x y"), (2, "x y"), (2, "x y"), (None, "x y")])
     assert rows(near_duplicate_texts(documents)) == [(None, 1, None, True), (1, 1, 1, True), *[(2, 1, 1, False)] * 2]
