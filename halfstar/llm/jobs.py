@@ -21,7 +21,7 @@ from halfstar.llm.pii import RECOGNIZERS, find_personal_data
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.search import top_k
 from halfstar.llm.text_dedup import Likeness, near_duplicate_texts
-from halfstar.llm.toxicity import SEED_WORDS, ToxicityModel
+from halfstar.llm.toxicity import ToxicityModel
 from halfstar.llm.vector_dedup import near_duplicate_vectors
 from halfstar.llm.vocabulary import Vocabulary
 from halfstar.runtime.scratch import frees_scratch, new_folder
@@ -29,6 +29,7 @@ from halfstar.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+N_KINDS = 4
 # A fixed third of the documents is never learned from, so that a model's accuracy can be read off its report.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
@@ -53,9 +54,9 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(_labelled_documents(spark, data_dir, "quality"))
 
 
-def fit_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Learn the seeded categories and then ``labels.toxic`` from the documents that are not held out."""
-    return ToxicityModel.fit(_labelled_documents(spark, data_dir, "toxic"), ["toxic"], seeds=SEED_WORDS)
+def fit_toxicity_model(spark: SparkSession, data_dir: str, n_kinds: int = N_KINDS) -> ToxicityModel:
+    """Learn up to ``n_kinds`` kinds of abuse and then ``labels.toxic`` from the documents that are not held out."""
+    return ToxicityModel.fit(_labelled_documents(spark, data_dir, "toxic"), ["toxic"], n_kinds)
 
 
 @frees_scratch
@@ -99,12 +100,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of every category in the chain, and whether it ``is_toxic``."""
-    model = fit_toxicity_model(spark, data_dir)
+def toxicity_scores(spark: SparkSession, data_dir: str, n_kinds: int = N_KINDS) -> DataFrame:
+    """Whether each document ``is_toxic``, with its probability of that and of every kind of abuse in the labels.
+
+    The kinds are found in the toxic training texts. ``kind`` names a toxic document's likeliest, with its cue words.
+    """
+    model = fit_toxicity_model(spark, data_dir, n_kinds)
     scored = model.classify(read_corpus_table(spark, data_dir, "documents"))
-    scores = (f"{category}_score" for category in reversed(model.categories))
-    return scored.selectExpr("doc_id", "is_toxic", *scores, f"{HELD_OUT} AS held_out")
+    *kinds, overall = (F.col(f"{category}_score") for category in model.categories)
+    titles = F.lit([f"{category}: {cues}" for category, cues in zip(model.categories, model.cues, strict=True)])
+    scores = F.array(*kinds).cast("array<double>")
+    kind = F.when(F.col("is_toxic"), F.get(titles, (F.array_position(scores, F.array_max(scores)) - 1).cast("int")))
+    return scored.select("doc_id", "is_toxic", overall, kind.alias("kind"), *kinds, *named(held_out=HELD_OUT))
 
 
 @frees_scratch

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import itertools
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.coclusters import cluster_rows
 from halfstar.llm.learning import Adam, Parameters, load_parameters, save_parameters, sigmoid, train_in_task
 from halfstar.llm.sampling import SampleLimit, training_sample
 from halfstar.llm.texts import binary_array, byte_view, hashes_of, map_slices, owners, scramble, slices, split_words
@@ -32,26 +33,17 @@ N_STEPS = 150
 # Most terms end without weight, so steps work on few: those that have some, and the most promising at each review.
 STEPS_PER_REVIEW = 15
 TERMS_PER_REVIEW = 500
-
-# Everyday English words that mark each kind of abuse, for labels that say no more than "toxic".
-SEED_WORDS = {
-    "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "parasite", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "destroy", "hurt", "kill", "murder", "shoot", "strangle"),
-}
+# A kind of abuse is published only if this many toxic texts show it, and is described by this many words.
+MIN_KIND_TEXTS = 5
+N_CUES = 3
 
 _WITHOUT_PUNCTUATION = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 
 
-def seeded_labels(texts: pa.Array, toxic: np.ndarray, seeds: Iterable[Sequence[str]]) -> list[np.ndarray]:
-    """A weak label per kind of abuse: the text is toxic and has one of that kind's words.
-
-    The labels are NaN where ``toxic`` is, and for a toxic text without any seed, whose kind is unknown.
-    """
-    patterns = (rf"\b(?:{'|'.join(map(re.escape, words))})\b" for words in seeds)
-    found = [np.array(pc.match_substring_regex(texts, pattern, ignore_case=True), bool) for pattern in patterns]
-    known = np.where((toxic == 1) & ~np.any(found, axis=0), np.nan, toxic)
-    return [known * has_seed for has_seed in found]
+def _lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    data, bounds = byte_view(texts)
+    words, codes, bounds = split_words(binary_array(_WITHOUT_PUNCTUATION[data], bounds).view(pa.string()))
+    return pc.utf8_lower(words), codes, bounds
 
 
 class Terms(NamedTuple):
@@ -68,9 +60,7 @@ class Terms(NamedTuple):
     def of(cls, texts: pa.Array) -> Terms:
         strips, n_words = [], []
         for part in slices(texts):
-            data, bounds = byte_view(part)
-            words, codes, bounds = split_words(binary_array(_WITHOUT_PUNCTUATION[data], bounds).view(pa.string()))
-            words = pc.utf8_lower(words)
+            words, codes, bounds = _lower_case_words(part)
             forms = [words, *(pc.utf8_slice_codeunits(words, 0, size) for size in STEM_SIZES)]
             hashes = np.array([scramble(hashes_of(form) + np.uint64(i)) for i, form in enumerate(forms)])
             buckets = (hashes >> (64 - BUCKET_BITS)).astype(np.int64)[:, codes]
@@ -106,10 +96,13 @@ class Link(NamedTuple):
     weights: np.ndarray
     side_weights: np.ndarray
 
-    def predict(self, terms: Terms, earlier: Sequence[np.ndarray]) -> np.ndarray:
+    def evidence(self, terms: Terms) -> np.ndarray:
+        """What each text's terms add to its logit."""
         rows, columns, values = terms.among(self.buckets)
-        from_terms = np.bincount(rows, self.weights[columns] * values, len(terms.log_sizes))
-        return sigmoid(from_terms + self.side_weights @ _side_inputs(terms, earlier))
+        return np.bincount(rows, self.weights[columns] * values, len(terms.log_sizes))
+
+    def predict(self, terms: Terms, earlier: Sequence[np.ndarray]) -> np.ndarray:
+        return sigmoid(self.evidence(terms) + self.side_weights @ _side_inputs(terms, earlier))
 
 
 def _side_inputs(terms: Terms, earlier: Sequence[np.ndarray]) -> np.ndarray:
@@ -157,9 +150,40 @@ def _descend(
     return weights, side_weights
 
 
-def fit_chain(texts: pa.Array, labels: Sequence[np.ndarray], n_folds: int) -> list[Link]:
+def discover_kinds(terms: Terms, toxic: np.ndarray, n_kinds: int) -> list[np.ndarray]:
+    """Labels for up to ``n_kinds`` kinds of abuse, the most common first, where the given ones say only "toxic".
+
+    A first model finds the terms that make texts toxic, and texts are of one kind if they draw on the same of those.
+    The labels are NaN where ``toxic`` is, and for a toxic text without any such term, whose kind is unknown.
+    """
+    link = fit_link(terms, [], toxic)
+    rows, columns, values = terms.among(link.buckets)
+    is_toxic = toxic[rows] == 1
+    texts, places = np.unique(rows[is_toxic], return_inverse=True)
+    evidence = np.zeros((len(texts), len(link.buckets)), np.float32)
+    evidence[places, columns[is_toxic]] = (link.weights[columns] * values)[is_toxic]
+    groups, kinds = cluster_rows(evidence, n_kinds), []
+    sizes = np.bincount(groups)
+    for group in np.argsort(-sizes, kind="stable")[: (sizes >= MIN_KIND_TEXTS).sum()]:
+        kinds.append(np.where(toxic == 0, 0, np.nan))
+        kinds[-1][texts] = groups == group
+    return kinds
+
+
+def cue_words(link: Link, texts: pa.Array) -> str:
+    """The words of some texts that give a link the most evidence in all."""
+    totals = Counter()
+    for part in slices(texts):
+        words, codes, _ = _lower_case_words(part)
+        evidence = link.evidence(Terms.of(words)) * np.bincount(codes, minlength=len(words))
+        for word, weight in zip(words.filter(evidence > 0).to_pylist(), evidence[evidence > 0], strict=True):
+            totals[word] += weight
+    return " ".join(word for word, _ in totals.most_common(N_CUES))
+
+
+def fit_chain(terms: Terms, labels: Sequence[np.ndarray], n_folds: int) -> list[Link]:
     """Later links learn from out-of-fold probabilities, which are as unsure as those of new texts will be."""
-    terms, folds = Terms.of(texts), np.arange(len(texts)) % n_folds
+    folds = np.arange(len(terms.log_sizes)) % n_folds
     links, earlier = [], []
     for known in labels:
         links.append(fit_link(terms, earlier, known))
@@ -179,9 +203,13 @@ def run_chain(links: Sequence[Link], texts: pa.Array) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each category's link also reads the probabilities of the categories before it."""
+    """Each category's link also reads the probabilities of the categories before it.
+
+    ``cues`` holds a few of each category's most telling words.
+    """
 
     categories: tuple[str, ...]
+    cues: tuple[str, ...]
     links: tuple[Link, ...]
 
     @classmethod
@@ -190,7 +218,7 @@ class ToxicityModel:
         cls,
         examples: DataFrame,
         categories: Sequence[str],
-        seeds: Mapping[str, Sequence[str]] | None = None,
+        n_kinds: int = 0,
         id_column: str = "doc_id",
         text: str = "text",
         limit: SampleLimit = SampleLimit(n_rows=10_000, n_bytes=32 << 20),
@@ -198,15 +226,18 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn the 0/1 columns ``categories``, in that order, from a sample within ``limit``.
 
-        ``seeds`` puts further categories at the head of the chain; they divide the last category's texts by the words
-        that those hold. A null label leaves its row out of that category alone, and a category without labels scores
-        0.5 throughout.
+        Up to ``n_kinds`` further categories, ``kind1`` and so on, are found among the last category's texts and put at
+        the head of the chain; see ``discover_kinds``. A null label leaves its row out of that category alone, and a
+        category without labels scores 0.5 throughout.
         """
-        seeds = dict(seeds or {})
 
-        def train(texts: pa.Array, *labels: np.ndarray) -> Parameters:
-            seeded = seeded_labels(texts, labels[-1], seeds.values())
-            return [[*seeds, *categories], *itertools.chain(*fit_chain(texts, [*seeded, *labels], n_folds))]
+        def train(texts: pa.Array, *given: np.ndarray) -> Parameters:
+            terms = Terms.of(texts)
+            kinds = discover_kinds(terms, given[-1], n_kinds) if n_kinds else []
+            names, labels = [*(f"kind{i + 1}" for i in range(len(kinds))), *categories], [*kinds, *given]
+            links = fit_chain(terms, labels, n_folds)
+            cues = [cue_words(link, texts.filter(known == 1)) for link, known in zip(links, labels, strict=True)]
+            return [names, cues, *itertools.chain(*links)]
 
         columns = [F.col(name).cast("boolean").cast("double") for name in categories]
         return cls._of(train_in_task(training_sample(examples, id_column, text, columns, limit), train))
@@ -217,11 +248,11 @@ class ToxicityModel:
 
     @classmethod
     def _of(cls, parameters: list[np.ndarray]) -> ToxicityModel:
-        links = map(Link._make, itertools.batched(parameters[1:], len(Link._fields)))
-        return cls(tuple(parameters[0].tolist()), tuple(links))
+        links = map(Link._make, itertools.batched(parameters[2:], len(Link._fields)))
+        return cls(tuple(parameters[0].tolist()), tuple(parameters[1].tolist()), tuple(links))
 
     def save(self, output: OutputFolder) -> None:
-        save_parameters(output, "toxicity_model", [self.categories, *itertools.chain(*self.links)])
+        save_parameters(output, "toxicity_model", [self.categories, self.cues, *itertools.chain(*self.links)])
 
     def scores(self, text: str = "text") -> Column:
         """A struct of each category's probability for the whole text. A null or empty text has no terms against it."""

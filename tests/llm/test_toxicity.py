@@ -1,15 +1,19 @@
 """The abusive words of the small tables ("zork", "blarg") are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from halfstar.llm import toxicity
 from halfstar.llm.jobs import toxicity_scores
-from halfstar.llm.toxicity import ToxicityModel, fit_chain, seeded_labels
+from halfstar.llm.toxicity import Terms, ToxicityModel, discover_kinds, fit_chain
 from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
@@ -50,21 +54,46 @@ def test_later_links_learn_from_predictions_that_never_saw_the_rows_own_label():
     def fed_forward(first_label: int) -> np.ndarray:
         labels = np.array([first_label, 0, 0] + [1.0, 0, 0] * 11)
         with mock.patch.object(toxicity, "fit_link", wraps=toxicity.fit_link) as fit:
-            fit_chain(texts, [labels, labels], n_folds=4)
+            fit_chain(Terms.of(texts), [labels, labels], n_folds=4)
         return fit.call_args.args[1][0]
 
     honest, flipped = fed_forward(1), fed_forward(0)
     assert honest[0] == flipped[0] and honest[3] > flipped[3]
 
 
-def test_seeds_divide_only_the_toxic_texts():
-    texts, toxic = pa.array(["a Zork!", "blarg", "zorky", "zork", "zork"]), np.array([1, 1, 1, 0, np.nan])
-    expected = [[1, 0, np.nan, 0, np.nan], [0, 1, np.nan, 0, np.nan]]
-    np.testing.assert_array_equal(seeded_labels(texts, toxic, [["zork"], ["blarg"]]), expected)
+def test_kinds_are_found_among_the_toxic_texts_and_none_is_published_without_examples():
+    chance, abuse = random.Random(2), ["zork"] * 60 + ["blarg"] * 12 + [""] * 229
+    texts = pa.array([f"{prose(chance, 5, 'ka lo')} {word} {word}" for word in abuse])
+    toxic = np.array([1] * 72 + [0] * 228 + [np.nan])
+    expected = [[1] * 60 + [0] * 240 + [np.nan], [0] * 60 + [1] * 12 + [0] * 228 + [np.nan]]
+    np.testing.assert_array_equal(discover_kinds(Terms.of(texts), toxic, n_kinds=5), expected)
+
+
+def plain_chain(model: ToxicityModel, text: str) -> list[float]:
+    def bucket(form: str, number: int) -> int:
+        value = (xxhash.xxh3_64_intdigest(form.encode()) + number) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value >> 42
+
+    words = re.findall("[a-z0-9\x80-\U0010ffff]+", text.lower())
+    counts = Counter(bucket(word[:size], number) for word in words for number, size in enumerate([None, 4, 6]))
+    found = []
+    for buckets, weights, side_weights in model.links:
+        logit = sum(weight * math.log2(1 + counts[own]) for own, weight in zip(buckets, weights, strict=True))
+        found.append(1 / (1 + math.exp(-logit - side_weights @ [1, math.log(1 + len(words)), *found])))
+    return found
+
+
+def test_scores_match_a_plain_chain_and_cues_name_the_telling_words(frame, model):
+    texts = ["", "Zork, zork!", "blarging ka é", "zorky blarg " + prose(random.Random(3), 300)]
+    found = rows(frame(DOCUMENTS, list(enumerate(texts))).select("doc_id", model.scores()))
+    np.testing.assert_allclose([scores for _, scores in found], [plain_chain(model, text) for text in texts], atol=1e-3)
+    assert [cues.split()[0] for cues in model.cues] == ["zork", "blarg", "zork"]
 
 
 def test_without_examples_nothing_is_rejected(frame):
-    found = ToxicityModel.fit(frame(LABELLED, []), ["toxic"], {"rude": ["zork"]}).classify(frame(DOCUMENTS, [(1, "x")]))
+    found = ToxicityModel.fit(frame(LABELLED, []), ["toxic"], n_kinds=3).classify(frame(DOCUMENTS, [(1, "x")]))
     assert rows(found.select("toxic_score", "is_toxic")) == [(0.5, False)]
 
 
@@ -73,3 +102,7 @@ def test_the_job_is_accurate_on_held_out_documents(spark, test_data):
     judged = found[found.held_out].merge(read(folder, "labels"))
     flagged = judged.groupby("toxic").is_toxic.mean()
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+    caught = judged[judged.is_toxic & (judged.toxic == 1)].merge(read(folder, "documents"))
+    by_language = caught.groupby("lang")[[f"kind{number}_score" for number in range(1, 5)]].median()
+    assert ((by_language > 0.5).sum() == 1).all() and by_language.max(axis=1).min() > 0.5
+    assert (found.kind.notna() == found.is_toxic).all()
