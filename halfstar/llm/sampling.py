@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import key_counts, lookup
 from halfstar.runtime.scratch import spill
 
-# No single text may take more than this share of a sample's bytes.
-LARGEST_SHARE = 1 / 16
-
 
 @dataclass(frozen=True)
 class SampleLimit:
-    """The most rows, and the most bytes of text, that a fit holds in memory."""
+    """All bounds on what a fit learns from: the most rows, and the most bytes of text, that it holds in memory.
+
+    A text that alone would take more than ``largest_share`` of those bytes is not learned from, so that a few giants
+    cannot crowd out the rest. It is still scored, whole, like any other.
+    """
 
     n_rows: int
     n_bytes: int
+    largest_share: float = 1 / 16
 
 
 def training_sample(
@@ -46,7 +48,7 @@ def training_sample(
     tickets = [str(row.ticket) for row in early.orderBy("turn", "ticket").limit(limit.n_rows).collect()]
     # Unlike a join, a filter moves below any join that made the examples, so no other text is shuffled.
     drawn = rows.where(f"ticket IN ({', '.join(tickets) or 'NULL'})").withColumn("n_bytes", F.octet_length("text"))
-    drawn = drawn.where(F.col("n_bytes") <= LARGEST_SHARE * limit.n_bytes).groupBy("text", "n_bytes", *names)
+    drawn = drawn.where(F.col("n_bytes") <= limit.largest_share * limit.n_bytes).groupBy("text", "n_bytes", *names)
     drawn = with_turn(drawn.agg(F.min("ticket").alias("ticket")))
     drawn = spill(drawn.withColumn("key", F.xxhash64("ticket", "text", F.to_json(F.struct(*names)))))
 

@@ -9,8 +9,8 @@ from tests.llm.support import DOCUMENTS
 from tests.support import plan_of, rows
 
 
-def draw(examples, n_rows: int, n_bytes: int) -> list[tuple]:
-    sample = training_sample(examples, "doc_id", "text", [F.col("kind")], SampleLimit(n_rows, n_bytes))
+def draw(examples, *bounds: float) -> list[tuple]:
+    sample = training_sample(examples, "doc_id", "text", [F.col("kind")], SampleLimit(*bounds))
     return [row[1:] for row in rows(sample)]
 
 
@@ -24,6 +24,11 @@ def test_the_sample_is_bounded_repeatable_and_keeps_rare_classes(frame):
     assert len(draw(examples, 100, 305)) == 30
 
 
+def test_the_largest_share_of_one_text_is_a_setting(frame):
+    examples = frame(f"{DOCUMENTS}, kind string", [(1, "x" * 500, "a"), (2, "y", "a")])
+    assert [len(draw(examples, 10, 1000, *share)) for share in ([], [1])] == [1, 2]
+
+
 def test_texts_are_drawn_before_they_meet_their_labels(spark, corpus, no_broadcasts):
     documents, labels = (spark.read.parquet(f"{corpus}/{name}.parquet") for name in ("documents", "labels"))
     with mock.patch.object(sampling, "spill", wraps=sampling.spill) as spill:
