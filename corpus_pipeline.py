@@ -72,10 +72,17 @@ STAGES = [
 
 @frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet, so a lost executor repeats no stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is stored as Parquet, so a lost executor repeats no stage.
+
+    The stages lower the size of Arrow batches unless the session has set it, and this puts it back.
+    """
+    docs, was_unset = read_corpus_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_BYTES[0], None) is None
+    try:
+        for _, stage in STAGES:
+            docs = spill(stage(spark, docs, sf_dir))
+    finally:
+        if was_unset:
+            spark.conf.unset(ARROW_BATCH_BYTES[0])
     return docs
 
 
