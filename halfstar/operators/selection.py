@@ -5,9 +5,12 @@ the bins that hold the wanted ranks. The next pass looks only inside those, unti
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
+from typing import Self
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from halfstar.errors import DataCheckError
@@ -39,6 +42,14 @@ def order_statistics(
     """
     rows = df.selectExpr(f"{group} AS parent", f"{value} AS value")
     found = _bins_at_ranks(rows, ranks, [Span(number, *near) for number in range(n_groups)])
+    return narrow_down(df, value, ranks, group, found)
+
+
+def narrow_down(
+    df: DataFrame, value: str, ranks: Sequence[str], group: str, found: dict[tuple[int, int], Span]
+) -> dict[tuple[int, int], Span]:
+    """Finish ``order_statistics`` from spans that are known to hold the ranks."""
+    rows = df.selectExpr(f"{group} AS parent", f"{value} AS value")
     while unsettled := list({span for span in found.values() if span.low != span.high}):
         cases = (
             f"WHEN parent = {span.group} AND value BETWEEN {sql_number(span.low)} AND {sql_number(span.high)} THEN {i}"
@@ -49,20 +60,44 @@ def order_statistics(
     return found
 
 
-def tally_sql(value: str, likely: Sequence[float], among: str = "true") -> str:
-    """An aggregate that counts the rows, and then those below and those up to each of some likely values."""
-    tests = (f"{value} {relation} {sql_number(one)}" for one in likely for relation in ("<", "<="))
-    return f"array({', '.join(f'count_if({among} AND {test})' for test in ('true', *tests))})"
+@dataclass(frozen=True)
+class Tally:
+    """Rows counted by two things at once: the bin of a value, and the *slot* of a target that takes few values.
 
+    Slot ``2 * i + 1`` holds the i-th ``likely`` target, and the even slots whatever lies around those. One pass thus
+    gives the target's quantiles and also, for any groups of slots, the first step of ``order_statistics``. There are
+    at most ``BINS + 3`` counts per slot, however many rows.
+    """
 
-def tallied_quantiles(
-    tally: Sequence[int], likely: Sequence[float], probabilities: Sequence[float]
-) -> tuple[int, list[float]] | None:
-    """What ``quantiles`` gives, read off a tally without any pass; None unless every rank falls on a likely value."""
-    size, runs = tally[0], list(zip(likely, tally[1::2], tally[2::2], strict=True))
-    ranks = {end(1 + (size - 1) * p) for p in probabilities for end in (math.floor, math.ceil)}
-    found = {rank: one for rank in ranks for one, below, up_to in runs if below < rank <= up_to}
-    return _interpolate(size, found, probabilities) if len(found) == len(ranks) else None
+    likely: Sequence[float]
+    counts: pd.DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, target: str, likely: Sequence[float], value: str, near: tuple[int, int]) -> Self:
+        slot = " + ".join(f"int({target} {relation} {sql_number(one)})" for one in likely for relation in (">=", ">"))
+        rows = df.selectExpr(f"coalesce({slot}, 0) AS slot", f"{value} AS value")
+        counts = rows.groupBy("slot", *named(bin=_bin_sql(*map(sql_number, near))))
+        return cls(likely, counts.agg(*named(n="count(1)", low="min(value)", high="max(value)")).toPandas())
+
+    def quantiles(self, probabilities: Sequence[float]) -> tuple[int, list[float]] | None:
+        """What ``quantiles`` gives for the target; None unless every rank falls on a likely value."""
+        up_to, size = self.counts.groupby("slot").n.sum().cumsum(), int(self.counts.n.sum())
+        ranks = {end(1 + (size - 1) * p) for p in probabilities for end in (math.floor, math.ceil) if size}
+        slots = {rank: up_to.index[up_to.searchsorted(rank)] for rank in ranks}
+        if not all(slot % 2 for slot in slots.values()):
+            return None
+        return _interpolate(size, {rank: self.likely[slot // 2] for rank, slot in slots.items()}, probabilities)
+
+    def spans(self, breaks: Sequence[float], rank_of: Callable[[int], int]) -> dict[tuple[int, int], Span]:
+        """For each group of targets up to one of those quantiles, the bin that holds ``rank_of(its size)``."""
+        last_slots = 2 * np.searchsorted(self.likely, breaks, side="right") - 1
+        found = {}
+        for group, own in self.counts.groupby(np.searchsorted(last_slots, self.counts.slot)):
+            bins, size = own.groupby("bin").agg({"n": "sum", "low": "min", "high": "max"}), int(own.n.sum())
+            place = bins.n.cumsum().searchsorted(rank_of(size))
+            n, low, high = map(int, bins.iloc[place])
+            found[int(group), rank_of(size)] = Span(int(group), low, high, int(bins.n.iloc[:place].sum()), n, size)
+        return found
 
 
 def quantiles(
@@ -83,15 +118,18 @@ def _interpolate(size: int, by_rank: Mapping[int, float], probabilities: Sequenc
     return size, [at(1 + (size - 1) * p) for p in probabilities if size]
 
 
+def _bin_sql(low: str, high: str) -> str:
+    return f"floor(least(greatest((value - {low}) / ({high} - {low}) * {BINS}, -1), {BINS + 1}))"
+
+
 def _bins_at_ranks(rows: DataFrame, ranks: Sequence[str], parents: list[Span]) -> dict[tuple[int, int], Span]:
     """Cut each row's ``parent`` into bins, with one more at either end for what lies outside, and pick by rank."""
 
     def of_parent(field: str) -> str:
         return f"array({', '.join(sql_number(getattr(parent, field)) for parent in parents)})[parent]"
 
-    offset = f"(value - {of_parent('low')}) / ({of_parent('high')} - {of_parent('low')}) * {BINS}"
     picked = (
-        rows.groupBy("parent", *named(bin=f"floor(least(greatest({offset}, -1), {BINS + 1}))"))
+        rows.groupBy("parent", *named(bin=_bin_sql(of_parent("low"), of_parent("high"))))
         .agg(*named(n="count(1)", n_filled="count(value)", low="min(value)", high="max(value)"))
         .selectExpr(
             "*",

@@ -1,7 +1,8 @@
 """Exact, repeatable, stratified holdouts whose keys all occur on the training side.
 
 Rows are ordered by a seeded hash, but never sorted: ``selection`` finds the hash at which each stratum's
-quota is reached, and the draw is then a filter. Only the drawn tenth is joined with anything.
+quota is reached, and the draw is then a filter. The keys of all rows are shuffled once, however many draws there are,
+and only the rows that a draw can reach are joined with anything.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError, check_count
+from halfstar.errors import check_count
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.functions.literals import named, sql_number
-from halfstar.operators.lookup import lookup
-from halfstar.operators.selection import Span, order_statistics, quantiles, tallied_quantiles, tally_sql
+from halfstar.operators.lookup import broadcast_limit, lookup
+from halfstar.operators.selection import Span, Tally, narrow_down, order_statistics, quantiles
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import spill
 from halfstar.settings import HOLDOUT_FRACTION, MAX_RATING, MIN_RATING, SEED
@@ -31,17 +32,19 @@ _QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 _HALF_STARS = [halves / 2 for halves in range(int(2 * MIN_RATING), int(2 * MAX_RATING) + 1)]
 _TICKET_DIGITS = 15
 _TICKETS = 16**_TICKET_DIGITS
-_DRAWN_ROWS_PER_TASK = 1_000_000
+# A bit for each of a row's keys that the next draw might leave unseen; null if that draw cannot reach the row.
+_AT_RISK = "_at_risk"
+_REACH_RESERVE = 1.02
 
 
 @dataclass(frozen=True)
 class Draw:
-    """SQL for a row's stratum and for whether it is drawn, and how many of how many rows are."""
+    """SQL for a row's stratum and for whether it is drawn, how many rows are, and their last ticket."""
 
     stratum: str
     drawn: str
     n_drawn: int
-    n_rows: int
+    last_ticket: int
 
 
 @dataclass(frozen=True)
@@ -55,21 +58,25 @@ class Sampler:
     def issue_tickets(self, df: DataFrame, stages: Sequence[int]) -> Measured:
         """Store the rows with the leading digits of each stage's hash, so that no later pass hashes again.
 
-        The stored ``_serial`` tells identical rows apart, should a quota end among them. The ``tally`` of the target
-        by half stars, taken in the same pass, usually spares the one for its quartiles.
+        The stored ``_serial`` tells identical rows apart, should a quota end among them.
         """
         tickets = (f"{hex_digits_sql(self._digest(stage), 1, _TICKET_DIGITS)} AS _ticket{stage}" for stage in stages)
         ticketed = df.selectExpr("*", *tickets, "monotonically_increasing_id() AS _serial")
-        return measure(ticketed, store=spill, tally=tally_sql(self.target, _HALF_STARS))
+        return measure(ticketed, store=spill)
 
-    def draw(self, ticketed: DataFrame, tally: Sequence[int], fraction: float, stage: int) -> Draw:
-        """Choose ``ceil(n * fraction)`` of each stratum's ``n`` rows."""
+    def draw(self, ticketed: DataFrame, n_rows: int, fraction: float, stage: int) -> Draw:
+        """Choose ``ceil(n * fraction)`` of each stratum's ``n`` rows.
+
+        If the target comes in half stars, one pass finds both its quartiles and where the quotas end.
+        """
         if not 0 < fraction < 1:
             raise ValueError(f"fraction must lie strictly between 0 and 1, not {fraction}")
-        known = tallied_quantiles(tally, _HALF_STARS, _QUARTILES)
-        n_rows, quartiles = known or quantiles(ticketed, self.target, _QUARTILES, (MIN_RATING, MAX_RATING))
         if not n_rows:
             return Draw("0", "false", 0, 0)
+        ticket, near = f"_ticket{stage}", _likely_last_tickets(fraction, n_rows)
+        tally = Tally.of(ticketed, self.target, _HALF_STARS, ticket, near)
+        known = tally.quantiles(_QUARTILES)
+        _, quartiles = known or quantiles(ticketed, self.target, _QUARTILES, (MIN_RATING, MAX_RATING))
         breaks = sorted(set(quartiles))[1:-1]
 
         def by_stratum(values: Sequence[str | int]) -> str:
@@ -81,18 +88,19 @@ class Sampler:
         n_strata = len(breaks) + 1
         stratum = by_stratum(range(n_strata))
 
-        # Tickets are uniform, so a stratum's last drawn one lies within a few standard errors of the fraction.
-        margin = 4 * math.sqrt(fraction * (1 - fraction) * 8 / n_rows)
-        near = (int(max(0.0, fraction - margin) * _TICKETS), int(min(1.0, fraction + margin) * _TICKETS))
-        ticket = f"_ticket{stage}"
         share = Fraction(str(fraction))
         quota_sql = f"(size * {share.numerator}BD + {share.denominator - 1}) div {share.denominator}"
-        last_drawn = order_statistics(ticketed, ticket, [quota_sql], near, stratum, n_strata)
+        if known:
+            spans = tally.spans(breaks, lambda size: math.ceil(size * share))
+            last_drawn = narrow_down(ticketed, ticket, [quota_sql], stratum, spans)
+        else:
+            last_drawn = order_statistics(ticketed, ticket, [quota_sql], near, stratum, n_strata)
         is_drawn = ["false"] * n_strata
         for (index, quota), span in last_drawn.items():
             members = ticketed.where(f"{stratum} = {index}")
             is_drawn[index] = _up_to(members, ticket, span, quota, self._tie_breakers(stage))
-        return Draw(stratum, by_stratum(is_drawn), sum(quota for _, quota in last_drawn), n_rows)
+        n_drawn, last_ticket = sum(quota for _, quota in last_drawn), max(span.low for span in last_drawn.values())
+        return Draw(stratum, by_stratum(is_drawn), n_drawn, last_ticket)
 
     def _digest(self, stage: int) -> str:
         return md5_sql(self.seed, stage, *self.id_columns)
@@ -103,6 +111,12 @@ class Sampler:
         return [*(hex_digits_sql(self._digest(stage), at, _TICKET_DIGITS) for at in starts), self.target, "_serial"]
 
 
+def _likely_last_tickets(fraction: float, n_rows: int) -> tuple[int, int]:
+    """Tickets are uniform, so a stratum's last drawn one lies within a few standard errors of the fraction."""
+    margin = 4 * math.sqrt(abs(fraction * (1 - fraction)) * 8 / max(n_rows, 1))
+    return int(max(0.0, fraction - margin) * _TICKETS), int(min(1.0, fraction + margin) * _TICKETS)
+
+
 def _up_to(rows: DataFrame, key: str, last: Span, quota: int, tie_breakers: Sequence[str]) -> str:
     """SQL that is true for exactly the first ``quota`` rows, given the run of equal keys in which they end."""
     edge = sql_number(last.low)
@@ -130,46 +144,90 @@ class Holdout:
     returned: DataFrame
     n_kept: int
     n_returned: int
-    kept_tally: Sequence[int] = ()
 
 
-def _keys_only_in(rows: DataFrame, side: str, keys: Mapping[str, str]) -> DataFrame:
-    """The values of each key whose rows all meet the condition ``side``, labelled by the key's flag."""
-    flags = " ".join(f"WHEN grouping({key}) = 0 THEN '{flag}'" for flag, key in keys.items())
-    return (
-        rows.selectExpr(*keys.values(), f"{side} AS on_side")
-        .groupingSets([[key] for key in keys.values()], *keys.values())
-        .agg(*named(flag=f"CASE {flags} END", n="count(1)", all_on_side="bool_and(on_side)"))
-        .where("all_on_side")
+def _common_type(rows: DataFrame, keys: Mapping[str, str]) -> list[str]:
+    """SQL for the keys as values of one type, so that one narrow aggregate serves them all."""
+    kinds = dict(rows.dtypes)
+    cast = "bigint" if all(kinds[key].endswith("int") for key in keys.values()) else "string"
+    return [f"{cast}({key})" for key in keys.values()]
+
+
+def _uncovered_values(rows: DataFrame, drawn: str, in_reach: str, keys: Mapping[str, str]) -> Measured:
+    """``(_value, n, marks)``. Bit ``i`` marks a value of the i-th key that no undrawn row has, and bit
+    ``len(keys) + i`` one that only rows have which are drawn or in the next draw's reach.
+
+    Under each key's flag, the totals count the rows of its unseen values and then its marked values.
+    """
+    both = 1 + (1 << len(keys))
+    covers = rows.selectExpr("*", f"CASE WHEN {drawn} THEN 0 WHEN {in_reach} THEN 1 ELSE {both} END AS _cover")
+    values = f"posexplode(array({', '.join(_common_type(rows, keys))})) AS (place, _value)"
+    entries = covers.where(f"{_AT_RISK} != 0").selectExpr(values, "_cover", _AT_RISK)
+    counts = {flag: f"count_if(place = {i})" for i, flag in enumerate(keys)}
+    present = " + ".join(f"if({flag} > 0, {both << i}, 0)" for i, flag in enumerate(keys))
+    marked = (
+        entries.where(f"getbit({_AT_RISK}, place) = 1")
+        .groupBy("_value")
+        .agg(*named(covered="bit_or(shiftleft(_cover, place))", **counts))
+        .selectExpr("*", f"{' + '.join(keys)} AS n", f"({present}) & ~covered AS marks")
     )
+    totals = {
+        flag: f"array(coalesce(sum({flag} * getbit(marks, {i})), 0), count_if(marks & {both << i} != 0))"
+        for i, flag in enumerate(keys)
+    }
+    return measure(marked.where("marks != 0"), weight="n", **totals).select("_value", "n", "marks")
+
+
+def _with_marks(rows: DataFrame, uncovered: Measured, keys: Mapping[str, str]) -> DataFrame:
+    """Add the ``_marks`` of each row's own keys. While the whole table is small, all keys share one broadcast."""
+    is_small = uncovered.n_bytes <= broadcast_limit(rows.sparkSession)
+    marked, parts = rows, ["0"]
+    for i, (flag, value) in enumerate(zip(keys, _common_type(rows, keys), strict=True)):
+        if n_values := uncovered.totals[flag][1]:
+            bits, key = 1 << i | 1 << i + len(keys), f"{value} AS _value"
+            table = uncovered if is_small else replace(uncovered.where(f"marks & {bits} != 0"), n_rows=n_values)
+            keyed, hot_among = marked.selectExpr("*", key), rows.selectExpr(key)
+            marked = lookup(keyed, table, "_value", [f"marks AS {flag}"], hot_among=hot_among).drop("_value")
+            parts.append(f"coalesce({flag} & {bits}, 0)")
+    return marked.selectExpr(*rows.columns, f"{' | '.join(parts)} AS _marks")
 
 
 def repair_holdout(
-    rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERED_KEYS, target: str | None = None
+    rows: DataFrame, drawn: str, keys: Mapping[str, str] = COVERED_KEYS, next_reach: str | None = None
 ) -> Holdout:
     """Send back the drawn rows with a key that no undrawn row has. Each key is tested alone, and only once.
 
-    A ``target`` is tallied over the kept rows.
+    That every key which stays held out occurs in the rest is checked: for each key, as many rows must go back as were
+    counted under its unseen values.
+
+    ``next_reach`` is SQL for all rows that a further draw may take. The rest then notes which of its keys are at risk,
+    and repairing that draw looks at those alone.
     """
-    unseen = measure(_keys_only_in(rows, drawn, keys), weight="n", **{f: f"count_if(flag = '{f}')" for f in keys})
-    flagged, flags = rows.where(drawn), dict.fromkeys(keys, "false")
+    columns = [name for name in rows.columns if name != _AT_RISK]
+    if _AT_RISK not in rows.columns:
+        rows = rows.selectExpr("*", f"{(1 << len(keys)) - 1} AS {_AT_RISK}")
+    uncovered = _uncovered_values(rows, drawn, next_reach or "false", keys)
+
+    is_contested = f"({_AT_RISK} IS NOT NULL AND ({drawn} OR {next_reach or 'false'}))"
+    flags = {flag: f"getbit(_marks, {i}) = 1" for i, flag in enumerate(keys)}
+    goes_back = f"(_marks % {1 << len(keys)} != 0)"
+    is_kept = f"({drawn} AND NOT {goes_back})"
+    tests = {"n_kept": "_is_kept", "n_returned": goes_back, **flags}
+    counts = {name: f"count_if({test})" for name, test in tests.items()}
+    marked = _with_marks(rows.where(is_contested), uncovered, keys)
+    contested = measure(marked.selectExpr(*columns, "_marks", f"{is_kept} AS _is_kept"), store=spill, **counts)
     for flag, key in keys.items():
-        if n_values := unseen.totals[flag]:
-            values = replace(unseen.where(f"flag = '{flag}'"), n_rows=n_values)
-            flagged, flags[flag] = lookup(flagged, values, key, [f"true AS {flag}"]), f"{flag} IS NOT NULL"
-    flagged = flagged.selectExpr(*rows.columns, *(f"{value} AS {flag}" for flag, value in flags.items()))
-
-    goes_back = f"({' OR '.join(keys)})"
-    counts = {"n_kept": f"count_if(NOT {goes_back})", "n_returned": f"count_if({goes_back})"}
-    if target:
-        counts["kept_tally"] = tally_sql(target, _HALF_STARS, among=f"NOT {goes_back}")
-    draw = measure(flagged, store=spill, **counts)
-    returned = draw.df.where(goes_back).coalesce(1 + draw.n_rows // _DRAWN_ROWS_PER_TASK)
+        check_count(f"held-out rows sent back for an unseen {key}", contested.totals[flag], uncovered.totals[flag][0])
+
+    stored, safe = contested.gathered(), rows.where(f"NOT {is_contested}")
+    staying = stored.where("NOT _is_kept").selectExpr(*columns, f"shiftright(_marks, {len(keys)}) AS {_AT_RISK}")
+    rest = safe.selectExpr(*columns, f"int(NULL) AS {_AT_RISK}").union(staying)
     return Holdout(
-        rest=rows.where(f"NOT ({drawn})").unionByName(returned.drop(*keys)),
-        kept=draw.df.where(f"NOT {goes_back}").drop(*keys),
-        returned=returned,
-        **draw.totals,
+        rest=rest if next_reach else rest.drop(_AT_RISK),
+        kept=contested.df.where("_is_kept").selectExpr(*columns),
+        returned=stored.where(goes_back).select(*columns, *named(**flags)),
+        n_kept=contested.totals["n_kept"],
+        n_returned=contested.totals["n_returned"],
     )
 
 
@@ -178,7 +236,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add each row's ``stratum`` and whether it is ``held_out``."""
     ticketed = sampler.issue_tickets(df, [stage])
-    draw = sampler.draw(ticketed.df, ticketed.totals["tally"], fraction, stage)
+    draw = sampler.draw(ticketed.df, ticketed.n_rows, fraction, stage)
     return ticketed.df.selectExpr(*df.columns, f"{draw.stratum} AS stratum", f"{draw.drawn} AS held_out")
 
 
@@ -211,22 +269,18 @@ def split_three_ways(
 ) -> Splits:
     """Hold out validation rows from all of ``df``, then test rows from the rest, repairing each draw."""
     ticketed = sampler.issue_tickets(df, [1, 2])
-    rest, tally = ticketed.df, ticketed.totals["tally"]
-    kept, returned, sizes = {}, [], {}
-    for stage, (name, fraction) in enumerate({"validation": validation, "test": test}.items(), start=1):
-        draw = sampler.draw(rest, tally, fraction, stage)
-        holdout = repair_holdout(rest, draw.drawn, keys, sampler.target)
+    rest, kept, returned, sizes = ticketed.df, {}, [], {"train": ticketed.n_rows}
+    reach = int(_REACH_RESERVE * _likely_last_tickets(test, ticketed.n_rows)[1])
+    stages = [("validation", validation, f"_ticket2 <= {sql_number(reach)}"), ("test", test, None)]
+    for stage, (name, fraction, next_reach) in enumerate(stages, start=1):
+        draw = sampler.draw(rest, sizes["train"], fraction, stage)
+        if draw.last_ticket > reach:
+            # A tiny stratum can reach further than foreseen, and then any key is at risk.
+            rest = rest.drop(_AT_RISK)
+        holdout = repair_holdout(rest, draw.drawn, keys, next_reach)
         check_count(f"kept and returned {name} rows", holdout.n_kept + holdout.n_returned, draw.n_drawn)
         kept[name] = holdout.kept.selectExpr(*df.columns)
         returned.append(holdout.returned.selectExpr(f"{stage} AS stage", *df.columns, *keys))
-        sizes |= {name: holdout.n_kept, "train": draw.n_rows - holdout.n_kept}
-        rest, tally = holdout.rest, [n - gone for n, gone in zip(tally, holdout.kept_tally, strict=True)]
+        sizes |= {name: holdout.n_kept, "train": sizes["train"] - holdout.n_kept}
+        rest = holdout.rest
     return Splits(rest.selectExpr(*df.columns), returned=reduce(DataFrame.unionByName, returned), sizes=sizes, **kept)
-
-
-def check_coverage(labelled: DataFrame, keys: Mapping[str, str] = COVERED_KEYS) -> None:
-    """Stop if a held-out row of a table with a ``split`` column has a key that no train row has."""
-    unseen = _keys_only_in(labelled, "split != 'train'", keys).groupBy("flag").count().collect()
-    if unseen:
-        missing = ", ".join(f"{n} of {keys[flag]}" for flag, n in unseen)
-        raise DataCheckError(f"held-out values missing from train: {missing}")

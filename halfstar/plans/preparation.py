@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
-from halfstar.operators.split import COVERED_KEYS, Sampler, Splits, check_coverage, stratified_split
+from halfstar.operators.split import COVERED_KEYS, Sampler, Splits, stratified_split
 from halfstar.operators.summaries import distinct_counts
 from halfstar.plans.study import SPLIT_COLUMNS, SPLIT_TABLES, Study
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import checkpoint, frees_scratch
 from halfstar.settings import HOLDOUT_FRACTION, POPULAR_ABOVE, SEED
 from halfstar.sources.output import OutputFolder, Write
@@ -44,13 +45,16 @@ def stratified_holdout(
 def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Split the valid ratings into about 81% train, 9% test and 10% validation rows.
 
-    Every held-out movie, user and age occurs in train, which is checked. The rows are published with all
-    enriched columns (see ``Study.save``), and other jobs reuse them when given ``output`` as their ``splits_dir``.
+    Every held-out movie, user and age occurs in train, which ``repair_holdout`` checks. The rows are published with
+    all enriched columns (see ``Study.save``), and other jobs reuse them when given ``output`` as their ``splits_dir``.
     """
     folder = OutputFolder(spark, output)
-    study = Study.read(spark, data_dir, seed, columns=ENRICHED_COLUMNS)
-    check_coverage(study.splits.labelled())
-    study.save(folder, fingerprint_tables(spark, data_dir, *SPLIT_TABLES))
+    study, inputs = run_concurrently(
+        spark,
+        lambda: Study.read(spark, data_dir, seed, columns=ENRICHED_COLUMNS),
+        lambda: fingerprint_tables(spark, data_dir, *SPLIT_TABLES),
+    )
+    study.save(folder, inputs)
     return folder.read("splits").selectExpr(*RATINGS.names, "split")
 
 

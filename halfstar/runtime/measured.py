@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from halfstar.runtime.scratch import checkpoint
 
 WORD_BYTES = 8
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,10 @@ class Measured:
         """Some of the rows; the measurements become upper bounds."""
         return replace(self, df=self.df.where(condition))
 
+    def gathered(self) -> DataFrame:
+        """The rows in only as many tasks as they fill. What fits into one is then grouped without a shuffle."""
+        return self.df.coalesce(1 + self.n_rows // ROWS_PER_TASK)
+
 
 def measure(
     df: DataFrame, weight: str | None = None, store: Callable[[DataFrame], DataFrame] = checkpoint, **totals: str

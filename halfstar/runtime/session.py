@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows bound for a few folders, such as those of the three splits, are then written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Removes a checkpoint's files once nothing can read them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Saves about ten calls into the JVM for every column expression.

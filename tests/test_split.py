@@ -8,19 +8,19 @@ import numpy as np
 import pytest
 
 from halfstar.errors import DataCheckError
-from halfstar.operators import selection
-from halfstar.operators.split import Sampler, check_coverage, repair_holdout, stratified_split
+from halfstar.operators import selection, split
+from halfstar.operators.split import Sampler, repair_holdout, split_three_ways, stratified_split
 from tests.support import rows
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 KEYS = "user_id bigint, movie_id bigint, years_to_rating int"
 
 
-def drawn_by_sorting(records: list[tuple], fraction: str, seed: int) -> Counter:
+def drawn_by_sorting(records: list[tuple], fraction: str, seed: int, stage: int = 1) -> Counter:
     breaks = sorted(set(np.quantile([record[2] for record in records], [0, 0.25, 0.5, 0.75, 1])))[1:-1]
     strata = defaultdict(list)
     for user, movie, rating, ts in records:
-        text = ":".join(str(part) for part in (seed, 1, user, movie, ts) if part is not None)
+        text = ":".join(str(part) for part in (seed, stage, user, movie, ts) if part is not None)
         stratum = int(sum(edge < rating for edge in breaks))
         strata[stratum].append((hashlib.md5(text.encode()).hexdigest(), rating, (user, movie, rating, ts)))
     return Counter(
@@ -33,6 +33,7 @@ def drawn_by_sorting(records: list[tuple], fraction: str, seed: int) -> Counter:
 CHANCE = random.Random(3)
 POPULATIONS = {
     "half stars": [(i % 37, i % 11, CHANCE.randint(1, 10) / 2, i if i % 9 else None) for i in range(400)],
+    "breaks between the stars": [(i, 1, [1, 1.2, 2, 3, 3.2, 3.5, 4, 4.2, 4.5, 5, 5, 5][i % 12], i) for i in range(96)],
     "continuous": [(i, 1, CHANCE.uniform(0.5, 5), i) for i in range(400)],
     "thirty of one rating": [(i, 1, 4.0, i) for i in range(30)],
     "copies only": [(1, 1, 4.0, 5)] * 95,
@@ -47,6 +48,12 @@ def test_the_draw_equals_sorting_each_stratum(table, name):
     assert Counter(rows(found)) == drawn_by_sorting(POPULATIONS[name], "0.1", seed=1)
 
 
+def test_a_draw_whose_first_bins_are_too_coarse_is_narrowed_down(table, monkeypatch):
+    monkeypatch.setattr(selection, "BINS", 4)
+    found = stratified_split(table(RATINGS, POPULATIONS["half stars"]))
+    assert Counter(rows(found)) == drawn_by_sorting(POPULATIONS["half stars"], "0.1", seed=1)
+
+
 def test_seed_and_fraction_are_honoured(table):
     found = stratified_split(table(RATINGS, POPULATIONS["half stars"]), 0.35, Sampler(seed=9))
     assert Counter(rows(found)) == drawn_by_sorting(POPULATIONS["half stars"], "0.35", seed=9)
@@ -87,6 +94,43 @@ def test_a_null_key_can_be_unseen_too(table):
     assert rows(holdout.returned) == [(1, 1, None, True, False, False, True)]
 
 
-def test_the_coverage_check_names_the_missing_key(table):
-    with pytest.raises(DataCheckError, match="1 of user_id"):
-        check_coverage(table(f"{KEYS}, split string", [(1, 1, None, "train"), (2, 1, None, "test")]))
+def test_keys_of_different_types_do_not_cover_each_other(table):
+    marked = table("a bigint, b string, drawn boolean", [(1, "2", False), (2, "1", True), (1, "2", True)])
+    holdout = repair_holdout(marked, "drawn", {"new_a": "a", "new_b": "b"})
+    assert rows(holdout.returned) == [(2, "1", True, True, True)] and holdout.n_kept == 1
+
+
+def test_the_coverage_check_names_the_missing_key(table, monkeypatch):
+    monkeypatch.setattr(split, "_with_marks", lambda drawn, *_: drawn.selectExpr("*", "0 AS _marks"))
+    with pytest.raises(DataCheckError, match="unseen user_id: found 0 rows, expected 1"):
+        repair_holdout(table(f"{KEYS}, drawn boolean", [(1, 1, None, False), (2, 1, None, True)]), "drawn")
+
+
+def split_by_sorting(records: list[tuple]) -> Counter:
+    labelled = Counter()
+    for stage, name in enumerate(["validation", "test"], start=1):
+        marked = list(drawn_by_sorting(records, "0.1", 1, stage).elements())
+        seen = [{row[key] for row in marked if not row[-1]} for key in (0, 1)]
+        kept = Counter(row[:4] for row in marked if row[-1] and row[0] in seen[0] and row[1] in seen[1])
+        labelled.update((*row, name) for row in kept.elements())
+        records = list((Counter(records) - kept).elements())
+    return labelled + Counter((*row, "train") for row in records)
+
+
+@pytest.mark.parametrize("is_foreseen", [True, False])
+def test_the_second_repair_looks_only_at_keys_at_risk_unless_its_draw_reaches_too_far(
+    table, monkeypatch, no_broadcasts, is_foreseen
+):
+    chance, n_examined, examine = random.Random(5), [], split._uncovered_values
+    records = [(chance.randrange(2500), int(chance.paretovariate(0.6)), chance.randint(1, 5), i) for i in range(6000)]
+
+    def counting(own, *others):
+        n_examined.append(own.where("_at_risk != 0").count())
+        return examine(own, *others)
+
+    monkeypatch.setattr(split, "_uncovered_values", counting)
+    if not is_foreseen:
+        monkeypatch.setattr(split, "_REACH_RESERVE", 0.3)
+    found = split_three_ways(table(RATINGS, records), keys={"new_user": "user_id", "new_movie": "movie_id"})
+    assert Counter(rows(found.labelled())) == split_by_sorting(records)
+    assert n_examined[0] == 6000 and (n_examined[1] < 600) == is_foreseen
