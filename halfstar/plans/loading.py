@@ -1,7 +1,11 @@
-"""Load raw text deliveries into typed tables."""
+"""Load raw text deliveries, plain or zipped, into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.lookup import lookup
+from halfstar.runtime.measured import measure
+from halfstar.runtime.scratch import frees_scratch
+from halfstar.sources.delivery import Delivery
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.schemas import MOVIES
@@ -23,6 +27,20 @@ def load_movies(spark: SparkSession, path: str, output: str) -> DataFrame:
     return OutputFolder(spark, output).publish("load", movies=movies).read("movies")
 
 
+@frees_scratch
+def load_archives(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load a zipped delivery, with Unix or Windows line ends, into the ratings with their titles and genres.
+
+    ``path`` is a zip archive or a folder of them, which hold ``ratings.dat`` and ``movies.dat``, each a file or a
+    folder of parts. Repeats stay, and so do the ratings of an unknown movie, whose title and genres are null.
+    Publishes ``rated_movies``, and the unusable lines in ``quarantine`` and ``movie_quarantine``. A rerun replaces all.
+    """
+    delivery = Delivery.from_archives(spark, path)
+    joined = lookup(delivery.ratings, measure(delivery.movies), "movie_id")
+    rejects = {"quarantine": delivery.quarantine, "movie_quarantine": delivery.movie_quarantine}
+    return OutputFolder(spark, output).publish("load", rated_movies=joined, **rejects).read("rated_movies")
+
+
 def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived rating files into a typed table and quarantine the lines that can't be used."""
     folder = OutputFolder(spark, output)

@@ -35,10 +35,13 @@ def _line_sql(text: DataFrame) -> str:
     return f"if({ESCAPED} = 1, substr(value, 2), value) AS line" if ESCAPED in text.columns else "value AS line"
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str = "\n", files_per_batch: int | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, line_end: str | None = "\n", files_per_batch: int | None = None
+) -> DataFrame:
     """``(file_name, line)`` of a text file or a folder of them; a stream if ``files_per_batch`` is given.
 
-    A large file may be delivered in parts, in a sub-folder called ``file_name=<its name>``.
+    A large file may be delivered in parts, in a sub-folder called ``file_name=<its name>``. Without a ``line_end``,
+    LF, CRLF and CR each end a line.
     """
     in_parts = any(name.startswith("file_name=") for name in Files(spark, path).names(path))
     reader = watch_files(spark, files_per_batch) if files_per_batch else spark.read
@@ -82,7 +85,7 @@ def parse_ratings(lines: DataFrame, separator: str = SEPARATOR) -> tuple[DataFra
 
 
 def read_ratings(
-    spark: SparkSession, path: str, separator: str = SEPARATOR, line_end: str = "\n"
+    spark: SparkSession, path: str, separator: str = SEPARATOR, line_end: str | None = "\n"
 ) -> tuple[DataFrame, DataFrame]:
     """The typed ratings and the rejected lines of a rating file or a folder of them."""
     return parse_ratings(read_lines(spark, path, line_end), separator)
@@ -103,7 +106,7 @@ def parse_movies(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     return texts.withColumn("movie_id", F.when(_matches("movie_id", _ID), F.expr("try_cast(movie_id AS bigint)")))
 
 
-def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR, line_end: str = "\n") -> DataFrame:
+def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR, line_end: str | None = "\n") -> DataFrame:
     """One parsed row per line of a movie file, or of its parts, with a ``position`` that sorts in file order."""
     text = spark.read.text(path, lineSep=line_end)
     lines = text.selectExpr(
