@@ -42,9 +42,18 @@ class BiasModel:
     tables: Mapping[str, Measured]
 
     @classmethod
-    def fit(cls, train: DataFrame, effects: Mapping[str, str] = FIVE_EFFECTS, lam: float = LAMBDA) -> BiasModel:
-        """Fit on rows that all have a rating. With ``lam`` 0 the biases are plain mean residuals."""
-        return ModelGrid.fit(train, [lam], effects).model(lam)
+    def fit(
+        cls,
+        train: DataFrame,
+        effects: Mapping[str, str] = FIVE_EFFECTS,
+        lam: float = LAMBDA,
+        movies: Measured | None = None,
+    ) -> BiasModel:
+        """Fit on rows that all have a rating. With ``lam`` 0 the biases are plain mean residuals.
+
+        Keys that depend on the movie alone are cheaper to leave out of ``train`` and to give in ``movies``.
+        """
+        return ModelGrid.fit(train, [lam], effects, movies).model(lam)
 
     def without(self, effect: str) -> BiasModel:
         """The same fitted biases, but for those of one effect."""
@@ -121,9 +130,15 @@ class ModelGrid:
     fitted: FittedEffects
 
     @classmethod
-    def fit(cls, train: DataFrame, lambdas: Sequence[float], effects: Mapping[str, str] = FIVE_EFFECTS) -> ModelGrid:
+    def fit(
+        cls,
+        train: DataFrame,
+        lambdas: Sequence[float],
+        effects: Mapping[str, str] = FIVE_EFFECTS,
+        movies: Measured | None = None,
+    ) -> ModelGrid:
         distinct = tuple(dict.fromkeys(lambdas))
-        fitted = fit_effects(train, list(effects.values()), [[lam] * len(effects) for lam in distinct])
+        fitted = fit_effects(train, list(effects.values()), [[lam] * len(effects) for lam in distinct], movies)
         return cls(train.sparkSession, distinct, effects, fitted)
 
     def model(self, lam: float) -> BiasModel:

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.functions.literals import sql_number
-from halfstar.models.bias import FIVE_EFFECTS, BiasModel
-from halfstar.models.metrics import rmse_sql
+from halfstar.models.bias import FIVE_EFFECTS
 from halfstar.operators.effects import Residuals, fit_effects
 from halfstar.operators.ranking import SCORE_DECIMALS
-from halfstar.runtime.measured import measure
+from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import spill
 from halfstar.settings import LAMBDA, LAMBDA_RANGE
@@ -39,30 +38,32 @@ def lowest_error[Setting](errors: Mapping[Setting, float | None]) -> Setting | N
 
 
 def variant_errors(
-    train: DataFrame, test: DataFrame, variants: Sequence[Sequence[float]], effects: Mapping[str, str] = FIVE_EFFECTS
+    train: DataFrame,
+    test: DataFrame,
+    variants: Sequence[Sequence[float]],
+    effects: Mapping[str, str] = FIVE_EFFECTS,
+    movies: Measured | None = None,
 ) -> list[float | None]:
     """The test error of each variant, which lists a lambda per effect. An unseen key adds 0."""
     errors = []
     for start in range(0, len(variants), MAX_VARIANTS_PER_FIT):
-        fitted = fit_effects(train, list(effects.values()), variants[start : start + MAX_VARIANTS_PER_FIT])
+        fitted = fit_effects(train, list(effects.values()), variants[start : start + MAX_VARIANTS_PER_FIT], movies)
         errors += fitted.residuals(test).rmse()
     return errors
 
 
 def sweep(
-    train: DataFrame, test: DataFrame, lambdas: Sequence[float] = LAMBDA_GRID, effects: Mapping[str, str] = FIVE_EFFECTS
+    train: DataFrame,
+    test: DataFrame,
+    lambdas: Sequence[float] = LAMBDA_GRID,
+    effects: Mapping[str, str] = FIVE_EFFECTS,
+    movies: Measured | None = None,
 ) -> dict[float, float | None]:
-    """The test error at each lambda, shared by all effects."""
-    errors = variant_errors(train, test, [[lam] * len(effects) for lam in lambdas], effects)
+    """The test error at each lambda, shared by all effects. ``movies`` is as in ``BiasModel.fit``."""
+    errors = variant_errors(train, test, [[lam] * len(effects) for lam in lambdas], effects, movies)
     return dict(zip(lambdas, errors, strict=True))
 
 
-def model_ladder(model: BiasModel, test: DataFrame) -> list[float | None]:
-    """The test error of the mean alone and after each further effect, from one pass."""
-    errors = (rmse_sql(model.sum_sql(n_effects)) for n_effects in range(len(model.effects) + 1))
-    return list(model.attach_biases(test).selectExpr(*errors).collect()[0])
-
-
 def cross_validate(rows: DataFrame, lambdas: Sequence[float], n_folds: int) -> list[dict[float, float]]:
     """One error curve per fold that has rows both to score and to fit on.
 
@@ -142,7 +143,7 @@ def order_errors(
         stack = f"stack({len(orders)}, {', '.join(copies)}) AS (ordering, {', '.join(places)})"
         return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), ("ordering", *places))
 
-    left = stacked(fitted.residuals(train, keep=keys).pooled(keys))
+    left = stacked(fitted.residuals(train, keep=keys).pooled(keys).stored())
     held_out = stacked(fitted.residuals(test, keep=keys))
     for place in places:
         on = ["ordering", place]

@@ -6,14 +6,14 @@ therefore costs the scans and shuffles of a single fit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named, sql_number
 from halfstar.operators.lookup import lookup
-from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.measured import ROWS_PER_TASK, Measured, measure
 from halfstar.runtime.scratch import checkpoint
 
 # Grouping by other keys together with one of these would leave about as many groups as rows.
@@ -37,13 +37,17 @@ class Residuals:
         """Start every variant from the same SQL expression."""
         return cls(rows.selectExpr(*keys, "1L AS n", f"{residual} AS r0"), tuple(keys), ("r0",) * n_variants)
 
-    def effect(self, on: Sequence[str], lambdas: Sequence[float]) -> Measured:
+    def biases(self, on: Sequence[str], lambdas: Sequence[float]) -> DataFrame:
         """Per key: ``n``, and for each variant the summed residual over ``n`` plus its lambda."""
         biases = {
             f"b{i}": f"sum({column}) / (sum(n) + {sql_number(lam)})"
             for i, (column, lam) in enumerate(zip(self.sums, lambdas, strict=True))
         }
-        return measure(self.rows.groupBy(*on).agg(*named(n="sum(n)", **biases)), weight="n")
+        return self.rows.groupBy(*on).agg(*named(n="sum(n)", **biases))
+
+    def effect(self, on: Sequence[str], lambdas: Sequence[float]) -> Measured:
+        """The ``biases``, stored."""
+        return measure(self.biases(on, lambdas), weight="n")
 
     def minus(self, effect: Measured, on: Sequence[str]) -> Residuals:
         """Take an effect out. A key that it lacks counts as 0."""
@@ -54,7 +58,10 @@ class Residuals:
     def pooled(self, keys: Sequence[str]) -> Residuals:
         """Add up the rows that agree in ``keys``. Effects of those keys come out the same from far fewer rows."""
         cells = self.rows.groupBy(*keys).agg(*named(**{column: f"sum({column})" for column in ("n", *self.sums)}))
-        return Residuals(checkpoint(cells), tuple(keys), self.sums)
+        return Residuals(cells, tuple(keys), self.sums)
+
+    def stored(self) -> Residuals:
+        return replace(self, rows=checkpoint(self.rows))
 
     def rmse(self) -> list[float | None]:
         """Each variant's root mean squared residual, None without rows. The rows must not be pooled."""
@@ -85,14 +92,23 @@ class FittedEffects:
         return left
 
 
-def fit_effects(train: DataFrame, keys: Sequence[str], variants: Sequence[Sequence[float]]) -> FittedEffects:
+def fit_effects(
+    train: DataFrame, keys: Sequence[str], variants: Sequence[Sequence[float]], movies: Measured | None = None
+) -> FittedEffects:
     """Fit one effect per key, in order. Each variant lists its lambda for every key.
 
     The ratings are read once for each effect up to the last id key, and once more for all effects after it.
+    Keys that ``train`` lacks are taken from ``movies``. If they follow the id keys, they never touch a rating: they
+    are attached only once the ratings have been added up by movie.
     """
     if any(lam < 0 for variant in variants for lam in variant):
         raise ValueError("lambda must not be negative")
     lambdas = dict(zip(keys, zip(*variants, strict=True), strict=True))
+    n_by_row = max((place for place, key in enumerate(keys, start=1) if key in ID_KEYS), default=1)
+    if len(keys) == n_by_row + 1:
+        n_by_row += 1
+    if needed_early := [key for key in keys[:n_by_row] if key not in train.columns]:
+        train = lookup(train, movies, "movie_id", needed_early)
 
     # The first key's sums give the mean too, which saves a pass.
     sums = train.groupBy(*keys[:1]).agg(*named(n="count(1)", total="sum(rating)"))
@@ -102,13 +118,36 @@ def fit_effects(train: DataFrame, keys: Sequence[str], variants: Sequence[Sequen
         biases = (f"(total - n * {sql_number(fitted.mu)}) / (n + {sql_number(lam)})" for lam in lambdas[key])
         fitted.tables[key] = first.select(key, "n", *(f"{bias} AS b{i}" for i, bias in enumerate(biases)))
 
-    remaining = list(keys[1:])
-    while len(remaining) == 1 or not ID_KEYS.isdisjoint(remaining):
-        key = remaining.pop(0)
+    for key in keys[1:n_by_row]:
         fitted.tables[key] = fitted.residuals(train, keep=[key]).effect([key], lambdas[key])
-    if remaining:
-        cells = fitted.residuals(train, keep=remaining).pooled(remaining)
-        for key in remaining:
-            fitted.tables[key] = cells.effect([key], lambdas[key])
-            cells = cells.minus(fitted.tables[key], [key])
+    if remaining := {key: lambdas[key] for key in keys[n_by_row:]}:
+        fitted.tables.update(_fit_on_cells(_cells(train, fitted, list(remaining), movies), remaining))
     return fitted
+
+
+def _cells(train: DataFrame, fitted: FittedEffects, keys: Sequence[str], movies: Measured | None) -> Residuals:
+    """What the fitted effects leave, added up as far as the effects of ``keys`` allow."""
+    own = [key for key in keys if key in train.columns]
+    if len(own) == len(keys):
+        return fitted.residuals(train, keep=keys).pooled(keys)
+    by_row = replace(fitted, tables={key: table for key, table in fitted.tables.items() if key != "movie_id"})
+    cells = by_row.residuals(train, keep=["movie_id", *own]).pooled(["movie_id", *own])
+    if "movie_id" in fitted.tables:
+        cells = cells.minus(fitted.tables["movie_id"], ["movie_id"])
+    described = lookup(cells.rows, movies, "movie_id", [key for key in keys if key not in own])
+    return Residuals(described.drop("movie_id"), tuple(keys), cells.sums)
+
+
+def _fit_on_cells(cells: Residuals, lambdas: Mapping[str, Sequence[float]]) -> dict[str, Measured]:
+    """The effects in turn, from the stored cells.
+
+    While their sums are few enough for one task, working an effect out where it is used costs less than storing it, and
+    their size bounds its own.
+    """
+    stored, tables = measure(cells.rows), {}
+    is_cheap = stored.n_rows * len(cells.sums) < ROWS_PER_TASK
+    left = replace(cells, rows=stored.gathered() if is_cheap else stored.df)
+    for key, own in lambdas.items():
+        tables[key] = replace(stored, df=left.biases([key], own)) if is_cheap else left.effect([key], own)
+        left = left.minus(tables[key], [key])
+    return tables

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
-from halfstar.models.bias import BiasModel
 from halfstar.models.metrics import rmse_sql
 from halfstar.operators.effects import Residuals
 from halfstar.operators.enrich import genre_lists, with_group_count
@@ -25,7 +24,7 @@ def user_activity_effect(
     Each row also shows the test error of such users before and after adding it.
     """
     study = Study.read(spark, data_dir, seed, splits_dir)
-    model = BiasModel.fit(study.splits.train, lam=lam)
+    model = study.fit(lam)
     key = "num_ratings_user"
     activity = key_counts(study.ratings, ["user_id"])
     train, test = (
@@ -52,7 +51,7 @@ def user_genre_interaction(
     A liking is the shrunken mean residual of the user's train ratings in that genre.
     """
     study = Study.read(spark, data_dir, seed, splits_dir)
-    model = BiasModel.fit(study.splits.train, lam=lam)
+    model = study.fit(lam)
     genres = genre_lists(study.movies.df)
     scored_users = key_counts(study.splits.test, ["user_id"])
     history = model.predict(lookup(study.splits.train, scored_users, "user_id", ["n"], "inner"))

@@ -37,7 +37,7 @@ def recommend_unseen_movies(
     Publishes ``recommendations``.
     """
     study = Study.read(spark, data_dir, seed, splits_dir)
-    model = BiasModel.fit(study.splits.train, lam=lam)
+    model = study.fit(lam)
     impersonal = model.without("user")
     candidates = study.movies.df.selectExpr("*", f"{year} - release_year AS years_to_rating")
     merit = " + ".join(f"coalesce(b_{name}, 0D)" for name in impersonal.effects)

@@ -18,11 +18,12 @@ from halfstar.operators.split import Sampler, Splits, split_three_ways
 from halfstar.runtime.measured import Measured
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED
+from halfstar.sources.delivery import Delivery, find_archives
 from halfstar.sources.output import OutputFolder, Write
 from halfstar.sources.replay import restore_text_files
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import fingerprint, fingerprint_tables, read_table, read_valid_ratings
-from halfstar.sources.text import MOVIE_FILE, RATING_FILES, last_entries, read_movies, read_ratings
+from halfstar.sources.text import MOVIE_FILE, RATING_FILES
 
 SPLIT_TABLES = ("ratings", "movies")
 SPLIT_COLUMNS = (*RATINGS.names, "years_to_rating")
@@ -31,11 +32,15 @@ MODEL_COLUMNS = (*SPLIT_COLUMNS, "genres", "num_ratings_movie")
 
 @dataclass(frozen=True)
 class Study:
-    """What most jobs start from: all ratings, the movies' features, and the valid ratings split three ways."""
+    """What most jobs start from: all ratings, the movies' features, and the valid ratings split three ways.
+
+    ``bare_train`` holds the train rows without what they take from their movie, which is all that a fit has to read.
+    """
 
     ratings: DataFrame
     movies: Measured
     splits: Splits
+    bare_train: DataFrame
     seed: int
 
     @classmethod
@@ -74,7 +79,11 @@ class Study:
             return rows.withColumns({"rating_date": epoch_date(), "rating_year": rating_year()}).selectExpr(*columns)
 
         widened = {name: widen(getattr(splits, name)) for name in splits.sizes}
-        return cls(ratings, movies, replace(splits, **widened), seed)
+        return cls(ratings, movies, replace(splits, **widened), splits.train, seed)
+
+    def fit(self, lam: float = LAMBDA) -> BiasModel:
+        """The five-effect model of the train rows."""
+        return BiasModel.fit(self.bare_train, lam=lam, movies=self.movies)
 
     def save(self, output: OutputFolder, inputs: dict | None = None) -> None:
         """Publish ``splits`` with a folder per split, the ``returned`` rows and the ``movie_features``.
@@ -100,7 +109,8 @@ class Study:
             raise ValueError(f"{output.path} holds the split of seed {notes['seed']}, not of seed {seed}")
         sets = {name: rows.where(f"split = '{name}'").selectExpr(*columns) for name in notes["sizes"]}
         splits = Splits(**sets, returned=output.read("returned"), sizes=notes["sizes"])
-        return cls(ratings, output.measured("movie_features"), splits, seed)
+        bare_train = rows.where("split = 'train'").selectExpr(*SPLIT_COLUMNS)
+        return cls(ratings, output.measured("movie_features"), splits, bare_train, seed)
 
 
 def publish_predictions(scored: DataFrame, n_rows: int, output: OutputFolder) -> None:
@@ -122,42 +132,41 @@ def validation_rmse(
     One row: ``n_rows``, ``n_missing`` predictions, ``rmse`` and ``meets_target``. Publishes ``predictions``.
     """
     folder = OutputFolder(spark, output)
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    model = BiasModel.fit(splits.train, lam=lam)
-    publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    publish_predictions(study.fit(lam).predict(study.splits.validation), study.splits.sizes["validation"], folder)
     return evaluate(folder.read("predictions"))
 
 
 @frees_scratch
-def run_study(spark: SparkSession, input_dir: str, output: str, lam: float = LAMBDA, seed: int = SEED) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output: str, lam: float = LAMBDA, seed: int = SEED, line_end: str = "lf"
+) -> DataFrame:
     """Run the whole study on the text files ``ratings.dat`` and ``movies.dat``, each a file or a folder of parts.
 
+    Their ``line_end`` is ``lf``, ``crlf`` or ``any``. They may also lie in zip archives, with any line ends; then
+    ``input_dir`` is an archive, or a folder that holds the archives in place of the files.
+
     Publishes the typed tables, the rejected lines, the split, the model, the validation predictions and the
     one-row result. A run that was stopped continues after its last finished stage, provided that the files
     and settings are still the same.
     """
-    folder = OutputFolder(spark, output)
-    inputs = {name: fingerprint(spark, f"{input_dir}/{name}") for name in (RATING_FILES, MOVIE_FILE)}
-    inputs |= {"lam": lam, "seed": seed}
+    folder, archives = OutputFolder(spark, output), find_archives(spark, input_dir)
+    paths = [archives] if archives else [f"{input_dir}/{name}" for name in (RATING_FILES, MOVIE_FILE)]
+    inputs = {"files": [fingerprint(spark, path) for path in paths], "lam": lam, "seed": seed, "line_end": line_end}
 
     if not folder.is_done("load", inputs):
-        ratings, rejected = read_ratings(spark, f"{input_dir}/{RATING_FILES}")
-        movie_lines = read_movies(spark, f"{input_dir}/{MOVIE_FILE}")
-        folder.publish(
-            "load",
-            inputs=inputs,
-            ratings=ratings,
-            quarantine=rejected,
-            movies=last_entries(movie_lines),
-            movie_quarantine=movie_lines.where("movie_id IS NULL").select("line"),
-        )
+        if archives:
+            delivery = Delivery.from_archives(spark, archives)
+        else:
+            delivery = Delivery.from_files(spark, input_dir, line_end)
+        folder.publish("load", inputs=inputs, **delivery._asdict())
 
     ratings = folder.read("ratings")
     if not folder.step("split"):
         movies = movie_features(ratings, folder.read("movies"))
         Study.split(ratings, ratings, movies, seed, ENRICHED_COLUMNS).save(folder)
-    splits = Study.load(ratings, folder, seed).splits
-    model = BiasModel.load_or_fit(folder, lambda: BiasModel.fit(splits.train, lam=lam))
+    study = Study.load(ratings, folder, seed)
+    splits, model = study.splits, BiasModel.load_or_fit(folder, lambda: study.fit(lam))
     if not folder.step("validate"):
         publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
 

@@ -1,20 +1,18 @@
 """Fit, inspect, save and apply the bias model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from halfstar.functions.literals import literal_table
-from halfstar.functions.ratings import clamp, round_metric
-from halfstar.models.bias import FIVE_EFFECTS, BiasModel, ModelGrid
-from halfstar.models.metrics import count_out_of_range, rmse_sql
-from halfstar.models.tuning import LAMBDA_GRID, lowest_error
+from halfstar.functions.ratings import clamp
+from halfstar.models.bias import FIVE_EFFECTS, BiasModel
+from halfstar.models.ladder import model_ladder
+from halfstar.models.metrics import count_out_of_range
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.histogram import histograms
 from halfstar.plans.study import Study
 from halfstar.plans.tuning import curve_table
 from halfstar.runtime.measured import Measured
 from halfstar.runtime.scratch import frees_scratch
-from halfstar.settings import LAMBDA, SEED, TARGET_RMSE
+from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder, write_report
 from halfstar.sources.schemas import RATINGS
 from halfstar.sources.tables import read_table
@@ -31,15 +29,14 @@ def fit_bias_model(
 ) -> DataFrame:
     """Fit the regularised five-effect model on the train rows, save it, and list what the saved model holds."""
     folder = OutputFolder(spark, output)
-    BiasModel.fit(Study.read(spark, data_dir, seed, splits_dir).splits.train, lam=lam).save(folder)
+    Study.read(spark, data_dir, seed, splits_dir).fit(lam).save(folder)
     return BiasModel.load(folder).listing()
 
 
 @frees_scratch
 def plain_effects(spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None) -> DataFrame:
     """List the five effects without shrinkage: the mean residual per movie, user, popularity, genres and age."""
-    train = Study.read(spark, data_dir, seed, splits_dir).splits.train
-    return BiasModel.fit(train, lam=0.0).listing().where("effect != 'mu'")
+    return Study.read(spark, data_dir, seed, splits_dir).fit(lam=0.0).listing().where("effect != 'mu'")
 
 
 def effect_histograms(
@@ -54,8 +51,8 @@ def test_predictions(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Explain every test prediction: its five biases, their sum with the mean, and the clamped value."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    predictions = BiasModel.fit(splits.train, lam=lam).predict(splits.test)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    predictions = study.fit(lam).predict(study.splits.test)
     return predictions.selectExpr(*RATINGS.names, *(f"b_{name}" for name in FIVE_EFFECTS), "pred_raw", "pred")
 
 
@@ -80,31 +77,10 @@ def model_scoreboard(
     Publishes ``scoreboard``, ``lambda_curve`` and ``best_lambda``. The final model uses ``lam``, whichever
     lambda tuning finds; ``tune_refit_validate`` carries the tuned one forward.
     """
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    grid = ModelGrid.fit(splits.train, [0.0, *LAMBDA_GRID, lam])
-    sums = [grid.sum_sql(0.0, n_effects) for n_effects in range(len(FIVE_EFFECTS) + 1)]
-    scored = grid.attach_biases(splits.test).select(
-        "rating",
-        F.expr(f"array({', '.join([*sums, *map(grid.sum_sql, LAMBDA_GRID)])}) AS raw"),
-        clamp(grid.sum_sql(lam)).alias("pred"),
-    )
-    unclamped = (rmse_sql(f"raw[{i}]") for i in range(len(sums) + len(LAMBDA_GRID)))
-    final, *errors = scored.selectExpr(rmse_sql(), *unclamped).collect()[0]
-    ladder, curve = errors[: len(sums)], dict(zip(LAMBDA_GRID, errors[len(sums) :], strict=True))
-    terms = [" + ".join(["mean", *list(FIVE_EFFECTS)[:n_effects]]) for n_effects in range(len(ladder))]
-    entries = [
-        ("Target", "the error to beat", TARGET_RMSE),
-        ("Base Model", terms[0], ladder[0]),
-        *((f"Model{number}", terms[number], ladder[number]) for number in range(1, len(ladder))),
-        (f"Model{len(ladder)}", f"{terms[-1]}, best lambda of the grid", curve.get(lowest_error(curve))),
-        ("Final Model", f"{terms[-1]}, lambda {lam}, clamped", final),
-    ]
-    rows = (dict(step=step, model=model, features=text, rmse=rmse) for step, (model, text, rmse) in enumerate(entries))
-    scoreboard = literal_table(spark, rows, "step bigint, model string, features string, rmse double").withColumn(
-        "rmse", F.when(F.col("model") == "Base Model", round_metric("rmse")).otherwise(F.col("rmse"))
-    )
-    lambdas = curve_table(spark, curve)
-    tables = {"scoreboard": scoreboard, "lambda_curve": lambdas, "best_lambda": lambdas.where("is_best")}
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    ladder = model_ladder(study.bare_train, study.splits.test, lam=lam, movies=study.movies)
+    lambdas = curve_table(spark, ladder.curve)
+    tables = {"scoreboard": ladder.scoreboard(spark), "lambda_curve": lambdas, "best_lambda": lambdas.where("is_best")}
     return write_report(OutputFolder(spark, output), tables).read("scoreboard")
 
 

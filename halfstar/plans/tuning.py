@@ -48,8 +48,8 @@ def curve_table(spark: SparkSession, curve: Mapping[float, float | None]) -> Dat
 @frees_scratch
 def lambda_sweep(spark: SparkSession, data_dir: str, seed: int = SEED, splits_dir: str | None = None) -> DataFrame:
     """Give the test error at every lambda of the grid and mark the best. All lambdas share one fit's passes."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    return curve_table(spark, sweep(splits.train, splits.test))
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    return curve_table(spark, sweep(study.bare_train, study.splits.test, movies=study.movies))
 
 
 @frees_scratch

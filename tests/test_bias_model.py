@@ -1,10 +1,15 @@
+import random
+
+import pandas as pd
 import pytest
 
-from halfstar.models.bias import MOVIE_AND_USER, BiasModel
+from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel
+from halfstar.models.ladder import model_ladder
 from halfstar.models.metrics import count_out_of_range, evaluate
-from halfstar.models.tuning import LAMBDA_GRID, lowest_error, model_ladder, sweep
-from halfstar.operators.enrich import enrich
+from halfstar.models.tuning import LAMBDA_GRID, lowest_error, sweep
+from halfstar.operators.enrich import enrich, movie_features
 from halfstar.operators.split import split_three_ways
+from halfstar.runtime.measured import measure
 from halfstar.sources.output import OutputFolder
 from tests.support import rows
 
@@ -31,8 +36,51 @@ def test_a_case_worked_by_hand(table, effects, lam, movies, users, errors):
 
 
 def test_without_effects_the_model_is_the_mean(table):
-    model = BiasModel.fit(table(SCHEMA, TRAIN), effects={})
-    assert model_ladder(model, table(SCHEMA, HELD_OUT)) == pytest.approx([1.258306], abs=1e-6)
+    ladder = model_ladder(table(SCHEMA, TRAIN), table(SCHEMA, HELD_OUT), effects={})
+    assert [*ladder.plain, ladder.final] == pytest.approx([1.258306] * 2, abs=1e-6)
+
+
+def test_a_scoreboard_worked_by_hand(spark, table):
+    ladder = model_ladder(table(SCHEMA, TRAIN), table(SCHEMA, HELD_OUT), MOVIE_AND_USER, lambdas=[1e12, 2.0], lam=0.0)
+    assert ladder.curve == pytest.approx({1e12: 1.258306, 2.0: 0.671693}, abs=1e-6)
+    assert rows(ladder.scoreboard(spark, target=0.5)) == [
+        (0, "Target", "the error to beat", 0.5),
+        (1, "Base Model", "mean", 1.25831),
+        (2, "Model1", "mean + movie", pytest.approx((0.875 / 3) ** 0.5)),
+        (3, "Model2", "mean + movie + user", pytest.approx(0.306186, abs=1e-6)),
+        (4, "Model3", "mean + movie + user, best lambda of the grid", pytest.approx(0.671693, abs=1e-6)),
+        (5, "Final Model", "mean + movie + user, lambda 0.0, clamped", pytest.approx(0.102062, abs=1e-6)),
+    ]
+
+
+def test_an_unseen_key_voids_only_the_rungs_that_use_it(table):
+    ladder = model_ladder(table(SCHEMA, TRAIN), table(SCHEMA, [(4, 10, 3)]), MOVIE_AND_USER, lambdas=[2.0])
+    assert (ladder.plain, ladder.curve, ladder.final) == ([0.5, 1.5, None], {2.0: None}, None)
+
+
+@pytest.mark.parametrize(
+    ("order", "are_cells_many"),
+    [(list(FIVE_EFFECTS), False), (list(FIVE_EFFECTS), True), (["genres", "user", "age", "popularity"], False)],
+)
+def test_keys_given_with_the_movies_yield_the_row_by_row_biases(table, monkeypatch, order, are_cells_many):
+    chance = random.Random(0)
+    movies = [(movie, chance.choice(["A", "A|B", None]), movie % 4) for movie in range(20)]
+    ratings = [(i % 30, chance.randrange(20), chance.randint(1, 5), chance.choice([0, 7, None])) for i in range(300)]
+    if are_cells_many:
+        monkeypatch.setattr("halfstar.operators.effects.ROWS_PER_TASK", 10)
+    model = BiasModel.fit(
+        table(f"{SCHEMA}, years_to_rating int", ratings),
+        {name: FIVE_EFFECTS[name] for name in order},
+        movies=measure(table("movie_id bigint, genres string, num_ratings_movie bigint", movies)),
+    )
+    wide = [(row[2], *map(str, (*row[:2], row[3], *movies[row[1]][1:]))) for row in ratings]
+    wide = pd.DataFrame(wide, columns=["rating", "user", "movie", "age", "genres", "popularity"])
+    left, expected = wide.rating - wide.rating.mean(), {("mu", "None"): wide.rating.mean()}
+    for name in order:
+        biases = left.groupby(wide[name]).sum() / (wide[name].value_counts() + 4.25)
+        expected |= {(name, key): bias for key, bias in biases.items()}
+        left -= wide[name].map(biases)
+    assert {(name, str(key)): bias for name, key, _, bias in model.listing().collect()} == pytest.approx(expected)
 
 
 def test_an_unseen_key_voids_the_error_unless_a_fallback_is_asked_for(table):
@@ -90,9 +138,11 @@ def test_known_figures_for_ratings_with_planted_effects(spark, test_data):
     paths = (f"{test_data}/sf0.001/{name}.parquet" for name in ("part", "orders", "lineitem"))
     part, orders, lineitem = map(utc.read.parquet, paths)
     ratings = utc.sql(PLANTED_RATINGS, lineitem=lineitem, orders=orders)
-    splits = split_three_ways(enrich(ratings, utc.sql(PLANTED_MOVIES, part=part)))
+    movies = utc.sql(PLANTED_MOVIES, part=part)
+    splits = split_three_ways(enrich(ratings, movies))
     assert splits.sizes == {"train": 4869, "test": 535, "validation": 596}
-    ladder = model_ladder(BiasModel.fit(splits.train, lam=0), splits.test)
-    assert ladder == pytest.approx([1.189513, 1.101270, 0.429020, 0.424066, 0.420749, 0.427205], abs=1e-6)
+    bare = splits.train.drop("genres", "num_ratings_movie")
+    ladder = model_ladder(bare, splits.test, movies=movie_features(ratings, movies))
+    assert ladder.plain == pytest.approx([1.189513, 1.101270, 0.429020, 0.424066, 0.420749, 0.427205], abs=1e-6)
     final = evaluate(BiasModel.fit(splits.train).predict(splits.validation)).first()
     assert final.rmse == pytest.approx(0.411850, abs=1e-6)
