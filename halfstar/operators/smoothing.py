@@ -1,18 +1,28 @@
-"""A local-regression trend through group means (LOESS; Cleveland and Devlin 1988)."""
+"""A local-regression trend through group means, and its confidence band (LOESS; Cleveland and Devlin 1988)."""
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from halfstar.errors import DataCheckError
 from halfstar.functions.literals import named, sql_number
-from halfstar.runtime.measured import measure
-
-_HERE = "OVER (PARTITION BY point)"
+from halfstar.functions.student import t_quantile
+from halfstar.operators.arrays import to_matrix
+from halfstar.runtime.measured import Measured, measure
 
+# A band needs a number for every two rows. Ages stay far below this many: they end with the calendar.
+MOST_BAND_ROWS = 4096
 
-def _projection(value: str, onto: str) -> str:
-    """SQL for the weighted least-squares coefficient of ``value`` on ``onto`` at each point."""
-    return f"try_divide(sum(w * {value} * {onto}) {_HERE}, sum(w * {onto} * {onto}) {_HERE})"
+_HERE = "OVER (PARTITION BY point)"
+_ENOUGH = "count(DISTINCT if(w > 0, x, NULL)) >= 3"
+_BEND_HERE = "(centre * (centre + tilt) - lift)"
+_CURVATURE = "try_divide(sum(w * (rest - slope * line) * bend), sum(w * bend * bend))"
+_TREND = f"if({_ENOUGH}, first(level - slope * centre) + {_CURVATURE} * first({_BEND_HERE}), NULL)"
+# A row's coefficient in the trend at a point, which is linear in the values and needs only their places.
+_SHARE = f"""w * (try_divide(1, sum(w) {_HERE}) - try_divide(line * centre, sum(w * line * line) {_HERE})
+    + try_divide(bend * {_BEND_HERE}, sum(w * bend * bend) {_HERE})) AS share"""
 
 
 def smooth(
@@ -24,20 +34,65 @@ def smooth(
     is null where fewer than three distinct ``x`` have weight. Rows outside ``y_range`` are left out first.
     Every position looks at every row, so pass one row per ``x`` rather than raw ratings.
     """
+    data = _pairs(df, x, y, y_range)
+    return _local_bases(data, _on_grid(data, points), span).groupBy("point", "at").agg(*named(trend=_TREND))
+
+
+def smooth_with_band(
+    df: DataFrame,
+    x: str,
+    y: str,
+    span: float = 0.75,
+    points: int = 80,
+    y_range: tuple[float, float] | None = None,
+    level: float = 0.95,
+) -> DataFrame:
+    """What ``smooth`` gives, with the trend's ``std_error``, its ``df`` and the band from ``low`` to ``high``.
+
+    The trend at the rows' own places is ``L @ y``. With ``M = (I - L)' (I - L)``, the noise variance is the sum of the
+    squared residuals over ``trace(M)``, and the band is that of Student's t at ``trace(M) ** 2 / trace(M @ M)`` degrees
+    of freedom. The four are null if ``span`` takes in under five rows, or if some row's own place has no trend.
+    """
+    data = _pairs(df, x, y, y_range)
+    if data.n_rows > MOST_BAND_ROWS:
+        raise DataCheckError(f"a band through {data.n_rows} rows is too large; pass the means of bins of {x}")
+    noise, freedom = _noise(data, span) if math.floor(span * data.n_rows) >= 5 else (None, None)
+    reach = f"{sql_number(freedom and t_quantile((1 + level) / 2, freedom))} * std_error"
+    shares = _local_bases(data, _on_grid(data, points), span).selectExpr("*", _SHARE)
+    std_error = f"if({_ENOUGH}, {sql_number(noise)} * sqrt(sum(share * share)), NULL)"
+    fits = shares.groupBy("point", "at").agg(*named(trend=_TREND, std_error=std_error))
+    return fits.select("*", *named(df=sql_number(freedom), low=f"trend - {reach}", high=f"trend + {reach}"))
+
+
+def _pairs(df: DataFrame, x: str, y: str, y_range: tuple[float, float] | None) -> Measured:
     pairs = df.selectExpr(f"double({x}) AS x", f"double({y}) AS y").dropna()
     if y_range:
         pairs = pairs.where(f"y BETWEEN {sql_number(y_range[0])} AND {sql_number(y_range[1])}")
-    data = measure(pairs, low="min(x)", spread="max(x) - min(x)")
+    numbered = pairs.selectExpr("*", "monotonically_increasing_id() AS row")
+    return measure(numbered, low="min(x)", spread="max(x) - min(x)")
+
+
+def _on_grid(data: Measured, points: int) -> DataFrame:
     low, spread = sql_number(data.totals["low"]), sql_number(data.totals["spread"])
+    copies = data.gathered().selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    return copies.selectExpr("*", f"{low} + {spread} * point / {points - 1} AS at")
+
+
+def _projection(value: str, onto: str) -> str:
+    """SQL for the weighted least-squares coefficient of ``value`` on ``onto`` at each point."""
+    return f"try_divide(sum(w * {value} * {onto}) {_HERE}, sum(w * {onto} * {onto}) {_HERE})"
+
+
+def _local_bases(data: Measured, copies: DataFrame, span: float) -> DataFrame:
+    """For a copy of the rows per ``point``: their weights there, and polynomials that are orthogonal under those."""
     weighted = (
-        data.df.selectExpr("x", "y", f"explode(sequence(0, {points - 1})) AS point")
-        .selectExpr("*", f"{low} + {spread} * point / {points - 1} AS at", "x - at AS u")
+        copies.selectExpr("*", "x - at AS u")
         .selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY abs(u)) AS nearness")
         .selectExpr("*", f"max(if(nearness = {math.floor(span * data.n_rows)}, abs(u), NULL)) {_HERE} AS reach")
         .selectExpr("*", "if(abs(u) < reach, pow(1 - pow(abs(u) / reach, 3), 3), 0D) AS w")
     )
     # Orthogonal polynomials stay accurate where a far-off x makes the normal equations nearly singular.
-    basis = (
+    return (
         weighted.selectExpr("*", f"{_projection('u', '1')} AS centre", f"{_projection('y', '1')} AS level")
         .selectExpr("*", "u - centre AS line", "y - level AS rest")
         .selectExpr(
@@ -48,7 +103,24 @@ def smooth(
         )
         .selectExpr("*", "line * (line - tilt) - lift AS bend")
     )
-    curvature = "try_divide(sum(w * (rest - slope * line) * bend), sum(w * bend * bend))"
-    fitted = f"first(level - slope * centre) + {curvature} * first(centre * (centre + tilt) - lift)"
-    enough = "count(DISTINCT if(w > 0, x, NULL)) >= 3"
-    return basis.groupBy("point", "at").agg(*named(trend=f"if({enough}, {fitted}, NULL)"))
+
+
+def _noise(data: Measured, span: float) -> tuple[float | None, float | None]:
+    """The estimated standard deviation of the values around the trend, and its degrees of freedom."""
+    places = data.df.select("row", "x").collect()
+    listed = ", ".join(f"struct({sql_number(row)} AS point, {sql_number(x)} AS at)" for row, x in places)
+    shares = _local_bases(data, data.df.selectExpr("*", f"inline(array({listed}))"), span).selectExpr("*", _SHARE)
+    entries = "sort_array(collect_list(struct(row, int(row = point) - share AS entry))).entry"
+    fits = shares.groupBy("point").agg(*named(residual=f"max(if(row = point, y, NULL)) - {_TREND}", entries=entries))
+    fits = measure(fits, squares="sum(residual * residual)")
+    if "residual" in fits.null_columns:
+        return None, None
+    trace, square_trace = fits.df.groupBy().applyInArrow(_traces, "trace double, square_trace double").first()
+    return math.sqrt(fits.totals["squares"] / trace), max(1.0, trace**2 / square_trace)
+
+
+def _traces(fits: pa.Table) -> pa.Table:
+    """Those of ``M`` and of ``M @ M``, from the rows of ``I - L`` in any order."""
+    matrix = to_matrix(fits["entries"])
+    gram = matrix.T @ matrix
+    return pa.table({"trace": [np.trace(gram)], "square_trace": [np.vdot(gram, gram)]})

@@ -8,7 +8,7 @@ from halfstar.functions.ratings import on_scale
 from halfstar.operators.correlation import corr_test
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
 from halfstar.operators.histogram import histograms
-from halfstar.operators.smoothing import smooth
+from halfstar.operators.smoothing import smooth, smooth_with_band
 from halfstar.operators.summaries import activity, mean_by, profile, side_by_side, value_shares
 from halfstar.plans.preparation import describe_splits, popular_movie_ratings
 from halfstar.plans.study import Study
@@ -95,6 +95,18 @@ def age_trend_smooth(spark: SparkSession, data_dir: str, more_than: int = POPULA
     return _age_trend(mean_by_age(spark, data_dir, more_than))
 
 
+def age_trend_band(
+    spark: SparkSession, data_dir: str, more_than: int = POPULAR_ABOVE, level: float = 0.95
+) -> DataFrame:
+    """Give the rating trend over the years since release with a confidence band, to tell its swings from chance.
+
+    Each age's mean is one point, whatever its number of ratings. With under seven points there is no band.
+    """
+    means = mean_by_age(spark, data_dir, more_than)
+    band = smooth_with_band(means, "years_to_rating", "mean_rating", y_range=TREND_RANGE, level=level)
+    return band.withColumnRenamed("at", "age")
+
+
 @frees_scratch
 def exploration_report(
     spark: SparkSession,

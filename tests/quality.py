@@ -46,6 +46,43 @@ def assert_ranked(lists: pd.DataFrame, owner: str, score: str) -> None:
     assert lists[score].notna().all() and not (ordered[score].diff() > 0).any()
 
 
+def student_mass(t: float, df: float) -> float:
+    """The probability between 0 and ``t``, by Simpson's rule."""
+    x, step = np.linspace(0, t, 20_001, retstep=True)
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi * df)
+    density = scale * (1 + x * x / df) ** (-(df + 1) / 2)
+    return step / 3 * (density[:-1:2] + 4 * density[1::2] + density[2::2]).sum()
+
+
+def assert_band(found: pd.DataFrame, x: np.ndarray, y: np.ndarray, level: float = 0.95) -> None:
+    """Compare ``(point, at, trend, std_error, df, low, high)`` with the definition in dense matrices."""
+
+    def coefficients(at: float) -> np.ndarray:
+        reach = np.sort(abs(x - at))[3 * len(x) // 4 - 1]
+        root = np.maximum(1 - (abs(x - at) / reach) ** 3, 0) ** 1.5
+        return np.linalg.pinv(np.vander((x - at) / reach, 3) * root[:, None])[-1] * root
+
+    point, at, trend, std_error, df, low, high = found.sort_values("point").to_numpy(float).T
+    np.testing.assert_allclose([point, at], [np.arange(80), np.linspace(x.min(), x.max(), 80)], atol=1e-9)
+    on_grid, left = np.array([*map(coefficients, at)]), np.eye(len(x)) - np.array([*map(coefficients, x)])
+    gram = left.T @ left
+    noise = np.linalg.norm(left @ y) / math.sqrt(np.trace(gram))
+    np.testing.assert_allclose([trend, std_error], [on_grid @ y, noise * np.linalg.norm(on_grid, axis=1)], 0, 1e-9)
+    np.testing.assert_allclose(df, np.trace(gram) ** 2 / np.trace(gram @ gram), 0, 1e-9)
+    t = (high[0] - trend[0]) / std_error[0]
+    np.testing.assert_allclose([low, high], [trend - t * std_error, trend + t * std_error], 0, 1e-9)
+    assert student_mass(t, df[0]) == pytest.approx(level / 2, abs=1e-11)
+
+
+@check
+def age_trend_band(found, data_dir):
+    points = query(data_dir, "WITH $age_means SELECT * FROM age_means WHERE mean_rating >= 1.5")
+    assert list(found) == ["point", "age", "trend", "std_error", "df", "low", "high"]
+    assert len(found) == 80 * bool(len(points))
+    if len(points) >= 7:
+        assert_band(found, points.years_to_rating.to_numpy(float), points.mean_rating.to_numpy())
+
+
 @check
 def lambda_search(found, data_dir):
     rows = query(data_dir, "WITH $splits SELECT * FROM splits WHERE split <> 'validation'")

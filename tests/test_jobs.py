@@ -28,6 +28,7 @@ NEED_VOLUME = (
     "approx_audience_overlap",
     "age_correlation",
     "age_trend_smooth",
+    "age_trend_band",
     "bootstrap_rmse_interval",
     "approx_distinct_counts",
     "approx_most_rated",

@@ -4,10 +4,13 @@ import statistics
 import numpy as np
 import pytest
 
+from halfstar.errors import DataCheckError
+from halfstar.functions.student import t_quantile
 from halfstar.operators.bootstrap import bootstrap_means
 from halfstar.operators.correlation import corr_test
 from halfstar.operators.histogram import histograms
-from halfstar.operators.smoothing import smooth
+from halfstar.operators.smoothing import smooth, smooth_with_band
+from tests.quality import assert_band, student_mass
 from tests.support import rows
 
 
@@ -68,6 +71,29 @@ def test_there_is_no_trend_through_too_few_points(table):
     assert {trend for *_, trend in rows(smooth(points, "x", "y"))} == {None}
 
 
+def test_quantiles_of_t_match_closed_forms_and_integration():
+    assert t_quantile(0.975, 1) == pytest.approx(math.tan(0.475 * math.pi), abs=1e-11)
+    assert t_quantile(0.1, 2) == pytest.approx(-0.8 / math.sqrt(0.18), abs=1e-12)
+    for probability, df in [(0.975, 1.01), (0.9995, 1.5), (0.975, 7.3), (0.6, 48.25), (0.975, 3000)]:
+        assert student_mass(t_quantile(probability, df), df) == pytest.approx(probability - 0.5, abs=1e-11)
+
+
+@pytest.mark.parametrize(("ages", "level"), [(range(7), 0.95), ([*range(30), *range(50, 90, 3), 140], 0.8)])
+def test_the_band_matches_its_definition_in_dense_matrices(table, ages, level):
+    x = np.array(ages, float)
+    y = 3 + np.sin(x / 9) + np.random.default_rng(0).normal(0, 0.2, len(x))
+    points = table("x double, y double", [*zip(x, y, strict=True), (3.5, None)]).repartition(3)
+    assert_band(smooth_with_band(points, "x", "y", level=level).toPandas(), x, y, level)
+
+
+def test_six_points_have_a_trend_but_no_band_and_raw_ratings_are_refused(spark, table):
+    points = table("x int, y double", [(x * x, x % 3) for x in range(6)])
+    band = rows(smooth_with_band(points, "x", "y"))
+    assert [row[:3] for row in band] == rows(smooth(points, "x", "y")) and {row[3:] for row in band} == {(None,) * 4}
+    with pytest.raises(DataCheckError, match="means of bins"):
+        smooth_with_band(spark.range(5000), "id", "id")
+
+
 def test_bootstrap_treats_copies_as_separate_rows_and_ignores_partitioning(table):
     values = [0.0] * 600 + [float(1 + i % 20) for i in range(400)]
     df = table("x double", [(x,) for x in values])
