@@ -32,7 +32,10 @@ _NOTE = "bias_model"
 
 @dataclass(frozen=True)
 class BiasModel:
-    """A model fitted on ``n`` ratings. ``tables`` holds ``(key, n, bias)`` per effect and stays distributed."""
+    """A model fitted on ``n`` ratings. ``tables`` holds ``(key, n, bias)`` per effect and stays distributed.
+
+    The tables' recorded sizes are upper bounds, which is all that a join needs to know.
+    """
 
     spark: SparkSession
     mu: float | None

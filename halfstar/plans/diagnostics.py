@@ -37,8 +37,8 @@ def error_by_segment(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Break the validation error down by movie, genre combination, age, year and user activity."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    model = BiasModel.fit(splits.train, lam=lam)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    splits, model = study.splits, study.fit(lam)
     rows = with_group_count(model.predict(splits.validation), "user_id", "n_train", model.tables["user"])
     labels = ", ".join(f"'{dimension}', string({value})" for dimension, value in SEGMENTS.items())
     return (
@@ -54,10 +54,10 @@ def prediction_calibration(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Tabulate the validation rows' actual ratings against their predictions in half stars."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
+    study = Study.read(spark, data_dir, seed, splits_dir)
     return (
-        BiasModel.fit(splits.train, lam=lam)
-        .predict(splits.validation)
+        study.fit(lam)
+        .predict(study.splits.validation)
         .groupBy(nearest_half_star("pred").alias("pred_stars"), "rating")
         .agg(*named(n="count(1)", mean_pred="avg(pred)"))
         .selectExpr("pred_stars", "rating", "n", "n / sum(n) OVER (PARTITION BY pred_stars) AS share", "mean_pred")
@@ -72,8 +72,8 @@ def model_gain_significance(
 
     One user's errors hang together, so the standard error is clustered by user.
     """
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    model = BiasModel.fit(splits.train, lam=lam)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    splits, model = study.splits, study.fit(lam)
     steps = dict(enumerate(model.effects, start=1))
     squared_error = [f"pow(rating - {model.sum_sql(n_effects)}, 2)" for n_effects in range(len(steps) + 1)]
     drops = {f"drop{step}": f"sum({squared_error[step - 1]} - {squared_error[step]})" for step in steps}
@@ -105,8 +105,8 @@ def bootstrap_rmse_interval(
     splits_dir: str | None = None,
 ) -> DataFrame:
     """Put a 95% bootstrap interval around the validation error, to show how much of it could be chance."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    predicted = BiasModel.fit(splits.train, lam=lam).predict(splits.validation)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    predicted = study.fit(lam).predict(study.splits.validation)
     predictions = checkpoint(predicted.selectExpr(*RATINGS.names, "pred"))
     means = bootstrap_means(predictions, "pow(pred - rating, 2)", RATINGS.names, resamples, seed)
     exact = predictions.selectExpr("count(1) AS n", f"{rmse_sql()} AS rmse", f"{resamples} AS n_resamples")
@@ -131,8 +131,8 @@ def prediction_intervals(
     conformal quantile of its absolute test errors, or the whole scale if those are too few. Publishes the
     ``intervals``, and their ``coverage`` per group and, under null levels, overall.
     """
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    model = BiasModel.fit(splits.train, lam=lam)
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    splits, model = study.splits, study.fit(lam)
     rows = model.predict(splits.labelled(["test", "validation"]))
     for entity in ("user", "movie"):
         rows = with_group_count(rows, f"{entity}_id", f"n_{entity}", model.tables[entity])
@@ -174,7 +174,7 @@ def train_only_popularity(
         by_split = model.predict(held_out).groupBy("split").agg(*named(rmse=rmse_sql())).collect()
         return {
             "counted_on": counted_on,
-            "n_popularity_keys": model.tables["popularity"].n_rows,
+            "n_popularity_keys": model.tables["popularity"].df.count(),
             **{f"{split}_rmse": rmse for split, rmse in by_split},
         }
 
@@ -190,9 +190,9 @@ def split_seed_sensitivity(spark: SparkSession, data_dir: str, seeds: int = 3, l
     valid = read_valid_ratings(spark, data_dir, spread=True)
 
     def validate(seed: int) -> dict:
-        splits = Study.split(ratings, valid, movies, seed, MODEL_COLUMNS).splits
-        (errors,) = evaluate(BiasModel.fit(splits.train, lam=lam).predict(splits.validation)).collect()
-        return {"seed": seed, "n_train": splits.sizes["train"], "n_validation": errors.n_rows, **errors.asDict()}
+        study = Study.split(ratings, valid, movies, seed, MODEL_COLUMNS)
+        (errors,) = evaluate(study.fit(lam).predict(study.splits.validation)).collect()
+        return {"seed": seed, "n_train": study.splits.sizes["train"], "n_validation": errors.n_rows, **errors.asDict()}
 
     schema = "seed int, n_train bigint, n_validation bigint, rmse double, meets_target boolean"
     return literal_table(spark, map_concurrently(spark, validate, range(1, seeds + 1)), schema)
