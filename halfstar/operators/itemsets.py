@@ -42,10 +42,18 @@ def frequent_sets(pairs: DataFrame, min_users: int) -> DataFrame:
 
 
 def _extend(frequent: DataFrame, size: int) -> DataFrame:
-    """The sets of one more movie that stay frequent without their first, their last or their last but one."""
+    """The sets of one more movie that stay frequent without their first, their last or their last but one.
+
+    Where very many sets overlap in the same movies, their candidates are spread over several tasks.
+    """
     heads = frequent.selectExpr("movies AS head", f"slice(movies, 2, {size - 1}) AS middle")
     tails = frequent.selectExpr(f"slice(movies, 1, {size - 1}) AS middle", f"movies[{size - 1}] AS last")
-    joined = heads.join(tails, "middle").selectExpr(
+    sides = heads.selectExpr("middle", "true AS is_head").union(tails.selectExpr("middle", "false")).groupBy("middle")
+    crowded = sides.agg(*named(n_salts=f"ceil(count_if(is_head) * count_if(NOT is_head) / {SETS_PER_TASK})"))
+    crowded = measure(crowded.where("n_salts > 1"))
+    heads = lookup(heads, crowded, "middle").selectExpr("*", "pmod(xxhash64(head), coalesce(n_salts, 1)) AS salt")
+    tails = lookup(tails, crowded, "middle").selectExpr("*", "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt")
+    joined = heads.join(tails, ["middle", "salt"]).selectExpr(
         "array_append(head, last) AS movies", f"array_append(slice(head, 1, {size - 1}), last) AS subset"
     )
     return joined.join(frequent.selectExpr("movies AS subset"), "subset", "semi").select("movies")

@@ -13,6 +13,7 @@ from halfstar.operators.blocks import user_blocks
 from halfstar.operators.bootstrap import bootstrap_means
 from halfstar.operators.components import connected_components
 from halfstar.operators.cooccurrence import common_rater_sums
+from halfstar.operators.itemsets import frequent_sets
 from halfstar.operators.lookup import lookup
 from halfstar.operators.matching import best_matches
 from halfstar.operators.minhash import similar_users
@@ -240,3 +241,22 @@ def test_scans_read_only_what_they_need(spark, odd_data):
     plan = plan_of(genre_year_trends(spark, odd_data))
     assert "GreaterThanOrEqual(rating,0.5)" in plan
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SinglePartition", "EvalPython"))
+
+
+def test_frequent_sets_stay_the_same_when_a_popular_movies_candidates_are_spread(pair_table, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.itemsets.SETS_PER_TASK", 6)
+    pairs, counts = random_pairs(80, 9), Counter()
+    for user in range(80):
+        own = [movie for movie in range(9) if (user, movie) in pairs]
+        counts.update(subset for size in range(1, len(own) + 1) for subset in combinations(own, size))
+    found = [(tuple(movies), n) for movies, n in rows(frequent_sets(pair_table(pairs).drop("x"), min_users=5))]
+    assert found == sorted((subset, n) for subset, n in counts.items() if n >= 5)
+
+
+def test_the_whole_study_takes_under_forty_spark_jobs(spark, test_data):
+    spark.sparkContext.setJobGroup("study", "counted")
+    try:
+        validation_rmse(spark, f"{test_data}/sf0.01").collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("study")) < 40
