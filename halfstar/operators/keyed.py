@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured
-from halfstar.sources.bucketed import bucket_of_file, bucket_of_row
+from halfstar.sources.bucketed import bucket_of_file, bucket_of_row, is_one_of
 from halfstar.sources.output import OutputFolder, Write
 
 # With more keys than this for each bucket, hardly any bucket is left untouched.
 _KEYS_PER_BUCKET = 8
+_KEYS_PUSHED_DOWN = 128
 
 
 @dataclass(frozen=True)
@@ -31,18 +32,22 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.output.parts(self.name))
 
-    def read(self, only: Measured | None = None) -> DataFrame:
+    def read(self, only: Measured | None = None, lasting: str = "true") -> DataFrame:
         """The standing rows: all, or those that match ``only`` in the key columns that it has.
 
-        If it has them all, only it is shuffled, and buckets without any of its keys are not opened.
+        If it has them all, only it is shuffled, and buckets without any of its keys are not opened. Of a few
+        keys, only the pages that may hold them are read. ``lasting`` is a filter that every later version of a row
+        passes once one has, such as a lower bound on a rising time; so it can go to the files as well.
         """
         parts = self.output.existing_parts(self.name)
-        rows, n_buckets = self.output.load(parts).df, parts[0].n_buckets
+        rows, n_buckets = self.output.load(parts).df.where(lasting), parts[0].n_buckets
         if only and set(self.keys) <= set(only.df.columns):
             wanted = only.df.to(rows.select(*self.keys).schema)
             if only.n_rows <= _KEYS_PER_BUCKET * n_buckets:
                 touched = wanted.select(bucket_of_row(self.keys, n_buckets)).distinct().collect()
                 rows = rows.where(bucket_of_file().isin([row[0] for row in touched]))
+            if only.n_rows <= _KEYS_PUSHED_DOWN:
+                rows = rows.where(is_one_of(self.keys[0], sorted({row[0] for row in wanted.collect()})))
             rows = rows.join(wanted, list(self.keys), "semi")
         elif only:
             rows = lookup(rows, only, [key for key in self.keys if key in only.df.columns], how="semi")

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Parquet skips the pages whose range of keys a filter rules out, so small pages make single keys cheap to read.
+ROWS_PER_PAGE = 1000
+
 
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
@@ -25,7 +28,8 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 def write_bucketed(df: DataFrame, address: str, keys: Sequence[str], n_buckets: int) -> None:
     """Write the rows sorted by the keys. If they are partitioned like the buckets, each gets at most one file."""
     with _passing_table(df.sparkSession) as name:
-        df.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=address)
+        writer = df.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=address)
 
 
 def read_bucketed(
@@ -40,6 +44,13 @@ def read_bucketed(
         return spark.table(name)
 
 
+def is_one_of(key: str, values: Sequence) -> Column:
+    """Like ``isin``, but tested against each page value by value; for a list, Parquet looks only at its two ends."""
+    if len(values) < 2:
+        return F.col(key).isin(list(values))
+    return is_one_of(key, values[::2]) | is_one_of(key, values[1::2])
+
+
 def bucket_of_row(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.hash(*keys), n_buckets)
 

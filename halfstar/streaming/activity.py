@@ -89,13 +89,13 @@ def start_sessions(
 
     def rebuild(new: DataFrame) -> DataFrame:
         users = measure(new.groupBy("user_id").agg(*named(since="min(ts)")), since="coalesce(min(since), 0)")
-        recent = sessions.read(only=users).where(f"n > 0 AND end_ts >= {users.totals['since'] - gap}")
+        recent = sessions.read(only=users, lasting=f"end_ts >= {users.totals['since'] - gap}").where("n > 0")
         reopened = checkpoint(lookup(recent, users, "user_id", how="inner").where(f"end_ts >= since - {gap}"))
         starts = users.df.unionByName(reopened.selectExpr("user_id", "start_ts AS since"))
         spans = measure(starts.groupBy("user_id").agg(*named(since="min(since)")), since="coalesce(min(since), 0)")
         earlier = lookup(output.read_between("rates", "ts", spans.totals["since"]), spans, "user_id", how="inner")
         rebuilt = sessionize(new.unionByName(earlier.where("ts >= since").drop("since")), gap)
-        closed = reopened.selectExpr(*sessions.keys, "0L AS n")
+        closed = reopened.selectExpr(*sessions.keys, "end_ts", "0L AS n")
         return side_by_side([rebuilt, closed], sessions.keys)
 
     return publish_batches(events, output, without_redeliveries(output, tables_of), interval)

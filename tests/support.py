@@ -58,6 +58,18 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run a query without adaptive plans, and count the rows that its scans took from files."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        df.collect()
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 

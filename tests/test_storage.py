@@ -12,7 +12,7 @@ from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch, shared_folder, spill
 from halfstar.sources.output import OutputFolder, Write, append, write_report
-from tests.support import plan_of, rows, stopping_at
+from tests.support import plan_of, rows, rows_scanned, stopping_at
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
@@ -64,7 +64,7 @@ def test_an_upsert_neither_shuffles_nor_rewrites_the_stored_rows(spark, tmp_path
 
     batch = measure(spark.range(50, 150).selectExpr("id", "1 AS part"))
     found = keyed.read(only=batch)
-    physical = plan_of(found).split("== Physical Plan ==")[1].splitlines()
+    physical = [line for line in plan_of(found).split("== Physical Plan ==")[1].splitlines() if "- Filter" not in line]
     shuffled = [below for line, below in zip(physical, physical[1:]) if "Exchange" in line]
     assert shuffled and all("ExistingRDD" in below for below in shuffled) and "Exchange" not in plan_of(keyed.read())
     assert [value for _, _, value in rows(found)] == [max(0, 10 - key // 10) for key in range(50, 150)]
@@ -81,6 +81,20 @@ def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path):
     assert rows(keyed.read(only=measure(spark.range(7, 8)))) == [(7,)]
 
 
+def test_a_small_batch_and_a_lasting_filter_read_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
+    n_read = []
+    for size in (200_000, 2_000_000):
+        folder = OutputFolder(spark, tmp_path / str(size))
+        keyed = KeyedTable(folder, "t", ["id"])
+        folder.publish("start", t=keyed.replace(spark.range(size).selectExpr("id", "0 AS time")))
+        batch = measure(spark.range(7, size, size // 16))
+        folder.publish("change", t=keyed.upsert(batch.df.selectExpr("id", "1 AS time")))
+        assert [time for _, time in rows(keyed.read(only=batch))] == [1] * 16
+        assert rows_scanned(keyed.read(lasting="time >= 1")) == 16
+        n_read.append(rows_scanned(keyed.read(only=batch)))
+    assert n_read[1] <= 1.1 * n_read[0]
+
+
 def test_opening_a_folder_reads_only_the_markers_since_the_last_summary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("halfstar.sources.output.STEPS_PER_SUMMARY", 3)
     OutputFolder(spark, tmp_path).publish("first", notes={"kept": True}, log=append(spark.range(2)))
