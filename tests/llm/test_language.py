@@ -40,6 +40,35 @@ def test_backpropagation_matches_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-5)
 
 
+def plain_probabilities(network: ByteGRU, window: bytes) -> np.ndarray:
+    """One byte and one direction at a time, straight from the recurrence."""
+    logits = np.tile(network.bias.T, (len(window), 1)).astype(np.float64)
+    for direction, places in enumerate([range(len(window)), reversed(range(len(window)))]):
+        state = np.zeros(network.inputs.shape[2])
+        for place in places:
+            given = network.inputs[:, 257 * direction + window[place]]
+            recalled = state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            logits[place] += network.output[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_predictions_match_a_plain_network_pooled_over_all_bytes(frame, model):
+    texts = ["a", "abc dcb é", prose(random.Random(1), 70, "abc cba bcd dcb")]
+    found = rows(model.identify(frame(DOCUMENTS, list(enumerate(texts)))))
+    for _, text, language, score in found:
+        windows = (text.encode()[start : start + 128] for start in range(0, len(text.encode()), 128))
+        pooled = np.concatenate([plain_probabilities(model.network, window) for window in windows]).mean(axis=0)
+        assert (language, score) == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-5))
+
+
+def test_a_tie_goes_to_the_first_language(frame, model):
+    undecided = model.network._replace(output=0 * model.network.output, bias=0 * model.network.bias)
+    found = LanguageModel(model.languages, undecided).identify(frame(DOCUMENTS, [(1, "abc")]))
+    assert rows(found) == [(1, "abc", "down", 0.5)]
+
+
 def test_padding_changes_no_label():
     network = ByteGRU.initial(4, 3, np.random.default_rng(0))
     padded = network.probabilities(np.array([[5], [6], [PADDING]]))

@@ -1,12 +1,13 @@
+import functools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from halfstar.llm.jobs import quality_scores
-from halfstar.llm.learning import softmax
-from halfstar.llm.quality import QualityModel, subword_buckets
+from halfstar.llm.quality import QualityModel, _train
 from halfstar.sources.output import OutputFolder
 from tests.llm.support import DOCUMENTS, prose, read
 from tests.support import rows
@@ -24,13 +25,52 @@ def model(spark, frame, tmp_path_factory) -> QualityModel:
     return QualityModel.load(folder)
 
 
+def plain_buckets(text: str) -> list[int]:
+    """One for each word, with one mark for all immediate repeats, and one for the 1- to 4-gram at each character."""
+    words = text.encode().split()
+    found = [0 if word == last else xxhash.xxh3_64_intdigest(word) >> 46 for last, word in zip([None, *words], words)]
+    for size in range(1, 5):
+        found += [gram_bucket(text[max(0, end - size) : end], size) for end in range(1, len(text) + 1)]
+    return found
+
+
+@functools.cache
+def gram_bucket(gram: str, size: int) -> int:
+    value = size - len(gram)
+    for character in gram:
+        value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+    return value >> 14
+
+
+def plain_score(text: str, vectors: np.ndarray, output: np.ndarray, bias: np.ndarray) -> float:
+    buckets = plain_buckets(text)
+    poor, good = vectors[buckets].sum(axis=0, dtype=np.float64) / max(len(buckets), 1) @ output + bias
+    return 1 / (1 + np.exp(poor - good))
+
+
+def test_training_steps_follow_the_numerical_gradient():
+    text, n_steps = "ka ka lo", 3
+    expected = [part.astype(np.float64) for part in _train(pa.array([text]), np.ones(1), 2, 0, seed=0)]
+    places = [(0, (bucket, unit)) for bucket in set(plain_buckets(text)) for unit in range(2)]
+    places += [(part, index) for part in (1, 2) for index in np.ndindex(expected[part].shape)]
+
+    def loss(part: int, index: tuple, shift: float) -> float:
+        expected[part][index] += shift
+        value = -np.log(plain_score(text, *expected))
+        expected[part][index] -= shift
+        return value
+
+    for step in range(n_steps):
+        slopes = [(loss(*place, 1e-6) - loss(*place, -1e-6)) / 2e-6 for place in places]
+        for (part, index), slope in zip(places, slopes, strict=True):
+            expected[part][index] -= 0.5 * (1 - step / n_steps) * slope
+    for found, wanted in zip(_train(pa.array([text]), np.ones(1), 2, n_steps, seed=0), expected, strict=True):
+        np.testing.assert_allclose(found, wanted, atol=1e-6)
+
+
 def test_the_score_is_the_softmax_of_each_texts_own_mean_vector(frame, model):
     texts = [None, "", "a", "a a", "é🙂 kalo", "kalo", "kalo", "ka lo " * 200_000]
-    expected = []
-    for text in texts:
-        buckets = np.concatenate([own for own, _ in subword_buckets(pa.array([text], pa.string()))])
-        mean = model.vectors[buckets].sum(axis=0, dtype=np.float64) / max(len(buckets), 1)
-        expected.append(softmax(mean @ model.output + model.bias, axis=0)[1])
+    expected = [plain_score(text or "", model.vectors, model.output, model.bias) for text in texts]
     documents = frame(DOCUMENTS, list(enumerate(texts))).selectExpr("*", "'old' AS score")
     _, scores, predicted = zip(*rows(model.classify(documents).drop("text")), strict=True)
     np.testing.assert_allclose(scores, expected, atol=1e-5)
