@@ -36,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. A null text is judged as an empty one."""
+    """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
     _prefer_small_batches(spark)
     return docs.where(fit_toxicity_model(spark, sf_dir).scores("text")["toxic"] <= 0.5)
 

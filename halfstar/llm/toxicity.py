@@ -133,7 +133,10 @@ def fit_link(terms: Terms, earlier: Sequence[np.ndarray], labels: np.ndarray) ->
 def _descend(
     cells: tuple[np.ndarray, ...], n_terms: int, sides: np.ndarray, is_positive: np.ndarray, importance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the penalised logistic loss over non-negative weights of the terms and free ones of the sides."""
+    """Minimise the penalised logistic loss over non-negative weights of the terms, and those of the sides.
+
+    The weights of the constant and of the size are held so low that no text scores above one half without any term.
+    """
     weights, side_weights = np.zeros(n_terms), np.zeros(len(sides))
     optimiser, active = Adam([weights, side_weights], LEARNING_RATE, N_STEPS), cells
     for step in range(N_STEPS):
@@ -147,6 +150,7 @@ def _descend(
             active = [part[is_active[columns]] for part in cells]
         optimiser.step([by_term * is_active, sides @ errors + L2_PENALTY * side_weights])
         np.maximum(weights * is_active, 0, out=weights)
+        np.minimum(side_weights[:2], [-side_weights[2:].clip(0).sum() / 2, 0], out=side_weights[:2])
     return weights, side_weights
 
 
@@ -255,7 +259,7 @@ class ToxicityModel:
         save_parameters(output, "toxicity_model", [self.categories, self.cues, *itertools.chain(*self.links)])
 
     def scores(self, text: str = "text") -> Column:
-        """A struct of each category's probability for the whole text. A null or empty text has no terms against it."""
+        """A struct of each category's probability for the whole text. A null or empty text scores 0.5 at most."""
         links, categories = self.links, self.categories
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in categories))

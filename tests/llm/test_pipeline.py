@@ -13,6 +13,13 @@ from tests.llm.support import read
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, score int"
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """A stage that is called by itself leaves its batch size in place, since its lazy result still needs it."""
+    yield
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_BYTES[0])
+
+
 def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, frame, corpus, tokenizer_dir):
     known = read(corpus, "documents").merge(read(corpus, "labels")).query("lang == 'en' and n_chars > 1500")
     clean = known[(known.quality == 1) & (known.toxic == 0) & ~known.text.str.contains("[0-9@]")].text.unique()
@@ -21,12 +28,13 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, frame, c
     texts = [clean[0], junk, toxic, clean[0] + " the", clean[0], clean[1] + " jo@example.com", f"{clean[2]}\n" * 300]
     records = [(i, text, None, None, len(text), 1, 2) for i, text in enumerate(texts)]
     records += [records[0], (None, clean[3], "en", "s", None, None, None)]
-    docs, seen = frame(COLUMNS, records), []
+    docs, seen, blanks_kept = frame(COLUMNS, records), [], []
     blank = frame(COLUMNS, [(-1, None, None, None, None, None, None), (-2, "", "", "", 0, 0, 0)])
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = spill(stage(spark, docs.unionByName(blank), corpus))
         assert result.dtypes == blank.dtypes
         docs = result.where("doc_id IS NULL OR doc_id >= 0")
+        blanks_kept.append(result.where("doc_id < 0").count())
         seen.append({row.doc_id: row for row in docs.collect()})
 
     gone = [set(before) - set(after) for before, after in itertools.pairwise([[None, *range(7)], *seen])]
@@ -34,7 +42,9 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, frame, c
     redacted = seen[-1].pop(5)
     assert redacted.text == clean[1] + " [EMAIL]" and redacted.n_chars == len(redacted.text)
     assert all(row == seen[0][number] for number, row in seen[-1].items())
-    assert [row.length for row in corpus_pipeline.pack(spark, blank, corpus).collect()] == [1, 1]
+    assert blanks_kept == [0, 2, 2, 2]
+    pieces = corpus_pipeline.pack(spark, blank.union(blank), corpus).collect()
+    assert sorted((row.offset, row.length) for row in pieces) == [(offset, 1) for offset in range(4)]
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
@@ -43,12 +53,12 @@ def test_the_packed_corpus_spells_out_the_clean_documents(spark, corpus, tokeniz
         table = pq.read_table(f"{corpus}/{name}.parquet")
         pq.write_table(table.slice(0, 0) if is_empty else table, tmp_path / f"{name}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas().sort_values(["doc_id", "piece"])
-    assert pieces.empty == is_empty
+    assert pieces.empty == is_empty and spark.conf.get(corpus_pipeline.ARROW_BATCH_BYTES[0], None) is None
     if not is_empty:
         tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
         ids = pieces.groupby("doc_id").ids.agg(b"".join)
         texts = ids.map(lambda data: tokenizer.decode(np.frombuffer(data, "<u4")[:-1].tolist()))
-        assert texts.is_unique and not texts.str.contains("@mail").any()
+        assert texts.is_unique and not texts.str.contains("@mail|[0-9a-f]{40}").any()
         known = read(corpus, "documents").drop_duplicates("text").merge(read(corpus, "labels"))
         kept = known.doc_id.isin(texts.index).groupby((known.quality == 1) & (known.toxic == 0)).mean()
         assert kept[True] >= 0.85 and kept[False] <= 0.1
