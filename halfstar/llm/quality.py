@@ -25,7 +25,10 @@ _SPREAD = np.uint32(0x9E3779B1)
 
 
 def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and for each size of character n-gram: all the texts' buckets, and the bounds between the texts."""
+    """For words and for each size of character n-gram: all the texts' buckets, and the bounds between the texts.
+
+    All words that only repeat the one before them share a bucket, so that stuttering is learned once for any word.
+    """
     words, bounds = word_hashes(texts)
     is_echo = np.append(False, words[1:] == words[:-1])[: len(words)]
     is_echo[bounds[bounds < len(words)]] = False
