@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.runtime.measured import measure
 from halfstar.runtime.scratch import frees_scratch, spill
-from halfstar.sources.output import OutputFolder, Write, append
+from halfstar.sources.output import OutputFolder, Part, Write, append
 
 Tables = Mapping[str, DataFrame | Write]
 BatchHandler = Callable[[DataFrame], Tables]
@@ -35,19 +35,30 @@ def publish_batches(
 
 
 def without_redeliveries(
-    output: OutputFolder, tables_of: BatchHandler, key: str = "event_id", clock: str = "unix_micros(received_at)"
+    output: OutputFolder,
+    tables_of: BatchHandler,
+    key: str = "event_id",
+    clock: str = "unix_micros(received_at)",
+    hour: int = 3_600_000_000,
 ) -> BatchHandler:
     """Let ``tables_of`` see each ``key`` once, in whatever order and however late the deliveries come.
 
     The keys are published in ``seen`` together with the batch's other tables. Copies share their ``clock``, so a batch
-    is checked only against the keys from its own span of time, and in a feed that runs in order those are few.
+    is checked only against the earlier batches that overlap one of its own hours. One old redelivery thus costs one
+    old batch, and not all since. ``hour`` is the length of one on that clock.
     """
+    whole_hour = f"{clock} - pmod({clock}, {hour}L)"
+
+    def overlaps(part: Part, hours: list[int]) -> bool:
+        return any(part.totals["clock_min"] - hour < start <= part.totals["clock_max"] for start in hours)
 
     def deduplicated(batch: DataFrame) -> Tables:
-        arrived = measure(batch.dropDuplicates([key]), store=spill, first=f"min({clock})", last=f"max({clock})")
-        new = arrived.df
-        if arrived.n_rows and output.parts_between("seen", **arrived.totals):
-            earlier = output.read_between("seen", "clock", **arrived.totals)
+        times = {"first": f"min({clock})", "last": f"max({clock})", "hours": f"collect_set({whole_hour})"}
+        arrived = measure(batch.dropDuplicates([key]), store=spill, **times)
+        new, (first, last, hours) = arrived.df, arrived.totals.values()
+        in_span = output.parts_between("seen", first, last) if arrived.n_rows else []
+        if overlapping := [part for part in in_span if overlaps(part, hours)]:
+            earlier = output.load(overlapping).df.where(f"clock BETWEEN {first} AND {last}")
             new = spill(new.join(earlier, key, "anti").select(*batch.columns))
         return {**tables_of(new), "seen": append(new.selectExpr(key, f"{clock} AS clock"), clock="clock")}
 

@@ -38,7 +38,8 @@ def start_answering(
     def tables_of(batch: DataFrame) -> Tables:
         return {"answers": append(answer_requests(batch, movies, model))}
 
-    return publish_batches(requests, output, without_redeliveries(output, tables_of, "request_id", "ts"), interval)
+    once_each = without_redeliveries(output, tables_of, "request_id", "ts", hour=3600)
+    return publish_batches(requests, output, once_each, interval)
 
 
 def stream_score_requests(

@@ -14,6 +14,7 @@ from halfstar.sources.output import OutputFolder
 from halfstar.sources.replay import read_table_stream
 from halfstar.statements import statements
 from halfstar.streaming.activity import read_sessions, start_sessions
+from halfstar.streaming.batches import without_redeliveries
 from halfstar.streaming.effects import start_movie_effects
 from halfstar.streaming.serving import start_outcome_matching
 from tests.datasets import DAY, FEED_START, event, write_tables
@@ -109,3 +110,13 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, odd_data,
     spans = [part.totals for part in OutputFolder(spark, tmp_path).parts("seen") if part.n_rows]
     ends = [span[end] for span in spans for end in ("clock_min", "clock_max")]
     assert len(spans) > 1 and ends == sorted(ends)
+
+
+def test_an_old_redelivery_is_checked_against_its_own_batch_and_not_all_since(spark, table, tmp_path):
+    folder = OutputFolder(spark, tmp_path)
+    tables_of = without_redeliveries(folder, lambda new: {"new": new}, "id", "ts", hour=3600)
+    for day in range(-1, 2):
+        folder.publish("batch", **tables_of(table("id bigint, ts bigint", [(day, day * DAY - 1)])))
+    for file in (tmp_path / folder.parts("seen")[1].folder).glob("part-*"):
+        file.write_text("damaged for the test")
+    assert rows(tables_of(table("id bigint, ts bigint", [(-1, -DAY - 1), (2, 2 * DAY)]))["new"]) == [(2, 2 * DAY)]
