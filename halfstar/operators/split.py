@@ -1,8 +1,8 @@
 """Exact, repeatable, stratified holdouts whose keys all occur on the training side.
 
 Rows are ordered by a seeded hash, but never sorted: ``selection`` finds the hash at which each stratum's
-quota is reached, and the draw is then a filter. The keys of all rows are shuffled once, however many draws there are,
-and only the rows that a draw can reach are joined with anything.
+quota is reached, and the draw is then a filter. One shuffle of all rows' keys normally serves both draws, and only the
+rows that a draw can reach are joined with anything.
 """
 
 from __future__ import annotations
@@ -275,7 +275,7 @@ def split_three_ways(
     for stage, (name, fraction, next_reach) in enumerate(stages, start=1):
         draw = sampler.draw(rest, sizes["train"], fraction, stage)
         if draw.last_ticket > reach:
-            # A tiny stratum can reach further than foreseen, and then any key is at risk.
+            # A tiny stratum or a flood of copies can reach further than foreseen, and then any key is at risk.
             rest = rest.drop(_AT_RISK)
         holdout = repair_holdout(rest, draw.drawn, keys, next_reach)
         check_count(f"kept and returned {name} rows", holdout.n_kept + holdout.n_returned, draw.n_drawn)
