@@ -6,7 +6,7 @@ the bins that hold the wanted ranks. The next pass looks only inside those, unti
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 import numpy as np
@@ -69,15 +69,31 @@ class Tally:
     at most ``BINS + 3`` counts per slot, however many rows.
     """
 
+    target: str
     likely: Sequence[float]
     counts: pd.DataFrame
 
     @classmethod
-    def of(cls, df: DataFrame, target: str, likely: Sequence[float], value: str, near: tuple[int, int]) -> Self:
+    def of(
+        cls, df: DataFrame, target: str, likely: Sequence[float], value: str, near: tuple[int, int], *apart: str
+    ) -> Self:
+        """Count the rows, apart for each value of the ``apart`` columns."""
         slot = " + ".join(f"int({target} {relation} {sql_number(one)})" for one in likely for relation in (">=", ">"))
-        rows = df.selectExpr(f"coalesce({slot}, 0) AS slot", f"{value} AS value")
-        counts = rows.groupBy("slot", *named(bin=_bin_sql(*map(sql_number, near))))
-        return cls(likely, counts.agg(*named(n="count(1)", low="min(value)", high="max(value)")).toPandas())
+        rows = df.selectExpr(*apart, f"coalesce({slot}, 0) AS slot", f"{value} AS value")
+        counts = rows.groupBy(*apart, "slot", *named(bin=_bin_sql(*map(sql_number, near))))
+        return cls(target, likely, counts.agg(*named(n="count(1)", low="min(value)", high="max(value)")).toPandas())
+
+    def recount(self, some: DataFrame, leaves: str, value: str, near: tuple[int, int], greatest: int) -> Self:
+        """The tally by another ``value`` of the rows that stay, from reading only ``some`` of those counted here.
+
+        They include every row that goes, which the flag ``leaves`` marks. All others must have the ``greatest`` value.
+        """
+        read = self.of(some, self.target, self.likely, value, near, leaves).counts
+        n_unread = pd.concat([self.counts, read.assign(n=-read.n)]).groupby("slot").n.sum()
+        unread = n_unread[n_unread > 0].reset_index().assign(bin=BINS, low=greatest, high=greatest)
+        counts = pd.concat([read[~read[leaves]].drop(columns=leaves), unread], ignore_index=True)
+        # Equal values must share a bin.
+        return replace(self, counts=counts.assign(bin=counts.bin.clip(upper=BINS)))
 
     def quantiles(self, probabilities: Sequence[float]) -> tuple[int, list[float]] | None:
         """What ``quantiles`` gives for the target; None unless every rank falls on a likely value."""

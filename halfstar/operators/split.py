@@ -1,8 +1,8 @@
 """Exact, repeatable, stratified holdouts whose keys all occur on the training side.
 
 Rows are ordered by a seeded hash, but never sorted: ``selection`` finds the hash at which each stratum's
-quota is reached, and the draw is then a filter. One shuffle of all rows' keys normally serves both draws, and only the
-rows that a draw can reach are joined with anything.
+quota is reached, and the draw is then a filter. One shuffle of all rows' keys normally serves both draws. Only the rows
+that a draw can reach have their hash stored or are joined with anything, and the second draw reads no others.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,22 @@ _TICKETS = 16**_TICKET_DIGITS
 # A bit for each of a row's keys that the next draw might leave unseen; null if that draw cannot reach the row.
 _AT_RISK = "_at_risk"
 _REACH_RESERVE = 1.02
+# Taken for a table of unknown size. With more rows the reach is a little too wide, and with far fewer it may not do.
+_SOME_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class Draw:
-    """SQL for a row's stratum and for whether it is drawn, how many rows are, and their last ticket."""
+    """SQL for a row's stratum and for whether it is drawn, how many rows are, and their last ticket.
+
+    ``tally`` counts the rows that were drawn from, if there were any.
+    """
 
     stratum: str
     drawn: str
     n_drawn: int
     last_ticket: int
+    tally: Tally | None = None
 
 
 @dataclass(frozen=True)
@@ -55,26 +62,32 @@ class Sampler:
     id_columns: Sequence[str] = ("user_id", "movie_id", "ts")
     seed: int = SEED
 
-    def issue_tickets(self, df: DataFrame, stages: Sequence[int]) -> Measured:
+    def issue_tickets(self, df: DataFrame, reaches: Mapping[int, int]) -> Measured:
         """Store the rows with the leading digits of each stage's hash, so that no later pass hashes again.
 
+        A ticket beyond its stage's reach is left out, as random digits would take more room than the rows themselves.
         The stored ``_serial`` tells identical rows apart, should a quota end among them.
         """
-        tickets = (f"{hex_digits_sql(self._digest(stage), 1, _TICKET_DIGITS)} AS _ticket{stage}" for stage in stages)
-        ticketed = df.selectExpr("*", *tickets, "monotonically_increasing_id() AS _serial")
+
+        def stored(stage: int, reach: int) -> str:
+            last_digest = f"{min(reach, _TICKETS - 1):0{_TICKET_DIGITS}x}".ljust(32, "f")
+            return f"if({self._digest(stage)} <= '{last_digest}', {self._ticket(stage)}, NULL) AS _ticket{stage}"
+
+        ticketed = df.selectExpr("*", *starmap(stored, reaches.items()), "monotonically_increasing_id() AS _serial")
         return measure(ticketed, store=spill)
 
-    def draw(self, ticketed: DataFrame, n_rows: int, fraction: float, stage: int) -> Draw:
+    def draw(self, ticketed: DataFrame, n_rows: int, fraction: float, stage: int, tally: Tally | None = None) -> Draw:
         """Choose ``ceil(n * fraction)`` of each stratum's ``n`` rows.
 
-        If the target comes in half stars, one pass finds both its quartiles and where the quotas end.
+        If the target comes in half stars, one pass finds both its quartiles and where the quotas end, and with the
+        rows' ``tally`` at hand none is needed. Should a quota end beyond the stored tickets, the others are worked out.
         """
         if not 0 < fraction < 1:
             raise ValueError(f"fraction must lie strictly between 0 and 1, not {fraction}")
         if not n_rows:
             return Draw("0", "false", 0, 0)
-        ticket, near = f"_ticket{stage}", _likely_last_tickets(fraction, n_rows)
-        tally = Tally.of(ticketed, self.target, _HALF_STARS, ticket, near)
+        ticket, near = _stored_ticket(stage), _likely_last_tickets(fraction, n_rows)
+        tally = tally or Tally.of(ticketed, self.target, _HALF_STARS, ticket, near)
         known = tally.quantiles(_QUARTILES)
         _, quartiles = known or quantiles(ticketed, self.target, _QUARTILES, (MIN_RATING, MAX_RATING))
         breaks = sorted(set(quartiles))[1:-1]
@@ -95,22 +108,38 @@ class Sampler:
             last_drawn = narrow_down(ticketed, ticket, [quota_sql], stratum, spans)
         else:
             last_drawn = order_statistics(ticketed, ticket, [quota_sql], near, stratum, n_strata)
+        if any(span.low == _TICKETS for span in last_drawn.values()):
+            ticket = f"coalesce(_ticket{stage}, {self._ticket(stage)})"
+            last_drawn = order_statistics(ticketed, ticket, [quota_sql], near, stratum, n_strata)
         is_drawn = ["false"] * n_strata
         for (index, quota), span in last_drawn.items():
             members = ticketed.where(f"{stratum} = {index}")
             is_drawn[index] = _up_to(members, ticket, span, quota, self._tie_breakers(stage))
         n_drawn, last_ticket = sum(quota for _, quota in last_drawn), max(span.low for span in last_drawn.values())
-        return Draw(stratum, by_stratum(is_drawn), n_drawn, last_ticket)
+        return Draw(stratum, by_stratum(is_drawn), n_drawn, last_ticket, tally)
 
     def _digest(self, stage: int) -> str:
         return md5_sql(self.seed, stage, *self.id_columns)
 
+    def _ticket(self, stage: int) -> str:
+        return hex_digits_sql(self._digest(stage), 1, _TICKET_DIGITS)
+
     def _tie_breakers(self, stage: int) -> list[str]:
         """What orders rows with one ticket: the rest of the hash, then the target, then chance."""
         starts = (1 + _TICKET_DIGITS, 1 + 2 * _TICKET_DIGITS)
         return [*(hex_digits_sql(self._digest(stage), at, _TICKET_DIGITS) for at in starts), self.target, "_serial"]
 
 
+def _stored_ticket(stage: int) -> str:
+    """SQL for a row's ticket, in which all that were left out count as one beyond the last."""
+    return f"coalesce(_ticket{stage}, {sql_number(_TICKETS)})"
+
+
+def _reach(fraction: float, about_rows: int) -> int:
+    """The last ticket that a draw from about that many rows is likely to take."""
+    return int(_REACH_RESERVE * _likely_last_tickets(fraction, about_rows)[1])
+
+
 def _likely_last_tickets(fraction: float, n_rows: int) -> tuple[int, int]:
     """Tickets are uniform, so a stratum's last drawn one lies within a few standard errors of the fraction."""
     margin = 4 * math.sqrt(abs(fraction * (1 - fraction)) * 8 / max(n_rows, 1))
@@ -136,12 +165,14 @@ class Holdout:
     """A draw after repair.
 
     ``kept`` stays held out. ``returned`` was drawn but has an unseen key, shown by one flag per key.
-    ``rest`` is the training side: the undrawn rows and the returned ones.
+    ``rest`` is the training side: the undrawn rows and the returned ones. ``contested`` holds the drawn rows and those
+    in the next draw's reach, with ``_is_kept``.
     """
 
     rest: DataFrame
     kept: DataFrame
     returned: DataFrame
+    contested: DataFrame
     n_kept: int
     n_returned: int
 
@@ -204,11 +235,14 @@ def repair_holdout(
     and repairing that draw looks at those alone.
     """
     columns = [name for name in rows.columns if name != _AT_RISK]
-    if _AT_RISK not in rows.columns:
+    if _AT_RISK in rows.columns:
+        # Nearly all rows in reach are drawn. If the others move along, the rest never reads their old table again.
+        is_contested = f"({_AT_RISK} IS NOT NULL)"
+    else:
+        is_contested = f"({drawn} OR {next_reach or 'false'})"
         rows = rows.selectExpr("*", f"{(1 << len(keys)) - 1} AS {_AT_RISK}")
     uncovered = _uncovered_values(rows, drawn, next_reach or "false", keys)
 
-    is_contested = f"({_AT_RISK} IS NOT NULL AND ({drawn} OR {next_reach or 'false'}))"
     flags = {flag: f"getbit(_marks, {i}) = 1" for i, flag in enumerate(keys)}
     goes_back = f"(_marks % {1 << len(keys)} != 0)"
     is_kept = f"({drawn} AND NOT {goes_back})"
@@ -220,12 +254,14 @@ def repair_holdout(
         check_count(f"held-out rows sent back for an unseen {key}", contested.totals[flag], uncovered.totals[flag][0])
 
     stored, safe = contested.gathered(), rows.where(f"NOT {is_contested}")
-    staying = stored.where("NOT _is_kept").selectExpr(*columns, f"shiftright(_marks, {len(keys)}) AS {_AT_RISK}")
+    at_risk = f"coalesce(shiftright(_marks, {len(keys)}), 0) AS {_AT_RISK}"
+    staying = stored.where("NOT _is_kept").selectExpr(*columns, at_risk)
     rest = safe.selectExpr(*columns, f"int(NULL) AS {_AT_RISK}").union(staying)
     return Holdout(
         rest=rest if next_reach else rest.drop(_AT_RISK),
         kept=contested.df.where("_is_kept").selectExpr(*columns),
         returned=stored.where(goes_back).select(*columns, *named(**flags)),
+        contested=stored,
         n_kept=contested.totals["n_kept"],
         n_returned=contested.totals["n_returned"],
     )
@@ -235,7 +271,7 @@ def stratified_split(
     df: DataFrame, fraction: float = HOLDOUT_FRACTION, sampler: Sampler = Sampler(), stage: int = 1
 ) -> DataFrame:
     """Add each row's ``stratum`` and whether it is ``held_out``."""
-    ticketed = sampler.issue_tickets(df, [stage])
+    ticketed = sampler.issue_tickets(df, {stage: _reach(fraction, _SOME_ROWS)})
     draw = sampler.draw(ticketed.df, ticketed.n_rows, fraction, stage)
     return ticketed.df.selectExpr(*df.columns, f"{draw.stratum} AS stratum", f"{draw.drawn} AS held_out")
 
@@ -266,19 +302,26 @@ def split_three_ways(
     test: float = HOLDOUT_FRACTION,
     sampler: Sampler = Sampler(),
     keys: Mapping[str, str] = COVERED_KEYS,
+    about_rows: int = _SOME_ROWS,
 ) -> Splits:
-    """Hold out validation rows from all of ``df``, then test rows from the rest, repairing each draw."""
-    ticketed = sampler.issue_tickets(df, [1, 2])
-    rest, kept, returned, sizes = ticketed.df, {}, [], {"train": ticketed.n_rows}
-    reach = int(_REACH_RESERVE * _likely_last_tickets(test, ticketed.n_rows)[1])
-    stages = [("validation", validation, f"_ticket2 <= {sql_number(reach)}"), ("test", test, None)]
+    """Hold out validation rows from all of ``df``, then test rows from the rest, repairing each draw.
+
+    ``about_rows`` is a guess at the size of ``df``. A good one saves work, and a wrong one changes no result.
+    """
+    reaches = {1: _reach(validation, about_rows), 2: _reach(test, about_rows)}
+    ticketed = sampler.issue_tickets(df, reaches)
+    rest, kept, returned, sizes, tally = ticketed.df, {}, [], {"train": ticketed.n_rows}, None
+    stages = [("validation", validation, "_ticket2 IS NOT NULL"), ("test", test, None)]
     for stage, (name, fraction, next_reach) in enumerate(stages, start=1):
-        draw = sampler.draw(rest, sizes["train"], fraction, stage)
-        if draw.last_ticket > reach:
+        draw = sampler.draw(rest, sizes["train"], fraction, stage, tally)
+        if draw.last_ticket > reaches[stage]:
             # A tiny stratum or a flood of copies can reach further than foreseen, and then any key is at risk.
             rest = rest.drop(_AT_RISK)
         holdout = repair_holdout(rest, draw.drawn, keys, next_reach)
         check_count(f"kept and returned {name} rows", holdout.n_kept + holdout.n_returned, draw.n_drawn)
+        if next_reach and draw.tally:
+            near = _likely_last_tickets(test, sizes["train"] - holdout.n_kept)
+            tally = draw.tally.recount(holdout.contested, "_is_kept", _stored_ticket(stage + 1), near, _TICKETS)
         kept[name] = holdout.kept.selectExpr(*df.columns)
         returned.append(holdout.returned.selectExpr(f"{stage} AS stage", *df.columns, *keys))
         sizes |= {name: holdout.n_kept, "train": sizes["train"] - holdout.n_kept}

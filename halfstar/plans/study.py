@@ -71,7 +71,8 @@ class Study:
 
         The draws carry only what they need. The movie's other columns are looked up wherever a set is then read.
         """
-        splits = split_three_ways(attach_movies(valid, movies).selectExpr(*SPLIT_COLUMNS), sampler=Sampler(seed=seed))
+        narrow = attach_movies(valid, movies).selectExpr(*SPLIT_COLUMNS)
+        splits = split_three_ways(narrow, sampler=Sampler(seed=seed), about_rows=movies.totals["weight_sum"])
         of_movie = [name for name in columns if name in movies.df.columns and name not in SPLIT_COLUMNS]
 
         def widen(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from halfstar.errors import DataCheckError
 from halfstar.operators import selection, split
 from halfstar.operators.split import Sampler, repair_holdout, split_three_ways, stratified_split
-from tests.support import rows
+from tests.support import rows, rows_scanned
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 KEYS = "user_id bigint, movie_id bigint, years_to_rating int"
@@ -134,3 +135,22 @@ def test_the_second_repair_looks_only_at_keys_at_risk_unless_its_draw_reaches_to
     found = split_three_ways(table(RATINGS, records), keys={"new_user": "user_id", "new_movie": "movie_id"})
     assert Counter(rows(found.labelled())) == split_by_sorting(records)
     assert n_examined[0] == 6000 and (n_examined[1] < 600) == is_foreseen
+
+
+@pytest.mark.parametrize("name", ["half stars", "continuous", "one hash, many ratings"])
+@pytest.mark.parametrize("about_rows", [1, 10**12])
+def test_a_wrong_guess_at_the_size_changes_no_row(table, name, about_rows):
+    records, keys = POPULATIONS[name], {"new_user": "user_id", "new_movie": "movie_id"}
+    found = split_three_ways(table(RATINGS, records), keys=keys, about_rows=about_rows)
+    assert Counter(rows(found.labelled())) == split_by_sorting(records)
+
+
+def test_only_tickets_in_reach_are_stored_and_the_second_draw_counts_only_their_rows(spark):
+    ratings = spark.range(200_000).selectExpr("id % 999", "1L", "id % 5 + 1D", "id")
+    ratings = ratings.toDF("user_id", "movie_id", "rating", "ts")
+    with mock.patch.object(selection.Tally, "of", wraps=selection.Tally.of) as tally:
+        found = split_three_ways(ratings, keys={"new_user": "user_id"}, about_rows=200_000)
+    first, second = (call.args[0] for call in tally.call_args_list)
+    assert found.sizes == {"train": 162_000, "test": 18_000, "validation": 20_000}
+    assert first.where("_ticket1 IS NOT NULL").count() < 23_000 and second.count() < 42_000
+    assert rows_scanned(found.train) < 222_000
