@@ -205,8 +205,8 @@ class FactorModel:
         output.publish(
             "factors",
             notes={"mu": self.mu, "settings": asdict(self.settings)},
-            user_factors=factor_table(output, "user").replace(self.users.df, weight="n"),
-            movie_factors=factor_table(output, "movie").replace(self.movies.df, weight="n"),
+            user_factors=factor_table(output, "user").replace(self.users.df, "n", self.users.n_rows),
+            movie_factors=factor_table(output, "movie").replace(self.movies.df, "n", self.movies.n_rows),
             repeated_pairs=Write(self.repeats.df, weight=self.repeats.weight),
         )
 

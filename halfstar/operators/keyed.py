@@ -21,13 +21,15 @@ class KeyedTable:
 
     The table and each batch of changes are bucketed and sorted by key, so stored rows are never shuffled to be read.
     Changes carry a rising ``_version``. Beyond ``max_parts`` the newest parts are merged; an older one joins them only
-    once they have reached its size.
+    once they have reached its size. A table that outgrows twice ``rows_per_bucket`` is dealt into more buckets, so what
+    a key costs to read stays bounded.
     """
 
     output: OutputFolder
     name: str
     keys: Sequence[str]
     max_parts: int = 12
+    rows_per_bucket: int = 4_000_000
 
     def exists(self) -> bool:
         return bool(self.output.parts(self.name))
@@ -53,19 +55,19 @@ class KeyedTable:
             rows = lookup(rows, only, [key for key in self.keys if key in only.df.columns], how="semi")
         return (self._standing(rows) if len(parts) > 1 else rows).drop("_version")
 
-    def replace(self, rows: DataFrame, weight: str | None = None) -> Write:
-        """The write that starts the table anew, with a bucket per shuffle partition; pass it to ``publish``."""
-        spark = self.output.spark
-        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
-        return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=n_buckets)
+    def replace(self, rows: DataFrame, weight: str | None = None, about_rows: int = 0) -> Write:
+        """The write that starts the table anew, with enough buckets for ``about_rows``; pass it to ``publish``."""
+        return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=self._buckets_for(about_rows))
 
     def upsert(self, rows: DataFrame) -> Write:
         """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``."""
         parts = self.output.parts(self.name)
         if not parts:
             return self.replace(rows)
-        n_kept = len(parts)
-        if n_kept >= self.max_parts:
+        n_kept, n_buckets, n_stored = len(parts), parts[0].n_buckets, self.output.count(self.name)
+        if n_stored > 2 * n_buckets * self.rows_per_bucket and self._buckets_for(n_stored) > n_buckets:
+            n_kept, n_buckets = 0, self._buckets_for(n_stored)
+        elif n_kept >= self.max_parts:
             n_kept = self.max_parts // 2
             while n_kept and parts[n_kept - 1].n_rows <= sum(part.n_rows for part in parts[n_kept:]):
                 n_kept -= 1
@@ -73,8 +75,14 @@ class KeyedTable:
         if merged := parts[n_kept:]:
             everything = changes.unionByName(self.output.load(merged).df, allowMissingColumns=True)
             changes = self._standing(everything).selectExpr("* EXCEPT (_version)", f"{n_kept} AS _version")
-        layout = {"bucket_by": tuple(self.keys), "n_buckets": parts[0].n_buckets}
-        return Write(changes, append=True, supersedes=len(merged), **layout)
+        return Write(changes, append=True, supersedes=len(merged), bucket_by=tuple(self.keys), n_buckets=n_buckets)
+
+    def _buckets_for(self, n_rows: int) -> int:
+        """At least one per shuffle partition, and no more than the session allows."""
+        spark = self.output.spark
+        least = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(most, max(least, -(-n_rows // self.rows_per_bucket)))
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         """The rows that no later version outdates. Those of the first write have none."""

@@ -70,7 +70,8 @@ def merge_rating_feed(
     current = KeyedTable(folder, "current_ratings", PAIR)
     if not folder.is_done("history", inputs := fingerprint_tables(spark, data_dir, "ratings")):
         history = standing_history(read_valid_ratings(spark, data_dir))
-        folder.publish("history", inputs=inputs, current_ratings=current.replace(history))
+        n_ratings = read_table(spark, data_dir, "ratings").count()
+        folder.publish("history", inputs=inputs, current_ratings=current.replace(history, about_rows=n_ratings))
 
     events = read_table(spark, data_dir, "rating_events")
     (feed,) = fingerprint_tables(spark, data_dir, "rating_events").values()
@@ -133,7 +134,12 @@ def merge_movie_catalog(spark: SparkSession, data_dir: str, output: str | None =
         ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
         shard = f"int(pmod(bigint(hash(user_id)) + spark_partition_id(), {SHARDS_PER_MOVIE})) AS shard"
         (catalog, enriched), rows = catalog_tables(folder), enrich(ratings, movies).selectExpr("*", shard)
-        folder.publish("start", inputs=inputs, catalog=catalog.replace(movies), enriched=enriched.replace(rows))
+        folder.publish(
+            "start",
+            inputs=inputs,
+            catalog=catalog.replace(movies),
+            enriched=enriched.replace(rows, about_rows=ratings.count()),
+        )
     if not folder.is_done(step := f"edition-{edition}", inputs := fingerprint_tables(spark, data_dir, "movie_lines")):
         merge_movie_lines(folder, read_table(spark, data_dir, "movie_lines"), step, inputs)
     return folder.load([folder.step(step).parts["merge_report"]]).df

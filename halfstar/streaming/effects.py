@@ -68,7 +68,7 @@ def start_user_effects(
         return model.predict(ratings, fallback=True).groupBy("user_id").agg(*named(**sums))
 
     if not output.step("history"):
-        output.publish("history", user_history=past.replace(residuals_by_user(history, "history")))
+        output.publish("history", user_history=past.replace(residuals_by_user(history, "history"), about_rows=model.n))
 
     def tables_of(rates: DataFrame) -> Tables:
         new = measure(residuals_by_user(rates, "feed"))

@@ -95,6 +95,26 @@ def test_a_small_batch_and_a_lasting_filter_read_no_more_of_a_table_ten_times_as
     assert n_read[1] <= 1.1 * n_read[0]
 
 
+def test_a_batch_too_large_for_a_filter_reads_about_as_much_of_a_table_ten_times_as_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.keyed._KEYS_PUSHED_DOWN", 0)
+    for size in (8_000, 80_000):
+        folder = OutputFolder(spark, tmp_path / str(size))
+        keyed = KeyedTable(folder, "t", ["id"], rows_per_bucket=1000)
+        folder.publish("start", t=keyed.replace(spark.range(size), about_rows=size))
+        assert 900 < rows_scanned(keyed.read(only=measure(spark.range(7, size, size // 3)))) < 3300
+
+
+def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(spark, tmp_path):
+    folder, n_buckets = OutputFolder(spark, tmp_path), []
+    keyed = KeyedTable(folder, "t", ["id"], rows_per_bucket=10)
+    for version, (first, stop) in enumerate([(0, 100), (90, 190), (0, 5), (3, 4)]):
+        folder.publish("change", t=keyed.upsert(spark.range(first, stop).selectExpr("id", f"{version} AS value")))
+        n_buckets.append([part.n_buckets for part in folder.parts("t")])
+    assert n_buckets == [[8], [8, 8], [20], [20, 20]]
+    assert [value for _, value in rows(keyed.read())] == [2, 2, 2, 3, 2] + [0] * 85 + [1] * 100
+    assert rows(keyed.read(only=measure(spark.range(3, 190, 93)))) == [(3, 3), (96, 1), (189, 1)]
+
+
 def test_opening_a_folder_reads_only_the_markers_since_the_last_summary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("halfstar.sources.output.STEPS_PER_SUMMARY", 3)
     OutputFolder(spark, tmp_path).publish("first", notes={"kept": True}, log=append(spark.range(2)))
