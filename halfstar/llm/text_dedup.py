@@ -1,8 +1,10 @@
 """Near-duplicate texts by MinHash: banded buckets propose stars of candidates, and full shingle sets confirm them."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,11 @@ ROW_WEIGHT = 250
 # A pool is crowded above this many open members. Splitting such pools pays from this many pairs per member on.
 CROWDED_ABOVE = 8
 PAIRS_PER_MEMBER = 32
+# The pairs that may stay in crowded pools shrink by this factor with every further split, so splits are few.
+DECAY = 0.7
 
 _N_OPEN = "count_if(NOT is_settled)"
+_N_PAIRS = "n_open * (n - (n_open + 1) / 2)"
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,7 @@ def near_duplicate_texts(
     2. Each bucket's members are compared with its centre only, which takes fewer pairs than it has members.
     3. Where that leaves a bucket in several components, its other members take turns as the centre, in tiles. So
        every link between two texts that share a bucket is either found or adds nothing to the components. Texts that
-       crowd their buckets without being alike enough, as in one template, meet only if they share a rare shingle.
+       crowd their buckets without being alike enough, as in one template, meet only if they share rare shingles.
 
     A text that is null or has no words links with nothing, and so does a row without an id, which has no component
     and is kept. Rows that share an id are each answered, and share their links.
@@ -178,18 +183,16 @@ def _remaining_links(
     )
 
 
-def _pool_sizes(members: DataFrame, having: str) -> Measured:
-    """The pools that meet a condition, with the total of their members and of the pairs that their tiles would get."""
-    sizes = members.groupBy("pool").agg(*named(n="count(1)", n_open=_N_OPEN)).where(having)
-    return measure(sizes, weight="n", store=spill, n_pairs="coalesce(sum(n_open * (n - (n_open + 1) / 2)), 0)")
+def _pool_sizes(members: DataFrame, having: str = "true", **aggregates: str) -> Measured:
+    """The pools that meet a condition, with the pairs that their tiles would get and all their ``work``, in pairs."""
+    sizes = members.groupBy("pool").agg(*named(n="count(1)", n_open=_N_OPEN, **aggregates))
+    sizes = sizes.selectExpr("*", f"{_N_PAIRS} AS n_pairs", f"{_N_PAIRS} + {PAIRS_PER_MEMBER} * n AS work")
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("n_pairs", "work")}
+    return measure(sizes.where(having), weight="n", store=spill, **totals)
 
 
 def _split_crowds(members: Measured, sets: DataFrame, likeness: Likeness, above_pairs: int) -> Measured:
     """Put the texts of the crowded pools into pools by their rare shingles instead, if that is less work."""
-
-    def work(pools: Measured) -> float:
-        return pools.totals["n_pairs"] + PAIRS_PER_MEMBER * pools.totals["weight_sum"]
-
     if members.totals["n_open"] ** 2 <= 2 * above_pairs:
         return members
     crowded = _pool_sizes(members.df, having=f"n_open > {CROWDED_ABOVE} AND 2 * n_open > n")
@@ -197,36 +200,79 @@ def _split_crowds(members: Measured, sets: DataFrame, likeness: Likeness, above_
         return members
     nodes = measure(lookup(members.df, crowded, "pool", how="semi").select("node", "label").distinct(), store=spill)
     finer = spill(_prefix_pools(lookup(sets, nodes, "node", how="inner"), likeness))
-    if work(_pool_sizes(finer, having="true")) >= work(crowded):
+    if _pool_sizes(finer).totals["work"] >= crowded.totals["work"]:
         return members
     return measure(lookup(members.df, crowded, "pool", how="anti").unionByName(finer), store=spill)
 
 
 def _prefix_pools(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pools in which all linked texts meet, by the prefix filter (Xiao et al., 2008).
+    """Pools in which all linked texts meet, by the prefix filter (Xiao et al., 2008), lengthened where that pays.
 
-    With each set in order of rising frequency, the first shingle that two linked sets share leaves enough behind it in
-    both, and in the shorter one even enough for a partner of its own size. Holders for which it lies later are settled.
-    Shingles with the same holders, such as those of one sentence, give one pool.
+    Two texts meet in the pool of the rarest run of shingles that they share or, if that is crowded, of the two rarest,
+    and so on. So the keys grow longer as the corpus grows, and the share of all pairs that is compared falls.
+    """
+    runs = spill(_shared_runs(texts))
+    members = _pool_by_run(runs.selectExpr("*", "0L AS parent", "0L AS n_common"), likeness)
+    return _lengthen_keys(members, runs, likeness).select("pool", "node", "label", "is_settled").distinct()
+
+
+def _lengthen_keys(members: DataFrame, runs: DataFrame, likeness: Likeness, most_pairs: float = math.inf) -> DataFrame:
+    """Split each crowded pool by the next runs that its members share, if that ends in less work.
+
+    A single step may save nothing, as when one run implies the next. So the search goes on while the pairs in crowded
+    pools stay within ``most_pairs``, and a split is judged by the pools that it finally leads to.
+    """
+    is_crowded = f"NOT is_final AND n_pairs > greatest({PAIRS_PER_MEMBER} * n, n_next)"
+    crowded = _pool_sizes(members, is_crowded, is_final="bool_or(is_final)", n_next="sum(n_next)", above="min(parent)")
+    if not 0 < (n_pairs := crowded.totals["n_pairs"]) <= most_pairs:
+        return members
+    inside = lookup(members, crowded, "pool", how="semi").selectExpr("text", "pool", "n_common", "place AS last")
+    following = inside.withColumnRenamed("pool", "parent").join(runs, "text").where("place < last")
+    finer = _lengthen_keys(_pool_by_run(following, likeness), runs, likeness, DECAY * min(most_pairs, 2 * n_pairs))
+
+    costs = _pool_sizes(finer, parent="min(parent)").df.groupBy(*named(pool="parent")).agg(*named(cost="sum(work)"))
+    split = measure(crowded.df.join(costs, "pool", "left").where("coalesce(cost, 0) < work"), weight="n", store=spill)
+    taken = lookup(finer, split.select("pool AS parent", "n", "above"), "parent", ["above"], "inner").drop("parent")
+    return spill(lookup(members, split, "pool", how="anti").unionByName(taken.withColumnRenamed("above", "parent")))
+
+
+def _shared_runs(texts: DataFrame) -> DataFrame:
+    """Each text's runs: the shingles that have the same holders, such as those of one sentence, and more than one.
+
+    ``place`` counts the runs from the commonest on, and ``n_left`` the shingles of this and all commoner ones.
     """
     held = texts.selectExpr("node", "label", "xxhash64(node, shingles) AS text", "size(shingles) AS size", "shingles")
     held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    counted = lookup(held, summarise(held, "shingle", having="n > 1"), "shingle", how="inner")
-    n_left = "bigint(row_number() OVER (PARTITION BY text ORDER BY n DESC, shingle DESC)) AS n_left"
-    left, size = F.col("n_left"), F.col("size").cast("long")
-    prefixes = counted.selectExpr("*", n_left).where(likeness.links(left, size + left))
-    prefixes = spill(prefixes.drop("n").withColumn("is_settled", ~likeness.links(left, 2 * size)))
-    keys = summarise(
-        prefixes,
-        "shingle",
+    shared = lookup(held, summarise(held, "shingle", having="n > 1", run="bit_xor(text)"), "shingle", how="inner")
+    runs = shared.groupBy("text", "node", "label", "size", "n", "run").agg(*named(length="count(1)"))
+    so_far = "OVER (PARTITION BY text ORDER BY n DESC, run DESC ROWS UNBOUNDED PRECEDING)"
+    return runs.selectExpr("* EXCEPT (n)", f"count(1) {so_far} AS place", f"sum(length) {so_far} AS n_left")
+
+
+def _pool_by_run(runs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of each ``parent``, who share ``n_common`` shingles, by every run that can be the next they share.
+
+    Such a run leaves enough behind it in both texts, and in the shorter one even enough for a partner of its own size.
+    Holders for which it lies later are settled. ``n_next`` bounds the runs that could follow, and a member ``is_final``
+    if a link needs none.
+    """
+    most, size = F.expr("n_common + n_left"), F.col("size").cast("long")
+    added = {"pool": F.xxhash64("parent", "run"), "is_settled": ~likeness.links(most, 2 * size)}
+    holders = spill(runs.where(likeness.links(most, size + most)).withColumns(added))
+    pools = summarise(
+        holders,
+        "pool",
         having="is_divided AND shortest IS NOT NULL",
-        pool="bit_xor(xxhash64(text, is_settled))",
         is_divided="min(label) != max(label)",
         shortest="min(if(is_settled, NULL, size))",
     )
-    holders = lookup(prefixes, keys, "shingle", ["pool", "shortest"], "inner")
-    hopeful = holders.where(likeness.links(left, size + F.col("shortest")))
-    return hopeful.select("pool", "node", "label", "is_settled").distinct()
+    holders = lookup(holders, pools, "pool", ["shortest"], "inner")
+    return holders.where(likeness.links(most, size + F.col("shortest"))).select(
+        *("parent", "pool", "text", "node", "label", "place", "is_settled"),
+        *named(n_common="n_common + length"),
+        F.least("place", most + 1 - F.floor(likeness.threshold * size)).alias("n_next"),
+        likeness.links(F.expr("n_common + length"), 2 * size).alias("is_final"),
+    )
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:

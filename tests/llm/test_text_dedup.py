@@ -106,7 +106,30 @@ def test_texts_made_of_a_template_and_stock_sentences_meet_only_on_rare_shingles
     pools = tiles.call_args.args[0].toPandas().groupby("pool").is_settled
     assert found == brute_force(documents) and sum(not kept for *_, kept in found) > 30
     n_compared = sum(math.comb(len(own), 2) - math.comb(own.sum(), 2) for _, own in pools)
-    assert n_compared < 0.15 * math.comb(len(texts), 2)
+    assert n_compared < 0.1 * math.comb(len(texts), 2)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.85])
+def test_longer_keys_bring_fewer_texts_together_but_still_all_linked_ones(frame, monkeypatch, threshold):
+    chance, likeness = random.Random(8), Likeness(3, threshold)
+    stock = [range(100 * i, 100 * i + chance.randint(1, 4)) for i in range(1, 25)]
+    sets = [set(range(12)).union(*chance.sample(stock, chance.randint(0, 7))) for _ in range(400)]
+    texts = frame("node long, label long, shingles array<long>", [(i, i, sorted(own)) for i, own in enumerate(sets)])
+
+    def meetings(pairs_per_member: int) -> set[tuple]:
+        monkeypatch.setattr(text_dedup, "PAIRS_PER_MEMBER", pairs_per_member)
+        pools = text_dedup._prefix_pools(texts, likeness).toPandas().groupby("pool")
+        return {(min(a, b), max(a, b)) for _, own in pools for a in own.node[~own.is_settled] for b in own.node}
+
+    pairs = itertools.combinations(enumerate(sets), 2)
+    linked = {(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= round(100 * threshold) * len(x | y)}
+    assert linked and linked <= meetings(0) < meetings(10**6)
+
+
+def test_a_pool_whose_key_alone_can_make_a_link_is_not_split(frame, monkeypatch):
+    monkeypatch.setattr(text_dedup, "PAIRS_PER_MEMBER", 0)
+    texts = frame("node long, label long, shingles array<long>", [(i, i, [*range(20), 100 + i]) for i in range(50)])
+    assert rows(text_dedup._prefix_pools(texts, THREE_WORDS).groupBy("pool").count().drop("pool")) == [(50,)]
 
 
 def test_texts_without_words_stay_spread_over_the_tasks(spark, no_broadcasts):
