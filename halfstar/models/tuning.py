@@ -1,7 +1,7 @@
 """Choose the bias model's shrinkage, effects and effect order by their unclamped error on held-out rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import permutations
 
 import numpy as np
@@ -12,9 +12,8 @@ from halfstar.functions.literals import sql_number
 from halfstar.models.bias import FIVE_EFFECTS
 from halfstar.operators.effects import Residuals, fit_effects
 from halfstar.operators.ranking import SCORE_DECIMALS
+from halfstar.operators.trials import Trial, folded_ratings
 from halfstar.runtime.measured import Measured, measure
-from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import spill
 from halfstar.settings import LAMBDA, LAMBDA_RANGE
 
 # Spark stops generating code for rows of over 100 fields, and a variant takes two.
@@ -70,17 +69,15 @@ def cross_validate(rows: DataFrame, lambdas: Sequence[float], n_folds: int) -> l
     Folds go by a hash of user and movie, so that a repeated rating never sits on both sides.
     """
     fold = f"int({hex_digits_sql(md5_sql('user_id', 'movie_id'), 1, 8)} % {n_folds})"
-    folded = measure(
-        rows.selectExpr("rating", *FIVE_EFFECTS.values(), f"{fold} AS fold"),
-        store=spill,
-        **{f"in_fold_{i}": f"count_if(fold = {i})" for i in range(n_folds)},
-    )
-    usable = [i for i in range(n_folds) if 0 < folded.totals[f"in_fold_{i}"] < folded.n_rows]
+    keys = FIVE_EFFECTS.values()
+    with folded_ratings(rows.selectExpr("rating", *keys, f"{fold} AS fold"), keys, n_folds) as folds:
+        trials = {(i, lam): _trial(keys, lam, i) for i in folds.means for lam in lambdas}
+        errors = dict(zip(trials, folds.errors(list(trials.values())), strict=True))
+    return [{lam: errors[i, lam] for lam in lambdas} for i in folds.means]
 
-    def curve(held_out: int) -> dict[float, float]:
-        return sweep(folded.df.where(f"fold != {held_out}"), folded.df.where(f"fold = {held_out}"), lambdas)
 
-    return map_concurrently(rows.sparkSession, curve, usable)
+def _trial(keys: Iterable[str], lam: float, fold: int = 0) -> Trial:
+    return Trial(fold, tuple((key, lam) for key in keys))
 
 
 def search_lambda(

@@ -1,6 +1,6 @@
 """Conversions between Arrow list columns and NumPy, for the kernels that run inside tasks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,22 @@ def lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return _whole(column).value_lengths().to_numpy().astype(np.int64)
 
 
+def numbered(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, null included, and each row's position among them."""
+    encoded = _whole(column).dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, flat(encoded.indices)
+
+
+def grouped(keys: Iterable[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's group by some ``numbered`` keys, and one row of each group."""
+    group = np.zeros(n_rows, np.int32)
+    for key in keys:
+        _, group = numbered(pa.array(group.astype(np.int64) * (key.max() + 1) + key))
+    member = np.empty(group.max() + 1, np.intp)
+    member[group] = np.arange(n_rows)
+    return group, member
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return flat(column).reshape(len(column), -1)

@@ -75,15 +75,14 @@ class UserBlocks:
 
         ``vectors`` has ``movie_id`` and a ``vector`` of ``width`` doubles for every movie.
         """
-        if self.n_movies * (width + 4) * WORD_BYTES <= broadcast_limit(vectors.sparkSession):
+        if is_small := self.n_movies * (width + 4) * WORD_BYTES <= broadcast_limit(vectors.sparkSession):
             vectors = F.broadcast(vectors)
-        delivered = _by_block(self.routes.join(vectors, "movie_id"), self.n_blocks, "to_block")
 
         def run(packed: pa.Table, received: pa.Table) -> pa.Table:
             matrix = to_matrix(received["vector"])[np.argsort(flat(received["movie_id"]))]
             return pa.Table.from_batches([to_batch(kernel(_unpack(packed), matrix))])
 
-        return self.packed.groupBy("block").cogroup(delivered.groupBy("to_block")).applyInArrow(run, schema)
+        return visit(self.packed, self.n_blocks, self.routes.join(vectors, "movie_id"), is_small, run, schema)
 
     def sum_by_movie(
         self, vectors: DataFrame, width: int, kernel: Callable[[Block, np.ndarray], np.ndarray], width_out: int
@@ -145,17 +144,39 @@ def user_blocks(
 
     binary_columns = ", ".join(f"{name} binary" for name in ("_users", "_row", "_column", *values))
     schema = f"block int, _movies array<bigint>, {binary_columns}"
-    stored = checkpoint(group_by_block(pairs, n_blocks).applyInArrow(pack, schema))
+    with held_in_place(checkpoint(group_by_block(pairs, n_blocks).applyInArrow(pack, schema)), n_blocks) as packed:
+        routes = packed.selectExpr("block AS to_block", "explode(_movies) AS movie_id")
+        yield UserBlocks(packed, routes, n_blocks, n_movies)
+
+
+@contextmanager
+def held_in_place(stored: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    """Cache a stored row per ``block``, so that ``visit`` can come to it again and again."""
     packed = _by_block(stored, n_blocks).persist()
     try:
         # Spark knows a cache's partitioning only once it is filled, and would shuffle the blocks again otherwise.
         packed.count()
-        routes = packed.selectExpr("block AS to_block", "explode(_movies) AS movie_id")
-        yield UserBlocks(packed, routes, n_blocks, n_movies)
+        yield packed
     finally:
         packed.unpersist()
 
 
+def visit(
+    packed: DataFrame,
+    n_blocks: int,
+    sent: DataFrame,
+    is_in_place: bool,
+    run: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``run`` with each block's row and the rows ``sent`` to it, as their column ``to_block`` says.
+
+    What the blocks' own rows have picked from a broadcast ``is_in_place``, and takes no shuffle.
+    """
+    delivered = sent if is_in_place else _by_block(sent, n_blocks, "to_block")
+    return packed.groupBy("block").cogroup(delivered.groupBy("to_block")).applyInArrow(run, schema)
+
+
 def _unpack(packed: pa.Table) -> Block:
     def array(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(packed[name][0].as_buffer(), kind)

@@ -2,7 +2,8 @@
 
 import io
 import itertools
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
@@ -11,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.runtime.files import Files
 from halfstar.sources.schemas import TABLES
@@ -70,6 +71,20 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do some work, and give Spark's totals for each stage that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 
