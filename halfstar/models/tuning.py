@@ -1,19 +1,20 @@
 """Choose the bias model's shrinkage, effects and effect order by their unclamped error on held-out rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import permutations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
-from halfstar.functions.literals import sql_number
 from halfstar.models.bias import FIVE_EFFECTS
 from halfstar.operators.effects import Residuals, fit_effects
 from halfstar.operators.ranking import SCORE_DECIMALS
-from halfstar.operators.trials import Trial, folded_ratings
-from halfstar.runtime.measured import Measured, measure
+from halfstar.operators.trials import Folds, Trial, folded_ratings
+from halfstar.runtime.measured import Measured
 from halfstar.settings import LAMBDA, LAMBDA_RANGE
 
 # Spark stops generating code for rows of over 100 fields, and a variant takes two.
@@ -80,6 +81,14 @@ def _trial(keys: Iterable[str], lam: float, fold: int = 0) -> Trial:
     return Trial(fold, tuple((key, lam) for key in keys))
 
 
+def _train_and_test(
+    train: DataFrame, test: DataFrame, keys: Collection[str], users: DataFrame | None = None
+) -> AbstractContextManager[Folds]:
+    """The test rows as fold 0, and the train rows as the only other."""
+    rows = test.withColumn("fold", F.lit(0)).unionByName(train.withColumn("fold", F.lit(1)), allowMissingColumns=True)
+    return folded_ratings(rows, keys, 2, users)
+
+
 def search_lambda(
     train: DataFrame,
     test: DataFrame,
@@ -151,37 +160,26 @@ def order_errors(
 
 
 def select_effects(
-    train: DataFrame, test: DataFrame, candidates: Mapping[str, str], lam: float = LAMBDA, min_gain: float = 1e-5
+    train: DataFrame,
+    test: DataFrame,
+    candidates: Mapping[str, str],
+    lam: float = LAMBDA,
+    min_gain: float = 1e-5,
+    users: DataFrame | None = None,
 ) -> list[tuple[str, float | None]]:
     """Greedy forward selection: the effects taken, starting with ``mu``, each with the test error after it.
 
-    All unused candidates are fitted and scored together, as stacked ``(candidate, key)`` rows.
+    All unused candidates are fitted in one pass and scored in another. Keys that depend on the user alone are cheaper
+    to leave out of the rows and to give in ``users``, which has one row per ``user_id``.
     """
-    mu = train.selectExpr("avg(rating)").collect()[0][0]
-    left, held_out = (
-        Residuals.of(rows, list(candidates.values()), f"rating - {sql_number(mu)}") for rows in (train, test)
-    )
-    taken = [("mu", *held_out.rmse())]
-    unused = dict(candidates)
-    textual = {column for column, kind in train.dtypes if kind == "string"}
-    stack_keys = ("candidate", "number", "text")
-
-    def stacked(residuals: Residuals) -> Residuals:
-        copies = (
-            f"'{name}', 0L, {key}" if key in textual else f"'{name}', bigint({key}), ''" for name, key in unused.items()
-        )
-        stack = f"stack({len(unused)}, {', '.join(copies)}) AS ({', '.join(stack_keys)})"
-        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), stack_keys)
-
-    while unused and taken[-1][1] is not None:
-        effects = stacked(left).effect(stack_keys, [lam])
-        errors = stacked(held_out).minus(effects, stack_keys).rmse_by("candidate")
-        best = min(unused, key=lambda name: round(errors[name], SCORE_DECIMALS))
-        if taken[-1][1] - errors[best] <= min_gain:
-            break
-        taken.append((best, errors[best]))
-        key = unused.pop(best)
-        biases = effects.df.where(f"candidate = '{best}'")
-        effect = measure(biases.selectExpr(f"{'text' if key in textual else 'number'} AS {key}", "n", "b0"), weight="n")
-        left, held_out = left.minus(effect, [key]), held_out.minus(effect, [key])
+    with _train_and_test(train, test, candidates.values(), users) as folds:
+        model, unused = Trial(0), dict(candidates)
+        taken = [("mu", *folds.errors([model]))]
+        while unused and taken[-1][1] is not None:
+            errors = dict(zip(unused, folds.errors([model.then(key, lam) for key in unused.values()]), strict=True))
+            best = min(unused, key=lambda name: round(errors[name], SCORE_DECIMALS))
+            if taken[-1][1] - errors[best] <= min_gain:
+                break
+            taken.append((best, errors[best]))
+            model = model.then(unused.pop(best), lam)
     return taken

@@ -64,6 +64,14 @@ def aggregate(table: pa.Table, keys: Sequence[str], **how: str) -> pa.Table:
     return groups.select([*keys, *map("_".join, how.items())]).rename_columns([*keys, *how])
 
 
+def with_user_columns(rows: pa.Table, users: pa.Table) -> pa.Table:
+    """Add the other columns of a table with one row per ``user_id``; null where it lacks the row's user."""
+    places = pc.index_in(rows["user_id"], value_set=users["user_id"].combine_chunks())
+    for name in users.drop_columns("user_id").column_names:
+        rows = rows.append_column(name, users[name].take(places))
+    return rows
+
+
 def _bundled(rows: DataFrame, side: int, n_blocks: int, additive: Sequence[str]) -> DataFrame:
     keys = [name for name in rows.columns if name not in additive]
 

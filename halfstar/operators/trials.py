@@ -23,7 +23,7 @@ from halfstar.functions.literals import named
 from halfstar.functions.vectors import vector_sum_sql
 from halfstar.operators.arrays import flat, grouped, numbered, to_lists, to_matrix
 from halfstar.operators.blocks import count_blocks, held_in_place, visit
-from halfstar.operators.bundles import apply_by_block, decode, encode
+from halfstar.operators.bundles import apply_by_block, decode, encode, with_user_columns
 from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import Measured, measure
 
@@ -125,15 +125,25 @@ def _shared_steps(trials: Iterable[Trial]) -> set[Trial]:
 
 
 @contextmanager
-def folded_ratings(rows: DataFrame, keys: Iterable[str], n_folds: int) -> Iterator[Folds]:
-    """Pack rows with a ``rating``, a ``fold`` counted from 0, and the ``keys`` of all effects to be tried."""
-    keys = list(dict.fromkeys(keys))
+def folded_ratings(
+    rows: DataFrame, keys: Iterable[str], n_folds: int, users: DataFrame | None = None
+) -> Iterator[Folds]:
+    """Pack rows with a ``rating``, a ``fold`` counted from 0, and the ``keys`` of all effects to be tried.
+
+    Keys may also come from ``users``, which has one row per ``user_id``.
+    """
+    keys, extras = list(dict.fromkeys(keys)), [] if users is None else [users]
     shared = [key for key in keys if key != _USER]
+    carried = [key for key in shared if not extras or key not in users.columns]
     n_blocks = count_blocks(rows.sparkSession, rows.count(), RATINGS_PER_BLOCK)
-    # Without a user effect, a row may lie in any block.
-    user = _USER if _USER in keys else f"xxhash64({', '.join([*shared, 'rating'])}) AS {_USER}"
-    entries = rows.selectExpr(user, *shared, "fold", "double(rating) AS rating", "1L AS n")
-    packed = apply_by_block([entries], n_blocks, lambda i, own: _pack(i, own, shared, n_folds), _PACKED, ["n"])
+    # If nothing depends on the user, a row may lie in any block.
+    user = _USER if extras or _USER in keys else f"xxhash64({', '.join([*shared, 'rating'])}) AS {_USER}"
+    entries = rows.selectExpr(user, *carried, "fold", "double(rating) AS rating", "1L AS n")
+
+    def pack(block: int, *tables: pa.Table) -> pa.Table:
+        return _pack(block, reduce(with_user_columns, tables), shared, n_folds)
+
+    packed = apply_by_block([entries, *extras], n_blocks, pack, _PACKED, ["n"])
     stored = measure(packed, **{name: vector_sum_sql(name, n_folds) for name in ("sizes", "totals")})
     sizes, totals = ([value or 0 for value in stored.totals[name]] for name in ("sizes", "totals"))
     means = {i: (sum(totals) - totals[i]) / (sum(sizes) - n) for i, n in enumerate(sizes) if 0 < n < sum(sizes)}
@@ -205,7 +215,7 @@ class _Block:
             if key == _USER:
                 train = self.train(trial.fold)
                 explained = np.bincount(train.user, train.n * of_cells[train.cell], self.n_users)
-                of_users = _shrunk(train.user_total - explained, train.user_n, lam)
+                of_users += _shrunk(train.user_total - explained - train.user_n * of_users, train.user_n, lam)
             else:
                 number, column = self.places[trial.first(n_effects)]
                 sums = self.received[number]

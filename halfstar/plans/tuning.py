@@ -6,7 +6,6 @@ from itertools import permutations, product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.dates import rating_year
 from halfstar.functions.literals import literal_table
 from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel, ModelGrid
 from halfstar.models.metrics import evaluate
@@ -20,11 +19,11 @@ from halfstar.models.tuning import (
     sweep,
     variant_errors,
 )
-from halfstar.operators.enrich import attach_movies, movie_features, with_group_count
-from halfstar.operators.lookup import key_counts
+from halfstar.operators.enrich import attach_movies, movie_features
+from halfstar.operators.summaries import count_by
 from halfstar.plans.study import MODEL_COLUMNS, Study
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import frees_scratch, spill
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -152,14 +151,8 @@ def greedy_effect_selection(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Add, step by step, whichever effect lowers the test error most, until none lowers it noticeably."""
-    study = Study.read(spark, data_dir, seed, splits_dir, (*MODEL_COLUMNS, "release_year"))
-    activity = key_counts(study.ratings, ["user_id"])
-
-    def with_candidate_keys(rows: DataFrame) -> DataFrame:
-        keyed = with_group_count(rows, "user_id", "num_ratings_user", activity).withColumn("rating_year", rating_year())
-        return spill(keyed.selectExpr("rating", *CANDIDATE_EFFECTS.values()))
-
-    train, test = map_concurrently(spark, with_candidate_keys, [study.splits.train, study.splits.test])
-    taken = select_effects(train, test, CANDIDATE_EFFECTS, lam)
+    study = Study.read(spark, data_dir, seed, splits_dir, (*MODEL_COLUMNS, "release_year", "rating_year"))
+    activity = count_by(study.ratings, "user_id").withColumnRenamed("n", "num_ratings_user")
+    taken = select_effects(study.splits.train, study.splits.test, CANDIDATE_EFFECTS, lam, users=activity)
     rows = ({"step": step, "effect": effect, "rmse": rmse} for step, (effect, rmse) in enumerate(taken))
     return literal_table(spark, rows, "step int, effect string, rmse double")

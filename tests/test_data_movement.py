@@ -69,3 +69,7 @@ def test_a_flood_of_copies_is_added_up_before_it_reaches_its_block(spark):
 
 def test_cross_validation_moves_nothing_per_user_and_lambda(run):
     assert per_rating(run("kfold_lambda_tuning")) < 130
+
+
+def test_selecting_effects_shuffles_the_ratings_once_for_all_steps(run):
+    assert per_rating(run("greedy_effect_selection")) < 110
