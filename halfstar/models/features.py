@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
+from halfstar.operators.blocks import count_blocks
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.lookup import lookup
+from halfstar.operators.pairs import by_user, pair_means
 from halfstar.runtime.measured import Measured, measure
-from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import spill
+from halfstar.runtime.parallel import run_concurrently
+from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import LAMBDA, LIKED_FROM, MID_RATING
 from halfstar.sources.output import OutputFolder, Write
 
 _KEYS = {"movie": "movie_id", "age": "years_to_rating", "user": "user_id"}
 _SHRINK = sql_number(LAMBDA)
 _MAX_LOG_ODDS = 30.0
+_MAX_UNROLLED_GENRES = 10
 
 _BASIC_FEATURES = {
     "b_movie": f"coalesce((movie_total - own_centred) / (movie_n - own + {_SHRINK}), 0D)",
@@ -38,21 +41,32 @@ _BASIC_FEATURES = {
     "popularity": "log1p(coalesce(movie_n - own, 0))",
     "activity": "log1p(coalesce(user_n - own, 0))",
 }
-# The user's counts and residual sums in each of the movie's genres, without the row's own rating.
-_DEALINGS = """transform(genre_list, genre -> named_struct(
-    'n', coalesce(by_genre[genre].n - own, 0), 'total', coalesce(by_genre[genre].total - own_beyond_movie, 0D)))"""
+FEATURES = (*_BASIC_FEATURES, "genre_liking", "genre_habit", "movie_by_user")
 
+# The user's count and residual sum in one of the movie's genres, without the row's own rating.
+_GENRE_N = "coalesce({0}.n - own, 0)"
+_GENRE_TOTAL = "coalesce({0}.total - own_beyond_movie, 0D)"
 
-def _mean_over_genres(term: str) -> str:
-    return f"coalesce(aggregate(dealings, 0D, (so_far, genre) -> so_far + {term}) / array_size(dealings), 0D)"
 
+def _with_interactions(rows: DataFrame, most_genres: int) -> DataFrame:
+    """Add the features beyond the basic ones. Short genre lists are unrolled, which keeps them in generated code."""
+    is_short = most_genres <= _MAX_UNROLLED_GENRES
+    dealings = {f"_dealing{i}": f"by_genre[get(genre_list, {i})]" for i in range(most_genres) if is_short}
 
-_INTERACTIONS = {
-    "genre_liking": _mean_over_genres(f"(genre.total - genre.n * b_user) / (genre.n + {_SHRINK})"),
-    "genre_habit": f"{_mean_over_genres('genre.n')} / (coalesce(user_n - own, 0) + {_SHRINK})",
-    "movie_by_user": "b_movie * b_user",
-}
-FEATURES = (*_BASIC_FEATURES, *_INTERACTIONS)
+    def mean_over_genres(term: str) -> str:
+        if is_short:
+            terms = (f"if({i} < array_size(genre_list), {term.format(name)}, 0D)" for i, name in enumerate(dealings))
+            total = " + ".join(["0D", *terms])
+        else:
+            total = f"aggregate(genre_list, 0D, (so_far, genre) -> so_far + {term.format('by_genre[genre]')})"
+        return f"coalesce(({total}) / array_size(genre_list), 0D)"
+
+    interactions = named(
+        genre_liking=mean_over_genres(f"({_GENRE_TOTAL} - {_GENRE_N} * b_user) / ({_GENRE_N} + {_SHRINK})"),
+        genre_habit=f"{mean_over_genres(_GENRE_N)} / (coalesce(user_n - own, 0) + {_SHRINK})",
+        movie_by_user="b_movie * b_user",
+    )
+    return rows.select("*", *named(**dealings)).select("*", *interactions)
 
 
 @dataclass(frozen=True)
@@ -63,8 +77,11 @@ class FeatureTables:
     tables: Mapping[str, Measured]
 
     @classmethod
-    def of(cls, pairs: DataFrame, mu: float, movies: DataFrame) -> FeatureTables:
-        """Sum up rows that are distinct in user and movie, and whose mean rating is ``mu``."""
+    def of(cls, pairs: DataFrame, mu: float, movies: DataFrame, n_blocks: int | None = None) -> FeatureTables:
+        """Sum up rows that are distinct in user and movie, and whose mean rating is ``mu``.
+
+        If they are stored ``by_user`` in ``n_blocks``, the users' table is too, and neither is ever shuffled.
+        """
         centred = f"rating - {sql_number(mu)}"
         rated = pairs.groupBy("movie_id").agg(*named(n="count(1)", total=f"sum({centred})"))
         by_movie = measure(rated.join(genre_lists(movies).df, "movie_id", "full"), weight="n")
@@ -77,9 +94,12 @@ class FeatureTables:
         overall = named(n="max(n)", total="min_by(total, genre)")
         entry = "if(genre != '', struct(genre, struct(n, total)), NULL)"
         by_genre = named(by_genre=f"map_from_entries(collect_list({entry}))")
-        by_user = tagged.groupBy("user_id", "genre").agg(*sums).groupBy("user_id").agg(*overall, *by_genre)
-        pending = [residuals.groupBy("years_to_rating").agg(*sums), by_user]
-        others = map_concurrently(movies.sparkSession, lambda df: measure(df, weight="n"), pending)
+        users = tagged.groupBy("user_id", "genre").agg(*sums).groupBy("user_id").agg(*overall, *by_genre)
+        others = run_concurrently(
+            movies.sparkSession,
+            lambda: measure(residuals.groupBy("years_to_rating").agg(*sums), weight="n"),
+            lambda: measure(users, weight="n", store=by_user(n_blocks) if n_blocks else checkpoint),
+        )
         return cls(mu, dict(zip(_KEYS, [by_movie, *others], strict=True)))
 
     def attach(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
@@ -91,11 +111,10 @@ class FeatureTables:
             joined = lookup(joined, self.tables[name], key, take, hot_among=None if leave_out_own else rows)
         centred = f"rating - {sql_number(self.mu)}"
         own = ("1", centred, f"{centred} - movie_total / (movie_n + {_SHRINK})") if leave_out_own else ("0",) * 3
-        return (
-            joined.select("*", *named(**dict(zip(("own", "own_centred", "own_beyond_movie"), own, strict=True))))
-            .select("*", *named(**_BASIC_FEATURES, dealings=_DEALINGS))
-            .select(*rows.columns, *_BASIC_FEATURES, *named(**_INTERACTIONS))
-        )
+        owned = joined.select("*", *named(**dict(zip(("own", "own_centred", "own_beyond_movie"), own, strict=True))))
+        (most_genres,) = self.tables["movie"].df.selectExpr("coalesce(max(array_size(genre_list)), 0)").first()
+        basic = owned.select("*", *named(**_BASIC_FEATURES))
+        return _with_interactions(basic, most_genres).select(*rows.columns, *FEATURES)
 
 
 @dataclass(frozen=True)
@@ -111,15 +130,15 @@ class FeatureModel:
     @classmethod
     def fit(cls, ratings: DataFrame, movies: DataFrame, liked: bool = False) -> FeatureModel:
         """Fit on valid ratings with ``years_to_rating``. Repeats count once, or they would give each other away."""
-        merged = named(n_ratings="count(1)", rating="avg(rating)", years_to_rating="max(years_to_rating)")
-        # With each user's pairs side by side, their many sums are complete before they are shuffled.
-        by_user = ratings.groupBy("user_id", "movie_id").agg(*merged).repartition("user_id")
-        pairs = measure(by_user, store=spill, mu=f"coalesce(avg(rating), {MID_RATING})")
-        features, repeats = FeatureTables.of(pairs.df, pairs.totals["mu"], movies), repeated_pairs(pairs.df)
+        n_blocks = count_blocks(ratings.sparkSession, ratings.count())
+        merged = pair_means(ratings, n_blocks, greatest=["years_to_rating"])
+        pairs = measure(merged, store=by_user(n_blocks), mu=f"coalesce(avg(rating), {MID_RATING})")
+        features, repeats = FeatureTables.of(pairs.df, pairs.totals["mu"], movies, n_blocks), repeated_pairs(pairs.df)
         if not pairs.n_rows:
             return cls(features, repeats, liked, 0.0 if liked else features.mu, {})
         label = f"double(rating >= {LIKED_FROM})" if liked else "rating"
-        examples = spill(features.attach(pairs.df, leave_out_own=True).selectExpr(*FEATURES, f"{label} AS label"))
+        # The learners read the examples twice. Stored, they would take ten times the room of the pairs.
+        examples = features.attach(pairs.df, leave_out_own=True).selectExpr(*FEATURES, f"{label} AS label")
         learner = LogisticRegression(regParam=1e-4, tol=1e-4) if liked else LinearRegression(regParam=1e-4)
         fitted = learner.fit(examples.withColumn("features", array_to_vector(F.array(*FEATURES))))
         intercept = max(-_MAX_LOG_ODDS, min(fitted.intercept, _MAX_LOG_ODDS)) if liked else fitted.intercept

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.operators.lookup import lookup
 from halfstar.runtime.measured import Measured
-from halfstar.sources.bucketed import bucket_of_file, bucket_of_row, is_one_of
+from halfstar.sources.bucketed import bucket_of_file, bucket_of_row, is_one_of, most_buckets
 from halfstar.sources.output import OutputFolder, Write
 
 # With more keys than this for each bucket, hardly any bucket is left untouched.
@@ -81,8 +81,7 @@ class KeyedTable:
         """At least one per shuffle partition, and no more than the session allows."""
         spark = self.output.spark
         least = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
-        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(most, max(least, -(-n_rows // self.rows_per_bucket)))
+        return min(most_buckets(spark), max(least, -(-n_rows // self.rows_per_bucket)))
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         """The rows that no later version outdates. Those of the first write have none."""

@@ -79,9 +79,9 @@ def factor_model_predictions(
 
     Publishes the factors, the ``predictions``, and their ``errors`` beside the bias model's.
     """
-    splits, folder = Study.read(spark, data_dir, seed, splits_dir).splits, OutputFolder(spark, output)
+    study, folder = Study.read(spark, data_dir, seed, splits_dir), OutputFolder(spark, output)
     return challenge_bias_model(
-        lambda: FactorModel.fit(splits.development, Factorisation(rank), tolerance, seed), splits, folder
+        lambda: FactorModel.fit(study.splits.development, Factorisation(rank), tolerance, seed), study, folder
     )
 
 

@@ -14,13 +14,11 @@ from halfstar.functions.hashing import in_hash_eighth_sql
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.movies import release_year, single_genres
 from halfstar.functions.ratings import clamp
-from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.metrics import evaluate
 from halfstar.operators.enrich import genre_lists, with_age
 from halfstar.operators.lookup import lookup
-from halfstar.operators.split import Splits
 from halfstar.operators.summaries import count_by, mean_by
 from halfstar.plans.study import Study, publish_predictions
 from halfstar.runtime.measured import measure
@@ -38,10 +36,11 @@ PLAUSIBLE_YEARS = (1880, 2100)
 
 
 def challenge_bias_model(
-    fit: Callable[[], FactorModel | FeatureModel], splits: Splits, folder: OutputFolder
+    fit: Callable[[], FactorModel | FeatureModel], study: Study, folder: OutputFolder
 ) -> DataFrame:
     """Fit and save a model, publish its validation error beside the bias model's, and return its predictions."""
-    model, incumbent = run_concurrently(folder.spark, fit, lambda: BiasModel.fit(splits.train))
+    splits = study.splits
+    model, incumbent = run_concurrently(folder.spark, fit, study.fit)
     model.save(folder)
     publish_predictions(model.predict(splits.validation), splits.sizes["validation"], folder)
     new = evaluate(folder.read("predictions")).selectExpr("'learned' AS model", "*")
@@ -59,7 +58,7 @@ def feature_model_predictions(
     """
     study = Study.read(spark, data_dir, seed, splits_dir)
     return challenge_bias_model(
-        lambda: FeatureModel.fit(study.splits.development, study.movies.df), study.splits, OutputFolder(spark, output)
+        lambda: FeatureModel.fit(study.splits.development, study.movies.df), study, OutputFolder(spark, output)
     )
 
 

@@ -6,13 +6,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.runtime.files import Files
+from halfstar.sources.bucketed import most_buckets, read_bucketed, write_bucketed
 
 _spilled: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("spilled", default=None)
 _setup = threading.Lock()
@@ -52,12 +53,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def spill(df: DataFrame, read_with: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they use."""
     spark = read_with or df.sparkSession
+    path = _spill_folder(spark)
+    df.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spill_bucketed(df: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like ``spill``, for rows that lie in a task per bucket. Joins and groups on the keys then need no shuffle."""
+    spark = df.sparkSession
+    if n_buckets > most_buckets(spark):
+        return spill(df)
+    path = _spill_folder(spark)
+    address = Files(spark, path).address(path)
+    write_bucketed(df, address, keys, n_buckets)
+    return read_bucketed(spark, address, df.schema, keys, n_buckets)
+
+
+def _spill_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "spill")
     made = _spilled.get()
     if made is not None:
         made.append((spark, path))
-    df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
 
 
 def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:

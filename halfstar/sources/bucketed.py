@@ -25,6 +25,10 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
 def write_bucketed(df: DataFrame, address: str, keys: Sequence[str], n_buckets: int) -> None:
     """Write the rows sorted by the keys. If they are partitioned like the buckets, each gets at most one file."""
     with _passing_table(df.sparkSession) as name:

@@ -73,3 +73,7 @@ def test_cross_validation_moves_nothing_per_user_and_lambda(run):
 
 def test_selecting_effects_shuffles_the_ratings_once_for_all_steps(run):
     assert per_rating(run("greedy_effect_selection")) < 110
+
+
+def test_the_feature_regression_joins_users_and_pairs_where_they_lie(run):
+    assert per_rating(run("feature_model_predictions")) < 105
