@@ -24,9 +24,10 @@ from halfstar.functions.ratings import clamp
 from halfstar.functions.vectors import dot_sql, vector_sum_sql
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
 from halfstar.operators.arrays import flat, to_batch, to_matrix
-from halfstar.operators.blocks import Block, UserBlocks, user_blocks
+from halfstar.operators.blocks import Block, UserBlocks, count_blocks, user_blocks
 from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
+from halfstar.operators.pairs import pair_means
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import spill
@@ -34,6 +35,9 @@ from halfstar.settings import MAX_PASSES, MID_RATING, SEED
 from halfstar.sources.output import OutputFolder, Write
 
 FIT_TOLERANCE = 1e-3
+_ROWS_AT_ONCE = 2048
+# In every pass a block sends the evidence of all its movies, so fewer blocks send less.
+_PAIRS_PER_BLOCK = 2_000_000
 _DESCRIPTION = "n bigint, bias double, factors array<double>, evidence array<double>"
 
 
@@ -52,22 +56,39 @@ class Factorisation:
 
     def posterior(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's parameter means and covariance."""
+        mean, covariance = (np.concatenate(parts, axis=-1) for parts in zip(*self._solved(evidence), strict=True))
+        return mean.T, covariance.T
+
+    def _solved(self, evidence: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``posterior`` of a few rows at a time, with the rows along the last axis.
+
+        The matrices are tiny and positive definite, so they are inverted side by side and without pivoting.
+        """
         size = self.rank + 1
         upper, lower = np.triu_indices(size)
-        precision = np.empty((len(evidence), size, size))
-        precision[:, upper, lower] = precision[:, lower, upper] = evidence[:, :-size]
-        inverse = np.linalg.inv(precision + self.penalty * np.eye(size))
-        return np.einsum("nij,nj->ni", inverse, evidence[:, -size:]), self.noise_variance * inverse
+        for start in range(0, max(1, len(evidence)), _ROWS_AT_ONCE):
+            columns = np.ascontiguousarray(evidence[start : start + _ROWS_AT_ONCE].T)
+            inverse = np.empty((size, size, columns.shape[1]))
+            inverse[upper, lower] = columns[:-size]
+            for i in range(size):
+                known, border = inverse[:i, :i], inverse[:i, i]
+                through = np.einsum("ijn,jn->in", known, border)
+                inverse[i, i] = 1 / (inverse[i, i] + self.penalty - np.einsum("in,in->n", border, through))
+                inverse[i, :i] = inverse[:i, i] = -through * inverse[i, i]
+                known -= through[:, None] * inverse[i, :i]
+            yield np.einsum("ijn,jn->in", inverse, columns[-size:]), self.noise_variance * inverse
 
     def testimony(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each row tells a partner: fixed evidence, and a right-hand side per star of their centred rating."""
-        mean, covariance = self.posterior(evidence)
-        inputs = np.column_stack([np.ones(len(mean)), mean[:, 1:]])
-        moments = inputs[:, :, None] * inputs[:, None, :]
-        moments[:, 1:, 1:] += covariance[:, 1:, 1:]
-        own_bias = inputs * mean[:, :1]
-        own_bias[:, 1:] += covariance[:, 0, 1:]
-        return np.hstack([moments[:, *np.triu_indices(self.rank + 1)], -own_bias]), inputs
+        size, start = self.rank + 1, 0
+        fixed, per_star = np.empty((len(evidence), self.width)), np.ones((len(evidence), size))
+        upper, lower = (indices + 1 for indices in np.triu_indices(self.rank))
+        for mean, covariance in self._solved(evidence):
+            own, moments = slice(start, start := start + mean.shape[1]), covariance + mean[:, None] * mean
+            per_star[own, 1:] = mean[1:].T
+            fixed[own, :size] = per_star[own]
+            fixed[own, size:] = np.vstack([moments[upper, lower], -mean[:1], -moments[0, 1:]]).T
+        return fixed, per_star
 
     def user_evidence(self, block: Block, of_movies: np.ndarray) -> np.ndarray:
         fixed, per_star = self.testimony(of_movies)
@@ -80,11 +101,12 @@ class Factorisation:
         """
         of_users, centred = self.user_evidence(block, of_movies), block.values["centred"]
         fixed, per_star = self.testimony(of_users)
-        users, movies = self.posterior(of_users)[0].T, self.posterior(of_movies)[0].T
-        errors = centred - users[0, block.row] - movies[0, block.column]
+        evidence = _with_ratings(block.sum_by_movie(fixed), block.sum_by_movie(per_star, centred))
+        # A user's testimony holds their factors as they are, and their bias negated.
+        users, movies = per_star.T.copy(), self.posterior(of_movies)[0].T
+        errors = centred + fixed[:, -len(users)].copy()[block.row] - movies[0][block.column]
         for ours, theirs in zip(users[1:], movies[1:], strict=True):
             errors -= ours[block.row] * theirs[block.column]
-        evidence = _with_ratings(block.sum_by_movie(fixed), block.sum_by_movie(per_star, centred))
         return np.column_stack([evidence, np.bincount(block.column, errors * errors)])
 
     def description(self, evidence: np.ndarray) -> dict[str, np.ndarray]:
@@ -157,13 +179,17 @@ def factor_table(output: OutputFolder, entity: str) -> KeyedTable:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A mean, and per user and per movie ``n``, ``bias``, ``factors`` and ``evidence``; also the repeated pairs."""
+    """A mean, and per user and per movie ``n``, ``bias``, ``factors`` and ``evidence``; also the repeated pairs.
+
+    After a fit, the users lie in ``n_blocks`` tasks as they would in that many buckets, and are saved from there.
+    """
 
     settings: Factorisation
     mu: float
     users: Measured
     movies: Measured
     repeats: Measured
+    n_blocks: int | None = None
 
     @classmethod
     def fit(
@@ -174,7 +200,7 @@ class FactorModel:
         seed: int = SEED,
     ) -> FactorModel:
         """Fit on valid ratings, to a ``tolerance`` in stars. Repeated ratings of a movie count as one, their mean."""
-        pairs = spill(ratings.groupBy("user_id", "movie_id").agg(*named(n_ratings="count(1)", rating="avg(rating)")))
+        pairs = spill(pair_means(ratings, count_blocks(ratings.sparkSession, ratings.count())))
         sums = pairs.groupBy("movie_id").agg(*named(n="sum(n_ratings)", total="sum(n_ratings * rating)"))
         totals = measure(sums, weight="n", mu=f"coalesce(sum(total) / sum(n), {MID_RATING})")
         mu, width = totals.totals["mu"], settings.width
@@ -183,20 +209,21 @@ class FactorModel:
         def describe_users(block: Block, of_movies: np.ndarray) -> dict[str, np.ndarray]:
             return {"user_id": block.users, **settings.description(settings.user_evidence(block, of_movies))}
 
-        with user_blocks(centred, totals.totals["weight_sum"], totals.n_rows) as blocks:
+        with user_blocks(centred, totals.totals["weight_sum"], totals.n_rows, _PAIRS_PER_BLOCK) as blocks:
             guess = totals.df.selectExpr("movie_id", f"{settings.first_guess_sql(mu, seed)} AS vector")
             evidence = _alternate(settings, blocks, guess, tolerance)
             users = blocks.apply(evidence, width, describe_users, f"user_id bigint, {_DESCRIPTION}")
             movies = describe(settings, evidence.withColumnRenamed("vector", "evidence"), "movie_id")
             tables = map_concurrently(ratings.sparkSession, lambda df: measure(df, weight="n"), [users, movies])
-        return cls(settings, mu, *tables, repeated_pairs(pairs))
+        return cls(settings, mu, *tables, repeated_pairs(pairs), blocks.n_blocks)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, clamped to the rating scale. An unseen user or movie adds nothing."""
-        joined = lookup(rows, self.movies, "movie_id", ["bias AS _movie_bias", "factors"], hot_among=rows)
-        joined = joined.withColumnRenamed("factors", "_movie_factors")
-        joined = lookup(joined, self.users, "user_id", ["bias AS _user_bias", "factors"], hot_among=rows)
-        terms = ("_movie_bias", "_user_bias", dot_sql("factors", "_movie_factors", self.settings.rank))
+        # The users come first: if they take a shuffle, the rows don't yet carry their movie's factors.
+        joined = lookup(rows, self.users, "user_id", ["bias AS _user_bias", "factors"], hot_among=rows)
+        joined = joined.withColumnRenamed("factors", "_user_factors")
+        joined = lookup(joined, self.movies, "movie_id", ["bias AS _movie_bias", "factors"], hot_among=rows)
+        terms = ("_movie_bias", "_user_bias", dot_sql("_user_factors", "factors", self.settings.rank))
         total = " + ".join([sql_number(self.mu), *(f"coalesce({term}, 0D)" for term in terms)])
         scored = joined.selectExpr(*rows.columns, f"{total} AS pred").withColumn("pred", clamp("pred"))
         return pull_towards_repeats(scored, self.repeats, hot_among=rows)
@@ -205,7 +232,7 @@ class FactorModel:
         output.publish(
             "factors",
             notes={"mu": self.mu, "settings": asdict(self.settings)},
-            user_factors=factor_table(output, "user").replace(self.users.df, "n", self.users.n_rows),
+            user_factors=factor_table(output, "user").replace(self.users.df, "n", self.users.n_rows, self.n_blocks),
             movie_factors=factor_table(output, "movie").replace(self.movies.df, "n", self.movies.n_rows),
             repeated_pairs=Write(self.repeats.df, weight=self.repeats.weight),
         )

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named
 from halfstar.functions.vectors import vector_sum_sql
 from halfstar.operators.arrays import flat, to_batch, to_lists, to_matrix
-from halfstar.operators.lookup import broadcast_limit, shuffle_partitions
+from halfstar.operators.bundles import apply_by_block
+from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
 
 PAIRS_PER_BLOCK = 1_000_000
 _SMALLEST_BLOCK_SHARE = 0.03
+_ENTRIES_AT_ONCE = 2048
+
+# Some users or movies, and a column of equally many of its entries for each.
+_Runs = list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -40,19 +46,44 @@ class Block:
 
     def sum_by_user(self, of_movies: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """For each user, the weighted sum of their movies' rows of a matrix."""
-        return _gather_and_add(of_movies, self.column, self.row, weights)
+        return _gather_and_add(of_movies, self.column, self._user_runs, len(self.users), weights)
 
     def sum_by_movie(self, of_users: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """For each movie, the weighted sum of its raters' rows of a matrix."""
-        return _gather_and_add(of_users, self.row, self.column, weights)
+        return _gather_and_add(of_users, self.row, self._movie_runs, len(self.movies), weights)
+
+    @cached_property
+    def _user_runs(self) -> _Runs:
+        return _equal_runs(self.row)
+
+    @cached_property
+    def _movie_runs(self) -> _Runs:
+        return _equal_runs(self.column)
+
+
+def _equal_runs(target: np.ndarray) -> _Runs:
+    """Targets with equally many entries form rectangles, which are cut to fit the CPU's cache."""
+    sizes = np.bincount(target)
+    order = np.argsort(target.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    starts, by_size, runs = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable"), []
+    for alike in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        size = sizes[alike[0]]
+        for first in range(0, size, _ENTRIES_AT_ONCE):
+            steps = np.arange(first, min(size, first + _ENTRIES_AT_ONCE))[:, None]
+            n_targets = _ENTRIES_AT_ONCE // len(steps)
+            pieces = (alike[start : start + n_targets] for start in range(0, len(alike), n_targets))
+            runs += [(targets, order[starts[targets] + steps]) for targets in pieces]
+    return runs
 
 
 def _gather_and_add(
-    matrix: np.ndarray, source: np.ndarray, target: np.ndarray, weights: np.ndarray | None
+    matrix: np.ndarray, source: np.ndarray, runs: _Runs, n_targets: int, weights: np.ndarray | None
 ) -> np.ndarray:
-    """Works a column at a time, so that memory doesn't grow with the matrix's width."""
-    picked = (column[source] for column in np.ascontiguousarray(matrix.T))
-    return np.column_stack([np.bincount(target, terms if weights is None else terms * weights) for terms in picked])
+    matrix, sums = np.ascontiguousarray(matrix), np.zeros((n_targets, matrix.shape[1]))
+    for targets, entries in runs:
+        terms = matrix.take(source[entries], axis=0)
+        sums[targets] += terms.sum(axis=0) if weights is None else np.einsum("et,etw->tw", weights[entries], terms)
+    return sums
 
 
 @dataclass(frozen=True)
@@ -105,10 +136,8 @@ def count_blocks(spark: SparkSession, n_pairs: int, pairs_per_block: int = PAIRS
 
 
 def _by_block(rows: DataFrame, n_blocks: int, block: str = "block") -> DataFrame:
-    """Deal the blocks to the tasks in turn. Beyond the session's parallelism, a task takes several."""
-    spark = rows.sparkSession
-    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(n_blocks, n_tasks), block)
+    """Give each block its own task."""
+    return rows.repartitionById(n_blocks, block)
 
 
 def group_by_block(pairs: DataFrame, n_blocks: int) -> GroupedData:
@@ -129,10 +158,10 @@ def user_blocks(
     n_blocks = count_blocks(pairs.sparkSession, n_pairs, pairs_per_block)
     values = [name for name in pairs.columns if name not in ("user_id", "movie_id")]
 
-    def pack(entries: pa.Table) -> pa.Table:
+    def pack(block: int, entries: pa.Table) -> pa.Table:
         users, row = np.unique(flat(entries["user_id"]), return_inverse=True)
         movies, column = np.unique(flat(entries["movie_id"]), return_inverse=True)
-        order = np.lexsort((column, row))
+        order = np.argsort(row * len(movies) + column)
         arrays = {
             "_users": users,
             "_row": row[order].astype(np.int32),
@@ -140,11 +169,11 @@ def user_blocks(
             **{name: flat(entries[name])[order].astype(np.float64) for name in values},
         }
         binary = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"block": entries["block"][:1], "_movies": to_lists(movies[None]), **binary})
+        return pa.table({"block": np.int32([block]), "_movies": to_lists(movies[None]), **binary})
 
     binary_columns = ", ".join(f"{name} binary" for name in ("_users", "_row", "_column", *values))
     schema = f"block int, _movies array<bigint>, {binary_columns}"
-    with held_in_place(checkpoint(group_by_block(pairs, n_blocks).applyInArrow(pack, schema)), n_blocks) as packed:
+    with held_in_place(checkpoint(apply_by_block([pairs], n_blocks, pack, schema)), n_blocks) as packed:
         routes = packed.selectExpr("block AS to_block", "explode(_movies) AS movie_id")
         yield UserBlocks(packed, routes, n_blocks, n_movies)
 

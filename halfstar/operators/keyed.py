@@ -55,9 +55,18 @@ class KeyedTable:
             rows = lookup(rows, only, [key for key in self.keys if key in only.df.columns], how="semi")
         return (self._standing(rows) if len(parts) > 1 else rows).drop("_version")
 
-    def replace(self, rows: DataFrame, weight: str | None = None, about_rows: int = 0) -> Write:
-        """The write that starts the table anew, with enough buckets for ``about_rows``; pass it to ``publish``."""
-        return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=self._buckets_for(about_rows))
+    def replace(
+        self, rows: DataFrame, weight: str | None = None, about_rows: int = 0, dealt_into: int | None = None
+    ) -> Write:
+        """The write that starts the table anew, with enough buckets for ``about_rows``; pass it to ``publish``.
+
+        Rows that are already ``dealt_into`` a task for each of that many buckets keep those and are not shuffled,
+        provided that there is one for every core.
+        """
+        spark = self.output.spark
+        is_dealt = spark.sparkContext.defaultParallelism <= (dealt_into or 0) <= most_buckets(spark)
+        n_buckets = dealt_into if is_dealt else self._buckets_for(about_rows)
+        return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=n_buckets, is_dealt=is_dealt)
 
     def upsert(self, rows: DataFrame) -> Write:
         """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``."""

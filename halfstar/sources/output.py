@@ -53,7 +53,7 @@ class Write:
 
     If the written rows don't number ``expected_rows``, the step fails and stays unpublished. ``weight`` is as in
     ``Measured``, and the range of a whole-number ``clock`` column is recorded for ``read_between``. Appended rows
-    take the place of the table's last ``supersedes`` parts.
+    take the place of the table's last ``supersedes`` parts. ``is_dealt`` says that each bucket's rows share a task.
     """
 
     df: DataFrame
@@ -66,6 +66,7 @@ class Write:
     clock: str | None = None
     format: str = "parquet"
     expected_rows: int | None = None
+    is_dealt: bool = False
 
 
 def append(df: DataFrame, clock: str | None = None) -> Write:
@@ -223,7 +224,8 @@ class OutputFolder:
             return df
 
         ends = {f"clock_{end}": f"{end}({write.clock})" for end in ("min", "max") if write.clock}
-        rows = write.df.repartition(write.n_buckets, *write.bucket_by) if write.bucket_by else write.df
+        needs_dealing = write.bucket_by and not write.is_dealt
+        rows = write.df.repartition(write.n_buckets, *write.bucket_by) if needs_dealing else write.df
         size = measure(rows, write.weight, store=save, **ends)
         if write.expected_rows is not None:
             check_count(folder, size.n_rows, write.expected_rows)

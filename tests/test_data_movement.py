@@ -7,7 +7,10 @@ import pyarrow as pa
 import pytest
 
 from halfstar.jobs import find_jobs
+from halfstar.models.factors import FactorModel, Factorisation, factor_table
 from halfstar.operators.bundles import apply_by_block
+from halfstar.sources.output import OutputFolder
+from halfstar.sources.tables import read_valid_ratings
 from halfstar.statements import statements
 from tests.datasets import write_tables
 from tests.support import assert_same_rows, rows, run_sql, stages_of
@@ -77,3 +80,26 @@ def test_selecting_effects_shuffles_the_ratings_once_for_all_steps(run):
 
 def test_the_feature_regression_joins_users_and_pairs_where_they_lie(run):
     assert per_rating(run("feature_model_predictions")) < 105
+
+
+def test_posteriors_are_solved_side_by_side_and_equal_the_plain_inverse(monkeypatch):
+    settings, inputs = Factorisation(), np.random.default_rng(1).normal(size=(5000, 9, 7))
+    gram, right = inputs.mT @ inputs, inputs.sum(axis=1)
+    inverse = np.linalg.inv(gram + settings.penalty * np.eye(7))
+    monkeypatch.delattr(np.linalg, "inv")
+    mean, covariance = settings.posterior(np.hstack([gram[:, *np.triu_indices(7)], right]))
+    np.testing.assert_allclose(covariance, settings.noise_variance * inverse, atol=1e-13)
+    np.testing.assert_allclose(mean, np.einsum("nij,nj->ni", inverse, right), atol=1e-13)
+
+
+@pytest.fixture
+def block_per_core(monkeypatch) -> None:
+    monkeypatch.setattr("halfstar.operators.blocks._SMALLEST_BLOCK_SHARE", 1e-6)
+
+
+def test_user_factors_are_saved_from_their_blocks(spark, crowd, block_per_core, no_broadcasts, tmp_path):
+    model, output = FactorModel.fit(read_valid_ratings(spark, crowd), tolerance=1), OutputFolder(spark, tmp_path)
+    stages = stages_of(spark, lambda: model.save(output))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= N_MOVIES
+    found = factor_table(output, "user").read(only=model.users.select("user_id"))
+    assert rows(found) == rows(model.users.df)
