@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.functions.literals import named
 from halfstar.functions.ratings import clamp
 from halfstar.models.bias import MOVIE_AND_USER, BiasModel
+from halfstar.operators.blocks import count_blocks
+from halfstar.operators.bundles import aggregate, apply_by_block
 from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.lookup import key_counts, lookup
+from halfstar.operators.pairs import pair_means
 from halfstar.operators.ranking import by_score, top_k
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import spill
@@ -20,8 +24,18 @@ from halfstar.sources.schemas import PAIR
 
 def pair_residuals(ratings: DataFrame, biases: BiasModel) -> DataFrame:
     """``(user_id, movie_id, residual)``: each pair's mean rating minus the model's unclamped prediction."""
-    pairs = ratings.groupBy("user_id", "movie_id").agg(*named(rating="avg(rating)"))
-    return biases.attach_biases(pairs, as_trained=True).selectExpr(*PAIR, f"rating - {biases.sum_sql()} AS residual")
+    users = biases.tables["user"].df.selectExpr("user_id", "bias AS b_user") if "user" in biases.effects else None
+    pairs = pair_means(ratings, count_blocks(biases.spark, biases.n), users=users)
+    attached = biases.without("user").attach_biases(pairs, as_trained=True)
+    return attached.selectExpr(*PAIR, f"rating - {biases.sum_sql()} AS residual")
+
+
+def _weigh_residuals(_: int, candidates: pa.Table, residuals: pa.Table) -> pa.Table:
+    """Per user and movie asked for, sums over the movie's neighbours that the user has rated."""
+    rated = candidates.join(residuals, ["user_id", "neighbour_id"], list(PAIR), "inner", use_threads=False)
+    weighed = rated.append_column("weighed", pc.multiply(rated["similarity"], rated["residual"]))
+    sums = aggregate(weighed, PAIR, residual="count", similarity="sum", weighed="sum")
+    return sums.rename_columns({"residual": "n_rated"})
 
 
 @dataclass(frozen=True)
@@ -44,8 +58,8 @@ class NeighbourModel:
             .where("similarity > 0")
         )
         best = top_k(similar, ["movie_id"], by_score("similarity", "neighbour_id"), k)
-        neighbours = measure(best.select("movie_id", "place", "neighbour_id", "n_common", "similarity"))
-        return cls(biases, residuals, neighbours)
+        lists = best.select("movie_id", "place", "neighbour_id", "n_common", "similarity")
+        return cls(biases, residuals, measure(lists, longest="coalesce(max(place), 0)"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred_base`` from the biases, and ``pred``, moved by the user's residuals for ``n_neighbours`` movies.
@@ -53,12 +67,16 @@ class NeighbourModel:
         The evidence is gathered once per distinct user and movie, however often they are asked for.
         """
         asked = key_counts(rows.where("user_id IS NOT NULL"), PAIR)
-        evidence = (
-            lookup(asked.df, self.neighbours, "movie_id", ["neighbour_id", "similarity"], "inner")
-            .join(self.residuals.withColumnRenamed("movie_id", "neighbour_id"), ["user_id", "neighbour_id"])
-            .groupBy(*PAIR)
-            .agg(*named(n_rated="int(count(1))", shift="sum(similarity * residual) / (1 + sum(similarity))"))
-        )
+        candidates = lookup(asked.df.drop("n"), self.neighbours, "movie_id", ["neighbour_id", "similarity"], "inner")
+        n_rows = self.biases.n + asked.n_rows * self.neighbours.totals["longest"]
+        schema = "user_id bigint, movie_id bigint, n_rated bigint, similarity double, weighed double"
+        ids = [f"bigint({key}) AS {key}" for key in PAIR]
+        sides = [
+            candidates.selectExpr(*ids, "bigint(neighbour_id) AS neighbour_id", "similarity"),
+            self.residuals.selectExpr(*ids, "residual"),
+        ]
+        sums = apply_by_block(sides, count_blocks(rows.sparkSession, n_rows), _weigh_residuals, schema)
+        evidence = sums.selectExpr(*PAIR, "int(n_rated) AS n_rated", "weighed / (1 + similarity) AS shift")
         return (
             lookup(self.biases.predict(rows, fallback=True), measure(evidence), PAIR)
             .withColumn("pred", clamp("pred_raw + coalesce(shift, 0D)"))

@@ -2,33 +2,34 @@
 
 The movies are dealt into bands of a thousand or so, which cuts the movie-by-movie matrix into tiles. A task
 takes one tile for one shard of the users and adds their ratings into dense arrays, so only a tile's totals
-ever leave it. A heavy user is spread over the tiles and a hot movie over the shards, and nobody's ratings
-are capped or sampled.
+ever leave it. The ratings are stored once, with a column per band, of which a tile reads its two. A heavy user
+is spread over the tiles and a hot movie over the shards, and nobody's ratings are capped or sampled.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named
-from halfstar.operators.arrays import flat
-from halfstar.operators.blocks import PAIRS_PER_BLOCK, count_blocks, group_by_block
+from halfstar.operators.arrays import flat, numbered
+from halfstar.operators.blocks import PAIRS_PER_BLOCK, count_blocks
+from halfstar.operators.bundles import apply_by_block, decode, encode
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import with_position
 from halfstar.operators.summaries import count_by
 from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.scratch import spill
 
 MOVIES_PER_BAND = 1500
 RATINGS_PER_TASK = 32_000_000
 PRODUCTS_AT_ONCE = 1 << 16
+_TASKS_PER_CORE = 2
 
 _CELL = ("band_x", "slot_x", "band_y", "slot_y")
-# Some users' ratings in one band: how many each user has, and end to end, their movies' slots and their values.
-_STRIPS = {"sizes": np.int32, "slots": np.int32, "values": np.float64}
 
 
 def common_rater_sums(
@@ -59,33 +60,31 @@ def common_rater_sums(
     can_meet = sizes.max(axis=1)[:, None] >= needed.min(axis=1)
 
     n_blocks = count_blocks(pairs.sparkSession, sizes.sum(), min(PAIRS_PER_BLOCK, ratings_per_task))
-    n_tiles, cores = n_bands * (n_bands + 1) // 2, pairs.sparkSession.sparkContext.defaultParallelism
-    n_shards = min(n_blocks, max(1, cores // n_tiles // 2, math.ceil(2 * sizes.sum(axis=1).max() / ratings_per_task)))
+    tiles = [tile for tile in combinations_with_replacement(range(n_bands), 2) if can_meet[tile]]
+    # Each shard sends a whole tile of totals, so there are no more of them than keep the cores busy.
+    useful = math.ceil(_TASKS_PER_CORE * pairs.sparkSession.sparkContext.defaultParallelism / max(1, len(tiles)))
+    wanted = max(1, useful // _TASKS_PER_CORE // 2, math.ceil(2 * sizes.sum(axis=1).max() / ratings_per_task))
+    n_shards = min(n_blocks, useful, wanted)
 
     placed = lookup(pairs, places, "movie_id", ["band", "slot"], "inner")
     entries = placed.selectExpr("user_id", "band", "slot", *([f"double({value}) AS value"] if value else []))
-    strips = ", ".join(f"{name}_{end} binary" for end in "xy" for name in _STRIPS)
+    columns = ", ".join(["block int", *(f"band{band} binary" for band in range(n_bands))])
+    strips = spill(apply_by_block([entries], n_blocks, lambda block, own: _strips(block, own, n_bands), columns))
 
-    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tile_shares(batches, can_meet)
-
-    blocks = group_by_block(entries, n_blocks)
-    shares = blocks.applyInArrow(cut_up, f"block int, band_x int, band_y int, {strips}")
+    def shares(rows: DataFrame, x: int, y: int) -> DataFrame:
+        return rows.selectExpr(f"{x} AS band_x", f"{y} AS band_y", f"band{x} AS strip_x", f"band{y} AS strip_y")
 
     sums = ["xy", "xx", "yy"] if value else []
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _tile_totals(batches, sums, sizes, needed, is_whole=n_shards == 1)
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for tile, own in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+            yield _tile_totals(tile, (row[2:] for row in own), sums, sizes, needed, is_whole=n_shards == 1)
 
-    work = f"(band_y * (band_y + 1L) div 2 + band_x) * {n_shards} + block % {n_shards}"
-    n_tasks = min(n_tiles * n_shards, n_blocks * n_bands)
     schema = ", ".join([*(f"{c} int" for c in _CELL), "n_common bigint", *(f"{name} double" for name in sums)])
-    totals = (
-        shares.selectExpr("*", f"{work} AS work", f"int(work % {n_tasks}) AS task")
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "work")
-        .applyInArrow(add_up, schema)
-    )
+    # Spark runs a union of nothing but single partitions as one task. The empty part keeps the tiles apart.
+    work = [*(shares(strips, *tile).coalesce(n_shards) for tile in tiles), shares(strips.where("block < 0"), 0, 0)]
+    totals = _union(work).mapInArrow(add_up, schema)
     if n_shards > 1:
         totals = totals.groupBy(*_CELL).agg(*named(**{name: f"sum({name})" for name in ["n_common", *sums]}))
     totals = totals.where(f"n_common >= {min_common}")
@@ -110,40 +109,47 @@ def _places(movies: DataFrame) -> Measured:
     return measure(movies, weight="n", side="coalesce(max(slot), 0) + 1")
 
 
-def _tile_shares(batches: Iterator[pa.RecordBatch], can_meet: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a block of users into one packed row per tile, with the strips of those who rated in both its bands."""
-    block = pa.Table.from_batches(batches)
-    band, user = flat(block["band"]), flat(block["user_id"])
-    slot, value = flat(block["slot"]), flat(block["value"]) if "value" in block.column_names else None
-    order = np.lexsort((user, band))
-    bands, starts = np.unique(band[order], return_index=True)
-    strips = {
-        number: (entries, *np.unique(user[entries], return_counts=True))
-        for number, entries in zip(bands, np.split(order, starts[1:]), strict=True)
-    }
-    for x, y in (tile for tile in combinations_with_replacement(bands, 2) if can_meet[tile]):
-        in_both = np.intersect1d(strips[x][1], strips[y][1], assume_unique=True)
-        if not in_both.size:
-            continue
-        row = {"block": flat(block["block"][:1]), "band_x": np.array([x]), "band_y": np.array([y])}
-        for end, (entries, users, sizes) in (("x", strips[x]), ("y", strips[y])):
-            wanted = np.isin(users, in_both, assume_unique=True)
-            chosen = entries[np.repeat(wanted, sizes)]
-            arrays = (sizes[wanted], slot[chosen], np.empty(0) if value is None else value[chosen])
-            for (name, kind), array in zip(_STRIPS.items(), arrays, strict=True):
-                row[f"{name}_{end}"] = [array.astype(kind).tobytes()]
-        yield pa.record_batch(row)
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """By halves, so that many parts don't make for as many ever longer plans."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
+
+
+def _strips(block: int, entries: pa.Table, n_bands: int) -> pa.Table:
+    """A block of users as one row, with each band's ratings in the order of their ``user``, a number in the block."""
+    band, (_, user) = flat(entries["band"]), numbered(entries["user_id"])
+    entries = entries.drop_columns(["user_id", "band"]).append_column("user", pa.array(user))
+    by_band = np.split(np.lexsort((user, band)), np.cumsum(np.bincount(band, minlength=n_bands))[:-1])
+    strips = {f"band{number}": [encode(entries.take(own))] for number, own in enumerate(by_band)}
+    return pa.table({"block": np.int32([block]), **strips})
+
+
+def _in_common(strips: Sequence[pa.Table]) -> Iterator[dict[str, np.ndarray]]:
+    """For the users in both strips: how many ratings each has, and end to end, their movies' slots and their values."""
+    users = [flat(strip["user"]) for strip in strips]
+    n_users = 1 + max(own.max(initial=0) for own in users)
+    sizes = [np.bincount(own, minlength=n_users) for own in users]
+    in_both = np.logical_and(*sizes)
+    for strip, own, counts in zip(strips, users, sizes, strict=True):
+        chosen = np.flatnonzero(in_both[own])
+        values = flat(strip["value"])[chosen] if "value" in strip.column_names else np.empty(0)
+        yield {"sizes": counts[in_both], "slots": flat(strip["slot"])[chosen], "values": values}
 
 
 def _tile_totals(
-    batches: Iterator[pa.RecordBatch], sums: list[str], sizes: np.ndarray, needed: np.ndarray, is_whole: bool
+    tile: tuple[int, int],
+    shares: Iterator[Sequence[pa.Scalar]],
+    sums: list[str],
+    sizes: np.ndarray,
+    needed: np.ndarray,
+    is_whole: bool,
 ) -> pa.RecordBatch:
-    """Add up one tile's packed rows, and return the cells that have, or with other shards may have, what is needed."""
-    side = sizes.shape[1]
+    """Add up one tile's strips, and return the cells that have, or with other shards may have, what is needed."""
+    (band_x, band_y), side = tile, sizes.shape[1]
     counts = np.zeros(side * side, dtype=np.int64)
     totals = {name: np.zeros(side * side) for name in sums}
-    for share in (row for batch in batches for row in batch.to_pylist()):
-        x, y = ({name: np.frombuffer(share[f"{name}_{end}"], kind) for name, kind in _STRIPS.items()} for end in "xy")
+    for share in shares:
+        x, y = _in_common([decode(strip) for strip in share])
         row_starts = x["slots"].astype(np.int64) * side
         for at_x, at_y in _meeting_positions(x["sizes"], y["sizes"], np.argsort(x["slots"])):
             cells = row_starts[at_x] + y["slots"][at_y]
@@ -153,16 +159,16 @@ def _tile_totals(
                 for name, product in (("xy", of_x * of_y), ("xx", of_x * of_x), ("yy", of_y * of_y)):
                     np.add.at(totals[name], cells, product)
     cells = np.flatnonzero(counts).astype(np.int32)
-    x, y = (share["band_x"], cells // side), (share["band_y"], cells % side)
+    x, y = (band_x, cells // side), (band_y, cells % side)
     most = counts[cells] if is_whole else np.minimum(sizes[x], sizes[y])
     cells = cells[most >= np.maximum(needed[x], needed[y])]
-    if share["band_x"] == share["band_y"]:
+    if band_x == band_y:
         cells = cells[cells // side < cells % side]
     return pa.record_batch(
         {
-            "band_x": np.full_like(cells, share["band_x"]),
+            "band_x": np.full_like(cells, band_x),
             "slot_x": cells // side,
-            "band_y": np.full_like(cells, share["band_y"]),
+            "band_y": np.full_like(cells, band_y),
             "slot_y": cells % side,
             "n_common": counts[cells],
             **{name: total[cells] for name, total in totals.items()},

@@ -1,26 +1,33 @@
 """One row per user and movie, with each user's rows in one task."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.operators.bundles import aggregate, apply_by_block
+from halfstar.operators.bundles import aggregate, apply_by_block, with_user_columns
 from halfstar.runtime.scratch import spill_bucketed
 from halfstar.sources.schemas import PAIR
 
 
-def pair_means(ratings: DataFrame, n_blocks: int, greatest: Sequence[str] = ()) -> DataFrame:
-    """Each pair's ``n_ratings``, its mean ``rating`` and its ``greatest`` value of some columns, in blocks of users."""
+def pair_means(
+    ratings: DataFrame, n_blocks: int, greatest: Sequence[str] = (), users: DataFrame | None = None
+) -> DataFrame:
+    """Each pair's ``n_ratings``, its mean ``rating`` and its ``greatest`` value of some columns, in blocks of users.
+
+    The columns of ``users``, which has one row per ``user_id``, are added on the way.
+    """
     how = {"n_ratings": "sum", "total": "sum", **dict.fromkeys(greatest, "max")}
     rows = ratings.selectExpr(*PAIR, "1L AS n_ratings", "double(rating) AS total", *greatest)
+    tables = [rows] if users is None else [rows, users]
 
-    def merge(_: int, own: pa.Table) -> pa.Table:
-        return aggregate(own, PAIR, **how)
+    def merge(_: int, own: pa.Table, *extras: pa.Table) -> pa.Table:
+        return reduce(with_user_columns, extras, aggregate(own, PAIR, **how))
 
-    pairs = apply_by_block([rows], n_blocks, merge, ", ".join(map(" ".join, rows.dtypes)), ["n_ratings", "total"])
-    return pairs.selectExpr(*PAIR, "n_ratings", "total / n_ratings AS rating", *greatest)
+    schema = ", ".join(dict.fromkeys(" ".join(column) for table in tables for column in table.dtypes))
+    pairs = apply_by_block(tables, n_blocks, merge, schema, ["n_ratings", "total"])
+    return pairs.selectExpr("* EXCEPT (total)", "total / n_ratings AS rating")
 
 
 def by_user(n_blocks: int) -> Callable[[DataFrame], DataFrame]:

@@ -103,3 +103,7 @@ def test_user_factors_are_saved_from_their_blocks(spark, crowd, block_per_core,
     assert sum(stage.shuffleWriteRecords() for stage in stages) <= N_MOVIES
     found = factor_table(output, "user").read(only=model.users.select("user_id"))
     assert rows(found) == rows(model.users.df)
+
+
+def test_neighbour_predictions_meet_the_residuals_in_blocks(run):
+    assert per_rating(run("neighbour_predictions")) < 75
