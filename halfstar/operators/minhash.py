@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import named
 from halfstar.operators.arrays import flat, lengths
-from halfstar.operators.lookup import shuffle_partitions
+from halfstar.operators.blocks import count_blocks
+from halfstar.operators.bundles import aggregate, apply_by_block
 from halfstar.operators.ranking import top_k, with_position
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import spill
@@ -25,6 +25,8 @@ MAX_ORDERS = 1000
 RUN_LENGTH = 400
 MIN_QUALITY = 0.9
 N_PROBES = 128
+BYTES_PER_TASK = 64 << 20
+_CANDIDATE_BYTES = 64
 _HASHES_PER_ORDER = 3
 _USERS_AT_ONCE = 1024
 _MOVIES_AT_ONCE = 8192
@@ -46,8 +48,9 @@ def similar_users(
     follows the data: a few probe users are compared with everyone, and ``orders`` more are tried until the probes'
     lists reach ``min_quality`` times the summed similarity of their true ones.
     """
-    users = ratings.groupBy("user_id").agg(*named(movies="collect_set(movie_id)"))
-    active = measure(users.where(f"size(movies) >= {min_movies}"), store=spill)
+    active = measure(_movie_sets(ratings).where(f"size(movies) >= {min_movies}"), store=spill)
+    n_bytes = orders * max(active.n_bytes, active.n_rows * k * _CANDIDATE_BYTES)
+    n_tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_TASK))
     probes = active.df.orderBy(F.expr(f"xxhash64(user_id, {seed})")).limit(N_PROBES).toArrow()
 
     def with_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,15 +66,26 @@ def similar_users(
     wanted = min_quality * best_of(active.df.mapInArrow(with_probes, _NEIGHBOURS)).totals["probed"]
     best = None
     for first in range(0, MAX_ORDERS, orders):
-        found = _compare_runs(active, range(first, first + orders), run_length, k, seed)
+        found = _compare_runs(active, range(first, first + orders), run_length, k, seed, n_tasks)
         found = found.unionByName(best.df.drop("place")) if best else found
-        best = best_of(found.repartition("user_id").distinct())
+        best = best_of(found.repartition(n_tasks, "user_id").distinct())
         if best.totals["probed"] >= wanted:
             return best.df.select("user_id", "place", "neighbour_id", "jaccard")
     raise ArithmeticError(f"the lists did not reach a quality of {min_quality} in {MAX_ORDERS} orders")
 
 
-def _compare_runs(users: Measured, orders: range, run_length: int, k: int, seed: int) -> DataFrame:
+def _movie_sets(ratings: DataFrame) -> DataFrame:
+    """Each user's distinct ``movies``."""
+
+    def collect(_: int, own: pa.Table) -> pa.Table:
+        return aggregate(own, ["user_id"], movies="distinct")
+
+    rows, kinds = ratings.selectExpr("user_id", "movie_id AS movies", "1L AS n"), dict(ratings.dtypes)
+    schema = f"user_id {kinds['user_id']}, movies array<{kinds['movie_id']}>"
+    return apply_by_block([rows], count_blocks(rows.sparkSession, rows.count()), collect, schema, ["n"])
+
+
+def _compare_runs(users: Measured, orders: range, run_length: int, k: int, seed: int, n_tasks: int) -> DataFrame:
     """Each user's best ``k`` in their run of each order. Runs are cut by position, whatever the partitioning."""
 
     def signature(order: int) -> str:
@@ -81,10 +95,11 @@ def _compare_runs(users: Measured, orders: range, run_length: int, k: int, seed:
     signatures = f"stack({len(orders)}, {', '.join(f'{i}, {signature(i)}' for i in orders)}) AS (ordering, signature)"
     entries = spill(users.df.selectExpr("user_id", signatures).selectExpr("*", "xxhash64(user_id, ordering) AS luck"))
     n_runs = math.ceil(users.n_rows / run_length)
-    runs = with_position(entries, ["ordering", "signature", "luck", "user_id"]).selectExpr(
+    runs = with_position(entries, ["ordering", "signature", "luck", "user_id"], n_tasks).selectExpr(
         "user_id", f"cast(position AS decimal(19)) * {n_runs} div {max(users.n_rows, 1)} AS run"
     )
-    members = runs.join(users.df, "user_id").repartition(shuffle_partitions(runs.sparkSession), "run")
+    runs, sets = (df.repartition(n_tasks, "user_id") for df in (runs, users.df))
+    members = runs.join(sets, "user_id").repartition(n_tasks, "run")
     return members.groupBy("run").applyInArrow(lambda run: _nearest(run, run, k), _NEIGHBOURS)
 
 

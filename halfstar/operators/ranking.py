@@ -31,9 +31,10 @@ def top_k(df: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
     return placed.where(f"place <= {k}")
 
 
-def with_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Add each row's ``position``, from 0, in an order without ties. Only the partitions' sizes meet in one task."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = df.repartitionByRange(n_tasks, *order) if n_tasks else df.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     numbered = spill(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"))
     parts = numbered.groupBy("_part").agg(*named(n="count(1)", first="min(_id)"))
     shifts = measure(parts.selectExpr("_part", "n", "sum(n) OVER (ORDER BY _part) - n - first AS _shift"), weight="n")

@@ -9,6 +9,7 @@ import pytest
 from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, factor_table
 from halfstar.operators.bundles import apply_by_block
+from halfstar.operators.minhash import similar_users
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_valid_ratings
 from halfstar.statements import statements
@@ -107,3 +108,19 @@ def test_user_factors_are_saved_from_their_blocks(spark, crowd, block_per_core,
 
 def test_neighbour_predictions_meet_the_residuals_in_blocks(run):
     assert per_rating(run("neighbour_predictions")) < 75
+
+
+def most_shuffled_to_a_task(stages: list) -> float:
+    return max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in stages)
+
+
+def test_similar_users_take_more_tasks_rather_than_larger_ones(spark, crowd, monkeypatch):
+    ratings, found = read_valid_ratings(spark, crowd), []
+
+    def search() -> None:
+        found.append(rows(similar_users(ratings, k=5, min_movies=5, seed=1, min_quality=0, orders=2, run_length=50)))
+
+    with_large_tasks = most_shuffled_to_a_task(stages_of(spark, search))
+    n_bytes = 1_000_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("halfstar.operators.minhash.BYTES_PER_TASK", n_bytes)
+    assert most_shuffled_to_a_task(stages_of(spark, search)) < with_large_tasks / 2 and found[0] == found[1]
