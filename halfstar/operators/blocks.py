@@ -27,6 +27,8 @@ from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
 
 PAIRS_PER_BLOCK = 1_000_000
+# Where a user has a bias and no vector, a block can hold more.
+RATINGS_PER_BLOCK = 2_000_000
 _SMALLEST_BLOCK_SHARE = 0.03
 _ENTRIES_AT_ONCE = 2048
 

@@ -9,10 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from halfstar.functions.literals import named, sql_number
-from halfstar.operators.lookup import lookup
+from halfstar.operators.arrays import flat, grouped, numbered
+from halfstar.operators.blocks import RATINGS_PER_BLOCK, count_blocks
+from halfstar.operators.bundles import apply_by_block
+from halfstar.operators.lookup import broadcast_limit, lookup
 from halfstar.runtime.measured import ROWS_PER_TASK, Measured, measure
 from halfstar.runtime.scratch import checkpoint
 
@@ -60,6 +66,25 @@ class Residuals:
         cells = self.rows.groupBy(*keys).agg(*named(**{column: f"sum({column})" for column in ("n", *self.sums)}))
         return Residuals(cells, tuple(keys), self.sums)
 
+    def pooled_minus_users(self, effect: Measured, keys: Sequence[str]) -> Residuals:
+        """``minus`` the user effect of these very rows and then ``pooled``, in one step over blocks of users."""
+        sums, left = self.sums, tuple(f"r{i}" for i in range(len(self.sums)))
+        additive = ["n", *dict.fromkeys(sums)]
+
+        def take_out(_: int, rows: pa.Table, users: pa.Table) -> pa.Table:
+            cell, member = grouped((numbered(rows[key])[1] for key in keys), rows.num_rows)
+            places, n = pc.index_in(rows["user_id"], value_set=users["user_id"].combine_chunks()), flat(rows["n"])
+            cells = {key: rows[key].take(member) for key in keys} | {"n": np.bincount(cell, n).astype(np.int64)}
+            for i, column in enumerate(sums):
+                biases = flat(users[f"b{i}"].take(places).fill_null(0))
+                cells[left[i]] = np.bincount(cell, flat(rows[column].fill_null(0)) - n * biases)
+            return pa.table(cells)
+
+        kinds, sides = dict(self.rows.dtypes), [self.rows.select("user_id", *keys, *additive), effect.df.drop("n")]
+        schema = ", ".join([*(f"{key} {kinds[key]}" for key in keys), "n bigint", *(f"{r} double" for r in left)])
+        n_blocks = count_blocks(self.rows.sparkSession, effect.totals["weight_sum"], RATINGS_PER_BLOCK)
+        return Residuals(apply_by_block(sides, n_blocks, take_out, schema, additive), tuple(keys), left).pooled(keys)
+
     def stored(self) -> Residuals:
         return replace(self, rows=checkpoint(self.rows))
 
@@ -91,6 +116,14 @@ class FittedEffects:
             left = left.minus(self.tables[key], [key])
         return left
 
+    def pooled_residuals(self, train: DataFrame, keys: Sequence[str]) -> Residuals:
+        """The ``residuals`` of the rows fitted on, added up by further keys."""
+        others = dict(self.tables)
+        users = others.pop("user_id", None)
+        if not self.n or users is None or users.n_bytes <= broadcast_limit(train.sparkSession):
+            return self.residuals(train, keep=keys).pooled(keys)
+        return replace(self, tables=others).residuals(train, keep=["user_id", *keys]).pooled_minus_users(users, keys)
+
 
 def fit_effects(
     train: DataFrame, keys: Sequence[str], variants: Sequence[Sequence[float]], movies: Measured | None = None
@@ -129,9 +162,9 @@ def _cells(train: DataFrame, fitted: FittedEffects, keys: Sequence[str], movies:
     """What the fitted effects leave, added up as far as the effects of ``keys`` allow."""
     own = [key for key in keys if key in train.columns]
     if len(own) == len(keys):
-        return fitted.residuals(train, keep=keys).pooled(keys)
+        return fitted.pooled_residuals(train, keys)
     by_row = replace(fitted, tables={key: table for key, table in fitted.tables.items() if key != "movie_id"})
-    cells = by_row.residuals(train, keep=["movie_id", *own]).pooled(["movie_id", *own])
+    cells = by_row.pooled_residuals(train, ["movie_id", *own])
     if "movie_id" in fitted.tables:
         cells = cells.minus(fitted.tables["movie_id"], ["movie_id"])
     described = lookup(cells.rows, movies, "movie_id", [key for key in keys if key not in own])
@@ -142,10 +175,11 @@ def _fit_on_cells(cells: Residuals, lambdas: Mapping[str, Sequence[float]]) -> d
     """The effects in turn, from the stored cells.
 
     While their sums are few enough for one task, working an effect out where it is used costs less than storing it, and
-    their size bounds its own.
+    their size bounds its own. If that bound rules out a broadcast, the effect is stored to learn its true size.
     """
     stored, tables = measure(cells.rows), {}
-    is_cheap = stored.n_rows * len(cells.sums) < ROWS_PER_TASK
+    is_small = stored.n_bytes <= broadcast_limit(stored.df.sparkSession)
+    is_cheap = is_small and stored.n_rows * len(cells.sums) < ROWS_PER_TASK
     left = replace(cells, rows=stored.gathered() if is_cheap else stored.df)
     for key, own in lambdas.items():
         tables[key] = replace(stored, df=left.biases([key], own)) if is_cheap else left.effect([key], own)

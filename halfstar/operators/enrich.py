@@ -50,9 +50,10 @@ def attach_movies(rows: DataFrame, features: Measured) -> DataFrame:
     return with_age(known.withColumn("num_ratings_movie", F.expr("coalesce(num_ratings_movie, 0)")))
 
 
-def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The eleven-column table, one row per rating."""
-    return attach_movies(ratings, movie_features(ratings, movies)).selectExpr(*ENRICHED_COLUMNS)
+def enrich(ratings: DataFrame, movies: DataFrame | Measured) -> DataFrame:
+    """The eleven-column table, one row per rating. ``movies`` is the catalog, or its ``movie_features``."""
+    features = movies if isinstance(movies, Measured) else movie_features(ratings, movies)
+    return attach_movies(ratings, features).selectExpr(*ENRICHED_COLUMNS)
 
 
 def with_group_count(rows: DataFrame, key: str, name: str, counts: Measured | None = None) -> DataFrame:

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import named
 from halfstar.functions.vectors import vector_sum_sql
 from halfstar.operators.arrays import flat, grouped, numbered, to_lists, to_matrix
-from halfstar.operators.blocks import count_blocks, held_in_place, visit
+from halfstar.operators.blocks import RATINGS_PER_BLOCK, count_blocks, held_in_place, visit
 from halfstar.operators.bundles import apply_by_block, decode, encode, with_user_columns
 from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import Measured, measure
 
-RATINGS_PER_BLOCK = 2_000_000
 _USER = "user_id"
 _PACKED = "block int, sizes array<double>, totals array<double>, labels array<string>, cells binary, entries binary"
 

@@ -17,7 +17,7 @@ from halfstar.functions.movies import release_year
 from halfstar.functions.ratings import on_scale
 from halfstar.models.bias import BiasModel
 from halfstar.operators.changes import PAIR_COLUMNS, rating_changes, standing_history
-from halfstar.operators.enrich import ENRICHED_COLUMNS, enrich, with_age
+from halfstar.operators.enrich import ENRICHED_COLUMNS, enrich, movie_features, with_age
 from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import lookup
 from halfstar.operators.summaries import count_by, side_by_side
@@ -217,7 +217,9 @@ def refresh_bias_model(
             feed = read_table(spark, data_dir, "rating_events").where(is_valid_rate())
             rates = feed.select("event_id", *RATINGS.names).distinct().drop("event_id")
             ratings = ratings.unionByName(checkpoint(rates))
-        return BiasModel.fit(enrich(ratings, read_table(spark, data_dir, "movies")).where(on_scale()), lam=lam)
+        movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
+        valid = enrich(ratings, movies).where(on_scale())
+        return BiasModel.fit(valid.drop("genres", "num_ratings_movie"), lam=lam, movies=movies)
 
     inputs = {"history": {**fingerprint_tables(spark, data_dir, "ratings", "movies"), "lam": lam}}
     inputs[version] = inputs["history"] | fingerprint_tables(spark, data_dir, "rating_events")

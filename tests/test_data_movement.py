@@ -124,3 +124,7 @@ def test_similar_users_take_more_tasks_rather_than_larger_ones(spark, crowd, mon
     n_bytes = 1_000_000 // spark.sparkContext.defaultParallelism
     monkeypatch.setattr("halfstar.operators.minhash.BYTES_PER_TASK", n_bytes)
     assert most_shuffled_to_a_task(stages_of(spark, search)) < with_large_tasks / 2 and found[0] == found[1]
+
+
+def test_a_fit_takes_the_user_biases_out_in_blocks(run):
+    assert per_rating(run("refresh_bias_model")) < 40
