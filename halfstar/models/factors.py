@@ -23,14 +23,14 @@ from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
 from halfstar.functions.vectors import dot_sql, vector_sum_sql
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
-from halfstar.operators.arrays import flat, to_batch, to_matrix
+from halfstar.operators.arrays import flat, lengths, to_batch, to_matrix
 from halfstar.operators.blocks import Block, UserBlocks, count_blocks, user_blocks
 from halfstar.operators.keyed import KeyedTable
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import broadcast_limit, lookup
 from halfstar.operators.pairs import pair_means
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import spill
+from halfstar.runtime.scratch import checkpoint, spill
 from halfstar.settings import MAX_PASSES, MID_RATING, SEED
 from halfstar.sources.output import OutputFolder, Write
 
@@ -138,25 +138,51 @@ def describe(settings: Factorisation, df: DataFrame, key: str) -> DataFrame:
     return df.select(key, "evidence").mapInArrow(solve, f"{key} bigint, {_DESCRIPTION}")
 
 
-def absorb(settings: Factorisation, pairs: DataFrame, key: str, known: DataFrame, partners: Measured) -> DataFrame:
-    """Describe anew each user or movie (``key``) of some new pairs, adding them to its ``known`` evidence.
+def absorb(
+    settings: Factorisation, pairs: DataFrame, users: DataFrame, movies: Measured, n_buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Describe anew the users of some new pairs given the movies, and then their movies given those users.
 
-    ``pairs`` has both ids and the ``centred`` rating, and ``partners`` the other side's evidence.
+    ``pairs`` has both ids and the ``centred`` rating, and adds to the known evidence of its ``users`` and ``movies``.
+    A user's evidence is far larger than their pairs. So the pairs go to the ``n_buckets`` in which the users are
+    stored, and the described users stay there.
     """
 
+    def told(evidence: np.ndarray, n_copies: int | np.ndarray, centred: pa.Array) -> np.ndarray:
+        fixed, per_star = (np.repeat(part, n_copies, axis=0) for part in settings.testimony(evidence))
+        return _with_ratings(fixed, per_star * flat(centred)[:, None])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, of_movies = lengths(batch["centred"]), flat(batch["of_movies"]).reshape(-1, settings.width)
+            news = np.add.reduceat(told(of_movies, 1, batch["centred"]), np.cumsum(sizes) - sizes)
+            described = settings.description(to_matrix(batch["evidence"]) + news)
+            columns = to_batch({"user_id": flat(batch["user_id"]), **described})
+            yield columns.append_column("movies", batch["movies"]).append_column("centred", batch["centred"])
+
     def testify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fixed, per_star = settings.testimony(to_matrix(batch["evidence"]))
-            evidence = _with_ratings(fixed, per_star * flat(batch["centred"])[:, None])
-            yield to_batch({key: flat(batch[key]), "evidence": evidence})
-
-    news = (
-        lookup(pairs, partners, "movie_id" if key == "user_id" else "user_id", ["evidence"])
-        .selectExpr(key, "centred", f"coalesce(evidence, array_repeat(0D, {settings.width})) AS evidence")
-        .mapInArrow(testify, f"{key} bigint, evidence array<double>")
+            evidence = told(to_matrix(batch["evidence"]), lengths(batch["centred"]), batch["centred"])
+            yield to_batch({"movie_id": flat(batch["movies"]), "evidence": evidence})
+
+    spark, known = pairs.sparkSession, f"coalesce(evidence, array_repeat(0D, {settings.width})) AS evidence"
+    if movies.n_bytes <= broadcast_limit(spark):
+        dealt = lookup(pairs.repartition(n_buckets, "user_id"), movies, "movie_id", ["evidence"])
+    else:
+        dealt = lookup(pairs, movies, "movie_id", ["evidence"]).repartition(n_buckets, "user_id")
+    lists = ("rated.movie_id AS movies", "rated.centred AS centred", "flatten(rated.evidence) AS of_movies")
+    solved = checkpoint(
+        dealt.groupBy("user_id")
+        .agg(*named(rated=f"collect_list(struct(movie_id, centred, {known}))"))
+        .join(users.select("user_id", "evidence"), "user_id", "left")
+        .selectExpr("user_id", known, *lists)
+        .mapInArrow(solve, f"user_id bigint, {_DESCRIPTION}, movies array<bigint>, centred array<double>")
     )
-    everything = news.unionByName(known.select(key, "evidence")).groupBy(key)
-    return describe(settings, everything.agg(*named(evidence=vector_sum_sql("evidence", settings.width))), key)
+    witnesses = solved.select("evidence", "movies", "centred").coalesce(spark.sparkContext.defaultParallelism)
+    news = witnesses.mapInArrow(testify, "movie_id bigint, evidence array<double>")
+    everything = news.unionByName(movies.df.select("movie_id", "evidence")).groupBy("movie_id")
+    summed = everything.agg(*named(evidence=vector_sum_sql("evidence", settings.width)))
+    return solved.drop("movies", "centred"), describe(settings, summed, "movie_id")
 
 
 def _alternate(settings: Factorisation, blocks: UserBlocks, evidence: DataFrame, tolerance: float) -> DataFrame:

@@ -34,6 +34,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.output.parts(self.name))
 
+    def n_buckets(self) -> int:
+        return self.output.existing_parts(self.name)[0].n_buckets
+
     def read(self, only: Measured | None = None, lasting: str = "true") -> DataFrame:
         """The standing rows: all, or those that match ``only`` in the key columns that it has.
 
@@ -68,8 +71,11 @@ class KeyedTable:
         n_buckets = dealt_into if is_dealt else self._buckets_for(about_rows)
         return Write(rows, weight=weight, bucket_by=tuple(self.keys), n_buckets=n_buckets, is_dealt=is_dealt)
 
-    def upsert(self, rows: DataFrame) -> Write:
-        """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``."""
+    def upsert(self, rows: DataFrame, is_dealt: bool = False) -> Write:
+        """The write that puts ``rows`` in place of the stored rows with their keys; pass it to ``publish``.
+
+        ``is_dealt`` says that they already lie in a task for each of the table's buckets.
+        """
         parts = self.output.parts(self.name)
         if not parts:
             return self.replace(rows)
@@ -84,7 +90,8 @@ class KeyedTable:
         if merged := parts[n_kept:]:
             everything = changes.unionByName(self.output.load(merged).df, allowMissingColumns=True)
             changes = self._standing(everything).selectExpr("* EXCEPT (_version)", f"{n_kept} AS _version")
-        return Write(changes, append=True, supersedes=len(merged), bucket_by=tuple(self.keys), n_buckets=n_buckets)
+        layout = {"bucket_by": tuple(self.keys), "n_buckets": n_buckets, "is_dealt": is_dealt and not merged}
+        return Write(changes, append=True, supersedes=len(merged), **layout)
 
     def _buckets_for(self, n_rows: int) -> int:
         """At least one per shuffle partition, and no more than the session allows."""

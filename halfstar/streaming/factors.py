@@ -9,8 +9,8 @@ from halfstar.functions.events import is_valid_rate
 from halfstar.functions.literals import named, sql_number
 from halfstar.models.factors import FIT_TOLERANCE, FactorModel, absorb, factor_table
 from halfstar.operators.lookup import key_counts
-from halfstar.runtime.measured import Measured, measure
-from halfstar.runtime.parallel import map_concurrently
+from halfstar.runtime.measured import measure
+from halfstar.runtime.parallel import run_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import SEED
 from halfstar.sources.output import OutputFolder
@@ -28,17 +28,15 @@ def start_factor_updates(events: DataFrame, output: OutputFolder, interval: str
     model = FactorModel.load(output)
 
     def tables_of(rates: DataFrame) -> Tables:
-        def stored(entity: str) -> Measured:
-            return measure(factor_table(output, entity).read(only=key_counts(rates, [f"{entity}_id"])))
-
-        known_users, known_movies = map_concurrently(output.spark, stored, ["user", "movie"])
+        of_users, of_movies = factor_table(output, "user"), factor_table(output, "movie")
+        known_users, known_movies = run_concurrently(
+            output.spark,
+            lambda: of_users.read(only=key_counts(rates, ["user_id"])),
+            lambda: measure(of_movies.read(only=key_counts(rates, ["movie_id"]))),
+        )
         pairs = rates.groupBy("user_id", "movie_id").agg(*named(centred=f"avg(rating) - {sql_number(model.mu)}"))
-        users = measure(absorb(model.settings, pairs, "user_id", known_users.df, known_movies))
-        movies = absorb(model.settings, pairs, "movie_id", known_movies.df, users)
-        return {
-            "user_factors": factor_table(output, "user").upsert(users.df),
-            "movie_factors": factor_table(output, "movie").upsert(movies),
-        }
+        users, movies = absorb(model.settings, pairs, known_users, known_movies, of_users.n_buckets())
+        return {"user_factors": of_users.upsert(users, is_dealt=True), "movie_factors": of_movies.upsert(movies)}
 
     return publish_batches(events.where(is_valid_rate()), output, without_redeliveries(output, tables_of), interval)
 

@@ -1,5 +1,6 @@
 """What jobs shuffle, spill and write for each rating, once the users are too many to broadcast."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -7,13 +8,13 @@ import pyarrow as pa
 import pytest
 
 from halfstar.jobs import find_jobs
-from halfstar.models.factors import FactorModel, Factorisation, factor_table
+from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
 from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.minhash import similar_users
 from halfstar.sources.output import OutputFolder
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.statements import statements
-from tests.datasets import write_tables
+from tests.datasets import event, write_tables
 from tests.support import assert_same_rows, rows, run_sql, stages_of
 
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 5_000, 40
@@ -128,3 +129,23 @@ def test_similar_users_take_more_tasks_rather_than_larger_ones(spark, crowd, mon
 
 def test_a_fit_takes_the_user_biases_out_in_blocks(run):
     assert per_rating(run("refresh_bias_model")) < 40
+
+
+def test_factor_updates_leave_the_users_evidence_in_its_buckets(spark, block_per_core, tmp_path):
+    draw = np.random.default_rng(4)
+    users, movies, stars = np.arange(9000) // 3, draw.integers(N_MOVIES, size=9000), draw.uniform(1, 5, 9000)
+    ratings = list(zip(users.tolist(), movies.tolist(), stars.tolist(), [0] * 9000, strict=True))
+    feed = [event(user, user, user % N_MOVIES, 4.0, user) for user in range(1000, 3100)]
+    data, output = write_tables(tmp_path / "data", ratings=ratings, rating_events=feed), OutputFolder(spark)
+    model = FactorModel.fit(read_valid_ratings(spark, data), tolerance=1)
+    model.save(output)
+    stored = factor_table(output, "user")
+    pairs = read_table(spark, data, "rating_events").selectExpr("user_id", "movie_id", "rating - 3 AS centred")
+
+    def update() -> None:
+        described, _ = absorb(model.settings, pairs, stored.read(), model.movies, stored.n_buckets())
+        output.publish("batch", user_factors=stored.upsert(described, is_dealt=True))
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages_of(spark, update)) < 50 * len(feed)
+    expected = Counter(dict(rows(model.users.df.select("user_id", "n")))) + Counter(range(1000, 3100))
+    assert rows(stored.read().select("user_id", "n")) == sorted(expected.items())
