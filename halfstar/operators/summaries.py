@@ -1,14 +1,19 @@
 """Counts, means and profiles. Every aggregate here is combined on the map side."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from halfstar.functions.literals import named
+from halfstar.operators.bundles import aggregate
 from halfstar.operators.lookup import key_counts
 
+VALUES_PER_TASK = 1_000_000
+
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:
     """The number of rows ``n`` per key."""
@@ -41,15 +46,38 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*keys).agg(*named(**{c: f"max({c})" for c in stacked.columns if c not in keys}))
 
 
-def profile(df: DataFrame, weight: str = "1") -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct values (null counting as one) and range, all from one pass.
+def profile(df: DataFrame, weight: str = "1", many_valued: Sequence[str] = (), about_rows: int = 0) -> DataFrame:
+    """Per column: type, rows, nulls, exact distinct values (null counting as one) and range.
 
-    Each row counts as often as the SQL ``weight`` says.
+    Each row counts as often as the SQL ``weight`` says. One pass serves all columns but the ``many_valued``, whose
+    distinct values grow with the table. Each of those is counted in enough tasks for ``about_rows`` values.
     """
-    names = [f"`{name}`" for name in df.columns]
-    counted = {f"_is_{i}": f"grouping({name}) = 0" for i, name in enumerate(names)}
-    by_value = df.selectExpr("*", f"{weight} AS _weight").groupingSets([[name] for name in names], *names)
-    values = by_value.agg(*named(_n="sum(_weight)", **counted))
+    weighted, parts = df.selectExpr("*", f"{weight} AS _weight"), []
+    if few := [column for column in df.schema if column.name not in many_valued]:
+        names = [f"`{column.name}`" for column in few]
+        counted = {f"_is_{i}": f"grouping({name}) = 0" for i, name in enumerate(names)}
+        by_value = weighted.groupingSets([[name] for name in names], *names)
+        parts.append(_describe(by_value.agg(*named(_n="sum(_weight)", **counted)), few))
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(about_rows / VALUES_PER_TASK))
+    parts += [_describe(_value_counts(weighted, name, n_tasks), [df.schema[name]]) for name in many_valued]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _value_counts(weighted: DataFrame, name: str, n_tasks: int) -> DataFrame:
+    """The map side combines each batch alone, which tames a hot value without holding all of a file's values."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from aggregate(pa.table(batch), [name], _weight="sum").to_batches()
+
+    rows = weighted.selectExpr(f"`{name}`", "_weight + 0L AS _weight")
+    by_value = rows.mapInArrow(combine, rows.schema).repartition(n_tasks, f"`{name}`").groupBy(f"`{name}`")
+    return by_value.agg(*named(_n="sum(_weight)", _is_0="true"))
+
+
+def _describe(values: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """The profile, from a row for each value of the i-th column that has ``_is_<i>`` set and its count in ``_n``."""
+    names = [f"`{column.name}`" for column in columns]
 
     def describe(i: int, column: StructField) -> str:
         kind = "number" if isinstance(column.dataType, NumericType) else "text"
@@ -65,7 +93,7 @@ def profile(df: DataFrame, weight: str = "1") -> DataFrame:
         )
         return f"struct({', '.join(fields)})"
 
-    described = ", ".join(describe(i, column) for i, column in enumerate(df.schema))
+    described = ", ".join(describe(i, column) for i, column in enumerate(columns))
     return values.selectExpr(f"array({described}) AS columns").selectExpr("inline(columns)")
 
 

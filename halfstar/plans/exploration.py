@@ -19,6 +19,8 @@ from halfstar.sources.output import OutputFolder, write_report
 from halfstar.sources.tables import read_table
 
 ACTIVITY_BINS = 30
+# The catalog and the calendar bound the values of all other columns.
+MANY_VALUED = ("user_id", "ts")
 
 
 def _activity_histograms(ratings: DataFrame, bins: int = ACTIVITY_BINS) -> DataFrame:
@@ -60,7 +62,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
     movies = movie_features(ratings, read_table(spark, data_dir, "movies"))
     of_movies = profile(movies.df.where("num_ratings_movie > 0"), weight="num_ratings_movie")
-    return profile(attach_movies(ratings, movies).drop(*movies.df.columns)).unionByName(of_movies)
+    rows = attach_movies(ratings, movies).drop(*movies.df.columns)
+    return profile(rows, many_valued=MANY_VALUED, about_rows=movies.totals["weight_sum"]).unionByName(of_movies)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,8 @@ def exploration_report(
     rows = splits.development
 
     def shape() -> dict[str, DataFrame]:
-        return {"dataset_dimensions": describe_splits(splits), "column_profile": profile(rows)}
+        columns = profile(rows, many_valued=MANY_VALUED, about_rows=splits.sizes["train"] + splits.sizes["test"])
+        return {"dataset_dimensions": describe_splits(splits), "column_profile": columns}
 
     def distributions() -> dict[str, DataFrame]:
         return {"rating_distribution": value_shares(rows, "rating"), "activity_histograms": _activity_histograms(rows)}

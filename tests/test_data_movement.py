@@ -11,6 +11,7 @@ from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
 from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.minhash import similar_users
+from halfstar.operators.summaries import profile
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.statements import statements
@@ -149,3 +150,11 @@ def test_factor_updates_leave_the_users_evidence_in_its_buckets(spark, block_per
     assert sum(stage.shuffleWriteBytes() for stage in stages_of(spark, update)) < 50 * len(feed)
     expected = Counter(dict(rows(model.users.df.select("user_id", "n")))) + Counter(range(1000, 3100))
     assert rows(stored.read().select("user_id", "n")) == sorted(expected.items())
+
+
+def test_a_column_of_many_values_is_profiled_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.summaries.VALUES_PER_TASK", 500)
+    df = spark.range(0, 12_000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS ts", "string(id % 7) AS genres")
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows(profile(df, many_valued=["ts"], about_rows=12_000))))
+    assert found == rows(profile(df)) and most_shuffled_to_a_task(stages) < 500
