@@ -12,7 +12,7 @@ from halfstar.operators.enrich import movie_features, with_group_count
 from halfstar.operators.lookup import key_counts
 from halfstar.operators.selection import order_statistics
 from halfstar.operators.summaries import side_by_side
-from halfstar.plans.study import MODEL_COLUMNS, Study
+from halfstar.plans.study import MODEL_COLUMNS, SPLIT_COLUMNS, Study
 from halfstar.runtime.measured import measure
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import checkpoint, frees_scratch, spill
@@ -162,16 +162,16 @@ def train_only_popularity(
     spark: SparkSession, data_dir: str, lam: float = LAMBDA, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Measure whether counting popularity before the split, held-out rows included, flatters the model."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
+    study = Study.read(spark, data_dir, seed, splits_dir, SPLIT_COLUMNS)
+    train, held_out = study.bare_train, study.splits.labelled(["test", "validation"])
 
     def errors(counted_on: str) -> dict:
-        sides = splits.train, splits.labelled(["test", "validation"])
+        movies = study.movies
         if counted_on == "train":
-            counts = key_counts(splits.train, ["movie_id"])
-            sides = (with_group_count(rows, "movie_id", "num_ratings_movie", counts) for rows in sides)
-        train, held_out = sides
-        model = BiasModel.fit(train, lam=lam)
-        by_split = model.predict(held_out).groupBy("split").agg(*named(rmse=rmse_sql())).collect()
+            recounted = with_group_count(movies.df, "movie_id", "num_ratings_movie", key_counts(train, ["movie_id"]))
+            movies = measure(recounted, weight="num_ratings_movie")
+        model = BiasModel.fit(train, lam=lam, movies=movies)
+        by_split = model.predict(held_out, movies=movies).groupBy("split").agg(*named(rmse=rmse_sql())).collect()
         return {
             "counted_on": counted_on,
             "n_popularity_keys": model.tables["popularity"].df.count(),

@@ -158,3 +158,7 @@ def test_a_column_of_many_values_is_profiled_in_tasks_of_bounded_size(spark, mon
     found = []
     stages = stages_of(spark, lambda: found.extend(rows(profile(df, many_valued=["ts"], about_rows=12_000))))
     assert found == rows(profile(df)) and most_shuffled_to_a_task(stages) < 500
+
+
+def test_popularity_is_recounted_per_movie_and_not_carried_by_the_ratings(run):
+    assert per_rating(run("train_only_popularity")) < 55
