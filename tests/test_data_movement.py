@@ -10,9 +10,12 @@ import pytest
 from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
 from halfstar.operators.bundles import apply_by_block
+from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.minhash import similar_users
 from halfstar.operators.summaries import profile
+from halfstar.runtime.scratch import spill
 from halfstar.sources.output import OutputFolder
+from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_table, read_valid_ratings
 from halfstar.statements import statements
 from tests.datasets import event, write_tables
@@ -162,3 +165,13 @@ def test_a_column_of_many_values_is_profiled_in_tasks_of_bounded_size(spark, mon
 
 def test_popularity_is_recounted_per_movie_and_not_carried_by_the_ratings(run):
     assert per_rating(run("train_only_popularity")) < 55
+
+
+def test_ratings_are_not_shuffled_again_for_each_tile(spark, crowd):
+    pairs = spill(read_valid_ratings(spark, crowd).groupBy("user_id", "movie_id").agg({"ts": "avg"}).toDF(*PAIR, "x"))
+
+    def shuffled(movies_per_band: int) -> int:
+        stages = stages_of(spark, lambda: common_rater_sums(pairs, "x", movies_per_band=movies_per_band).collect())
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    assert shuffled(N_MOVIES // 8) < 1.2 * shuffled(N_MOVIES)
