@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.models.bias import FIVE_EFFECTS
-from halfstar.operators.effects import Residuals, fit_effects
+from halfstar.operators.effects import fit_effects
 from halfstar.operators.ranking import SCORE_DECIMALS
 from halfstar.operators.trials import Folds, Trial, folded_ratings
 from halfstar.runtime.measured import Measured
@@ -129,34 +129,21 @@ def search_lambda(
 
 
 def order_errors(
-    train: DataFrame, test: DataFrame, leading: Mapping[str, str], trailing: Mapping[str, str], lam: float = LAMBDA
+    train: DataFrame,
+    test: DataFrame,
+    leading: Mapping[str, str],
+    trailing: Mapping[str, str],
+    lam: float = LAMBDA,
+    permute_leading: bool = False,
 ) -> dict[tuple[str, ...], float | None]:
     """The test error of the ``leading`` effects followed by the ``trailing`` ones, for every order of the latter.
 
-    The leading effects are fitted once. The orders are then stacked as copies of the pooled rows, in which
-    ``key<i>`` is whichever key that order fits in i-th place, and are all fitted together.
+    With ``permute_leading``, every order of the former is tried too. All orders are fitted in the same passes.
     """
-    fitted = fit_effects(train, list(leading.values()), [[lam] * len(leading)])
-    keys = list(trailing.values())
-    orders = list(permutations(trailing))
-    places = [f"key{place}" for place in range(len(keys))]
-
-    def stacked(residuals: Residuals) -> Residuals:
-        copies = (
-            ", ".join([str(number), *(f"string({trailing[name]})" for name in order)])
-            for number, order in enumerate(orders)
-        )
-        stack = f"stack({len(orders)}, {', '.join(copies)}) AS (ordering, {', '.join(places)})"
-        return Residuals(residuals.rows.selectExpr(stack, "n", "r0"), ("ordering", *places))
-
-    left = stacked(fitted.residuals(train, keep=keys).pooled(keys).stored())
-    held_out = stacked(fitted.residuals(test, keep=keys))
-    for place in places:
-        on = ["ordering", place]
-        effect = left.effect(on, [lam])
-        left, held_out = left.minus(effect, on), held_out.minus(effect, on)
-    errors = held_out.rmse_by("ordering")
-    return {(*leading, *order): errors.get(number) for number, order in enumerate(orders)}
+    keys, beginnings = {**leading, **trailing}, permutations(leading) if permute_leading else [tuple(leading)]
+    orders = [first + then for first in beginnings for then in permutations(trailing)]
+    with _train_and_test(train, test, keys.values()) as folds:
+        return dict(zip(orders, folds.errors([_trial(map(keys.get, order), lam) for order in orders]), strict=True))
 
 
 def select_effects(

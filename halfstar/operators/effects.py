@@ -20,7 +20,6 @@ from halfstar.operators.blocks import RATINGS_PER_BLOCK, count_blocks
 from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.lookup import broadcast_limit, lookup
 from halfstar.runtime.measured import ROWS_PER_TASK, Measured, measure
-from halfstar.runtime.scratch import checkpoint
 
 # Grouping by other keys together with one of these would leave about as many groups as rows.
 ID_KEYS = frozenset({"user_id", "movie_id"})
@@ -85,17 +84,10 @@ class Residuals:
         n_blocks = count_blocks(self.rows.sparkSession, effect.totals["weight_sum"], RATINGS_PER_BLOCK)
         return Residuals(apply_by_block(sides, n_blocks, take_out, schema, additive), tuple(keys), left).pooled(keys)
 
-    def stored(self) -> Residuals:
-        return replace(self, rows=checkpoint(self.rows))
-
     def rmse(self) -> list[float | None]:
         """Each variant's root mean squared residual, None without rows. The rows must not be pooled."""
         return list(self.rows.selectExpr(*(f"sqrt(avg({r} * {r}))" for r in self.sums)).collect()[0])
 
-    def rmse_by(self, label: str) -> dict[str | int, float]:
-        """The first variant's root mean squared residual for each of a few labels."""
-        return dict(self.rows.groupBy(label).agg(*named(rmse="sqrt(avg(r0 * r0))")).collect())
-
 
 @dataclass(frozen=True)
 class FittedEffects:

@@ -2,7 +2,7 @@
 
 import statistics
 from collections.abc import Mapping
-from itertools import permutations, product
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -137,12 +137,8 @@ def effect_order_comparison(
     """Give the test error of every order of the effects in which movie and user come first."""
     splits = Study.read(spark, data_dir, seed, splits_dir).splits
     trailing = {name: key for name, key in FIVE_EFFECTS.items() if name not in MOVIE_AND_USER}
-    results = map_concurrently(
-        spark,
-        lambda leading: order_errors(splits.train, splits.test, dict(leading), trailing, lam),
-        permutations(MOVIE_AND_USER.items()),
-    )
-    rows = ({"effect_order": ",".join(order), "rmse": rmse} for errors in results for order, rmse in errors.items())
+    errors = order_errors(splits.train, splits.test, MOVIE_AND_USER, trailing, lam, permute_leading=True)
+    rows = ({"effect_order": ",".join(order), "rmse": rmse} for order, rmse in errors.items())
     return literal_table(spark, rows, "effect_order string, rmse double")
 
 

@@ -175,3 +175,7 @@ def test_ratings_are_not_shuffled_again_for_each_tile(spark, crowd):
         return sum(stage.shuffleWriteBytes() for stage in stages)
 
     assert shuffled(N_MOVIES // 8) < 1.2 * shuffled(N_MOVIES)
+
+
+def test_all_effect_orders_share_one_shuffle_of_the_ratings(run):
+    assert per_rating(run("effect_order_comparison")) < 60
