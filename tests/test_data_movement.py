@@ -179,3 +179,7 @@ def test_ratings_are_not_shuffled_again_for_each_tile(spark, crowd):
 
 def test_all_effect_orders_share_one_shuffle_of_the_ratings(run):
     assert per_rating(run("effect_order_comparison")) < 60
+
+
+def test_the_chance_of_liking_is_learned_without_storing_its_examples(run):
+    assert per_rating(run("liked_probability")) < 60
