@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import starmap
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,8 @@ _REACH_RESERVE = 1.02
 # Taken for a table of unknown size. With more rows the reach is a little too wide, and with far fewer it may not do.
 _SOME_ROWS = 10_000
 
+_store = partial(spill, tight=True)
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -74,7 +76,7 @@ class Sampler:
             return f"if({self._digest(stage)} <= '{last_digest}', {self._ticket(stage)}, NULL) AS _ticket{stage}"
 
         ticketed = df.selectExpr("*", *starmap(stored, reaches.items()), "monotonically_increasing_id() AS _serial")
-        return measure(ticketed, store=spill)
+        return measure(ticketed, store=_store)
 
     def draw(self, ticketed: DataFrame, n_rows: int, fraction: float, stage: int, tally: Tally | None = None) -> Draw:
         """Choose ``ceil(n * fraction)`` of each stratum's ``n`` rows.
@@ -249,7 +251,7 @@ def repair_holdout(
     tests = {"n_kept": "_is_kept", "n_returned": goes_back, **flags}
     counts = {name: f"count_if({test})" for name, test in tests.items()}
     marked = _with_marks(rows.where(is_contested), uncovered, keys)
-    contested = measure(marked.selectExpr(*columns, "_marks", f"{is_kept} AS _is_kept"), store=spill, **counts)
+    contested = measure(marked.selectExpr(*columns, "_marks", f"{is_kept} AS _is_kept"), store=_store, **counts)
     for flag, key in keys.items():
         check_count(f"held-out rows sent back for an unseen {key}", contested.totals[flag], uncovered.totals[flag][0])
 

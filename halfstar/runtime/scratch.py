@@ -17,6 +17,7 @@ from halfstar.sources.bucketed import most_buckets, read_bucketed, write_buckete
 
 _spilled: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("spilled", default=None)
 _setup = threading.Lock()
+_TIGHT_PARQUET = {"parquet.writer.version": "v2", "compression": "zstd"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,11 +51,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spill(df: DataFrame, read_with: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they use."""
+def spill(
+    df: DataFrame, read_with: SparkSession | None = None, partition_by: str | None = None, tight: bool = False
+) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they use.
+
+    ``tight`` suits rows of ids and times: these are stored as differences, and compressed harder.
+    """
     spark = read_with or df.sparkSession
     path = _spill_folder(spark)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.options(**_TIGHT_PARQUET if tight else {}).parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_t
 from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.minhash import similar_users
+from halfstar.operators.split import Sampler
 from halfstar.operators.summaries import profile
 from halfstar.runtime.scratch import spill
 from halfstar.sources.output import OutputFolder
@@ -183,3 +184,8 @@ def test_all_effect_orders_share_one_shuffle_of_the_ratings(run):
 
 def test_the_chance_of_liking_is_learned_without_storing_its_examples(run):
     assert per_rating(run("liked_probability")) < 60
+
+
+def test_the_split_stores_its_serial_numbers_in_next_to_no_room(spark):
+    ratings = spark.range(N_RATINGS).selectExpr("id div 8 AS user_id", "id % 8 AS movie_id", "3D AS rating", "id AS ts")
+    assert per_rating(stages_of(spark, lambda: Sampler().issue_tickets(ratings.coalesce(1), {1: 0}))) < 2
