@@ -3,7 +3,7 @@
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from itertools import permutations
+from itertools import batched, permutations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.models.bias import FIVE_EFFECTS
-from halfstar.operators.effects import fit_effects
+from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import SCORE_DECIMALS
 from halfstar.operators.trials import Folds, Trial, folded_ratings
 from halfstar.runtime.measured import Measured
 from halfstar.settings import LAMBDA, LAMBDA_RANGE
 
-# Spark stops generating code for rows of over 100 fields, and a variant takes two.
+# Spark stops generating code for rows of over 100 fields, and a variant's sum takes up to two.
 MAX_VARIANTS_PER_FIT = 40
 MAX_SEARCH_NODES = 120
 _TIE_DECIMALS = 13
@@ -45,11 +45,15 @@ def variant_errors(
     movies: Measured | None = None,
 ) -> list[float | None]:
     """The test error of each variant, which lists a lambda per effect. An unseen key adds 0."""
-    errors = []
-    for start in range(0, len(variants), MAX_VARIANTS_PER_FIT):
-        fitted = fit_effects(train, list(effects.values()), variants[start : start + MAX_VARIANTS_PER_FIT], movies)
-        errors += fitted.residuals(test).rmse()
-    return errors
+    keys = list(effects.values())
+    if lacking := [key for key in keys if key not in train.columns]:
+        train = lookup(train, movies, "movie_id", lacking)
+    with _train_and_test(train, test, keys) as folds:
+        return _errors(folds, [Trial(0, tuple(zip(keys, variant, strict=True))) for variant in variants])
+
+
+def _errors(folds: Folds, trials: Sequence[Trial]) -> list[float | None]:
+    return [error for some in batched(trials, MAX_VARIANTS_PER_FIT) for error in folds.errors(some)]
 
 
 def sweep(

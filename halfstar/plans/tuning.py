@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.literals import literal_table
-from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel, ModelGrid
+from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel
 from halfstar.models.metrics import evaluate
 from halfstar.models.tuning import (
     LAMBDA_GRID,
@@ -21,7 +21,7 @@ from halfstar.models.tuning import (
 )
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.summaries import count_by
-from halfstar.plans.study import MODEL_COLUMNS, Study
+from halfstar.plans.study import MODEL_COLUMNS, SPLIT_COLUMNS, Study
 from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED
@@ -56,17 +56,16 @@ def tune_refit_validate(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, splits_dir: str | None = None
 ) -> DataFrame:
     """Validate the tuned model, fitted on the train rows and refitted on train plus test. Saves the refitted one."""
-    splits = Study.read(spark, data_dir, seed, splits_dir).splits
-    grid = ModelGrid.fit(splits.train, [*LAMBDA_GRID, LAMBDA])
-    best = lowest_error(grid.curve(splits.test, LAMBDA_GRID))
+    study = Study.read(spark, data_dir, seed, splits_dir)
+    splits, movies = study.splits, study.movies
+    best = lowest_error(sweep(splits.train, splits.test))
     lam = LAMBDA if best is None else best
 
     def validate(fitted_on: str) -> dict:
-        model = grid.model(lam)
+        model = BiasModel.fit(getattr(splits, fitted_on).select(*SPLIT_COLUMNS), lam=lam, movies=movies)
         if fitted_on == "development":
-            model = BiasModel.fit(splits.development, lam=lam)
             model.save(OutputFolder(spark, output))
-        rmse = evaluate(model.predict(splits.validation)).collect()[0].rmse
+        rmse = evaluate(model.predict(splits.validation.select(*SPLIT_COLUMNS), movies=movies)).collect()[0].rmse
         return {"fitted_on": fitted_on, "lam": lam, "n_fit": model.n, "mu": model.mu, "rmse": rmse}
 
     rows = map_concurrently(spark, validate, ["train", "development"])

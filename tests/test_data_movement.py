@@ -189,3 +189,7 @@ def test_the_chance_of_liking_is_learned_without_storing_its_examples(run):
 def test_the_split_stores_its_serial_numbers_in_next_to_no_room(spark):
     ratings = spark.range(N_RATINGS).selectExpr("id div 8 AS user_id", "id % 8 AS movie_id", "3D AS rating", "id AS ts")
     assert per_rating(stages_of(spark, lambda: Sampler().issue_tickets(ratings.coalesce(1), {1: 0}))) < 2
+
+
+def test_only_the_chosen_lambda_gets_a_table_of_users(run):
+    assert per_rating(run("tune_refit_validate")) < 95
