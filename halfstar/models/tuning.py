@@ -109,11 +109,19 @@ def search_lambda(
     the whole curve, local minima included. A second fit tries the interpolated minimum and checks it against
     the interpolation; should they disagree, the nodes are doubled.
     """
+    with _train_and_test(train, test, FIVE_EFFECTS.values()) as folds:
+        return _search(folds, low, high, also, tolerance, n_nodes)
+
+
+def _search(
+    folds: Folds, low: float, high: float, also: Sequence[float], tolerance: float, n_nodes: int
+) -> dict[float, float]:
     ends = np.log1p([low, high])
     tried: dict[float, float] = {}
 
     def attempt(lambdas: Sequence[float]) -> None:
-        tried.update(sweep(train, test, sorted(set(lambdas) - set(tried))))
+        new = sorted(set(lambdas) - set(tried))
+        tried.update(zip(new, _errors(folds, [_trial(FIVE_EFFECTS.values(), lam) for lam in new]), strict=True))
 
     def to_lambda(position: float) -> float:
         return float(np.clip(round(math.expm1(position), 10), low, high))

@@ -193,3 +193,7 @@ def test_the_split_stores_its_serial_numbers_in_next_to_no_room(spark):
 
 def test_only_the_chosen_lambda_gets_a_table_of_users(run):
     assert per_rating(run("tune_refit_validate")) < 95
+
+
+def test_all_attempts_of_a_search_share_one_shuffle_of_the_ratings(run):
+    assert per_rating(run("lambda_search")) < 85
