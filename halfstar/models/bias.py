@@ -62,14 +62,20 @@ class BiasModel:
         """The same fitted biases, but for those of one effect."""
         return replace(self, effects={name: key for name, key in self.effects.items() if name != effect})
 
-    def attach_biases(self, rows: DataFrame, as_trained: bool = False, movies: Measured | None = None) -> DataFrame:
+    def attach_biases(
+        self,
+        rows: DataFrame,
+        as_trained: bool = False,
+        movies: Measured | None = None,
+        hot_among: DataFrame | None = None,
+    ) -> DataFrame:
         """Add ``b_<effect>`` for each effect, null where the model lacks the row's key.
 
-        Hot keys are looked for among the rows themselves, unless those are ``as_trained``: the ones fitted on.
-        Keys that the rows lack are taken from ``movies``. The users come first: if they take a shuffle, the rows
-        are still narrow.
+        Hot keys are looked for among the rows, or their cheaper form ``hot_among``, unless they are ``as_trained``: the
+        ones fitted on. Keys that the rows lack are taken from ``movies``. The users come first: if they take a shuffle,
+        the rows are still narrow.
         """
-        hot_among, joined = None if as_trained else rows, rows
+        hot_among, joined = None if as_trained else hot_among or rows, rows
         for name, key in sorted(self.effects.items(), key=lambda effect: effect[1] != "user_id"):
             if movies and key not in joined.columns:
                 lacking = [other for other in self.effects.values() if other not in rows.columns]
@@ -84,12 +90,18 @@ class BiasModel:
         term = "coalesce(b_{}, 0D)" if fallback else "b_{}"
         return f"({' + '.join([sql_number(self.mu), *map(term.format, list(self.effects)[:n_effects])])})"
 
-    def predict(self, rows: DataFrame, fallback: bool = False, movies: Measured | None = None) -> DataFrame:
+    def predict(
+        self,
+        rows: DataFrame,
+        fallback: bool = False,
+        movies: Measured | None = None,
+        hot_among: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the biases, their sum with the mean as ``pred_raw``, and ``pred``, clamped to the rating scale.
 
         A row with an unseen key gets null predictions, unless ``fallback`` is set.
         """
-        attached = self.attach_biases(rows, movies=movies)
+        attached = self.attach_biases(rows, movies=movies, hot_among=hot_among)
         summed = attached.selectExpr("*", f"{self.sum_sql(fallback=fallback)} AS pred_raw")
         return summed.withColumn("pred", clamp("pred_raw"))
 

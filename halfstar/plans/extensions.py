@@ -27,11 +27,12 @@ def user_activity_effect(
     model = study.fit(lam)
     key = "num_ratings_user"
     activity = key_counts(study.ratings, ["user_id"])
-    train, test = (
-        model.predict(with_group_count(rows, "user_id", key, activity))
-        for rows in (study.splits.train, study.splits.test)
-    )
-    effect = Residuals.of(train, [key], "rating - pred_raw").effect([key], [lam])
+    # A user's train ratings share their bias and their count, so they are added up before they meet either.
+    per_rating = Residuals.of(model.without("user").predict(study.splits.train), ["user_id"], "rating - pred_raw")
+    biases = model.tables["user"].select("user_id", "n", "bias AS b0")
+    per_user = per_rating.pooled(["user_id"]).minus(biases, ["user_id"])
+    effect = Residuals(with_group_count(per_user.rows, "user_id", key, activity), (key,)).effect([key], [lam])
+    test = model.predict(with_group_count(study.splits.test, "user_id", key, activity), hot_among=study.splits.test)
     errors = (
         lookup(test, effect, key, ["b0"])
         .groupBy(key)

@@ -197,3 +197,7 @@ def test_only_the_chosen_lambda_gets_a_table_of_users(run):
 
 def test_all_attempts_of_a_search_share_one_shuffle_of_the_ratings(run):
     assert per_rating(run("lambda_search")) < 85
+
+
+def test_the_activity_effect_is_fitted_from_one_row_per_user(run):
+    assert per_rating(run("user_activity_effect")) < 50
