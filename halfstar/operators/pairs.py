@@ -11,10 +11,10 @@ from halfstar.runtime.scratch import spill_bucketed
 from halfstar.sources.schemas import PAIR
 
 
-def pair_means(
+def pair_totals(
     ratings: DataFrame, n_blocks: int, greatest: Sequence[str] = (), users: DataFrame | None = None
 ) -> DataFrame:
-    """Each pair's ``n_ratings``, its mean ``rating`` and its ``greatest`` value of some columns, in blocks of users.
+    """Each pair's ``n_ratings``, their ``total`` and its ``greatest`` value of some columns, in blocks of users.
 
     The columns of ``users``, which has one row per ``user_id``, are added on the way.
     """
@@ -26,7 +26,14 @@ def pair_means(
         return reduce(with_user_columns, extras, aggregate(own, PAIR, **how))
 
     schema = ", ".join(dict.fromkeys(" ".join(column) for table in tables for column in table.dtypes))
-    pairs = apply_by_block(tables, n_blocks, merge, schema, ["n_ratings", "total"])
+    return apply_by_block(tables, n_blocks, merge, schema, ["n_ratings", "total"])
+
+
+def pair_means(
+    ratings: DataFrame, n_blocks: int, greatest: Sequence[str] = (), users: DataFrame | None = None
+) -> DataFrame:
+    """``pair_totals``, with the mean ``rating`` in place of the total."""
+    pairs = pair_totals(ratings, n_blocks, greatest, users)
     return pairs.selectExpr("* EXCEPT (total)", "total / n_ratings AS rating")
 
 

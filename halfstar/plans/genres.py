@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import rating_year
 from halfstar.functions.literals import named, sql_number
 from halfstar.functions.movies import single_genres
+from halfstar.operators.blocks import count_blocks
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.lookup import key_counts, lookup
+from halfstar.operators.pairs import by_user, pair_totals
 from halfstar.operators.ranking import by_score, top_k
 from halfstar.runtime.measured import Measured, measure
+from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -53,6 +56,7 @@ def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive implicit tastes: each genre's share of a user's ratings, and its ``lift`` over everyone's share."""
     ratings = read_valid_ratings(spark, data_dir)
@@ -64,10 +68,13 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("genre")
         .agg(*named(n="sum(n)", usual_share=f"sum(n) / {per_movie.totals['weight_sum']}"))
     )
+    # A task then holds the sums of one block of users, and the rows are not shuffled once for each genre.
+    n_blocks = count_blocks(spark, per_movie.totals["weight_sum"])
+    pairs = by_user(n_blocks)(pair_totals(ratings, n_blocks))
     tastes = (
-        _by_genre_and_overall(ratings, genres)
+        _by_genre_and_overall(pairs, genres)
         .groupBy("user_id", "genre")
-        .agg(*named(n="count(1)", mean_rating="avg(rating)"))
+        .agg(*named(n="sum(n_ratings)", mean_rating="sum(total) / sum(n_ratings)"))
         .selectExpr("*", _share_within("user_id"))
         .where("genre IS NOT NULL")
     )

@@ -201,3 +201,7 @@ def test_all_attempts_of_a_search_share_one_shuffle_of_the_ratings(run):
 
 def test_the_activity_effect_is_fitted_from_one_row_per_user(run):
     assert per_rating(run("user_activity_effect")) < 50
+
+
+def test_genre_profiles_are_added_up_within_blocks_of_users(run):
+    assert sum(stage.shuffleWriteRecords() for stage in run("user_genre_profile")) < N_USERS
