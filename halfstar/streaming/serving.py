@@ -52,9 +52,8 @@ def stream_score_requests(
         features = movie_features(history, read_table(spark, data_dir, "movies"))
         folder.publish("features", movies=Write(features.df, weight=features.weight))
     movies = folder.measured("movies")
-    model = BiasModel.load_or_fit(
-        folder, lambda: BiasModel.fit(attach_movies(history.where(on_scale()), movies), lam=lam)
-    )
+    valid = attach_movies(history.where(on_scale()), movies).drop("genres", "num_ratings_movie")
+    model = BiasModel.load_or_fit(folder, lambda: BiasModel.fit(valid, lam=lam, movies=movies))
     start_answering(replay_requests(data_dir, folder, batches), movies, model, folder).awaitTermination()
     return folder.read("answers")
 

@@ -205,3 +205,7 @@ def test_the_activity_effect_is_fitted_from_one_row_per_user(run):
 
 def test_genre_profiles_are_added_up_within_blocks_of_users(run):
     assert sum(stage.shuffleWriteRecords() for stage in run("user_genre_profile")) < N_USERS
+
+
+def test_the_serving_model_is_fitted_on_narrow_rows(run):
+    assert per_rating(run("stream_score_requests")) < 20
