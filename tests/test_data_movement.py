@@ -9,6 +9,7 @@ import pytest
 
 from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
+from halfstar.operators.blocks import Block
 from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.cooccurrence import common_rater_sums
 from halfstar.operators.minhash import similar_users
@@ -209,3 +210,15 @@ def test_genre_profiles_are_added_up_within_blocks_of_users(run):
 
 def test_the_serving_model_is_fitted_on_narrow_rows(run):
     assert per_rating(run("stream_score_requests")) < 20
+
+
+def test_block_sums_take_whole_rows_in_pieces_and_equal_the_dense_product(monkeypatch):
+    monkeypatch.setattr("halfstar.operators.blocks._ENTRIES_AT_ONCE", 16)
+    draw = np.random.default_rng(2)
+    is_rated = draw.random((90, 30)) < 0.1
+    is_rated[0] = is_rated[:, 0] = True
+    values, of_users, of_movies = draw.normal(size=(90, 30)) * is_rated, draw.random((90, 4)), draw.random((30, 4))
+    block = Block(np.arange(90), np.arange(30), *np.nonzero(is_rated), {})
+    for matrix, weights in ((is_rated, None), (values, values[is_rated])):
+        np.testing.assert_allclose(block.sum_by_user(of_movies, weights), matrix @ of_movies)
+        np.testing.assert_allclose(block.sum_by_movie(of_users, weights), matrix.T @ of_users)
