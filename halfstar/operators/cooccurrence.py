@@ -19,7 +19,7 @@ from halfstar.operators.arrays import flat, numbered
 from halfstar.operators.blocks import PAIRS_PER_BLOCK, count_blocks
 from halfstar.operators.bundles import apply_by_block, decode, encode
 from halfstar.operators.lookup import lookup
-from halfstar.operators.ranking import with_position
+from halfstar.operators.ranking import SCORE_DECIMALS, with_position
 from halfstar.operators.summaries import count_by
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.scratch import spill
@@ -28,6 +28,7 @@ MOVIES_PER_BAND = 1500
 RATINGS_PER_TASK = 32_000_000
 PRODUCTS_AT_ONCE = 1 << 16
 _TASKS_PER_CORE = 2
+_RATINGS_PER_CELL_SENT = 8
 
 _CELL = ("band_x", "slot_x", "band_y", "slot_y")
 
@@ -40,6 +41,7 @@ def common_rater_sums(
     min_share: float = 0.0,
     movies_per_band: int = MOVIES_PER_BAND,
     ratings_per_task: int = RATINGS_PER_TASK,
+    nearest: int | None = None,
 ) -> DataFrame:
     """One row for every two movies, each with ``min_raters`` raters, that have ``min_common`` in common.
 
@@ -48,7 +50,8 @@ def common_rater_sums(
     column it also has the sums ``xy``, ``xx`` and ``yy`` of the common raters' values multiplied.
 
     Pairs whose common raters are under ``min_share`` of either audience may be left out. The bands then go by
-    audience size, and tiles of very unequal bands are never computed.
+    audience size, and tiles of very unequal bands are never computed. With ``nearest`` and a ``value``, so may
+    pairs whose cosine ``xy / sqrt(xx * yy)`` is not among that many highest of either movie; ties for the last stay.
     """
     audiences = measure(count_by(pairs, "movie_id").where(f"n >= {max(min_common, min_raters)}"), weight="n")
     n_bands = max(1, math.ceil(audiences.n_rows / movies_per_band))
@@ -61,10 +64,8 @@ def common_rater_sums(
 
     n_blocks = count_blocks(pairs.sparkSession, sizes.sum(), min(PAIRS_PER_BLOCK, ratings_per_task))
     tiles = [tile for tile in combinations_with_replacement(range(n_bands), 2) if can_meet[tile]]
-    # Each shard sends a whole tile of totals, so there are no more of them than keep the cores busy.
-    useful = math.ceil(_TASKS_PER_CORE * pairs.sparkSession.sparkContext.defaultParallelism / max(1, len(tiles)))
-    wanted = max(1, useful // _TASKS_PER_CORE // 2, math.ceil(2 * sizes.sum(axis=1).max() / ratings_per_task))
-    n_shards = min(n_blocks, useful, wanted)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(n_blocks, count_shards(sizes, len(tiles), cores, ratings_per_task))
 
     placed = lookup(pairs, places, "movie_id", ["band", "slot"], "inner")
     entries = placed.selectExpr("user_id", "band", "slot", *([f"double({value}) AS value"] if value else []))
@@ -79,7 +80,7 @@ def common_rater_sums(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for tile, own in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-            yield _tile_totals(tile, (row[2:] for row in own), sums, sizes, needed, is_whole=n_shards == 1)
+            yield _tile_totals(tile, (row[2:] for row in own), sums, sizes, needed, nearest, is_whole=n_shards == 1)
 
     schema = ", ".join([*(f"{c} int" for c in _CELL), "n_common bigint", *(f"{name} double" for name in sums)])
     # Spark runs a union of nothing but single partitions as one task. The empty part keeps the tiles apart.
@@ -95,6 +96,19 @@ def common_rater_sums(
     return totals.drop(*_CELL)
 
 
+def count_shards(sizes: np.ndarray, n_tiles: int, cores: int, ratings_per_task: int = RATINGS_PER_TASK) -> int:
+    """Into how many shards to cut the users, given the audiences by band and slot.
+
+    Shards shuffle every cell of every tile, whereas a single one shuffles none. So there are no more than keep the
+    cores busy, and they send at most a full tile per core unless the ratings far outnumber the cells.
+    """
+    n_tiles = max(1, n_tiles)
+    useful = math.ceil(_TASKS_PER_CORE * cores / n_tiles)
+    wanted = max(useful // _TASKS_PER_CORE // 2, math.ceil(2 * sizes.sum(axis=1).max() / ratings_per_task))
+    most_cells = max(cores * MOVIES_PER_BAND**2, int(sizes.sum()) // _RATINGS_PER_CELL_SENT)
+    return max(1, min(useful, wanted, most_cells // (n_tiles * sizes.shape[1] ** 2)))
+
+
 def _deal_evenly(audiences: Measured, n_bands: int) -> Measured:
     banded = audiences.df.selectExpr("*", f"int(pmod(xxhash64(movie_id), {n_bands})) AS band")
     return _places(banded.selectExpr("*", "row_number() OVER (PARTITION BY band ORDER BY movie_id) - 1 AS slot"))
@@ -142,6 +156,7 @@ def _tile_totals(
     sums: list[str],
     sizes: np.ndarray,
     needed: np.ndarray,
+    nearest: int | None,
     is_whole: bool,
 ) -> pa.RecordBatch:
     """Add up one tile's strips, and return the cells that have, or with other shards may have, what is needed."""
@@ -164,6 +179,8 @@ def _tile_totals(
     cells = cells[most >= np.maximum(needed[x], needed[y])]
     if band_x == band_y:
         cells = cells[cells // side < cells % side]
+    if is_whole and sums and 0 < (nearest or 0) < side:
+        cells = _contenders(cells, totals, side, nearest, is_mirrored=band_x == band_y)
     return pa.record_batch(
         {
             "band_x": np.full_like(cells, band_x),
@@ -176,6 +193,19 @@ def _tile_totals(
     )
 
 
+def _contenders(cells: np.ndarray, totals: dict[str, np.ndarray], side: int, k: int, is_mirrored: bool) -> np.ndarray:
+    """The cells whose cosine, once rounded, may be among the ``k`` highest of their row or of their column."""
+    divisors = np.sqrt(totals["xx"][cells] * totals["yy"][cells])
+    cells, divisors = cells[divisors != 0], divisors[divisors != 0]
+    cosines, (x, y) = totals["xy"][cells] / divisors, np.divmod(cells, side)
+    matrix = np.full((side, side), -np.inf)
+    matrix[x, y] = cosines
+    if is_mirrored:
+        matrix[y, x] = cosines
+    of_rows, of_columns = (np.partition(own, -k, axis=1)[:, -k] for own in (matrix, matrix.T))
+    return cells[cosines >= np.minimum(of_rows[x], of_columns[y]) - 2 * 10.0**-SCORE_DECIMALS]
+
+
 def _meeting_positions(
     sizes_x: np.ndarray, sizes_y: np.ndarray, order_x: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,8 +11,9 @@ from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
 from halfstar.operators.blocks import Block
 from halfstar.operators.bundles import apply_by_block
-from halfstar.operators.cooccurrence import common_rater_sums
+from halfstar.operators.cooccurrence import common_rater_sums, count_shards
 from halfstar.operators.minhash import similar_users
+from halfstar.operators.ranking import by_score, top_k
 from halfstar.operators.split import Sampler
 from halfstar.operators.summaries import profile
 from halfstar.runtime.scratch import spill
@@ -179,6 +180,32 @@ def test_ratings_are_not_shuffled_again_for_each_tile(spark, crowd):
     assert shuffled(N_MOVIES // 8) < 1.2 * shuffled(N_MOVIES)
 
 
+@pytest.mark.parametrize(("n_bands", "cores"), [(6, 12), (7, 16), (7, 32)])
+def test_large_tiles_are_not_sharded_until_the_ratings_far_outnumber_their_cells(n_bands, cores):
+    n_tiles, audiences = n_bands * (n_bands + 1) // 2, np.full((n_bands, 1400), 15_000)
+    assert count_shards(audiences, n_tiles, cores) == 1
+    assert count_shards(20 * audiences, n_tiles, cores) > 1
+    assert count_shards(audiences[:1], 1, cores) >= cores // 2
+
+
+def test_tiles_give_up_only_pairs_that_cannot_be_among_the_nearest(table):
+    values = np.random.default_rng(5).normal(size=(12, 120))
+    # Eight movies tie once rounded, and one has no cosine at all.
+    values[:, 1:8] = values[:, :1] + 1e-12 * values[:, 1:8]
+    values[:, 8] = 0
+    pairs = table("user_id bigint, movie_id bigint, x double", [(*at, float(x)) for at, x in np.ndenumerate(values)])
+    pairs = spill(pairs)
+
+    def lists(nearest: int | None) -> tuple[int, list[tuple]]:
+        sums = spill(common_rater_sums(pairs, "x", movies_per_band=60, nearest=nearest))
+        both_ways = "stack(2, movie_x, movie_y, movie_y, movie_x) AS (a, b)"
+        cosines = sums.selectExpr(both_ways, "try_divide(xy, sqrt(xx * yy)) AS cosine").dropna()
+        return sums.count(), rows(top_k(cosines, ["a"], by_score("cosine", "b"), 3))
+
+    (n_all, expected), (n_kept, found) = lists(None), lists(3)
+    assert found == expected and len(found) == 3 * 119 and n_kept < n_all / 8
+
+
 def test_all_effect_orders_share_one_shuffle_of_the_ratings(run):
     assert per_rating(run("effect_order_comparison")) < 60
 
