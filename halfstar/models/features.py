@@ -19,6 +19,7 @@ from halfstar.functions.literals import named, sql_number
 from halfstar.functions.ratings import clamp
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
 from halfstar.operators.blocks import count_blocks
+from halfstar.operators.bundles import narrow_rows
 from halfstar.operators.enrich import genre_lists
 from halfstar.operators.lookup import lookup
 from halfstar.operators.pairs import by_user, pair_means
@@ -31,7 +32,7 @@ from halfstar.sources.output import OutputFolder, Write
 _KEYS = {"movie": "movie_id", "age": "years_to_rating", "user": "user_id"}
 _SHRINK = sql_number(LAMBDA)
 _MAX_LOG_ODDS = 30.0
-_MAX_UNROLLED_GENRES = 10
+_UNROLLED_GENRES = 4
 
 _BASIC_FEATURES = {
     "b_movie": f"coalesce((movie_total - own_centred) / (movie_n - own + {_SHRINK}), 0D)",
@@ -48,17 +49,19 @@ _GENRE_N = "coalesce({0}.n - own, 0)"
 _GENRE_TOTAL = "coalesce({0}.total - own_beyond_movie, 0D)"
 
 
-def _with_interactions(rows: DataFrame, most_genres: int) -> DataFrame:
-    """Add the features beyond the basic ones. Short genre lists are unrolled, which keeps them in generated code."""
-    is_short = most_genres <= _MAX_UNROLLED_GENRES
-    dealings = {f"_dealing{i}": f"by_genre[get(genre_list, {i})]" for i in range(most_genres) if is_short}
+def _with_interactions(rows: DataFrame) -> DataFrame:
+    """Add the features beyond the basic ones.
+
+    A movie's first genres are unrolled, which keeps them in generated code, and the rare further ones take a loop.
+    Unrolling them all would generate a method too long for the JVM to compile, which is many times slower.
+    """
+    dealings = {f"_dealing{i}": f"by_genre[get(genre_list, {i})]" for i in range(_UNROLLED_GENRES)}
+    further = f"slice(genre_list, {_UNROLLED_GENRES + 1}, array_size(genre_list))"
 
     def mean_over_genres(term: str) -> str:
-        if is_short:
-            terms = (f"if({i} < array_size(genre_list), {term.format(name)}, 0D)" for i, name in enumerate(dealings))
-            total = " + ".join(["0D", *terms])
-        else:
-            total = f"aggregate(genre_list, 0D, (so_far, genre) -> so_far + {term.format('by_genre[genre]')})"
+        terms = [term.format(name) for name in dealings]
+        terms.append(f"aggregate({further}, 0D, (so_far, genre) -> so_far + {term.format('by_genre[genre]')})")
+        total = " + ".join(f"if({i} < array_size(genre_list), {own}, 0D)" for i, own in enumerate(terms))
         return f"coalesce(({total}) / array_size(genre_list), 0D)"
 
     interactions = named(
@@ -102,19 +105,18 @@ class FeatureTables:
         )
         return cls(mu, dict(zip(_KEYS, [by_movie, *others], strict=True)))
 
-    def attach(self, rows: DataFrame, leave_out_own: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, leave_out_own: bool = False, hot_among: DataFrame | None = None) -> DataFrame:
         """Add the ``FEATURES``, none of them null. Set ``leave_out_own`` for the rows that the tables were made of."""
-        joined = rows
+        joined, hot_among = rows, None if leave_out_own else hot_among or rows
         for name, key in reversed(_KEYS.items()):
             genres = [column for column in self.tables[name].df.columns if "genre" in column]
             take = [f"n AS {name}_n", f"total AS {name}_total", *genres]
-            joined = lookup(joined, self.tables[name], key, take, hot_among=None if leave_out_own else rows)
+            joined = lookup(joined, self.tables[name], key, take, hot_among=hot_among)
         centred = f"rating - {sql_number(self.mu)}"
         own = ("1", centred, f"{centred} - movie_total / (movie_n + {_SHRINK})") if leave_out_own else ("0",) * 3
         owned = joined.select("*", *named(**dict(zip(("own", "own_centred", "own_beyond_movie"), own, strict=True))))
-        (most_genres,) = self.tables["movie"].df.selectExpr("coalesce(max(array_size(genre_list)), 0)").first()
         basic = owned.select("*", *named(**_BASIC_FEATURES))
-        return _with_interactions(basic, most_genres).select(*rows.columns, *FEATURES)
+        return _with_interactions(basic).select(*rows.columns, *FEATURES)
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,8 @@ class FeatureModel:
         """Fit on valid ratings with ``years_to_rating``. Repeats count once, or they would give each other away."""
         n_blocks = count_blocks(ratings.sparkSession, ratings.count())
         merged = pair_means(ratings, n_blocks, greatest=["years_to_rating"])
-        pairs = measure(merged, store=by_user(n_blocks), mu=f"coalesce(avg(rating), {MID_RATING})")
+        with narrow_rows(ratings.sparkSession):
+            pairs = measure(merged, store=by_user(n_blocks), mu=f"coalesce(avg(rating), {MID_RATING})")
         features, repeats = FeatureTables.of(pairs.df, pairs.totals["mu"], movies, n_blocks), repeated_pairs(pairs.df)
         if not pairs.n_rows:
             return cls(features, repeats, liked, 0.0 if liked else features.mu, {})
@@ -145,14 +148,17 @@ class FeatureModel:
         weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(features, repeats, liked, intercept, weights)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred``, a clamped rating or a probability. It is never null, even for unseen users and movies."""
+    def predict(self, rows: DataFrame, hot_among: DataFrame | None = None) -> DataFrame:
+        """Add ``pred``, a clamped rating or a probability. It is never null, even for unseen users and movies.
+
+        Hot keys are looked for in ``rows``, or in ``hot_among`` if there is a cheaper form of them.
+        """
         terms = (f"{sql_number(weight)} * {name}" for name, weight in self.weights.items())
         linear = " + ".join([sql_number(self.intercept), *terms])
-        scored = self.features.attach(rows).selectExpr(*rows.columns, f"{linear} AS pred")
+        scored = self.features.attach(rows, hot_among=hot_among).selectExpr(*rows.columns, f"{linear} AS pred")
         if self.liked:
             return scored.withColumn("pred", F.expr("1 / (1 + exp(-pred))"))
-        return pull_towards_repeats(scored.withColumn("pred", clamp("pred")), self.repeats, hot_among=rows)
+        return pull_towards_repeats(scored.withColumn("pred", clamp("pred")), self.repeats, hot_among=hot_among or rows)
 
     def save(self, output: OutputFolder) -> None:
         regression = {"liked": self.liked, "intercept": self.intercept, "weights": self.weights}

@@ -5,18 +5,21 @@ the shuffle carries these bundles as compressed columns.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.operators.arrays import flat
 from halfstar.sources.bucketed import bucket_of_row
 
 BYTES_AT_ONCE = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_UNLIMITED = str((1 << 31) - 1)
 
 
 def apply_by_block(
@@ -46,6 +49,22 @@ def apply_by_block(
     return dealt.groupBy("block").applyInArrow(run, schema)
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Run jobs that hand Python rows of a few numbers, so that the limit on a batch's rows also bounds its bytes.
+
+    Spark otherwise weighs the batch after every row, which takes twice as long as all the rest of bundling. Only the
+    calling thread's jobs are affected, and a byte limit that the session sets still holds.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(BATCH_BYTES_SETTING)
+    context.setLocalProperty(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, _UNLIMITED))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(BATCH_BYTES_SETTING, before)
+
+
 def encode(table: pa.Table) -> bytes:
     """A table as compressed bytes."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

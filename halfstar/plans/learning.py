@@ -67,14 +67,15 @@ def liked_probability(spark: SparkSession, data_dir: str, output: str | None = N
     """Learn from the history the chance of four stars or more, save the model, and apply it to the feed's rates."""
     movies = read_table(spark, data_dir, "movies")
     released = measure(movies.select("movie_id", release_year().alias("release_year")))
-    feed = read_table(spark, data_dir, "rating_events").where(is_valid_rate())
-    history, rates = (
+    feed = read_table(spark, data_dir, "rating_events").where(is_valid_rate()).select("event_id", *RATINGS.names)
+    history, delivered, rates = (
         with_age(lookup(rows, released, "movie_id"))
-        for rows in (read_valid_ratings(spark, data_dir), feed.select("event_id", *RATINGS.names).distinct())
+        for rows in (read_valid_ratings(spark, data_dir), feed, feed.distinct())
     )
     model = FeatureModel.fit(history, movies, liked=True)
     model.save(OutputFolder(spark, output))
-    return model.predict(rates).selectExpr("event_id", f"rating >= {LIKED_FROM} AS liked", "pred AS probability")
+    scored = model.predict(rates, hot_among=delivered)
+    return scored.selectExpr("event_id", f"rating >= {LIKED_FROM} AS liked", "pred AS probability")
 
 
 def taste_segments(

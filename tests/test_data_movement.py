@@ -1,5 +1,6 @@
 """What jobs shuffle, spill and write for each rating, once the users are too many to broadcast."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -9,14 +10,16 @@ import pytest
 
 from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
+from halfstar.models.features import FeatureTables
 from halfstar.operators.blocks import Block
-from halfstar.operators.bundles import apply_by_block
+from halfstar.operators.bundles import BATCH_BYTES_SETTING, apply_by_block, narrow_rows
 from halfstar.operators.cooccurrence import common_rater_sums, count_shards
 from halfstar.operators.minhash import similar_users
 from halfstar.operators.ranking import by_score, top_k
 from halfstar.operators.split import Sampler
 from halfstar.operators.summaries import profile
 from halfstar.runtime.scratch import spill
+from halfstar.settings import LAMBDA
 from halfstar.sources.output import OutputFolder
 from halfstar.sources.schemas import PAIR
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -214,6 +217,54 @@ def test_the_chance_of_liking_is_learned_without_storing_its_examples(run):
     assert per_rating(run("liked_probability")) < 60
 
 
+def test_the_feed_is_not_shuffled_just_to_look_for_hot_users(spark, crowd, small_broadcasts, tmp_path):
+    tables = {name: rows(read_table(spark, crowd, name)) for name in ("ratings", "movies")}
+    feed = [event(i, i % N_USERS, i % N_MOVIES, 4.0, i) for i in range(20_000)]
+    data = write_tables(tmp_path, rating_events=feed, **tables)
+    stages = stages_of(spark, lambda: find_jobs()["liked_probability"](spark, data).toArrow())
+    # Once to drop redeliveries, and once to meet the users.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.2 * len(feed)
+
+
+def test_features_count_every_genre_in_methods_that_the_jvm_compiles(spark, table, capsys):
+    sizes, stars = np.arange(1, 11), np.arange(1, 11) / 2
+    movies = table("movie_id bigint, genres string", [(n, "|".join("abcdefghij"[:n])) for n in sizes.tolist()])
+    rated = [(1, movie, rating, 0) for movie, rating in zip(sizes.tolist(), stars.tolist(), strict=True)]
+    pairs = spill(table("user_id bigint, movie_id bigint, rating double, years_to_rating int", rated))
+    examples = FeatureTables.of(pairs, 3.0, movies).attach(pairs, leave_out_own=True)
+
+    residuals, expected = (stars - 3) * LAMBDA / (1 + LAMBDA), []
+    for size in sizes:
+        bias = residuals[sizes != size].sum() / (9 + LAMBDA)
+        others = [residuals[(sizes != size) & (sizes > genre)] for genre in range(size)]
+        liking = np.mean([(own - bias).sum() / (len(own) + LAMBDA) for own in others])
+        expected.append((size, liking, np.mean([len(own) for own in others]) / (9 + LAMBDA)))
+    np.testing.assert_allclose(rows(examples.select("movie_id", "genre_liking", "genre_habit")), expected, atol=1e-12)
+
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        examples.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    # The JVM leaves methods of over 8,000 bytes to its interpreter.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_narrow_rows_lift_only_the_default_byte_limit_and_only_for_a_while(spark):
+    def limit() -> str | None:
+        return spark.sparkContext.getLocalProperty(BATCH_BYTES_SETTING)
+
+    with narrow_rows(spark):
+        assert limit() == str(2**31 - 1) and spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    spark.conf.set(BATCH_BYTES_SETTING, "4096")
+    try:
+        with narrow_rows(spark):
+            assert limit() == "4096"
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert limit() is None
+
+
 def test_the_split_stores_its_serial_numbers_in_next_to_no_room(spark):
     ratings = spark.range(N_RATINGS).selectExpr("id div 8 AS user_id", "id % 8 AS movie_id", "3D AS rating", "id AS ts")
     assert per_rating(stages_of(spark, lambda: Sampler().issue_tickets(ratings.coalesce(1), {1: 0}))) < 2
