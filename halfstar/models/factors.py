@@ -24,21 +24,24 @@ from halfstar.functions.ratings import clamp
 from halfstar.functions.vectors import dot_sql, vector_sum_sql
 from halfstar.models.repeats import pull_towards_repeats, repeated_pairs
 from halfstar.operators.arrays import flat, lengths, to_batch, to_matrix
-from halfstar.operators.blocks import Block, UserBlocks, count_blocks, user_blocks
+from halfstar.operators.blocks import Block, UserBlocks, count_blocks, held_blocks, pack, packed_schema
+from halfstar.operators.bundles import narrow_rows
 from halfstar.operators.keyed import KeyedTable
 from halfstar.operators.lookup import broadcast_limit, lookup
-from halfstar.operators.pairs import pair_means
+from halfstar.operators.pairs import apply_to_pairs
 from halfstar.runtime.measured import Measured, measure
 from halfstar.runtime.parallel import map_concurrently
-from halfstar.runtime.scratch import checkpoint, spill
+from halfstar.runtime.scratch import checkpoint
 from halfstar.settings import MAX_PASSES, MID_RATING, SEED
 from halfstar.sources.output import OutputFolder, Write
+from halfstar.sources.schemas import PAIR
 
 FIT_TOLERANCE = 1e-3
 _ROWS_AT_ONCE = 2048
 # In every pass a block sends the evidence of all its movies, so fewer blocks send less.
 _PAIRS_PER_BLOCK = 2_000_000
 _DESCRIPTION = "n bigint, bias double, factors array<double>, evidence array<double>"
+_REPEATED = "repeated array<struct<user_id bigint, movie_id bigint, n_ratings bigint, rating double>>"
 
 
 @dataclass(frozen=True)
@@ -185,6 +188,18 @@ def absorb(
     return solved.drop("movies", "centred"), describe(settings, summed, "movie_id")
 
 
+def _store_blocks(ratings: DataFrame, mu: float, n_blocks: int) -> DataFrame:
+    """In one shuffle, a row per block: its pairs' ``centred`` mean ratings packed, and its ``repeated`` pairs."""
+
+    def centre(block: int, pairs: pa.Table) -> pa.Table:
+        entries = pairs.select(PAIR).append_column("centred", pa.array(flat(pairs["rating"]) - mu))
+        repeated = pairs.to_struct_array().combine_chunks().filter(flat(pairs["n_ratings"]) > 1)
+        return pack(block, entries).append_column("repeated", pa.ListArray.from_arrays([0, len(repeated)], repeated))
+
+    with narrow_rows(ratings.sparkSession):
+        return checkpoint(apply_to_pairs(ratings, n_blocks, centre, f"{packed_schema(['centred'])}, {_REPEATED}"))
+
+
 def _alternate(settings: Factorisation, blocks: UserBlocks, evidence: DataFrame, tolerance: float) -> DataFrame:
     """Renew the movies' evidence until two passes in a row move the training error by no more than ``tolerance``."""
     width, errors = settings.width, []
@@ -226,22 +241,22 @@ class FactorModel:
         seed: int = SEED,
     ) -> FactorModel:
         """Fit on valid ratings, to a ``tolerance`` in stars. Repeated ratings of a movie count as one, their mean."""
-        pairs = spill(pair_means(ratings, count_blocks(ratings.sparkSession, ratings.count())))
-        sums = pairs.groupBy("movie_id").agg(*named(n="sum(n_ratings)", total="sum(n_ratings * rating)"))
+        sums = ratings.groupBy("movie_id").agg(*named(n="count(1)", total="sum(double(rating))"))
         totals = measure(sums, weight="n", mu=f"coalesce(sum(total) / sum(n), {MID_RATING})")
         mu, width = totals.totals["mu"], settings.width
-        centred = pairs.selectExpr("user_id", "movie_id", f"rating - {sql_number(mu)} AS centred")
+        n_blocks = count_blocks(ratings.sparkSession, totals.totals["weight_sum"], _PAIRS_PER_BLOCK)
+        stored = _store_blocks(ratings, mu, n_blocks)
 
         def describe_users(block: Block, of_movies: np.ndarray) -> dict[str, np.ndarray]:
             return {"user_id": block.users, **settings.description(settings.user_evidence(block, of_movies))}
 
-        with user_blocks(centred, totals.totals["weight_sum"], totals.n_rows, _PAIRS_PER_BLOCK) as blocks:
+        with held_blocks(stored.drop("repeated"), n_blocks, totals.n_rows) as blocks:
             guess = totals.df.selectExpr("movie_id", f"{settings.first_guess_sql(mu, seed)} AS vector")
             evidence = _alternate(settings, blocks, guess, tolerance)
             users = blocks.apply(evidence, width, describe_users, f"user_id bigint, {_DESCRIPTION}")
             movies = describe(settings, evidence.withColumnRenamed("vector", "evidence"), "movie_id")
             tables = map_concurrently(ratings.sparkSession, lambda df: measure(df, weight="n"), [users, movies])
-        return cls(settings, mu, *tables, repeated_pairs(pairs), blocks.n_blocks)
+        return cls(settings, mu, *tables, repeated_pairs(stored.selectExpr("inline(repeated)")), n_blocks)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, clamped to the rating scale. An unseen user or movie adds nothing."""

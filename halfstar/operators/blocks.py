@@ -8,7 +8,7 @@ sends back one partial sum per movie. Nothing per user is shuffled, and a hot mo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +25,7 @@ from halfstar.operators.bundles import apply_by_block
 from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import WORD_BYTES
 from halfstar.runtime.scratch import checkpoint
+from halfstar.sources.schemas import PAIR
 
 PAIRS_PER_BLOCK = 1_000_000
 # Where a user has a bias and no vector, a block can hold more.
@@ -148,28 +149,18 @@ def user_blocks(
 ) -> Iterator[UserBlocks]:
     """Pack rows that are distinct in ``(user_id, movie_id)``; their other columns become a block's ``values``.
 
-    The two counts may be upper bounds. The heaviest user adds at most one entry per movie to a block. The
-    blocks are cached while in use, on top of a checkpoint from which a lost executor's share is read again.
+    The two counts may be upper bounds. The heaviest user adds at most one entry per movie to a block.
     """
     n_blocks = count_blocks(pairs.sparkSession, n_pairs, pairs_per_block)
-    values = [name for name in pairs.columns if name not in ("user_id", "movie_id")]
-
-    def pack(block: int, entries: pa.Table) -> pa.Table:
-        users, row = np.unique(flat(entries["user_id"]), return_inverse=True)
-        movies, column = np.unique(flat(entries["movie_id"]), return_inverse=True)
-        order = np.argsort(row * len(movies) + column)
-        arrays = {
-            "_users": users,
-            "_row": row[order].astype(np.int32),
-            "_column": column[order].astype(np.int32),
-            **{name: flat(entries[name])[order].astype(np.float64) for name in values},
-        }
-        binary = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"block": np.int32([block]), "_movies": to_lists(movies[None]), **binary})
-
-    binary_columns = ", ".join(f"{name} binary" for name in ("_users", "_row", "_column", *values))
-    schema = f"block int, _movies array<bigint>, {binary_columns}"
-    with held_in_place(checkpoint(apply_by_block([pairs], n_blocks, pack, schema)), n_blocks) as packed:
+    schema = packed_schema([name for name in pairs.columns if name not in PAIR])
+    with held_blocks(checkpoint(apply_by_block([pairs], n_blocks, pack, schema)), n_blocks, n_movies) as blocks:
+        yield blocks
+
+
+@contextmanager
+def held_blocks(stored: DataFrame, n_blocks: int, n_movies: int) -> Iterator[UserBlocks]:
+    """Cache the rows of ``pack`` while in use, on top of a checkpoint from which a lost share is read again."""
+    with held_in_place(stored, n_blocks) as packed:
         routes = packed.selectExpr("block AS to_block", "explode(_movies) AS movie_id")
         yield UserBlocks(packed, routes, n_blocks, n_movies)
 
@@ -202,15 +193,37 @@ def visit(
     return packed.groupBy("block").cogroup(delivered.groupBy("to_block")).applyInArrow(run, schema)
 
 
+def packed_schema(values: Sequence[str]) -> str:
+    """The columns that ``pack`` makes of entries with these values."""
+    binary = (f"{name} binary" for name in ("_users", "_sizes", "_column", *values))
+    return ", ".join(["block int", "_movies array<bigint>", *binary])
+
+
+def pack(block: int, entries: pa.Table) -> pa.Table:
+    """A block as one row: its entries user by user, each with its movie's place in as few bytes as that takes."""
+    users, row, sizes = np.unique(flat(entries["user_id"]), return_inverse=True, return_counts=True)
+    movies, column = np.unique(flat(entries["movie_id"]), return_inverse=True)
+    order = np.argsort(row * len(movies) + column)
+    arrays = {
+        "_users": users,
+        "_sizes": sizes.astype(np.int32),
+        "_column": column[order].astype(np.min_scalar_type(len(movies))),
+        **{name: flat(entries[name])[order].astype(np.float64) for name in entries.column_names if name not in PAIR},
+    }
+    binary = {name: [array.tobytes()] for name, array in arrays.items()}
+    return pa.table({"block": np.int32([block]), "_movies": to_lists(movies[None]), **binary})
+
+
 def _unpack(packed: pa.Table) -> Block:
-    def array(name: str, kind: type) -> np.ndarray:
+    def array(name: str, kind: type | np.dtype) -> np.ndarray:
         return np.frombuffer(packed[name][0].as_buffer(), kind)
 
     values = [name for name in packed.column_names if name != "block" and not name.startswith("_")]
+    users, movies = array("_users", np.int64), flat(packed["_movies"])
     return Block(
-        users=array("_users", np.int64),
-        movies=flat(packed["_movies"]),
-        row=array("_row", np.int32).astype(np.intp),
-        column=array("_column", np.int32).astype(np.intp),
+        users=users,
+        movies=movies,
+        row=np.repeat(np.arange(len(users)), array("_sizes", np.int32)),
+        column=array("_column", np.min_scalar_type(len(movies))).astype(np.intp),
         values={name: array(name, np.float64) for name in values},
     )

@@ -4,12 +4,16 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from halfstar.operators.bundles import aggregate, apply_by_block, with_user_columns
 from halfstar.runtime.scratch import spill_bucketed
 from halfstar.sources.schemas import PAIR
 
+_SUMS = {"n_ratings": "sum", "total": "sum"}
+_TERMS = (*PAIR, "1L AS n_ratings", "double(rating) AS total")
+
 
 def pair_totals(
     ratings: DataFrame, n_blocks: int, greatest: Sequence[str] = (), users: DataFrame | None = None
@@ -18,15 +22,15 @@ def pair_totals(
 
     The columns of ``users``, which has one row per ``user_id``, are added on the way.
     """
-    how = {"n_ratings": "sum", "total": "sum", **dict.fromkeys(greatest, "max")}
-    rows = ratings.selectExpr(*PAIR, "1L AS n_ratings", "double(rating) AS total", *greatest)
+    how = {**_SUMS, **dict.fromkeys(greatest, "max")}
+    rows = ratings.selectExpr(*_TERMS, *greatest)
     tables = [rows] if users is None else [rows, users]
 
     def merge(_: int, own: pa.Table, *extras: pa.Table) -> pa.Table:
         return reduce(with_user_columns, extras, aggregate(own, PAIR, **how))
 
     schema = ", ".join(dict.fromkeys(" ".join(column) for table in tables for column in table.dtypes))
-    return apply_by_block(tables, n_blocks, merge, schema, ["n_ratings", "total"])
+    return apply_by_block(tables, n_blocks, merge, schema, list(_SUMS))
 
 
 def pair_means(
@@ -37,6 +41,19 @@ def pair_means(
     return pairs.selectExpr("* EXCEPT (total)", "total / n_ratings AS rating")
 
 
+def apply_to_pairs(
+    ratings: DataFrame, n_blocks: int, kernel: Callable[[int, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``kernel`` with each block's number and its ``pair_means``, in the task that works them out."""
+
+    def run(block: int, own: pa.Table) -> pa.Table:
+        pairs = aggregate(own, PAIR, **_SUMS)
+        means = pc.divide(pairs["total"], pairs["n_ratings"])
+        return kernel(block, pairs.drop_columns("total").append_column("rating", means))
+
+    return apply_by_block([ratings.selectExpr(*_TERMS)], n_blocks, run, schema, list(_SUMS))
+
+
 def by_user(n_blocks: int) -> Callable[[DataFrame], DataFrame]:
     """How to store rows that lie in blocks of users, so that joins and groups on the user leave them there."""
     return partial(spill_bucketed, keys=["user_id"], n_buckets=n_blocks)

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.functions.literals import named
 from halfstar.jobs import find_jobs
 from halfstar.models.factors import FactorModel, Factorisation, absorb, factor_table
 from halfstar.models.features import FeatureTables
-from halfstar.operators.blocks import Block
+from halfstar.operators.blocks import Block, user_blocks
 from halfstar.operators.bundles import BATCH_BYTES_SETTING, apply_by_block, narrow_rows
 from halfstar.operators.cooccurrence import common_rater_sums, count_shards
 from halfstar.operators.minhash import similar_users
@@ -300,3 +301,24 @@ def test_block_sums_take_whole_rows_in_pieces_and_equal_the_dense_product(monkey
     for matrix, weights in ((is_rated, None), (values, values[is_rated])):
         np.testing.assert_allclose(block.sum_by_user(of_movies, weights), matrix @ of_movies)
         np.testing.assert_allclose(block.sum_by_movie(of_users, weights), matrix.T @ of_users)
+
+
+def test_a_factor_fit_packs_the_ratings_straight_from_their_one_shuffle(spark, crowd):
+    ratings, fitted = read_valid_ratings(spark, crowd), []
+    stages = stages_of(spark, lambda: fitted.append(FactorModel.fit(ratings, tolerance=1)))
+    assert sum(stage.outputBytes() for stage in stages) == 0 and per_rating(stages) < 30
+    pairs = ratings.groupBy(*PAIR).agg(*named(n_repeats="count(1) - 1", rating="avg(rating)"))
+    assert rows(fitted[0].repeats.df) == rows(pairs.where("n_repeats > 0"))
+    assert rows(fitted[0].users.df.select("user_id", "n")) == rows(pairs.groupBy("user_id").count())
+
+
+@pytest.mark.parametrize("n_movies", [255, 257, 65_537])
+def test_packed_blocks_tell_all_movies_apart(spark, n_movies):
+    pairs = spark.range(n_movies).selectExpr("id % 7 AS user_id", "id AS movie_id", "double(id) AS x")
+    ones = pairs.selectExpr("movie_id", "array(1D) AS vector")
+
+    def entries(block: Block, _) -> dict[str, np.ndarray]:
+        return {"user_id": block.users[block.row], "movie_id": block.movies[block.column], **block.values}
+
+    with user_blocks(pairs, n_movies, n_movies) as blocks:
+        assert rows(blocks.apply(ones, 1, entries, "user_id bigint, movie_id bigint, x double")) == rows(pairs)
