@@ -53,7 +53,7 @@ class NeighbourModel:
         residuals = spill(pair_residuals(ratings, biases))
         both_ways = "stack(2, movie_x, movie_y, movie_y, movie_x) AS (movie_id, neighbour_id)"
         similar = (
-            common_rater_sums(residuals, "residual", min_common, nearest=k)
+            common_rater_sums(residuals, "residual", min_common, nearest=k, counts=biases.tables["movie"].df)
             .selectExpr(both_ways, "n_common", "try_divide(xy, sqrt(xx * yy)) AS similarity")
             .where("similarity > 0")
         )

@@ -42,6 +42,7 @@ def common_rater_sums(
     movies_per_band: int = MOVIES_PER_BAND,
     ratings_per_task: int = RATINGS_PER_TASK,
     nearest: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row for every two movies, each with ``min_raters`` raters, that have ``min_common`` in common.
 
@@ -52,8 +53,12 @@ def common_rater_sums(
     Pairs whose common raters are under ``min_share`` of either audience may be left out. The bands then go by
     audience size, and tiles of very unequal bands are never computed. With ``nearest`` and a ``value``, so may
     pairs whose cosine ``xy / sqrt(xx * yy)`` is not among that many highest of either movie; ties for the last stay.
+
+    ``counts`` saves one reading of ``pairs``: a movie's audience is then the sum of ``n`` over its rows there. Counts
+    that are too high, such as those of ratings with repeats, change neither ``n_common`` nor the sums.
     """
-    audiences = measure(count_by(pairs, "movie_id").where(f"n >= {max(min_common, min_raters)}"), weight="n")
+    raters = count_by(pairs, "movie_id") if counts is None else count_by(counts, "movie_id", weight="n")
+    audiences = measure(raters.where(f"n >= {max(min_common, min_raters)}"), weight="n")
     n_bands = max(1, math.ceil(audiences.n_rows / movies_per_band))
     places = _deal_by_size(audiences, movies_per_band) if min_share else _deal_evenly(audiences, n_bands)
     # The catalog bounds this matrix of audiences by band and slot.

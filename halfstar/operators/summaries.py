@@ -15,9 +15,9 @@ from halfstar.operators.lookup import key_counts
 VALUES_PER_TASK = 1_000_000
 
 
-def count_by(df: DataFrame, *keys: str) -> DataFrame:
-    """The number of rows ``n`` per key."""
-    return df.groupBy(*keys).agg(*named(n="count(1)"))
+def count_by(df: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """The number of rows ``n`` per key. A row stands for as many as its ``weight`` column says, if there is one."""
+    return df.groupBy(*keys).agg(*named(n=f"sum({weight})" if weight else "count(1)"))
 
 
 def mean_by(df: DataFrame, keys: Sequence[str] = (), value: str = "rating") -> DataFrame:

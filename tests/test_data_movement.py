@@ -59,6 +59,11 @@ def per_rating(stages: list) -> float:
     return sum(moved) / N_RATINGS
 
 
+def readings(stages: list) -> float:
+    """How many times over the stages have read the ratings, or tables as long."""
+    return sum(stage.inputRecords() for stage in stages) / N_RATINGS
+
+
 @pytest.fixture
 def run(spark, crowd, small_broadcasts) -> Callable[[str], list]:
     """Run a job, compare its rows with those of its statement if it has one, and give its stages."""
@@ -122,6 +127,10 @@ def test_neighbour_predictions_meet_the_residuals_in_blocks(run):
     assert per_rating(run("neighbour_predictions")) < 75
 
 
+def test_neighbours_take_the_audiences_from_the_bias_fit(run):
+    assert readings(run("neighbour_predictions")) < 5.8
+
+
 def most_shuffled_to_a_task(stages: list) -> float:
     return max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in stages)
 

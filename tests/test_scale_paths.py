@@ -150,6 +150,21 @@ def test_common_rater_sums_over_many_tiles_and_shards(pair_table, monkeypatch):
         np.testing.assert_allclose((row.n_common, row.xy, aa, bb), expected[a, b])
 
 
+def test_counts_with_repeats_and_null_keys_give_the_same_common_rater_sums(table):
+    pairs = [(user, movie, 1.0 + (movie or 0)) for user in (1, 2, None) for movie in (1, 2, None)] + [(1, 3, 2.0)]
+    pairs = table("user_id bigint, movie_id bigint, x double", pairs)
+    # Movie 3 has only one rater, however often they rate it.
+    counts = table("movie_id bigint, n bigint", [(1, 2), (1, 1), (2, 50), (3, 9), (None, 4)])
+
+    def sums(pairs, counts) -> list[tuple]:
+        found = common_rater_sums(pairs, "x", min_common=3, counts=counts)
+        return rows(found.selectExpr("movie_x", "movie_y", "n_common", "xy", "xx", "yy"))
+
+    expected = [(None, 1, 3, 6.0, 3.0, 12.0), (None, 2, 3, 9.0, 3.0, 27.0), (1, 2, 3, 18.0, 12.0, 27.0)]
+    assert sums(pairs, counts) == sums(pairs, None) == expected
+    assert sums(pairs.limit(0), counts.limit(0)) == []
+
+
 @pytest.mark.parametrize("ratings_per_task", [60, 10**6])
 def test_skipping_unequal_audiences_loses_no_close_pair(pair_table, ratings_per_task):
     sizes = [1 + movie * movie // 4 for movie in range(20)]
