@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from itertools import batched, permutations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from halfstar.functions.hashing import hex_digits_sql, md5_sql
 from halfstar.models.bias import FIVE_EFFECTS
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import SCORE_DECIMALS
-from halfstar.operators.trials import Folds, Trial, folded_ratings
+from halfstar.operators.trials import SET_ASIDE, Folds, Trial, folded_ratings
 from halfstar.runtime.measured import Measured
 from halfstar.settings import LAMBDA, LAMBDA_RANGE
 
@@ -43,12 +44,16 @@ def variant_errors(
     variants: Sequence[Sequence[float]],
     effects: Mapping[str, str] = FIVE_EFFECTS,
     movies: Measured | None = None,
+    packed: Folds | None = None,
 ) -> list[float | None]:
-    """The test error of each variant, which lists a lambda per effect. An unseen key adds 0."""
+    """The test error of each variant, which lists a lambda per effect. An unseen key adds 0.
+
+    A caller that goes on to use the fits passes these very rows already ``packed``.
+    """
     keys = list(effects.values())
     if lacking := [key for key in keys if key not in train.columns]:
         train = lookup(train, movies, "movie_id", lacking)
-    with _train_and_test(train, test, keys) as folds:
+    with nullcontext(packed) if packed else _train_and_test(train, test, keys) as folds:
         return _errors(folds, [Trial(0, tuple(zip(keys, variant, strict=True))) for variant in variants])
 
 
@@ -62,12 +67,38 @@ def sweep(
     lambdas: Sequence[float] = LAMBDA_GRID,
     effects: Mapping[str, str] = FIVE_EFFECTS,
     movies: Measured | None = None,
+    packed: Folds | None = None,
 ) -> dict[float, float | None]:
     """The test error at each lambda, shared by all effects. ``movies`` is as in ``BiasModel.fit``."""
-    errors = variant_errors(train, test, [[lam] * len(effects) for lam in lambdas], effects, movies)
+    errors = variant_errors(train, test, [[lam] * len(effects) for lam in lambdas], effects, movies, packed)
     return dict(zip(lambdas, errors, strict=True))
 
 
+class Validated(NamedTuple):
+    """A model's lambda, the number and the mean of the ratings that it was fitted on, and its validation error."""
+
+    lam: float
+    n_fit: int
+    mu: float | None
+    rmse: float | None
+
+
+def tune_and_validate(
+    train: DataFrame, test: DataFrame, validation: DataFrame, n_rows: int | None = None
+) -> Validated | None:
+    """The ``sweep``'s best model and its clamped error on ``validation``; None without train or test rows.
+
+    The sweep has fitted that model among the others, so it is scored where it lies. The validation rows are packed
+    with the rest, ``n_rows`` in all, but steer neither a fit nor the choice. An unseen key adds 0.
+    """
+    keys = FIVE_EFFECTS.values()
+    with _train_and_test(train, test, keys, aside=validation, n_rows=n_rows) as folds:
+        best = lowest_error(sweep(train, test, packed=folds))
+        if best is None:
+            return None
+        return Validated(best, n_fit=folds.sizes[1], mu=folds.means[0], rmse=folds.final_error(_trial(keys, best)))
+
+
 def cross_validate(rows: DataFrame, lambdas: Sequence[float], n_folds: int) -> list[dict[float, float]]:
     """One error curve per fold that has rows both to score and to fit on.
 
@@ -86,11 +117,18 @@ def _trial(keys: Iterable[str], lam: float, fold: int = 0) -> Trial:
 
 
 def _train_and_test(
-    train: DataFrame, test: DataFrame, keys: Collection[str], users: DataFrame | None = None
+    train: DataFrame,
+    test: DataFrame,
+    keys: Collection[str],
+    users: DataFrame | None = None,
+    aside: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> AbstractContextManager[Folds]:
-    """The test rows as fold 0, and the train rows as the only other."""
+    """The test rows as fold 0, and the train rows as the only other. Rows set ``aside`` belong to neither."""
     rows = test.withColumn("fold", F.lit(0)).unionByName(train.withColumn("fold", F.lit(1)), allowMissingColumns=True)
-    return folded_ratings(rows, keys, 2, users)
+    if aside is not None:
+        rows = rows.unionByName(aside.withColumn("fold", F.lit(SET_ASIDE)), allowMissingColumns=True)
+    return folded_ratings(rows, keys, 2, users, n_rows)
 
 
 def search_lambda(

@@ -26,6 +26,10 @@ from halfstar.operators.blocks import RATINGS_PER_BLOCK, count_blocks, held_in_p
 from halfstar.operators.bundles import apply_by_block, decode, encode, with_user_columns
 from halfstar.operators.lookup import broadcast_limit
 from halfstar.runtime.measured import Measured, measure
+from halfstar.settings import MAX_RATING, MIN_RATING
+
+# The fold of rows on which no trial is fitted, and which only ``final_error`` scores.
+SET_ASIDE = -1
 
 _USER = "user_id"
 _PACKED = "block int, sizes array<double>, totals array<double>, labels array<string>, cells binary, entries binary"
@@ -64,14 +68,9 @@ class Folds:
 
         Effects in the same place are fitted in one pass, and trials share those with which they begin alike.
         """
-        if any(lam < 0 for trial in trials for _, lam in trial.effects):
-            raise ValueError("lambda must not be negative")
-        usable = sorted({trial for trial in trials if trial.fold in self.means})
+        usable = self._fitted(trials)
         if not usable:
             return [None] * len(trials)
-        missing = _shared_steps(usable) - self.places.keys()
-        for depth in sorted({len(step.effects) for step in missing}):
-            self._fit(sorted(step for step in missing if len(step.effects) == depth))
 
         def score(block: _Block) -> pa.Table:
             return pa.table({"trial": np.arange(len(usable)), "squares": list(map(block.squared_errors, usable))})
@@ -80,6 +79,23 @@ class Folds:
         errors = {usable[number]: math.sqrt(total / self.sizes[usable[number].fold]) for number, total in squares}
         return [errors.get(trial) for trial in trials]
 
+    def final_error(self, trial: Trial) -> float | None:
+        """Like ``errors``, but on the rows that are set aside, with predictions clamped to the rating scale."""
+        if not self._fitted([trial]):
+            return None
+        sums = self._pass([trial], lambda block: block.final_squares(trial), "n double, squares double")
+        return sums.selectExpr("sqrt(try_divide(sum(squares), sum(n)))").collect()[0][0]
+
+    def _fitted(self, trials: Sequence[Trial]) -> list[Trial]:
+        """The distinct trials that can be scored, after fitting those of their effects that no earlier one had."""
+        if any(lam < 0 for trial in trials for _, lam in trial.effects):
+            raise ValueError("lambda must not be negative")
+        usable = sorted({trial for trial in trials if trial.fold in self.means})
+        missing = _shared_steps(usable) - self.places.keys()
+        for depth in sorted({len(step.effects) for step in missing}):
+            self._fit(sorted(step for step in missing if len(step.effects) == depth))
+        return usable
+
     def _fit(self, trials: Sequence[Trial]) -> None:
         """Add up what each trial's last effect is made of."""
         by_key, n_folds = defaultdict(list), len(self.sizes)
@@ -125,16 +141,16 @@ def _shared_steps(trials: Iterable[Trial]) -> set[Trial]:
 
 @contextmanager
 def folded_ratings(
-    rows: DataFrame, keys: Iterable[str], n_folds: int, users: DataFrame | None = None
+    rows: DataFrame, keys: Iterable[str], n_folds: int, users: DataFrame | None = None, n_rows: int | None = None
 ) -> Iterator[Folds]:
-    """Pack rows with a ``rating``, a ``fold`` counted from 0, and the ``keys`` of all effects to be tried.
+    """Pack rows with a ``rating``, a ``fold`` counted from 0 or ``SET_ASIDE``, and the ``keys`` of all effects to try.
 
-    Keys may also come from ``users``, which has one row per ``user_id``.
+    Keys may also come from ``users``, which has one row per ``user_id``. Giving ``n_rows`` saves counting the rows.
     """
     keys, extras = list(dict.fromkeys(keys)), [] if users is None else [users]
     shared = [key for key in keys if key != _USER]
     carried = [key for key in shared if not extras or key not in users.columns]
-    n_blocks = count_blocks(rows.sparkSession, rows.count(), RATINGS_PER_BLOCK)
+    n_blocks = count_blocks(rows.sparkSession, rows.count() if n_rows is None else n_rows, RATINGS_PER_BLOCK)
     # If nothing depends on the user, a row may lie in any block.
     user = _USER if extras or _USER in keys else f"xxhash64({', '.join([*shared, 'rating'])}) AS {_USER}"
     entries = rows.selectExpr(user, *carried, "fold", "double(rating) AS rating", "1L AS n")
@@ -160,11 +176,13 @@ def _pack(block: int, rows: pa.Table, keys: Sequence[str], n_folds: int) -> pa.T
     cell, member = grouped(positions.values(), rows.num_rows)
     fold, rating, n = (flat(rows[name]) for name in ("fold", "rating", "n"))
     entries = {"user": numbered(rows[_USER])[1], "cell": cell, "fold": fold, "rating": rating, "n": n}
+    # The first bin takes the rows that are set aside.
+    sizes, totals = (np.bincount(fold - SET_ASIDE, weights, 1 + n_folds)[1:] for weights in (n, n * rating))
     return pa.table(
         {
             "block": np.int32([block]),
-            "sizes": [np.bincount(fold, n, n_folds)],
-            "totals": [np.bincount(fold, n * rating, n_folds)],
+            "sizes": [sizes],
+            "totals": [totals],
             "labels": pa.array([labels], pa.list_(pa.string())),
             "cells": [encode(pa.table({key: own[member] for key, own in positions.items()}))],
             "entries": [encode(pa.table(entries))],
@@ -198,7 +216,7 @@ class _Block:
         self.n_users, self.n_cells = shape = [flat(entries[name]).max() + 1 for name in ("user", "cell")]
         folds = flat(entries["fold"])
         # Trials come sorted by fold.
-        self.train = lru_cache(1)(lambda fold: _Entries(entries.filter(folds != fold), *shape))
+        self.train = lru_cache(1)(lambda fold: _Entries(entries.filter((folds != fold) & (folds != SET_ASIDE)), *shape))
         self.test = lru_cache(1)(lambda fold: _Entries(entries.filter(folds == fold), *shape))
         self.received = {}
         for number in {number for number, _ in places.values()}:
@@ -238,6 +256,12 @@ class _Block:
         test, (of_cells, of_users) = self.test(trial.fold), self.predictions(trial)
         return float(np.sum(test.n * (test.rating - of_cells[test.cell] - of_users[test.user]) ** 2))
 
+    def final_squares(self, trial: Trial) -> pa.Table:
+        """The number of rows that are set aside, and the squared errors of their clamped predictions."""
+        aside, (of_cells, of_users) = self.test(SET_ASIDE), self.predictions(trial)
+        predicted = np.clip(of_cells[aside.cell] + of_users[aside.user], MIN_RATING, MAX_RATING)
+        return pa.table({"n": [aside.n.sum()], "squares": [np.sum(aside.n * (aside.rating - predicted) ** 2)]})
+
 
 def _shrunk(total: np.ndarray, n: np.ndarray, lam: float) -> np.ndarray:
     return np.divide(total, n + lam, out=np.zeros(len(n)), where=n > 0)

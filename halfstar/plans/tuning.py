@@ -11,18 +11,19 @@ from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel
 from halfstar.models.metrics import evaluate
 from halfstar.models.tuning import (
     LAMBDA_GRID,
+    Validated,
     cross_validate,
     lowest_error,
     order_errors,
     search_lambda,
     select_effects,
     sweep,
+    tune_and_validate,
     variant_errors,
 )
 from halfstar.operators.enrich import attach_movies, movie_features
 from halfstar.operators.summaries import count_by
 from halfstar.plans.study import MODEL_COLUMNS, SPLIT_COLUMNS, Study
-from halfstar.runtime.parallel import map_concurrently
 from halfstar.runtime.scratch import frees_scratch
 from halfstar.settings import LAMBDA, SEED
 from halfstar.sources.output import OutputFolder
@@ -58,17 +59,17 @@ def tune_refit_validate(
     """Validate the tuned model, fitted on the train rows and refitted on train plus test. Saves the refitted one."""
     study = Study.read(spark, data_dir, seed, splits_dir)
     splits, movies = study.splits, study.movies
-    best = lowest_error(sweep(splits.train, splits.test))
-    lam = LAMBDA if best is None else best
+    tuned = tune_and_validate(splits.train, splits.test, splits.validation, sum(splits.sizes.values()))
+    lam = tuned.lam if tuned else LAMBDA
 
-    def validate(fitted_on: str) -> dict:
-        model = BiasModel.fit(getattr(splits, fitted_on).select(*SPLIT_COLUMNS), lam=lam, movies=movies)
-        if fitted_on == "development":
-            model.save(OutputFolder(spark, output))
-        rmse = evaluate(model.predict(splits.validation.select(*SPLIT_COLUMNS), movies=movies)).collect()[0].rmse
-        return {"fitted_on": fitted_on, "lam": lam, "n_fit": model.n, "mu": model.mu, "rmse": rmse}
+    model = BiasModel.fit(splits.development.select(*SPLIT_COLUMNS), lam=lam, movies=movies)
+    model.save(OutputFolder(spark, output))
+    rmse = evaluate(model.predict(splits.validation.select(*SPLIT_COLUMNS), movies=movies)).collect()[0].rmse
+    refitted = Validated(lam, model.n, model.mu, rmse)
 
-    rows = map_concurrently(spark, validate, ["train", "development"])
+    # Nothing is tuned without test rows, and the development rows are then the train rows.
+    fits = {"train": tuned or refitted, "development": refitted}
+    rows = ({"fitted_on": name, **fit._asdict()} for name, fit in fits.items())
     return literal_table(spark, rows, "fitted_on string, lam double, n_fit bigint, mu double, rmse double")
 
 

@@ -6,7 +6,7 @@ import pytest
 from halfstar.models.bias import FIVE_EFFECTS, MOVIE_AND_USER, BiasModel
 from halfstar.models.ladder import model_ladder
 from halfstar.models.metrics import count_out_of_range, evaluate
-from halfstar.models.tuning import LAMBDA_GRID, lowest_error, sweep
+from halfstar.models.tuning import LAMBDA_GRID, lowest_error, sweep, tune_and_validate
 from halfstar.operators.enrich import enrich, movie_features
 from halfstar.operators.split import split_three_ways
 from halfstar.runtime.measured import measure
@@ -96,6 +96,27 @@ def test_a_sweep_in_several_fits_equals_separate_models(table, monkeypatch):
     assert curve == pytest.approx({0.0: 0.306186, 1e12: 1.258306, 2.0: 0.671693}, abs=1e-6)
 
 
+def test_the_tuned_model_has_the_validation_error_of_a_separate_fit(table, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.blocks._SMALLEST_BLOCK_SHARE", 1e-6)
+    schema = f"{SCHEMA}, num_ratings_movie bigint, genres string, years_to_rating int"
+    movies = {10: (9, "Drama", 1), 20: (9, None, None), 30: (4, "", 1), None: (0, None, None)}
+
+    def enriched(ratings: list[tuple]):
+        return table(schema, [(*rating, *movies[rating[1]]) for rating in ratings])
+
+    # Null keys, repeats, and a fan whose prediction for the best movie leaves the scale.
+    train = enriched([*TRAIN, *TRAIN, (None, None, 0.5), *[(4, 30, 5)] * 30, *[(2, 30, 1)] * 30, *[(1, 10, 5)] * 30])
+    test, validation = enriched(HELD_OUT), enriched([(4, 10, 4), (4, 10, 4), (None, 20, 1), (1, None, 2)])
+    lam = lowest_error(sweep(train, test))
+    model = BiasModel.fit(train, lam=lam)
+    scored = model.predict(validation)
+    assert scored.where("pred < pred_raw").count() == 2
+    expected = (lam, model.n, model.mu, evaluate(scored).first().rmse)
+    assert tune_and_validate(train, test, validation) == pytest.approx(expected, abs=1e-12)
+    assert tune_and_validate(train, test, enriched([])) == pytest.approx((*expected[:3], None))
+    assert tune_and_validate(train, enriched([]), validation) is None
+
+
 def test_the_grid_and_its_best_lambda():
     assert LAMBDA_GRID == tuple(2 + step / 4 for step in range(17))
     assert lowest_error({5: None, 4: 0.8, 3: 0.8, 2: 0.9}) == 3

@@ -284,6 +284,10 @@ def test_only_the_chosen_lambda_gets_a_table_of_users(run):
     assert per_rating(run("tune_refit_validate")) < 95
 
 
+def test_the_tuned_model_is_validated_without_being_fitted_again(run):
+    assert readings(run("tune_refit_validate")) < 12
+
+
 def test_all_attempts_of_a_search_share_one_shuffle_of_the_ratings(run):
     assert per_rating(run("lambda_search")) < 85
 
