exploration_report: derive the tables from shared tallies

Symptom: the report's tables went over the split rows nine times, joining the movies' columns again and again and counting the same users and movies for several tables.
Evidence: on 10 million ratings the event log of the profiler's run showed 174,027,768 rows read, 67 stages, 223 MB shuffled and 168 MB in the largest task.
Fix: one pass tallies the ratings by movie, by day and by score, and one counts the users. The profile, distributions and trends are worked out from these tallies, so four passes remain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1874 -> 1477 s, shuffle 1.37 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 6.08 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 8367 -> 6501 s, shuffle 14.40 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 51.87 -> 38.65 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 706 -> 706 MB; with hot keys, at 1 GB of input CPU 1922 -> 1270 s, shuffle 1.31 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 6.43 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StructField
 from halfstar.functions.literals import named
 from halfstar.operators.bundles import aggregate
 from halfstar.operators.lookup import key_counts
+from halfstar.runtime.measured import measure
 
 VALUES_PER_TASK = 1_000_000
 
@@ -20,24 +21,43 @@ def count_by(df: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     return df.groupBy(*keys).agg(*named(n=f"sum({weight})" if weight else "count(1)"))
 
 
-def mean_by(df: DataFrame, keys: Sequence[str] = (), value: str = "rating") -> DataFrame:
-    """``n`` and ``mean_<value>`` per key, or of all rows."""
-    return df.groupBy(*keys).agg(*named(n="count(1)", **{f"mean_{value}": f"avg({value})"}))
+def totals_by_each(df: DataFrame, groups: Sequence[Sequence[str]], **totals: str) -> list[DataFrame]:
+    """For each group of columns, their distinct values with the SQL aggregates in ``totals``, all from one pass.
 
+    No column may be in two groups. The tables are stored together, so they should all be small.
+    """
+    flags = {f"_is_{i}": f"grouping({group[0]}) = 0" for i, group in enumerate(groups)}
+    grouped = df.groupingSets(groups, *(name for group in groups for name in group))
+    stored = measure(grouped.agg(*named(**totals, **flags))).gathered()
+    return [stored.where(flag).select(*group, *totals) for flag, group in zip(flags, groups, strict=True)]
+
+
+def mean_by(df: DataFrame, keys: Sequence[str] = (), value: str = "rating", weight: str | None = None) -> DataFrame:
+    """``n`` and ``mean_<value>`` per key, or of all rows. ``weight`` is as in ``count_by``."""
+    n, mean = "count(1)", f"avg({value})"
+    if weight:
+        n = f"coalesce(sum({weight}), 0)"
+        mean = f"sum({value} * {weight}) / sum({weight}) FILTER (WHERE {value} IS NOT NULL)"
+    return df.groupBy(*keys).agg(*named(n=n, **{f"mean_{value}": mean}))
 
-def value_shares(df: DataFrame, column: str) -> DataFrame:
-    """Each distinct value, null included, with its count ``n`` and its ``share`` of the rows."""
-    counts = key_counts(df, [column])
+
+def value_shares(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """Each distinct value, null included, with its count ``n`` and its ``share``. ``weight`` is as in ``count_by``."""
+    counts = measure(count_by(df, column, weight=weight), weight="n") if weight else key_counts(df, [column])
     return counts.df.selectExpr("*", f"n / {counts.totals['weight_sum']} AS share")
 
 
-def activity(ratings: DataFrame) -> DataFrame:
-    """``(entity, entity_id, n)``: the number of rows of every movie and of every user."""
-    movies, users = (
-        count_by(ratings, f"{entity}_id").selectExpr(f"'{entity}' AS entity", f"{entity}_id AS entity_id", "n")
-        for entity in ("movie", "user")
-    )
-    return movies.unionByName(users)
+def activity(ratings: DataFrame, weight: str | None = None, users: DataFrame | None = None) -> DataFrame:
+    """``(entity, entity_id, n)``: the number of rows of every movie and of every user.
+
+    ``weight`` is as in ``count_by``. If the ``users`` are given with their ``n``, the rows need no ``user_id``.
+    """
+    counts = {
+        "movie": count_by(ratings, "movie_id", weight=weight),
+        "user": count_by(ratings, "user_id", weight=weight) if users is None else users,
+    }
+    parts = (own.selectExpr(f"'{name}' AS entity", f"{name}_id AS entity_id", "n") for name, own in counts.items())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -46,14 +66,16 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*keys).agg(*named(**{c: f"max({c})" for c in stacked.columns if c not in keys}))
 
 
-def profile(df: DataFrame, weight: str = "1", many_valued: Sequence[str] = (), about_rows: int = 0) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct values (null counting as one) and range.
+def profile(
+    df: DataFrame, weight: str = "1", many_valued: Sequence[str] = (), about_rows: int = 0, only: Sequence[str] = ()
+) -> DataFrame:
+    """Per column, or for ``only`` some: type, rows, nulls, exact distinct values (null counting as one) and range.
 
     Each row counts as often as the SQL ``weight`` says. One pass serves all columns but the ``many_valued``, whose
     distinct values grow with the table. Each of those is counted in enough tasks for ``about_rows`` values.
     """
     weighted, parts = df.selectExpr("*", f"{weight} AS _weight"), []
-    if few := [column for column in df.schema if column.name not in many_valued]:
+    if few := [df.schema[name] for name in only or df.columns if name not in many_valued]:
         names = [f"`{column.name}`" for column in few]
         counted = {f"_is_{i}": f"grouping({name}) = 0" for i, name in enumerate(names)}
         by_value = weighted.groupingSets([[name] for name in names], *names)
@@ -63,6 +85,11 @@ def profile(df: DataFrame, weight: str = "1", many_valued: Sequence[str] = (), a
     return reduce(DataFrame.unionByName, parts)
 
 
+def profile_counts(counts: DataFrame, column: str) -> DataFrame:
+    """The ``profile`` of a column whose values are counted already, with one row and its ``n`` for each."""
+    return _describe(counts.selectExpr(f"`{column}`", "n AS _n", "true AS _is_0"), [counts.schema[column]])
+
+
 def _value_counts(weighted: DataFrame, name: str, n_tasks: int) -> DataFrame:
     """The map side combines each batch alone, which tames a hot value without holding all of a file's values."""
 

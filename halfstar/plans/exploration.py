@@ -1,5 +1,7 @@
 """Describe the ratings: distributions, long tails, and how the mean rating moves with popularity and age."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,17 @@ from halfstar.functions.ratings import on_scale
 from halfstar.operators.correlation import corr_test
 from halfstar.operators.enrich import ENRICHED_COLUMNS, attach_movies, filter_popular, movie_features
 from halfstar.operators.histogram import histograms
+from halfstar.operators.lookup import key_counts
 from halfstar.operators.smoothing import smooth, smooth_with_band
-from halfstar.operators.summaries import activity, mean_by, profile, side_by_side, value_shares
+from halfstar.operators.summaries import (
+    activity,
+    mean_by,
+    profile,
+    profile_counts,
+    side_by_side,
+    totals_by_each,
+    value_shares,
+)
 from halfstar.plans.preparation import describe_splits, popular_movie_ratings
 from halfstar.plans.study import Study
 from halfstar.runtime.parallel import run_concurrently
@@ -21,10 +32,24 @@ from halfstar.sources.tables import read_table
 ACTIVITY_BINS = 30
 # The catalog and the calendar bound the values of all other columns.
 MANY_VALUED = ("user_id", "ts")
+# Those other columns, in groups that have few distinct combinations.
+_OF_MOVIE = ("movie_id", "title", "genres", "num_ratings_movie", "release_year")
+_OF_DAY = ("rating_date", "rating_year")
+_OF_SCORE = ("rating", "years_to_rating")
+
 
+def _activity_histograms(counts: DataFrame, bins: int = ACTIVITY_BINS) -> DataFrame:
+    return histograms(counts, "entity", "n", bins)
 
-def _activity_histograms(ratings: DataFrame, bins: int = ACTIVITY_BINS) -> DataFrame:
-    return histograms(checkpoint(activity(ratings).drop("entity_id")), "entity", "n", bins)
+
+def _tallies(rows: DataFrame, more_than: int) -> list[DataFrame]:
+    """The number ``n`` and the ``total`` of the ratings by movie, by day and by score.
+
+    The scores of much-rated movies are kept apart from the others, so a row's ``least_count`` tells which it holds.
+    """
+    flagged = rows.selectExpr("*", f"num_ratings_movie > {more_than} AS is_popular")
+    groups = [_OF_MOVIE, _OF_DAY, (*_OF_SCORE, "is_popular")]
+    return totals_by_each(flagged, groups, n="count(1)", total="sum(rating)", least_count="min(num_ratings_movie)")
 
 
 def _pool_by_popularity(movie_totals: DataFrame) -> DataFrame:
@@ -51,7 +76,7 @@ def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_histograms(spark: SparkSession, data_dir: str, bins: int = ACTIVITY_BINS) -> DataFrame:
     """Give histograms of ratings per movie and of ratings per user, with log counts for their long tails."""
-    return _activity_histograms(read_table(spark, data_dir, "ratings"), bins)
+    return _activity_histograms(checkpoint(activity(read_table(spark, data_dir, "ratings")).drop("entity_id")), bins)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,21 +151,34 @@ def exploration_report(
     """
     splits = Study.read(spark, data_dir, seed, splits_dir, ENRICHED_COLUMNS).splits
     rows = splits.development
+    users, (movies, days, scores) = run_concurrently(
+        spark, lambda: key_counts(rows, ["user_id"]).df, lambda: _tallies(rows, more_than)
+    )
 
     def shape() -> dict[str, DataFrame]:
-        columns = profile(rows, many_valued=MANY_VALUED, about_rows=splits.sizes["train"] + splits.sizes["test"])
-        return {"dataset_dimensions": describe_splits(splits), "column_profile": columns}
+        columns = [
+            profile(rows.select("ts"), many_valued=["ts"], about_rows=splits.sizes["train"] + splits.sizes["test"]),
+            profile_counts(users, "user_id"),
+            profile(movies, weight="n", only=_OF_MOVIE),
+            profile(days, weight="n", only=_OF_DAY),
+            profile(scores, weight="n", only=_OF_SCORE),
+        ]
+        return {"dataset_dimensions": describe_splits(splits), "column_profile": reduce(DataFrame.unionByName, columns)}
 
     def distributions() -> dict[str, DataFrame]:
-        return {"rating_distribution": value_shares(rows, "rating"), "activity_histograms": _activity_histograms(rows)}
+        return {
+            "rating_distribution": value_shares(scores, "rating", weight="n"),
+            "activity_histograms": _activity_histograms(activity(movies, weight="n", users=users)),
+        }
 
     def popularity() -> dict[str, DataFrame]:
-        movies = rows.groupBy("movie_id", "num_ratings_movie").agg(*named(n="count(1)", total="sum(rating)"))
-        means = checkpoint(_pool_by_popularity(movies))
+        totals = movies.groupBy("movie_id", "num_ratings_movie").agg(*named(n="sum(n)", total="sum(total)"))
+        means = checkpoint(_pool_by_popularity(totals))
         return {"mean_by_popularity": means, "popularity_correlation": _popularity_correlation(means)}
 
     def age() -> dict[str, DataFrame]:
-        means = checkpoint(mean_by(filter_popular(rows, more_than), ["years_to_rating"]))
+        popular = filter_popular(scores.withColumnRenamed("least_count", "num_ratings_movie"), more_than)
+        means = checkpoint(mean_by(popular, ["years_to_rating"], weight="n"))
         return {"mean_by_age": means, "age_correlation": _age_correlation(means), "age_trend_smooth": _age_trend(means)}
 
     sections = run_concurrently(spark, shape, distributions, popularity, age)

@@ -18,7 +18,15 @@ from halfstar.operators.cooccurrence import common_rater_sums, count_shards
 from halfstar.operators.minhash import similar_users
 from halfstar.operators.ranking import by_score, top_k
 from halfstar.operators.split import Sampler
-from halfstar.operators.summaries import profile
+from halfstar.operators.summaries import (
+    activity,
+    count_by,
+    mean_by,
+    profile,
+    profile_counts,
+    totals_by_each,
+    value_shares,
+)
 from halfstar.runtime.scratch import spill
 from halfstar.settings import LAMBDA
 from halfstar.sources.output import OutputFolder
@@ -288,6 +296,24 @@ def test_the_tuned_model_is_validated_without_being_fitted_again(run):
     assert readings(run("tune_refit_validate")) < 12
 
 
+def test_the_reports_tables_share_their_passes_over_the_ratings(run):
+    assert readings(run("exploration_report")) < 12
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_summaries_of_totals_equal_those_of_the_rows(table, copies):
+    records = [(1, 1, 4.0, "A"), (1, 2, None, ""), (None, None, None, None), (2, 1, 0.5, "A"), (2, 1, 4.0, "a")]
+    df = table("user_id bigint, movie_id bigint, rating double, title string", records * copies + records[:copies])
+    scores, titles = totals_by_each(df, [("movie_id", "rating"), ("title",)], n="count(1)")
+    users = count_by(df, "user_id")
+    assert rows(mean_by(scores, ["movie_id"], weight="n")) == rows(mean_by(df, ["movie_id"]))
+    assert rows(mean_by(scores, weight="n")) == rows(mean_by(df))
+    assert rows(value_shares(scores, "rating", weight="n")) == rows(value_shares(df, "rating"))
+    assert rows(activity(scores, weight="n", users=users)) == rows(activity(df))
+    pooled = profile(scores, "n", only=["movie_id", "rating"]).union(profile(titles, "n", only=["title"]))
+    assert rows(pooled.union(profile_counts(users, "user_id"))) == rows(profile(df))
+
+
 def test_all_attempts_of_a_search_share_one_shuffle_of_the_ratings(run):
     assert per_rating(run("lambda_search")) < 85
 
